@@ -1,0 +1,197 @@
+"""Output tables that change all at once or not at all.
+
+Spark's overwrite mode deletes the old files before the new ones are complete, so a job that stops
+leaves a broken table. Here every write goes to a new folder under ``data/`` and then takes effect
+through one small file under ``_commits/``, which lists the folders that now make up the table.
+Half-written folders are never listed, and nothing is ever deleted. A table has one writer at a
+time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from limbwise.settings import require_choice
+from limbwise.storage.folder import Folder
+from limbwise.storage.workspace import output_path
+
+# Values of the first few partition columns, such as (2015, 2) for a month. They are whole numbers.
+Partition = Sequence[int]
+
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "csv": {
+        "header": "true",
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "mode": "FAILFAST",
+    },
+}
+
+
+@dataclass(frozen=True)
+class _Commit:
+    schema: dict
+    file_format: str
+    partition_by: list[str]
+    folders: list[str]
+
+    def folders_in(self, partitions: Iterable[Partition]) -> list[str]:
+        wanted = {
+            tuple(f"{column}={value:d}" for column, value in zip(self.partition_by, partition))
+            for partition in partitions
+        }
+        depths = {len(parts) for parts in wanted}
+        return [
+            folder
+            for folder in self.folders
+            if any(tuple(folder.split("/")[1 : depth + 1]) in wanted for depth in depths)
+        ]
+
+
+class Table:
+    """Parquet or CSV files under one path.
+
+    ``partition_by`` and ``file_format`` say how to write; reading needs only the path. A write
+    that names its ``batch`` happens once, however often it is repeated.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ) -> None:
+        require_choice("file format", file_format, _FORMAT_OPTIONS)
+        self._spark = spark
+        self._root = Folder(spark, path)
+        self._partition_by = list(partition_by)
+        self._file_format = file_format
+
+    def commit_count(self) -> int:
+        """How many writes have taken effect."""
+        return len(self._commit_names())
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a named batch has taken effect."""
+        return bool(batch) and any(
+            name == _commit_name(number, batch) for number, name in enumerate(self._commit_names())
+        )
+
+    def folders(self) -> list[str]:
+        """The paths of the folders that hold the current files, for other tools to read."""
+        return [self._data_path(folder) for folder in self._current_folders()]
+
+    def superseded_folders(self) -> list[str]:
+        """The paths of writes that no longer count, for a retention policy to expire.
+
+        Ask while no job is writing, because an unfinished write does not count yet either.
+        """
+        live = {folder.partition("/")[0] for folder in self._current_folders()}
+        return [self._data_path(name) for name in self._root.entries("data") if name not in live]
+
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The current rows. With ``partitions``, no other partition's files are even listed."""
+        commit = self._latest_commit()
+        if commit is None:
+            raise FileNotFoundError(f"no table has been written to {self._root.path}")
+        schema = StructType.fromJson(commit.schema)
+        folders = commit.folders if partitions is None else commit.folders_in(partitions)
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self._spark.range(0).select(*nulls)
+        reader = self._spark.read.format(commit.file_format).schema(schema)
+        if commit.partition_by:
+            reader = reader.option("basePath", self._data_path(""))
+        paths = [self._data_path(folder) for folder in folders]
+        return reader.load(paths, **_FORMAT_OPTIONS[commit.file_format]).select(*schema.names)
+
+    def replace(self, rows: DataFrame, batch: str = "") -> Table:
+        """Make these rows the whole table. Without partitions, the files keep the rows' order."""
+        return self._write(rows, [], batch)
+
+    def append(self, rows: DataFrame, batch: str = "") -> Table:
+        """Add rows to the table."""
+        return self._write(rows, self._current_folders(), batch)
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[Partition], batch: str = ""
+    ) -> Table:
+        """Put rows in the place of some partitions, leaving the files of all others alone."""
+        commit = self._latest_commit()
+        kept = set(commit.folders) - set(commit.folders_in(partitions)) if commit else set()
+        return self._write(rows, sorted(kept), batch)
+
+    def _write(self, rows: DataFrame, kept_folders: list[str], batch: str) -> Table:
+        if self.has_batch(batch):
+            return self
+        name = f"write={uuid.uuid4().hex}"
+        if self._partition_by:
+            # Gathers each small partition into one file and splits large ones over many tasks.
+            rows = rows.hint("rebalance", *self._partition_by)
+        writer = rows.write.format(self._file_format).options(**_FORMAT_OPTIONS[self._file_format])
+        writer.partitionBy(self._partition_by).save(self._data_path(name))
+
+        folders = kept_folders + self._leaf_folders(name)
+        commit = _Commit(rows.schema.jsonValue(), self._file_format, self._partition_by, folders)
+        self._root.create_text(
+            f"_commits/{_commit_name(self.commit_count(), batch)}",
+            json.dumps(asdict(commit)),
+            draft=f"_commits/_{name}",
+        )
+        return self
+
+    def _leaf_folders(self, name: str) -> list[str]:
+        folders = [name]
+        for _ in self._partition_by:
+            folders = [
+                f"{parent}/{child}"
+                for parent in folders
+                for child in self._root.entries(f"data/{parent}")
+            ]
+        return folders
+
+    def _commit_names(self) -> list[str]:
+        return self._root.entries("_commits")
+
+    def _latest_commit(self) -> _Commit | None:
+        names = self._commit_names()
+        if not names:
+            return None
+        return _Commit(**json.loads(self._root.read_text(f"_commits/{names[-1]}")))
+
+    def _current_folders(self) -> list[str]:
+        commit = self._latest_commit()
+        return commit.folders if commit else []
+
+    def _data_path(self, folder: str) -> str:
+        return f"{self._root.path}/data/{folder}"
+
+
+def publish(
+    rows: DataFrame,
+    output: str | None,
+    *,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Make rows the content of the table at ``output``, or of a fresh one, and read them back."""
+    spark = rows.sparkSession
+    path = output_path(spark, output)
+    table = Table(spark, path, partition_by=partition_by, file_format=file_format)
+    return table.replace(rows).read()
+
+
+def _commit_name(number: int, batch: str) -> str:
+    return f"{number:010d}-{quote(batch, safe='')}.json"
