@@ -1,6 +1,9 @@
-"""Missing values and exact integer arithmetic."""
+"""Conditions, missing values and exact integer arithmetic."""
 
 import math
+import operator
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +16,16 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether some condition holds."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def finite(value: ColumnOrName) -> Column:
     """The value, or null for NaN and infinities. Spark orders NaN above infinity."""
     if isinstance(value, str):

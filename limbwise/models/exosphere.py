@@ -12,12 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limbwise.operators.levels import pack_levels
+from limbwise.operators.levels import STRETCH_KEY, pack_levels, profiles_with_distinct
 from limbwise.operators.selection import has_all
 from limbwise.schema import PROFILE_KEY
 from limbwise.settings import require_positive
 
+_SLAB = ("count", "height", "temp", "height_m2", "comoment", "temp_m2")
 _SLABS_PER_KM = 1024
+
 _COARSE_TRIALS = 24
 _REFINEMENTS = 42
 _GOLDEN_SECTION = (3 - math.sqrt(5)) / 2
@@ -34,49 +36,54 @@ class _Fit(NamedTuple):
 def fit_exosphere(
     samples: DataFrame, base_km: float, rise_range: tuple[float, float], min_altitudes: int
 ) -> DataFrame:
-    """Fit every profile with enough distinct altitudes at or above ``base_km``, by least squares.
-
-    Samples are first summarised in slabs a metre thick, across which the curve is straight to
-    within 1e-6 K. Every sample counts, yet a profile's altitude range, not its length, bounds what
-    one task sees of it.
-    """
-    require_positive(shortest_rise=rise_range[0], rise_span=rise_range[1] - rise_range[0])
+    """Fit every profile with enough distinct altitudes from ``base_km`` up, by least squares."""
+    shortest, longest = rise_range
+    require_positive(rise_km=shortest, rise_span=longest - shortest, min_altitudes=min_altitudes)
     usable = samples.where(has_all("temp") & (F.col("alt_temp") >= base_km))
-    count = F.count("*")
-    slabs = (
-        pack_levels(usable, ["alt_temp", "temp"])
-        .select(*PROFILE_KEY, F.inline("points"))
-        .groupBy(*PROFILE_KEY, F.rint(F.col("alt_temp") * _SLABS_PER_KM))
-        .agg(
-            F.count_distinct("alt_temp").alias("altitudes"),
-            F.struct(
-                count.alias("count"),
-                (F.avg("alt_temp") - base_km).alias("height"),
-                F.avg("temp").alias("temp"),
-                (F.var_pop("alt_temp") * count).alias("height_m2"),
-                (F.covar_pop("alt_temp", "temp") * count).alias("comoment"),
-                (F.var_pop("temp") * count).alias("temp_m2"),
-            ).alias("slab"),
-        )
-    )
+    packed = pack_levels(usable, ["alt_temp", "temp"])
+    points = packed.select(*STRETCH_KEY, F.inline("points"))
 
     @F.arrow_udf("t_top double, t_base double, rise_km double, rmse double")
     def solve(profiles: pa.Array) -> pa.Array:
         return _solve(profiles, rise_range)
 
     return (
-        slabs.groupBy(*PROFILE_KEY)
-        .agg(
-            F.sum("altitudes").alias("altitudes"),
-            F.sum("slab.count").alias("sample_count"),
-            F.collect_list("slab").alias("slabs"),
-        )
-        .where(F.col("altitudes") >= min_altitudes)
+        _as_slabs(points.withColumn("height", F.col("alt_temp") - base_km))
+        .groupBy(*PROFILE_KEY)
+        .agg(F.sum("count").alias("sample_count"), F.collect_list(F.struct(*_SLAB)).alias("slabs"))
+        .join(profiles_with_distinct(packed, "alt_temp", min_altitudes), list(PROFILE_KEY))
         .select(*PROFILE_KEY, "sample_count", solve("slabs").alias("fit"))
         .select(*PROFILE_KEY, "sample_count", "fit.*")
     )
 
 
+def _as_slabs(points: DataFrame) -> DataFrame:
+    """Each sample of a first stretch as its own slab, and all later ones in slabs a metre thick.
+
+    Across a metre the curve is straight to within 1e-6 K. So every sample counts, yet a profile's
+    altitude range, not its length, bounds what one task sees of it.
+    """
+    first_stretch, count = F.col("stretch") == 0, F.count("*")
+    scatter = {
+        "height_m2": F.var_pop("height"),
+        "comoment": F.covar_pop("height", "temp"),
+        "temp_m2": F.var_pop("temp"),
+    }
+    single = points.where(first_stretch).withColumns(
+        {"count": F.lit(1), **dict.fromkeys(scatter, F.lit(0.0))}
+    )
+    merged = (
+        points.where(~first_stretch)
+        .groupBy(*PROFILE_KEY, F.rint(F.col("height") * _SLABS_PER_KM))
+        .agg(
+            count.alias("count"),
+            *[F.avg(name).alias(name) for name in ("height", "temp")],
+            *[(moment * count).alias(name) for name, moment in scatter.items()],
+        )
+    )
+    return single.select(*PROFILE_KEY, *_SLAB).union(merged.select(*PROFILE_KEY, *_SLAB))
+
+
 class _Profiles:
     """The slabs of a batch of profiles in flat arrays, so that all are fitted at once."""
 

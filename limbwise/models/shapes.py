@@ -3,7 +3,6 @@
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,13 +58,13 @@ def principal_modes(vectors: DataFrame, size: int, components: int) -> DataFrame
         covariance = np.zeros((size, size))
         covariance[np.triu_indices(size)] = upper_triangle
         variances, modes = np.linalg.eigh(covariance, UPLO="U")
-        variances = variances.clip(min=0)
+        variances = variances.clip(min=0).tolist()
         for number in range(1, min(components, size) + 1):
             variance, mode = variances[-number], modes[:, -number]
-            sign = np.sign(mode[np.abs(mode).round(12).argmax()])
-            share = variance / variances.sum() if variances.any() else None
-            rows += [(number, i, means[i], sign * mode[i], variance, share) for i in range(size)]
-    return vectors.sparkSession.createDataFrame(pd.DataFrame(rows), _MODES_SCHEMA)
+            loadings = (mode * np.sign(mode[np.abs(mode).round(12).argmax()])).tolist()
+            share = variance / sum(variances) if any(variances) else None
+            rows += [(number, i, means[i], loadings[i], variance, share) for i in range(size)]
+    return vectors.sparkSession.createDataFrame(rows, _MODES_SCHEMA)
 
 
 def cluster_vectors(vectors: DataFrame, size: int, clusters: int) -> DataFrame:

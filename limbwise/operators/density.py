@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limbwise.functions.numbers import finite, snap_to_zero
@@ -12,7 +12,7 @@ from limbwise.functions.physics import (
     gravity_at_height,
     metres,
 )
-from limbwise.operators.levels import distinct_samples, pack_levels
+from limbwise.operators.levels import distinct_samples, pack_levels, profiles_with_distinct
 from limbwise.operators.ordering import GroupOrder
 from limbwise.operators.selection import has_all
 from limbwise.schema import PROFILE_KEY
@@ -29,22 +29,18 @@ def usable_densities(samples: DataFrame) -> DataFrame:
 
 def fit_scale_heights(samples: DataFrame, min_altitudes: int) -> DataFrame:
     """The slope of log density against altitude, and the scale height in km that it implies."""
-    # Most stretches have enough altitudes on their own and so stay out of the distinct count.
-    varied = F.size(F.array_distinct("points.alt_den")) >= min_altitudes
-    other_altitudes = F.count_distinct(F.when(~F.col("varied"), F.col("alt_den")))
+    require_positive(min_altitudes=min_altitudes)
+    packed = pack_levels(usable_densities(samples), ["alt_den", "density"])
+    eligible = profiles_with_distinct(packed, "alt_den", min_altitudes)
     slope = F.col("slope")
     return (
-        pack_levels(usable_densities(samples), ["alt_den", "density"])
-        .withColumn("varied", varied)
-        .select(*PROFILE_KEY, "varied", F.inline("points"))
+        packed.select(*PROFILE_KEY, F.inline("points"))
         .groupBy(*PROFILE_KEY)
         .agg(
             F.count("*").alias("sample_count"),
             snap_to_zero(F.regr_slope(F.log("density"), "alt_den")).alias("slope"),
-            (F.bool_or("varied") | (other_altitudes >= min_altitudes)).alias("enough"),
         )
-        .where("enough")
-        .drop("enough")
+        .join(eligible, list(PROFILE_KEY))
         .withColumn("scale_height", F.when(slope < _FLATTEST_SLOPE, -1 / slope))
     )
 
@@ -67,14 +63,16 @@ def hydrostatic_temperatures(
         .withColumn("height", metres("alt_den"))
         .withColumn("weight", F.col("density") * gravity_at_height(F.col("height")))
     )
-    layers = downwards.with_previous(layers, "above", F.struct("height", "weight"))
+    mass_over_k = molecular_mass * ATOMIC_MASS_UNIT / BOLTZMANN_CONSTANT
 
-    # Pressures are in units of Boltzmann's constant. NaN, unlike null, spoils all sums below it.
-    load = (F.col("above.weight") + F.col("weight")) / 2 * (F.col("above.height") - F.col("height"))
-    added_pressure = F.when(F.isnull("above"), F.col("density") * top_temperature).otherwise(
-        F.coalesce(load * (molecular_mass * ATOMIC_MASS_UNIT / BOLTZMANN_CONSTANT), F.lit(math.nan))
-    )
+    def added_pressure(above: Column) -> Column:
+        """In units of Boltzmann's constant. Where undefined it is NaN, to spoil all sums below."""
+        load = (above["weight"] + F.col("weight")) / 2 * (above["height"] - F.col("height"))
+        at_top = F.when(above.isNull(), F.col("density") * top_temperature)
+        return F.coalesce(at_top, load * mass_over_k, F.lit(math.nan))
+
+    layer = F.struct("height", "weight")
     temperature = finite(F.try_divide("pressure", "density")).alias("temp_retrieved")
-    return downwards.with_running_total(layers, "pressure", added_pressure).select(
+    return downwards.with_summed_steps(layers, "pressure", layer, added_pressure).select(
         *PROFILE_KEY, "alt_den", "density", temperature
     )

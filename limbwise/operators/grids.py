@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from limbwise.functions.axes import DOMAINS, Axis, horizontal_axis
 from limbwise.functions.moments import finished_statistics, merged_statistics, partial_moments
 from limbwise.operators.binning import VERTICAL_COLUMNS, binned, vertical_axes
-from limbwise.operators.selection import has_all
+from limbwise.operators.selection import between_orbits, has_all
 from limbwise.operators.stability import with_mean_buoyancy
 from limbwise.operators.summaries import TEMP_STATISTICS, temperature_aggregates
 from limbwise.settings import require_choice, require_positive

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from limbwise.functions.numbers import ColumnOrName, finite, floor_div
 from limbwise.schema import MEASURES, PROFILE_KEY
-from limbwise.settings import STRETCH_LEVELS
+from limbwise.settings import MAX_GROUP_ROWS, STRETCH_LEVELS
 
 STRETCH_KEY = (*PROFILE_KEY, "stretch")
 
@@ -30,6 +30,11 @@ def with_stretch(samples: DataFrame) -> DataFrame:
     return samples.withColumn("stretch", stretch_of(samples.sparkSession))
 
 
+def long_profile_part(spark: SparkSession) -> Column:
+    """A number that divides an oversized profile into parts, and is 0 throughout any other."""
+    return floor_div("level", MAX_GROUP_ROWS.get(spark))
+
+
 def pack_levels(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per stretch, with its distinct levels in the unordered array ``points``."""
     return _gather(with_stretch(samples), columns)
@@ -40,6 +45,19 @@ def distinct_samples(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     return pack_levels(samples, columns).select(*STRETCH_KEY, F.inline("points"))
 
 
+def profiles_with_distinct(packed: DataFrame, column: str, count: int) -> DataFrame:
+    """The keys of the packed profiles that have at least ``count`` distinct values of a column."""
+    # That many values from each stretch are enough to decide it exactly.
+    witnesses = F.slice(F.array_distinct(f"points.{column}"), 1, count)
+    return (
+        packed.select(*PROFILE_KEY, F.explode(witnesses).alias(column))
+        .groupBy(*PROFILE_KEY)
+        .agg(F.count_distinct(column).alias("found"))
+        .where(F.col("found") >= count)
+        .select(*PROFILE_KEY)
+    )
+
+
 def with_neighbours(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each sample once, with the structs ``before`` and ``after`` of the adjacent samples.
 

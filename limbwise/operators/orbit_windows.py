@@ -72,11 +72,9 @@ def join_windows(per_orbit: DataFrame, anchors: DataFrame, width: int) -> DataFr
     require_positive(width=width)
     own_block = floor_div("orbit", width)
     rows = per_orbit.withColumn("block", F.explode(F.array(own_block - 1, own_block)))
-    return (
-        rows.repartition("leg", "block")
-        .join(anchors.withColumn("block", floor_div("anchor", width)), ["leg", "block"])
-        .where((F.col("orbit") - F.col("anchor")).between(0, width - 1))
-    )
+    blocks = anchors.withColumn("block", floor_div("anchor", width)).hint("merge")
+    in_window = (F.col("orbit") - F.col("anchor")).between(0, width - 1)
+    return rows.join(blocks, ["leg", "block"]).where(in_window)
 
 
 def sliding_profiles(moments: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
@@ -175,11 +173,13 @@ def split_into_runs(samples: DataFrame, gap: int) -> DataFrame:
             F.count("*").alias("rows"), F.min("lat").alias("south"), F.max("lat").alias("north")
         )
     )
-    ordering = GroupOrder.fit(orbits, ["leg"], ["orbit"])
-    starts_run = F.when(F.col("orbit") - F.col("previous") < gap, 0).otherwise(1)
-    stepped = ordering.with_previous(orbits, "previous", "orbit")
+
+    def starts_run(previous: Column) -> Column:
+        return F.when(F.col("orbit") - previous < gap, 0).otherwise(1)
+
     return (
-        ordering.with_running_total(stepped, "run", starts_run)
+        GroupOrder.fit(orbits, ["leg"], ["orbit"])
+        .with_summed_steps(orbits, "run", "orbit", starts_run)
         .groupBy("leg", "run")
         .agg(
             F.min("orbit").alias("first_orbit"),

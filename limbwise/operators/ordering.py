@@ -7,16 +7,16 @@ totals and last values across the cuts. The draw affects only the balance, never
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from limbwise.functions.numbers import ColumnOrName, as_column
+from limbwise.functions.numbers import ColumnOrName, all_of, as_column
 from limbwise.operators.skew import MAX_PIECES, group_sizes
 from limbwise.settings import MAX_GROUP_ROWS
-from limbwise.storage.workspace import materialize
+from limbwise.storage.workspace import materialize, stage
 
 _KEYS_DRAWN_PER_SLICE = 20
 
@@ -26,9 +26,14 @@ _SLICES_PER_LIMIT = 4
 
 @dataclass(frozen=True)
 class _Cuts:
-    """One row per oversized group, with the ascending keys that end its slices in ``_cuts``."""
+    """A table with a row per oversized group, holding the ascending keys that end its slices.
+
+    ``may_apply`` is a filter on plain values that keeps at least those groups. Unlike a join, it
+    reaches the scan, so summarising the slices reads little else.
+    """
 
     table: DataFrame
+    may_apply: Column
     most_per_group: int
     repeated: bool
 
@@ -70,16 +75,23 @@ class GroupOrder:
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return self._add_earlier_slices(rows, name, F.sum(amount).over(so_far), F.sum(amount))
 
-    def with_previous(self, rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
-        """Give each row the ``value`` of the row before it; null for the first of a group."""
+    def with_summed_steps(
+        self, rows: DataFrame, name: str, value: ColumnOrName, step: Callable[[Column], Column]
+    ) -> DataFrame:
+        """Sum ``step(previous)``, given the row before's ``value``, or null in a first row."""
+        stepped = self._with_previous(rows, value)
+        return self.with_running_total(stepped, name, step(F.col("_previous"))).drop("_previous")
+
+    def _with_previous(self, rows: DataFrame, value: ColumnOrName) -> DataFrame:
+        """Add ``_previous``. The rows keep their ``_slice``, so the next window needs no shuffle."""
         window = self._within_slice()
         previous = F.lag(value).over(window)
         if self.cuts is None:
-            return rows.withColumn(name, previous)
+            return rows.withColumn("_previous", previous)
         last_value = F.max_by(value, _sort_key(self.order))
-        carry = F.lag("_summary").over(self._across_slices())
+        carried = self._with_carry(rows, last_value, F.lag("_summary").over(self._across_slices()))
         previous = F.when(F.row_number().over(window) == 1, F.col("_carry")).otherwise(previous)
-        return self._with_carry(rows, last_value, carry).select(*rows.columns, previous.alias(name))
+        return carried.withColumn("_previous", previous).drop("_carry")
 
     def _add_earlier_slices(
         self, rows: DataFrame, name: str, within_slice: Column, slice_total: Column
@@ -89,21 +101,21 @@ class GroupOrder:
         earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
         carried = self._with_carry(rows, slice_total, F.sum("_summary").over(earlier))
         total = within_slice + F.coalesce("_carry", F.lit(0))
-        return carried.select(*rows.columns, total.alias(name))
+        return carried.select(*rows.columns, total.alias(name)).drop("_slice")
 
     def _with_carry(self, rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
         """Add ``_slice``, and in ``_carry`` what the slice inherits from those before it."""
         keys = [*self.group, "_slice"]
-        cut_rows = rows
-        if self.group:
-            cut_groups = F.broadcast(self.cuts.table.select(*self.group))
-            cut_rows = rows.join(cut_groups, list(self.group), "left_semi")
-        summaries = self._with_slice(cut_rows).groupBy(*keys).agg(summary.alias("_summary"))
-        carries = summaries.select(*keys, carry.alias("_carry"))
+        cut_rows = self._with_slice(rows.where(self.cuts.may_apply))
+        summaries = cut_rows.groupBy(*keys).agg(summary.alias("_summary"))
+        inherited = summaries.select(*keys, carry.alias("_carry"))
+        carries = materialize(inherited.where(F.col("_slice") > 0))
         return self._with_slice(rows).join(F.broadcast(carries), keys, "left")
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Count the cuts below each row's key, by a binary search unrolled into projections."""
+        if "_slice" in rows.columns:
+            return rows
         if self.group:
             rows = rows.join(F.broadcast(self.cuts.table), list(self.group), "left")
         else:
@@ -133,7 +145,7 @@ def with_position(
     ordering = GroupOrder.fit(rows, group, order)
     if ordering.cuts and ordering.cuts.repeated:
         # One key fills whole slices. Stored row ids let the cuts fall between its copies.
-        rows = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
+        rows = stage(rows.withColumn("_copy", F.monotonically_increasing_id()))
         ordering = GroupOrder.fit(rows, group, [*order, "_copy"])
     return ordering.with_position(rows, name, start).drop("_copy")
 
@@ -156,5 +168,8 @@ def _draw_cuts(
         .agg(F.sort_array(F.collect_list("_key")).alias("_cuts"))
     )
     has_repeats = F.size(F.array_distinct("_cuts")) < F.size("_cuts")
-    most, repeated = table.agg(F.max(F.size("_cuts")), F.bool_or(has_repeats)).first()
-    return _Cuts(table, most or 0, bool(repeated))
+    most, repeated, *values = table.agg(
+        F.max(F.size("_cuts")), F.bool_or(has_repeats), *map(F.collect_set, group)
+    ).first()
+    may_apply = all_of(F.col(name).isin(seen) for name, seen in zip(group, values))
+    return _Cuts(table, may_apply, most or 0, bool(repeated))

@@ -2,69 +2,63 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from limbwise.functions.bins import LinearBins
 from limbwise.functions.numbers import integers_between
-from limbwise.operators.levels import distinct_samples
+from limbwise.operators.levels import STRETCH_KEY, distinct_samples
 from limbwise.operators.selection import has_all
 from limbwise.schema import PROFILE_KEY
 from limbwise.settings import require_positive
 
 
-def interpolate(points: DataFrame, curve: Sequence[str], grid: range) -> DataFrame:
-    """The ``value`` of each curve of ``(altitude, value)`` points at every ``alt`` of a grid.
+def interpolate(points: DataFrame, key: Sequence[str], grid: range) -> DataFrame:
+    """The ``value`` at every ``alt`` of a grid, for each curve with its own ``key``.
 
-    Values at equal altitudes are averaged and nothing is extrapolated. Only the lowest and highest
-    point between two grid altitudes can matter, so a curve of any length shrinks to one row per
-    grid interval before its rows meet in one task.
+    ``points`` are distinct samples with a ``stretch``, an ``altitude`` and a ``value``. Values at
+    equal altitudes are averaged, and nothing is extrapolated. Points beyond a profile's first
+    stretch are thinned first, which bounds the rows of a curve that meet in one task.
     """
     require_positive(grid_length=len(grid), grid_step=grid.step)
-    altitude = F.col("altitude")
-    intervals = LinearBins(grid[0], grid[-1], grid.step, len(grid) - 1)
-    node_at_or_above = (
-        F.when(altitude <= grid[0], 0)
-        .when(altitude > grid[-1], len(grid))
-        .otherwise(intervals.index(altitude) + 1)
+    first_stretch = F.col("stretch") == 0
+    weighted = (
+        points.where(first_stretch)
+        .select(*key, "altitude", F.col("value").alias("total"), F.lit(1).alias("count"))
+        .unionByName(_thin(points.where(~first_stretch), key, grid))
     )
-    ends = (
-        points.groupBy(*curve, altitude)
-        .agg(F.avg("value").alias("value"))
-        .groupBy(*curve, node_at_or_above.alias("node"))
-        .agg(
-            F.struct(F.min(altitude).alias("z"), F.min_by("value", altitude).alias("y")).alias("low"),
-            F.struct(F.max(altitude).alias("z"), F.max_by("value", altitude).alias("y")).alias("top"),
-        )
-    )
-    below = F.lag(F.struct("node", "top.z", "top.y")).over(Window.partitionBy(*curve).orderBy("node"))
+    upwards = Window.partitionBy(*key).orderBy("altitude")
+    same_altitude = upwards.rangeBetween(Window.currentRow, Window.currentRow)
 
-    # Each interval answers for the nodes since the occupied interval below it, and for its own
-    # node if a point lies exactly there.
-    alt = F.col("alt")
-    nodes = integers_between(F.coalesce("below.node", "node"), F.col("node"))
-    in_gap = (F.col("below.z") < alt) & (alt < F.col("low.z"))
-    share = (alt - F.col("below.z")) / (F.col("low.z") - F.col("below.z"))
-    between = F.col("below.y") + share * (F.col("low.y") - F.col("below.y"))
+    altitude, value, below, alt = map(F.col, ("altitude", "value", "below", "alt"))
+    # Each point answers for the grid altitudes above the point below it, up to its own.
+    first_node = F.when(below.isNull(), F.ceil(_grid_position(altitude, grid))).otherwise(
+        F.floor(_grid_position(below["altitude"], grid)) + 1
+    )
+    nodes = integers_between(first_node, F.floor(_grid_position(altitude, grid)))
+    slope = (value - below["value"]) / (altitude - below["altitude"])
+    interpolated = F.when(alt == altitude, value).otherwise(value - slope * (altitude - alt))
     return (
-        ends.withColumn("below", below)
-        .withColumn("answered", F.explode(nodes))
-        .withColumn("alt", F.col("answered") * grid.step + grid.start)
-        .where((alt <= grid[-1]) & (in_gap | (alt == F.col("top.z"))))
-        .select(*curve, "alt", F.when(in_gap, between).otherwise(F.col("top.y")).alias("value"))
+        weighted.withColumn(
+            "value", F.sum("total").over(same_altitude) / F.sum("count").over(same_altitude)
+        )
+        .withColumn("below", F.lag(F.struct(altitude, value)).over(upwards))
+        .withColumn("node", F.explode(nodes))
+        .where(F.col("node").between(0, len(grid) - 1))
+        .withColumn("alt", (F.col("node") * grid.step + grid.start).cast("int"))
+        .select(*key, "alt", interpolated.alias("value"))
     )
 
 
 def regrid_samples(samples: DataFrame, grid: range) -> DataFrame:
-    """Each profile's temperature and density on a grid. Density is interpolated in its logarithm."""
+    """Each profile's temperature and density on a grid, the latter by way of its logarithm."""
     curves = F.array(
         F.struct(F.col("alt_temp").alias("altitude"), F.col("temp").alias("value")),
         F.struct(F.col("alt_den").alias("altitude"), F.log("density").alias("value")),
     )
     points = (
         distinct_samples(samples, ["alt_temp", "temp", "alt_den", "density"])
-        .select(*PROFILE_KEY, F.posexplode(curves).alias("curve", "point"))
-        .select(*PROFILE_KEY, "curve", "point.*")
+        .select(*STRETCH_KEY, F.posexplode(curves).alias("curve", "point"))
+        .select(*STRETCH_KEY, "curve", "point.*")
         .where(has_all("altitude", "value"))
     )
     temp, log_density = (F.max(F.when(F.col("curve") == i, F.col("value"))) for i in range(2))
@@ -73,3 +67,24 @@ def regrid_samples(samples: DataFrame, grid: range) -> DataFrame:
         .groupBy(*PROFILE_KEY, "alt")
         .agg(temp.alias("temp"), F.exp(log_density).alias("density"))
     )
+
+
+def _grid_position(altitude: Column, grid: range) -> Column:
+    """An altitude in steps from the grid's first, clamped to one step beyond either end."""
+    return F.least(F.greatest((altitude - grid.start) / grid.step, F.lit(-1)), F.lit(len(grid)))
+
+
+def _thin(points: DataFrame, key: Sequence[str], grid: range) -> DataFrame:
+    """Keep only the lowest and highest altitude within each grid step; no other can matter."""
+    fields = ("altitude", "total", "count")
+    ends = [
+        F.struct(*[extreme(name, "altitude").alias(name) for name in fields])
+        for extreme in (F.min_by, F.max_by)
+    ]
+    return (
+        points.groupBy(*key, "altitude")
+        .agg(F.sum("value").alias("total"), F.count("*").alias("count"))
+        .groupBy(*key, F.floor(_grid_position(F.col("altitude"), grid)))
+        .agg(F.array_distinct(F.array(*ends)).alias("ends"))
+        .select(*key, F.inline("ends"))
+    )

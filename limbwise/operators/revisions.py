@@ -1,4 +1,4 @@
-"""Versions of whole profiles: comparing them, and keeping the newest in any order of arrival."""
+"""Versions of whole profiles: ranking and comparing them."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limbwise.operators.selection import has_all, highest_ranking
-from limbwise.operators.skew import lookup
 from limbwise.schema import MEASURES, PROFILE_KEY
 
 DELIVERY_PRECEDENCE = ("revision", "delivery_id")
@@ -18,29 +17,6 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     return highest_ranking(feed.where(has_all(*PROFILE_KEY)), PROFILE_KEY, DELIVERY_PRECEDENCE)
 
 
-def keep_newest(stored: DataFrame, incoming: DataFrame, precedence: Sequence[str]) -> DataFrame:
-    """All rows of each profile from the side with the higher ``precedence``; stored wins a tie.
-
-    Each side holds at most one version of a profile, and nulls rank lowest. An empty version needs
-    a placeholder row, so that it can displace an older one and keep it out afterwards.
-    """
-    rows = stored.withColumn("_stored", F.lit(True)).unionByName(
-        incoming.withColumn("_stored", F.lit(False))
-    )
-    replaced = (
-        rows.select(*PROFILE_KEY, *precedence, "_stored")
-        .distinct()
-        .groupBy(*PROFILE_KEY)
-        .agg((~F.max(F.struct(*precedence, "_stored"))["_stored"]).alias("_replaced"))
-        .where("_replaced")
-    )
-    return (
-        lookup(rows, replaced, PROFILE_KEY, "left")
-        .where(F.col("_stored") == F.isnull("_replaced"))
-        .select(*stored.columns)
-    )
-
-
 def compare_versions(profiles: DataFrame, is_old: Column, is_new: Column) -> DataFrame:
     """How each profile differs between two sets of decoded files. The smallest path counts."""
 

@@ -5,14 +5,14 @@ Most profiles are a single scan, but campaigns store many back to back under one
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limbwise.operators.levels import with_neighbours
 from limbwise.operators.ordering import GroupOrder
 from limbwise.operators.selection import has_all
 from limbwise.schema import PROFILE_KEY, SAMPLE_KEY
-from limbwise.storage.workspace import materialize
+from limbwise.storage.workspace import stage
 
 SCAN_KEY = (*PROFILE_KEY, "scan")
 
@@ -25,15 +25,17 @@ def with_scans(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     altitude = F.col("alt_temp")
     step = F.coalesce(altitude - F.col("before.alt_temp"), F.col("after.alt_temp") - altitude)
-    moving = materialize(
+    moving = stage(
         with_neighbours(samples.where(has_all("alt_temp")), ["alt_temp", *columns])
         .select(*SAMPLE_KEY, altitude, *columns, F.signum(step).cast("int").alias("heading"))
         .where(F.col("heading") != 0)
     )
-    by_level = GroupOrder.fit(samples, PROFILE_KEY, ["level"])
-    turns = F.when(F.col("heading") != F.col("previous"), 1).otherwise(0)
-    stepped = by_level.with_previous(moving, "previous", "heading")
-    return by_level.with_running_total(stepped, "scan", turns).drop("previous")
+
+    def turns(previous: Column) -> Column:
+        return F.when(F.col("heading") != previous, 1).otherwise(0)
+
+    by_level = GroupOrder.fit(moving, PROFILE_KEY, ["level"])
+    return by_level.with_summed_steps(moving, "scan", "heading", turns)
 
 
 def list_scans(samples: DataFrame) -> DataFrame:

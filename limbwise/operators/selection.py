@@ -1,14 +1,19 @@
 """Choosing samples by leg, orbit, month and completeness."""
 
-import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from limbwise.functions.numbers import finite
-from limbwise.functions.time import in_calendar, in_month, utc_date, year_and_month
+from limbwise.functions.numbers import all_of, any_of, finite, floor_div
+from limbwise.functions.time import (
+    in_calendar,
+    in_month,
+    micros_to_datetime,
+    utc_date,
+    year_and_month,
+)
 from limbwise.schema import MEASURES
 from limbwise.settings import require_positive
 
@@ -40,12 +45,12 @@ def from_orbit(first: int, width: int) -> Column:
 
 def in_months(months: Sequence[tuple[int, int]]) -> Column:
     """Whether a sample's own time falls in one of some UTC ``(year, month)`` pairs."""
-    return reduce(operator.or_, (in_month(year, month) for year, month in months), F.lit(False))
+    return any_of(in_month(year, month) for year, month in months)
 
 
 def has_all(*columns: str) -> Column:
     """Whether none of the columns is missing."""
-    return reduce(operator.and_, map(F.isnotnull, columns), F.lit(True))
+    return all_of(map(F.isnotnull, columns))
 
 
 def with_month(samples: DataFrame) -> DataFrame:
@@ -84,3 +89,12 @@ def split_into_batches(rows: DataFrame, key: Sequence[str], count: int) -> list[
     require_positive(batches=count)
     batch = F.pmod(F.xxhash64(*key), count)
     return [rows.where(batch == number) for number in range(count)]
+
+
+def split_into_periods(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
+    """Cut all rows into ``count`` equally long periods of a non-null timestamp, earliest first."""
+    require_positive(batches=count)
+    seconds = F.timestamp_diff("second", micros_to_datetime(F.lit(0)), time)
+    first, last = (end or 0 for end in rows.agg(F.min(seconds), F.max(seconds)).first())
+    period = floor_div((seconds - first) * count, last - first + 1)
+    return [rows.where(period == number) for number in range(count)]

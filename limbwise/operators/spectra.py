@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from limbwise.functions.axes import Axis
 from limbwise.operators.binning import binned
+from limbwise.operators.levels import with_stretch
 from limbwise.operators.regrid import interpolate
 from limbwise.operators.scans import SCAN_KEY, with_scans
 from limbwise.schema import PROFILE_KEY
-from limbwise.storage.workspace import materialize
+from limbwise.storage.workspace import stage
 
 _BACKGROUND_DEGREE = 3
 
@@ -28,14 +29,14 @@ def scan_spectra(samples: DataFrame, grid: range, max_perturbation: float) -> Da
     """
     if len(grid) <= 2 * (_BACKGROUND_DEGREE + 1):
         raise ValueError(f"a grid of {len(grid)} altitudes is too short for a spectrum")
-    points = materialize(with_scans(samples.where(F.col("temp") > 0), ["temp", "lat"]))
+    points = stage(with_scans(samples.where(F.col("temp") > 0), ["temp", "lat"]))
     well_sampled = (
         points.where(F.col("alt_temp").between(grid[0], grid[-1]))
         .groupBy(*SCAN_KEY)
         .agg(F.count("*").alias("samples"), F.avg("lat").alias("lat"))
         .where(F.col("samples") >= _MIN_SAMPLES_PER_NODE * len(grid))
     )
-    curves = points.withColumnsRenamed({"alt_temp": "altitude", "temp": "value"})
+    curves = with_stretch(points).withColumnsRenamed({"alt_temp": "altitude", "temp": "value"})
     spectrum = _spectrum(F.col("nodes.value"), grid, max_perturbation)
     return (
         interpolate(curves, SCAN_KEY, grid)

@@ -124,7 +124,9 @@ def _with_gradient(rows: DataFrame) -> DataFrame:
         Point(metres(f"{prefix}alt_temp"), F.col(f"{prefix}temp"))
         for prefix in ("before.", "", "after.")
     )
-    sloped = rows.withColumn("gradient", three_point_slope(before, here, after))
+    # Exploding a single value pins the formula to this step. Otherwise a later filter on n2 would
+    # inline several copies of it, and the generated code would outgrow the JIT compiler.
+    sloped = rows.withColumn("gradient", F.explode(F.array(three_point_slope(before, here, after))))
     return sloped.withColumn("gradient", snap_to_zero("gradient"))
 
 

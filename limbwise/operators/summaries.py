@@ -11,7 +11,7 @@ from limbwise.operators.binning import binned, with_midpoint
 from limbwise.operators.quantiles import Quantile, aggregate_with_quantiles
 from limbwise.operators.selection import has_all
 from limbwise.operators.stability import is_unstable
-from limbwise.storage.workspace import materialize
+from limbwise.storage.workspace import materialize, stage
 
 TEMP_STATISTICS = ("temp_count", "temp_mean", "temp_std")
 
@@ -79,7 +79,7 @@ def stability_summary(stability: DataFrame, axis: Axis) -> DataFrame:
     rows = binned(stability, bin=axis).select("bin", "temp", F.col("alt_temp").alias("alt"), "n2")
     unstable_fraction = F.try_divide(F.count_if(is_unstable()), F.count("temp"))
     summary = aggregate_with_quantiles(
-        materialize(rows),
+        stage(rows),
         ["bin"],
         [
             *[aggregate for name in quantities for aggregate in statistics(name)],

@@ -16,7 +16,7 @@ from limbwise.operators.skew import lookup
 from limbwise.schema import INBOUND, MEASURES, OUTBOUND, PROFILE_KEY, SAMPLE_KEY
 from limbwise.sources.tables import read_samples
 from limbwise.storage.table import publish
-from limbwise.storage.workspace import materialize, output_path
+from limbwise.storage.workspace import output_path, stage
 
 ANALYSIS_COLUMNS = {
     **{name: name for name in SAMPLE_KEY},
@@ -49,7 +49,7 @@ def drop_incomplete(
 def sort_samples(spark: SparkSession, source: str) -> DataFrame:
     """Give every row its position in the order by orbit and in the order by altitude."""
     samples = read_samples(spark, source).select(*SAMPLE_KEY, "alt_temp", "temp")
-    by_orbit = materialize(with_position(samples, [], SAMPLE_KEY, "orbit_position", start=1))
+    by_orbit = stage(with_position(samples, [], SAMPLE_KEY, "orbit_position", start=1))
     upwards = [missing_last("alt_temp"), "orbit_position"]
     by_altitude = with_position(by_orbit, [], upwards, "alt_position", start=1)
     return by_altitude.select("orbit_position", "alt_position", *samples.columns)

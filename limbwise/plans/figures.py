@@ -25,7 +25,7 @@ from limbwise.sources.archive import Release, decode_files, screened
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import Decoder
 from limbwise.sources.tables import read_profile_files, read_samples
-from limbwise.storage.table import Table, publish
+from limbwise.storage.table import Table, gathered, publish
 from limbwise.storage.workspace import output_path
 
 
@@ -113,7 +113,7 @@ def monthly_survey(
         samples = with_month(flatten(profiles))
         for name, columns in figures.items():
             points = samples.select(*panel, "orbit", "path", "level", *columns)
-            Table(spark, f"{root}/{name}", partition_by=panel).replace(points)
+            Table(spark, f"{root}/{name}", partition_by=panel).replace(gathered(points, *panel))
         overview = samples.groupBy(*panel, "orbit").agg(
             F.count("*").alias("sample_count"),
             *[

@@ -15,7 +15,7 @@ from limbwise.operators.stability import is_unstable, stability_of_samples
 from limbwise.schema import SAMPLE_KEY
 from limbwise.sources.tables import read_geometry, read_samples
 from limbwise.storage.table import publish
-from limbwise.storage.workspace import materialize, output_path
+from limbwise.storage.workspace import output_path, stage
 
 _LOG = logging.getLogger(__name__)
 
@@ -33,13 +33,13 @@ def temperature_model(
     """
     root = output_path(spark, output)
     usable = read_samples(spark, source).where(has_all("temp") & ALTITUDE_2KM.covers())
-    samples = distinct_samples(usable, ["alt_temp", "temp", *_PLACE_AND_TIME])
+    samples = stage(distinct_samples(usable, ["alt_temp", "temp", *_PLACE_AND_TIME]))
     samples = with_geometry(samples, read_geometry(spark, source))
     held_out = learned.is_held_out(held_out_every)
-    if usable.where(~held_out).isEmpty():
+    training = samples.where(~held_out)
+    if training.isEmpty():
         return samples.select(*SAMPLE_KEY, "temp", F.lit(None).cast("double").alias("predicted"))
 
-    training = samples.where(~held_out)
     model, model_path = learned.save_and_reload(learned.train_temperature_model(training), root)
     predictions = learned.predict_temperature(model, samples.where(held_out))
     predictions = predictions.select(*SAMPLE_KEY, "alt_temp", "temp", "predicted")
@@ -57,7 +57,7 @@ def instability_model(
     give its area under the ROC curve.
     """
     root = output_path(spark, output)
-    labelled = materialize(
+    labelled = stage(
         stability_of_samples(read_samples(spark, source), keep=_PLACE_AND_TIME)
         .where(has_all("n2"))
         .select(*SAMPLE_KEY, "alt_temp", *_PLACE_AND_TIME, is_unstable().alias("unstable"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from limbwise.functions.axes import ALTITUDE_2KM, Axis
 from limbwise.operators.levels import distinct_samples
-from limbwise.operators.selection import split_into_batches
+from limbwise.operators.selection import split_into_batches, split_into_periods
 from limbwise.schema import MEASURES, SAMPLE_KEY
 from limbwise.sources.tables import read_profile_feed, read_samples
 from limbwise.storage.workspace import output_path
@@ -24,7 +24,7 @@ def upsert_profile_revisions(
     store = RevisedSamples(spark, output_path(spark, output))
     store.initialise(distinct_samples(read_samples(spark, source), MEASURES))
     feed = read_profile_feed(spark, source)
-    for number, deliveries in enumerate(split_into_batches(feed, ["delivery_id"], batches), 1):
+    for number, deliveries in enumerate(split_into_periods(feed, "delivered_at", batches), 1):
         store.merge(deliveries, batch=f"{number}-of-{batches}")
     return store.read()
 

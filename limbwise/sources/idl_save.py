@@ -20,7 +20,7 @@ _VARIABLE_RECORD, _END_RECORD = 2, 6
 _IS_ARRAY, _IS_STRUCTURE = 0x04, 0x20
 _NUMBER_TYPES = {3: ">i4", 4: ">f4", 5: ">f8", 13: ">u4", 14: ">i8", 15: ">u8"}
 
-_RECORD_HEADER = struct.Struct(">iII4x")
+_RECORD_HEADER = ">iII4x"
 
 
 class _Record(io.BytesIO):
@@ -64,10 +64,10 @@ def _variable_records(content: bytes) -> Iterator[_Record]:
     if signature not in (_PLAIN, _COMPRESSED):
         raise ValueError("not an IDL SAVE file")
     while True:
-        record_type, end_low, end_high = _RECORD_HEADER.unpack_from(content, position)
+        record_type, end_low, end_high = struct.unpack_from(_RECORD_HEADER, content, position)
         if record_type == _END_RECORD:
             return
-        start, position = position + _RECORD_HEADER.size, end_high << 32 | end_low
+        start, position = position + struct.calcsize(_RECORD_HEADER), end_high << 32 | end_low
         if position < start:
             raise ValueError("a record points backwards")
         if record_type == _VARIABLE_RECORD:

@@ -10,6 +10,13 @@ from numpy.lib import format as npy
 
 from limbwise.sources.payload import VARIABLES, Variables
 
+_Layout = tuple[tuple[int, ...], bool, np.dtype, int]
+
+# Parsing array headers would take half the decoding time, and an archive has few distinct ones.
+_USUAL_HEADER_SIZE = 128
+_MAX_KNOWN_LAYOUTS = 10_000
+_known_layouts: dict[bytes, _Layout] = {}
+
 
 def decode_npz(content: bytes) -> Variables:
     """Read the profile variables of an ``.npz`` file. Pickled members are never loaded."""
@@ -24,12 +31,23 @@ def decode_npz(content: bytes) -> Variables:
 
 def _view_array(member: bytes) -> np.ndarray | None:
     """View a member's bytes in place, so that a header with a false shape allocates nothing."""
-    stream = io.BytesIO(member)
     try:
-        major, _ = npy.read_magic(stream)
-        read_header = npy.read_array_header_1_0 if major == 1 else npy.read_array_header_2_0
-        shape, column_major, dtype = read_header(stream)
-        values = np.frombuffer(member, dtype, math.prod(shape), stream.tell())
+        shape, column_major, dtype, offset = _layout_of(member)
+        values = np.frombuffer(member, dtype, math.prod(shape), offset)
         return values.reshape(shape, order="F" if column_major else "C")
     except (ValueError, TypeError, OverflowError, SyntaxError, TokenError):
         return None
+
+
+def _layout_of(member: bytes) -> _Layout:
+    """The shape, order and type that a member's header declares, and where its values begin."""
+    header = member[:_USUAL_HEADER_SIZE]
+    if header in _known_layouts:
+        return _known_layouts[header]
+    stream = io.BytesIO(member)
+    major, _ = npy.read_magic(stream)
+    read_header = npy.read_array_header_1_0 if major == 1 else npy.read_array_header_2_0
+    layout = (*read_header(stream), stream.tell())
+    if stream.tell() == _USUAL_HEADER_SIZE and len(_known_layouts) < _MAX_KNOWN_LAYOUTS:
+        _known_layouts[header] = layout
+    return layout

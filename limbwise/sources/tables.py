@@ -33,14 +33,15 @@ def read_samples(spark: SparkSession, source: str, *, where: Column | None = Non
 def read_profile_files(spark: SparkSession, source: str) -> DataFrame:
     """The archive, one row per file."""
     if _holds(spark, source, "profile_files"):
-        return _read(spark, source, "profile_files", schema.PROFILE_FILES)
+        return _on_all_cores(_read(spark, source, "profile_files", schema.PROFILE_FILES), "path")
     return scan_folder(spark, source)
 
 
 def read_sample_lines(spark: SparkSession, source: str) -> DataFrame:
     """CSV exports, one row per line of text."""
     if _holds(spark, source, "sample_lines"):
-        return _read(spark, source, "sample_lines", schema.SAMPLE_LINES)
+        lines = _read(spark, source, "sample_lines", schema.SAMPLE_LINES)
+        return _on_all_cores(lines, "file_name", "line_no")
     return scan_lines(spark, Table(spark, source).folders() or source)
 
 
@@ -60,6 +61,18 @@ def read_orbit_windows(spark: SparkSession, source: str) -> DataFrame:
     return _read(spark, source, "orbit_windows", schema.ORBIT_WINDOWS)
 
 
+def _on_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Spread a mid-sized table whose rows are costly to decode.
+
+    It may consist of a few row groups, which would leave most cores idle. A tiny table is not
+    worth the shuffle, and a large one has enough splits without it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 1 < rows.rdd.getNumPartitions() <= cores:
+        return rows.repartition(cores, *unique_key)
+    return rows
+
+
 def _holds(spark: SparkSession, source: str, table: str) -> bool:
     return Folder(spark, source).contains(f"{table}.parquet")
 

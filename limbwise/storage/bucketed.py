@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limbwise.functions.numbers import ColumnOrName, floor_div
-from limbwise.storage.table import Partition, Table
+from limbwise.storage.table import Partition, Table, gathered
 from limbwise.storage.workspace import cached
 
 _BUCKET_COUNT = 4096
@@ -32,38 +32,20 @@ class BucketedTable:
 
     def __init__(self, spark: SparkSession, path: str, bucket: Column) -> None:
         self._table = Table(spark, path, partition_by=["bucket"])
-        self._bucket = bucket.alias("bucket")
+        self._bucket = bucket
 
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """All rows, or only those of the buckets that the rows of ``touched_by`` fall in."""
         buckets = None if touched_by is None else self._buckets_of(touched_by)
         return self._table.read(buckets).drop("bucket")
 
-    def replace(self, rows: DataFrame, batch: str) -> None:
-        """Make these rows the whole table."""
-        self._table.replace(rows.select("*", self._bucket), batch)
-
-    def merge(
-        self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str
-    ) -> None:
-        """Replace the touched buckets by ``combine(their stored rows, updates)``."""
-        if self._table.has_batch(batch):
-            return
-        if not self._table.commit_count():
-            self.replace(updates, batch)
-            return
-        with cached(updates):
-            buckets = self._buckets_of(updates)
-            merged = combine(self._table.read(buckets).drop("bucket"), updates)
-            self._table.replace_partitions(merged.select("*", self._bucket), buckets, batch)
-
     def upsert(self, updates: DataFrame, key: Sequence[str], batch: str) -> None:
         """Insert rows, replacing the stored row with the same unique key."""
 
         def prefer_updates(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(key), "left_anti").unionByName(new)
+            return self._gathered(stored.join(new, list(key), "left_anti").unionByName(new))
 
-        self.merge(updates, prefer_updates, batch)
+        self._merge(updates, prefer_updates, batch)
 
     def accumulate(
         self, updates: DataFrame, key: Sequence[str], aggregates: Sequence[Column], batch: str
@@ -71,9 +53,26 @@ class BucketedTable:
         """Fold one partial summary per key into the stored one, using ``aggregates``."""
 
         def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.unionByName(new).groupBy(*key).agg(*aggregates)
+            return self._gathered(stored.unionByName(new).groupBy(*key).agg(*aggregates))
+
+        self._merge(updates, add_up, batch)
+
+    def _merge(
+        self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str
+    ) -> None:
+        """Replace the touched buckets by ``combine(their stored rows, updates)``."""
+        if self._table.has_batch(batch):
+            return
+        if not self._table.commit_count():
+            self._table.replace(self._gathered(updates).withColumn("bucket", self._bucket), batch)
+            return
+        with cached(updates):
+            buckets = self._buckets_of(updates)
+            merged = combine(self._table.read(buckets).drop("bucket"), updates)
+            self._table.replace_partitions(merged.withColumn("bucket", self._bucket), buckets, batch)
 
-        self.merge(updates, add_up, batch)
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return gathered(rows, self._bucket)
 
     def _buckets_of(self, rows: DataFrame) -> list[Partition]:
         return rows.select(self._bucket).distinct().collect()

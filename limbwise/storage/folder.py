@@ -1,5 +1,6 @@
 """Listings and small text files on whatever file system Spark is configured to reach."""
 
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -37,5 +38,12 @@ class Folder:
         if not self._files.rename(self._resolve(draft), self._resolve(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
+    def new_scratch_path(self) -> str:
+        """An unused path inside this folder, which is removed when the application ends."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._resolve(name))
+        self._files.deleteOnExit(self._resolve(name))
+        return f"{self.path}/{name}/rows"
+
     def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -137,9 +137,6 @@ class Table:
         if self.has_batch(batch):
             return self
         name = f"write={uuid.uuid4().hex}"
-        if self._partition_by:
-            # Gathers each small partition into one file and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
         writer = rows.write.format(self._file_format).options(**_FORMAT_OPTIONS[self._file_format])
         writer.partitionBy(self._partition_by).save(self._data_path(name))
 
@@ -179,6 +176,14 @@ class Table:
         return f"{self._root.path}/data/{folder}"
 
 
+def gathered(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Arrange scattered rows for a partitioned write, so that it does not leave many small files.
+
+    Rows with equal keys come together, but Spark splits a key that is too large for one task.
+    """
+    return rows.withColumn("_keys", F.hash(*keys)).hint("rebalance", "_keys").drop("_keys")
+
+
 def publish(
     rows: DataFrame,
     output: str | None,

@@ -11,6 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from limbwise.storage.folder import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,13 +36,21 @@ def output_path(spark: SparkSession, output: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, cutting their lineage."""
+    """Compute a summary once and checkpoint it in the shared folder."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize`` but as Parquet, which is far quicker to reread when rows are many."""
+    spark = rows.sparkSession
+    path = Folder(spark, shared_folder(spark)).new_scratch_path()
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions inside the block. Lost blocks are recomputed from lineage."""

@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limbwise.functions.time import utc_date, utc_datetime, year_and_month
-from limbwise.storage.table import Table
+from limbwise.operators.levels import long_profile_part
+from limbwise.storage.table import Table, gathered
+
+_FOLDERS = ("year", "month", "leg")
 
 
 class MonthlyArchive:
     """Each sample lies under its own month. Those without a date lie under year 0, month 0."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path, partition_by=["year", "month", "leg"])
+        self._table = Table(spark, path, partition_by=_FOLDERS)
 
     def write(self, samples: DataFrame) -> None:
         """Replace the whole archive."""
-        self._table.replace(_dated(samples))
+        self._table.replace(_by_month(samples))
 
     def rewrite_month(self, samples: DataFrame, year: int, month: int) -> None:
         """Replace one month by those of the samples that fall in it, even if there are none."""
-        rows = _dated(samples).where((F.col("year") == year) & (F.col("month") == month))
+        rows = _by_month(samples).where((F.col("year") == year) & (F.col("month") == month))
         self._table.replace_partitions(rows, [(year, month)])
 
     def read(self) -> DataFrame:
@@ -34,7 +37,7 @@ class MonthlyArchive:
         """The rows, orbits and time span stored for each year, month and leg."""
         return (
             self.read()
-            .groupBy("year", "month", "leg")
+            .groupBy(*_FOLDERS)
             .agg(
                 F.count("*").alias("row_count"),
                 F.count_distinct("orbit").alias("orbit_count"),
@@ -46,6 +49,7 @@ class MonthlyArchive:
         )
 
 
-def _dated(samples: DataFrame) -> DataFrame:
+def _by_month(samples: DataFrame) -> DataFrame:
     dated = samples.withColumns({"datetime": utc_datetime(), **year_and_month(utc_date())})
-    return dated.fillna({"year": 0, "month": 0})
+    filed = dated.fillna({"year": 0, "month": 0})
+    return gathered(filed, *_FOLDERS, long_profile_part(samples.sparkSession))

@@ -1,16 +1,14 @@
 """A stored sample table into which deliveries of reprocessed and new profiles are merged."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limbwise.operators.levels import flatten
-from limbwise.operators.revisions import DELIVERY_PRECEDENCE, keep_newest, latest_deliveries
+from limbwise.operators.revisions import DELIVERY_PRECEDENCE, latest_deliveries
 from limbwise.operators.selection import has_all
 from limbwise.schema import MEASURES, PROFILE_FEED, PROFILE_KEY, SAMPLE_KEY
-from limbwise.storage.bucketed import BucketedTable, orbit_bucket
 from limbwise.storage.table import Table
+from limbwise.stores.profile_table import ProfileTable
 
 _COLUMNS = (*SAMPLE_KEY, *DELIVERY_PRECEDENCE, *MEASURES)
 
@@ -23,7 +21,7 @@ class RevisedSamples:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._samples = BucketedTable(spark, f"{path}/samples", orbit_bucket())
+        self._samples = ProfileTable(spark, f"{path}/samples", DELIVERY_PRECEDENCE)
         self._quarantine = Table(spark, f"{path}/quarantine")
 
     def initialise(self, samples: DataFrame) -> None:
@@ -31,12 +29,13 @@ class RevisedSamples:
         undelivered = {
             name: F.lit(None).cast(PROFILE_FEED[name].dataType) for name in DELIVERY_PRECEDENCE
         }
-        self._replace_profiles(samples.withColumns(undelivered), "initial samples")
+        self._samples.offer(samples.withColumns(undelivered).select(*_COLUMNS), "initial samples")
 
     def merge(self, deliveries: DataFrame, batch: str) -> None:
         """Replace or add whole profiles. The batch takes effect at once or not at all."""
         self._quarantine.append(deliveries.where(~has_all(*PROFILE_KEY)), batch)
-        self._replace_profiles(flatten(latest_deliveries(deliveries), keep_empty=True), batch)
+        rows = flatten(latest_deliveries(deliveries), keep_empty=True)
+        self._samples.offer(rows.select(*_COLUMNS), batch)
 
     def read(self) -> DataFrame:
         """The current samples, with the ``revision`` that delivered them."""
@@ -46,7 +45,3 @@ class RevisedSamples:
     def quarantined(self) -> DataFrame:
         """The deliveries that came without an orbit or a leg."""
         return self._quarantine.read()
-
-    def _replace_profiles(self, rows: DataFrame, batch: str) -> None:
-        newest = partial(keep_newest, precedence=DELIVERY_PRECEDENCE)
-        self._samples.merge(rows.select(*_COLUMNS), newest, batch)

@@ -1,21 +1,19 @@
 """A sample table that takes in profile files as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from limbwise.operators.levels import flatten
-from limbwise.operators.revisions import FILE_PRECEDENCE, keep_newest
+from limbwise.operators.revisions import FILE_PRECEDENCE
 from limbwise.operators.selection import has_all, highest_ranking
 from limbwise.schema import PROFILE_KEY
 from limbwise.sources.archive import decode_files, rejected_files, release_of_path, sound_profiles
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import Decoder
-from limbwise.storage.bucketed import BucketedTable, orbit_bucket
 from limbwise.storage.table import Table
 from limbwise.storage.workspace import cached
+from limbwise.stores.profile_table import ProfileTable
 from limbwise.streaming.job import StreamJob
 
 
@@ -30,7 +28,7 @@ class LiveSamples(StreamJob):
         self, spark: SparkSession, output: str | None = None, decoder: Decoder = decode_npz
     ) -> None:
         super().__init__(spark, output)
-        self._samples = BucketedTable(spark, f"{self.output}/samples", orbit_bucket())
+        self._samples = ProfileTable(spark, f"{self.output}/samples", FILE_PRECEDENCE)
         self._quarantine = Table(spark, f"{self.output}/quarantine")
         self._decoder = decoder
 
@@ -49,8 +47,7 @@ class LiveSamples(StreamJob):
         with cached(decoded.withColumn("status", status)) as judged:
             self._quarantine.append(rejected_files(judged), batch)
             winners = highest_ranking(sound_profiles(judged), PROFILE_KEY, FILE_PRECEDENCE)
-            newest = partial(keep_newest, precedence=FILE_PRECEDENCE)
-            self._samples.merge(flatten(winners, keep_empty=True), newest, batch)
+            self._samples.offer(flatten(winners, keep_empty=True), batch)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.absorb)

@@ -47,7 +47,7 @@ def stream_sliding_windows(
 ) -> DataFrame:
     """Keep both legs' sliding mean profiles current while orbits arrive in any order."""
     samples = read_samples(spark, source).select(*SAMPLE_KEY, "alt_temp", "temp")
-    return LiveWindows(spark, output).replay(samples, SAMPLE_KEY, batches)
+    return LiveWindows(spark, output).replay(samples, PROFILE_KEY, batches)
 
 
 def stream_daily_coverage(

@@ -1,7 +1,5 @@
 """Each leg's mean profile, kept current when revisions withdraw earlier deliveries."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,13 +7,14 @@ from limbwise.functions.axes import ALTITUDE_2KM, Axis
 from limbwise.functions.moments import merged_moments, merged_statistics, partial_moments
 from limbwise.operators.binning import with_midpoint
 from limbwise.operators.levels import flatten
-from limbwise.operators.revisions import DELIVERY_PRECEDENCE, keep_newest, latest_deliveries
+from limbwise.operators.revisions import DELIVERY_PRECEDENCE, latest_deliveries
 from limbwise.operators.selection import has_all
 from limbwise.operators.summaries import supported
 from limbwise.schema import PROFILE_KEY
-from limbwise.storage.bucketed import BucketedTable, orbit_bucket
+from limbwise.storage.bucketed import orbit_bucket
 from limbwise.storage.table import Table
 from limbwise.storage.workspace import cached
+from limbwise.stores.profile_table import ProfileTable
 from limbwise.streaming.job import StreamJob
 
 
@@ -30,7 +29,9 @@ class LiveMeanProfile(StreamJob):
         self, spark: SparkSession, output: str | None = None, axis: Axis = ALTITUDE_2KM
     ) -> None:
         super().__init__(spark, output)
-        self._contributions = BucketedTable(spark, f"{self.output}/contributions", orbit_bucket())
+        self._contributions = ProfileTable(
+            spark, f"{self.output}/contributions", DELIVERY_PRECEDENCE
+        )
         self._subtotals = Table(spark, f"{self.output}/subtotals")
         self._summary = Table(spark, f"{self.output}/summary")
         self._axis = axis
@@ -42,8 +43,7 @@ class LiveMeanProfile(StreamJob):
         """Apply one batch of deliveries."""
         batch = str(batch_id)
         with cached(self._contributions_of(deliveries)) as arrived:
-            newest = partial(keep_newest, precedence=DELIVERY_PRECEDENCE)
-            self._contributions.merge(arrived, newest, batch)
+            self._contributions.offer(arrived, batch)
             self._refresh_subtotals(self._contributions.read(touched_by=arrived), batch)
         subtotals = self._subtotals.read().where(has_all("bin"))
         summary = supported(subtotals.groupBy("leg", "bin").agg(*merged_statistics()), 1)

@@ -29,11 +29,13 @@ def assert_same_rows(
     expected: DataFrame | Iterable[Sequence],
     tolerance: float = 1e-9,
 ) -> None:
-    """Check that two collections hold the same rows equally often."""
+    """Check that two collections hold the same rows equally often. An expected NaN means null."""
     actual, expected = (
-        sorted(_tuples(rows.toArrow()) if isinstance(rows, DataFrame) else rows, key=_sort_key)
+        _tuples(rows.toArrow()) if isinstance(rows, DataFrame) else rows
         for rows in (actual, expected)
     )
+    actual = sorted(actual, key=_sort_key)
+    expected = sorted(map(_nan_as_null, expected), key=_sort_key)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert _close(got, wanted, tolerance), f"{got} instead of {wanted}"
@@ -47,6 +49,12 @@ def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def _nan_as_null(value: object) -> object:
+    if isinstance(value, list | tuple):
+        return [_nan_as_null(element) for element in value]
+    return None if isinstance(value, float) and math.isnan(value) else value
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values lead, so that rounding cannot reorder rows that have a key."""
     exact = [str(value) for value in row if not isinstance(value, float | list | None)]

@@ -6,6 +6,11 @@ import zlib
 from collections.abc import Mapping
 
 import numpy as np
+from pyspark import Accumulator
+from pyspark.sql import SparkSession
+
+from limbwise.sources.npz import decode_npz
+from limbwise.sources.payload import Decoder, Variables
 
 
 def profile_variables(
@@ -24,6 +29,17 @@ def profile_variables(
     }
 
 
+def counting_decoder(spark: SparkSession) -> tuple[Decoder, Accumulator]:
+    """A decoder for NumPy files, and the number of files it has been given."""
+    calls = spark.sparkContext.accumulator(0)
+
+    def decode(content: bytes) -> Variables:
+        calls.add(1)
+        return decode_npz(content)
+
+    return decode, calls
+
+
 def npz_bytes(variables: Mapping[str, np.ndarray], *, compressed: bool = False) -> bytes:
     """A ZIP archive of NumPy arrays."""
     buffer = io.BytesIO()

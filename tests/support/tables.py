@@ -43,12 +43,16 @@ _EDGE_VALUES = {
 _ORBITS = (-26, -1, 0, 700, 701, 702, 705, 719, 720, 725, 745, 765, 999, 1000, 9995, 10003, 10**18 - 1)
 
 
+def write_table(file: Path, table: str, rows: Iterable[dict]) -> None:
+    """Write rows as one Parquet file, in the schema of the named table."""
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), file)
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write all input tables into a folder. Tables and fields that are not given stay empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, declared in SCHEMAS.items():
-        table = pa.Table.from_pylist(list(tables.get(name, [])), to_arrow_schema(declared))
-        pq.write_table(table, folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
@@ -86,6 +90,24 @@ def samples_in_pandas(source: str, *, distinct: bool = False) -> pd.DataFrame:
     return samples.drop_duplicates(list(schema.SAMPLE_KEY)) if distinct else samples
 
 
+def with_bin(
+    samples: pd.DataFrame, edges: np.ndarray, column: str = "alt_temp", name: str = "bin"
+) -> pd.DataFrame:
+    """The samples that fall between some edges, with the number of their right-closed bin."""
+    return samples.assign(**{name: pd.cut(samples[column], edges).cat.codes.astype(int)}).query(
+        f"{name} >= 0"
+    )
+
+
+def shuffled_copy(source: str, folder: Path) -> str:
+    """The same samples in another order and in several files."""
+    samples = pd.read_parquet(f"{source}/samples.parquet").sample(frac=1, random_state=0)
+    (folder / "samples.parquet").mkdir()
+    for part in range(3):
+        samples[part::3].to_parquet(folder / "samples.parquet" / f"{part}.parquet", index=False)
+    return str(folder)
+
+
 def write_awkward_mission(folder: Path) -> str:
     """Write tables full of edge values, gaps, repeats, extreme keys and deliberate corruption."""
     rng = random.Random(7)
