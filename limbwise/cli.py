@@ -79,7 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("source", help="a folder of input tables, or the input itself")
         command.add_argument("--show", type=int, default=5, metavar="N", help="rows to preview")
-        command.add_argument("--save", metavar="PATH", help="a new folder for the result, as Parquet")
+        command.add_argument("--save", metavar="PATH", help="a new Parquet folder for the result")
         command.set_defaults(job=job)
         for setting, annotation in _settings_of(job).items():
             option = f"--{setting.replace('_', '-')}"

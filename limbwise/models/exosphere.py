@@ -142,8 +142,8 @@ def _best_rise(profiles: _Profiles, rise_range: tuple[float, float], count: int)
     """Scan the whole range, which may hold several minima, then close in by golden sections."""
     trials = np.geomspace(*rise_range, _COARSE_TRIALS)
     errors = np.array([profiles.fit(np.full(count, trial)).squared_error for trial in trials])
-    least = errors.min(axis=0)
-    low, best, high = (trials.take(errors.argmin(axis=0) + step, mode="clip") for step in (-1, 0, 1))
+    least, winner = errors.min(axis=0), errors.argmin(axis=0)
+    low, best, high = (trials.take(winner + step, mode="clip") for step in (-1, 0, 1))
     for _ in range(_REFINEMENTS):
         trial = best + _GOLDEN_SECTION * (np.where(high - best > best - low, high, low) - best)
         error = profiles.fit(trial).squared_error

@@ -58,8 +58,8 @@ def temperature_errors(training: DataFrame, predictions: DataFrame, axis: Axis)
     def error_of(guess: Column) -> Column:
         return F.avg(F.abs(F.col("temp") - guess))
 
-    rows = lookup(binned(predictions, bin=axis), baseline, ["bin"], "left", max_rows=axis.bins.count)
-    return rows.agg(
+    rows = binned(predictions, bin=axis)
+    return lookup(rows, baseline, ["bin"], "left", max_rows=axis.bins.count).agg(
         F.count("*").alias("held_out_count"),
         error_of(F.col("predicted")).alias("model_error"),
         error_of(F.coalesce("guess", F.lit(overall))).alias("baseline_error"),

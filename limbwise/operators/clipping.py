@@ -1,7 +1,6 @@
 """Removing spikes by repeated sigma clipping."""
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -32,7 +31,7 @@ def sigma_clip(rows: DataFrame, group: Sequence[str], sigmas: float) -> DataFram
     finishes within one task; otherwise every round of clipping is a distributed aggregate.
     """
     if not sigmas >= 1:
-        raise ValueError(f"sigmas must be at least 1 or a group could lose all values, not {sigmas}")
+        raise ValueError(f"sigmas below 1 could clip every value, and {sigmas} was given")
     tallies = materialize(rows.where(has_all("temp")).groupBy(*group, "temp").count())
     if group_sizes(tallies, group).largest > MAX_GROUP_ROWS.get(rows.sparkSession):
         return _clip_across_tasks(tallies, group, sigmas)
@@ -65,8 +64,8 @@ def _clip_across_tasks(tallies: DataFrame, group: Sequence[str], sigmas: float)
     low, high = F.col("low"), F.col("high")
     has_outliers = (low < high) & (F.greatest(high - mean, mean - low) > allowed)
 
-    progress = _describe(tallies, group).withColumns({"total": F.col("kept_count"), "rounds": F.lit(0)})
-    progress = materialize(progress)
+    untouched = {"total": F.col("kept_count"), "rounds": F.lit(0)}
+    progress = materialize(_describe(tallies, group).withColumns(untouched))
     while unfinished := progress.where(has_outliers).count():
         kept = (
             lookup(tallies, progress.where(has_outliers), group, max_rows=unfinished)

@@ -104,8 +104,8 @@ def _search_radii(candidates: DataFrame, widest: float, max_seconds: float) -> l
 
 def _cell_numbers(radius: float, max_seconds: float, shift: float = 0.0) -> list[Column]:
     """A position's cell along each coordinate. Cells are twice as wide as the search reaches."""
-    reaches = (radius, radius, radius, max_seconds)
-    return [F.floor(F.col(name) / (2 * reach) + shift) for name, reach in zip(_COORDINATES, reaches)]
+    reaches = {**dict.fromkeys(_SPACE, radius), "time": max_seconds}
+    return [F.floor(F.col(name) / (2 * reach) + shift) for name, reach in reaches.items()]
 
 
 def _nearest_within(

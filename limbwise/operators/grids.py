@@ -80,11 +80,9 @@ def grids(samples: DataFrame, x_axes: Sequence[Axis], y_axes: Sequence[Axis]) ->
     """The grid of every pair of axes, told apart by ``x_axis`` and ``y_axis``, from one scan."""
 
     def bins_on(axes: Sequence[Axis], side: str) -> Column:
+        name, index = f"{side}_axis", f"{side}_bin"
         return F.array(
-            *[
-                F.struct(F.lit(axis.column).alias(f"{side}_axis"), axis.index().alias(f"{side}_bin"))
-                for axis in axes
-            ]
+            *[F.struct(F.lit(axis.column).alias(name), axis.index().alias(index)) for axis in axes]
         )
 
     cells = (

@@ -83,7 +83,7 @@ class GroupOrder:
         return self.with_running_total(stepped, name, step(F.col("_previous"))).drop("_previous")
 
     def _with_previous(self, rows: DataFrame, value: ColumnOrName) -> DataFrame:
-        """Add ``_previous``. The rows keep their ``_slice``, so the next window needs no shuffle."""
+        """Add ``_previous``. Rows keep their ``_slice``, so the next window needs no shuffle."""
         window = self._within_slice()
         previous = F.lag(value).over(window)
         if self.cuts is None:

@@ -59,9 +59,8 @@ def check_quality(samples: DataFrame) -> DataFrame:
         "nonpositive_levels": (F.col("temp") <= 0) | (F.col("pressure") <= 0),
         "misplaced_levels": ~(lat_ok & lon_ok & lst_ok),
     }
-    earlier = (
-        Window.partitionBy(*PROFILE_KEY).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    along_profile = Window.partitionBy(*PROFILE_KEY).orderBy("stretch")
+    earlier = along_profile.rowsBetween(Window.unboundedPreceding, -1)
     step_in = F.col("first_altitude") - F.last("last_altitude", ignorenulls=True).over(earlier)
     no_step = F.isnull("step_in")
     direction = (

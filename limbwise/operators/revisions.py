@@ -1,7 +1,5 @@
 """Versions of whole profiles: ranking and comparing them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

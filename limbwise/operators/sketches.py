@@ -36,7 +36,7 @@ def percentile_envelope(samples: DataFrame, axis: Axis, percents: Sequence[int])
 
 
 def profiles_per_cell(samples: DataFrame, x: Axis, y: Axis) -> DataFrame:
-    """The exact number of temperatures in each cell, and an estimate of the profiles behind them."""
+    """Each cell's exact number of temperatures, and an estimate of the profiles behind them."""
     sketch = F.hll_sketch_agg(F.xxhash64(*PROFILE_KEY), _REGISTER_BITS)
     return (
         binned(samples.where(has_all("temp")), x_bin=x, y_bin=y)

@@ -111,7 +111,9 @@ def consolidate_release(
     """Turn the files of one release into one sample table, ordered by orbit."""
     files = read_profile_files(spark, source)
     release = Release(version, revision)
-    return consolidate(files, release, decoder, strict=strict, file_format=file_format, output=output)
+    return consolidate(
+        files, release, decoder, strict=strict, file_format=file_format, output=output
+    )
 
 
 def consolidate(
@@ -132,7 +134,7 @@ def consolidate(
     decoded = decode_files(files.where(release.holds_file()).select("path", "content"), decoder)
     quarantine = Table(files.sparkSession, f"{root}/quarantine")
     with screened(decoded, quarantine, strict=strict) as profiles:
-        # Sorting whole profiles is far cheaper than sorting their samples, and gives the same order.
+        # Sorting whole profiles gives the same order as sorting their samples, for far less.
         samples = flatten(profiles.orderBy(*PROFILE_KEY, "path"))
         if file_format == "csv":
             samples = to_exchange(samples)

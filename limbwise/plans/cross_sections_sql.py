@@ -15,7 +15,8 @@ from limbwise.plans.shared_sql import (
 def _grid(samples: str, x: str, y: str) -> str:
     start, step = TENTHS[x]
     cells = f"""(
-        SELECT x_bin, {y}_bin AS y_bin, {y}_mid AS y_mid, {TEMP_STATISTICS}, avg(alt_temp) AS alt_mean
+        SELECT x_bin, {y}_bin AS y_bin, {y}_mid AS y_mid,
+            {TEMP_STATISTICS}, avg(alt_temp) AS alt_mean
         FROM (SELECT *, {TENTH_BIN[x]} AS x_bin FROM {with_data_bins(samples)})
         WHERE temp IS NOT NULL AND x_bin IS NOT NULL AND {y}_bin IS NOT NULL
         GROUP BY ALL

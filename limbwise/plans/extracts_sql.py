@@ -23,7 +23,9 @@ FROM {CLEAN_SAMPLES} WHERE temp IS NOT NULL AND lon IS NOT NULL AND alt_temp IS
 SORT_SAMPLES = f"""
 SELECT orbit_position, row_number() OVER (ORDER BY alt_temp, orbit_position) AS alt_position,
     orbit, leg, level, alt_temp, temp
-FROM (SELECT *, row_number() OVER (ORDER BY orbit, leg, level) AS orbit_position FROM {CLEAN_SAMPLES})
+FROM (
+    SELECT *, row_number() OVER (ORDER BY orbit, leg, level) AS orbit_position FROM {CLEAN_SAMPLES}
+)
 """
 
 FIRST_PROFILES = f"""

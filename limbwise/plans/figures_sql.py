@@ -29,7 +29,8 @@ MESH_GRID = f"""
 WITH cells AS {_CELLS}
 SELECT x_bin, y_bin, x_mid, y_mid, temp_count, temp_mean, temp_std
 FROM (
-    SELECT *, unnest((SELECT list(DISTINCT struct_pack(y_bin, y_mid)) FROM cells), recursive := true)
+    SELECT *,
+        unnest((SELECT list(DISTINCT struct_pack(y_bin, y_mid)) FROM cells), recursive := true)
     FROM (SELECT DISTINCT x_bin, x_mid FROM cells)
 ) LEFT JOIN cells USING (x_bin, y_bin, x_mid, y_mid)
 """

@@ -15,7 +15,8 @@ IN_CALENDAR = "unixtime >= -62135596800 AND unixtime < 253402300800"
 UTC_DATETIME = f"""CASE WHEN {IN_CALENDAR} THEN make_timestamp(
     floor(unixtime)::BIGINT * 1000000 + round_even((unixtime - floor(unixtime)) * 1e6, 0)::BIGINT
 ) END"""
-UTC_DATE = f"CASE WHEN {IN_CALENDAR} THEN make_timestamp(floor(unixtime)::BIGINT * 1000000)::DATE END"
+UTC_DATE = f"""CASE WHEN {IN_CALENDAR}
+    THEN make_timestamp(floor(unixtime)::BIGINT * 1000000)::DATE END"""
 YEAR_AND_MONTH = f'year({UTC_DATE})::INT AS "year", month({UTC_DATE})::INT AS "month"'
 
 
@@ -27,7 +28,8 @@ def finite(value: str) -> str:
 def step_bin(value: str, start: float, step: float, count: int) -> str:
     """A right-closed bin, found by counting the inner edges below the value."""
     return f"""CASE WHEN {value} > {start} AND {value} <= {start} + {count} * {step}::DOUBLE
-        THEN len([k FOR k IN range(1, {count}) IF {start} + k * {step}::DOUBLE < {value}])::INT END"""
+        THEN len([k FOR k IN range(1, {count}) IF {start} + k * {step}::DOUBLE < {value}])::INT
+    END"""
 
 
 ALT_1KM_BIN = step_bin("alt_temp", 80, 1, 219)
@@ -61,7 +63,8 @@ JUDGED_LINES = rf"""(
             THEN 'bad_number'
         WHEN NOT regexp_full_match(f[10], '\d{{1,18}}') OR f[11] NOT IN ('i', 'o') THEN 'bad_key'
         WHEN f[12] <> '' AND NOT (
-            regexp_full_match(f[12], '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){{2}}(\.\d{{1,6}})?')
+            regexp_full_match(f[12],
+                '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){{2}}(\.\d{{1,6}})?')
             AND coalesce(year(try_cast(f[12] AS TIMESTAMP)) >= 1, false)) THEN 'bad_datetime'
         END AS reason
     FROM (SELECT *, string_split(line, ',') AS f FROM sample_lines WHERE line <> '{CSV_HEADER}')
@@ -98,7 +101,8 @@ def with_data_bins(samples: str) -> str:
                     AND alt_low + 5 * ceil((alt_temp - alt_low) / 5) < alt_high
                     THEN ceil((alt_temp - alt_low) / 5)::INT - 1 END AS alt_temp_bin,
                 CASE WHEN pressure > p_low
-                    THEN len([edge FOR edge IN edges[2:5] IF edge < pressure])::INT END AS pressure_bin
+                    THEN len([edge FOR edge IN edges[2:5] IF edge < pressure])::INT
+                END AS pressure_bin
             FROM (
                 SELECT *, [p_low * power(p_high / p_low, k / 5) FOR k IN range(6)] AS edges
                 FROM (
@@ -137,7 +141,8 @@ def with_stability(
 def stability_per_sample(gravity: str = TRUE_GRAVITY) -> str:
     """The distinct samples that have an altitude, with their stability."""
     rows = f"(SELECT * FROM {DISTINCT_SAMPLES} WHERE alt_temp IS NOT NULL)"
-    return with_stability(rows, "PARTITION BY orbit, leg ORDER BY level", "alt_temp", "temp", gravity)
+    along_profile = "PARTITION BY orbit, leg ORDER BY level"
+    return with_stability(rows, along_profile, "alt_temp", "temp", gravity)
 
 
 def stability_of_means(cells: str, column_key: str, vertical_bin: str) -> str:

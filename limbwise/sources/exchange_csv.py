@@ -20,7 +20,7 @@ from limbwise.operators.selection import clean_measures
 from limbwise.operators.skew import lookup
 from limbwise.schema import MEASURES, PROFILE_KEY, SAMPLE_KEY, schema_of
 from limbwise.storage.table import Table
-from limbwise.storage.workspace import cached
+from limbwise.storage.workspace import cached, stage
 
 _LOG = logging.getLogger(__name__)
 
@@ -52,11 +52,14 @@ def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Text files as ``file_name``, ``line_no`` and ``line``. Large files are read in parallel."""
     block = ["file_name", "block_start"]
     # Row ids are consecutive within one block of a file, so they give line numbers without a sort.
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
+    # They are stored because a second scan might split the files differently.
+    lines = stage(
+        spark.read.text(paths).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.col("value").alias("line"),
+        )
     )
     blocks = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block_start"))

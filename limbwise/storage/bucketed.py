@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limbwise.functions.numbers import ColumnOrName, floor_div
-from limbwise.storage.table import Partition, Table, gathered
+from limbwise.storage.table import Partition, Table, gathered, upserted
 from limbwise.storage.workspace import cached
 
 _BUCKET_COUNT = 4096
 _ORBITS_PER_BUCKET = 10_000
-_DAYS_PER_BUCKET = 128
+_DAYS_PER_BUCKET = 256
+_BATCHES_PER_FOLD = 8
 
 
 def orbit_bucket(orbit: ColumnOrName = "orbit") -> Column:
@@ -43,19 +44,35 @@ class BucketedTable:
         """Insert rows, replacing the stored row with the same unique key."""
 
         def prefer_updates(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return self._gathered(stored.join(new, list(key), "left_anti").unionByName(new))
+            return self._gathered(upserted(stored, new, key))
 
         self._merge(updates, prefer_updates, batch)
 
     def accumulate(
-        self, updates: DataFrame, key: Sequence[str], aggregates: Sequence[Column], batch: str
+        self,
+        updates: DataFrame,
+        key: Sequence[str],
+        aggregates: Sequence[Column],
+        batch: str,
+        *,
+        lazily: bool = False,
     ) -> None:
-        """Fold one partial summary per key into the stored one, using ``aggregates``."""
+        """Fold one partial summary per key into the stored ones, using ``aggregates``.
+
+        ``lazily`` merely appends most batches and folds only now and then. That writes far less,
+        but a reader may find several summaries per key.
+        """
 
         def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
             return self._gathered(stored.unionByName(new).groupBy(*key).agg(*aggregates))
 
-        self._merge(updates, add_up, batch)
+        if lazily and self._table.commit_count() % _BATCHES_PER_FOLD:
+            self._append(updates, batch)
+        else:
+            self._merge(updates, add_up, batch)
+
+    def _append(self, rows: DataFrame, batch: str) -> None:
+        self._table.append(self._gathered(rows).withColumn("bucket", self._bucket), batch)
 
     def _merge(
         self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str
@@ -64,12 +81,13 @@ class BucketedTable:
         if self._table.has_batch(batch):
             return
         if not self._table.commit_count():
-            self._table.replace(self._gathered(updates).withColumn("bucket", self._bucket), batch)
+            self._append(updates, batch)
             return
         with cached(updates):
             buckets = self._buckets_of(updates)
             merged = combine(self._table.read(buckets).drop("bucket"), updates)
-            self._table.replace_partitions(merged.withColumn("bucket", self._bucket), buckets, batch)
+            merged = merged.withColumn("bucket", self._bucket)
+            self._table.replace_partitions(merged, buckets, batch)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         return gathered(rows, self._bucket)

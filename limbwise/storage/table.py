@@ -125,6 +125,11 @@ class Table:
         """Add rows to the table."""
         return self._write(rows, self._current_folders(), batch)
 
+    def upsert(self, rows: DataFrame, key: Sequence[str], batch: str = "") -> Table:
+        """Insert rows in the place of those with the same key. This rewrites the whole table."""
+        merged = upserted(self.read(), rows, key) if self.commit_count() else rows
+        return self.replace(merged, batch)
+
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[Partition], batch: str = ""
     ) -> Table:
@@ -136,14 +141,15 @@ class Table:
     def _write(self, rows: DataFrame, kept_folders: list[str], batch: str) -> Table:
         if self.has_batch(batch):
             return self
-        name = f"write={uuid.uuid4().hex}"
+        number = self.commit_count()
+        name = f"write={number}-{uuid.uuid4().hex}"
         writer = rows.write.format(self._file_format).options(**_FORMAT_OPTIONS[self._file_format])
         writer.partitionBy(self._partition_by).save(self._data_path(name))
 
         folders = kept_folders + self._leaf_folders(name)
         commit = _Commit(rows.schema.jsonValue(), self._file_format, self._partition_by, folders)
         self._root.create_text(
-            f"_commits/{_commit_name(self.commit_count(), batch)}",
+            f"_commits/{_commit_name(number, batch)}",
             json.dumps(asdict(commit)),
             draft=f"_commits/_{name}",
         )
@@ -176,6 +182,11 @@ class Table:
         return f"{self._root.path}/data/{folder}"
 
 
+def upserted(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The new rows, and those stored ones whose key is not among them."""
+    return stored.join(rows, list(key), "left_anti").unionByName(rows).select(*rows.columns)
+
+
 def gathered(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Arrange scattered rows for a partitioned write, so that it does not leave many small files.
 

@@ -51,7 +51,8 @@ class ConsolidatedArchive:
         load = self._ledger.commit_count()
         version, revision = release_of_path().values()
         release = F.when(version.isNotNull(), F.format_string("v%02dr%02d", version, revision))
+        folders = {"load": F.lit(load), "release": release}
         with cached(decode_files(files, self._decoder)) as decoded:
-            profiles = sound_profiles(decoded).withColumns({"load": F.lit(load), "release": release})
+            profiles = sound_profiles(decoded).withColumns(folders)
             self._samples.replace_partitions(flatten(profiles), [(load,)])
             self._ledger.append(decoded.select("path", "status"))

@@ -27,11 +27,11 @@ class MonthlyArchive:
 
     def read(self) -> DataFrame:
         """All samples, with their ``datetime``, ``year`` and ``month``."""
-        return self._table.read()
+        return _with_legs(self._table.read())
 
     def read_month(self, year: int, month: int) -> DataFrame:
         """One month's samples, without listing or opening the files of any other."""
-        return self._table.read([(year, month)])
+        return _with_legs(self._table.read([(year, month)]))
 
     def inventory(self) -> DataFrame:
         """The rows, orbits and time span stored for each year, month and leg."""
@@ -49,6 +49,11 @@ class MonthlyArchive:
         )
 
 
+def _with_legs(stored: DataFrame) -> DataFrame:
+    """Spark reads an empty partition value back as null, and a leg is never null."""
+    return stored.fillna({"leg": ""})
+
+
 def _by_month(samples: DataFrame) -> DataFrame:
     dated = samples.withColumns({"datetime": utc_datetime(), **year_and_month(utc_date())})
     filed = dated.fillna({"year": 0, "month": 0})

@@ -8,7 +8,7 @@ from limbwise.functions.numbers import floor_div, single_bit
 from limbwise.functions.time import in_calendar, utc_date
 from limbwise.operators.selection import clean_measures, has_all
 from limbwise.storage.bucketed import BucketedTable, day_bucket
-from limbwise.storage.workspace import cached
+from limbwise.storage.table import Table
 from limbwise.streaming.job import StreamJob
 
 _DAY_KEY = ["day", "leg"]
@@ -17,7 +17,7 @@ _LEVELS_PER_WORD = 64
 
 
 class LiveCoverage(StreamJob):
-    """Records the samples ``seen`` as one bit each, and upserts the affected ``days``.
+    """Records the samples ``seen`` as one bit each, and upserts the ``days`` around them.
 
     A repeat may come at any time, so no key can be forgotten. Deduplicating in stream state would
     keep a row per sample for ever; setting bits keeps about one per profile.
@@ -26,24 +26,29 @@ class LiveCoverage(StreamJob):
     def __init__(self, spark: SparkSession, output: str | None = None) -> None:
         super().__init__(spark, output)
         self._seen = BucketedTable(spark, f"{self.output}/seen", day_bucket())
-        self._days = BucketedTable(spark, f"{self.output}/days", day_bucket())
+        self._days = Table(spark, f"{self.output}/days")
 
     def read(self) -> DataFrame:
         return self._days.read()
 
     def absorb(self, samples: DataFrame, batch_id: int) -> None:
         """Apply one batch of samples."""
-        batch = str(batch_id)
-        with cached(_as_bits(samples).groupBy(*_WORD_KEY).agg(*_merged_words())) as words:
-            self._seen.accumulate(words, _WORD_KEY, _merged_words(), batch)
-            affected = self._seen.read(touched_by=words).join(words, _DAY_KEY, "left_semi")
-            days = affected.groupBy(*_DAY_KEY).agg(
+        batch, bits = str(batch_id), _as_bits(samples)
+        words = bits.groupBy(*_WORD_KEY).agg(*_merged_words())
+        self._seen.accumulate(words, _WORD_KEY, _merged_words(), batch, lazily=True)
+        days = (
+            self._seen.read(touched_by=bits)
+            .groupBy(*_WORD_KEY)
+            .agg(*_merged_words())
+            .groupBy(*_DAY_KEY)
+            .agg(
                 F.sum(F.bit_count("sample_bits")).alias("sample_count"),
                 F.sum(F.bit_count("temp_bits")).alias("temp_count"),
                 F.count_distinct("orbit").alias("profile_count"),
                 *_latitude_range(),
             )
-            self._days.upsert(days, _DAY_KEY, batch)
+        )
+        self._days.upsert(days, _DAY_KEY, batch)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.absorb)
@@ -64,7 +69,8 @@ def _as_bits(samples: DataFrame) -> DataFrame:
 
 
 def _merged_words() -> list[Column]:
-    return [*[F.bit_or(name).alias(name) for name in ("sample_bits", "temp_bits")], *_latitude_range()]
+    unions = [F.bit_or(name).alias(name) for name in ("sample_bits", "temp_bits")]
+    return [*unions, *_latitude_range()]
 
 
 def _latitude_range() -> list[Column]:

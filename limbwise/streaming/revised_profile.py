@@ -44,7 +44,10 @@ class LiveMeanProfile(StreamJob):
         batch = str(batch_id)
         with cached(self._contributions_of(deliveries)) as arrived:
             self._contributions.offer(arrived, batch)
-            self._refresh_subtotals(self._contributions.read(touched_by=arrived), batch)
+            touched = self._contributions.read(touched_by=arrived)
+        per_bucket = touched.groupBy(orbit_bucket().alias("bucket"), "leg", "bin")
+        self._subtotals.upsert(per_bucket.agg(*merged_moments()), ["bucket"], batch)
+
         subtotals = self._subtotals.read().where(has_all("bin"))
         summary = supported(subtotals.groupBy("leg", "bin").agg(*merged_statistics()), 1)
         self._summary.replace(with_midpoint(summary, self._axis), batch)
@@ -58,12 +61,3 @@ class LiveMeanProfile(StreamJob):
         latest = latest_deliveries(deliveries.select(*version, self._axis.column, "temp"))
         samples = flatten(latest, keep_empty=True)
         return samples.groupBy(*version, self._axis.index().alias("bin")).agg(*partial_moments())
-
-    def _refresh_subtotals(self, touched_buckets: DataFrame, batch: str) -> None:
-        subtotals = touched_buckets.groupBy(orbit_bucket().alias("bucket"), "leg", "bin").agg(
-            *merged_moments()
-        )
-        if self._subtotals.commit_count():
-            untouched = self._subtotals.read().join(subtotals, "bucket", "left_anti")
-            subtotals = subtotals.unionByName(untouched)
-        self._subtotals.replace(subtotals, batch)

@@ -15,6 +15,8 @@ from limbwise.storage.bucketed import BucketedTable, orbit_bucket
 from limbwise.storage.workspace import cached
 from limbwise.streaming.job import StreamJob
 
+_ORBIT_BIN_KEY = (*PROFILE_KEY, "bin")
+
 
 class LiveWindows(StreamJob):
     """Accumulates a summary per orbit in ``orbits``, and upserts the affected ``windows``.
@@ -43,7 +45,7 @@ class LiveWindows(StreamJob):
         """Apply one batch of samples."""
         batch, reach = str(batch_id), self._width - 1
         moments = moments_per_orbit(clean_measures(samples), self._axis)
-        self._orbits.accumulate(moments, [*PROFILE_KEY, "bin"], merged_moments(), batch)
+        self._orbits.accumulate(moments, _ORBIT_BIN_KEY, merged_moments(), batch, lazily=True)
 
         with cached(samples.select(*PROFILE_KEY).distinct()) as arrived:
             nearby = self._orbits.read(touched_by=_orbits_around(arrived, -reach, reach))

@@ -80,11 +80,13 @@ def _big_endian(array: np.ndarray) -> bytes:
 
 def _dimensions(array: np.ndarray) -> bytes:
     fastest_first = [*reversed(array.shape), *[1] * (8 - array.ndim)]
-    return _integers(8, array.itemsize, array.nbytes, array.size, array.ndim, 0, 0, 8, *fastest_first)
+    sizes = array.itemsize, array.nbytes, array.size, array.ndim
+    return _integers(8, *sizes, 0, 0, 8, *fastest_first)
 
 
 def _array(array: np.ndarray) -> bytes:
-    return _integers(_type_code(array), 0x14) + _dimensions(array) + _integers(7) + _big_endian(array)
+    description = _integers(_type_code(array), 0x14) + _dimensions(array)
+    return description + _integers(7) + _big_endian(array)
 
 
 def _structure(fields: np.ndarray) -> bytes:

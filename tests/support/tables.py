@@ -40,7 +40,8 @@ _EDGE_VALUES = {
     "alt_den": (96.0, 150.0, 228.0),
     "density": (0.0, -1.0),
 }
-_ORBITS = (-26, -1, 0, 700, 701, 702, 705, 719, 720, 725, 745, 765, 999, 1000, 9995, 10003, 10**18 - 1)
+_CLOSE_ORBITS = (700, 701, 702, 705, 719, 720, 725, 745, 765)
+_ORBITS = (-26, -1, 0, *_CLOSE_ORBITS, 999, 1000, 9995, 10003, 10**18 - 1)
 
 
 def write_table(file: Path, table: str, rows: Iterable[dict]) -> None:
@@ -112,7 +113,8 @@ def write_awkward_mission(folder: Path) -> str:
     """Write tables full of edge values, gaps, repeats, extreme keys and deliberate corruption."""
     rng = random.Random(7)
     keys = [(orbit, leg) for orbit in _ORBITS for leg in "io"] + [(703, "x")]
-    samples = [row for key in keys for row in _awkward_profile(rng, *key, rng.choice((1, 2, 50, 60)))]
+    lengths = (1, 2, 50, 60)
+    samples = [row for key in keys for row in _awkward_profile(rng, *key, rng.choice(lengths))]
     samples += _awkward_profile(rng, 712, "i", 700) + _awkward_profile(rng, 712, "o", 200)
     samples += profile(690, alt_temp=[None, None]) + profile(713, alt_temp=[150.0] * 12, temp=170.0)
     samples += rng.sample(samples, 100) + profile(714, **dict.fromkeys(MEASURES, 130.5)) * 900
@@ -182,12 +184,14 @@ def _awkward_feed(rng: random.Random) -> list[dict]:
 
 
 def _awkward_lines(rng: random.Random, samples: list[dict]) -> Iterator[str]:
-    odd_numbers = ("1.", ".5", "+1E3", "1e999", "NaN", "1.5d", "0x1p3", " 1", '"1"', "1e", "***", "١")
+    odd_numbers = ("1.", ".5", "+1E3", "1e999")
+    non_numbers = ("NaN", "1.5d", "0x1p3", " 1", '"1"', "1e", "***", "\N{ARABIC-INDIC DIGIT ONE}")
+    odd_days = ("2016-02-29", "2015-02-29", "0000-01-01", "0001-01-01")
     odd_fields = [
-        *[(1, text) for text in odd_numbers],
+        *[(1, text) for text in odd_numbers + non_numbers],
         *[(9, text) for text in ("", "007", "7.0", "9" * 19)],
         *[(10, text) for text in ("", "I", "in")],
-        *[(11, f"{day} 00:00:00") for day in ("2016-02-29", "2015-02-29", "0000-01-01", "0001-01-01")],
+        *[(11, f"{day} 00:00:00") for day in odd_days],
         *[(11, f"2015-03-01{time}") for time in ("", "T00:00:00", " 24:00:00", " 23:59:60")],
         *[(11, f"2015-03-01 00:00:00{rest}") for rest in (".", ".5", ".1234567", "Z", "\n", ",")],
     ]

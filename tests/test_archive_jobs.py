@@ -27,6 +27,10 @@ def utc(unixtime: float) -> datetime | None:
     return None if np.isnan(unixtime) else datetime(1970, 1, 1) + timedelta(seconds=unixtime)
 
 
+def arrays_of(grid: pd.DataFrame) -> list[list[float]]:
+    return grid.to_numpy().T.tolist()
+
+
 def fingerprint(file: File) -> tuple:
     return len(file.samples), file.samples["temp"].count(), file.samples["temp"].mean()
 
@@ -45,8 +49,7 @@ def test_audit(spark, source):
 
 def test_decoded_arrays(spark, source):
     expected = [
-        (file.path, file.orbit, file.leg)
-        + tuple(grid[name].tolist() for grid in (file.temperatures, file.densities) for name in grid)
+        (file.path, file.orbit, file.leg, *arrays_of(file.temperatures), *arrays_of(file.densities))
         for file in sound_files(source)
     ]
     assert_same_rows(archive.decode_profiles(spark, source), expected)
@@ -103,7 +106,8 @@ def test_changes_between_releases(spark, source):
         for release in (FIRST_RELEASE, (1, 1))
     )
     expected = [(*key, "added", None, len(new[key].temperatures), None) for key in new - old.keys()]
-    expected += [(*key, "dropped", len(old[key].temperatures), None, None) for key in old - new.keys()]
+    for key in old - new.keys():
+        expected.append((*key, "dropped", len(old[key].temperatures), None, None))
     for key in old.keys() & new.keys():
         before, after = old[key].temperatures, new[key].temperatures
         same = before.equals(after) and old[key].densities.equals(new[key].densities)
@@ -195,7 +199,8 @@ def test_folders_of_native_and_numpy_files_give_the_same_samples(spark, tmp_path
 
 @pytest.mark.parametrize("pattern", ["*", "temp_7?in.npz", "*(1)*z", "temp_[!7]*", "a+b.npz", "[a"])
 def test_patterns_match_as_in_a_shell(spark, pattern):
-    names = ["temp_71in.npz", "temp_71in.npz\n", "Temp_81in", "temp_8 (1).npz", "a+b.npz", "aab.npz", "[a"]
+    names = ["temp_71in.npz", "temp_71in.npz\n", "Temp_81in", "temp_8 (1).npz"]
+    names += ["a+b.npz", "aab.npz", "[a"]
     files = spark.createDataFrame([(f"temp_9/{name}", name) for name in names], ["path", "name"])
     expected = [(name,) for name in names if fnmatch.fnmatchcase(name, pattern)]
     assert_same_rows(files.where(name_matches(pattern)).select("name"), expected)

@@ -45,6 +45,10 @@ def test_a_range_within_one_step_has_no_bins(spark):
     assert bins_of(spark, EdgeBins.geometric(0.1, 0.1, 5), [0.1]) == [None]
 
 
+def test_a_fill_value_at_the_top_leaves_the_bins_below_it_usable(spark):
+    assert bins_of(spark, LinearBins.stepped(100, 1e37, 5), [112.0, 1e37]) == [2, None]
+
+
 @given(st.floats(-500, 500), st.floats(0.01, 500), st.floats(0.01, 50))
 def test_stepped_edges_end_at_the_last_one_below_stop(start, span, step):
     bins = LinearBins.stepped(start, start + span, step)

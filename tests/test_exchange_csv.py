@@ -18,7 +18,8 @@ def test_an_export_has_a_header_empty_nulls_and_every_digit(spark, tmp_path):
     rows = profile(7, alt_temp=float("nan"), unixtime=MARCH_2015 + 0.5, **extremes)
     source, output = write_tables(tmp_path / "in", samples=rows), str(tmp_path / "out")
 
-    assert export_samples_csv(spark, source, output=output).select(*extremes).first().asDict() == extremes
+    read_back = export_samples_csv(spark, source, output=output)
+    assert read_back.select(*extremes).first().asDict() == extremes
     (file,) = Path(Table(spark, output).folders()[0]).glob("*.csv")
     header, line = file.read_text().splitlines()
     assert header == HEADER

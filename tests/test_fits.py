@@ -40,10 +40,9 @@ def test_clipping_peels_off_nested_spikes_and_keeps_a_constant_rest(spark, tmp_p
 
 
 def test_no_rise_fits_better_than_the_returned_one(spark, source):
-    samples = samples_in_pandas(source, distinct=True).dropna(subset="temp").query("alt_temp >= 120")
-    profiles = {
-        key: rows for key, rows in samples.groupby(["orbit", "leg"]) if rows["alt_temp"].nunique() >= 10
-    }
+    samples = samples_in_pandas(source, distinct=True).dropna(subset="temp")
+    upper = samples.query("alt_temp >= 120").groupby(["orbit", "leg"])
+    profiles = {key: rows for key, rows in upper if rows["alt_temp"].nunique() >= 10}
     fits = exosphere_temperature_fit(spark, source).collect()
     assert {(fit.orbit, fit.leg) for fit in fits} == set(profiles)
     for fit in fits:
@@ -63,7 +62,8 @@ def test_a_planted_rise_is_recovered_however_densely_it_is_sampled(spark, tmp_pa
     temps = rising_curve(altitudes, 250, 130, 17.3)
     rows = profile(1, alt_temp=altitudes.tolist(), temp=temps.tolist())
     rows += profile(2, alt_temp=altitudes.tolist(), temp=180.0)
-    rising, flat = sorted(exosphere_temperature_fit(spark, write_tables(tmp_path, samples=rows)).collect())
+    source = write_tables(tmp_path, samples=rows)
+    rising, flat = sorted(exosphere_temperature_fit(spark, source).collect())
     assert (rising.t_top, rising.t_base, rising.rise_km) == pytest.approx((250, 130, 17.3))
     assert (flat.t_top, flat.t_base) == pytest.approx((180, 180))
     assert rising.rmse < 1e-6 and flat.rmse < 1e-6
@@ -86,7 +86,8 @@ def test_longitude_waves_match_a_direct_solution(spark, source):
 
 def test_a_planted_tide_is_recovered_exactly_beside_a_crowded_longitude(spark, tmp_path):
     longitudes = np.concatenate([np.arange(5.0, 360, 30), np.full(20_000, 77.7)])
-    temps = 180 + 12 * np.cos(2 * np.radians(longitudes - 100)) + 5 * np.cos(np.radians(3 * longitudes))
+    angles = np.radians(longitudes)
+    temps = 180 + 12 * np.cos(2 * (angles - np.radians(100))) + 5 * np.cos(3 * angles)
     rows = profile(1, alt_temp=101.0, lon=longitudes.tolist(), temp=temps.tolist())
     fit = longitude_wave_fit(spark, write_tables(tmp_path, samples=rows))
     assert_same_rows(fit, [("i", 0, len(rows), 180.0, 0.0, 12.0, 5.0, None, 100.0, 0.0, 0.0)])
@@ -103,7 +104,8 @@ def test_a_planted_wave_shows_at_its_wavelength_with_its_variance(spark, tmp_pat
     whole = np.arange(110.0, 190)
     spiked = scans(3, 10.0, range(1), whole)
     spiked[40]["temp"] = 900.0
-    too_short, too_sparse = scans(4, 10.0, range(1), whole[:60]), scans(5, 10.0, range(1), whole[::7])
+    too_short = scans(4, 10.0, range(1), whole[:60])
+    too_sparse = scans(5, 10.0, range(1), whole[::7])
     rows = scans(1, 10.0, range(6), whole) + scans(2, 20.0, range(1), whole[::-1])
     source = write_tables(tmp_path, samples=rows + spiked + too_short + too_sparse)
 
@@ -117,6 +119,7 @@ def test_an_isothermal_atmosphere_is_retrieved_at_its_temperature(spark, tmp_pat
     altitudes = np.arange(120, 200, 0.1)
     potential = -6.67408e-11 * 6.4171e23 / (3_396_200 + 1000 * altitudes)
     densities = np.exp(-(potential - potential[0]) * 28 * 1.66053904e-27 / (1.38064852e-23 * 170))
-    source = write_tables(tmp_path, samples=profile(1, alt_den=altitudes.tolist(), density=densities.tolist()))
+    rows = profile(1, alt_den=altitudes.tolist(), density=densities.tolist())
+    source = write_tables(tmp_path, samples=rows)
     retrieved = temperature_from_density(spark, source, top_temperature=170, molecular_mass=28)
     assert retrieved.toPandas()["temp_retrieved"].to_numpy() == pytest.approx(170, rel=1e-5)

@@ -22,7 +22,7 @@ from tests.support.tables import MARCH_2015, profile, write_tables
 def test_unix_time_becomes_utc_to_the_nearest_microsecond(spark):
     cases = [
         (MARCH_2015, datetime(2015, 3, 1), date(2015, 3, 1), True),
-        (MARCH_2015 - 0.0000016, datetime(2015, 2, 28, 23, 59, 59, 999998), date(2015, 2, 28), False),
+        (MARCH_2015 - 1.6e-6, datetime(2015, 2, 28, 23, 59, 59, 999998), date(2015, 2, 28), False),
         (MARCH_2015 + 31 * 86400, datetime(2015, 4, 1), date(2015, 4, 1), False),
         (-0.25, datetime(1969, 12, 31, 23, 59, 59, 750000), date(1969, 12, 31), False),
         (-62_135_596_800.0, datetime(1, 1, 1), date(1, 1, 1), False),
@@ -43,7 +43,9 @@ def test_integer_division_is_exact_and_rounds_the_stated_way(spark):
 @pytest.mark.parametrize(("mean", "deviation"), [(200, 30), (1e6, 1e-2), (180.5, 0)])
 def test_moments_merge_without_losing_precision(spark, mean, deviation):
     rng = np.random.default_rng(0)
-    values = pd.DataFrame({"part": rng.geometric(0.2, 2000), "temp": rng.normal(mean, deviation, 2000)})
+    values = pd.DataFrame(
+        {"part": rng.geometric(0.2, 2000), "temp": rng.normal(mean, deviation, 2000)}
+    )
     values.loc[values["part"] == 3, "temp"] = None
     parts = clean_measures(spark.createDataFrame(values)).groupBy("part").agg(*partial_moments())
     merged = parts.groupBy(F.col("part") % 3).agg(*merged_moments()).agg(*merged_statistics())

@@ -34,7 +34,11 @@ def test_sliding_windows_span_orbit_numbers_not_orbits(spark, gappy_orbits, firs
 
 @pytest.mark.parametrize(
     ("centres", "width", "expected"),
-    [([20], 20, [(20, 1)]), ([20, 11], 23, [(20, 3), (11, 2)]), (20, 24, [(0, 1), (20, 3), (40, 1)])],
+    [
+        ([20], 20, [(20, 1)]),
+        ([20, 11], 23, [(20, 3), (11, 2)]),
+        (20, 24, [(0, 1), (20, 3), (40, 1)]),
+    ],
 )
 def test_centred_windows_exclude_both_ends(spark, gappy_orbits, centres, width, expected):
     settings = {"leg": "o", "centres": centres, "width": width, "axis": TEN_KM, "min_count": 1}
@@ -49,7 +53,8 @@ def test_a_wider_leading_window(spark, gappy_orbits):
 
 
 def test_selections_follow_their_settings(spark, gappy_orbits):
-    chosen = extracts.select_orbit_range(spark, gappy_orbits, orbits=(10, 30), columns={"t": "temp"})
+    settings = {"orbits": (10, 30), "columns": {"t": "temp"}}
+    chosen = extracts.select_orbit_range(spark, gappy_orbits, **settings)
     assert sorted(row.t for row in chosen.collect()) == [110, 200]
     assert extracts.drop_incomplete(spark, gappy_orbits, required=["lat"]).count() == 1
     assert figures.coverage_points(spark, gappy_orbits, months=[(2015, 3)]).count() == 1
@@ -93,7 +98,8 @@ def test_one_solar_axis_equals_its_part_of_both(spark, mission):
 
 
 @pytest.mark.parametrize(
-    "setting", [{"x": "alt"}, {"y": "lat"}, {"x_bins": 0}, {"altitude_step": -5}, {"pressure_bins": 0}]
+    "setting",
+    [{"x": "alt"}, {"y": "lat"}, {"x_bins": 0}, {"altitude_step": -5}, {"pressure_bins": 0}],
 )
 def test_senseless_grids_are_refused(setting):
     with pytest.raises(ValueError):

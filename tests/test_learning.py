@@ -12,7 +12,9 @@ from tests.support.compare import assert_same_rows
 from tests.support.tables import profile, samples_in_pandas, shuffled_copy, with_bin, write_tables
 
 LAYER_MIDDLES = [125.0, 135.0, 145.0, 155.0, 165.0, 175.0]
-each_model = pytest.mark.parametrize("job", [learning.temperature_model, learning.instability_model])
+each_model = pytest.mark.parametrize(
+    "job", [learning.temperature_model, learning.instability_model]
+)
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +22,11 @@ def long_mission() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
+def isothermal_profiles(temps: list[float]) -> list[dict]:
+    profiles = (profile(i, alt_temp=LAYER_MIDDLES, temp=temp) for i, temp in enumerate(temps))
+    return [row for rows in profiles for row in rows]
+
+
 def layer_vectors(source: str) -> pd.DataFrame:
     samples = with_bin(samples_in_pandas(source, distinct=True), np.arange(120, 190, 10))
     return samples.groupby(["orbit", "leg", "bin"])["temp"].mean().unstack().dropna()
@@ -52,13 +59,12 @@ def test_the_instability_model_ranks_unstable_samples_higher(spark, long_mission
 
 
 @each_model
-def test_answers_are_finite_and_blind_to_held_out_temperatures(spark, awkward_mission, tmp_path, job):
+def test_answers_are_finite_and_blind_to_held_out_temps(spark, awkward_mission, tmp_path, job):
     samples = samples_in_pandas(awkward_mission)
-    altered = samples.assign(temp=samples["temp"].mask(samples["orbit"] % 5 == 0, samples["temp"] * 3))
-    plain, tampered = (
-        job(spark, write_tables(tmp_path / name, samples=rows.to_dict("records"))).drop("temp", "unstable")
-        for name, rows in (("plain", samples), ("tampered", altered))
-    )
+    original = write_tables(tmp_path / "original", samples=samples.to_dict("records"))
+    samples.loc[samples["orbit"] % 5 == 0, "temp"] *= 3
+    altered = write_tables(tmp_path / "altered", samples=samples.to_dict("records"))
+    plain, tampered = (job(spark, each).drop("temp", "unstable") for each in (original, altered))
     answers = plain.toPandas().iloc[:, -1]
     assert len(answers) and np.isfinite(answers).all()
     assert_same_rows(plain, tampered, tolerance=1e-6)
@@ -81,7 +87,7 @@ def test_clusters_are_settled_and_tighter_than_equal_groups(spark, source, tmp_p
     means = vectors.groupby(result["cluster"]).mean()
     distances = np.linalg.norm(vectors.to_numpy()[:, None] - means.to_numpy(), axis=2)
     quarters = pd.qcut(vectors.mean(axis=1).rank(method="first"), 4, labels=False)
-    quartered_error = ((vectors - vectors.groupby(quarters).transform("mean")) ** 2).to_numpy().sum()
+    quartered_error = np.linalg.norm(vectors - vectors.groupby(quarters).transform("mean")) ** 2
 
     assert result.index.equals(vectors.index) and list(means.index) == [0, 1, 2, 3]
     assert np.allclose(result["layer_mean"], vectors.mean(axis=1))
@@ -94,12 +100,14 @@ def test_clusters_are_settled_and_tighter_than_equal_groups(spark, source, tmp_p
 
 def test_clusters_do_not_depend_on_the_order_of_rows(spark, mission, tmp_path):
     shuffled = shuffled_copy(mission, tmp_path)
-    assert_same_rows(learning.profile_clusters(spark, mission), learning.profile_clusters(spark, shuffled))
+    assert_same_rows(*(learning.profile_clusters(spark, each) for each in (mission, shuffled)))
 
 
-@pytest.mark.parametrize("temps", [[150.1], [150.1] * 9 + [170.0], [150.1] * 30 + [151.0, 152.0, 300.0]])
+@pytest.mark.parametrize(
+    "temps", [[150.1], [150.1] * 9 + [170.0], [150.1] * 30 + [151.0, 152.0, 300.0]]
+)
 def test_every_distinct_shape_gets_a_cluster_while_there_are_enough(spark, tmp_path, temps):
-    rows = [row for i, temp in enumerate(temps) for row in profile(i, alt_temp=LAYER_MIDDLES, temp=temp)]
+    rows = isothermal_profiles(temps)
     result = learning.profile_clusters(spark, write_tables(tmp_path, samples=rows)).toPandas()
     assert result["cluster"].nunique() == len(set(temps))
     assert result["distance"].max() < 1e-9
@@ -121,6 +129,6 @@ def test_modes_match_a_singular_value_decomposition(spark, source):
 
 @pytest.mark.parametrize(("profiles", "expected"), [(1, []), (2, [(0.0, None)] * 18)])
 def test_modes_of_profiles_that_do_not_vary(spark, tmp_path, profiles, expected):
-    rows = [row for i in range(profiles) for row in profile(i, alt_temp=LAYER_MIDDLES, temp=150.0)]
+    rows = isothermal_profiles([150.0] * profiles)
     modes = learning.profile_modes(spark, write_tables(tmp_path, samples=rows))
     assert modes.select("variance", "variance_share").collect() == expected

@@ -21,9 +21,10 @@ def plan_of(spark, mission, capsys, configure):
     return explain
 
 
-def test_a_cross_section_reads_three_columns_and_aggregates_before_shuffling(spark, mission, plan_of):
+def test_a_grid_reads_three_columns_and_aggregates_before_shuffling(spark, mission, plan_of):
     plan = plan_of(grid(*GridLayout().fit(read_samples(spark, mission))))
-    assert re.findall(r"ReadSchema: (.*)", plan) == ["struct<alt_temp:double,temp:double,lon:double>"]
+    (columns_read,) = re.findall(r"ReadSchema: (.*)", plan)
+    assert columns_read == "struct<alt_temp:double,temp:double,lon:double>"
     assert "partial_stddev_samp" in plan.rpartition("Exchange")[2]
 
 

@@ -62,13 +62,22 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert "bucket=5" in untouched
 
 
+def test_lazy_accumulation_keeps_the_total_and_folds_now_and_then(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), orbit_bucket())
+    one, total = spark.sql("SELECT 7L AS orbit, 1L AS count"), F.sum("count").alias("count")
+    for batch in [*range(10), 9]:
+        table.accumulate(one, ["orbit"], [total], str(batch), lazily=True)
+    assert_same_rows(table.read(), [(7, 9), (7, 1)])
+
+
 def test_scratch_and_unnamed_output_go_to_the_configured_folder(spark):
     for rows in (stage(spark.range(3)), publish(spark.range(3), None)):
         assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in rows.inputFiles())
 
 
 def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
-    assert shared_folder(session_stub("yarn", {CHECKPOINT_SETTING: "hdfs:///work/"})) == "hdfs:///work"
+    configured = session_stub("yarn", {CHECKPOINT_SETTING: "hdfs:///work/"})
+    assert shared_folder(configured) == "hdfs:///work"
     assert shared_folder(session_stub("local[2]", {})).startswith("file:")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session_stub("yarn", {}))

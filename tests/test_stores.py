@@ -17,7 +17,7 @@ from tests.support.tables import MARCH_2015, delivery, profile
 
 
 @pytest.mark.parametrize("stop_at", ["samples", "ledger"])
-def test_a_stopped_consolidation_loses_and_doubles_nothing(spark, awkward_mission, tmp_path, stop_at):
+def test_a_stopped_load_loses_and_doubles_nothing(spark, awkward_mission, tmp_path, stop_at):
     files = read_profile_files(spark, awkward_mission)
     archive = ConsolidatedArchive(spark, str(tmp_path))
     archive.ingest(files, loads=3, stop_after=1)
@@ -89,7 +89,9 @@ def test_revisions_replace_whole_profiles_in_any_order(spark, tmp_path):
     original = content().collect()
     newer = feed(delivery(5, 1, 2, temp=[200.0]), delivery(6, 2, 1, temp=[]), delivery(7, None))
     late = feed(
-        delivery(8, 1, 1, temp=[1.0] * 3), delivery(4, 2, 1, temp=[1.0]), delivery(9, 4, temp=[400.0])
+        delivery(8, 1, 1, temp=[1.0] * 3),
+        delivery(4, 2, 1, temp=[1.0]),
+        delivery(9, 4, temp=[400.0]),
     )
 
     with stopped_before_commit("samples"):
