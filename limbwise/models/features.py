@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from limbwise.functions.time import SECONDS_PER_DAY
 
-_PLANET_YEAR = 686.98 * SECONDS_PER_DAY
 _SOLAR_CYCLE = 11 * 365.25 * SECONDS_PER_DAY
 
 
@@ -30,12 +29,8 @@ def with_temperature_features(rows: DataFrame) -> DataFrame:
 
 
 def with_instability_features(rows: DataFrame) -> DataFrame:
-    """An altitude profile, plus the effects of latitude, local time and season."""
-    cycles = [
-        *_harmonics("lst", 24, 2),
-        *_harmonics("lat", 180, 2),
-        *_harmonics("unixtime", _PLANET_YEAR, 1),
-    ]
+    """An altitude profile, plus the effects of latitude and local time."""
+    cycles = [*_harmonics("lst", 24, 2), *_harmonics("lat", 180, 2)]
     return _assemble(rows, _altitude_tents(90, 250, 11), cycles, ["1D"])
 
 

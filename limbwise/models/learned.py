@@ -6,7 +6,7 @@ from typing import TypeVar
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +17,10 @@ from limbwise.operators.skew import lookup
 from limbwise.settings import require_positive
 from limbwise.storage.workspace import materialize
 
-Model = TypeVar("Model", LinearRegressionModel, LogisticRegressionModel)
+Model = TypeVar("Model", GeneralizedLinearRegressionModel, LogisticRegressionModel)
+
+# The size of a training cell in km, degrees and hours; far finer than the features can resolve.
+_CELL_STEPS = {"alt_temp": 2.0, "lat": 4.0, "lst": 0.5}
 
 
 def is_held_out(every: int) -> Column:
@@ -33,15 +36,15 @@ def save_and_reload(model: Model, folder: str) -> tuple[Model, str]:
     return type(model).load(path), path
 
 
-def train_temperature_model(training: DataFrame) -> LinearRegressionModel:
+def train_temperature_model(training: DataFrame) -> GeneralizedLinearRegressionModel:
     """A ridge regression of ``temp``, solved from normal equations that Spark sums in one pass."""
-    regression = LinearRegression(
-        labelCol="temp", predictionCol="predicted", solver="normal", regParam=0.05
+    regression = GeneralizedLinearRegression(
+        family="gaussian", labelCol="temp", predictionCol="predicted", regParam=0.05
     )
     return regression.fit(with_temperature_features(training))
 
 
-def predict_temperature(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
+def predict_temperature(model: GeneralizedLinearRegressionModel, rows: DataFrame) -> DataFrame:
     """Add the ``predicted`` temperature."""
     return model.transform(with_temperature_features(rows)).drop("features")
 
@@ -66,10 +69,21 @@ def temperature_errors(training: DataFrame, predictions: DataFrame, axis: Axis)
     )
 
 
-def train_instability_model(training: DataFrame) -> LogisticRegressionModel:
-    """A logistic regression of the flag ``unstable``."""
-    regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=50, tol=1e-4)
-    return regression.fit(_with_label(with_instability_features(training)))
+def count_in_cells(training: DataFrame) -> DataFrame:
+    """Count all stable and unstable samples in fine cells of altitude, latitude and local time.
+
+    An optimiser can then make its many passes over a table that does not grow with the mission.
+    """
+    cell = [(F.rint(F.col(name) / step) * step).alias(name) for name, step in _CELL_STEPS.items()]
+    return materialize(training.groupBy(*cell, "unstable").count())
+
+
+def train_instability_model(cells: DataFrame) -> LogisticRegressionModel:
+    """A logistic regression of the flag ``unstable``, on the result of ``count_in_cells``."""
+    regression = LogisticRegression(
+        family="binomial", weightCol="count", regParam=1e-3, maxIter=50, tol=1e-4
+    )
+    return regression.fit(_with_label(with_instability_features(cells)))
 
 
 def score_instability(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:

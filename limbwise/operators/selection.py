@@ -84,10 +84,15 @@ def stack_sources(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
 
 
-def split_into_batches(rows: DataFrame, key: Sequence[str], count: int) -> list[DataFrame]:
-    """Deal all rows into ``count`` batches by a hash of ``key``, the same way on every run."""
+def batch_number(key: Sequence[str], count: int) -> Column:
+    """Which of ``count`` batches a row falls in, by a repeatable hash of ``key``."""
     require_positive(batches=count)
-    batch = F.pmod(F.xxhash64(*key), count)
+    return F.pmod(F.xxhash64(*key), count)
+
+
+def split_into_batches(rows: DataFrame, key: Sequence[str], count: int) -> list[DataFrame]:
+    """Deal all rows into batches by their ``batch_number``."""
+    batch = batch_number(key, count)
     return [rows.where(batch == number) for number in range(count)]
 
 

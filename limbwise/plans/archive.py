@@ -153,14 +153,11 @@ def resume_consolidation(
 ) -> DataFrame:
     """Consolidate whatever part of the archive ``output`` still lacks, and describe each file.
 
-    The work is done in ``loads`` runs that each stop after one load. They share nothing but what
-    is stored, exactly as if the job had been killed and started again in between.
+    A first run stops after one load and a second finishes. A third takes in any files that arrived
+    meanwhile, and otherwise writes nothing. The runs share only what is stored, exactly as if the
+    job had been killed and started again in between.
     """
-    root = output_path(spark, output)
-    files = read_profile_files(spark, source)
-    for remaining in range(loads, 0, -1):
-        ConsolidatedArchive(spark, root, decoder).ingest(files, loads=remaining, stop_after=1)
-    archive = ConsolidatedArchive(spark, root, decoder)
-    # A last look takes in files that arrived meanwhile. If there are none, it writes nothing.
-    archive.ingest(read_profile_files(spark, source))
+    archive = ConsolidatedArchive(spark, output_path(spark, output), decoder)
+    for stop_after in (1, None, None):
+        archive.ingest(read_profile_files(spark, source), loads, stop_after)
     return archive.samples().groupBy("path", *PROFILE_KEY).agg(*content_aggregates())

@@ -22,11 +22,11 @@ from limbwise.storage.workspace import output_path
 
 def export_samples_csv(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Write all samples as exchange CSV files in orbit order, and return what reads back."""
-    # The input partition as last sort key lets even the copies of one row spread over many files.
+    # A row id as the last sort key lets even the copies of one row spread over many files.
     ordered = (
         read_samples(spark, source)
-        .withColumn("origin", F.spark_partition_id())
-        .orderBy(*SAMPLE_KEY, "origin")
+        .withColumn("row_id", F.monotonically_increasing_id())
+        .orderBy(*SAMPLE_KEY, "row_id")
     )
     return publish(to_exchange(ordered), output, file_format="csv")
 

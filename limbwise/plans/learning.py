@@ -19,7 +19,6 @@ from limbwise.storage.workspace import output_path, stage
 
 _LOG = logging.getLogger(__name__)
 
-_PLACE_AND_TIME = ["lat", "lon", "lst", "unixtime"]
 _TEN_KM_LAYERS = altitude_axis(120, 190, 10)
 
 
@@ -33,7 +32,7 @@ def temperature_model(
     """
     root = output_path(spark, output)
     usable = read_samples(spark, source).where(has_all("temp") & ALTITUDE_2KM.covers())
-    samples = stage(distinct_samples(usable, ["alt_temp", "temp", *_PLACE_AND_TIME]))
+    samples = stage(distinct_samples(usable, ["alt_temp", "temp", "lat", "lon", "lst", "unixtime"]))
     samples = with_geometry(samples, read_geometry(spark, source))
     held_out = learned.is_held_out(held_out_every)
     training = samples.where(~held_out)
@@ -57,13 +56,10 @@ def instability_model(
     give its area under the ROC curve.
     """
     root = output_path(spark, output)
-    labelled = stage(
-        stability_of_samples(read_samples(spark, source), keep=_PLACE_AND_TIME)
-        .where(has_all("n2"))
-        .select(*SAMPLE_KEY, "alt_temp", *_PLACE_AND_TIME, is_unstable().alias("unstable"))
-    )
+    stability = stability_of_samples(read_samples(spark, source), keep=["lat", "lst"])
+    labelled = stability.where(has_all("n2")).withColumn("unstable", is_unstable())
     held_out = learned.is_held_out(held_out_every)
-    training = labelled.where(~held_out)
+    training = learned.count_in_cells(labelled.where(~held_out))
     if training.isEmpty():
         return labelled.select(*SAMPLE_KEY, "unstable", F.lit(0.5).alias("probability"))
 

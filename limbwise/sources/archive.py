@@ -32,6 +32,8 @@ _LOG = logging.getLogger(__name__)
 _RELEASE_FOLDER = r"_v([0-9]{2})r([0-9]{2})/[^/]*\z"
 _PROFILE_NAME = r"\A[^_]*_([0-9]{1,18})(in|out)"
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length long, content binary"
+
 
 class BadFilesError(ValueError):
     """Raised in strict mode when an archive holds files that cannot be ingested."""
@@ -54,11 +56,17 @@ class Release:
         return (version == self.version) & (revision == self.revision)
 
 
-def scan_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All files below a folder as a table of files. Spark's listing leaves out empty files."""
-    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+def scan_folder(spark: SparkSession, root: str, *, streaming: bool = False) -> DataFrame:
+    """All files below a folder as a table or a stream of files. Spark leaves out empty files.
+
+    Filters on ``path`` apply to the listing, so other files are never opened.
+    """
+    reader = spark.readStream if streaming else spark.read
+    files = reader.load(root, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    # Only this form of the path can prune the listing. It is percent-encoded, but for plus signs.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     modified_at = micros_to_datetime(F.unix_micros("modificationTime"))
-    return files.select("path", modified_at.alias("modified_at"), "content")
+    return files.select(path.alias("path"), modified_at.alias("modified_at"), "content")
 
 
 def release_of_path() -> dict[str, Column]:

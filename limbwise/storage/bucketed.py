@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limbwise.functions.numbers import ColumnOrName, floor_div
-from limbwise.storage.table import Partition, Table, gathered, upserted
+from limbwise.storage.commit_log import Partition
+from limbwise.storage.table import Table, gathered
 from limbwise.storage.workspace import cached
 
 _BUCKET_COUNT = 4096
@@ -40,13 +41,16 @@ class BucketedTable:
         buckets = None if touched_by is None else self._buckets_of(touched_by)
         return self._table.read(buckets).drop("bucket")
 
-    def upsert(self, updates: DataFrame, key: Sequence[str], batch: str) -> None:
-        """Insert rows, replacing the stored row with the same unique key."""
+    def upsert(self, keys: DataFrame, rows: DataFrame, batch: str) -> None:
+        """Put ``rows`` in the place of all stored rows that match one of ``keys``.
 
-        def prefer_updates(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return self._gathered(upserted(stored, new, key))
-
-        self._merge(updates, prefer_updates, batch)
+        The keys tell which buckets change, so the rows, which may be costly, are computed once.
+        """
+        buckets = self._buckets_of(keys)
+        if self._table.commit_count():
+            stored = self._table.read(buckets).drop("bucket")
+            rows = rows.unionByName(stored.join(keys, keys.columns, "left_anti"))
+        self._rewrite(buckets, self._gathered(rows), batch)
 
     def accumulate(
         self,
@@ -85,9 +89,11 @@ class BucketedTable:
             return
         with cached(updates):
             buckets = self._buckets_of(updates)
-            merged = combine(self._table.read(buckets).drop("bucket"), updates)
-            merged = merged.withColumn("bucket", self._bucket)
-            self._table.replace_partitions(merged, buckets, batch)
+            stored = self._table.read(buckets).drop("bucket")
+            self._rewrite(buckets, combine(stored, updates), batch)
+
+    def _rewrite(self, buckets: list[Partition], rows: DataFrame, batch: str) -> None:
+        self._table.replace_partitions(rows.withColumn("bucket", self._bucket), buckets, batch)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         return gathered(rows, self._bucket)

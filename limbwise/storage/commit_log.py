@@ -1,0 +1,82 @@
+"""The numbered files that say which folders make up a table."""
+
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
+from urllib.parse import quote
+
+from limbwise.storage.folder import Folder
+
+# Values of the first few partition columns, such as (2015, 2) for a month. They are whole numbers.
+Partition = Sequence[int]
+
+
+@dataclass(frozen=True)
+class Commit:
+    """The whole state of a table after one write, and the name of that write's batch."""
+
+    batch: str
+    schema: dict
+    file_format: str
+    partition_by: list[str]
+    folders: list[str]
+
+    def folders_in(self, partitions: Iterable[Partition]) -> list[str]:
+        """The folders that belong to any of the partitions."""
+        wanted = {
+            tuple(f"{column}={value:d}" for column, value in zip(self.partition_by, partition))
+            for partition in partitions
+        }
+        depths = {len(parts) for parts in wanted}
+        return [
+            folder
+            for folder in self.folders
+            if any(tuple(folder.split("/")[1 : depth + 1]) in wanted for depth in depths)
+        ]
+
+
+class CommitLog:
+    """Commits are numbered without gaps and never listed, so a stream does not slow with age."""
+
+    def __init__(self, root: Folder) -> None:
+        self._root = root
+
+    def __len__(self) -> int:
+        bound = 1
+        while self._has(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2, key=lambda n: not self._has(n))
+
+    def latest(self) -> Commit | None:
+        """The current state, or None before the first write."""
+        count = len(self)
+        return self._read(count - 1) if count else None
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name has been committed."""
+        attempts = map(int, self._root.entries(_attempts_of(batch)))
+        return any(self._has(number) and self._read(number).batch == batch for number in attempts)
+
+    def add(self, number: int, commit: Commit) -> None:
+        """Make a commit take effect. Fails if another writer has taken its number meanwhile."""
+        if commit.batch:
+            self._root.make_folder(f"{_attempts_of(commit.batch)}/{number}")
+        draft = f"_commits/draft-{uuid.uuid4().hex}"
+        self._root.create_text(_file_of(number), json.dumps(asdict(commit)), draft=draft)
+
+    def _has(self, number: int) -> bool:
+        return self._root.contains(_file_of(number))
+
+    def _read(self, number: int) -> Commit:
+        return Commit(**json.loads(self._root.read_text(_file_of(number))))
+
+
+def _file_of(number: int) -> str:
+    return f"_commits/{number}.json"
+
+
+def _attempts_of(batch: str) -> str:
+    """The folder that notes each commit number that a batch has tried to take."""
+    return f"_commits/batch={quote(batch, safe='')}"

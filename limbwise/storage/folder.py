@@ -11,7 +11,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -35,13 +35,17 @@ class Folder:
         """Create a small file that appears whole or not at all, by way of a ``draft`` name."""
         with closing(self._files.create(self._resolve(draft), False)) as stream:
             stream.write(text.encode())
-        if not self._files.rename(self._resolve(draft), self._resolve(name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        if self.contains(name) or not self._files.rename(self._resolve(draft), self._resolve(name)):
+            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+
+    def make_folder(self, name: str) -> None:
+        """Create a subfolder and its parents, unless they exist."""
+        self._files.mkdirs(self._resolve(name))
 
     def new_scratch_path(self) -> str:
         """An unused path inside this folder, which is removed when the application ends."""
         name = f"scratch-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._resolve(name))
+        self.make_folder(name)
         self._files.deleteOnExit(self._resolve(name))
         return f"{self.path}/{name}/rows"
 

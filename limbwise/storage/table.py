@@ -9,22 +9,17 @@ time.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from limbwise.settings import require_choice
+from limbwise.storage.commit_log import Commit, CommitLog, Partition
 from limbwise.storage.folder import Folder
-from limbwise.storage.workspace import output_path
-
-# Values of the first few partition columns, such as (2015, 2) for a month. They are whole numbers.
-Partition = Sequence[int]
+from limbwise.storage.workspace import cached, output_path
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -38,26 +33,6 @@ _FORMAT_OPTIONS = {
 }
 
 
-@dataclass(frozen=True)
-class _Commit:
-    schema: dict
-    file_format: str
-    partition_by: list[str]
-    folders: list[str]
-
-    def folders_in(self, partitions: Iterable[Partition]) -> list[str]:
-        wanted = {
-            tuple(f"{column}={value:d}" for column, value in zip(self.partition_by, partition))
-            for partition in partitions
-        }
-        depths = {len(parts) for parts in wanted}
-        return [
-            folder
-            for folder in self.folders
-            if any(tuple(folder.split("/")[1 : depth + 1]) in wanted for depth in depths)
-        ]
-
-
 class Table:
     """Parquet or CSV files under one path.
 
@@ -76,18 +51,17 @@ class Table:
         require_choice("file format", file_format, _FORMAT_OPTIONS)
         self._spark = spark
         self._root = Folder(spark, path)
+        self._log = CommitLog(self._root)
         self._partition_by = list(partition_by)
         self._file_format = file_format
 
     def commit_count(self) -> int:
         """How many writes have taken effect."""
-        return len(self._commit_names())
+        return len(self._log)
 
     def has_batch(self, batch: str) -> bool:
         """Whether a named batch has taken effect."""
-        return bool(batch) and any(
-            name == _commit_name(number, batch) for number, name in enumerate(self._commit_names())
-        )
+        return self._log.has_batch(batch)
 
     def folders(self) -> list[str]:
         """The paths of the folders that hold the current files, for other tools to read."""
@@ -103,7 +77,7 @@ class Table:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current rows. With ``partitions``, no other partition's files are even listed."""
-        commit = self._latest_commit()
+        commit = self._log.latest()
         if commit is None:
             raise FileNotFoundError(f"no table has been written to {self._root.path}")
         schema = StructType.fromJson(commit.schema)
@@ -127,17 +101,24 @@ class Table:
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: str = "") -> Table:
         """Insert rows in the place of those with the same key. This rewrites the whole table."""
-        merged = upserted(self.read(), rows, key) if self.commit_count() else rows
-        return self.replace(merged, batch)
+        if not self.commit_count():
+            return self.replace(rows, batch)
+        with cached(rows):
+            others = self.read().join(rows, list(key), "left_anti")
+            return self.replace(rows.unionByName(others), batch)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[Partition], batch: str = ""
     ) -> Table:
         """Put rows in the place of some partitions, leaving the files of all others alone."""
-        commit = self._latest_commit()
+        commit = self._log.latest()
         kept = set(commit.folders) - set(commit.folders_in(partitions)) if commit else set()
         return self._write(rows, sorted(kept), batch)
 
+    def compact(self) -> Table:
+        """Rewrite the current rows in one go, after many small appends have made reading slow."""
+        return self.replace(self.read())
+
     def _write(self, rows: DataFrame, kept_folders: list[str], batch: str) -> Table:
         if self.has_batch(batch):
             return self
@@ -147,12 +128,8 @@ class Table:
         writer.partitionBy(self._partition_by).save(self._data_path(name))
 
         folders = kept_folders + self._leaf_folders(name)
-        commit = _Commit(rows.schema.jsonValue(), self._file_format, self._partition_by, folders)
-        self._root.create_text(
-            f"_commits/{_commit_name(number, batch)}",
-            json.dumps(asdict(commit)),
-            draft=f"_commits/_{name}",
-        )
+        schema = rows.schema.jsonValue()
+        self._log.add(number, Commit(batch, schema, self._file_format, self._partition_by, folders))
         return self
 
     def _leaf_folders(self, name: str) -> list[str]:
@@ -165,28 +142,14 @@ class Table:
             ]
         return folders
 
-    def _commit_names(self) -> list[str]:
-        return self._root.entries("_commits")
-
-    def _latest_commit(self) -> _Commit | None:
-        names = self._commit_names()
-        if not names:
-            return None
-        return _Commit(**json.loads(self._root.read_text(f"_commits/{names[-1]}")))
-
     def _current_folders(self) -> list[str]:
-        commit = self._latest_commit()
+        commit = self._log.latest()
         return commit.folders if commit else []
 
     def _data_path(self, folder: str) -> str:
         return f"{self._root.path}/data/{folder}"
 
 
-def upserted(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new rows, and those stored ones whose key is not among them."""
-    return stored.join(rows, list(key), "left_anti").unionByName(rows).select(*rows.columns)
-
-
 def gathered(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Arrange scattered rows for a partitioned write, so that it does not leave many small files.
 
@@ -207,7 +170,3 @@ def publish(
     path = output_path(spark, output)
     table = Table(spark, path, partition_by=partition_by, file_format=file_format)
     return table.replace(rows).read()
-
-
-def _commit_name(number: int, batch: str) -> str:
-    return f"{number:010d}-{quote(batch, safe='')}.json"

@@ -1,10 +1,13 @@
 """A sample table filled from a whole archive, in loads that survive being stopped."""
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limbwise.operators.levels import flatten
-from limbwise.operators.selection import split_into_batches
+from limbwise.operators.selection import batch_number, has_all
 from limbwise.operators.skew import lookup
 from limbwise.sources.archive import decode_files, release_of_path, sound_profiles
 from limbwise.sources.npz import decode_npz
@@ -26,17 +29,12 @@ class ConsolidatedArchive:
         self._decoder = decoder
 
     def ingest(self, files: DataFrame, loads: int = 1, stop_after: int | None = None) -> None:
-        """Decode the files that the ledger lacks, in ``loads`` separately committed parts.
+        """Decode the files that the ledger lacks, in up to ``loads`` separately committed parts.
 
         A failure costs at most one load. ``stop_after`` ends the run early after that many.
         """
-        pending = files.select("path")
-        if self._ledger.commit_count():
-            pending = materialize(pending.join(self.ledger(), "path", "left_anti"))
-        for paths in split_into_batches(pending, ["path"], loads)[:stop_after]:
-            # The first load always runs, so that even an empty archive leaves readable tables.
-            if not (self._ledger.commit_count() and paths.isEmpty()):
-                self._load(lookup(files.select("path", "content"), paths, ["path"], "left_semi"))
+        for part in islice(self._pending_parts(files.select("path", "content"), loads), stop_after):
+            self._load(part)
 
     def ledger(self) -> DataFrame:
         """The ``path`` and ``status`` of every file that has been dealt with."""
@@ -47,6 +45,26 @@ class ConsolidatedArchive:
         finished = [(load,) for load in range(self._ledger.commit_count())]
         return self._samples.read(finished).drop("load")
 
+    def _pending_parts(self, files: DataFrame, loads: int) -> Iterator[DataFrame]:
+        """The unfinished files of each part that has any.
+
+        They are picked by the shorter of two lists, the finished paths or the others. That list
+        can nearly always be broadcast, which keeps the files' content out of any shuffle.
+        """
+        part, is_finished = batch_number(["path"], loads), has_all("status")
+        if not self._ledger.commit_count():
+            yield from (files.where(part == number) for number in range(loads))
+            return
+        paths = materialize(files.select("path").join(self.ledger(), "path", "left"))
+        progress = paths.groupBy(part).agg(F.count_if(is_finished), F.count_if(~is_finished))
+        for number, finished, pending in sorted(progress.collect()):
+            if not pending:
+                continue
+            how = "left_anti" if finished < pending else "left_semi"
+            listed = paths.where((part == number) & (is_finished == (finished < pending)))
+            in_part = files.where(part == number)
+            yield lookup(in_part, listed, ["path"], how, max_rows=min(finished, pending))
+
     def _load(self, files: DataFrame) -> None:
         load = self._ledger.commit_count()
         version, revision = release_of_path().values()

@@ -52,7 +52,7 @@ class LiveWindows(StreamJob):
             affected = _orbits_around(arrived, -reach, 0).withColumnRenamed("orbit", "anchor")
             anchors = observed_anchors(nearby).join(affected, ["leg", "anchor"], "left_semi")
             changed = supported(sliding_profiles(nearby, anchors, self._width), self._min_count)
-            self._windows.upsert(changed, ["leg", "anchor", "bin"], batch)
+            self._windows.upsert(affected, changed, batch)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.absorb)
@@ -60,4 +60,5 @@ class LiveWindows(StreamJob):
 
 def _orbits_around(profiles: DataFrame, first: int, last: int) -> DataFrame:
     orbit = F.col("orbit")
-    return profiles.withColumn("orbit", F.explode(F.sequence(orbit + first, orbit + last)))
+    around = F.explode(F.sequence(orbit + first, orbit + last))
+    return profiles.withColumn("orbit", around).distinct()

@@ -11,7 +11,7 @@ import pytest
 from limbwise.plans import archive
 from limbwise.plans.figures import monthly_survey
 from limbwise.plans.stability import stability_report
-from limbwise.sources.archive import BadFilesError, Release, name_matches
+from limbwise.sources.archive import BadFilesError, Release, name_matches, scan_folder
 from limbwise.sources.exchange_csv import HEADER
 from limbwise.sources.idl_save import decode_idl_save
 from limbwise.storage.table import Table
@@ -206,6 +206,16 @@ def test_patterns_match_as_in_a_shell(spark, pattern):
     assert_same_rows(files.where(name_matches(pattern)).select("name"), expected)
 
 
+def test_files_that_a_path_filter_excludes_are_never_opened(spark, tmp_path):
+    wanted, other = tmp_path / "temp_1in 5%+ü.npz", tmp_path / "temp_2in.npz"
+    for file in (wanted, other):
+        file.write_bytes(b"content")
+    files = scan_folder(spark, str(tmp_path))
+    other.unlink()
+    (found,) = files.where(name_matches(wanted.name)).collect()
+    assert found.path.endswith(str(wanted)) and found.content == b"content"
+
+
 def test_a_release_has_two_digit_numbers():
     with pytest.raises(ValueError):
         Release(100, 0)

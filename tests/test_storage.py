@@ -6,9 +6,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from limbwise.storage.bucketed import BucketedTable, orbit_bucket
+from limbwise.storage.commit_log import Commit, CommitLog
+from limbwise.storage.folder import Folder
 from limbwise.storage.table import Table, publish
 from limbwise.storage.workspace import CHECKPOINT_SETTING, shared_folder, stage
 from tests.support.compare import assert_same_rows
+from tests.support.failures import stopped_before_commit
 
 
 @pytest.fixture
@@ -45,6 +48,30 @@ def test_a_named_batch_takes_effect_once(spark, table):
     assert table.read().count() == table.commit_count() == 2
 
 
+def test_compacting_keeps_the_rows_and_the_memory_of_batches(spark, table):
+    for batch in "abcde":
+        table.append(spark.range(2), batch)
+    table.compact().append(spark.range(2), "c")
+    assert len(table.folders()) == 1 and table.read().count() == 10
+
+
+def test_a_batch_whose_number_another_took_has_not_happened(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/table")
+    with stopped_before_commit("table"):
+        table.append(spark.range(1), "stopped")
+    table.append(spark.range(1), "other")
+    assert table.has_batch("other") and not table.has_batch("stopped")
+
+
+def test_the_log_counts_its_commits_and_refuses_a_second_writer(spark, tmp_path):
+    log, commit = CommitLog(Folder(spark, str(tmp_path))), Commit("", {}, "csv", [], [])
+    for number in range(20):
+        assert len(log) == number
+        log.add(number, commit)
+    with pytest.raises(FileExistsError):
+        log.add(19, commit)
+
+
 def test_reading_a_table_that_was_never_written_fails_clearly(table):
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -53,9 +80,11 @@ def test_reading_a_table_that_was_never_written_fails_clearly(table):
 def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     table = BucketedTable(spark, str(tmp_path), orbit_bucket())
     schema = "orbit long, note string"
-    table.upsert(spark.createDataFrame([(1, "a"), (2, "a"), (50_000, "a")], schema), ["orbit"], "1")
+    first = spark.createDataFrame([(1, "a"), (2, "a"), (50_000, "a")], schema)
+    second = spark.createDataFrame([(2, "b"), (3, "b")], schema)
+    table.upsert(first.select("orbit"), first, "1")
     files_before = set(table.read().inputFiles())
-    table.upsert(spark.createDataFrame([(2, "b"), (3, "b")], schema), ["orbit"], "2")
+    table.upsert(second.select("orbit"), second, "2")
 
     assert_same_rows(table.read(), [(1, "a"), (2, "b"), (3, "b"), (50_000, "a")])
     (untouched,) = files_before & set(table.read().inputFiles())

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from limbwise.sources.archive import scan_folder
 from limbwise.streaming import replays_sql
 from limbwise.streaming.alerts import InstabilityAlerts
 from limbwise.streaming.coverage import LiveCoverage
@@ -86,3 +87,19 @@ def test_only_a_newer_sound_file_displaces_a_profile(arrive):
     assert_same_rows(
         job.quarantined(), [(cut["path"], "unreadable"), ("loose/temp_7in.npz", "no_release")]
     )
+
+
+def test_a_watched_folder_is_ingested_as_files_appear(spark, tmp_path):
+    release = tmp_path / "archive" / "temperatures_v01r00"
+    release.mkdir(parents=True)
+    job = LiveSamples(spark, f"{tmp_path}/job")
+    query = job.start(scan_folder(spark, f"{tmp_path}/archive", streaming=True), every="0 seconds")
+    try:
+        for orbit in (1, 2):
+            upload = tmp_path / f"temp_{orbit}in.npz"
+            upload.write_bytes(npz_bytes(profile_variables(3, 3)))
+            upload.rename(release / upload.name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.read().groupBy("orbit").count(), [(1, 3), (2, 3)])
