@@ -63,7 +63,7 @@ def ceil_div(value: ColumnOrName, divisor: Column | int) -> Column:
 
 def integers_between(first: Column, last: Column) -> Column:
     """The array ``first, ..., last``; empty when ``last`` is below ``first``."""
-    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+    return F.when(first <= last, F.sequence(first, last, F.lit(1))).otherwise(F.array())
 
 
 def single_bit(position: Column) -> Column:

@@ -12,10 +12,10 @@ from limbwise.functions.physics import (
     gravity_at_height,
     metres,
 )
-from limbwise.operators.levels import distinct_samples, pack_levels, profiles_with_distinct
+from limbwise.operators.levels import pack_levels, profiles_with_distinct
 from limbwise.operators.ordering import GroupOrder
 from limbwise.operators.selection import has_all
-from limbwise.schema import PROFILE_KEY
+from limbwise.schema import PROFILE_KEY, SAMPLE_KEY
 from limbwise.settings import require_positive
 
 # Density that falls more slowly than this, per km, has no meaningful scale height.
@@ -54,15 +54,6 @@ def hydrostatic_temperatures(
     molecules of ``molecular_mass`` in atomic units is added by the trapezoid rule.
     """
     require_positive(top_temperature=top_temperature, molecular_mass=molecular_mass)
-    usable = usable_densities(samples)
-    downwards = GroupOrder.fit(usable, PROFILE_KEY, [-F.col("alt_den")])
-    layers = (
-        distinct_samples(usable, ["alt_den", "density"])
-        .groupBy(*PROFILE_KEY, "alt_den")
-        .agg(F.avg("density").alias("density"))
-        .withColumn("height", metres("alt_den"))
-        .withColumn("weight", F.col("density") * gravity_at_height(F.col("height")))
-    )
     mass_over_k = molecular_mass * ATOMIC_MASS_UNIT / BOLTZMANN_CONSTANT
 
     def added_pressure(above: Column) -> Column:
@@ -71,8 +62,21 @@ def hydrostatic_temperatures(
         at_top = F.when(above.isNull(), F.col("density") * top_temperature)
         return F.coalesce(at_top, load * mass_over_k, F.lit(math.nan))
 
-    layer = F.struct("height", "weight")
+    def with_pressure(rows: DataFrame, downwards: GroupOrder) -> DataFrame:
+        layers = (
+            rows.distinct()
+            .groupBy(*PROFILE_KEY, "alt_den")
+            .agg(F.avg("density").alias("density"))
+            .withColumn("height", metres("alt_den"))
+            .withColumn("weight", F.col("density") * gravity_at_height(F.col("height")))
+        )
+        layer = F.struct("height", "weight")
+        return downwards.with_summed_steps(layers, "pressure", layer, added_pressure)
+
+    usable = usable_densities(samples).select(*SAMPLE_KEY, "alt_den", "density")
     temperature = finite(F.try_divide("pressure", "density")).alias("temp_retrieved")
-    return downwards.with_summed_steps(layers, "pressure", layer, added_pressure).select(
-        *PROFILE_KEY, "alt_den", "density", temperature
+    return (
+        GroupOrder.fit(usable, PROFILE_KEY, [-F.col("alt_den")])
+        .apply(usable, with_pressure)
+        .select(*PROFILE_KEY, "alt_den", "density", temperature)
     )

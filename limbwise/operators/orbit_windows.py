@@ -149,12 +149,8 @@ def answer_requests(samples: DataFrame, requests: DataFrame, axis: Axis) -> Data
         .groupBy("leg", "size", floor_div("orbit", F.col("size")).alias("block"), "bin")
         .agg(*partial_moments(), F.count("*").alias("rows"), F.sum("alt_temp").alias("alt_sum"))
     )
-    tiles = (
-        requests.select(*window_key)
-        .distinct()
-        .withColumn("size", each_size)
-        .withColumn("block", F.explode(_tiling_blocks()))
-    )
+    windows = requests.select(*window_key).distinct()
+    tiles = _with_tiling_blocks(windows.withColumn("size", each_size))
     # Both sides grow with the data, and Spark underestimates the size of exploded rows.
     answers = (
         tiles.join(blocks.hint("merge"), ["leg", "size", "block"])
@@ -193,13 +189,21 @@ def split_into_runs(samples: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _tiling_blocks() -> Column:
-    """The blocks of one ``size`` that lie inside a window while their parent block does not."""
-    reach = floor_div("width", 2) - 1
-    first = ceil_div(F.col("centre") - reach, F.col("size"))
-    end = floor_div(F.col("centre") + reach + 1, F.col("size"))
-    parents_start = F.least(-floor_to(-first, _FAN_OUT), end)
-    parents_end = F.greatest(floor_to(end, _FAN_OUT), parents_start)
-    return F.concat(
-        integers_between(first, parents_start - 1), integers_between(parents_end, end - 1)
+def _with_tiling_blocks(windows: DataFrame) -> DataFrame:
+    """Add each ``block`` of a row's ``size`` that lies inside its window while its parent does not.
+
+    Those blocks form two short runs, before and after the window's whole parent blocks.
+    """
+    first, end, reach = F.col("first"), F.col("end"), floor_div("width", 2) - 1
+    runs = F.array(
+        F.struct(first.alias("run_start"), F.col("parents_start").alias("run_end")),
+        F.struct(F.col("parents_end").alias("run_start"), end.alias("run_end")),
+    )
+    return (
+        windows.withColumn("first", ceil_div(F.col("centre") - reach, F.col("size")))
+        .withColumn("end", floor_div(F.col("centre") + reach + 1, F.col("size")))
+        .withColumn("parents_start", F.least(-floor_to(-first, _FAN_OUT), end))
+        .withColumn("parents_end", F.greatest(floor_to(end, _FAN_OUT), "parents_start"))
+        .select(*windows.columns, F.inline(runs))
+        .withColumn("block", F.explode(integers_between(F.col("run_start"), F.col("run_end") - 1)))
     )

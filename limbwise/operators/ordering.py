@@ -8,7 +8,7 @@ totals and last values across the cuts. The draw affects only the balance, never
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -42,7 +42,8 @@ class _Cuts:
 class GroupOrder:
     """An ascending order within groups, with the places where oversized groups are cut.
 
-    Rows with equal keys always share a slice; see ``with_position`` for heavily repeated keys.
+    Group columns must not be null. Rows with equal keys always share a slice; see the function
+    ``with_position`` for heavily repeated keys.
     """
 
     group: tuple[str, ...]
@@ -53,18 +54,32 @@ class GroupOrder:
     def fit(
         cls, rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]
     ) -> GroupOrder:
-        """Check the group sizes and choose cuts. An empty ``group`` orders the whole table.
+        """Check the group sizes and choose cuts. An empty ``group`` cuts the whole table.
 
         ``rows`` need only resemble the rows that will be ordered, so pass their cheapest form.
         """
         limit = MAX_GROUP_ROWS.get(rows.sparkSession)
         sizes = group_sizes(rows, group)
         cuts = None
-        if sizes.largest > limit:
-            slice_rows = max(limit // _SLICES_PER_LIMIT, sizes.total // MAX_PIECES, 1)
-            cuts = _draw_cuts(rows, group, order, slice_rows)
+        if sizes.largest > limit or not group:
+            wanted_rows = min(limit, sizes.largest) // _SLICES_PER_LIMIT
+            cuts = _draw_cuts(rows, group, order, max(wanted_rows, sizes.total // MAX_PIECES, 1))
         return cls(tuple(group), tuple(order), cuts)
 
+    def apply(
+        self, rows: DataFrame, steps: Callable[[DataFrame, GroupOrder], DataFrame]
+    ) -> DataFrame:
+        """Run several steps that each work within groups, given the rows and their order.
+
+        Groups that need no cuts are shuffled just once and then stay together through all steps.
+        """
+        uncut = replace(self, cuts=None)
+        if self.cuts is None:
+            return steps(rows.repartition(*self.group), uncut)
+        oversized = self.cuts.may_apply
+        ordinary = steps(rows.where(~oversized).repartition(*self.group), uncut)
+        return ordinary.unionByName(steps(rows.where(oversized), self))
+
     def with_position(self, rows: DataFrame, name: str, start: int = 0) -> DataFrame:
         """Number the rows of each group from ``start``, without gaps."""
         within_slice = F.row_number().over(self._within_slice()).cast("long") + (start - 1)

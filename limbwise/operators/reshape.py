@@ -3,7 +3,7 @@
 Operators that take a grid work on one row per cell, so the bin layout bounds their size.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +12,9 @@ from limbwise.functions.bins import LinearBins
 from limbwise.functions.numbers import ceil_div, floor_div
 from limbwise.functions.physics import N2_DISPLAY_SCALE
 from limbwise.operators.grids import CELL_KEY, CELL_STATISTICS
-from limbwise.operators.levels import distinct_samples
 from limbwise.operators.ordering import GroupOrder
 from limbwise.operators.selection import has_all
-from limbwise.schema import PROFILE_KEY
+from limbwise.schema import PROFILE_KEY, SAMPLE_KEY
 from limbwise.settings import require_choice, require_positive
 
 # The colour scales of a cross-section: lowest value, highest value and number of bands.
@@ -74,28 +73,36 @@ def every_nth_column(cells: DataFrame, stride: int) -> DataFrame:
 
 def in_altitude_order(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each sample with an altitude once, with ``point`` counting upwards within its profile."""
-    located = samples.where(has_all("alt_temp"))
-    ordering = GroupOrder.fit(located, PROFILE_KEY, ["alt_temp", "level"])
-    return ordering.with_position(distinct_samples(located, ["alt_temp", *columns]), "point")
+    return _upwards(samples, columns, finish=lambda points: points)
 
 
 def to_series(
-    points: DataFrame,
-    key: Sequence[str],
-    arrays: Mapping[str, str],
-    segment_points: int = SEGMENT_POINTS,
+    samples: DataFrame, arrays: Mapping[str, str], segment_points: int = SEGMENT_POINTS
 ) -> DataFrame:
-    """Gather numbered points into ``{array name: column}``, in segments of bounded length."""
+    """Each profile from the bottom up as ``{array name: column}``, in bounded segments."""
     require_positive(segment_points=segment_points)
     segment = floor_div("point", segment_points).cast("int").alias("segment")
     ordered = F.sort_array(F.collect_list(F.struct("point", *arrays.values())))
-    return (
-        points.groupBy(*key, segment)
-        .agg(ordered.alias("points"))
-        .select(
-            *key,
-            "segment",
-            F.size("points").alias("point_count"),
-            *[F.col(f"points.{column}").alias(name) for name, column in arrays.items()],
-        )
+
+    def gather(points: DataFrame) -> DataFrame:
+        return points.groupBy(*PROFILE_KEY, segment).agg(ordered.alias("points"))
+
+    return _upwards(samples, list(arrays.values()), finish=gather).select(
+        *PROFILE_KEY,
+        "segment",
+        F.size("points").alias("point_count"),
+        *[F.col(f"points.{column}").alias(name) for name, column in arrays.items()],
     )
+
+
+def _upwards(
+    samples: DataFrame, columns: Sequence[str], finish: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Number each profile's points, and ``finish`` them while they still lie together."""
+
+    def steps(rows: DataFrame, order: GroupOrder) -> DataFrame:
+        return finish(order.with_position(rows.distinct(), "point"))
+
+    others = [name for name in columns if name != "alt_temp"]
+    located = samples.where(has_all("alt_temp")).select(*SAMPLE_KEY, "alt_temp", *others)
+    return GroupOrder.fit(located, PROFILE_KEY, ["alt_temp", "level"]).apply(located, steps)

@@ -1,8 +1,8 @@
 """Ready-made batch jobs.
 
 Every job takes a session and the location of its input, and returns a DataFrame. Its settings are
-keyword arguments. A job that writes takes ``output``; without it, the job writes to a fresh folder
-under ``spark.checkpoint.dir``.
+keyword arguments. A job that writes takes ``output``; without it, the job writes to a scratch
+folder under ``spark.checkpoint.dir`` that lasts until the application ends.
 
 Each ``*_sql`` module restates the jobs of its neighbour, with their default settings, in plain
 DuckDB SQL. The tests hold the two against each other.

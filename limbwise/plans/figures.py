@@ -20,7 +20,7 @@ from limbwise.operators.reshape import (
 from limbwise.operators.selection import has_all, in_months, on_leg, with_month
 from limbwise.operators.summaries import TEMP_STATISTICS
 from limbwise.plans.cross_sections import read_gridded
-from limbwise.schema import INBOUND, PROFILE_KEY, SAMPLE_KEY, TEMPERATURE_MEASURES
+from limbwise.schema import INBOUND, SAMPLE_KEY, TEMPERATURE_MEASURES
 from limbwise.sources.archive import Release, decode_files, screened
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import Decoder
@@ -68,9 +68,8 @@ def profile_series(
     spark: SparkSession, source: str, *, segment_points: int = SEGMENT_POINTS
 ) -> DataFrame:
     """Each profile's altitudes, temperatures and pressures as arrays, from the bottom up."""
-    points = in_altitude_order(read_samples(spark, source), ["temp", "pressure"])
     arrays = {"alts": "alt_temp", "temps": "temp", "pressures": "pressure"}
-    return to_series(points, PROFILE_KEY, arrays, segment_points)
+    return to_series(read_samples(spark, source), arrays, segment_points)
 
 
 def ground_tracks(spark: SparkSession, source: str, *, leg: str = INBOUND) -> DataFrame:

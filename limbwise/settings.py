@@ -20,7 +20,7 @@ class Limit:
         return value
 
 
-# A group with more rows than this is never handed to one task.
+# A group with more rows than this counts as oversized, and is split rather than handled whole.
 MAX_GROUP_ROWS = Limit("spark.limbwise.maxGroupRows", 100_000)
 
 # A lookup table with more rows than this is shuffled instead of broadcast.

@@ -42,12 +42,12 @@ class Folder:
         """Create a subfolder and its parents, unless they exist."""
         self._files.mkdirs(self._resolve(name))
 
-    def new_scratch_path(self) -> str:
-        """An unused path inside this folder, which is removed when the application ends."""
+    def make_temporary_folder(self) -> str:
+        """Create a new subfolder that is removed when the application ends, and return its path."""
         name = f"scratch-{uuid.uuid4().hex}"
         self.make_folder(name)
         self._files.deleteOnExit(self._resolve(name))
-        return f"{self.path}/{name}/rows"
+        return f"{self.path}/{name}"
 
     def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

@@ -117,7 +117,9 @@ class Table:
 
     def compact(self) -> Table:
         """Rewrite the current rows in one go, after many small appends have made reading slow."""
-        return self.replace(self.read())
+        rows, commit = self.read(), self._log.latest()
+        self._partition_by, self._file_format = commit.partition_by, commit.file_format
+        return self.replace(rows)
 
     def _write(self, rows: DataFrame, kept_folders: list[str], batch: str) -> Table:
         if self.has_batch(batch):

@@ -3,7 +3,6 @@
 import atexit
 import shutil
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
@@ -30,9 +29,14 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, whose content lasts until the application ends."""
+    return f"{Folder(spark, shared_folder(spark)).make_temporary_folder()}/content"
+
+
 def output_path(spark: SparkSession, output: str | None) -> str:
-    """The requested output path, or else a fresh one in the shared folder."""
-    return output or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    """The requested output path, or else a ``scratch_path``."""
+    return output or scratch_path(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``materialize`` but as Parquet, which is far quicker to reread when rows are many."""
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).new_scratch_path()
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
