@@ -12,7 +12,6 @@ from limbwise.functions.bins import LinearBins
 from limbwise.functions.physics import GravityModel, constant_gravity, gravity_at_height
 from limbwise.operators.grids import GridLayout
 from limbwise.session import build_session
-from limbwise.settings import require_choice
 from limbwise.sources.archive import Release
 from limbwise.sources.idl_save import decode_idl_save
 from limbwise.sources.npz import decode_npz
@@ -34,7 +33,8 @@ def _centres(text: str) -> int | tuple[int, ...]:
 
 def _one_of(**choices: object) -> tuple[str, Callable[[str], object]]:
     def choose(text: str) -> object:
-        require_choice("option", text, choices)
+        if text not in choices:
+            raise argparse.ArgumentTypeError(f"choose from {', '.join(choices)}")
         return choices[text]
 
     return "|".join(choices), choose
@@ -93,11 +93,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and preview its result."""
-    settings = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    settings = vars(parser.parse_args(arguments))
     job, source, show, save = (settings.pop(name) for name in ("job", "source", "show", "save"))
     if layout := inspect.signature(job).parameters.get("layout"):
         changes = {name: settings.pop(name) for name in _layout_settings() if name in settings}
-        settings["layout"] = dataclasses.replace(layout.default, **changes)
+        try:
+            settings["layout"] = dataclasses.replace(layout.default, **changes)
+        except ValueError as error:
+            parser.error(str(error))
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("limbwise").setLevel(logging.INFO)

@@ -7,9 +7,12 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and iterative jobs repeat more plans than the default 100 generated classes cover.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one class loader, a restarted stream reuses the code generated before.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -30,7 +30,8 @@ def decode_content(content: bytes, decoder: Decoder) -> tuple[str, dict[str, np.
     """The status of a file's content and, if it is sound, its nine measures."""
     try:
         variables = decoder(content)
-    except MemoryError:
+    except (MemoryError, ImportError):
+        # The executor is at fault, not the file, so the task must fail and be tried again.
         raise
     except Exception:
         # Damaged bytes fail in too many ways to list, and one bad file must not stop a job.

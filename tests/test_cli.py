@@ -32,6 +32,16 @@ def test_options_become_settings(job, option, text, value):
     assert getattr(build_parser().parse_args([job, "in", f"--{option}", text]), option) == value
 
 
+@pytest.mark.parametrize(
+    "arguments",
+    [["cross_section", "in", "--x", "height"], ["bin_summary", "in", "--gravity", "moon"]],
+)
+def test_an_unknown_choice_is_answered_with_the_known_ones(arguments, capsys):
+    with pytest.raises(SystemExit):
+        main(arguments)
+    assert "choose from" in capsys.readouterr().err
+
+
 def test_a_job_runs_with_its_own_defaults_and_the_given_options(spark, mission, tmp_path, capsys):
     options = ["--x", "lat", "--orbits", "700,1000", "--output", f"{tmp_path}/grid"]
     main(["cross_section_pressure", mission, *options, "--save", f"{tmp_path}/plain"])

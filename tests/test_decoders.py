@@ -85,3 +85,11 @@ def test_corruption_never_raises(encode, decoder, position, junk):
 def test_pickled_members_are_refused():
     variables = profile_variables() | {"pressure": np.array([1.0, None, {}, 2.0], dtype=object)}
     assert decode_content(npz_bytes(variables), decode_npz)[0] == "bad_array"
+
+
+def test_a_decoder_that_lacks_a_library_does_not_condemn_the_file():
+    def decoder(_content: bytes) -> dict:
+        raise ModuleNotFoundError("some_format_library")
+
+    with pytest.raises(ImportError):
+        decode_content(b"", decoder)
