@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from limbwise.catalogue import Job, all_jobs
 from limbwise.functions.axes import Axis
-from limbwise.functions.bins import LinearBins
+from limbwise.functions.bins import EdgeBins, LinearBins
 from limbwise.functions.physics import GravityModel, constant_gravity, gravity_at_height
 from limbwise.operators.grids import GridLayout
 from limbwise.session import build_session
@@ -24,6 +24,9 @@ def _integers(text: str, separator: str = ",") -> tuple[int, ...]:
 
 def _axis(text: str) -> Axis:
     column, start, stop, step = text.split(",")
+    if step.startswith("log:"):
+        count = int(step.removeprefix("log:"))
+        return Axis(column, EdgeBins.geometric(float(start), float(stop), count))
     return Axis(column, LinearBins.stepped(float(start), float(stop), float(step)))
 
 
@@ -62,7 +65,7 @@ _SYNTAX: dict[object, tuple[str, Callable[[str], object]]] = {
         "NEW=STORED,...",
         lambda text: dict(pair.split("=") for pair in text.split(",")),
     ),
-    Axis: ("COLUMN,START,STOP,STEP", _axis),
+    Axis: ("COLUMN,START,STOP,STEP|log:N", _axis),
     Release: ("VERSION,REVISION", lambda text: Release(*_integers(text))),
     Decoder: _one_of(npz=decode_npz, sav=decode_idl_save),
     GravityModel: _one_of(constant=constant_gravity, height=gravity_at_height),

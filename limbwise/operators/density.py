@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from limbwise.functions.axes import Axis
 from limbwise.functions.numbers import finite, snap_to_zero
 from limbwise.functions.physics import (
     ATOMIC_MASS_UNIT,
@@ -12,7 +13,8 @@ from limbwise.functions.physics import (
     gravity_at_height,
     metres,
 )
-from limbwise.operators.levels import pack_levels, profiles_with_distinct
+from limbwise.operators.binning import binned, with_midpoint
+from limbwise.operators.levels import distinct_samples, pack_levels, profiles_with_distinct
 from limbwise.operators.ordering import GroupOrder
 from limbwise.operators.selection import has_all
 from limbwise.schema import PROFILE_KEY, SAMPLE_KEY
@@ -80,3 +82,30 @@ def hydrostatic_temperatures(
         .apply(usable, with_pressure)
         .select(*PROFILE_KEY, "alt_den", "density", temperature)
     )
+
+
+def compare_with_delivered(retrieved: DataFrame, samples: DataFrame, axis: Axis) -> DataFrame:
+    """Per leg and bin, how ``hydrostatic_temperatures`` differ from the delivered temperatures.
+
+    The two lie on different grids, so each is averaged per profile and bin before they are paired.
+    Every profile weighs the same.
+    """
+    delivered = distinct_samples(samples.where(has_all("temp")), ["alt_temp", "temp"])
+    both = delivered.select(*PROFILE_KEY, "alt_temp", "temp").unionByName(
+        retrieved.withColumnRenamed("alt_den", "alt_temp"), allowMissingColumns=True
+    )
+    difference = F.col("retrieved") - F.col("delivered")
+    summary = (
+        binned(both, bin=axis)
+        .groupBy(*PROFILE_KEY, "bin")
+        .agg(F.avg("temp").alias("delivered"), F.avg("temp_retrieved").alias("retrieved"))
+        .where(has_all("delivered", "retrieved"))
+        .groupBy("leg", "bin")
+        .agg(
+            F.count("*").alias("profile_count"),
+            F.avg("delivered").alias("temp_mean"),
+            F.avg(difference).alias("bias"),
+            F.sqrt(F.avg(difference * difference)).alias("rms_difference"),
+        )
+    )
+    return with_midpoint(summary, axis)

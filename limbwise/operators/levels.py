@@ -72,13 +72,14 @@ def with_neighbours(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
 def explode_with_neighbours(rows: DataFrame) -> DataFrame:
     """One row per struct in ``points``, with its fields and its neighbours in the array."""
     others = [name for name in rows.columns if name != "points"]
-    index = F.col("_index")
-    return rows.select("*", F.posexplode("points").alias("_index", "_point")).select(
-        *others,
-        "_point.*",
-        F.get("points", index - 1).alias("before"),
-        F.get("points", index + 1).alias("after"),
+    size = F.array_size("points")
+    # Zipping shifted copies keeps the whole array from travelling along with each exploded row.
+    triples = F.arrays_zip(
+        F.slice(F.concat(F.array(F.lit(None)), "points"), 1, size).alias("before"),
+        F.col("points").alias("here"),
+        F.slice("points", 2, size).alias("after"),
     )
+    return rows.select(*others, F.inline(triples)).select(*others, "here.*", "before", "after")
 
 
 def flatten(profiles: DataFrame, *, keep_empty: bool = False) -> DataFrame:

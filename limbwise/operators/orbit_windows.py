@@ -1,7 +1,7 @@
 """Windows over orbit numbers, which serve as the mission's time axis.
 
 Windows overlap, so samples are first reduced to mergeable summaries per orbit and bin. A heavily
-observed orbit then weighs no more than any other, and no sample is ever copied into a window.
+observed orbit then costs no more than any other, however many windows it falls in.
 """
 
 from collections.abc import Sequence

@@ -11,7 +11,7 @@ from limbwise.operators.binning import binned, with_midpoint
 from limbwise.operators.quantiles import Quantile, aggregate_with_quantiles
 from limbwise.operators.selection import has_all
 from limbwise.operators.stability import is_unstable
-from limbwise.storage.workspace import materialize, stage
+from limbwise.storage.workspace import materialize
 
 TEMP_STATISTICS = ("temp_count", "temp_mean", "temp_std")
 
@@ -69,23 +69,27 @@ def quartile_profile(samples: DataFrame, axis: Axis, by: Sequence[str] = ()) ->
     return with_midpoint(summary, axis)
 
 
-def stability_summary(stability: DataFrame, axis: Axis) -> DataFrame:
+def stability_summary(
+    stability: DataFrame, axis: Axis, samples: DataFrame | None = None
+) -> DataFrame:
     """Mean, exact median and deviation of temperature, altitude and ``n2`` in each bin.
 
     ``unstable_fraction`` relates the unstable samples to the number of temperatures, including
-    those whose ``n2`` is undefined.
+    those whose ``n2`` is undefined. Passing the ``samples`` that the stability derives from saves
+    computing it more than once.
     """
     quantities = ("temp", "alt", "n2")
     rows = binned(stability, bin=axis).select("bin", "temp", F.col("alt_temp").alias("alt"), "n2")
     unstable_fraction = F.try_divide(F.count_if(is_unstable()), F.count("temp"))
     summary = aggregate_with_quantiles(
-        stage(rows),
+        rows,
         ["bin"],
         [
             *[aggregate for name in quantities for aggregate in statistics(name)],
             unstable_fraction.alias("unstable_fraction"),
         ],
         {f"{name}_median": Quantile(name, 0.5) for name in quantities},
+        sized_by=None if samples is None else binned(samples, bin=axis),
     )
     columns = [f"{name}_{part}" for name in quantities for part in ("mean", "median", "std")]
     return with_midpoint(summary.select("bin", "temp_count", *columns, "unstable_fraction"), axis)

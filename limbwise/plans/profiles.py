@@ -2,9 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from limbwise.functions.axes import ALTITUDE_3KM, Axis
 from limbwise.models.exosphere import fit_exosphere
 from limbwise.operators.coincidence import nearest_partners, profile_positions
-from limbwise.operators.density import fit_scale_heights, hydrostatic_temperatures
+from limbwise.operators.density import (
+    compare_with_delivered,
+    fit_scale_heights,
+    hydrostatic_temperatures,
+)
 from limbwise.operators.profiles import check_quality, coldest_sample, locate
 from limbwise.operators.regrid import regrid_samples
 from limbwise.operators.scans import list_scans
@@ -52,6 +57,20 @@ def temperature_from_density(
     return hydrostatic_temperatures(read_samples(spark, source), top_temperature, molecular_mass)
 
 
+def retrieval_bias(
+    spark: SparkSession,
+    source: str,
+    *,
+    top_temperature: float = 200,
+    molecular_mass: float = 44,
+    axis: Axis = ALTITUDE_3KM,
+) -> DataFrame:
+    """By leg and altitude, how far temperatures from density lie from the delivered ones."""
+    samples = read_samples(spark, source)
+    retrieved = hydrostatic_temperatures(samples, top_temperature, molecular_mass)
+    return compare_with_delivered(retrieved, samples, axis)
+
+
 def exosphere_temperature_fit(
     spark: SparkSession,
     source: str,

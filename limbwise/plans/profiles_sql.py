@@ -1,6 +1,6 @@
 """DuckDB SQL for the jobs that treat each profile on its own."""
 
-from limbwise.plans.shared_sql import CLEAN_SAMPLES, DISTINCT_SAMPLES, TRUE_GRAVITY
+from limbwise.plans.shared_sql import ALT_3KM_BIN, CLEAN_SAMPLES, DISTINCT_SAMPLES, TRUE_GRAVITY
 
 _DENSITIES = f"(SELECT * FROM {DISTINCT_SAMPLES} WHERE alt_den IS NOT NULL AND density > 0)"
 
@@ -111,6 +111,20 @@ SELECT orbit, leg, alt_den, density,
 FROM trapezoids WINDOW from_top AS (PARTITION BY orbit, leg ORDER BY z DESC)
 """
 
+RETRIEVAL_BIAS = f"""
+SELECT leg, bin, 101.5e0 + 3 * bin AS bin_mid, count(*) AS profile_count,
+    avg(delivered) AS temp_mean, avg(retrieved) - avg(delivered) AS bias,
+    sqrt(avg(power(retrieved - delivered, 2))) AS rms_difference
+FROM (
+    SELECT orbit, leg, {ALT_3KM_BIN} AS bin, avg(temp) AS delivered
+    FROM {DISTINCT_SAMPLES} WHERE temp IS NOT NULL GROUP BY ALL
+) JOIN (
+    SELECT orbit, leg, {ALT_3KM_BIN} AS bin, avg(temp_retrieved) AS retrieved
+    FROM (SELECT *, alt_den AS alt_temp FROM ({TEMPERATURE_FROM_DENSITY})) GROUP BY ALL
+) USING (orbit, leg, bin)
+GROUP BY leg, bin
+"""
+
 COINCIDENT_PROFILES = f"""
 WITH places AS (
     SELECT orbit, leg, radians(lat) AS phi, radians(lon) AS theta, unixtime

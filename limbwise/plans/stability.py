@@ -59,10 +59,12 @@ def bin_summary(
 ) -> DataFrame:
     """Write a CSV of temperature, altitude and stability per bin, with exact medians.
 
-    The axis may lie over any measure, or over ``n2``.
+    The axis may lie over any measure.
     """
-    stability = stability_of_samples(read_samples(spark, source), gravity, keep=[axis.column])
-    return publish(supported(stability_summary(stability, axis), 1), output, file_format="csv")
+    samples = read_samples(spark, source)
+    stability = stability_of_samples(samples, gravity, keep=[axis.column])
+    summary = supported(stability_summary(stability, axis, samples), min_count=1)
+    return publish(summary, output, file_format="csv")
 
 
 def stability_report(

@@ -17,7 +17,7 @@ from limbwise.operators.orbit_windows import (
     window_members,
     with_centres,
 )
-from limbwise.operators.selection import from_orbit, on_leg
+from limbwise.operators.selection import from_orbit, on_leg, smallest_orbits
 from limbwise.operators.summaries import (
     TEMP_STATISTICS,
     mean_profile,
@@ -77,7 +77,9 @@ def sliding_window_profiles(
     samples = read_samples(spark, source, where=on_leg(leg))
     anchors = observed_anchors(samples)
     if first_anchors is not None:
-        anchors = anchors.orderBy("anchor").limit(first_anchors)
+        last = smallest_orbits(samples, first_anchors).agg(F.max("orbit")).first()[0] or 0
+        anchors = anchors.where(F.col("anchor") <= last)
+        samples = samples.where(F.col("orbit") < last + width)
     profiles = sliding_profiles(moments_per_orbit(samples, axis), anchors, width)
     return with_midpoint(supported(profiles, min_count).drop("leg"), axis)
 

@@ -17,11 +17,12 @@ def run_sql(sql: str, source: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
-    """Check the column names, types and rows of a result against those of SQL."""
+def assert_matches_sql(result: DataFrame, sql: str, source: str) -> int:
+    """Check a result's column names, types and rows against SQL, and return the number of rows."""
     actual, expected = result.toArrow(), run_sql(sql, source)
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     assert_same_rows(_tuples(actual), _tuples(expected))
+    return len(expected)
 
 
 def assert_same_rows(

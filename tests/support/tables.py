@@ -116,7 +116,9 @@ def write_awkward_mission(folder: Path) -> str:
     lengths = (1, 2, 50, 60)
     samples = [row for key in keys for row in _awkward_profile(rng, *key, rng.choice(lengths))]
     samples += _awkward_profile(rng, 712, "i", 700) + _awkward_profile(rng, 712, "o", 200)
-    samples += profile(690, alt_temp=[None, None]) + profile(713, alt_temp=[150.0] * 12, temp=170.0)
+    samples += profile(-30, alt_temp=[None, None]) + profile(690, alt_temp=[None, None])
+    for orbit in (-11, -10, 713):
+        samples += profile(orbit, alt_temp=[150.0] * 12, temp=170.0)
     samples += rng.sample(samples, 100) + profile(714, **dict.fromkeys(MEASURES, 130.5)) * 900
     rng.shuffle(samples)
 

@@ -2,7 +2,8 @@ import pytest
 
 from limbwise.catalogue import all_jobs
 from limbwise.cli import build_parser, main
-from limbwise.functions.axes import ALTITUDE_3KM
+from limbwise.functions.axes import ALTITUDE_3KM, Axis
+from limbwise.functions.bins import EdgeBins
 from limbwise.operators.grids import GridLayout
 from limbwise.plans.cross_sections import cross_section
 from limbwise.sources.archive import Release
@@ -21,6 +22,7 @@ def test_every_job_is_listed_in_the_help():
         ("stability_report", "release", "2,1", Release(2, 1)),
         ("stability_report", "decoder", "sav", decode_idl_save),
         ("bin_summary", "axis", "alt_temp,100,200,3", ALTITUDE_3KM),
+        ("bin_summary", "axis", "pressure,1,100,log:2", Axis("pressure", EdgeBins((1, 10, 100)))),
         ("centred_window_profiles", "centres", "1700", (1700,)),
         ("centred_window_profiles", "centres", "every:50", 50),
         ("coverage_points", "months", "2015-02,2016-12", [(2015, 2), (2016, 12)]),

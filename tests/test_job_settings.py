@@ -1,11 +1,14 @@
 """Jobs with other than their default settings, on cases small enough to work out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from limbwise.catalogue import all_jobs
 from limbwise.functions.axes import Axis, altitude_axis
 from limbwise.functions.bins import LinearBins
 from limbwise.operators.grids import GridLayout
+from limbwise.operators.selection import around_orbit
+from limbwise.operators.summaries import side_by_side
 from limbwise.plans import cross_sections, extracts, figures, stability, windows
 from tests.support.compare import assert_same_rows
 from tests.support.tables import MARCH_2015, profile, write_tables
@@ -46,6 +49,19 @@ def test_centred_windows_exclude_both_ends(spark, gappy_orbits, centres, width,
     assert_same_rows(profiles.where("bin = 0").select("centre", "temp_count"), expected)
 
 
+def test_a_single_centred_selection_excludes_both_ends(spark):
+    orbits = spark.range(1600, 1800).toDF("orbit").where(around_orbit(1700, 50))
+    assert orbits.agg(F.min("orbit"), F.max("orbit")).first() == (1676, 1724)
+
+
+def test_summaries_can_be_aligned_keeping_bins_that_only_one_has(spark):
+    left = spark.createDataFrame([(0, 1.0), (1, 2.0)], ["bin", "mean"])
+    right = spark.createDataFrame([(1, 3.0, 9)], ["bin", "mean", "count"])
+    both = side_by_side(left, right, ["bin"], ("_a", "_b"), how="full")
+    assert both.columns == ["bin", "mean_a", "mean_b", "count"]
+    assert_same_rows(both, [(0, 1.0, None, None), (1, 2.0, 3.0, 9)])
+
+
 def test_a_wider_leading_window(spark, gappy_orbits):
     settings = {"leg": "o", "width": 21, "axis": TEN_KM, "min_count": 2}
     window = windows.leading_window_profile(spark, gappy_orbits, **settings)

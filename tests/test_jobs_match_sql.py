@@ -20,5 +20,6 @@ JOBS_WITH_SQL = {name: job for name, job in all_jobs().items() if sql_of(job)}
 
 
 @pytest.mark.parametrize("job", JOBS_WITH_SQL.values(), ids=JOBS_WITH_SQL)
-def test_job_matches_its_sql(spark, source, job):
-    assert_matches_sql(job(spark, source), sql_of(job), source)
+def test_job_matches_its_sql(spark, source, empty_mission, job):
+    rows_compared = assert_matches_sql(job(spark, source), sql_of(job), source)
+    assert rows_compared or source == empty_mission
