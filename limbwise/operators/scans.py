@@ -20,22 +20,25 @@ SCAN_KEY = (*PROFILE_KEY, "scan")
 def with_scans(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number the scans of each profile from 0, and give each its ``heading``: 1 up, -1 down.
 
-    A sample heads the way it was reached; the first one heads the way it is left. A sample that
-    stands still by this rule has no heading and is left out.
+    A sample heads the way of the shorter of its two steps, since the longer may be the jump between
+    two scans. A scan begins where the heading changes, or after a step against it. A sample with no
+    change in altitude on either side has no heading and is left out.
     """
-    altitude = F.col("alt_temp")
-    step = F.coalesce(altitude - F.col("before.alt_temp"), F.col("after.alt_temp") - altitude)
+    altitude, heading = F.col("alt_temp"), F.col("heading")
+    step_in = F.nullifzero(altitude - F.col("before.alt_temp"))
+    step_out = F.nullifzero(F.col("after.alt_temp") - altitude)
+    shorter = F.coalesce(F.when(F.abs(step_out) < F.abs(step_in), step_out), step_in, step_out)
     moving = stage(
         with_neighbours(samples.where(has_all("alt_temp")), ["alt_temp", *columns])
-        .select(*SAMPLE_KEY, altitude, *columns, F.signum(step).cast("int").alias("heading"))
-        .where(F.col("heading") != 0)
-    )
+        .withColumn("heading", F.signum(shorter).cast("int"))
+        .select(*SAMPLE_KEY, altitude, *columns, heading, (step_in * heading < 0).alias("jumped"))
+    ).where(has_all("heading"))
 
     def turns(previous: Column) -> Column:
-        return F.when(F.col("heading") != previous, 1).otherwise(0)
+        return F.when((heading != previous) | F.col("jumped"), 1).otherwise(0)
 
     by_level = GroupOrder.fit(moving, PROFILE_KEY, ["level"])
-    return by_level.with_summed_steps(moving, "scan", "heading", turns)
+    return by_level.with_summed_steps(moving, "scan", "heading", turns).drop("jumped")
 
 
 def list_scans(samples: DataFrame) -> DataFrame:

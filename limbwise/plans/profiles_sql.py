@@ -49,16 +49,19 @@ GROUP BY orbit, leg
 """
 
 PROFILE_SCANS = f"""
-WITH moving AS (
-    SELECT *, sign(coalesce(
-        alt_temp - lag(alt_temp) OVER along, lead(alt_temp) OVER along - alt_temp
-    )) AS heading
+WITH stepped AS (
+    SELECT *, nullif(alt_temp - lag(alt_temp) OVER along, 0) AS step_in,
+        nullif(lead(alt_temp) OVER along - alt_temp, 0) AS step_out
     FROM {DISTINCT_SAMPLES} WHERE alt_temp IS NOT NULL
     WINDOW along AS (PARTITION BY orbit, leg ORDER BY level)
-    QUALIFY heading <> 0
+), moving AS (
+    SELECT *,
+        sign(if(step_in IS NULL OR abs(step_out) < abs(step_in), step_out, step_in)) AS heading
+    FROM stepped
 ), turning AS (
-    SELECT *, heading <> lag(heading) OVER (PARTITION BY orbit, leg ORDER BY level) AS turns
-    FROM moving
+    SELECT *, heading <> lag(heading) OVER (PARTITION BY orbit, leg ORDER BY level)
+        OR sign(step_in) = -heading AS turns
+    FROM moving WHERE heading IS NOT NULL
 )
 SELECT orbit, leg, scan, CASE heading WHEN 1 THEN 'up' ELSE 'down' END AS direction,
     min(level) AS first_level, max(level) AS last_level, count(*) AS sample_count,

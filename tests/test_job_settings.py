@@ -1,4 +1,4 @@
-"""Jobs with other than their default settings, on cases small enough to work out by hand."""
+"""Jobs and their settings, on cases small enough to work out by hand."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from limbwise.operators.grids import GridLayout
 from limbwise.operators.selection import around_orbit
 from limbwise.operators.summaries import side_by_side
 from limbwise.plans import cross_sections, extracts, figures, stability, windows
+from limbwise.plans.profiles import profile_scans
 from tests.support.compare import assert_same_rows
 from tests.support.tables import MARCH_2015, profile, write_tables
 
@@ -89,6 +90,13 @@ def test_long_series_are_cut_into_segments(spark, tmp_path):
     assert_same_rows(series.select("segment", "alts", "temps"), expected)
 
 
+def test_scans_end_at_jumps_and_turns_but_not_at_a_repeated_altitude(spark, tmp_path):
+    rows = profile(1, alt_temp=[9.0, 8.0, 8.0, 7.0, 20.0, 19.0, 18.0, 20.0, 22.0])
+    scans = profile_scans(spark, write_tables(tmp_path, samples=rows))
+    expected = [(0, "down", 0, 3), (1, "down", 4, 6), (2, "up", 7, 8)]
+    assert_same_rows(scans.select("scan", "direction", "first_level", "last_level"), expected)
+
+
 def test_vertical_bins_span_the_chosen_orbits_including_unusable_samples(spark, tmp_path):
     rows = profile(700, alt_temp=0.0) + profile(701, alt_temp=[101.0, 120.0])
     rows += profile(702, alt_temp=[103.0, 104.5], temp=150.0, lon=200.0)
