@@ -63,9 +63,17 @@ def any_limits(request) -> None:
 
 
 @pytest.fixture(scope="session")
-def mission() -> str:
+def data_folder() -> Path:
+    """The folder of realistic tables at three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def mission(data_folder) -> str:
     """Realistic tables of a few hundred profiles."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")
