@@ -6,10 +6,12 @@ first dealt into shards in such a way that equal windows always meet:
 
 1. A window's *anchor* is the smallest hash of the shorter strings inside it. Equal windows have
    equal anchors, so a window whose anchor occurs nowhere else needs no sorting.
-2. An anchor's *home* is the first text that holds it. Consecutive windows with one home form a
-   *passage*, and a home's passages share a shard. Two copies of a passage stand for any number.
+2. An anchor's *home* is the stretch in which one chosen text holds it. Consecutive windows with
+   one home form a *passage*, and a home's passages share a shard. Two copies of a passage stand
+   for any number.
 3. A home that draws too much, such as a licence quoted in countless settings, is dealt out again
-   with whole windows as anchors, which strips the settings off.
+   with whole windows as anchors and with short homes. Its passages are then mere parts of a short
+   stretch, of which there are only so many, however large the corpus.
 
 Hashes only route the windows. What is removed is decided on the bytes, by ``induced_sort``.
 """
@@ -24,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from limbwise.functions.numbers import floor_div
 from limbwise.llm.arrays import bounds_of, combine, flat_bytes, run_bounds, slices
 from limbwise.llm.frames import boxed, unboxed, whole_text
 from limbwise.llm.induced_sort import MAX_DEPTH, sorted_suffixes
@@ -34,6 +37,7 @@ from limbwise.storage.workspace import stage
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SEPARATOR = 256
 _WINDOWS_AT_ONCE = 2**15
+_WINDOWS_PER_HOME = 64
 _PLACE_MASK = np.uint64(2**17 - 1)
 _RANDOM = combine(1, *[np.arange(256, dtype=np.uint64)] * 2) | np.uint64(1)
 
@@ -106,10 +110,12 @@ class _Search:
                 "text_id long, start long, end long, anchor long, occurrences long",
             )
         )
+        stretch = self.window * (1 if anchor_bytes == self.window else _WINDOWS_PER_HOME)
+        home = F.shiftleft(F.xxhash64("text_id"), 24).bitwiseXOR(floor_div("start", stretch))
         # Once stored, this joins by a plain shuffle, where adaptive execution splits hot anchors.
         homes = _stage_and_release(
             anchored.groupBy("anchor")
-            .agg(F.min("text_id").alias("home"), F.sum("occurrences").alias("total"))
+            .agg(F.min(home).alias("home"), F.sum("occurrences").alias("total"))
             .where(F.col("total") > 1)
             .drop("total")
         )
