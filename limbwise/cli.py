@@ -22,6 +22,10 @@ def _integers(text: str, separator: str = ",") -> tuple[int, ...]:
     return tuple(map(int, text.split(separator)))
 
 
+def _numbers(text: str) -> tuple[float, ...]:
+    return tuple(map(float, text.split(",")))
+
+
 def _axis(text: str) -> Axis:
     column, start, stop, step = text.split(",")
     if step.startswith("log:"):
@@ -53,7 +57,8 @@ _SYNTAX: dict[object, tuple[str, Callable[[str], object]]] = {
     range: ("START,STOP,STEP", lambda text: range(*_integers(text))),
     tuple[int, int]: ("LOW,HIGH", _integers),
     tuple[int, int] | None: ("LOW,HIGH", _integers),
-    tuple[float, float]: ("LOW,HIGH", lambda text: tuple(map(float, text.split(",")))),
+    tuple[float, float]: ("LOW,HIGH", _numbers),
+    tuple[float, float] | None: ("LOW,HIGH", _numbers),
     int | Sequence[int]: ("N,...|every:N", _centres),
     Sequence[int]: ("N,...", _integers),
     Sequence[str]: ("NAME,...", lambda text: text.split(",")),

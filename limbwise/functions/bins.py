@@ -7,7 +7,6 @@ close their intervals on the other side, so they cannot stand in for these.
 
 from __future__ import annotations
 
-import logging
 import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -19,8 +18,6 @@ from pyspark.sql import functions as F
 from limbwise.functions.numbers import ColumnOrName, as_column
 from limbwise.settings import require_positive
 
-_LOG = logging.getLogger(__name__)
-
 _MAX_BINS = 2**31 - 1
 
 
@@ -134,8 +131,9 @@ def _steps_to_reach(start: float, stop: float, step: float) -> int:
     require_positive(step=step)
     steps = (stop - start) / step
     if not steps < _MAX_BINS:
-        # A stray fill value at the top must not stop the analysis of everything below it.
-        _LOG.warning("bins of %s from %s run out of numbers before %s", step, start, stop)
-        return _MAX_BINS
+        raise ValueError(
+            f"bins of {step} from {start} to {stop} are too many to number; "
+            "if an extreme is a fill value, give the range explicitly"
+        )
     nearest = math.floor(steps + 0.5)
     return nearest if start + nearest * step >= stop else nearest + 1

@@ -5,6 +5,7 @@ which is what drawing with replacement tends to. That number is a hash of the pr
 resample, so tasks agree on it without meeting, and all resamples come from one pass.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -19,20 +20,38 @@ from limbwise.operators.binning import binned, with_midpoint
 from limbwise.operators.levels import distinct_samples
 from limbwise.operators.selection import has_all
 from limbwise.schema import PROFILE_KEY
+from limbwise.storage.workspace import materialize
+
+_LOG = logging.getLogger(__name__)
+
+# With more of a bin than this in one profile, resamples mostly measure that profile's absence.
+_MAX_PROFILE_SHARE = 0.5
 
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(20)])
 
 
 def bootstrap_profile(samples: DataFrame, axis: Axis, resamples: int, seed: int) -> DataFrame:
-    """Each bin's mean temperature, and in ``mean_error`` its deviation over the resamples."""
+    """Each bin's mean temperature, and in ``mean_error`` its deviation over the resamples.
+
+    Bins that one of their profiles dominates get an inflated error, and are named in a warning.
+    """
     if resamples < 2:
         raise ValueError(f"a deviation needs at least two resamples, not {resamples}")
     rows = distinct_samples(binned(samples.where(has_all("temp")), bin=axis), ["bin", "temp"])
-    exact = rows.groupBy("bin").agg(
-        F.count_distinct(*PROFILE_KEY).alias("profile_count"),
-        F.count("*").alias("temp_count"),
-        F.avg("temp").alias("temp_mean"),
+    exact = materialize(
+        rows.groupBy("bin", *PROFILE_KEY)
+        .agg(F.count("*").alias("count"), F.sum("temp").alias("sum"))
+        .groupBy("bin")
+        .agg(
+            F.count("*").alias("profile_count"),
+            F.sum("count").alias("temp_count"),
+            (F.sum("sum") / F.sum("count")).alias("temp_mean"),
+            (F.max("count") / F.sum("count")).alias("top_share"),
+        )
     )
+    dominated = exact.where((F.col("top_share") > _MAX_PROFILE_SHARE) & (F.col("top_share") < 1))
+    if bins := sorted(row.bin for row in dominated.collect()):
+        _LOG.warning("one profile holds over half of bins %s, which inflates their error", bins)
     weighted_totals = partial(_weighted_totals, resamples=resamples, bin_count=axis.bins.count)
     errors = (
         rows.select(F.xxhash64(F.lit(seed), *PROFILE_KEY).alias("profile"), "bin", "temp")
@@ -42,7 +61,7 @@ def bootstrap_profile(samples: DataFrame, axis: Axis, resamples: int, seed: int)
         .groupBy("bin")
         .agg(F.stddev_samp("mean").alias("mean_error"))
     )
-    return with_midpoint(exact.join(errors, "bin", "left"), axis)
+    return with_midpoint(exact.drop("top_share").join(errors, "bin", "left"), axis)
 
 
 def _weighted_totals(

@@ -20,6 +20,10 @@ from limbwise.settings import require_positive
 _SLAB = ("count", "height", "temp", "height_m2", "comoment", "temp_m2")
 _SLABS_PER_KM = 1024
 
+# Carried down over more e-foldings than this, any deficit would overflow ``t_base``. A profile that
+# starts so high can only be fitted as flat with that ``rise_km``, and a longer one wins.
+_MAX_FOLDINGS = 680
+
 _COARSE_TRIALS = 24
 _REFINEMENTS = 42
 _GOLDEN_SECTION = (3 - math.sqrt(5)) / 2
@@ -58,30 +62,19 @@ def fit_exosphere(
 
 
 def _as_slabs(points: DataFrame) -> DataFrame:
-    """Each sample of a first stretch as its own slab, and all later ones in slabs a metre thick.
+    """The moments of each profile's samples in slabs a metre thick.
 
-    Across a metre the curve is straight to within 1e-6 K. So every sample counts, yet a profile's
-    altitude range, not its length, bounds what one task sees of it.
+    Across a metre the curve is straight to within 1e-6 K. So every sample counts alike, yet a
+    profile's altitude range, not its length, bounds what one task sees of it.
     """
-    first_stretch, count = F.col("stretch") == 0, F.count("*")
-    scatter = {
-        "height_m2": F.var_pop("height"),
-        "comoment": F.covar_pop("height", "temp"),
-        "temp_m2": F.var_pop("temp"),
-    }
-    single = points.where(first_stretch).withColumns(
-        {"count": F.lit(1), **dict.fromkeys(scatter, F.lit(0.0))}
-    )
-    merged = (
-        points.where(~first_stretch)
-        .groupBy(*PROFILE_KEY, F.rint(F.col("height") * _SLABS_PER_KM))
-        .agg(
-            count.alias("count"),
-            *[F.avg(name).alias(name) for name in ("height", "temp")],
-            *[(moment * count).alias(name) for name, moment in scatter.items()],
-        )
+    count = F.count("*")
+    return points.groupBy(*PROFILE_KEY, F.rint(F.col("height") * _SLABS_PER_KM)).agg(
+        count.alias("count"),
+        *[F.avg(name).alias(name) for name in ("height", "temp")],
+        (F.var_pop("height") * count).alias("height_m2"),
+        (F.covar_pop("height", "temp") * count).alias("comoment"),
+        (F.var_pop("temp") * count).alias("temp_m2"),
     )
-    return single.select(*PROFILE_KEY, *_SLAB).union(merged.select(*PROFILE_KEY, *_SLAB))
 
 
 class _Profiles:
@@ -110,7 +103,8 @@ class _Profiles:
         tilt_cross = -self._total(decay * self._comoment) / rise_km
         square = self._total(self._weight * centred * centred) + tilt_square
         cross = self._total(self._weight * centred * self._temp) + tilt_cross
-        gain = np.divide(cross, square, out=np.zeros_like(cross), where=square > 0)
+        may_bend = (square > 0) & (self.lowest <= _MAX_FOLDINGS * rise_km)
+        gain = np.divide(cross, square, out=np.zeros_like(cross), where=may_bend)
 
         residual = self._temp - self._each(gain) * centred
         within_slabs = np.maximum(self._scatter - 2 * gain * tilt_cross + gain**2 * tilt_square, 0)
@@ -131,7 +125,7 @@ def _solve(slabs: pa.ListArray, rise_range: tuple[float, float]) -> pa.Array:
     profiles = _Profiles(slabs)
     rise_km = _best_rise(profiles, rise_range, len(slabs))
     fit = profiles.fit(rise_km)
-    t_base = fit.t_top - fit.deficit * np.exp(profiles.lowest / rise_km)
+    t_base = fit.t_top - fit.deficit * np.exp(np.minimum(profiles.lowest / rise_km, _MAX_FOLDINGS))
     rmse = np.sqrt(fit.squared_error / profiles.sample_count)
     return pa.StructArray.from_arrays(
         [fit.t_top, t_base, rise_km, rmse], ["t_top", "t_base", "rise_km", "rmse"]

@@ -1,7 +1,7 @@
 """Labelling samples with bins, and laying bins out from the data's own extremes."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,10 @@ class Extent:
     high: float | None
     lowest_positive: float | None
 
+    def unless_given(self, bounds: tuple[float, float] | None) -> "Extent":
+        """The caller's own extremes in place of the measured ones, which a fill value spoils."""
+        return replace(self, low=bounds[0], high=bounds[1]) if bounds else self
+
     def stepped_axis(self, step: float) -> Axis:
         """Edges from the minimum to below the maximum, so that neither extreme has a bin."""
         return Axis(self.column, LinearBins.stepped(self.low or 0.0, self.high or 0.0, step))
@@ -80,6 +84,7 @@ def vertical_axes(
     columns: Sequence[str] = VERTICAL_COLUMNS,
     altitude_step: float = 5,
     pressure_bins: int = 5,
+    altitude_range: tuple[float, float] | None = None,
 ) -> list[Axis]:
     """Lay out vertical axes over the samples: altitude in fixed steps, pressure log-spaced."""
     require_positive(altitude_step=altitude_step, pressure_bins=pressure_bins)
@@ -88,6 +93,6 @@ def vertical_axes(
     return [
         extent.geometric_axis(pressure_bins)
         if extent.column == "pressure"
-        else extent.stepped_axis(altitude_step)
+        else extent.unless_given(altitude_range).stepped_axis(altitude_step)
         for extent in measure_extents(samples, columns)
     ]

@@ -3,23 +3,30 @@
 Profiles are hashed into the cells of a grid over space and time, so only close ones are ever
 compared. Where they lie densely the search begins with a small radius. Whoever finds no partner
 there has empty space around them, which keeps the next, wider search just as sparse.
+
+No radius thins out profiles at the very same place. Many of them within one *period* of the time
+limit form a *crowd*, which takes part in the search as a single row. Which of its members a
+searcher then gets depends on the tie-break alone, and running minima over time settle that.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limbwise.functions.numbers import snap_to_zero
 from limbwise.functions.physics import METRES_PER_KM, PLANET_RADIUS
+from limbwise.operators.ordering import GroupOrder
 from limbwise.operators.selection import has_all
+from limbwise.operators.skew import lookup
 from limbwise.schema import PROFILE_KEY
 from limbwise.settings import require_positive
-from limbwise.storage.workspace import materialize
+from limbwise.storage.workspace import materialize, stage
 
 _SPACE = ("x", "y", "z")
 _COORDINATES = (*_SPACE, "time")
 _CELL_KEY = [f"cell_{name}" for name in _COORDINATES]
+_CROWD_KEY = [*_SPACE, "period"]
 
 # The radius is divided by _WIDENING until a candidate shares its cell with at most this many
 # others on average, or until it reaches the smallest radius, in metres.
@@ -52,17 +59,20 @@ def nearest_partners(positions: DataFrame, max_km: float, max_seconds: float) ->
     Great-circle distances are compared in whole metres; ties go to the smaller orbit, then leg.
     """
     require_positive(max_km=max_km, max_seconds=max_seconds)
-    searching = materialize(positions)
-    candidates = materialize(_possible_winners(searching, max_seconds))
+    # Adding zero gives -0.0 the sign of 0.0, so that one place has one key.
+    place = {name: F.col(name) + 0.0 for name in _SPACE}
+    period = {"period": F.floor(F.col("time") / max_seconds)}
+    searching = materialize(positions.withColumns(place | period))
+    candidates, members = _gather_crowds(searching, max_seconds)
     *narrower, widest = _search_radii(candidates, max_km * METRES_PER_KM, max_seconds)
 
     found = []
     for radius in narrower:
         # Within a metre of the radius, a tie could still lie just outside it.
-        matches = _nearest_within(searching, candidates, radius, max_seconds)
+        matches = _nearest_within(searching, candidates, members, radius, max_seconds)
         found.append(materialize(matches.where(F.col("distance") <= radius - 1)))
         searching = materialize(searching.join(found[-1], list(PROFILE_KEY), "left_anti"))
-    found.append(_nearest_within(searching, candidates, widest, max_seconds))
+    found.append(_nearest_within(searching, candidates, members, widest, max_seconds))
 
     distance_km = snap_to_zero("distance", tolerance=1.0) / METRES_PER_KM
     return reduce(DataFrame.unionByName, found).select(
@@ -70,24 +80,51 @@ def nearest_partners(positions: DataFrame, max_km: float, max_seconds: float) ->
     )
 
 
-def _possible_winners(positions: DataFrame, max_seconds: float) -> DataFrame:
-    """Thin out profiles at the very same place, where only the tie-break decides.
+def _gather_crowds(positions: DataFrame, max_seconds: float) -> tuple[DataFrame, DataFrame | None]:
+    """The candidates, where a crowd is one row without an orbit; and the crowds' members."""
+    crowds = materialize(
+        positions.groupBy(*_CROWD_KEY).count().where(F.col("count") > _MAX_CROWDING).drop("count")
+    )
+    if not (count := crowds.count()):
+        return positions, None
+    singles = lookup(positions, crowds, _CROWD_KEY, "left_anti", max_rows=count)
+    members = lookup(positions, crowds, _CROWD_KEY, "left_semi", max_rows=count)
+    crowds = crowds.withColumn("time", (F.col("period") + 0.5) * max_seconds)
+    return materialize(singles.unionByName(crowds, allowMissingColumns=True)), members
 
-    Any search covers the start or the end of a period of ``max_seconds``. A profile with two
-    smaller orbits before it and two after it in its period therefore never wins; two, because one
-    of them may be the searcher's own.
-    """
-    at_instant = Window.partitionBy(*_COORDINATES).orderBy("orbit")
-    rows = positions.withColumn("rank", F.dense_rank().over(at_instant)).where(F.col("rank") <= 2)
 
-    orbit, time = F.col("orbit"), F.col("time")
-    in_period = Window.partitionBy(*_SPACE, F.floor(time / max_seconds))
-    for side, order in (("before", time.asc()), ("after", time.desc())):
-        passed = in_period.orderBy(order, orbit).rowsBetween(Window.unboundedPreceding, -1)
-        smallest = F.min(orbit).over(passed)
-        rows = rows.withColumn("beaten", F.when(orbit != smallest, F.greatest(orbit, smallest)))
-        rows = rows.withColumn(side, F.coalesce(F.min("beaten").over(passed) < orbit, F.lit(False)))
-    return rows.where(~(F.col("before") & F.col("after"))).select(*positions.columns)
+def _best_members(visits: DataFrame, members: DataFrame, max_seconds: float) -> DataFrame:
+    """Replace the crowd in each pair by its best member of another orbit within the time limit.
+
+    A search covers the start of its own and the next period, and the end of the one before. So the
+    members are swept both ways, and a visitor reads the two best orbits so far at its limit.
+    """
+    sweep, member, best = F.col("sweep"), F.col("member"), F.col("best")
+    listed = members.withColumn("sweep", F.explode(F.lit([-1, 1]))).select(
+        *_CROWD_KEY,
+        sweep,
+        (sweep * F.col("time")).alias("at"),
+        *PROFILE_KEY,
+        F.struct(*PROFILE_KEY, "time").alias("member"),
+    )
+    ahead = F.col("match_period") - F.col("period")
+    visitors = (
+        visits.where(F.abs(ahead) <= 1)
+        .withColumn("sweep", F.when(ahead < 0, -1).otherwise(1))
+        .withColumn("at", sweep * F.col("time") + max_seconds)
+        .withColumns({name: F.col(f"match_{name}") for name in _CROWD_KEY})
+        .select(*_CROWD_KEY, sweep, "at", *PROFILE_KEY, "time", "distance")
+    )
+    events = stage(listed.unionByName(visitors, allowMissingColumns=True))
+    order = GroupOrder.fit(events, [*_CROWD_KEY, "sweep"], ["at", member.isNull(), *PROFILE_KEY])
+    beaten = F.when(member["orbit"] != best["orbit"], F.greatest(member, best))
+    swept = stage(order.with_earlier_minimum(events, "best", member))
+    match = F.when(best["orbit"] != F.col("orbit"), best).otherwise(F.col("second"))
+    return (
+        order.with_earlier_minimum(swept, "second", beaten)
+        .where(member.isNull())
+        .withColumns({f"match_{name}": match[name] for name in (*PROFILE_KEY, "time")})
+    )
 
 
 def _search_radii(candidates: DataFrame, widest: float, max_seconds: float) -> list[float]:
@@ -109,7 +146,11 @@ def _cell_numbers(radius: float, max_seconds: float, shift: float = 0.0) -> list
 
 
 def _nearest_within(
-    searching: DataFrame, candidates: DataFrame, radius: float, max_seconds: float
+    searching: DataFrame,
+    candidates: DataFrame,
+    members: DataFrame | None,
+    radius: float,
+    max_seconds: float,
 ) -> DataFrame:
     lowest, highest = (_cell_numbers(radius, max_seconds, shift) for shift in (-0.5, 0.5))
     for name, low, high in zip(_CELL_KEY, lowest, highest):
@@ -124,11 +165,17 @@ def _nearest_within(
     distance = F.asin(F.least(half_chord, F.lit(1.0))) * (2 * PLANET_RADIUS)
     outcome = ("match_orbit", "match_leg", "distance", "seconds_apart")
     whole_metres = F.floor(F.col("distance") + 0.5)
-    return (
+    pairs = (
         searching.join(partners.hint("merge"), _CELL_KEY)
-        .withColumns({"distance": distance, "seconds_apart": seconds_apart})
-        .where(F.col("match_orbit") != F.col("orbit"))
-        .where((F.abs("seconds_apart") <= max_seconds) & (F.col("distance") <= radius))
+        .withColumn("distance", distance)
+        .where(F.col("distance") <= radius)
+    )
+    if members is not None:
+        resolved = _best_members(pairs.where(F.isnull("match_orbit")), members, max_seconds)
+        pairs = pairs.unionByName(resolved, allowMissingColumns=True)
+    return (
+        pairs.withColumn("seconds_apart", seconds_apart)
+        .where((F.col("match_orbit") != F.col("orbit")) & (F.abs("seconds_apart") <= max_seconds))
         .groupBy(*PROFILE_KEY)
         .agg(F.min(F.struct(whole_metres, *outcome)).alias("nearest"))
         .select(*PROFILE_KEY, *[f"nearest.{name}" for name in outcome])

@@ -37,6 +37,7 @@ class GridLayout:
     ``x`` is ``lon``, ``lat``, ``lst``, ``ls`` or ``sza``, in ``x_bins`` equal bins. ``y`` is
     ``alt_temp``, in steps of ``altitude_step`` km, or ``pressure``, in ``pressure_bins``
     log-spaced bins. ``orbits`` optionally keeps only the orbits strictly between two numbers.
+    The altitude bins span the samples' own extremes, unless an ``altitude_range`` is given.
     """
 
     x: str = "lon"
@@ -45,6 +46,7 @@ class GridLayout:
     altitude_step: float = 5
     pressure_bins: int = 5
     orbits: tuple[int, int] | None = None
+    altitude_range: tuple[float, float] | None = None
 
     def __post_init__(self) -> None:
         require_choice("horizontal axis", self.x, DOMAINS)
@@ -57,7 +59,9 @@ class GridLayout:
         """Choose the orbits, then span the vertical bins over all their samples, usable or not."""
         if self.orbits:
             samples = samples.where(between_orbits(*self.orbits))
-        (y,) = vertical_axes(samples, [self.y], self.altitude_step, self.pressure_bins)
+        (y,) = vertical_axes(
+            samples, [self.y], self.altitude_step, self.pressure_bins, self.altitude_range
+        )
         return GriddedSamples(samples, horizontal_axis(self.x, self.x_bins), y)
 
 

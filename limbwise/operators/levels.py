@@ -19,6 +19,9 @@ from limbwise.settings import MAX_GROUP_ROWS, STRETCH_LEVELS
 
 STRETCH_KEY = (*PROFILE_KEY, "stretch")
 
+# A filter names at most this many long orbits, and lets all later orbits pass.
+_MAX_LISTED_ORBITS = 200
+
 
 def stretch_of(spark: SparkSession, level: ColumnOrName = "level") -> Column:
     """The number of the stretch that a level belongs to."""
@@ -64,22 +67,35 @@ def with_neighbours(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     Neighbours are found in level order, across any gap in the level numbers.
     """
     own = with_stretch(samples).select(*STRETCH_KEY, "level", *columns)
-    packed = _gather(own.unionByName(_borrowed_ends(own, columns)), columns)
-    rows = explode_with_neighbours(packed.withColumn("points", F.sort_array("points")))
+    # Only orbits that reach beyond one stretch borrow. Both filters let the scan skip the rest.
+    beyond = (F.col("level") < 0) | (F.col("level") >= STRETCH_LEVELS.get(samples.sparkSession))
+    long_orbits = samples.where(beyond).select("orbit").distinct().orderBy("orbit")
+    if listed := [row.orbit for row in long_orbits.take(_MAX_LISTED_ORBITS)]:
+        may_borrow = F.col("orbit").isin(listed)
+        if len(listed) == _MAX_LISTED_ORBITS:
+            may_borrow |= F.col("orbit") > listed[-1]
+        own = own.unionByName(_borrowed_ends(own.where(may_borrow), columns))
+    packed = _gather(own, columns).withColumn("points", F.sort_array("points"))
+    rows = explode_with_neighbours(packed)
     return rows.where(stretch_of(samples.sparkSession) == F.col("stretch"))
 
 
 def explode_with_neighbours(rows: DataFrame) -> DataFrame:
     """One row per struct in ``points``, with its fields and its neighbours in the array."""
     others = [name for name in rows.columns if name != "points"]
+    triples = rows.select(*others, F.inline(neighbour_triples()))
+    return triples.select(*others, "here.*", "before", "after")
+
+
+def neighbour_triples() -> Column:
+    """Each element of ``points`` as ``here``, with the elements ``before`` and ``after`` it."""
     size = F.array_size("points")
-    # Zipping shifted copies keeps the whole array from travelling along with each exploded row.
-    triples = F.arrays_zip(
+    # Zipping shifted copies keeps the whole array from travelling along with each element.
+    return F.arrays_zip(
         F.slice(F.concat(F.array(F.lit(None)), "points"), 1, size).alias("before"),
         F.col("points").alias("here"),
         F.slice("points", 2, size).alias("after"),
     )
-    return rows.select(*others, F.inline(triples)).select(*others, "here.*", "before", "after")
 
 
 def flatten(profiles: DataFrame, *, keep_empty: bool = False) -> DataFrame:

@@ -5,13 +5,14 @@ observed orbit then costs no more than any other, however many windows it falls
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limbwise.functions.axes import Axis
-from limbwise.functions.moments import merged_statistics, partial_moments
-from limbwise.functions.numbers import ceil_div, floor_div, floor_to, integers_between
+from limbwise.functions.moments import merged_moments, merged_statistics, partial_moments
+from limbwise.functions.numbers import ceil_div, floor_div, integers_between, single_bit
 from limbwise.operators.binning import binned, with_midpoint
 from limbwise.operators.ordering import GroupOrder
 from limbwise.operators.selection import has_all
@@ -20,13 +21,10 @@ from limbwise.operators.stability import is_unstable, stability_of_samples
 from limbwise.operators.summaries import TEMP_STATISTICS
 from limbwise.schema import PROFILE_KEY
 from limbwise.settings import require_positive
-from limbwise.storage.workspace import materialize
+from limbwise.storage.workspace import materialize, stage
 
-# Each tier of block summaries spans this many blocks of the tier below.
-_FAN_OUT = 8
-
-# No orbit number has more than 18 digits, so a window centred beyond this holds nothing.
-_FARTHEST_CENTRE = 2 * 10**18
+# A block of summaries spans 2 ** _TIER_BITS blocks of the tier below.
+_TIER_BITS = 3
 
 
 def with_centres(samples: DataFrame, width: int, centres: int | Sequence[int]) -> DataFrame:
@@ -49,11 +47,6 @@ def with_centres(samples: DataFrame, width: int, centres: int | Sequence[int]) -
     )
 
 
-def observed_anchors(rows: DataFrame) -> DataFrame:
-    """Every distinct ``leg`` and orbit, the latter named ``anchor``."""
-    return rows.select("leg", F.col("orbit").alias("anchor")).distinct()
-
-
 def moments_per_orbit(samples: DataFrame, axis: Axis) -> DataFrame:
     """Partial temperature summaries per profile and bin.
 
@@ -62,25 +55,29 @@ def moments_per_orbit(samples: DataFrame, axis: Axis) -> DataFrame:
     return samples.groupBy(*PROFILE_KEY, axis.index().alias("bin")).agg(*partial_moments())
 
 
-def join_windows(per_orbit: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
-    """Pair each row with the anchors of its leg for which ``anchor <= orbit < anchor + width``.
+def with_anchors(per_orbit: DataFrame, width: int) -> DataFrame:
+    """Repeat each row for every orbit of its leg with ``anchor <= orbit < anchor + width``.
 
     Anchors are bucketed into a ``block`` of ``width`` orbit numbers. A row can only belong to
-    anchors in its own block or the one before, which turns the range join into an equi-join with
-    bounded groups. Grouping the result by ``leg``, ``block`` and more needs no further shuffle.
+    anchors in its own block or the one before, so it visits both and finds them among its bounded
+    group. Grouping the result by ``leg``, ``block`` and more needs no further shuffle.
     """
     require_positive(width=width)
     own_block = floor_div("orbit", width)
-    rows = per_orbit.withColumn("block", F.explode(F.array(own_block - 1, own_block)))
-    blocks = anchors.withColumn("block", floor_div("anchor", width)).hint("merge")
-    in_window = (F.col("orbit") - F.col("anchor")).between(0, width - 1)
-    return rows.join(blocks, ["leg", "block"]).where(in_window)
+    anchors = F.collect_set(F.when(F.col("block") == own_block, F.col("orbit")))
+    return (
+        per_orbit.withColumn("block", F.explode(F.array(own_block - 1, own_block)))
+        .withColumn("anchor", anchors.over(Window.partitionBy("leg", "block")))
+        .withColumn("anchor", F.explode("anchor"))
+        .where((F.col("orbit") - F.col("anchor")).between(0, width - 1))
+    )
 
 
-def sliding_profiles(moments: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
-    """Merge ``moments_per_orbit`` into the mean profile of the window at each anchor."""
+def sliding_profiles(moments: DataFrame, width: int) -> DataFrame:
+    """Merge ``moments_per_orbit`` into the mean profile of the window at each observed orbit."""
     return (
-        join_windows(moments.where(has_all("bin")), anchors, width)
+        with_anchors(moments, width)
+        .where(has_all("bin"))
         .groupBy("leg", "block", "anchor", "bin")
         .agg(*merged_statistics())
         .drop("block")
@@ -99,8 +96,11 @@ def sliding_buoyancy(samples: DataFrame, axis: Axis, width: int) -> DataFrame:
             F.count_if(is_unstable()).alias("unstable_count"),
         )
     )
+    # An orbit without any binned sample still anchors a window.
+    observed = samples.select(*PROFILE_KEY).distinct()
     return (
-        join_windows(per_orbit, observed_anchors(samples), width)
+        with_anchors(per_orbit.unionByName(observed, allowMissingColumns=True), width)
+        .where(has_all("bin"))
         .groupBy("leg", "block", "anchor", "bin")
         .agg(
             F.sum("temp_count").alias("temp_count"),
@@ -120,7 +120,7 @@ def window_members(samples: DataFrame, width: int) -> DataFrame:
     )
     members = F.collect_list(F.struct("orbit", "row_count", "temp_min", "temp_max"))
     return (
-        join_windows(profiles, observed_anchors(samples), width)
+        with_anchors(profiles, width)
         .groupBy("leg", "block", "anchor")
         .agg(members.alias("members"), F.count("*").alias("window_orbits"))
         .select("leg", "anchor", F.inline("members"), "window_orbits")
@@ -130,30 +130,33 @@ def window_members(samples: DataFrame, width: int) -> DataFrame:
 def answer_requests(samples: DataFrame, requests: DataFrame, axis: Axis) -> DataFrame:
     """The mean profile for each request of a ``leg``, a ``centre`` and a ``width``.
 
-    Samples are summarised in aligned blocks of 1, 8, 64, ... orbits, and each window is put
-    together from the few largest blocks that tile it. A request therefore costs the logarithm of
-    its width, and equal requests are answered once.
+    Samples are summarised per orbit, and rolled up into aligned blocks of 8, 64, ... orbits. Each
+    window is put together from the few largest blocks that tile it. A request therefore costs the
+    logarithm of its width, and equal requests are answered once.
     """
     window_key = ["leg", "centre", "width"]
-    within_reach = F.col("centre").between(-_FARTHEST_CENTRE, _FARTHEST_CENTRE)
-    requests = requests.where(has_all("leg") & within_reach & (F.col("width") >= 2))
+    requests = requests.where(has_all("leg", "centre") & (F.col("width") >= 2))
     (widest,) = requests.agg(F.max("width")).first()
-    block_sizes = [1]
-    while block_sizes[-1] * _FAN_OUT < (widest or 0):
-        block_sizes.append(block_sizes[-1] * _FAN_OUT)
-    each_size = F.explode(F.lit(block_sizes))
-
-    blocks = (
-        binned(samples, bin=axis)
-        .withColumn("size", each_size)
-        .groupBy("leg", "size", floor_div("orbit", F.col("size")).alias("block"), "bin")
-        .agg(*partial_moments(), F.count("*").alias("rows"), F.sum("alt_temp").alias("alt_sum"))
-    )
-    windows = requests.select(*window_key).distinct()
-    tiles = _with_tiling_blocks(windows.withColumn("size", each_size))
+    tiers = [
+        stage(
+            binned(samples, bin=axis)
+            .groupBy("leg", F.lit(0).alias("bits"), F.col("orbit").alias("block"), "bin")
+            .agg(*partial_moments(), F.count("*").alias("rows"), F.sum("alt_temp").alias("alt_sum"))
+        )
+    ]
+    parents = {"bits": F.col("bits") + _TIER_BITS, "block": F.shiftright("block", _TIER_BITS)}
+    totals = [F.sum(name).alias(name) for name in ("rows", "alt_sum")]
+    while 2 ** (_TIER_BITS * len(tiers)) < (widest or 0):
+        merged = tiers[-1].withColumns(parents).groupBy("leg", "bits", "block", "bin")
+        tiers.append(stage(merged.agg(*merged_moments(), *totals)))
+    blocks = reduce(DataFrame.unionByName, tiers)
+
+    each_tier = F.explode(F.lit([_TIER_BITS * tier for tier in range(len(tiers))]))
+    windows = requests.select(*window_key).distinct().withColumn("bits", each_tier)
+    tiles = _with_tiling_blocks(windows)
     # Both sides grow with the data, and Spark underestimates the size of exploded rows.
     answers = (
-        tiles.join(blocks.hint("merge"), ["leg", "size", "block"])
+        tiles.join(blocks.hint("merge"), ["leg", "bits", "block"])
         .groupBy(*window_key, "bin")
         .agg(*merged_statistics(), (F.sum("alt_sum") / F.sum("rows")).alias("alt_mean"))
     )
@@ -190,20 +193,34 @@ def split_into_runs(samples: DataFrame, gap: int) -> DataFrame:
 
 
 def _with_tiling_blocks(windows: DataFrame) -> DataFrame:
-    """Add each ``block`` of a row's ``size`` that lies inside its window while its parent does not.
+    """Add each ``block`` of ``2 ** bits`` orbits that lies in the window while its parent does not.
 
-    Those blocks form two short runs, before and after the window's whole parent blocks.
+    Those are among the siblings of the first and of the last whole block. A window ends at the
+    ends of the integers, and no step here can overflow.
     """
-    first, end, reach = F.col("first"), F.col("end"), floor_div("width", 2) - 1
-    runs = F.array(
-        F.struct(first.alias("run_start"), F.col("parents_start").alias("run_end")),
-        F.struct(F.col("parents_end").alias("run_start"), end.alias("run_end")),
+    reach, bits, siblings = floor_div("width", 2) - 1, F.col("bits"), 2**_TIER_BITS - 1
+    ends = {
+        "low": F.coalesce(F.try_subtract("centre", reach), F.lit(-(2**63))),
+        "high": F.coalesce(F.try_add("centre", reach), F.lit(2**63 - 1)),
+    }
+    first, last = F.col("first"), F.col("last")
+    near_ends = F.array_union(
+        integers_between(first, F.least(first.bitwiseOR(siblings), last)),
+        integers_between(F.greatest(last.bitwiseAND(~siblings), first), last),
+    )
+    return (
+        windows.withColumns(ends)
+        .withColumns(dict(zip(("first", "last"), _whole_blocks(bits))))
+        .withColumn("block", F.explode(near_ends))
+        .where(~F.shiftright("block", _TIER_BITS).between(*_whole_blocks(bits + _TIER_BITS)))
+        .select(*windows.columns, "block")
     )
+
+
+def _whole_blocks(bits: Column) -> tuple[Column, Column]:
+    """The first and last block of ``2 ** bits`` orbits that lie from ``low`` to ``high``."""
+    low, high, inner = F.col("low"), F.col("high"), single_bit(bits) - 1
     return (
-        windows.withColumn("first", ceil_div(F.col("centre") - reach, F.col("size")))
-        .withColumn("end", floor_div(F.col("centre") + reach + 1, F.col("size")))
-        .withColumn("parents_start", F.least(-floor_to(-first, _FAN_OUT), end))
-        .withColumn("parents_end", F.greatest(floor_to(end, _FAN_OUT), "parents_start"))
-        .select(*windows.columns, F.inline(runs))
-        .withColumn("block", F.explode(integers_between(F.col("run_start"), F.col("run_end") - 1)))
+        F.call_function("shiftright", low, bits) + (low.bitwiseAND(inner) > 0).cast("int"),
+        F.call_function("shiftright", high, bits) - (high.bitwiseAND(inner) < inner).cast("int"),
     )

@@ -93,27 +93,35 @@ class GroupOrder:
     def with_summed_steps(
         self, rows: DataFrame, name: str, value: ColumnOrName, step: Callable[[Column], Column]
     ) -> DataFrame:
-        """Sum ``step(previous)``, given the row before's ``value``, or null in a first row."""
+        """Sum ``step(previous)``, given the last non-null ``value`` before each row, if any."""
         stepped = self._with_previous(rows, value)
         return self.with_running_total(stepped, name, step(F.col("_previous"))).drop("_previous")
 
+    def with_earlier_minimum(self, rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
+        """Add the smallest non-null ``value`` before each row of its group, if any."""
+        within_slice = F.min(value).over(_earlier(self._within_slice()))
+        if self.cuts is None:
+            return rows.withColumn(name, within_slice)
+        inherited = F.min("_summary").over(_earlier(self._across_slices()))
+        carried = self._with_carry(rows, F.min(value), inherited)
+        return carried.select(*rows.columns, F.least(within_slice, "_carry").alias(name))
+
     def _with_previous(self, rows: DataFrame, value: ColumnOrName) -> DataFrame:
         """Add ``_previous``. Rows keep their ``_slice``, so the next window needs no shuffle."""
-        window = self._within_slice()
-        previous = F.lag(value).over(window)
+        previous = F.last(value, ignorenulls=True).over(_earlier(self._within_slice()))
         if self.cuts is None:
             return rows.withColumn("_previous", previous)
-        last_value = F.max_by(value, _sort_key(self.order))
-        carried = self._with_carry(rows, last_value, F.lag("_summary").over(self._across_slices()))
-        previous = F.when(F.row_number().over(window) == 1, F.col("_carry")).otherwise(previous)
-        return carried.withColumn("_previous", previous).drop("_carry")
+        last_value = F.max_by(value, F.when(F.isnotnull(value), _sort_key(self.order)))
+        inherited = F.last("_summary", ignorenulls=True).over(_earlier(self._across_slices()))
+        carried = self._with_carry(rows, last_value, inherited)
+        return carried.withColumn("_previous", F.coalesce(previous, "_carry")).drop("_carry")
 
     def _add_earlier_slices(
         self, rows: DataFrame, name: str, within_slice: Column, slice_total: Column
     ) -> DataFrame:
         if self.cuts is None:
             return rows.withColumn(name, within_slice)
-        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+        earlier = _earlier(self._across_slices())
         carried = self._with_carry(rows, slice_total, F.sum("_summary").over(earlier))
         total = within_slice + F.coalesce("_carry", F.lit(0))
         return carried.select(*rows.columns, total.alias(name)).drop("_slice")
@@ -165,6 +173,10 @@ def with_position(
     return ordering.with_position(rows, name, start).drop("_copy")
 
 
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _sort_key(order: Sequence[ColumnOrName]) -> Column:
     return F.struct(*[as_column(part).alias(f"part_{i}") for i, part in enumerate(order)])
 

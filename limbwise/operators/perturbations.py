@@ -9,11 +9,11 @@ from limbwise.functions.axes import Axis
 from limbwise.functions.numbers import floor_div, snap_to_zero
 from limbwise.functions.physics import gravity_at_height, metres
 from limbwise.operators.binning import binned
-from limbwise.operators.levels import STRETCH_KEY, distinct_samples
+from limbwise.operators.levels import distinct_samples
 from limbwise.operators.selection import has_all
 from limbwise.operators.skew import lookup
 from limbwise.operators.stability import with_mean_buoyancy
-from limbwise.schema import SAMPLE_KEY
+from limbwise.schema import PROFILE_KEY, SAMPLE_KEY
 from limbwise.settings import require_positive
 
 # Local backgrounds are computed in blocks this many windows long, so few rows are needed twice.
@@ -51,9 +51,8 @@ def from_local_background(samples: DataFrame, axis: Axis, width: int) -> DataFra
     require_positive(half_width=width // 2)
     orbit, reach, block_orbits = F.col("orbit"), width // 2 - 1, width * _WINDOWS_PER_BLOCK
     rows = _binned_once(samples, axis)
-    # Keeping the stretch in the key bounds the samples per key in the join back to them.
-    part_key = [*STRETCH_KEY, "bin"]
-    parts = rows.groupBy(*part_key).agg(F.count("*").alias("count"), F.sum("temp").alias("sum"))
+    key = [*PROFILE_KEY, "bin"]
+    per_orbit = rows.groupBy(*key).agg(F.count("*").alias("count"), F.sum("temp").alias("sum"))
 
     blocks_in_reach = F.sequence(
         floor_div(orbit - reach, block_orbits), floor_div(orbit + reach, block_orbits)
@@ -61,11 +60,12 @@ def from_local_background(samples: DataFrame, axis: Axis, width: int) -> DataFra
     nearby = Window.partitionBy("block", "leg", "bin").orderBy(orbit).rangeBetween(-reach, reach)
     count, total = F.sum("count").over(nearby), F.sum("sum").over(nearby)
     backgrounds = (
-        parts.withColumn("block", F.explode(blocks_in_reach))
+        per_orbit.withColumn("block", F.explode(blocks_in_reach))
         .withColumns({"background_count": count, "background_mean": total / count})
         .where(F.col("block") == floor_div(orbit, block_orbits))
+        .select(*key, "background_count", "background_mean")
     )
-    return rows.join(backgrounds.hint("merge"), part_key).select(
+    return lookup(rows, backgrounds, key).select(
         *SAMPLE_KEY, "bin", "background_count", "background_mean", _relative_to("background_mean")
     )
 

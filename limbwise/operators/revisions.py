@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limbwise.operators.selection import has_all, highest_ranking
+from limbwise.operators.skew import lookup
 from limbwise.schema import MEASURES, PROFILE_KEY
 
 DELIVERY_PRECEDENCE = ("revision", "delivery_id")
@@ -15,6 +16,19 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     return highest_ranking(feed.where(has_all(*PROFILE_KEY)), PROFILE_KEY, DELIVERY_PRECEDENCE)
 
 
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """The rows with their profile's highest ``precedence``. Only revised profiles are looked up."""
+    revised = (
+        rows.select(*PROFILE_KEY, "precedence")
+        .distinct()
+        .groupBy(*PROFILE_KEY)
+        .agg(F.max("precedence").alias("_newest"), F.count("*").alias("_versions"))
+        .where(F.col("_versions") > 1)
+    )
+    is_current = F.isnull("_newest") | (F.col("precedence") == F.col("_newest"))
+    return lookup(rows, revised, PROFILE_KEY, "left").where(is_current).select(*rows.columns)
+
+
 def compare_versions(profiles: DataFrame, is_old: Column, is_new: Column) -> DataFrame:
     """How each profile differs between two sets of decoded files. The smallest path counts."""
 

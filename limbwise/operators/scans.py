@@ -22,32 +22,38 @@ def with_scans(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A sample heads the way of the shorter of its two steps, since the longer may be the jump between
     two scans. A scan begins where the heading changes, or after a step against it. A sample with no
-    change in altitude on either side has no heading and is left out.
+    change in altitude on either side has a null heading, and joins the scan before it or the first.
     """
     altitude, heading = F.col("alt_temp"), F.col("heading")
     step_in = F.nullifzero(altitude - F.col("before.alt_temp"))
     step_out = F.nullifzero(F.col("after.alt_temp") - altitude)
     shorter = F.coalesce(F.when(F.abs(step_out) < F.abs(step_in), step_out), step_in, step_out)
-    moving = stage(
+    headed = stage(
         with_neighbours(samples.where(has_all("alt_temp")), ["alt_temp", *columns])
         .withColumn("heading", F.signum(shorter).cast("int"))
         .select(*SAMPLE_KEY, altitude, *columns, heading, (step_in * heading < 0).alias("jumped"))
-    ).where(has_all("heading"))
+    )
 
     def turns(previous: Column) -> Column:
         return F.when((heading != previous) | F.col("jumped"), 1).otherwise(0)
 
-    by_level = GroupOrder.fit(moving, PROFILE_KEY, ["level"])
-    return by_level.with_summed_steps(moving, "scan", "heading", turns).drop("jumped")
+    by_level = GroupOrder.fit(headed, PROFILE_KEY, ["level"])
+    return by_level.with_summed_steps(headed, "scan", "heading", turns).drop("jumped")
 
 
 def list_scans(samples: DataFrame) -> DataFrame:
-    """One row per scan, with its direction, levels and altitude range."""
+    """One row per scan, with its direction, levels and altitude range.
+
+    Every distinct sample with an altitude lies in one scan. A profile that never changes its
+    altitude is one ``flat`` scan.
+    """
+    heading = F.max("heading")
+    direction = F.when(heading > 0, "up").when(heading < 0, "down").otherwise("flat")
     return (
         with_scans(samples, [])
         .groupBy(*SCAN_KEY)
         .agg(
-            F.when(F.max("heading") > 0, "up").otherwise("down").alias("direction"),
+            direction.alias("direction"),
             F.min("level").alias("first_level"),
             F.max("level").alias("last_level"),
             F.count("*").alias("sample_count"),

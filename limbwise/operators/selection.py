@@ -48,6 +48,12 @@ def in_months(months: Sequence[tuple[int, int]]) -> Column:
     return any_of(in_month(year, month) for year, month in months)
 
 
+def within(orbits: tuple[int, int] | None, months: Sequence[tuple[int, int]]) -> Column:
+    """``between_orbits`` and ``in_months`` together, either of which may be left open."""
+    chosen = between_orbits(*orbits) if orbits else F.lit(True)
+    return chosen & in_months(months) if months else chosen
+
+
 def has_all(*columns: str) -> Column:
     """Whether none of the columns is missing."""
     return all_of(map(F.isnotnull, columns))

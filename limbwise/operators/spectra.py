@@ -16,36 +16,49 @@ from limbwise.storage.workspace import stage
 
 _BACKGROUND_DEGREE = 3
 
-# A scan needs this many samples per grid altitude, or interpolation would invent its smoothness.
-_MIN_SAMPLES_PER_NODE = 2 / 3
 
+def scan_spectra(
+    samples: DataFrame, grid: range, latitude: Axis, max_perturbation: float, min_sampling: float
+) -> DataFrame:
+    """Every scan with its mean ``lat``, and either its ``spectrum`` or a ``reason`` to exclude it.
 
-def scan_spectra(samples: DataFrame, grid: range, max_perturbation: float) -> DataFrame:
-    """The ``power`` at each ``harmonic``, and the mean ``lat``, of each scan that covers a grid.
+    The scan is interpolated onto the grid and divided by a cubic background. The spectrum is the
+    one-sided, Hann-tapered power density of what remains, per cycle/km. The reasons are:
 
-    The scan is interpolated onto the grid and divided by a cubic background. The power is the
-    one-sided, Hann-tapered spectral density of what remains, per cycle/km.
-    Scans with a relative perturbation over ``max_perturbation`` hold a spike and are left out.
+    ``no_temperature``  the profile has no positive temperature at an altitude, and so no scan
+    ``too_short``       the scan does not cover the grid
+    ``too_sparse``      it has fewer than ``min_sampling`` samples per grid altitude
+    ``spike``           a relative perturbation exceeds ``max_perturbation``
+    ``no_latitude``     it lies in no band of ``latitude``
     """
     if len(grid) <= 2 * (_BACKGROUND_DEGREE + 1):
         raise ValueError(f"a grid of {len(grid)} altitudes is too short for a spectrum")
     points = stage(with_scans(samples.where(F.col("temp") > 0), ["temp", "lat"]))
-    well_sampled = (
-        points.where(F.col("alt_temp").between(grid[0], grid[-1]))
-        .groupBy(*SCAN_KEY)
-        .agg(F.count("*").alias("samples"), F.avg("lat").alias("lat"))
-        .where(F.col("samples") >= _MIN_SAMPLES_PER_NODE * len(grid))
+    on_grid = F.col("alt_temp").between(grid[0], grid[-1])
+    scans = points.groupBy(*SCAN_KEY).agg(
+        F.count_if(on_grid).alias("samples"), F.avg(F.when(on_grid, F.col("lat"))).alias("lat")
     )
     curves = with_stretch(points).withColumnsRenamed({"alt_temp": "altitude", "temp": "value"})
     spectrum = _spectrum(F.col("nodes.value"), grid, max_perturbation)
-    return (
+    covering = (
         interpolate(curves, SCAN_KEY, grid)
         .groupBy(*SCAN_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("alt", "value"))).alias("nodes"))
         .where(F.size("nodes") == len(grid))
-        .join(well_sampled, list(SCAN_KEY))
-        .select(*SCAN_KEY, "lat", F.posexplode(spectrum).alias("harmonic", "power"))
-        .withColumn("harmonic", F.col("harmonic") + 1)
+        .select(*SCAN_KEY, spectrum.alias("spectrum"), F.lit(True).alias("covers"))
+    )
+    reason = (
+        F.when(F.isnull("scan"), "no_temperature")
+        .when(F.isnull("covers"), "too_short")
+        .when(F.col("samples") < min_sampling * len(grid), "too_sparse")
+        .when(F.isnull("spectrum"), "spike")
+        .when(latitude.index().isNull(), "no_latitude")
+    )
+    return (
+        samples.select(*PROFILE_KEY)
+        .distinct()
+        .join(scans.join(covering, list(SCAN_KEY), "left"), list(PROFILE_KEY), "left")
+        .select(*SCAN_KEY, "lat", "spectrum", reason.alias("reason"))
     )
 
 
@@ -53,7 +66,9 @@ def mean_spectra(spectra: DataFrame, grid: range, latitude: Axis) -> DataFrame:
     """Average spectra by leg and latitude band. Profiles weigh the same, however many scans."""
     wavelength = F.lit(float(len(grid) * grid.step)) / F.col("harmonic")
     return (
-        binned(spectra, lat_bin=latitude)
+        binned(spectra.where(F.isnull("reason")), lat_bin=latitude)
+        .select(*PROFILE_KEY, "lat_bin", F.posexplode("spectrum").alias("harmonic", "power"))
+        .withColumn("harmonic", F.col("harmonic") + 1)
         .groupBy(*PROFILE_KEY, "lat_bin", "harmonic")
         .agg(F.count("*").alias("scans"), F.avg("power").alias("power"))
         .groupBy(

@@ -26,6 +26,7 @@ from limbwise.functions.physics import (
 from limbwise.operators.levels import (
     STRETCH_KEY,
     explode_with_neighbours,
+    neighbour_triples,
     stretch_of,
     with_neighbours,
 )
@@ -46,13 +47,27 @@ def stability_of_profiles(
     profiles: DataFrame, gravity: GravityModel = gravity_at_height, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Stability at each level with an altitude, for profiles held as arrays. Needs no shuffle."""
+    rows = explode_with_neighbours(profiles.select(*keep, _points().alias("points")))
+    return with_buoyancy(_with_gradient(rows), gravity)
 
-    def point(altitude: Column, temperature: Column) -> Column:
-        return F.struct(finite(altitude).alias("alt_temp"), finite(temperature).alias("temp"))
 
-    points = F.filter(F.zip_with("alt_temp", "temp", point), lambda p: p["alt_temp"].isNotNull())
-    rows = explode_with_neighbours(profiles.select(*keep, points.alias("points")))
-    return with_buoyancy(_with_gradient(rows), gravity)
+def with_unstable_levels(profiles: DataFrame) -> DataFrame:
+    """Add ``unstable``, the ``alt_temp`` and ``n2`` of each such level, to profiles of arrays.
+
+    Every row stays one row, so a stream needs no aggregation for it.
+    """
+
+    def judged(triple: Column) -> Column:
+        before, here, after = (
+            Point(metres(triple[place]["alt_temp"]), triple[place]["temp"])
+            for place in ("before", "here", "after")
+        )
+        g, cp = gravity_at_height(here.height), specific_heat(here.value)
+        stability = three_point_slope(before, here, after) + F.try_divide(g, cp)
+        return triple["here"].withField("n2", F.try_divide(stability * g, here.value))
+
+    unstable = F.filter(F.transform(neighbour_triples(), judged), lambda level: level["n2"] < 0)
+    return profiles.withColumn("points", _points()).withColumn("unstable", unstable).drop("points")
 
 
 def with_mean_buoyancy(cells: DataFrame, column_key: Sequence[str], vertical_bin: str) -> DataFrame:
@@ -119,6 +134,13 @@ def find_unstable_layers(samples: DataFrame) -> DataFrame:
     return _join_adjacent(runs).drop("stretch", "level_before", "level_after")
 
 
+def _points() -> Column:
+    def point(altitude: Column, temperature: Column) -> Column:
+        return F.struct(finite(altitude).alias("alt_temp"), finite(temperature).alias("temp"))
+
+    return F.filter(F.zip_with("alt_temp", "temp", point), lambda p: p["alt_temp"].isNotNull())
+
+
 def _with_gradient(rows: DataFrame) -> DataFrame:
     before, here, after = (
         Point(metres(f"{prefix}alt_temp"), F.col(f"{prefix}temp"))

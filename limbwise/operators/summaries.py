@@ -16,45 +16,51 @@ from limbwise.storage.workspace import materialize
 TEMP_STATISTICS = ("temp_count", "temp_mean", "temp_std")
 
 
-def temperature_aggregates() -> list[Column]:
-    """The count, mean and deviation of temperature, and the mean altitude of the grouped rows."""
-    return [*statistics("temp"), F.avg("alt_temp").alias("alt_mean")]
+def temperature_aggregates(value: str = "temp", altitude: str = "alt_temp") -> list[Column]:
+    """The count, mean and deviation of temperature or another value, and the mean altitude."""
+    return [*statistics(value), F.avg(altitude).alias("alt_mean")]
 
 
-def mean_profile(samples: DataFrame, axis: Axis, by: Sequence[str] = ()) -> DataFrame:
+def mean_profile(
+    samples: DataFrame,
+    axis: Axis,
+    by: Sequence[str] = (),
+    value: str = "temp",
+    altitude: str = "alt_temp",
+) -> DataFrame:
     """``temperature_aggregates`` for each occupied ``bin``, separately for each value of ``by``."""
-    summary = binned(samples, bin=axis).groupBy(*by, "bin").agg(*temperature_aggregates())
-    return with_midpoint(summary, axis)
+    groups = binned(samples, bin=axis).groupBy(*by, "bin")
+    return with_midpoint(groups.agg(*temperature_aggregates(value, altitude)), axis)
 
 
-def supported(summary: DataFrame, min_count: int) -> DataFrame:
-    """Keep the bins that hold at least ``min_count`` temperatures."""
-    return summary.where(F.col("temp_count") >= min_count)
+def supported(summary: DataFrame, min_count: int, value: str = "temp") -> DataFrame:
+    """Keep the bins that hold at least ``min_count`` values."""
+    return summary.where(F.col(f"{value}_count") >= min_count)
 
 
-def with_relative_spread(summary: DataFrame) -> DataFrame:
+def with_relative_spread(summary: DataFrame, value: str = "temp") -> DataFrame:
     """Add the deviation as a share of the mean."""
-    return summary.withColumn("relative_spread", F.try_divide("temp_std", "temp_mean"))
+    return summary.withColumn("relative_spread", F.try_divide(f"{value}_std", f"{value}_mean"))
 
 
-def with_error_measures(summary: DataFrame) -> DataFrame:
+def with_error_measures(summary: DataFrame, value: str = "temp") -> DataFrame:
     """Add the relative spread and the standard error of the mean, absolute and relative."""
     return (
-        with_relative_spread(summary)
-        .withColumn("standard_error", F.try_divide("temp_std", F.sqrt("temp_count")))
-        .withColumn("relative_error", F.try_divide("standard_error", "temp_mean"))
+        with_relative_spread(summary, value)
+        .withColumn("standard_error", F.try_divide(f"{value}_std", F.sqrt(f"{value}_count")))
+        .withColumn("relative_error", F.try_divide("standard_error", f"{value}_mean"))
     )
 
 
 def with_empty_bins(
-    summary: DataFrame, axis: Axis, by: Mapping[str, Sequence[str | int]]
+    summary: DataFrame, axis: Axis, by: Mapping[str, Sequence[str | int]], value: str = "temp"
 ) -> DataFrame:
     """Give a mean profile a row for every bin and listed value of ``by``; empty ones count 0."""
     slots = summary.sparkSession.range(axis.bins.count).select(F.col("id").cast("int").alias("bin"))
     for name, values in by.items():
         slots = slots.withColumn(name, F.explode(F.lit(list(values))))
     filled = slots.join(summary.drop("bin_mid"), [*by, "bin"], "left")
-    return with_midpoint(filled.fillna({"temp_count": 0}), axis)
+    return with_midpoint(filled.fillna({f"{value}_count": 0}), axis)
 
 
 def quartile_profile(samples: DataFrame, axis: Axis, by: Sequence[str] = ()) -> DataFrame:
@@ -70,16 +76,17 @@ def quartile_profile(samples: DataFrame, axis: Axis, by: Sequence[str] = ()) ->
 
 
 def stability_summary(
-    stability: DataFrame, axis: Axis, samples: DataFrame | None = None
+    stability: DataFrame, axis: Axis, samples: DataFrame | None = None, value: str = "temp"
 ) -> DataFrame:
-    """Mean, exact median and deviation of temperature, altitude and ``n2`` in each bin.
+    """Mean, exact median and deviation of ``value``, altitude and ``n2`` in each bin.
 
     ``unstable_fraction`` relates the unstable samples to the number of temperatures, including
     those whose ``n2`` is undefined. Passing the ``samples`` that the stability derives from saves
     computing it more than once.
     """
-    quantities = ("temp", "alt", "n2")
-    rows = binned(stability, bin=axis).select("bin", "temp", F.col("alt_temp").alias("alt"), "n2")
+    quantities = (value, "alt", "n2")
+    rows = binned(stability, bin=axis).withColumn("alt", F.col("alt_temp"))
+    rows = rows.select("bin", *dict.fromkeys(("temp", *quantities)))
     unstable_fraction = F.try_divide(F.count_if(is_unstable()), F.count("temp"))
     summary = aggregate_with_quantiles(
         rows,
@@ -92,7 +99,8 @@ def stability_summary(
         sized_by=None if samples is None else binned(samples, bin=axis),
     )
     columns = [f"{name}_{part}" for name in quantities for part in ("mean", "median", "std")]
-    return with_midpoint(summary.select("bin", "temp_count", *columns, "unstable_fraction"), axis)
+    summary = summary.select("bin", f"{value}_count", *columns, "unstable_fraction")
+    return with_midpoint(summary, axis)
 
 
 def side_by_side(

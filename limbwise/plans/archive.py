@@ -21,17 +21,16 @@ from limbwise.sources.archive import (
 from limbwise.sources.exchange_csv import to_exchange
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import OK, Decoder
-from limbwise.sources.tables import read_profile_files
-from limbwise.storage.table import Table, publish
+from limbwise.sources.tables import read_file_sizes, read_profile_files
+from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import output_path
 from limbwise.stores.consolidated_archive import ConsolidatedArchive
 
 
 def release_listing(spark: SparkSession, source: str) -> DataFrame:
     """Catalogue every file's release, orbit, leg and size, without decoding any."""
-    named = read_profile_files(spark, source).withColumns(release_of_path() | profile_of_path())
-    size = F.length("content").cast("long").alias("size_bytes")
-    return named.select("path", "version", "revision", *PROFILE_KEY, size)
+    named = read_file_sizes(spark, source).withColumns(release_of_path() | profile_of_path())
+    return named.select("path", "version", "revision", *PROFILE_KEY, "size_bytes")
 
 
 def release_audit(
@@ -79,7 +78,7 @@ def decode_profiles(
     """Decode every sound file into one row of arrays. Writes ``profiles`` and ``quarantine``."""
     root = output_path(spark, output)
     decoded = decode_files(read_profile_files(spark, source), decoder)
-    with screened(decoded, Table(spark, f"{root}/quarantine")) as profiles:
+    with screened(decoded, f"{root}/quarantine") as profiles:
         return publish(profiles.select("path", *PROFILE_KEY, *MEASURES), f"{root}/profiles")
 
 
@@ -132,8 +131,7 @@ def consolidate(
     """
     root = output_path(files.sparkSession, output)
     decoded = decode_files(files.where(release.holds_file()).select("path", "content"), decoder)
-    quarantine = Table(files.sparkSession, f"{root}/quarantine")
-    with screened(decoded, quarantine, strict=strict) as profiles:
+    with screened(decoded, f"{root}/quarantine", strict=strict) as profiles:
         # Sorting whole profiles gives the same order as sorting their samples, for far less.
         samples = flatten(profiles.orderBy(*PROFILE_KEY, "path"))
         if file_format == "csv":

@@ -9,7 +9,7 @@ from limbwise.operators.climatology import (
     departures_from_climatology,
 )
 from limbwise.sources.tables import read_geometry, read_samples
-from limbwise.storage.table import publish
+from limbwise.storage.outputs import publish
 
 
 def seasonal_climatology(

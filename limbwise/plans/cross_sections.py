@@ -16,7 +16,7 @@ from limbwise.operators.grids import (
 from limbwise.operators.sketches import profiles_per_cell
 from limbwise.sources.exchange_csv import screened_lines
 from limbwise.sources.tables import read_geometry, read_sample_lines, read_samples
-from limbwise.storage.table import Table, publish
+from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import output_path
 
 
@@ -67,8 +67,7 @@ def cross_section_from_csv(
     if layout.x in SOLAR_COLUMNS:
         raise ValueError(f"CSV exports hold no solar geometry, so {layout.x!r} cannot be an axis")
     root = output_path(spark, output)
-    quarantine = Table(spark, f"{root}/quarantine")
-    with screened_lines(read_sample_lines(spark, source), quarantine) as samples:
+    with screened_lines(read_sample_lines(spark, source), f"{root}/quarantine") as samples:
         return publish(grid(*layout.fit(samples)), f"{root}/grid")
 
 
@@ -79,22 +78,28 @@ def cross_section_all_axes(
     x_bins: int = 10,
     altitude_step: float = 5,
     pressure_bins: int = 5,
+    altitude_range: tuple[float, float] | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Write longitude, latitude and local time against altitude and pressure, a folder each."""
     samples = read_samples(spark, source)
     x_axes = [horizontal_axis(name, x_bins) for name in PLACE_COLUMNS]
-    y_axes = vertical_axes(samples, VERTICAL_COLUMNS, altitude_step, pressure_bins)
+    y_axes = vertical_axes(samples, VERTICAL_COLUMNS, altitude_step, pressure_bins, altitude_range)
     return publish(grids(samples, x_axes, y_axes), output, partition_by=["x_axis", "y_axis"])
 
 
 def cross_section_solar_axes(
-    spark: SparkSession, source: str, *, x_bins: int = 10, altitude_step: float = 5
+    spark: SparkSession,
+    source: str,
+    *,
+    x_bins: int = 10,
+    altitude_step: float = 5,
+    altitude_range: tuple[float, float] | None = None,
 ) -> DataFrame:
     """Cross-sections of altitude against season and against solar zenith angle."""
     samples = read_samples(spark, source)
     x_axes = [horizontal_axis(name, x_bins) for name in SOLAR_COLUMNS]
-    y_axes = vertical_axes(samples, ["alt_temp"], altitude_step)
+    y_axes = vertical_axes(samples, ["alt_temp"], altitude_step, altitude_range=altitude_range)
     located = with_geometry(samples, read_geometry(spark, source))
     return grids(located, x_axes, y_axes).drop("y_axis")
 

@@ -16,7 +16,7 @@ from limbwise.sources.exchange_csv import (
     with_levels,
 )
 from limbwise.sources.tables import read_profile_feed, read_sample_lines, read_samples
-from limbwise.storage.table import Table, publish
+from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import output_path
 
 
@@ -34,8 +34,7 @@ def export_samples_csv(spark: SparkSession, source: str, *, output: str | None =
 def load_samples_csv(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Load CSV exports into a typed table with levels. Writes ``samples`` and ``quarantine``."""
     root = output_path(spark, output)
-    quarantine = Table(spark, f"{root}/quarantine")
-    with screened_lines(read_sample_lines(spark, source), quarantine) as rows:
+    with screened_lines(read_sample_lines(spark, source), f"{root}/quarantine") as rows:
         return publish(with_levels(rows), f"{root}/samples")
 
 

@@ -15,7 +15,7 @@ from limbwise.operators.selection import between_orbits, has_all, on_leg, projec
 from limbwise.operators.skew import lookup
 from limbwise.schema import INBOUND, MEASURES, OUTBOUND, PROFILE_KEY, SAMPLE_KEY
 from limbwise.sources.tables import read_samples
-from limbwise.storage.table import publish
+from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import output_path, stage
 
 ANALYSIS_COLUMNS = {
@@ -108,11 +108,17 @@ def fixed_bin_labels(
 
 
 def data_bin_labels(
-    spark: SparkSession, source: str, *, altitude_step: float = 5, pressure_bins: int = 5
+    spark: SparkSession,
+    source: str,
+    *,
+    altitude_step: float = 5,
+    pressure_bins: int = 5,
+    altitude_range: tuple[float, float] | None = None,
 ) -> DataFrame:
     """Label each distinct sample with bins laid out between the table's own extremes."""
     samples = read_samples(spark, source)
     altitudes, pressures = measure_extents(samples, VERTICAL_COLUMNS)
+    altitudes = altitudes.unless_given(altitude_range)
     altitude = altitudes.stepped_axis(altitude_step)
     pressure = pressures.geometric_axis(pressure_bins)
     labels = {

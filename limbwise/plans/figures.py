@@ -17,7 +17,7 @@ from limbwise.operators.reshape import (
     to_mesh,
     to_series,
 )
-from limbwise.operators.selection import has_all, in_months, on_leg, with_month
+from limbwise.operators.selection import has_all, in_months, on_leg, with_month, within
 from limbwise.operators.summaries import TEMP_STATISTICS
 from limbwise.plans.cross_sections import read_gridded
 from limbwise.schema import INBOUND, SAMPLE_KEY, TEMPERATURE_MEASURES
@@ -25,7 +25,7 @@ from limbwise.sources.archive import Release, decode_files, screened
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import Decoder
 from limbwise.sources.tables import read_profile_files, read_samples
-from limbwise.storage.table import Table, gathered, publish
+from limbwise.storage.outputs import gathered, publish
 from limbwise.storage.workspace import output_path
 
 
@@ -65,17 +65,30 @@ def strided_columns(
 
 
 def profile_series(
-    spark: SparkSession, source: str, *, segment_points: int = SEGMENT_POINTS
+    spark: SparkSession,
+    source: str,
+    *,
+    segment_points: int = SEGMENT_POINTS,
+    orbits: tuple[int, int] | None = None,
+    months: Sequence[tuple[int, int]] = (),
 ) -> DataFrame:
     """Each profile's altitudes, temperatures and pressures as arrays, from the bottom up."""
     arrays = {"alts": "alt_temp", "temps": "temp", "pressures": "pressure"}
-    return to_series(read_samples(spark, source), arrays, segment_points)
+    samples = read_samples(spark, source, where=within(orbits, months))
+    return to_series(samples, arrays, segment_points)
 
 
-def ground_tracks(spark: SparkSession, source: str, *, leg: str = INBOUND) -> DataFrame:
+def ground_tracks(
+    spark: SparkSession,
+    source: str,
+    *,
+    leg: str = INBOUND,
+    orbits: tuple[int, int] | None = None,
+    months: Sequence[tuple[int, int]] = (),
+) -> DataFrame:
     """The path of each orbit in latitude and longitude, from the bottom up."""
-    located = read_samples(spark, source, where=on_leg(leg)).where(has_all("lat", "lon"))
-    points = in_altitude_order(located, ["lat", "lon"])
+    chosen = read_samples(spark, source, where=on_leg(leg) & within(orbits, months))
+    points = in_altitude_order(chosen.where(has_all("lat", "lon")), ["lat", "lon"])
     return points.select("orbit", "point", "level", "alt_temp", "lat", "lon")
 
 
@@ -108,11 +121,11 @@ def monthly_survey(
 
     files = read_profile_files(spark, source).where(release.holds_file())
     decoded = decode_files(files, decoder, TEMPERATURE_MEASURES)
-    with screened(decoded, Table(spark, f"{root}/quarantine")) as profiles:
+    with screened(decoded, f"{root}/quarantine") as profiles:
         samples = with_month(flatten(profiles))
         for name, columns in figures.items():
             points = samples.select(*panel, "orbit", "path", "level", *columns)
-            Table(spark, f"{root}/{name}", partition_by=panel).replace(gathered(points, *panel))
+            publish(gathered(points, *panel), f"{root}/{name}", partition_by=panel)
         overview = samples.groupBy(*panel, "orbit").agg(
             F.count("*").alias("sample_count"),
             *[

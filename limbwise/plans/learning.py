@@ -14,7 +14,7 @@ from limbwise.operators.selection import has_all
 from limbwise.operators.stability import is_unstable, stability_of_samples
 from limbwise.schema import SAMPLE_KEY
 from limbwise.sources.tables import read_geometry, read_samples
-from limbwise.storage.table import publish
+from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import output_path, stage
 
 _LOG = logging.getLogger(__name__)

@@ -1,10 +1,11 @@
 """Jobs that fill the long-lived tables of ``limbwise.stores`` from the input tables.
 
-Batches are named by their number, so running a job again on the same ``output`` resumes it. To
-merge further data into an existing table, use its store directly and name the batches yourself.
+Batches are named by a digest of their input. Running a job again on the same ``output`` therefore
+resumes it if the rows are the same, and merges them as further data if they are not.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from limbwise.functions.axes import ALTITUDE_2KM, Axis
 from limbwise.operators.levels import distinct_samples
@@ -22,10 +23,11 @@ def upsert_profile_revisions(
 ) -> DataFrame:
     """Store the samples, then merge the feed into them, replacing each profile whole."""
     store = RevisedSamples(spark, output_path(spark, output))
-    store.initialise(distinct_samples(read_samples(spark, source), MEASURES))
-    feed = read_profile_feed(spark, source)
+    samples, feed = read_samples(spark, source), read_profile_feed(spark, source)
+    store.initialise(distinct_samples(samples, MEASURES), batch=f"samples-{_digest(samples)}")
+    name = _digest(feed)
     for number, deliveries in enumerate(split_into_periods(feed, "delivered_at", batches), 1):
-        store.merge(deliveries, batch=f"{number}-of-{batches}")
+        store.merge(deliveries, batch=f"{name}-{number}-of-{batches}")
     return store.read()
 
 
@@ -47,9 +49,20 @@ def incremental_bin_summaries(
     axis: Axis = ALTITUDE_2KM,
     output: str | None = None,
 ) -> DataFrame:
-    """Build the stored mean profile of each leg and block of orbits, a batch at a time."""
+    """Build the stored mean profile of each leg and block of orbits, a batch at a time.
+
+    Repeated samples all count, so give a later run only the samples that are new, and resume a
+    stopped run with the same number of ``batches``.
+    """
     store = BlockSummaries(spark, output_path(spark, output), axis, block_orbits)
     samples = read_samples(spark, source)
+    name = _digest(samples)
     for number, batch in enumerate(split_into_batches(samples, SAMPLE_KEY, batches), 1):
-        store.add(batch, f"{number}-of-{batches}")
+        store.add(batch, f"{name}-{number}-of-{batches}")
     return store.read()
+
+
+def _digest(rows: DataFrame) -> str:
+    """A name for a table's content, whatever the order and location of its rows."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"

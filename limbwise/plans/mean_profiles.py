@@ -22,16 +22,24 @@ from limbwise.operators.summaries import (
 )
 from limbwise.schema import INBOUND, LEGS, OUTBOUND
 from limbwise.sources.tables import read_samples
-from limbwise.storage.table import publish
+from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import materialize
 
 
 def complete_binned_profile(
-    spark: SparkSession, source: str, *, axis: Axis = ALTITUDE_1KM
+    spark: SparkSession,
+    source: str,
+    *,
+    axis: Axis = ALTITUDE_1KM,
+    value: str = "temp",
+    altitude: str = "alt_temp",
 ) -> DataFrame:
-    """Each leg's mean profile with its spread and standard error, including the empty bins."""
-    profile = mean_profile(read_samples(spark, source), axis, by=["leg"])
-    return with_error_measures(with_empty_bins(profile, axis, by={"leg": LEGS}))
+    """Each leg's mean profile with its spread and standard error, including the empty bins.
+
+    For density, pass it as ``value``, with ``alt_den`` as ``altitude`` and as the axis's column.
+    """
+    profile = mean_profile(read_samples(spark, source), axis, ["leg"], value, altitude)
+    return with_error_measures(with_empty_bins(profile, axis, {"leg": LEGS}, value), value)
 
 
 def leg_comparison(spark: SparkSession, source: str, *, axis: Axis = ALTITUDE_2KM) -> DataFrame:

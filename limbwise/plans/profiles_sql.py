@@ -59,18 +59,19 @@ WITH stepped AS (
         sign(if(step_in IS NULL OR abs(step_out) < abs(step_in), step_out, step_in)) AS heading
     FROM stepped
 ), turning AS (
-    SELECT *, heading <> lag(heading) OVER (PARTITION BY orbit, leg ORDER BY level)
+    SELECT *, heading <> lag(heading IGNORE NULLS) OVER (PARTITION BY orbit, leg ORDER BY level)
         OR sign(step_in) = -heading AS turns
-    FROM moving WHERE heading IS NOT NULL
+    FROM moving
 )
-SELECT orbit, leg, scan, CASE heading WHEN 1 THEN 'up' ELSE 'down' END AS direction,
+SELECT orbit, leg, scan,
+    CASE max(heading) WHEN 1 THEN 'up' WHEN -1 THEN 'down' ELSE 'flat' END AS direction,
     min(level) AS first_level, max(level) AS last_level, count(*) AS sample_count,
     min(alt_temp) AS alt_min, max(alt_temp) AS alt_max
 FROM (
     SELECT *, count(*) FILTER (turns) OVER (PARTITION BY orbit, leg ORDER BY level) AS scan
     FROM turning
 )
-GROUP BY orbit, leg, scan, heading
+GROUP BY orbit, leg, scan
 """
 
 COLDEST_LEVELS = f"""

@@ -4,12 +4,15 @@ Averaging the samples' buoyancy frequencies, as here, is not the same as taking
 frequency of averages, as the cross-sections do.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limbwise.functions.axes import ALTITUDE_1KM, Axis, altitude_axis
 from limbwise.functions.numbers import array_mean
 from limbwise.functions.physics import N2_DISPLAY_SCALE, GravityModel, constant_gravity
+from limbwise.operators.selection import within
 from limbwise.operators.stability import (
     find_unstable_layers,
     stability_of_profiles,
@@ -17,7 +20,8 @@ from limbwise.operators.stability import (
     with_buoyancy,
 )
 from limbwise.operators.summaries import stability_summary, supported, with_error_measures
-from limbwise.schema import OUTBOUND, PROFILE_KEY, SAMPLE_KEY
+from limbwise.schema import OUTBOUND, PROFILE_KEY, SAMPLE_KEY, TEMPERATURE_MEASURES
+from limbwise.settings import require_choice
 from limbwise.sources.archive import (
     Release,
     decode_files,
@@ -29,7 +33,7 @@ from limbwise.sources.archive import (
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import Decoder
 from limbwise.sources.tables import read_profile_files, read_samples
-from limbwise.storage.table import Table, publish
+from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import output_path
 
 _BELOW_180_KM = altitude_axis(80, 181, 1)
@@ -54,16 +58,21 @@ def bin_summary(
     source: str,
     *,
     axis: Axis = ALTITUDE_1KM,
+    value: str = "temp",
+    orbits: tuple[int, int] | None = None,
+    months: Sequence[tuple[int, int]] = (),
     gravity: GravityModel = constant_gravity,
     output: str | None = None,
 ) -> DataFrame:
     """Write a CSV of temperature, altitude and stability per bin, with exact medians.
 
-    The axis may lie over any measure.
+    The axis may lie over any measure, and ``value`` summarises another measure of the temperature
+    levels in place of temperature. ``orbits`` and ``months`` choose a subset of the samples.
     """
-    samples = read_samples(spark, source)
-    stability = stability_of_samples(samples, gravity, keep=[axis.column])
-    summary = supported(stability_summary(stability, axis, samples), min_count=1)
+    require_choice("value", value, TEMPERATURE_MEASURES)
+    samples = read_samples(spark, source, where=within(orbits, months))
+    stability = stability_of_samples(samples, gravity, keep=[axis.column, value])
+    summary = supported(stability_summary(stability, axis, samples, value), 1, value)
     return publish(summary, output, file_format="csv")
 
 
@@ -94,9 +103,9 @@ def stability_report(
         files = first_files(files, file_limit)
 
     decoded = decode_files(files, decoder, ["alt_temp", "temp", "lat", "lst"])
-    with screened(decoded, Table(spark, f"{root}/quarantine")) as profiles:
+    with screened(decoded, f"{root}/quarantine") as profiles:
         means = [array_mean(name).alias(f"{name}_mean") for name in ("lat", "lst")]
-        Table(spark, f"{root}/locations").replace(profiles.select("path", *PROFILE_KEY, *means))
+        publish(profiles.select("path", *PROFILE_KEY, *means), f"{root}/locations")
         summary = stability_summary(stability_of_profiles(profiles, gravity), axis)
         report = with_error_measures(supported(summary, min_count))
         return publish(report, f"{root}/report", file_format="csv")

@@ -1,5 +1,8 @@
 """Waves: perturbations about the mean temperature, their energy, spectra and tides."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,18 +15,30 @@ from limbwise.operators.perturbations import (
     largest_per_bin,
     with_wave_energy,
 )
-from limbwise.operators.selection import has_all
+from limbwise.operators.selection import has_all, within
 from limbwise.operators.spectra import mean_spectra, scan_spectra
 from limbwise.operators.summaries import mean_profile, supported
 from limbwise.schema import SAMPLE_KEY
 from limbwise.sources.tables import read_samples
+from limbwise.storage.outputs import publish
+from limbwise.storage.workspace import stage
+
+_LOG = logging.getLogger(__name__)
 
 
 def relative_perturbation(
-    spark: SparkSession, source: str, *, axis: Axis = WAVE_ALTITUDE
+    spark: SparkSession,
+    source: str,
+    *,
+    axis: Axis = WAVE_ALTITUDE,
+    orbits: tuple[int, int] | None = None,
+    months: Sequence[tuple[int, int]] = (),
 ) -> DataFrame:
-    """Each sample's relative departure from the mission's mean temperature at its altitude."""
-    return from_bin_mean(read_samples(spark, source), axis)
+    """Each sample's relative departure from the mean temperature at its altitude.
+
+    With ``orbits`` or ``months``, both the samples and the means are those of that subset.
+    """
+    return from_bin_mean(read_samples(spark, source, where=within(orbits, months)), axis)
 
 
 def extreme_perturbations(
@@ -63,14 +78,21 @@ def vertical_wave_spectra(
     grid: range = range(120, 180, 2),
     lat_bins: int = 6,
     max_perturbation: float = 0.5,
+    min_sampling: float = 2 / 3,
+    output: str | None = None,
 ) -> DataFrame:
     """Mean vertical wavenumber spectra of relative perturbations, by leg and latitude band.
 
     Each scan that covers the ``grid`` of altitudes, in km, gives one spectrum. Wavenumbers are in
     cycles per km, and a spectrum's integral over them is the variance of the perturbation.
+    Every excluded scan is written to ``output`` with its reason, and their counts are logged.
     """
-    spectra = scan_spectra(read_samples(spark, source), grid, max_perturbation)
-    return mean_spectra(spectra, grid, horizontal_axis("lat", lat_bins))
+    samples, latitude = read_samples(spark, source), horizontal_axis("lat", lat_bins)
+    spectra = stage(scan_spectra(samples, grid, latitude, max_perturbation, min_sampling))
+    excluded = publish(spectra.where(has_all("reason")).drop("spectrum"), output)
+    if counts := dict(excluded.groupBy("reason").count().collect()):
+        _LOG.warning("scans without a spectrum, by reason: %s", counts)
+    return mean_spectra(spectra, grid, latitude)
 
 
 def longitude_wave_fit(

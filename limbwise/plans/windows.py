@@ -10,7 +10,6 @@ from limbwise.operators.binning import with_midpoint
 from limbwise.operators.orbit_windows import (
     answer_requests,
     moments_per_orbit,
-    observed_anchors,
     sliding_buoyancy,
     sliding_profiles,
     split_into_runs,
@@ -75,12 +74,12 @@ def sliding_window_profiles(
 ) -> DataFrame:
     """A leg's mean profile in the window that starts at each observed orbit, or the first few."""
     samples = read_samples(spark, source, where=on_leg(leg))
-    anchors = observed_anchors(samples)
+    wanted = F.lit(True)
     if first_anchors is not None:
         last = smallest_orbits(samples, first_anchors).agg(F.max("orbit")).first()[0] or 0
-        anchors = anchors.where(F.col("anchor") <= last)
+        wanted = F.col("anchor") <= last
         samples = samples.where(F.col("orbit") < last + width)
-    profiles = sliding_profiles(moments_per_orbit(samples, axis), anchors, width)
+    profiles = sliding_profiles(moments_per_orbit(samples, axis), width).where(wanted)
     return with_midpoint(supported(profiles, min_count).drop("leg"), axis)
 
 

@@ -29,6 +29,9 @@ MAX_BROADCAST_ROWS = Limit("spark.limbwise.maxBroadcastRows", 1_000_000)
 # Long profiles are processed in stretches of this many consecutive level numbers.
 STRETCH_LEVELS = Limit("spark.limbwise.stretchLevels", 4096)
 
+# The merge stores and streams keep this many consecutive orbit numbers in one bucket of files.
+BUCKET_ORBITS = Limit("spark.limbwise.bucketOrbits", 1000)
+
 
 def require_positive(**settings: float) -> None:
     """Raise ``ValueError`` for the first setting that is not above zero."""

@@ -23,8 +23,9 @@ from limbwise.schema import MEASURES, schema_of
 from limbwise.settings import require_positive
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import BAD_NAME, OK, Decoder, decode_content
-from limbwise.storage.table import Table
-from limbwise.storage.workspace import cached
+from limbwise.storage.folder import listed_files
+from limbwise.storage.outputs import publish
+from limbwise.storage.workspace import cached, stage
 
 _LOG = logging.getLogger(__name__)
 
@@ -53,20 +54,29 @@ class Release:
     def holds_file(self) -> Column:
         """Whether a file lies directly in a folder of this release."""
         version, revision = release_of_path().values()
-        return (version == self.version) & (revision == self.revision)
+        # Unlike the pattern, this plain condition can be pushed into a Parquet scan.
+        named = F.col("path").contains(f"_v{self.version:02d}r{self.revision:02d}/")
+        return named & (version == self.version) & (revision == self.revision)
 
 
-def scan_folder(spark: SparkSession, root: str, *, streaming: bool = False) -> DataFrame:
-    """All files below a folder as a table or a stream of files. Spark leaves out empty files.
+def scan_folder(spark: SparkSession, root: str) -> DataFrame:
+    """All files below a folder as a table of files. Empty ones have no ``modified_at``.
 
     Filters on ``path`` apply to the listing, so other files are never opened.
     """
-    reader = spark.readStream if streaming else spark.read
-    files = reader.load(root, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    # Only this form of the path can prune the listing. It is percent-encoded, but for plus signs.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    modified_at = micros_to_datetime(F.unix_micros("modificationTime"))
-    return files.select(path.alias("path"), modified_at.alias("modified_at"), "content")
+    return _all_files(spark, root).drop("length")
+
+
+def list_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path`` and ``size_bytes`` of all files below a folder, without opening any."""
+    return _all_files(spark, root).select("path", F.col("length").alias("size_bytes"))
+
+
+def watch_folder(spark: SparkSession, root: str, *, files_per_batch: int = 100_000) -> DataFrame:
+    """The files below a folder as a stream of files. Spark's streams pass over empty ones."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    files = spark.readStream.load(root, "binaryFile", _BINARY_FILE_SCHEMA, **options)
+    return _described(files).drop("length")
 
 
 def release_of_path() -> dict[str, Column]:
@@ -124,21 +134,41 @@ def rejected_files(decoded: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def screened(decoded: DataFrame, quarantine: Table, *, strict: bool = False) -> Iterator[DataFrame]:
-    """Record the bad files in a quarantine table and yield the sound ones, decoding only once.
+def screened(decoded: DataFrame, quarantine: str, *, strict: bool = False) -> Iterator[DataFrame]:
+    """Record the bad files in a quarantine folder and yield the sound ones, decoding only once.
 
     In strict mode any bad file raises ``BadFilesError`` before the block runs.
     """
     with cached(decoded):
-        rejected = quarantine.replace(rejected_files(decoded)).read()
-        if count := rejected.count():
-            message = f"{count} files cannot be ingested; see {quarantine.folders()[0]}"
+        if count := publish(rejected_files(decoded), quarantine).count():
+            message = f"{count} files cannot be ingested; see {quarantine}"
             if strict:
                 raise BadFilesError(message)
             _LOG.warning(message)
         yield sound_profiles(decoded)
 
 
+def _described(files: DataFrame) -> DataFrame:
+    """Only the path in a scan's metadata can prune its listing."""
+    modified_at = micros_to_datetime(F.unix_micros("modificationTime")).alias("modified_at")
+    return files.select(_as_path("_metadata.file_path"), modified_at, "content", "length")
+
+
+def _all_files(spark: SparkSession, root: str) -> DataFrame:
+    """Spark lists empty files but does not scan them, so they are the difference of the two."""
+    scan = spark.read.load(root, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    filled = _described(scan)
+    empty = stage(listed_files(scan)).select(_as_path("url")).join(filled, "path", "left_anti")
+    empty = empty.withColumns({"content": F.lit(b""), "length": F.lit(0)})
+    return filled.unionByName(empty, allowMissingColumns=True)
+
+
+def _as_path(url: str) -> Column:
+    """A URL is percent-encoded but for plus signs, and may spell an absent host with slashes."""
+    plain = F.regexp_replace(url, r"\A([^:/]+):///", "$1:/")
+    return F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B"))).alias("path")
+
+
 def _base_name() -> Column:
     return F.substring_index("path", "/", -1)
 

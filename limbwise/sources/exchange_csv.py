@@ -19,7 +19,7 @@ from limbwise.operators.ordering import with_position
 from limbwise.operators.selection import clean_measures
 from limbwise.operators.skew import lookup
 from limbwise.schema import MEASURES, PROFILE_KEY, SAMPLE_KEY, schema_of
-from limbwise.storage.table import Table
+from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import cached, stage
 
 _LOG = logging.getLogger(__name__)
@@ -48,13 +48,13 @@ def to_exchange(samples: DataFrame) -> DataFrame:
     )
 
 
-def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``file_name``, ``line_no`` and ``line``. Large files are read in parallel."""
     block = ["file_name", "block_start"]
     # Row ids are consecutive within one block of a file, so they give line numbers without a sort.
     # They are stored because a second scan might split the files differently.
     lines = stage(
-        spark.read.text(paths).select(
+        spark.read.text(path).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
@@ -98,11 +98,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def screened_lines(lines: DataFrame, quarantine: Table) -> Iterator[DataFrame]:
-    """Record the refused lines in a quarantine table and yield the samples, parsing only once."""
+def screened_lines(lines: DataFrame, quarantine: str) -> Iterator[DataFrame]:
+    """Record the refused lines in a quarantine folder and yield the samples, parsing once."""
     with cached(parse_lines(lines)) as parsed:
-        if count := quarantine.replace(rejected_lines(parsed)).read().count():
-            _LOG.warning("%d lines were rejected; see %s", count, quarantine.folders()[0])
+        if count := publish(rejected_lines(parsed), quarantine).count():
+            _LOG.warning("%d lines were rejected; see %s", count, quarantine)
         yield data_rows(parsed)
 
 

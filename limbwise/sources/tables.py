@@ -1,18 +1,24 @@
 """Finding a job's input.
 
 A ``source`` is a folder that holds the input tables as ``<name>.parquet``. It may instead point
-straight at one input: a sample table that a job wrote, a tree of profile files, or CSV files.
+straight at one input: samples as Parquet, as exchange CSV or in a store, or a tree of files.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from limbwise import schema
+from limbwise.operators.revisions import newest_versions
 from limbwise.operators.selection import clean_measures, has_all
-from limbwise.sources.archive import scan_folder
-from limbwise.sources.exchange_csv import scan_lines
+from limbwise.sources.archive import list_folder, scan_folder
+from limbwise.sources.exchange_csv import scan_lines, screened_lines, with_levels
 from limbwise.storage.folder import Folder
 from limbwise.storage.table import Table
+from limbwise.storage.workspace import scratch_path, stage
+
+# The columns by which Parquet files are recognised as a table.
+_KEYS = {"samples": schema.SAMPLE_KEY, "profile_feed": ["delivery_id"], "profile_files": ["path"]}
 
 
 def read_samples(spark: SparkSession, source: str, *, where: Column | None = None) -> DataFrame:
@@ -20,14 +26,32 @@ def read_samples(spark: SparkSession, source: str, *, where: Column | None = Non
 
     ``where`` sees the stored values, which lets the scan skip files on conditions over measures.
     """
-    if _holds(spark, source, "samples"):
-        samples = _read(spark, source, "samples", schema.SAMPLES)
+    if path := parquet_path(spark, source, "samples"):
+        samples = spark.read.schema(schema.SAMPLES).parquet(path)
+    elif Table(spark, source).commit_count():
+        samples = Table(spark, source).read()
+        if "precedence" in samples.columns:
+            # An emptied profile is marked by a row without a level.
+            samples = newest_versions(samples).where(has_all("level"))
     else:
-        # Tables that replace whole profiles mark an emptied one by a row without a level.
-        samples = Table(spark, source).read().where(has_all("level")).select(schema.SAMPLES.names)
+        with screened_lines(scan_lines(spark, source), scratch_path(spark)) as rows:
+            samples = stage(with_levels(rows))
     if where is not None:
         samples = samples.where(where)
-    return clean_measures(samples)
+    return clean_measures(samples.select(schema.SAMPLES.names))
+
+
+def parquet_path(spark: SparkSession, source: str, table: str) -> str | None:
+    """Where a source has a table as a plain Parquet file or folder, if it does."""
+    if _holds(spark, source, table):
+        return f"{source}/{table}.parquet"
+    if Table(spark, source).commit_count():
+        return None
+    if not Folder(spark, source).first_file().endswith(".parquet"):
+        return None
+    if missing := set(_KEYS[table]) - set(spark.read.parquet(source).columns):
+        raise FileNotFoundError(f"{source} has no {table}.parquet, and lacks {sorted(missing)}")
+    return source
 
 
 def read_profile_files(spark: SparkSession, source: str) -> DataFrame:
@@ -37,12 +61,20 @@ def read_profile_files(spark: SparkSession, source: str) -> DataFrame:
     return scan_folder(spark, source)
 
 
+def read_file_sizes(spark: SparkSession, source: str) -> DataFrame:
+    """The ``path`` and ``size_bytes`` of each file of the archive."""
+    if _holds(spark, source, "profile_files"):
+        files = _read(spark, source, "profile_files", schema.PROFILE_FILES)
+        return files.select("path", F.length("content").cast("long").alias("size_bytes"))
+    return list_folder(spark, source)
+
+
 def read_sample_lines(spark: SparkSession, source: str) -> DataFrame:
     """CSV exports, one row per line of text."""
     if _holds(spark, source, "sample_lines"):
         lines = _read(spark, source, "sample_lines", schema.SAMPLE_LINES)
         return _on_all_cores(lines, "file_name", "line_no")
-    return scan_lines(spark, Table(spark, source).folders() or source)
+    return scan_lines(spark, source)
 
 
 def read_profile_feed(spark: SparkSession, source: str) -> DataFrame:

@@ -1,102 +1,75 @@
-"""Tables that absorb batches of changes by rewriting only the buckets that a batch touches."""
+"""Tables in which a batch costs what it changes: it is appended, and settled when read.
+
+Once a bucket has gathered several appends, its settled rows are written in their place, so that
+reading stays cheap. Buckets that no batch touches are never rewritten.
+"""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limbwise.functions.numbers import ColumnOrName, floor_div
+from limbwise.functions.numbers import floor_div
+from limbwise.settings import BUCKET_ORBITS
 from limbwise.storage.commit_log import Partition
-from limbwise.storage.table import Table, gathered
-from limbwise.storage.workspace import cached
+from limbwise.storage.outputs import gathered
+from limbwise.storage.table import Table
 
 _BUCKET_COUNT = 4096
-_ORBITS_PER_BUCKET = 10_000
 _DAYS_PER_BUCKET = 256
-_BATCHES_PER_FOLD = 8
+
+Settle = Callable[[DataFrame], DataFrame]
+
+
+class Buckets(NamedTuple):
+    """A partition column with a bounded number of values. Its name records their width."""
+
+    name: str
+    number: Column
+
+
+def orbit_buckets(spark: SparkSession, orbit: str = "orbit") -> Buckets:
+    """Buckets of neighbouring orbits, so that a batch of recent orbits touches few."""
+    width = BUCKET_ORBITS.get(spark)
+    return Buckets(f"orbits_by_{width}", F.pmod(floor_div(orbit, width), _BUCKET_COUNT))
 
 
-def orbit_bucket(orbit: ColumnOrName = "orbit") -> Column:
-    """A bucket that neighbouring orbits share, so that a batch of recent orbits touches few."""
-    return F.pmod(floor_div(orbit, _ORBITS_PER_BUCKET), _BUCKET_COUNT)
+def day_buckets() -> Buckets:
+    """Buckets of neighbouring values of ``day``."""
+    number = F.pmod(floor_div(F.unix_date("day"), _DAYS_PER_BUCKET), _BUCKET_COUNT)
+    return Buckets(f"days_by_{_DAYS_PER_BUCKET}", number)
 
 
-def day_bucket(day: ColumnOrName = "day") -> Column:
-    """A bucket that neighbouring days share."""
-    return F.pmod(floor_div(F.unix_date(day), _DAYS_PER_BUCKET), _BUCKET_COUNT)
+def added_up(key: Sequence[str], aggregates: Sequence[Column]) -> Settle:
+    """Settle partial summaries by merging those of one key."""
+    return lambda rows: rows.groupBy(*key).agg(*aggregates)
 
 
 class BucketedTable:
-    """A table partitioned by ``bucket``, an expression with a bounded number of values.
+    """Appended rows, and a function that reduces them to the current ones, in the same columns.
 
-    Each change takes effect at once or not at all, and only once per ``batch`` name.
+    Each batch takes effect at once or not at all, and only once per name.
     """
 
-    def __init__(self, spark: SparkSession, path: str, bucket: Column) -> None:
-        self._table = Table(spark, path, partition_by=["bucket"])
-        self._bucket = bucket
+    def __init__(self, spark: SparkSession, path: str, buckets: Buckets, settle: Settle) -> None:
+        self._table = Table(spark, path, partition_by=[buckets.name])
+        self._buckets, self._settle = buckets, settle
 
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
-        """All rows, or only those of the buckets that the rows of ``touched_by`` fall in."""
-        buckets = None if touched_by is None else self._buckets_of(touched_by)
-        return self._table.read(buckets).drop("bucket")
-
-    def upsert(self, keys: DataFrame, rows: DataFrame, batch: str) -> None:
-        """Put ``rows`` in the place of all stored rows that match one of ``keys``.
-
-        The keys tell which buckets change, so the rows, which may be costly, are computed once.
-        """
-        buckets = self._buckets_of(keys)
-        if self._table.commit_count():
-            stored = self._table.read(buckets).drop("bucket")
-            rows = rows.unionByName(stored.join(keys, keys.columns, "left_anti"))
-        self._rewrite(buckets, self._gathered(rows), batch)
-
-    def accumulate(
-        self,
-        updates: DataFrame,
-        key: Sequence[str],
-        aggregates: Sequence[Column],
-        batch: str,
-        *,
-        lazily: bool = False,
-    ) -> None:
-        """Fold one partial summary per key into the stored ones, using ``aggregates``.
-
-        ``lazily`` merely appends most batches and folds only now and then. That writes far less,
-        but a reader may find several summaries per key.
-        """
-
-        def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return self._gathered(stored.unionByName(new).groupBy(*key).agg(*aggregates))
-
-        if lazily and self._table.commit_count() % _BATCHES_PER_FOLD:
-            self._append(updates, batch)
-        else:
-            self._merge(updates, add_up, batch)
-
-    def _append(self, rows: DataFrame, batch: str) -> None:
-        self._table.append(self._gathered(rows).withColumn("bucket", self._bucket), batch)
-
-    def _merge(
-        self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str
-    ) -> None:
-        """Replace the touched buckets by ``combine(their stored rows, updates)``."""
-        if self._table.has_batch(batch):
-            return
-        if not self._table.commit_count():
-            self._append(updates, batch)
-            return
-        with cached(updates):
-            buckets = self._buckets_of(updates)
-            stored = self._table.read(buckets).drop("bucket")
-            self._rewrite(buckets, combine(stored, updates), batch)
-
-    def _rewrite(self, buckets: list[Partition], rows: DataFrame, batch: str) -> None:
-        self._table.replace_partitions(rows.withColumn("bucket", self._bucket), buckets, batch)
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        return gathered(rows, self._bucket)
-
-    def _buckets_of(self, rows: DataFrame) -> list[Partition]:
-        return rows.select(self._bucket).distinct().collect()
+        """The current rows, or only those of the buckets that ``touched_by`` has rows in."""
+        if touched_by is None:
+            return self._settled(None)
+        return self._settled(touched_by.select(self._buckets.number).distinct().collect())
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add a batch, and fold the buckets that have become fragmented."""
+        self._table.append(self._filed(rows), batch)
+        if fragmented := self._table.fragmented_partitions():
+            self._table.replace_partitions(self._filed(self._settled(fragmented)), fragmented)
+
+    def _settled(self, buckets: list[Partition] | None) -> DataFrame:
+        return self._settle(self._table.read(buckets).drop(self._buckets.name))
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return gathered(rows.withColumn(*self._buckets), self._buckets.name)

@@ -19,7 +19,6 @@ class Commit:
 
     batch: str
     schema: dict
-    file_format: str
     partition_by: list[str]
     folders: list[str]
 

@@ -3,8 +3,9 @@
 import uuid
 from contextlib import closing
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -19,6 +20,22 @@ class Folder:
         """Whether a file or folder of this name exists."""
         return self._files.exists(self._resolve(name))
 
+    def full_path(self) -> str:
+        """The absolute path with its scheme, however it was written."""
+        return self._files.makeQualified(self._resolve("")).toString()
+
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a single file."""
+        return self._files.isFile(self._resolve(""))
+
+    def first_file(self) -> str:
+        """The name of some file that is not hidden, at any depth; empty if there is none."""
+        files = self._files.listFiles(self._resolve(""), True)
+        while files.hasNext():
+            if not (name := files.next().getPath().getName()).startswith((".", "_")):
+                return name
+        return ""
+
     def entries(self, name: str) -> list[str]:
         """The sorted names in a subfolder, without hidden ones; none if it does not exist."""
         if not self.contains(name):
@@ -38,6 +55,17 @@ class Folder:
         if self.contains(name) or not self._files.rename(self._resolve(draft), self._resolve(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
+    def touch(self, name: str) -> None:
+        """Create an empty file."""
+        self._files.createNewFile(self._resolve(name))
+
+    def move_to(self, path: str) -> None:
+        """Give the folder a new path, at which nothing may exist yet."""
+        target = self._hadoop_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._resolve(""), target):
+            raise OSError(f"could not move {self.path} to {path}")
+
     def make_folder(self, name: str) -> None:
         """Create a subfolder and its parents, unless they exist."""
         self._files.mkdirs(self._resolve(name))
@@ -51,3 +79,11 @@ class Folder:
 
     def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``url`` of every file behind a scan. ``inputFiles`` would fetch them one by one."""
+    spark = scan.sparkSession
+    joined = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles())
+    urls = pa.array(joined.split(" ") if joined else [], pa.string())
+    return spark.createDataFrame(pa.table({"url": urls}))

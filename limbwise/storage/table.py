@@ -1,59 +1,37 @@
-"""Output tables that change all at once or not at all.
+"""The atomic switch under the merge stores and streams: a batch counts once, whole or not at all.
 
-Spark's overwrite mode deletes the old files before the new ones are complete, so a job that stops
-leaves a broken table. Here every write goes to a new folder under ``data/`` and then takes effect
-through one small file under ``_commits/``, which lists the folders that now make up the table.
-Half-written folders are never listed, and nothing is ever deleted. A table has one writer at a
-time.
+Every write goes to a new folder of Parquet files under ``data/`` and then takes effect through one
+small file under ``_commits/``, which lists the folders that now make up the table. Half-written
+folders are never listed, and nothing is ever deleted. A table has one writer at a time. Results
+that are simply replaced need none of this; see ``outputs``.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from limbwise.settings import require_choice
 from limbwise.storage.commit_log import Commit, CommitLog, Partition
 from limbwise.storage.folder import Folder
-from limbwise.storage.workspace import cached, output_path
+from limbwise.storage.workspace import cached
 
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": "true",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "mode": "FAILFAST",
-    },
-}
+# Appended folders are folded into one when a partition has this many, which keeps commits small.
+MAX_FOLDERS = 8
 
 
 class Table:
-    """Parquet or CSV files under one path.
-
-    ``partition_by`` and ``file_format`` say how to write; reading needs only the path. A write
-    that names its ``batch`` happens once, however often it is repeated.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ) -> None:
-        require_choice("file format", file_format, _FORMAT_OPTIONS)
+    """Parquet files under one path. A write that names its ``batch`` happens only once."""
+
+    def __init__(self, spark: SparkSession, path: str, *, partition_by: Sequence[str] = ()) -> None:
         self._spark = spark
         self._root = Folder(spark, path)
         self._log = CommitLog(self._root)
         self._partition_by = list(partition_by)
-        self._file_format = file_format
 
     def commit_count(self) -> int:
         """How many writes have taken effect."""
@@ -64,7 +42,7 @@ class Table:
         return self._log.has_batch(batch)
 
     def folders(self) -> list[str]:
-        """The paths of the folders that hold the current files, for other tools to read."""
+        """The paths of the folders that hold the current files."""
         return [self._data_path(folder) for folder in self._current_folders()]
 
     def superseded_folders(self) -> list[str]:
@@ -75,6 +53,11 @@ class Table:
         live = {folder.partition("/")[0] for folder in self._current_folders()}
         return [self._data_path(name) for name in self._root.entries("data") if name not in live]
 
+    def fragmented_partitions(self) -> list[Partition]:
+        """The values of the first partition column that ``MAX_FOLDERS`` writes have added to."""
+        values = (folder.split("/")[1].partition("=")[2] for folder in self._current_folders())
+        return [(int(value),) for value, writes in Counter(values).items() if writes >= MAX_FOLDERS]
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current rows. With ``partitions``, no other partition's files are even listed."""
         commit = self._log.latest()
@@ -85,19 +68,19 @@ class Table:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self._spark.range(0).select(*nulls)
-        reader = self._spark.read.format(commit.file_format).schema(schema)
-        if commit.partition_by:
-            reader = reader.option("basePath", self._data_path(""))
-        paths = [self._data_path(folder) for folder in folders]
-        return reader.load(paths, **_FORMAT_OPTIONS[commit.file_format]).select(*schema.names)
+        reader = self._spark.read.schema(schema).option("basePath", self._data_path(""))
+        return reader.parquet(*map(self._data_path, folders)).select(*schema.names)
 
     def replace(self, rows: DataFrame, batch: str = "") -> Table:
-        """Make these rows the whole table. Without partitions, the files keep the rows' order."""
+        """Make these rows the whole table."""
         return self._write(rows, [], batch)
 
     def append(self, rows: DataFrame, batch: str = "") -> Table:
-        """Add rows to the table."""
-        return self._write(rows, self._current_folders(), batch)
+        """Add rows. A table without partitions is meant to be small, and folds itself."""
+        folders = self._current_folders()
+        if len(folders) >= MAX_FOLDERS and not self._partition_by:
+            return self.replace(self.read().unionByName(rows).hint("rebalance"), batch)
+        return self._write(rows, folders, batch)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: str = "") -> Table:
         """Insert rows in the place of those with the same key. This rewrites the whole table."""
@@ -115,23 +98,16 @@ class Table:
         kept = set(commit.folders) - set(commit.folders_in(partitions)) if commit else set()
         return self._write(rows, sorted(kept), batch)
 
-    def compact(self) -> Table:
-        """Rewrite the current rows in one go, after many small appends have made reading slow."""
-        rows, commit = self.read(), self._log.latest()
-        self._partition_by, self._file_format = commit.partition_by, commit.file_format
-        return self.replace(rows)
-
     def _write(self, rows: DataFrame, kept_folders: list[str], batch: str) -> Table:
         if self.has_batch(batch):
             return self
+        if kept_folders and (stored := self._log.latest().partition_by) != self._partition_by:
+            raise ValueError(f"{self._root.path} is split by {stored}, not {self._partition_by}")
         number = self.commit_count()
         name = f"write={number}-{uuid.uuid4().hex}"
-        writer = rows.write.format(self._file_format).options(**_FORMAT_OPTIONS[self._file_format])
-        writer.partitionBy(self._partition_by).save(self._data_path(name))
-
+        rows.write.partitionBy(self._partition_by).parquet(self._data_path(name))
         folders = kept_folders + self._leaf_folders(name)
-        schema = rows.schema.jsonValue()
-        self._log.add(number, Commit(batch, schema, self._file_format, self._partition_by, folders))
+        self._log.add(number, Commit(batch, rows.schema.jsonValue(), self._partition_by, folders))
         return self
 
     def _leaf_folders(self, name: str) -> list[str]:
@@ -150,25 +126,3 @@ class Table:
 
     def _data_path(self, folder: str) -> str:
         return f"{self._root.path}/data/{folder}"
-
-
-def gathered(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Arrange scattered rows for a partitioned write, so that it does not leave many small files.
-
-    Rows with equal keys come together, but Spark splits a key that is too large for one task.
-    """
-    return rows.withColumn("_keys", F.hash(*keys)).hint("rebalance", "_keys").drop("_keys")
-
-
-def publish(
-    rows: DataFrame,
-    output: str | None,
-    *,
-    partition_by: Sequence[str] = (),
-    file_format: str = "parquet",
-) -> DataFrame:
-    """Make rows the content of the table at ``output``, or of a fresh one, and read them back."""
-    spark = rows.sparkSession
-    path = output_path(spark, output)
-    table = Table(spark, path, partition_by=partition_by, file_format=file_format)
-    return table.replace(rows).read()

@@ -8,7 +8,7 @@ from limbwise.functions.numbers import floor_to
 from limbwise.operators.binning import binned, with_midpoint
 from limbwise.operators.selection import has_all
 from limbwise.settings import require_positive
-from limbwise.storage.bucketed import BucketedTable, orbit_bucket
+from limbwise.storage.bucketed import BucketedTable, added_up, orbit_buckets
 
 _KEY = ("leg", "block", "bin")
 
@@ -20,7 +20,8 @@ class BlockSummaries:
         self, spark: SparkSession, path: str, axis: Axis = ALTITUDE_2KM, block_orbits: int = 20
     ) -> None:
         require_positive(block_orbits=block_orbits)
-        self._table = BucketedTable(spark, path, orbit_bucket("block"))
+        buckets = orbit_buckets(spark, "block")
+        self._table = BucketedTable(spark, path, buckets, added_up(_KEY, merged_moments()))
         self._axis = axis
         self._block_orbits = block_orbits
 
@@ -32,7 +33,7 @@ class BlockSummaries:
             .groupBy(*_KEY)
             .agg(*partial_moments())
         )
-        self._table.accumulate(moments, _KEY, merged_moments(), batch)
+        self._table.append(moments, batch)
 
     def read(self) -> DataFrame:
         """The count, mean and deviation of temperature over all batches so far."""

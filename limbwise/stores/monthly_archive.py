@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from limbwise.functions.time import utc_date, utc_datetime, year_and_month
 from limbwise.operators.levels import long_profile_part
-from limbwise.storage.table import Table, gathered
+from limbwise.storage.outputs import gathered
+from limbwise.storage.table import Table
 
 _FOLDERS = ("year", "month", "leg")
 

@@ -5,47 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limbwise.operators.levels import long_profile_part
-from limbwise.operators.skew import lookup
-from limbwise.schema import PROFILE_KEY
-from limbwise.storage.bucketed import BucketedTable, orbit_bucket
-from limbwise.storage.table import gathered
+from limbwise.operators.revisions import newest_versions
+from limbwise.storage.bucketed import BucketedTable, orbit_buckets
 
 
 class ProfileTable(BucketedTable):
-    """Versions are ranked by their ``precedence`` columns, where nulls rank lowest."""
+    """Versions rank by their ``precedence`` columns, where nulls are lowest, then by arrival."""
 
-    def __init__(self, spark: SparkSession, path: str, precedence: Sequence[str]) -> None:
-        super().__init__(spark, path, orbit_bucket())
+    def __init__(self, spark: SparkSession, path: str, precedence: Sequence[str] = ()) -> None:
+        super().__init__(spark, path, orbit_buckets(spark), newest_versions)
         self._precedence = precedence
 
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        return super().read(touched_by).drop("precedence")
+
     def offer(self, rows: DataFrame, batch: str) -> None:
-        """Take in one version each of some profiles, where it outranks the stored version.
+        """Take in one version each of some profiles, which counts where it outranks all others.
 
         An empty version needs a placeholder row, so that it can displace an older version and
         keep it out afterwards.
         """
-        self._merge(rows, self._keep_newest, batch)
-
-    def _keep_newest(self, stored: DataFrame, offered: DataFrame) -> DataFrame:
-        """Stored rows that stay are copied file by file, as they already lie by bucket."""
-        rows = stored.withColumn("_stored", F.lit(True)).unionByName(
-            self._gathered(offered).withColumn("_stored", F.lit(False))
-        )
-        replaced = (
-            rows.select(*PROFILE_KEY, *self._precedence, "_stored")
-            .distinct()
-            .groupBy(*PROFILE_KEY)
-            .agg((~F.max(F.struct(*self._precedence, "_stored"))["_stored"]).alias("_replaced"))
-            .where("_replaced")
-        )
-        return (
-            lookup(rows, replaced, PROFILE_KEY, "left")
-            .where(F.col("_stored") == F.isnull("_replaced"))
-            .select(*stored.columns)
-        )
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        if "level" in rows.columns:
-            return gathered(rows, orbit_bucket(), long_profile_part(rows.sparkSession))
-        return super()._gathered(rows)
+        arrival = F.lit(self._table.commit_count()).cast("long").alias("arrival")
+        self.append(rows.withColumn("precedence", F.struct(*self._precedence, arrival)), batch)

@@ -24,12 +24,12 @@ class RevisedSamples:
         self._samples = ProfileTable(spark, f"{path}/samples", DELIVERY_PRECEDENCE)
         self._quarantine = Table(spark, f"{path}/quarantine")
 
-    def initialise(self, samples: DataFrame) -> None:
-        """Store distinct samples, which any delivery outranks. Later calls change nothing."""
+    def initialise(self, samples: DataFrame, batch: str = "initial samples") -> None:
+        """Store distinct samples, which any delivery outranks, and so does a later such batch."""
         undelivered = {
             name: F.lit(None).cast(PROFILE_FEED[name].dataType) for name in DELIVERY_PRECEDENCE
         }
-        self._samples.offer(samples.withColumns(undelivered).select(*_COLUMNS), "initial samples")
+        self._samples.offer(samples.withColumns(undelivered).select(*_COLUMNS), batch)
 
     def merge(self, deliveries: DataFrame, batch: str) -> None:
         """Replace or add whole profiles. The batch takes effect at once or not at all."""

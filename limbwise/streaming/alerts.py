@@ -1,45 +1,32 @@
 """One alert for each delivered profile that holds an unstable level."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from limbwise.operators.stability import is_unstable, stability_of_profiles
+from limbwise.operators.stability import with_unstable_levels
 from limbwise.schema import PROFILE_KEY
-from limbwise.storage.table import Table
 from limbwise.streaming.job import StreamJob
 
-_ALERT_KEY = ("delivery_id", *PROFILE_KEY)
-
 
 class InstabilityAlerts(StreamJob):
-    """Appends to the table ``alerts``.
+    """Appends to the Parquet folder ``alerts``, through Spark's exactly-once file sink.
 
-    A resend may come at any time, so the stream state keeps the id of every delivery. Use the
-    RocksDB state store when they outgrow the executors' memory.
+    A resend may come at any time, so the stream state keeps the id of each delivery that raised an
+    alert, but of no other. Use the RocksDB state store if those outgrow the executors' memory.
     """
 
-    def __init__(self, spark: SparkSession, output: str | None = None) -> None:
-        super().__init__(spark, output)
-        self._alerts = Table(spark, f"{self.output}/alerts")
-
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self.spark.read.parquet(f"{self.output}/alerts")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        first_seen = stream.select(*_ALERT_KEY, "alt_temp", "temp").dropDuplicates(["delivery_id"])
-        return first_seen.writeStream.foreachBatch(self._raise_alerts)
-
-    def _raise_alerts(self, deliveries: DataFrame, batch_id: int) -> None:
-        if self._alerts.has_batch(str(batch_id)):
-            # The state of a replayed batch is committed only when all its rows have been consumed.
-            deliveries.count()
-            return
-        unstable = stability_of_profiles(deliveries, keep=_ALERT_KEY).where(is_unstable())
-        alerts = unstable.groupBy(*_ALERT_KEY).agg(
-            F.count("*").alias("unstable_count"),
-            F.min("n2").alias("n2_min"),
-            F.min("alt_temp").alias("alt_min"),
-            F.max("alt_temp").alias("alt_max"),
+        alerts = with_unstable_levels(stream).select(
+            "delivery_id",
+            *PROFILE_KEY,
+            F.size("unstable").cast("long").alias("unstable_count"),
+            F.array_min("unstable.n2").alias("n2_min"),
+            F.array_min("unstable.alt_temp").alias("alt_min"),
+            F.array_max("unstable.alt_temp").alias("alt_max"),
         )
-        self._alerts.append(alerts, str(batch_id))
+        first_seen = alerts.where(F.col("unstable_count") > 0).dropDuplicates(["delivery_id"])
+        return first_seen.writeStream.format("parquet").option("path", f"{self.output}/alerts")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from limbwise.functions.numbers import floor_div, single_bit
 from limbwise.functions.time import in_calendar, utc_date
 from limbwise.operators.selection import clean_measures, has_all
-from limbwise.storage.bucketed import BucketedTable, day_bucket
+from limbwise.storage.bucketed import BucketedTable, added_up, day_buckets
 from limbwise.storage.table import Table
 from limbwise.streaming.job import StreamJob
 
@@ -25,7 +25,8 @@ class LiveCoverage(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str | None = None) -> None:
         super().__init__(spark, output)
-        self._seen = BucketedTable(spark, f"{self.output}/seen", day_bucket())
+        self._merge = added_up(_WORD_KEY, _merged_words())
+        self._seen = BucketedTable(spark, f"{self.output}/seen", day_buckets(), self._merge)
         self._days = Table(spark, f"{self.output}/days")
 
     def read(self) -> DataFrame:
@@ -34,12 +35,9 @@ class LiveCoverage(StreamJob):
     def absorb(self, samples: DataFrame, batch_id: int) -> None:
         """Apply one batch of samples."""
         batch, bits = str(batch_id), _as_bits(samples)
-        words = bits.groupBy(*_WORD_KEY).agg(*_merged_words())
-        self._seen.accumulate(words, _WORD_KEY, _merged_words(), batch, lazily=True)
+        self._seen.append(self._merge(bits), batch)
         days = (
             self._seen.read(touched_by=bits)
-            .groupBy(*_WORD_KEY)
-            .agg(*_merged_words())
             .groupBy(*_DAY_KEY)
             .agg(
                 F.sum(F.bit_count("sample_bits")).alias("sample_count"),

@@ -1,12 +1,10 @@
-"""What all streaming jobs share: a checkpoint, a way to start, and replay of stored tables."""
+"""What all streaming jobs share: a checkpoint and a way to start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from limbwise.operators.selection import split_into_batches
 from limbwise.storage.workspace import output_path
 
 
@@ -35,15 +33,7 @@ class StreamJob(ABC):
         writer = self._writer(stream).option("checkpointLocation", f"{self.output}/checkpoint")
         return writer.trigger(**trigger).start()
 
-    def replay(self, table: DataFrame, key: Sequence[str], batches: int) -> DataFrame:
-        """Feed a stored table through a new job, and return the final result.
-
-        The rows land in a folder in several batches, split by a hash of ``key``. After each, the
-        job restarts from its checkpoint and catches up, as it would under a scheduler.
-        """
-        landing = f"{self.output}/landing"
-        for number, batch in enumerate(split_into_batches(table, key, batches)):
-            batch.write.parquet(landing, mode="append" if number else "errorifexists")
-            stream = self.spark.readStream.schema(table.schema).parquet(landing)
-            self.start(stream).awaitTermination()
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Take in all that the stream holds and the checkpoint lacks, and return the result."""
+        self.start(stream).awaitTermination()
         return self.read()

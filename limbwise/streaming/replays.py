@@ -1,23 +1,39 @@
-"""Run each streaming job over a stored table, restarting it between batches.
+"""Run each streaming job over a stored table until it has caught up.
 
-To follow a live source instead, create the job and pass its ``start`` a streaming DataFrame.
+Called again with the same ``output``, a job resumes from its checkpoint and takes in only the
+files that it has not seen. To follow a live source, create the job and pass its ``start`` a stream.
 """
 
+import hashlib
+import logging
+import math
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from limbwise.operators.profiles import content_aggregates
 from limbwise.schema import PROFILE_KEY, SAMPLE_KEY
+from limbwise.settings import require_positive
+from limbwise.sources.archive import watch_folder
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import Decoder
-from limbwise.sources.tables import read_profile_feed, read_profile_files, read_samples
+from limbwise.sources.tables import (
+    parquet_path,
+    read_profile_feed,
+    read_profile_files,
+    read_samples,
+)
+from limbwise.storage.folder import Folder
 from limbwise.streaming.alerts import InstabilityAlerts
 from limbwise.streaming.coverage import LiveCoverage
 from limbwise.streaming.files import LiveSamples
 from limbwise.streaming.grid import LiveGrid
+from limbwise.streaming.job import StreamJob
 from limbwise.streaming.revised_profile import LiveMeanProfile
 from limbwise.streaming.windows import LiveWindows
 
-_DELIVERED_TEMPERATURES = ("delivery_id", *PROFILE_KEY, "revision", "alt_temp", "temp")
+_LOG = logging.getLogger(__name__)
 
 
 def stream_consolidate_files(
@@ -29,8 +45,11 @@ def stream_consolidate_files(
     output: str | None = None,
 ) -> DataFrame:
     """Ingest files as they arrive, and describe the newest version of each stored profile."""
-    files = read_profile_files(spark, source)
-    samples = LiveSamples(spark, output, decoder).replay(files, ["path"], batches)
+    job = LiveSamples(spark, output, decoder)
+    if Folder(spark, source).contains("profile_files.parquet"):
+        samples = _replay(job, source, "profile_files", read_profile_files(spark, source), batches)
+    else:
+        samples = job.catch_up(watch_folder(spark, source))
     return samples.groupBy(*PROFILE_KEY, "path", "version", "revision").agg(*content_aggregates())
 
 
@@ -38,37 +57,73 @@ def stream_cross_section(
     spark: SparkSession, source: str, *, batches: int = 3, output: str | None = None
 ) -> DataFrame:
     """Keep a longitude and altitude grid of temperature statistics current as samples arrive."""
-    samples = read_samples(spark, source).select(*SAMPLE_KEY, "lon", "alt_temp", "temp")
-    return LiveGrid(spark, output).replay(samples, SAMPLE_KEY, batches)
+    return _replay_samples(LiveGrid(spark, output), source, ["lon", "alt_temp", "temp"], batches)
 
 
 def stream_sliding_windows(
     spark: SparkSession, source: str, *, batches: int = 3, output: str | None = None
 ) -> DataFrame:
     """Keep both legs' sliding mean profiles current while orbits arrive in any order."""
-    samples = read_samples(spark, source).select(*SAMPLE_KEY, "alt_temp", "temp")
-    return LiveWindows(spark, output).replay(samples, PROFILE_KEY, batches)
+    return _replay_samples(LiveWindows(spark, output), source, ["alt_temp", "temp"], batches)
 
 
 def stream_daily_coverage(
     spark: SparkSession, source: str, *, batches: int = 3, output: str | None = None
 ) -> DataFrame:
     """Count the distinct samples and profiles that have arrived for each day of observation."""
-    samples = read_samples(spark, source).select(*SAMPLE_KEY, "unixtime", "temp", "lat")
-    return LiveCoverage(spark, output).replay(samples, SAMPLE_KEY, batches)
+    job = LiveCoverage(spark, output)
+    return _replay_samples(job, source, ["unixtime", "temp", "lat"], batches)
 
 
 def stream_revised_mean_profile(
     spark: SparkSession, source: str, *, batches: int = 3, output: str | None = None
 ) -> DataFrame:
     """Keep each leg's mean profile current as revisions replace earlier deliveries."""
-    feed = read_profile_feed(spark, source).select(*_DELIVERED_TEMPERATURES)
-    return LiveMeanProfile(spark, output).replay(feed, ["delivery_id"], batches)
+    return _replay_feed(LiveMeanProfile(spark, output), source, batches)
 
 
 def stream_instability_alerts(
     spark: SparkSession, source: str, *, batches: int = 3, output: str | None = None
 ) -> DataFrame:
     """Raise one alert for each delivery that holds an unstable level."""
-    feed = read_profile_feed(spark, source).select(*_DELIVERED_TEMPERATURES)
-    return InstabilityAlerts(spark, output).replay(feed, ["delivery_id"], batches)
+    return _replay_feed(InstabilityAlerts(spark, output), source, batches)
+
+
+def _replay_samples(job: StreamJob, source: str, used: Sequence[str], batches: int) -> DataFrame:
+    samples = read_samples(job.spark, source).select(*SAMPLE_KEY, *used)
+    return _replay(job, source, "samples", samples, batches)
+
+
+def _replay_feed(job: StreamJob, source: str, batches: int) -> DataFrame:
+    used = ("delivery_id", *PROFILE_KEY, "revision", "alt_temp", "temp")
+    feed = read_profile_feed(job.spark, source).select(*used)
+    return _replay(job, source, "profile_feed", feed, batches)
+
+
+def _replay(job: StreamJob, source: str, table: str, rows: DataFrame, batches: int) -> DataFrame:
+    """Stream a folder of Parquet files where it lies, and any other input from a dealt copy."""
+    require_positive(batches=batches)
+    spark, path = job.spark, parquet_path(job.spark, source, table)
+    files = len(rows.inputFiles()) or 1
+    if path and not Folder(spark, path).is_file():
+        files = math.ceil(files / batches)
+    else:
+        path = _dealt_copy(rows, source, f"{job.output}/landing", files * batches)
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files)
+    return job.catch_up(reader.parquet(path))
+
+
+def _dealt_copy(rows: DataFrame, source: str, landing: str, files: int) -> str:
+    """Deal rows in turn into files, in one scan, so that repeated rows arrive apart.
+
+    Like any file of a stream, a source is taken once per path. Returns the pattern of all copies.
+    """
+    spark = rows.sparkSession
+    name = hashlib.sha256(Folder(spark, source).full_path().encode()).hexdigest()
+    if Folder(spark, landing).contains(name):
+        _LOG.warning("resuming from the copy of %s in %s/%s", source, landing, name)
+    else:
+        draft = Folder(spark, f"{landing}.draft-{uuid.uuid4().hex}")
+        rows.repartition(files).write.parquet(draft.path)
+        draft.move_to(f"{landing}/{name}")
+    return f"{landing}/*"

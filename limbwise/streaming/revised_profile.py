@@ -11,7 +11,7 @@ from limbwise.operators.revisions import DELIVERY_PRECEDENCE, latest_deliveries
 from limbwise.operators.selection import has_all
 from limbwise.operators.summaries import supported
 from limbwise.schema import PROFILE_KEY
-from limbwise.storage.bucketed import orbit_bucket
+from limbwise.storage.bucketed import orbit_buckets
 from limbwise.storage.table import Table
 from limbwise.storage.workspace import cached
 from limbwise.stores.profile_table import ProfileTable
@@ -45,7 +45,8 @@ class LiveMeanProfile(StreamJob):
         with cached(self._contributions_of(deliveries)) as arrived:
             self._contributions.offer(arrived, batch)
             touched = self._contributions.read(touched_by=arrived)
-        per_bucket = touched.groupBy(orbit_bucket().alias("bucket"), "leg", "bin")
+        bucket = orbit_buckets(self.spark).number.alias("bucket")
+        per_bucket = touched.groupBy(bucket, "leg", "bin")
         self._subtotals.upsert(per_bucket.agg(*merged_moments()), ["bucket"], batch)
 
         subtotals = self._subtotals.read().where(has_all("bin"))

@@ -6,13 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from limbwise.functions.axes import ALTITUDE_2KM, Axis
 from limbwise.functions.moments import merged_moments
-from limbwise.operators.orbit_windows import moments_per_orbit, observed_anchors, sliding_profiles
+from limbwise.operators.orbit_windows import moments_per_orbit, sliding_profiles
 from limbwise.operators.selection import clean_measures
 from limbwise.operators.summaries import supported
 from limbwise.schema import PROFILE_KEY
 from limbwise.settings import require_positive
-from limbwise.storage.bucketed import BucketedTable, orbit_bucket
+from limbwise.storage.bucketed import BucketedTable, added_up, orbit_buckets
 from limbwise.storage.workspace import cached
+from limbwise.stores.profile_table import ProfileTable
 from limbwise.streaming.job import StreamJob
 
 _ORBIT_BIN_KEY = (*PROFILE_KEY, "bin")
@@ -22,6 +23,7 @@ class LiveWindows(StreamJob):
     """Accumulates a summary per orbit in ``orbits``, and upserts the affected ``windows``.
 
     Any orbit may still change, so the summaries are kept in a table rather than in stream state.
+    A changed window is stored as a new version of the mean profile of its anchor orbit.
     """
 
     def __init__(
@@ -34,25 +36,29 @@ class LiveWindows(StreamJob):
     ) -> None:
         require_positive(width=width)
         super().__init__(spark, output)
-        self._orbits = BucketedTable(spark, f"{self.output}/orbits", orbit_bucket())
-        self._windows = BucketedTable(spark, f"{self.output}/windows", orbit_bucket("anchor"))
+        merge = added_up(_ORBIT_BIN_KEY, merged_moments())
+        self._orbits = BucketedTable(spark, f"{self.output}/orbits", orbit_buckets(spark), merge)
+        self._windows = ProfileTable(spark, f"{self.output}/windows")
         self._width, self._axis, self._min_count = width, axis, min_count
 
     def read(self) -> DataFrame:
-        return self._windows.read()
+        return self._windows.read().withColumnRenamed("orbit", "anchor")
 
     def absorb(self, samples: DataFrame, batch_id: int) -> None:
         """Apply one batch of samples."""
         batch, reach = str(batch_id), self._width - 1
         moments = moments_per_orbit(clean_measures(samples), self._axis)
-        self._orbits.accumulate(moments, _ORBIT_BIN_KEY, merged_moments(), batch, lazily=True)
+        self._orbits.append(moments, batch)
 
         with cached(samples.select(*PROFILE_KEY).distinct()) as arrived:
-            nearby = self._orbits.read(touched_by=_orbits_around(arrived, -reach, reach))
-            affected = _orbits_around(arrived, -reach, 0).withColumnRenamed("orbit", "anchor")
-            anchors = observed_anchors(nearby).join(affected, ["leg", "anchor"], "left_semi")
-            changed = supported(sliding_profiles(nearby, anchors, self._width), self._min_count)
-            self._windows.upsert(affected, changed, batch)
+            around = _orbits_around(arrived, -reach, reach)
+            nearby = self._orbits.read(touched_by=around).join(around, [*PROFILE_KEY], "left_semi")
+            changed = (
+                supported(sliding_profiles(nearby, self._width), self._min_count)
+                .withColumnRenamed("anchor", "orbit")
+                .join(_orbits_around(arrived, -reach, 0), ["leg", "orbit"], "left_semi")
+            )
+            self._windows.offer(changed, batch)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.absorb)

@@ -14,7 +14,6 @@ from limbwise.plans.stability import stability_report
 from limbwise.sources.archive import BadFilesError, Release, name_matches, scan_folder
 from limbwise.sources.exchange_csv import HEADER
 from limbwise.sources.idl_save import decode_idl_save
-from limbwise.storage.table import Table
 from limbwise.streaming.replays import stream_consolidate_files
 from tests.support.archive import File, read_archive, sound_files
 from tests.support.compare import assert_same_rows
@@ -64,7 +63,7 @@ def test_consolidated_release_and_its_quarantine(spark, source, tmp_path):
     ]
     assert_same_rows(samples, expected)
     bad = [(f.path, f.status) for f in read_archive(source) if f.release == FIRST_RELEASE]
-    quarantine = Table(spark, f"{tmp_path}/quarantine").read()
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert_same_rows(quarantine, [(path, status) for path, status in bad if status != "ok"])
 
 
@@ -130,7 +129,7 @@ def test_monthly_overview_and_figure_tables(spark, source, tmp_path):
     overview = monthly_survey(spark, source, output=str(tmp_path))
     assert_same_rows(overview, expected.itertuples(index=False))
     for figure in ("coverage", "curves"):
-        assert Table(spark, f"{tmp_path}/{figure}").read().count() == len(samples)
+        assert spark.read.parquet(f"{tmp_path}/{figure}").count() == len(samples)
 
 
 @pytest.mark.parametrize("source", ["mission", "awkward_mission"], indirect=True)
@@ -156,14 +155,14 @@ def test_stability_report(spark, source, tmp_path):
 
     assert expected
     assert_same_rows(stability_report(spark, source, output=str(tmp_path)), expected)
-    assert Table(spark, f"{tmp_path}/locations").read().count() == len(outbound)
+    assert spark.read.parquet(f"{tmp_path}/locations").count() == len(outbound)
 
 
 def test_a_file_limit_takes_the_first_matching_orbits(spark, awkward_mission, tmp_path):
     decoder, calls = counting_decoder(spark)
     settings = {"pattern": "temp_8*", "file_limit": 3, "decoder": decoder}
     stability_report(spark, awkward_mission, **settings, output=str(tmp_path))
-    located = Table(spark, f"{tmp_path}/locations").read().select("orbit", "lat_mean")
+    located = spark.read.parquet(f"{tmp_path}/locations").select("orbit", "lat_mean")
     assert_same_rows(located, [(800, 24.5), (801, 25.0), (802, 25.5)])
     assert calls.value == 3
 
@@ -177,8 +176,7 @@ def test_strict_consolidation_fails_before_writing_samples(spark, awkward_missio
 def test_a_rerun_replaces_the_output_with_csv_files_in_orbit_order(spark, mission, tmp_path):
     archive.consolidate_release(spark, mission, revision=1, output=str(tmp_path))
     archive.consolidate_release(spark, mission, file_format="csv", output=str(tmp_path))
-    (folder,) = Table(spark, f"{tmp_path}/samples").folders()
-    written = pd.concat(map(pd.read_csv, sorted(Path(folder).glob("*.csv"))))
+    written = pd.concat(map(pd.read_csv, sorted((tmp_path / "samples").rglob("part-*"))))
     assert ",".join(written.columns) == HEADER
     assert written["orbit"].is_monotonic_increasing
     assert len(written) == sum(len(file.samples) for file in sound_files(mission, FIRST_RELEASE))
@@ -216,6 +214,23 @@ def test_files_that_a_path_filter_excludes_are_never_opened(spark, tmp_path):
     assert found.path.endswith(str(wanted)) and found.content == b"content"
 
 
+def test_an_empty_file_on_disk_is_listed_audited_and_quarantined(spark, tmp_path, capsys):
+    release, source = tmp_path / "in" / "a b_v01r00", f"{tmp_path}/in"
+    release.mkdir(parents=True)
+    size = (release / "temp_7out.npz").write_bytes(npz_bytes(profile_variables(3, 5)))
+    (release / "temp_8in.npz").touch()
+
+    listing = archive.release_listing(spark, source)
+    assert_same_rows(listing.select("orbit", "size_bytes"), [(7, size), (8, 0)])
+    listing.explain("formatted")
+    assert "content:binary" not in capsys.readouterr().out
+    audit = archive.release_audit(spark, source).select("orbit", "status")
+    assert_same_rows(audit, [(7, "ok"), (8, "unreadable")])
+    with pytest.raises(BadFilesError, match="1 files"):
+        archive.consolidate_release(spark, source, strict=True, output=f"{tmp_path}/out")
+    assert pd.read_parquet(tmp_path / "out" / "quarantine").reason.tolist() == ["unreadable"]
+
+
 def test_a_release_has_two_digit_numbers():
     with pytest.raises(ValueError):
         Release(100, 0)

@@ -45,8 +45,12 @@ def test_a_range_within_one_step_has_no_bins(spark):
     assert bins_of(spark, EdgeBins.geometric(0.1, 0.1, 5), [0.1]) == [None]
 
 
-def test_a_fill_value_at_the_top_leaves_the_bins_below_it_usable(spark):
-    assert bins_of(spark, LinearBins.stepped(100, 1e37, 5), [112.0, 1e37]) == [2, None]
+@pytest.mark.parametrize("layout", [LinearBins.stepped, LinearBins.covering])
+@pytest.mark.parametrize(("low", "high"), [(100, 1e37), (-9.9e10, 200)])
+def test_a_fill_value_at_either_end_is_named_in_an_error(layout, low, high):
+    with pytest.raises(ValueError) as error:
+        layout(low, high, 5)
+    assert f"from {low} to {high}" in str(error.value)
 
 
 @given(st.floats(-500, 500), st.floats(0.01, 500), st.floats(0.01, 50))

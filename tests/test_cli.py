@@ -8,7 +8,6 @@ from limbwise.operators.grids import GridLayout
 from limbwise.plans.cross_sections import cross_section
 from limbwise.sources.archive import Release
 from limbwise.sources.idl_save import decode_idl_save
-from limbwise.storage.table import Table
 from tests.support.compare import assert_same_rows
 
 
@@ -50,6 +49,6 @@ def test_a_job_runs_with_its_own_defaults_and_the_given_options(spark, mission,
 
     layout = GridLayout(x="lat", y="pressure", orbits=(700, 1000))
     expected = cross_section(spark, mission, layout=layout)
-    assert_same_rows(Table(spark, f"{tmp_path}/grid").read(), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/grid"), expected)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/plain"), expected)
     assert "temp_mean" in capsys.readouterr().out

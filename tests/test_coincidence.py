@@ -34,8 +34,18 @@ def test_limits_ties_and_wrapping(spark, tmp_path):
     )
 
 
+def test_a_huge_crowd_at_one_place_needs_no_comparison_of_all_pairs(spark, tmp_path):
+    place = ["'i' AS leg", "0L AS level", "20D AS lat", "30D AS lon"]
+    crowd = spark.range(200_000).selectExpr("id AS orbit", *place, "id * 0.4D AS unixtime")
+    crowd.write.parquet(f"{tmp_path}/samples.parquet")
+    matches = coincident_profiles(spark, str(tmp_path)).groupBy("match_orbit").count()
+    assert_same_rows(matches, [(0, 199_999), (1, 1)])
+
+
 @pytest.mark.parametrize("in_time_order", [False, True], ids=["random orbits", "orbits by time"])
-def test_crowds_of_every_density_match_a_search_of_all_pairs(spark, tmp_path, in_time_order):
+def test_crowds_of_any_density_match_a_search_of_all_pairs(spark, tmp_path, request, in_time_order):
+    if in_time_order:
+        request.getfixturevalue("tiny_limits")
     rng, count = np.random.default_rng(4), 1500
     spread = rng.choice([0, 0, 1e-5, 1e-3, 0.5, 40], count)
     lats = (20 + spread * rng.normal(size=count)).clip(-90, 90)

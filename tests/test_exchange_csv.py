@@ -5,8 +5,8 @@ from pathlib import Path
 from limbwise.operators.grids import GridLayout
 from limbwise.plans.cross_sections import cross_section, cross_section_from_csv
 from limbwise.plans.exchange import csv_rejects, export_samples_csv, load_samples_csv
+from limbwise.plans.windows import sliding_window_profiles
 from limbwise.sources.exchange_csv import HEADER, scan_lines
-from limbwise.storage.table import Table
 from tests.support.compare import assert_same_rows
 from tests.support.tables import MARCH_2015, profile, write_tables
 
@@ -20,7 +20,7 @@ def test_an_export_has_a_header_empty_nulls_and_every_digit(spark, tmp_path):
 
     read_back = export_samples_csv(spark, source, output=output)
     assert read_back.select(*extremes).first().asDict() == extremes
-    (file,) = Path(Table(spark, output).folders()[0]).glob("*.csv")
+    (file,) = Path(output).glob("*.csv")
     header, line = file.read_text().splitlines()
     assert header == HEADER
     assert line.startswith(",") and line.endswith(",,,7,i,2015-03-01 00:00:00.500000")
@@ -35,6 +35,14 @@ def test_jobs_chain_through_the_csv_and_the_tables_they_write(spark, mission, tm
     assert_same_rows(cross_section(spark, f"{tmp_path}/loaded/samples", layout=layout), direct)
 
 
+def test_any_analysis_reads_an_export_or_a_plain_parquet_folder(spark, mission, tmp_path):
+    expected = sliding_window_profiles(spark, mission)
+    export_samples_csv(spark, mission, output=f"{tmp_path}/csv")
+    spark.read.parquet(f"{mission}/samples.parquet").write.parquet(f"{tmp_path}/plain")
+    for name in ("csv", "plain"):
+        assert_same_rows(sliding_window_profiles(spark, f"{tmp_path}/{name}"), expected)
+
+
 def test_lines_are_numbered_across_the_blocks_of_large_files(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 700)
     configure("spark.sql.files.openCostInBytes", 1)

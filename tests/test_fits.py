@@ -69,6 +69,18 @@ def test_a_planted_rise_is_recovered_however_densely_it_is_sampled(spark, tmp_pa
     assert rising.rmse < 1e-6 and flat.rmse < 1e-6
 
 
+def test_profiles_far_above_the_base_get_finite_parameters(spark, tmp_path):
+    above = np.arange(0.0, 100, 5)
+    rising = (250 - 90 * np.exp(-above / 30)).tolist()
+    rows = profile(1, alt_temp=(4000 + above).tolist(), temp=180.0)
+    rows += profile(2, alt_temp=(4000 + above).tolist(), temp=rising)
+    rows += profile(3, alt_temp=(150_000 + above).tolist(), temp=rising)
+    fits = sorted(exosphere_temperature_fit(spark, write_tables(tmp_path, samples=rows)).collect())
+    assert np.isfinite([fit[2:] for fit in fits]).all()
+    assert (fits[0].t_top, fits[0].t_base) == (180, 180)
+    assert rising_curve(4000 + above, *fits[1][3:6]) == pytest.approx(rising)
+
+
 def test_longitude_waves_match_a_direct_solution(spark, source):
     samples = with_bin(samples_in_pandas(source).dropna(subset="temp"), np.arange(100, 200, 3))
     samples = with_bin(samples, np.linspace(0, 360, 11), "lon", "sector")
@@ -107,9 +119,14 @@ def test_a_planted_wave_shows_at_its_wavelength_with_its_variance(spark, tmp_pat
     too_short = scans(4, 10.0, range(1), whole[:60])
     too_sparse = scans(5, 10.0, range(1), whole[::7])
     rows = scans(1, 10.0, range(6), whole) + scans(2, 20.0, range(1), whole[::-1])
+    rows += scans(6, None, range(1), whole) + profile(7, alt_temp=whole.tolist())
     source = write_tables(tmp_path, samples=rows + spiked + too_short + too_sparse)
 
-    spectrum = vertical_wave_spectra(spark, source).toPandas().set_index("wavelength_km")
+    spectrum = vertical_wave_spectra(spark, source, output=f"{tmp_path}/excluded")
+    excluded = spark.read.parquet(f"{tmp_path}/excluded").select("orbit", "reason")
+    reasons = ["spike", "too_short", "too_sparse", "no_latitude", "no_temperature"]
+    assert_same_rows(excluded, enumerate(reasons, 3))
+    spectrum = spectrum.toPandas().set_index("wavelength_km")
     assert spectrum["power_mean"].idxmax() == 10
     assert spectrum["power_mean"].sum() / 60 == pytest.approx(0.05**2 / 2, rel=0.02)
     assert spectrum.loc[10, ["lat_mid", "profile_count", "scan_count"]].tolist() == [15, 2, 7]

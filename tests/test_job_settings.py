@@ -9,7 +9,7 @@ from limbwise.functions.bins import LinearBins
 from limbwise.operators.grids import GridLayout
 from limbwise.operators.selection import around_orbit
 from limbwise.operators.summaries import side_by_side
-from limbwise.plans import cross_sections, extracts, figures, stability, windows
+from limbwise.plans import cross_sections, extracts, figures, mean_profiles, stability, windows
 from limbwise.plans.profiles import profile_scans
 from tests.support.compare import assert_same_rows
 from tests.support.tables import MARCH_2015, profile, write_tables
@@ -97,6 +97,51 @@ def test_scans_end_at_jumps_and_turns_but_not_at_a_repeated_altitude(spark, tmp_
     assert_same_rows(scans.select("scan", "direction", "first_level", "last_level"), expected)
 
 
+@pytest.mark.usefixtures("any_limits")
+def test_samples_that_do_not_move_still_belong_to_a_scan(spark, tmp_path):
+    rows = profile(1, alt_temp=5.0) + profile(2, alt_temp=[5.0] * 3)
+    rows += profile(3, alt_temp=[1.0, 1.0, 1.0, 2.0, *[3.0] * 30, 2.0, 1.0])
+    scans = profile_scans(spark, write_tables(tmp_path, samples=rows))
+    expected = [(1, "flat", 1), (2, "flat", 3), (3, "up", 33), (3, "down", 3)]
+    assert_same_rows(scans.select("orbit", "direction", "sample_count"), expected)
+
+
+def test_requests_are_answered_up_to_the_ends_of_the_integers(spark, tmp_path):
+    orbits = [3 * 10**18, 2**63 - 1, -(2**63)]
+    rows = [row for orbit in orbits for row in profile(orbit, alt_temp=101.0, temp=[1.0] * 6)]
+    requests = [
+        {"window_id": number, "leg": "i", "centre": centre, "width": 5000}
+        for number, centre in enumerate([*orbits, 2**63 - 2500, 2**63 - 2501])
+    ]
+    source = write_tables(tmp_path, samples=rows, orbit_windows=requests)
+    answers = windows.requested_window_profiles(spark, source).select("window_id", "temp_count")
+    assert_same_rows(answers, [(number, 6) for number in range(4)])
+
+
+def test_a_fill_value_stops_a_grid_until_its_range_is_given(spark, tmp_path):
+    rows = profile(1, lon=5.0, alt_temp=[-9.9e10, 103.8, 108.8], temp=[1.0, 200.0, 210.0])
+    source = write_tables(tmp_path, samples=rows)
+    with pytest.raises(ValueError, match="-99000000000"):
+        cross_sections.cross_section(spark, source)
+    grid = cross_sections.cross_section(spark, source, layout=GridLayout(altitude_range=(100, 115)))
+    # At 3500 km from the centre g is 3.49618 m/s², and at 200 K cp is 733.98 J/(kg K).
+    n2 = (10 / 5000 + 3.49618 / 733.98) * 3.49618 / 200
+    assert grid.count() == 2 and grid.where("y_bin = 0").first().n2 == pytest.approx(n2, rel=1e-5)
+
+
+def test_density_can_be_summarised_on_its_own_altitudes(spark, tmp_path):
+    source = write_tables(tmp_path, samples=profile(1, alt_den=[101.0, 103.0], density=[2.0, 4.0]))
+    settings = {"axis": Axis("alt_den", TEN_KM.bins), "value": "density", "altitude": "alt_den"}
+    summary = mean_profiles.complete_binned_profile(spark, source, **settings)
+    occupied = summary.select("density_mean", "alt_mean", "standard_error").dropna()
+    assert_same_rows(occupied, [(3.0, 102.0, 1.0)])
+
+
+def test_series_can_be_limited_to_orbits_and_months(spark, gappy_orbits):
+    series = figures.profile_series(spark, gappy_orbits, orbits=(9, 12), months=[(2015, 3)])
+    assert [row.orbit for row in series.collect()] == [10]
+
+
 def test_vertical_bins_span_the_chosen_orbits_including_unusable_samples(spark, tmp_path):
     rows = profile(700, alt_temp=0.0) + profile(701, alt_temp=[101.0, 120.0])
     rows += profile(702, alt_temp=[103.0, 104.5], temp=150.0, lon=200.0)

@@ -1,13 +1,10 @@
 """Models are judged on held-out orbits; clusters and modes against NumPy."""
 
-import os
-
 import numpy as np
 import pandas as pd
 import pytest
 
 from limbwise.plans import learning
-from limbwise.storage.table import Table
 from tests.support.compare import assert_same_rows
 from tests.support.tables import profile, samples_in_pandas, shuffled_copy, with_bin, write_tables
 
@@ -18,8 +15,8 @@ each_model = pytest.mark.parametrize(
 
 
 @pytest.fixture(scope="module")
-def long_mission() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def long_mission(data_folder) -> str:
+    return str(data_folder / "sf0.1")
 
 
 def isothermal_profiles(temps: list[float]) -> list[dict]:
@@ -42,7 +39,7 @@ def test_the_temperature_model_beats_the_mean_profile(spark, long_mission, tmp_p
     result = learning.temperature_model(spark, long_mission, output=str(tmp_path)).toPandas()
     error = (result["temp"] - result["predicted"]).abs().mean(skipna=False)
     assert error < 0.75 * baseline
-    reported = Table(spark, f"{tmp_path}/metrics").read().drop("model_path")
+    reported = spark.read.parquet(f"{tmp_path}/metrics").drop("model_path")
     assert_same_rows(reported, [(len(held_out), error, baseline)])
 
 
@@ -54,7 +51,7 @@ def test_the_instability_model_ranks_unstable_samples_higher(spark, long_mission
 
     assert area > 0.76
     assert scores["probability"].between(0, 1).all() and (scores["orbit"] % 5 == 0).all()
-    reported = Table(spark, f"{tmp_path}/metrics").read().first()
+    reported = spark.read.parquet(f"{tmp_path}/metrics").first()
     assert reported.area_under_curve == pytest.approx(area, abs=0.005)
 
 
@@ -94,7 +91,7 @@ def test_clusters_are_settled_and_tighter_than_equal_groups(spark, source, tmp_p
     assert np.allclose(result["distance"], distances[np.arange(len(result)), result["cluster"]])
     assert (distances.argmin(axis=1) == result["cluster"]).mean() >= 0.99
     assert (result["distance"] ** 2).sum() <= quartered_error
-    written = Table(spark, str(tmp_path)).read().select("cluster", "mean_vector")
+    written = spark.read.parquet(str(tmp_path)).select("cluster", "mean_vector")
     assert_same_rows(written, enumerate(means.to_numpy().tolist()))
 
 

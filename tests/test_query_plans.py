@@ -6,6 +6,7 @@ import pytest
 
 from limbwise.catalogue import all_jobs
 from limbwise.operators.grids import GridLayout, grid
+from limbwise.settings import STRETCH_LEVELS
 from limbwise.sources.tables import read_samples
 
 
@@ -57,6 +58,27 @@ def test_analyses_use_only_equi_joins_and_stay_in_the_jvm(plan_of, job):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Arrow|Pandas", plan_of(job))
 
 
+def test_a_subset_of_orbits_and_months_reaches_every_scan(spark, mission, plan_of):
+    subset = {"orbits": (700, 1000), "months": [(2015, 2)]}
+    plan = plan_of(all_jobs()["relative_perturbation"](spark, mission, **subset))
+    scans = re.findall("PushedFilters.*", plan)
+    assert scans and all("LessThan(orbit,1000)" in scan and "(unixtime," in scan for scan in scans)
+
+
+@pytest.mark.parametrize("job", ["sliding_window_profiles", "sliding_window_members"])
+def test_sliding_windows_scan_once_and_shuffle_twice(plan_of, job):
+    plan = plan_of(job)
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2
+
+
+def test_neighbours_are_borrowed_for_long_orbits_only(plan_of, configure):
+    configure(STRETCH_LEVELS.key, 10**9)
+    assert plan_of("sample_stability").count("FileScan") == 1
+    configure(STRETCH_LEVELS.key, 500)
+    _, second_scan = re.findall("PushedFilters.*", plan_of("sample_stability"))
+    assert re.search(r"(EqualTo|In)\(orbit,", second_scan)
+
+
 def test_the_top_samples_are_trimmed_before_their_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("extreme_perturbations"))
 

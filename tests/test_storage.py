@@ -5,11 +5,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from limbwise.storage.bucketed import BucketedTable, orbit_bucket
+from limbwise.settings import BUCKET_ORBITS
+from limbwise.storage.bucketed import BucketedTable, added_up, orbit_buckets
 from limbwise.storage.commit_log import Commit, CommitLog
 from limbwise.storage.folder import Folder
-from limbwise.storage.table import Table, publish
+from limbwise.storage.outputs import publish
+from limbwise.storage.table import MAX_FOLDERS, Table
 from limbwise.storage.workspace import CHECKPOINT_SETTING, shared_folder, stage
+from limbwise.stores.profile_table import ProfileTable
 from tests.support.compare import assert_same_rows
 from tests.support.failures import stopped_before_commit
 
@@ -48,11 +51,10 @@ def test_a_named_batch_takes_effect_once(spark, table):
     assert table.read().count() == table.commit_count() == 2
 
 
-def test_compacting_keeps_the_rows_and_the_memory_of_batches(spark, table):
-    for batch in "abcde":
-        table.append(spark.range(2), batch)
-    table.compact().append(spark.range(2), "c")
-    assert len(table.folders()) == 1 and table.read().count() == 10
+def test_folding_keeps_the_rows_and_the_memory_of_batches(spark, table):
+    for batch in [*range(MAX_FOLDERS + 1), 2]:
+        table.append(spark.range(2), str(batch))
+    assert len(table.folders()) == 1 and table.read().count() == 2 * (MAX_FOLDERS + 1)
 
 
 def test_a_batch_whose_number_another_took_has_not_happened(spark, tmp_path):
@@ -64,7 +66,7 @@ def test_a_batch_whose_number_another_took_has_not_happened(spark, tmp_path):
 
 
 def test_the_log_counts_its_commits_and_refuses_a_second_writer(spark, tmp_path):
-    log, commit = CommitLog(Folder(spark, str(tmp_path))), Commit("", {}, "csv", [], [])
+    log, commit = CommitLog(Folder(spark, str(tmp_path))), Commit("", {}, [], [])
     for number in range(20):
         assert len(log) == number
         log.add(number, commit)
@@ -77,26 +79,31 @@ def test_reading_a_table_that_was_never_written_fails_clearly(table):
         table.read()
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    table = BucketedTable(spark, str(tmp_path), orbit_bucket())
-    schema = "orbit long, note string"
-    first = spark.createDataFrame([(1, "a"), (2, "a"), (50_000, "a")], schema)
-    second = spark.createDataFrame([(2, "b"), (3, "b")], schema)
-    table.upsert(first.select("orbit"), first, "1")
+def test_a_new_version_replaces_a_profile_without_rewriting_any_file(spark, tmp_path, configure):
+    table = ProfileTable(spark, str(tmp_path))
+    schema = "orbit long, leg string, note string"
+    first = spark.createDataFrame([(1, "i", "a"), (2, "i", "a"), (50_000, "i", "a")], schema)
+    second = spark.createDataFrame([(2, "i", "b"), (3, "i", "b")], schema)
+    table.offer(first, "1")
     files_before = set(table.read().inputFiles())
-    table.upsert(second.select("orbit"), second, "2")
-
-    assert_same_rows(table.read(), [(1, "a"), (2, "b"), (3, "b"), (50_000, "a")])
-    (untouched,) = files_before & set(table.read().inputFiles())
-    assert "bucket=5" in untouched
-
-
-def test_lazy_accumulation_keeps_the_total_and_folds_now_and_then(spark, tmp_path):
-    table = BucketedTable(spark, str(tmp_path), orbit_bucket())
-    one, total = spark.sql("SELECT 7L AS orbit, 1L AS count"), F.sum("count").alias("count")
-    for batch in [*range(10), 9]:
-        table.accumulate(one, ["orbit"], [total], str(batch), lazily=True)
-    assert_same_rows(table.read(), [(7, 9), (7, 1)])
+    table.offer(second, "2")
+
+    assert_same_rows(table.read().drop("leg"), [(1, "a"), (2, "b"), (3, "b"), (50_000, "a")])
+    assert files_before < set(table.read().inputFiles())
+    configure(BUCKET_ORBITS.key, 7)
+    with pytest.raises(ValueError, match="is split by"):
+        ProfileTable(spark, str(tmp_path)).offer(second, "3")
+
+
+def test_accumulation_keeps_the_total_and_folds_only_fragmented_buckets(spark, tmp_path):
+    total = added_up(["orbit"], [F.sum("count").alias("count")])
+    table = BucketedTable(spark, str(tmp_path), orbit_buckets(spark), total)
+    table.append(spark.sql("SELECT 50000L AS orbit, 1L AS count"), "far")
+    (untouched,) = table.read().inputFiles()
+    for batch in [*range(MAX_FOLDERS + 1), MAX_FOLDERS]:
+        table.append(spark.sql("SELECT 7L AS orbit, 1L AS count"), str(batch))
+    assert_same_rows(table.read(), [(7, MAX_FOLDERS + 1), (50_000, 1)])
+    assert untouched in table.read().inputFiles() and len(table.read().inputFiles()) == 3
 
 
 def test_scratch_and_unnamed_output_go_to_the_configured_folder(spark):

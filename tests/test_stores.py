@@ -1,8 +1,10 @@
 """Long-lived tables under stops, repeats and late data."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from limbwise.plans.maintenance import incremental_bin_summaries, upsert_profile_revisions
 from limbwise.schema import PROFILE_FEED, SAMPLES
 from limbwise.sources.tables import read_profile_files, read_samples
 from limbwise.stores.block_summaries import BlockSummaries
@@ -13,7 +15,7 @@ from tests.support.archive import read_archive, sound_files
 from tests.support.compare import assert_same_rows
 from tests.support.failures import stopped_before_commit
 from tests.support.files import counting_decoder
-from tests.support.tables import MARCH_2015, delivery, profile
+from tests.support.tables import MARCH_2015, delivery, profile, write_tables
 
 
 @pytest.mark.parametrize("stop_at", ["samples", "ledger"])
@@ -104,3 +106,30 @@ def test_revisions_replace_whole_profiles_in_any_order(spark, tmp_path):
     assert_same_rows(content(), expected)
     assert_same_rows(store.quarantined().select("delivery_id"), [(7,)])
     assert read_samples(spark, f"{tmp_path}/samples").count() == len(expected)
+
+
+def test_merging_one_profile_writes_only_its_own_rows(spark, mission, tmp_path):
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    store = RevisedSamples(spark, str(tmp_path))
+    store.initialise(read_samples(spark, mission))
+    before = rows_on_disk()
+    store.merge(spark.createDataFrame([delivery(1, 812, temp=[1.0] * 55)], PROFILE_FEED), "one")
+    assert rows_on_disk() == before + 55
+
+
+def test_a_later_run_merges_new_data_and_a_repeated_one_changes_nothing(spark, tmp_path):
+    first, second = (
+        write_tables(
+            tmp_path / str(orbit),
+            samples=profile(orbit, alt_temp=96.0, temp=[100.0] * orbit),
+            profile_feed=[delivery(orbit, 10 + orbit, temp=[1.0])],
+        )
+        for orbit in (1, 2)
+    )
+    for source in (first, second, second):
+        summary = incremental_bin_summaries(spark, source, batches=1, output=f"{tmp_path}/sums")
+        samples = upsert_profile_revisions(spark, source, batches=1, output=f"{tmp_path}/merged")
+    assert_same_rows(summary.select("temp_count"), [(3,)])
+    assert_same_rows(samples.groupBy("orbit").count(), [(1, 1), (2, 2), (11, 1), (12, 1)])

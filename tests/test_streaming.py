@@ -1,10 +1,12 @@
 """Streaming jobs reach the same result through failures, lost commits and any order of arrival."""
 
+from contextlib import nullcontext
+
 import pyarrow.parquet as pq
 import pytest
 
-from limbwise.sources.archive import scan_folder
-from limbwise.streaming import replays_sql
+from limbwise.sources.archive import watch_folder
+from limbwise.streaming import replays, replays_sql
 from limbwise.streaming.alerts import InstabilityAlerts
 from limbwise.streaming.coverage import LiveCoverage
 from limbwise.streaming.files import LiveSamples
@@ -14,7 +16,7 @@ from limbwise.streaming.windows import LiveWindows
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.failures import stopped_after_commit, stopped_before_commit
 from tests.support.files import npz_bytes, profile_variables
-from tests.support.tables import SCHEMAS, archived, delivery, profile, write_table
+from tests.support.tables import SCHEMAS, archived, delivery, profile, shuffled_copy, write_table
 
 
 @pytest.fixture
@@ -40,9 +42,8 @@ def arrive(spark, tmp_path):
         (LiveWindows, "samples", "windows", replays_sql.STREAM_SLIDING_WINDOWS),
         (LiveCoverage, "samples", "days", replays_sql.STREAM_DAILY_COVERAGE),
         (LiveMeanProfile, "profile_feed", "summary", replays_sql.STREAM_REVISED_MEAN_PROFILE),
-        (InstabilityAlerts, "profile_feed", "alerts", replays_sql.STREAM_INSTABILITY_ALERTS),
     ],
-    ids=["grid", "windows", "coverage", "mean profile", "alerts"],
+    ids=["grid", "windows", "coverage", "mean profile"],
 )
 def test_failures_on_either_side_of_a_commit_change_nothing(
     arrive, awkward_mission, job_type, table, last_written, sql
@@ -56,6 +57,60 @@ def test_failures_on_either_side_of_a_commit_change_nothing(
     assert_matches_sql(arrive(job_type, table, rows[2::3]).read(), sql, awkward_mission)
 
 
+@pytest.mark.parametrize("sink_committed", [True, False])
+def test_alerts_survive_a_lost_commit(arrive, awkward_mission, tmp_path, sink_committed):
+    rows = pq.read_table(f"{awkward_mission}/profile_feed.parquet").to_pylist()
+    arrive(InstabilityAlerts, "profile_feed", rows[0::3])
+    arrive(InstabilityAlerts, "profile_feed", rows[1::3])
+    for log in ["checkpoint/commits"] + ["alerts/_spark_metadata"] * (not sink_committed):
+        (tmp_path / "job" / log / "1").unlink()
+        (tmp_path / "job" / log / ".1.crc").unlink(missing_ok=True)
+    job = arrive(InstabilityAlerts, "profile_feed", rows[2::3] + rows[0::3])
+    assert_matches_sql(job.read(), replays_sql.STREAM_INSTABILITY_ALERTS, awkward_mission)
+
+
+@pytest.mark.parametrize(
+    ("name", "last_written"),
+    [
+        ("stream_cross_section", "grid"),
+        ("stream_sliding_windows", "windows"),
+        ("stream_daily_coverage", "days"),
+        ("stream_revised_mean_profile", "summary"),
+        ("stream_consolidate_files", "samples"),
+        ("stream_instability_alerts", None),
+    ],
+)
+def test_a_job_resumes_on_its_own_output(spark, awkward_mission, tmp_path, name, last_written):
+    job = getattr(replays, name)
+    with stopped_after_commit(last_written) if last_written else nullcontext():
+        job(spark, awkward_mission, batches=2, output=str(tmp_path))
+    resumed = job(spark, awkward_mission, batches=2, output=str(tmp_path))
+    if sql := getattr(replays_sql, name.upper(), None):
+        assert_matches_sql(resumed, sql, awkward_mission)
+    else:
+        assert_same_rows(resumed, job(spark, awkward_mission, batches=1))
+
+
+def test_a_folder_is_streamed_in_place_and_a_rerun_takes_its_new_files(spark, mission, tmp_path):
+    def counted() -> int:
+        grid = replays.stream_cross_section(spark, source, output=f"{tmp_path}/job")
+        return grid.groupBy().sum("temp_count").first()[0]
+
+    source = shuffled_copy(mission, tmp_path)
+    before = counted()
+    late = profile(1, lon=5.0, alt_temp=96.0, temp=100.0)
+    write_table(tmp_path / "samples.parquet" / "late.parquet", "samples", late)
+    assert counted() == before + 1 and not (tmp_path / "job" / "landing").exists()
+
+
+def test_copies_of_a_row_arrive_in_different_batches_and_count_once(spark, tmp_path):
+    write_table(tmp_path / "samples.parquet", "samples", profile(1, unixtime=0.0) * 3)
+    days = replays.stream_daily_coverage(spark, str(tmp_path), output=f"{tmp_path}/job")
+    landed = (tmp_path / "job" / "landing").rglob("*.parquet")
+    assert [pq.read_metadata(file).num_rows for file in landed] == [1, 1, 1]
+    assert days.first().sample_count == 1
+
+
 def test_a_late_anchor_takes_in_orbits_that_came_before_it_from_another_bucket(arrive):
     arrive(LiveWindows, "samples", profile(10_005, alt_temp=96.0, temp=[100.0] * 10))
     job = arrive(LiveWindows, "samples", profile(9_986, temp=None) + profile(9_985, temp=None))
@@ -93,7 +148,7 @@ def test_a_watched_folder_is_ingested_as_files_appear(spark, tmp_path):
     release = tmp_path / "archive" / "temperatures_v01r00"
     release.mkdir(parents=True)
     job = LiveSamples(spark, f"{tmp_path}/job")
-    query = job.start(scan_folder(spark, f"{tmp_path}/archive", streaming=True), every="0 seconds")
+    query = job.start(watch_folder(spark, f"{tmp_path}/archive"), every="0 seconds")
     try:
         for orbit in (1, 2):
             upload = tmp_path / f"temp_{orbit}in.npz"
