@@ -55,9 +55,11 @@ def drop_near_copies(
     )
     prints = stage(docs.select(key.alias("key"), _fingerprints(shingle_words)))
     leaders = _with_leader(prints, F.col("key"), radius, tile_size).where("key = leader")
+    # As text, the key has one type on both sides, so the join and the window share a shuffle.
+    names = leaders.select(F.col("key").cast("string")).distinct()
     place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    distinct = boxed(docs, key=key).withColumn("place", place).where(F.col("place") == 1)
-    return unboxed(distinct.join(leaders.select("key").distinct(), "key", "left_semi"))
+    distinct = boxed(docs, key=key.cast("string")).withColumn("place", place).where("place = 1")
+    return unboxed(distinct.join(names, "key", "left_semi"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
