@@ -23,7 +23,9 @@ def boxed(rows: DataFrame, **working: Column) -> DataFrame:
 def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     """Undo ``boxed`` and add results, each of which replaces an input column of its name."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(*[F.col("row")[name].alias(name) for name in names], *_named(results))
+    # In a single projection, a result could take one of the caller's columns for a working one.
+    finished = rows.select("row", *_named(results))
+    return finished.select(*[F.col("row")[name].alias(name) for name in names], *results)
 
 
 def over_texts(function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int) -> Column:
