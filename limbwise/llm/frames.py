@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from limbwise.llm.arrays import slices
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null as the empty text."""
@@ -36,10 +38,20 @@ def over_texts(function: Callable[[pa.Array], pa.Array], returns: str, slice_byt
             for rows in slices(texts, slice_bytes):
                 yield function(texts[rows])
 
+    limit_arrow_batches(SparkSession.active())
     # The mark keeps the optimiser from repeating the call for each use of its result.
     return F.arrow_udf(on_slices, returns).asNondeterministic()(whole_text())
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send Python a few megabytes of text at a time, unless the session has a limit of its own.
+
+    Spark's default of 64 MB exists in several copies per task, all outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4000000b")
+
+
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """Broadcast a recipe. The function returned builds it once per Python worker, not per task."""
     cell = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from limbwise.llm.arrays import binary_array, bounds_of, ranges, slices
 from limbwise.llm.byte_pairs import LibraryEncoder
-from limbwise.llm.frames import per_worker, whole_text
+from limbwise.llm.frames import limit_arrow_batches, per_worker, whole_text
 from limbwise.llm.segments import SLICE_BYTES, TOKEN_ID, SegmentEncoder
 from limbwise.settings import require_positive
 
@@ -45,6 +45,7 @@ def pack_documents(
     length are placed in order of id. A task packs about ``group_bytes`` of text at a time.
     """
     require_positive(window=window, group_bytes=group_bytes)
+    limit_arrow_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = per_worker(docs.sparkSession, partial(LibraryEncoder, definition))
 
