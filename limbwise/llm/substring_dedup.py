@@ -71,7 +71,8 @@ def remove_repeats(
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
     removed = F.coalesce("spans", F.array())
-    joined = numbered.join(listed, "text_id", "left")
+    # The spans grow with the corpus, and their stored size says little about their size in memory.
+    joined = numbered.join(listed.hint("merge"), "text_id", "left")
     return unboxed(joined, removed_spans=removed, kept_bytes=_without(body, removed))
 
 
@@ -123,7 +124,7 @@ class _Search:
         body = F.substring("body", F.col("start") + 1, F.col("end") - F.col("start"))
         return _stage_and_release(
             _stage_and_release(shared)
-            .join(texts, "text_id")
+            .join(texts.hint("merge"), "text_id")
             .select("text_id", F.col("start").alias("offset"), "home", body.alias("body"))
         )
 
