@@ -1,18 +1,15 @@
 """SentencePiece encoding and decoding for vocabularies of the merge (BPE) type.
 
-Encoding starts from single characters and keeps an agenda of the adjacent pairs that form a piece.
-It merges the best-scored pair, the leftmost among equals, until none is left. The ``sentencepiece``
-library supplies the vocabulary, normalises and decodes, and checks the ids in every Arrow batch.
-A difference fails the job, so a model of another type cannot yield wrong data unnoticed.
+Encoding starts from single characters and merges adjacent pairs in the order of their scores, as
+``merge_agenda`` describes. The ``sentencepiece`` library supplies the vocabulary, normalises and
+decodes, and checks the ids in every Arrow batch. A difference fails the job, so a model of another
+type cannot yield wrong data unnoticed.
 
 Null texts encode as empty ones, equal texts alike, and nothing is sampled.
 """
 
-import struct
 from collections.abc import Callable
 from functools import partial
-from heapq import heapify, heappop, heappush
-from operator import add
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from limbwise.llm.frames import boxed, over_texts, per_worker, unboxed
+from limbwise.llm.merge_agenda import Merger
 from limbwise.llm.segments import SLICE_BYTES, SegmentEncoder
 from limbwise.settings import require_positive
 
@@ -88,16 +86,17 @@ class MergeEncoder(SegmentEncoder):
         self._library = library = SentencePieceProcessor(model_proto=model, num_threads=1)
         self._add_begin, self._add_end, self._check_every = add_begin, add_end, check_every
         reserved = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
-        self._ids = {
+        ids = {
             library.id_to_piece(index).replace(_SPACE_MARK, " "): index
             for index in range(len(library))
             if not any(is_kind(index) for is_kind in reserved)
         }
-        self._costs = {piece: -library.get_score(index) for piece, index in self._ids.items()}
-        self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        scores = {piece: library.get_score(index) for piece, index in ids.items()}
+        byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        self._merger = Merger(ids, scores, byte_ids)
         self._apart = np.ones((256, 256), bool)
         self._apart[:, 0x80:0xC0] = False
-        for piece in map(str.encode, self._ids):
+        for piece in map(str.encode, ids):
             for pair in zip(piece, piece[1:]):
                 self._apart[pair] = False
 
@@ -128,39 +127,7 @@ class MergeEncoder(SegmentEncoder):
         return self._apart.take(data[:-1].astype(np.uint16) << 8 | data[1:])
 
     def encode_segments(self, segments: list[str]) -> list[bytes]:
-        encoded = []
-        for segment in segments:
-            ids = []
-            for symbol in filter(None, self._merge(segment)):
-                if symbol in self._ids:
-                    ids.append(self._ids[symbol])
-                else:
-                    ids.extend(self._byte_ids[byte] for byte in symbol.encode())
-            encoded.append(struct.pack(f"<{len(ids)}I", *ids))
-        return encoded
-
-    def _merge(self, segment: str) -> list[str]:
-        """The final symbols, each at the place of its first character; other places are empty."""
-        costs, size = self._costs, len(segment)
-        symbols = [*segment, ""]
-        pairs = enumerate(map(add, segment, segment[1:]))
-        agenda = [(costs[pair], left, pair) for left, pair in pairs if pair in costs]
-        heapify(agenda)
-        while agenda:
-            _, left, merged = heappop(agenda)
-            right, end = left + len(symbols[left]), left + len(merged)
-            if right + len(symbols[right]) != end or right == end:
-                continue  # One of the two has been merged since the entry was made.
-            symbols[left], symbols[right] = merged, ""
-            if end < size and (pair := merged + symbols[end]) in costs:
-                heappush(agenda, (costs[pair], left, pair))
-            if left:
-                before = left - 1
-                while not symbols[before]:
-                    before -= 1
-                if (pair := symbols[before] + merged) in costs:
-                    heappush(agenda, (costs[pair], before, pair))
-        return symbols
+        return self._merger.encode(segments)
 
 
 def _fuse_runs(ids: np.ndarray, bounds: np.ndarray, unknown: int) -> tuple[np.ndarray, np.ndarray]:

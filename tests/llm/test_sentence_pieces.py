@@ -1,5 +1,6 @@
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from limbwise.llm import segments
+from limbwise.llm.merge_agenda import Merger
 from limbwise.llm.queries import sentence_piece_round_trip
 from limbwise.llm.sentence_pieces import MergeEncoder, SentencePieces
 from tests.llm.support import assert_columns_kept, documents, odd_documents
@@ -38,8 +40,32 @@ def test_the_agenda_equals_the_library_as_the_cache_overflows(model_file, librar
     check()
 
 
+@settings(max_examples=200, deadline=None)
+@given(
+    st.dictionaries(st.text("ab\x00", min_size=1, max_size=4), st.integers(-3, 0), max_size=30),
+    st.lists(st.text("ab\x00", max_size=12) | st.text("ab", min_size=30, max_size=36), max_size=8),
+)
+def test_short_and_long_segments_merge_like_a_plain_search_with_tied_scores(scores, texts):
+    scores = {"a": 0, "b": 0} | scores
+    ids = {piece: 256 + index for index, piece in enumerate(scores)}
+
+    def searched(text):
+        symbols = list(text)
+        while pairs := [
+            (-scores[pair], left, pair)
+            for left, pair in enumerate(map(str.__add__, symbols, symbols[1:]))
+            if pair in scores
+        ]:
+            _, left, pair = min(pairs)
+            symbols[left : left + 2] = [pair]
+        return [ids[symbol] if symbol in ids else ord(symbol) for symbol in symbols]
+
+    encoded = Merger(ids, scores, range(256)).encode(texts)
+    assert [np.frombuffer(row, "<u4").tolist() for row in encoded] == list(map(searched, texts))
+
+
 def test_a_difference_from_the_library_is_an_error(model_file, monkeypatch):
-    monkeypatch.setattr(MergeEncoder, "_merge", lambda self, segment: list(segment))
+    monkeypatch.setattr(Merger, "_merge_rows", lambda self, table: None)
     with pytest.raises(ValueError, match="differ from the library"):
         MergeEncoder(model_file.read_bytes(), False, False, 1).ids_of(pa.array(["", "the end"]))
 
