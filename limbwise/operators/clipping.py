@@ -2,64 +2,27 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 
 from limbwise.functions.moments import merged_statistics
 from limbwise.operators.selection import has_all
-from limbwise.operators.skew import group_sizes, lookup
-from limbwise.schema import schema_of
-from limbwise.settings import MAX_GROUP_ROWS
-from limbwise.storage.workspace import materialize
+from limbwise.operators.skew import lookup
+from limbwise.storage.workspace import materialize, stage
 
-_OUTCOME = schema_of(
-    temp_count=LongType(),
-    rounds=IntegerType(),
-    kept_count=LongType(),
-    kept_mean=DoubleType(),
-    kept_std=DoubleType(),
-)
+_OUTCOME = ("temp_count", "rounds", "kept_count", "kept_mean", "kept_std")
 
 
 def sigma_clip(rows: DataFrame, group: Sequence[str], sigmas: float) -> DataFrame:
     """Drop temperatures over ``sigmas`` deviations from their group's mean, until none is left.
 
-    The samples are read once, into counts per distinct temperature. If those are few, each group
-    finishes within one task; otherwise every round of clipping is a distributed aggregate.
+    The samples are read once, into counts per distinct temperature, and each round of clipping
+    is a distributed aggregate over those. The kept values always form an interval, so one row per
+    group records all progress.
     """
     if not sigmas >= 1:
         raise ValueError(f"sigmas below 1 could clip every value, and {sigmas} was given")
-    tallies = materialize(rows.where(has_all("temp")).groupBy(*group, "temp").count())
-    if group_sizes(tallies, group).largest > MAX_GROUP_ROWS.get(rows.sparkSession):
-        return _clip_across_tasks(tallies, group, sigmas)
-
-    def clip_group(key: tuple, tally: pd.DataFrame) -> pd.DataFrame:
-        outcome = _clip_in_task(tally["temp"].to_numpy(), tally["count"].to_numpy(), sigmas)
-        return pd.DataFrame([(*key, *outcome)])
-
-    schema = StructType([*tallies.select(*group).schema, *_OUTCOME])
-    return tallies.groupBy(*group).applyInPandas(clip_group, schema)
-
-
-def _clip_in_task(
-    temps: np.ndarray, counts: np.ndarray, sigmas: float
-) -> tuple[int, int, int, float, float]:
-    total, rounds = counts.sum(), 0
-    while True:
-        kept = counts.sum()
-        mean = np.average(temps, weights=counts)
-        deviation = np.sqrt(counts @ (temps - mean) ** 2 / (kept - 1)) if kept > 1 else np.nan
-        outlying = np.abs(temps - mean) > sigmas * deviation
-        if len(temps) == 1 or not outlying.any():
-            return total, rounds, kept, mean, deviation
-        temps, counts, rounds = temps[~outlying], counts[~outlying], rounds + 1
-
-
-def _clip_across_tasks(tallies: DataFrame, group: Sequence[str], sigmas: float) -> DataFrame:
-    """The kept values always form an interval, so one row per group records all progress."""
+    tallies = stage(rows.where(has_all("temp")).groupBy(*group, "temp").count())
     temp, mean, allowed = F.col("temp"), F.col("kept_mean"), F.col("kept_std") * sigmas
     low, high = F.col("low"), F.col("high")
     has_outliers = (low < high) & (F.greatest(high - mean, mean - low) > allowed)
@@ -74,7 +37,7 @@ def _clip_across_tasks(tallies: DataFrame, group: Sequence[str], sigmas: float)
         )
         clipped = _describe(kept, [*group, "total", "rounds"])
         progress = materialize(progress.where(~has_outliers).unionByName(clipped))
-    return progress.withColumnRenamed("total", "temp_count").select(*group, *_OUTCOME.names)
+    return progress.withColumnRenamed("total", "temp_count").select(*group, *_OUTCOME)
 
 
 def _describe(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
