@@ -78,8 +78,8 @@ def decode_profiles(
     """Decode every sound file into one row of arrays. Writes ``profiles`` and ``quarantine``."""
     root = output_path(spark, output)
     decoded = decode_files(read_profile_files(spark, source), decoder)
-    with screened(decoded, f"{root}/quarantine") as profiles:
-        return publish(profiles.select("path", *PROFILE_KEY, *MEASURES), f"{root}/profiles")
+    profiles = screened(decoded, f"{root}/quarantine")
+    return publish(profiles.select("path", *PROFILE_KEY, *MEASURES), f"{root}/profiles")
 
 
 def release_changes(
@@ -131,14 +131,14 @@ def consolidate(
     """
     root = output_path(files.sparkSession, output)
     decoded = decode_files(files.where(release.holds_file()).select("path", "content"), decoder)
-    with screened(decoded, f"{root}/quarantine", strict=strict) as profiles:
-        # Sorting whole profiles gives the same order as sorting their samples, for far less.
-        samples = flatten(profiles.orderBy(*PROFILE_KEY, "path"))
-        if file_format == "csv":
-            samples = to_exchange(samples)
-        else:
-            samples = samples.withColumn("datetime", utc_datetime())
-        return publish(samples, f"{root}/samples", file_format=file_format)
+    profiles = screened(decoded, f"{root}/quarantine", strict=strict)
+    # Sorting whole profiles gives the same order as sorting their samples, for far less.
+    samples = flatten(profiles.orderBy(*PROFILE_KEY, "path"))
+    if file_format == "csv":
+        samples = to_exchange(samples)
+    else:
+        samples = samples.withColumn("datetime", utc_datetime())
+    return publish(samples, f"{root}/samples", file_format=file_format)
 
 
 def resume_consolidation(

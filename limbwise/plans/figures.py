@@ -121,17 +121,17 @@ def monthly_survey(
 
     files = read_profile_files(spark, source).where(release.holds_file())
     decoded = decode_files(files, decoder, TEMPERATURE_MEASURES)
-    with screened(decoded, f"{root}/quarantine") as profiles:
-        samples = with_month(flatten(profiles))
-        for name, columns in figures.items():
-            points = samples.select(*panel, "orbit", "path", "level", *columns)
-            publish(gathered(points, *panel), f"{root}/{name}", partition_by=panel)
-        overview = samples.groupBy(*panel, "orbit").agg(
-            F.count("*").alias("sample_count"),
-            *[
-                extreme(column).alias(f"{name}_{end}")
-                for name, column in ranges.items()
-                for end, extreme in (("min", F.min), ("max", F.max))
-            ],
-        )
-        return publish(overview, f"{root}/overview")
+    profiles = screened(decoded, f"{root}/quarantine")
+    samples = with_month(flatten(profiles))
+    for name, columns in figures.items():
+        points = samples.select(*panel, "orbit", "path", "level", *columns)
+        publish(gathered(points, *panel), f"{root}/{name}", partition_by=panel)
+    overview = samples.groupBy(*panel, "orbit").agg(
+        F.count("*").alias("sample_count"),
+        *[
+            extreme(column).alias(f"{name}_{end}")
+            for name, column in ranges.items()
+            for end, extreme in (("min", F.min), ("max", F.max))
+        ],
+    )
+    return publish(overview, f"{root}/overview")

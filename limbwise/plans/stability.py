@@ -103,9 +103,9 @@ def stability_report(
         files = first_files(files, file_limit)
 
     decoded = decode_files(files, decoder, ["alt_temp", "temp", "lat", "lst"])
-    with screened(decoded, f"{root}/quarantine") as profiles:
-        means = [array_mean(name).alias(f"{name}_mean") for name in ("lat", "lst")]
-        publish(profiles.select("path", *PROFILE_KEY, *means), f"{root}/locations")
-        summary = stability_summary(stability_of_profiles(profiles, gravity), axis)
-        report = with_error_measures(supported(summary, min_count))
-        return publish(report, f"{root}/report", file_format="csv")
+    profiles = screened(decoded, f"{root}/quarantine")
+    means = [array_mean(name).alias(f"{name}_mean") for name in ("lat", "lst")]
+    publish(profiles.select("path", *PROFILE_KEY, *means), f"{root}/locations")
+    summary = stability_summary(stability_of_profiles(profiles, gravity), axis)
+    report = with_error_measures(supported(summary, min_count))
+    return publish(report, f"{root}/report", file_format="csv")

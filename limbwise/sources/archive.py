@@ -7,7 +7,6 @@ before decoding, because filters are not pushed through the decoder.
 import fnmatch
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +24,7 @@ from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import BAD_NAME, OK, Decoder, decode_content
 from limbwise.storage.folder import listed_files
 from limbwise.storage.outputs import publish
-from limbwise.storage.workspace import cached, stage
+from limbwise.storage.workspace import stage
 
 _LOG = logging.getLogger(__name__)
 
@@ -133,19 +132,19 @@ def rejected_files(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") != OK).select("path", F.col("status").alias("reason"))
 
 
-@contextmanager
-def screened(decoded: DataFrame, quarantine: str, *, strict: bool = False) -> Iterator[DataFrame]:
-    """Record the bad files in a quarantine folder and yield the sound ones, decoding only once.
+def screened(decoded: DataFrame, quarantine: str, *, strict: bool = False) -> DataFrame:
+    """Record the bad files in a quarantine folder and return the sound ones.
 
-    In strict mode any bad file raises ``BadFilesError`` before the block runs.
+    The decoded files are staged, so each is decoded once even if an executor is lost, and later
+    steps read only the columns they need. In strict mode any bad file raises ``BadFilesError``.
     """
-    with cached(decoded):
-        if count := publish(rejected_files(decoded), quarantine).count():
-            message = f"{count} files cannot be ingested; see {quarantine}"
-            if strict:
-                raise BadFilesError(message)
-            _LOG.warning(message)
-        yield sound_profiles(decoded)
+    staged = stage(decoded)
+    if count := publish(rejected_files(staged), quarantine).count():
+        message = f"{count} files cannot be ingested; see {quarantine}"
+        if strict:
+            raise BadFilesError(message)
+        _LOG.warning(message)
+    return sound_profiles(staged)
 
 
 def _described(files: DataFrame) -> DataFrame:
