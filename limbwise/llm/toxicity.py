@@ -1,9 +1,10 @@
 """A toxicity classifier: FTRL-proximal logistic regression on hashed word n-grams and skip-grams.
 
-Each shard of the labelled sample runs the online updates of McMahan and others (2013), with a
-learning rate per coordinate, and the shards' weights are averaged. The L1 term leaves only a few
-thousand of them, so the hash space can be wide enough to make collisions negligible, and the model
-is still small to broadcast. Scoring a corpus needs no shuffle.
+Spark counts every feature over the whole labelled sample, and each example shrinks to the few
+features that are commoner in toxic texts than chance allows. Shards of these sparse examples run
+the online updates of McMahan and others (2013), with a learning rate per coordinate, and their
+weights are averaged. The L1 term leaves only a few thousand, so the hash space can be wide enough
+to make collisions negligible, and the model is still small to broadcast. Scoring needs no shuffle.
 """
 
 import math
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limbwise.llm.arrays import bounds_of, combine, run_bounds, slices
+from limbwise.llm.arrays import combine, run_bounds
 from limbwise.llm.frames import labelled_sample, over_texts, per_worker, whole_text
 from limbwise.llm.words import Words
 from limbwise.settings import require_positive
@@ -32,8 +33,7 @@ _SLICE_BYTES = 2**18
 class Ftrl:
     """Settings of the optimiser. A coordinate's rate is ``alpha / (beta + root)``.
 
-    ``root`` is the root of its summed squared gradients. A feature takes part in a shard if at
-    least ``min_documents`` there have it.
+    ``root`` is the root of its summed squared gradients.
     """
 
     alpha: float = 8.0
@@ -41,14 +41,19 @@ class Ftrl:
     l1: float = 0.2
     l2: float = 0.1
     epochs: int = 6
-    min_documents: int = 2
 
-    def run(self, shard: pa.Table) -> pa.Table:
-        """Train on rows of ``text`` and ``label``; return each non-zero ``weight`` by feature."""
-        shard = shard.sort_by([("text", "ascending"), ("label", "ascending")])
+    def run(self, shard: pa.Table, evidence: pd.Series) -> pa.Table:
+        """Each non-zero ``weight``, from rows of ``doc_id``, ``label`` and distinct ``features``.
+
+        ``evidence`` holds the value of every feature that occurs.
+        """
+        shard = shard.sort_by("doc_id")
         labels = shard["label"].to_numpy()
-        features, examples = self._examples(shard["text"].combine_chunks())
-        values = _evidence(examples, labels, len(features))
+        features, values = np.append(evidence.index, _BIAS), np.append(evidence, 1.0)
+        examples = [
+            np.append(evidence.index.get_indexer(own), len(evidence))
+            for own in shard["features"].to_numpy()
+        ]
         pull, root = np.zeros(len(features)), np.zeros(len(features))
         shuffler = np.random.default_rng(0)
         for _ in range(self.epochs):
@@ -62,25 +67,6 @@ class Ftrl:
         learned = self._weights(pull, root) * values
         return pa.table({"feature": features, "weight": learned}).filter(learned != 0)
 
-    def _examples(self, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The admitted features, ending with the bias, and for each text its indices in them."""
-        parts, sizes = [], []
-        for rows in slices(texts, _SLICE_BYTES):
-            owners, features = _distinct(*_features(Words(texts[rows].to_pylist())))
-            parts.append(features)
-            sizes.append(np.bincount(owners, minlength=rows.stop - rows.start))
-        ordered = np.concatenate(parts)
-        ordered.sort()
-        later = ordered[self.min_documents - 1 :]
-        common = later[later == ordered[: len(later)]]
-        admitted = pd.Index(common[run_bounds(common)[:-1]])
-        examples = [
-            np.append(found[found >= 0], len(admitted))
-            for features, counts in zip(parts, sizes)
-            for found in np.split(admitted.get_indexer(features), bounds_of(counts)[1:-1])
-        ]
-        return np.append(admitted, _BIAS), examples
-
     def _weights(self, pull: np.ndarray, root: np.ndarray) -> np.ndarray:
         """The proximal step in closed form, which is zero while the pull stays within ``l1``."""
         return (pull.clip(-self.l1, self.l1) - pull) / ((self.beta + root) / self.alpha + self.l2)
@@ -101,16 +87,19 @@ class ToxicityModel:
         *,
         optimiser: Ftrl = Ftrl(),
         max_examples: int = 20_000,
-        max_weights: int = 1_000_000,
-        shard_bytes: int = 6 * 2**20,
+        max_features: int = 1_000_000,
+        min_documents: int = 2,
+        shard_features: int = 4_000_000,
     ) -> "ToxicityModel":
         """Learn from ``labels`` of ``doc_id`` and ``label``, where 1 is toxic.
 
-        Training reads the whole texts of at most ``max_examples`` labelled ids, and the model
-        keeps at most ``max_weights`` weights, the largest. Null and contradictory labels are
+        Training reads the whole texts of at most ``max_examples`` labelled ids. It weighs at most
+        ``max_features`` features: the commonest of those in ``min_documents`` toxic examples. A
+        shard holds about ``shard_features`` occurrences of them. Null and contradictory labels are
         ignored, and a repeated id gives its smallest text. Without examples, all scores are 0.5.
         """
-        require_positive(max_examples=max_examples, max_weights=max_weights)
+        require_positive(max_examples=max_examples, max_features=max_features)
+        require_positive(min_documents=min_documents, shard_features=shard_features)
         sample = F.broadcast(labelled_sample(labels, max_examples))
         examples = stage(
             docs.select("doc_id", whole_text().alias("text"))
@@ -118,16 +107,16 @@ class ToxicityModel:
             .groupBy("doc_id", "label")
             .agg(F.min("text").alias("text"))
         )
-        (size,) = examples.agg(F.sum(F.octet_length("text"))).first()
-        shards = math.ceil((size or 1) / shard_bytes)
+        evidence = _evidence(examples, min_documents, max_features)
+        sparse = stage(_with_features(examples, evidence.index).drop("text"))
+        (size,) = sparse.agg(F.sum(F.size("features") + 1)).first()
+        shards = math.ceil((size or 1) / shard_features)
         kept = (
-            examples.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+            sparse.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
             .groupBy("shard")
-            .applyInArrow(lambda shard: optimiser.run(shard), "feature long, weight double")
+            .applyInArrow(lambda rows: optimiser.run(rows, evidence), "feature long, weight double")
             .groupBy("feature")
             .agg((F.sum("weight") / shards).alias("weight"))
-            .orderBy(F.abs("weight").desc(), "feature")
-            .limit(max_weights)
             .toArrow()
         )
         weights = pd.Series(kept["weight"].to_numpy(), kept["feature"].to_numpy())
@@ -147,9 +136,7 @@ class ToxicityModel:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """The probability of toxicity of each text. A feature counts once per text."""
-        owners, features = _features(Words(texts))
-        known = self.weights.index.get_indexer(features) >= 0
-        owners, features = _distinct(owners[known], features[known])
+        owners, features = _distinct_features(texts, self.weights.index)
         weights = self.weights.to_numpy()[self.weights.index.get_indexer(features)]
         return _sigmoid(self.bias + np.bincount(owners, weights, len(texts)))
 
@@ -167,26 +154,55 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.tile(words.owner, len(families)), hashes.view(np.int64)
 
 
-def _distinct(owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(owners << _FEATURE_BITS | features)
+def _distinct_features(texts: list[str], among: pd.Index | None) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_features``, but in order of text, once per text, and only those ``among``."""
+    owners, features = _features(Words(texts))
+    pairs = owners << _FEATURE_BITS | features
+    pairs = np.sort(pairs if among is None else pairs[among.get_indexer(features) >= 0])
     pairs = pairs[run_bounds(pairs)[:-1]]
     return pairs >> _FEATURE_BITS, pairs & _BIAS - 1
 
 
-def _evidence(examples: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
+def _with_features(examples: DataFrame, among: pd.Index | None) -> DataFrame:
+    known = per_worker(examples.sparkSession, lambda: among)
+
+    def listed(texts: pa.Array) -> pa.Array:
+        owners, features = _distinct_features(texts.to_pylist(), known())
+        bounds = owners.searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, features)
+
+    return examples.withColumn("features", over_texts(listed, "array<long>", _SLICE_BYTES))
+
+
+def _text_counts(examples: DataFrame, among: pd.Index | None, least: int, size: int) -> pd.Series:
+    """How many texts have each feature, for the ``size`` commonest with at least ``least``."""
+    counts = (
+        _with_features(examples, among)
+        .select(F.explode("features").alias("feature"))
+        .groupBy("feature")
+        .count()
+        .where(F.col("count") >= least)
+        .orderBy(F.desc("count"), "feature")
+        .limit(size)
+        .toArrow()
+    )
+    return pd.Series(counts["count"].to_numpy(), counts["feature"].to_numpy())
+
+
+def _evidence(examples: DataFrame, min_documents: int, max_features: int) -> pd.Series:
     """Each feature's value: how far toward 1 the toxic share of its texts lies, beyond chance.
 
     A text is toxic for a few of its words. Scaling by this keeps the thousands of innocent
-    features of a long text from either drowning those or adding up to a false alarm.
+    features of a long text from either drowning those or adding up to a false alarm. Features
+    without any value are left out.
     """
-    features, sizes = np.concatenate(examples), list(map(len, examples))
-    texts = np.bincount(features, minlength=size)
-    toxic = np.bincount(features[labels.astype(bool).repeat(sizes)], minlength=size)
-    rate = (labels.sum() + 1) / (len(labels) + 2)
+    is_toxic = F.col("label") == 1
+    toxic = _text_counts(examples.where(is_toxic), None, min_documents, max_features)
+    texts = _text_counts(examples, toxic.index, min_documents, max_features)
+    (rate,) = examples.agg((F.count_if(is_toxic) + 1) / (F.count("*") + 2)).first()
     by_chance = texts * rate + _CHANCE_DEVIATIONS * np.sqrt(texts * rate * (1 - rate))
-    values = np.maximum(toxic - by_chance, 0) / (texts * (1 - rate))
-    values[-1] = 1
-    return values
+    values = (toxic - by_chance) / (texts * (1 - rate))
+    return values[values > 0]
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

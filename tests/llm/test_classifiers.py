@@ -44,15 +44,19 @@ def test_held_out_labels_never_reach_training(spark, corpus):
 
 def test_one_proximal_step_by_hand():
     optimiser = Ftrl(alpha=2, beta=1, l1=0.1, l2=0.25, epochs=1)
-    (bias,) = optimiser.run(pa.table({"text": [""], "label": [1]}))["weight"].to_pylist()
+    example = pa.table({"doc_id": [1], "label": [1], "features": [[7, 8]]})
+    weight, bias = optimiser.run(example, pd.Series({7: 0.5, 8: 0.1}))["weight"].to_pylist()
     assert bias == pytest.approx((0.5 - 0.1) / ((1 + 0.5) / 2 + 0.25))
+    assert weight == pytest.approx(0.5 * (0.25 - 0.1) / ((1 + 0.25) / 2 + 0.25))
 
 
-def test_toxicity_is_sparse_and_found_anywhere_in_odd_rows(spark):
+@pytest.mark.parametrize("shard_features", [400, 10**6])
+def test_toxicity_is_sparse_and_found_anywhere_in_odd_rows(spark, shard_features):
     # The insult is made up for the test.
     train = [(n, prose(n, 60) + " zorkface" * (n % 4 == 0)) for n in range(100, 300)]
     known = labels(spark, [(n, int(n % 4 == 0)) for n, _ in train] + ODD_LABELS)
-    model = ToxicityModel.fit(documents(spark, train + odd_documents()), known, shard_bytes=40_000)
+    docs = documents(spark, train + odd_documents())
+    model = ToxicityModel.fit(docs, known, shard_features=shard_features)
     assert 0 < len(model.weights) < 100
 
     late = (50, prose(6, 60_000) + " ZorkFace!")
