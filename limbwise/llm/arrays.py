@@ -1,6 +1,7 @@
 """Small NumPy and Arrow helpers for code that runs inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,18 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return changes.nonzero()[0]
 
 
+def batches_by(
+    batches: Iterable[pa.RecordBatch], column: str
+) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The batches of each run of rows that agree on a numeric column, without holding a run."""
+    parts = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise(run_bounds(batch[column].to_numpy()))
+    )
+    return (run for _, run in groupby(parts, lambda part: part[column][0]))
+
+
 def combine(seed: int, *hashes: np.ndarray) -> np.ndarray:
     """One 64-bit hash per position from several, in which their order and the seed matter."""
     result = np.full(len(hashes[0]), seed, np.uint64) * GOLDEN

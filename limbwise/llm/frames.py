@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limbwise.llm.arrays import slices
+from limbwise.settings import Limit
+
+# A shuffle's bookkeeping grows with its partitions, so past this many a task does several units.
+MAX_TASKS = Limit("spark.limbwise.maxTasks", 100_000)
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -52,6 +56,11 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_BYTES, "4000000b")
 
 
+def task_count(spark: SparkSession, units: int) -> int:
+    """The partitions for so many units of work: one each, as far as a shuffle can afford."""
+    return min(units, MAX_TASKS.get(spark))
+
+
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """Broadcast a recipe. The function returned builds it once per Python worker, not per task."""
     cell = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})

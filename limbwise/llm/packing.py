@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from limbwise.llm.arrays import binary_array, bounds_of, ranges, slices
 from limbwise.llm.byte_pairs import LibraryEncoder
-from limbwise.llm.frames import limit_arrow_batches, per_worker, whole_text
+from limbwise.llm.frames import limit_arrow_batches, per_worker, task_count, whole_text
 from limbwise.llm.segments import SLICE_BYTES, TOKEN_ID, SegmentEncoder
 from limbwise.settings import require_positive
 
@@ -42,7 +42,8 @@ def pack_documents(
     not consecutive, and its gapless ``offset`` there. No other column is read.
 
     A null or empty text is the end id alone. Repeated rows are each packed, and pieces of equal
-    length are placed in order of id. A task packs about ``group_bytes`` of text at a time.
+    length are placed in order of id. A task gets about ``group_bytes`` of text, or more once
+    ``MAX_TASKS`` is reached, and holds about that many ids at most while it packs.
     """
     require_positive(window=window, group_bytes=group_bytes)
     limit_arrow_batches(docs.sparkSession)
@@ -64,10 +65,11 @@ def pack_documents(
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     (size,) = texts.agg(F.sum(F.octet_length("text") + 1)).first()
+    tasks = task_count(docs.sparkSession, (size or 0) // group_bytes + 1)
     # The input partition spreads even equal ids. The sort makes a retried task pack alike.
     return (
         texts.withColumn("origin", F.spark_partition_id())
-        .repartition((size or 0) // group_bytes + 1, "doc_id", "origin")
+        .repartition(tasks, "doc_id", "origin")
         .drop("origin")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(pack, f"doc_id {texts.dtypes[0][1]}, {_PIECE}")
@@ -164,7 +166,7 @@ def _cut(docs: pa.RecordBatch, encoder: SegmentEncoder, window: int, end_id: int
 
 
 def _gathered(pieces: Iterable[pa.RecordBatch], tokens: int) -> Iterator[pa.Table]:
-    """Tables of about that many tokens at most, should a partition turn out too large."""
+    """Tables of about that many tokens at most, however large the partition."""
     held, total = [], 0
     for batch in pieces:
         held.append(batch)

@@ -1,7 +1,7 @@
 """Exact ranks and quantiles of a whole table, without sending it through one task.
 
-Rows are sorted into range partitions and stored. Only one total per partition reaches the driver,
-and comes back as that partition's offset.
+Rows are sorted into range partitions and stored. Only one total per partition is collected, and
+comes back as that partition's offset.
 """
 
 from collections.abc import Sequence

@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limbwise.functions.numbers import floor_div
-from limbwise.llm.arrays import bounds_of, combine, flat_bytes, run_bounds, slices
-from limbwise.llm.frames import boxed, unboxed, whole_text
+from limbwise.llm.arrays import batches_by, bounds_of, combine, flat_bytes, run_bounds, slices
+from limbwise.llm.frames import boxed, task_count, unboxed, whole_text
 from limbwise.llm.induced_sort import MAX_DEPTH, sorted_suffixes
 from limbwise.llm.spill import Memory
 from limbwise.settings import require_positive
@@ -136,16 +136,26 @@ class _Search:
         volume = dict(loads.groupBy("crowded").sum("load").collect())
         crowded = stage(loads.where("crowded").select("home")) if True in volume else None
         ordinary = pooled if crowded is None else pooled.join(crowded, "home", "left_anti")
+        shards = volume.get(False, 0) // self.shard_bytes + 1
+        tasks = task_count(pooled.sparkSession, shards)
+        per_task = math.ceil(shards / tasks)
+        # As a constant, the number of a task's only shard lets Spark leave out the sort.
+        shard = F.pmod(F.xxhash64("home"), F.lit(per_task)) if per_task > 1 else F.lit(0)
         spans = (
-            ordinary.repartition(volume.get(False, 0) // self.shard_bytes + 1, "home")
-            .select("text_id", "body")
-            .mapInArrow(self._sort_shard, "text_id long, start long, end long")
+            ordinary.repartition(tasks, "home")
+            .select(shard.alias("shard"), "text_id", "body")
+            .sortWithinPartitions("shard")
+            .mapInArrow(self._sort_in_turn, "text_id long, start long, end long")
         )
         if crowded is None:
             return spans
         rest = pooled.join(crowded, "home", "left_semi").select("text_id", "body")
         return spans.unionByName(self.repeated_spans(rest, self.window))
 
+    def _sort_in_turn(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in batches_by(batches, "shard"):
+            yield from self._sort_shard(shard)
+
     def _sort_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, ids, bounds = _concatenate(batches, self.memory)
         repeated = self.memory.zeros(len(text), bool)

@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from limbwise.llm.byte_pairs import LibraryEncoder
+from limbwise.llm.frames import MAX_TASKS
 from limbwise.llm.packing import assemble_sequences, best_fit_decreasing, pack_documents
 from limbwise.llm.queries import packed_pieces
 from limbwise.storage.workspace import stage
-from tests.llm.support import documents, odd_documents
+from tests.llm.support import documents, odd_documents, prose
 
 FRAGMENTS = [*"  \n\n\t.,'sAé字7\xa0\x85\x1c\u2003\u3000🙂", "'ll", "the", "<|endoftext|>"]
 
@@ -94,5 +95,16 @@ def test_odd_rows_come_back_whole_from_the_sequences(spark, vocabulary):
     assert found == expected
 
 
+def test_a_task_packs_several_groups_in_turn(spark, vocabulary, configure):
+    configure(MAX_TASKS.key, 2)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    docs = documents(spark, [(n, prose(n, 1 + n % 40)) for n in range(600)])
+    packed = pack_documents(docs, vocabulary, window=64, end_id=1, group_bytes=3000)
+    assert packed.rdd.getNumPartitions() == 2
+    pieces = packed.collect()
+    filled, tokens = filled_lengths(pieces, 64), {row.doc_id: row.doc_tokens for row in pieces}
+    assert len(tokens) == 600 and filled.total() == sum(tokens.values()) > 0.9 * 64 * len(filled)
+
+
 def test_an_empty_corpus(spark, vocabulary):
     assert pack_documents(documents(spark, []), vocabulary, window=8, end_id=1).collect() == []

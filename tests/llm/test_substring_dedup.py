@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from limbwise.llm.frames import MAX_TASKS
 from limbwise.llm.induced_sort import sorted_suffixes
 from limbwise.llm.queries import repeated_substrings
 from limbwise.llm.spill import Memory, SpillingQueue
@@ -114,5 +115,13 @@ def test_crowded_homes_and_tiny_memory_change_nothing(spark, window):
     assert_matches_brute_force(spark, docs, window, shard_bytes=400, memory=Memory(100, 64))
 
 
+def test_a_task_sorts_several_shards_in_turn(spark, configure):
+    configure(MAX_TASKS.key, 2)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    docs = [(n, f"{prose(n, 12)} {prose(100 + n % 25, 20)} {prose(200 + n, 5)}") for n in range(60)]
+    rows = assert_matches_brute_force(spark, docs, 40, shard_bytes=700)
+    assert all(row.removed_spans for row in rows)
+
+
 def test_an_empty_corpus(spark):
     assert assert_matches_brute_force(spark, [], 400) == []
