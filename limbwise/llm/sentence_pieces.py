@@ -60,7 +60,7 @@ class SentencePieces:
         def decoded(ids: pa.Array) -> pa.Array:
             return codec().texts_of(ids)
 
-        ids = F.coalesce(F.array_compact("ids"), F.array())
+        ids = F.coalesce(F.array_compact("ids"), F.array()).cast("array<int>")
         return rows.withColumn("decoded", decoded(ids))
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
@@ -106,9 +106,10 @@ class MergeEncoder(SegmentEncoder):
         normal = [library.normalize(text).replace(_SPACE_MARK, " ") for text in originals]
         ids, bounds = self.encode(pa.array(normal, pa.large_string()))
         ids, bounds = _fuse_runs(ids, bounds, library.unk_id())
-        for row in range(0, len(originals), self._check_every):
-            if ids[bounds[row] : bounds[row + 1]].tolist() != library.encode(originals[row]):
-                raise ValueError("the ids differ from the library's; is this a plain BPE model?")
+        checked = slice(None, None, self._check_every)
+        expected = library.encode_as_numpy(originals[checked])
+        if not all(map(np.array_equal, np.split(ids, bounds[1:-1])[checked], expected)):
+            raise ValueError("the ids differ from the library's; is this a plain BPE model?")
         if self._add_begin:
             ids = np.insert(ids, bounds[:-1], library.bos_id())
             bounds = bounds + np.arange(len(bounds))
@@ -120,7 +121,7 @@ class MergeEncoder(SegmentEncoder):
     def texts_of(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
         rows = np.split(ids.flatten().to_numpy(), pc.list_value_length(ids).to_numpy().cumsum())
-        return pa.array([self._library.decode(row.tolist()) for row in rows[:-1]], pa.string())
+        return pa.array([self._library.decode(row) for row in rows[:-1]], pa.string())
 
     def may_cut(self, data: np.ndarray) -> np.ndarray:
         """Between characters whose facing bytes are adjacent in no piece."""

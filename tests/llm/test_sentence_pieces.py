@@ -91,8 +91,9 @@ def test_odd_rows_are_encoded_and_decoded(spark, model_file, library):
     assert_columns_kept(codec.round_trip(documents(spark, docs[:1])).collect(), "ids")
 
 
-def test_null_ids_decode_to_nothing(spark, model_file):
-    rows = spark.sql("SELECT * FROM VALUES (NULL), (array(NULL, 272)) AS t(ids)")
+@pytest.mark.parametrize("id_type", ["smallint", "int", "bigint"])
+def test_null_ids_decode_to_nothing(spark, model_file, id_type):
+    rows = spark.sql(f"SELECT * FROM VALUES (NULL), (array(NULL, {id_type}(272))) AS t(ids)")
     assert [row.decoded for row in SentencePieces(model_file).decode(rows).collect()] == ["", "the"]
 
 
