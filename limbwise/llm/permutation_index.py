@@ -7,11 +7,14 @@ the two orders, and reranks the best by their exact cosine.
 
 The rows are dealt by id into segments that each have their own inverted files, so that a crowd of
 equal vectors or a popular pivot never lands in one task. Every block of queries visits every
-segment. Vectors that are null, all zero, of another length than most, or hold a null or non-finite
+*shelf* of a few segments. Each side is sent once per part of the other, so both are cut coarsely.
+
+Vectors that are null, all zero, of another length than most, or hold a null or non-finite
 component take no part, nor do null ids. A repeated id counts once, with its smallest vector.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +24,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limbwise.llm.arrays import bounds_of
-from limbwise.llm.frames import bounded_sample
+from limbwise.llm.frames import bounded_sample, task_count
 from limbwise.settings import require_positive
 from limbwise.storage.workspace import stage
 
 _ROWS_AT_ONCE = 1024
+_COMPONENTS_PER_SIDE = 2**23
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -63,28 +68,39 @@ class PermutationIndex:
         *,
         rerank_share: float = 0.08,
         segment_rows: int = 8192,
-        block_rows: int = 4096,
+        shelf_segments: int = 8,
+        block_rows: int = 32_768,
     ) -> DataFrame:
         """Each query's ``k`` nearest rows other than that with its own id, or all if fewer.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score``; ties go
         to the smaller id. Of each segment, ``rerank_share`` is reranked, but at least ``40 * k``
-        rows, and with them all whose footrule ties with the last.
+        rows, and with them all whose footrule ties with the last. A task holds about ``block_rows``
+        queries and ``shelf_segments`` segments at most; neither changes the result.
         """
-        require_positive(k=k, rerank_share=rerank_share)
-        require_positive(segment_rows=segment_rows, block_rows=block_rows)
+        require_positive(k=k, rerank_share=rerank_share, segment_rows=segment_rows)
+        require_positive(shelf_segments=shelf_segments, block_rows=block_rows)
+        spark = queries.sparkSession
         asked = stage(_represented(queries, self.pivots, self.depth))
         segments = self.entries.count() // segment_rows + 1
-        blocks = asked.count() // block_rows + 1
-        visitors = asked.withColumns({"block": _dealt(blocks), "segment": _each_of(segments)})
+        affordable_rows = math.ceil(_COMPONENTS_PER_SIDE / self.pivots.shape[1])
+        blocks = asked.count() // min(block_rows, affordable_rows) + 1
+        # A small search takes narrower shelves, so that it still occupies every core.
+        fair_share = segments * blocks // spark.sparkContext.defaultParallelism
+        width = max(1, min(shelf_segments, affordable_rows // segment_rows, fair_share))
+        shelves = math.ceil(segments / width)
+        visitors = asked.withColumns({"block": _dealt(blocks), "shelf": _each_of(shelves)})
         hosts = self.entries.withColumns({"segment": _dealt(segments), "block": _each_of(blocks)})
+        hosts = hosts.withColumn("shelf", F.col("segment") % shelves)
+        tasks, tile = task_count(spark, shelves * blocks), ["shelf", "block"]
         visit = _Visit(*self.pivots.shape, self.depth, k, rerank_share)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
-            visitors.groupBy("segment", "block")
-            .cogroup(hosts.groupBy("segment", "block"))
+            visitors.repartition(tasks, *tile)
+            .groupBy(*tile)
+            .cogroup(hosts.repartition(tasks, *tile).groupBy(*tile))
             .applyInArrow(
-                lambda block, segment: visit.nearest(block, segment),
+                lambda block, shelf: visit.nearest(block, shelf),
                 "query_id long, vec_id long, score double",
             )
             .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
@@ -118,7 +134,7 @@ class InvertedFiles:
 
 @dataclass(frozen=True)
 class _Visit:
-    """The work of one block of queries in one segment."""
+    """The work of one block of queries on one shelf."""
 
     pivots: int
     length: int
@@ -126,21 +142,25 @@ class _Visit:
     k: int
     rerank_share: float
 
-    def nearest(self, block: pa.Table, segment: pa.Table) -> pa.Table:
-        """Each query's best ``k`` rows of this segment."""
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if len(block) and len(segment):
-            ids, vectors, permutations = self._unpack(segment)
-            files = InvertedFiles(permutations, self.pivots)
-            last = min(len(ids) - 1, max(40 * self.k, math.ceil(self.rerank_share * len(ids))))
-            for query_id, vector, permutation in zip(*self._unpack(block)):
-                distances = files.footrule(permutation)
-                near = (distances <= np.partition(distances, last)[last]) & (ids != query_id)
-                # Unlike a matrix product, this sums equal rows alike, so their ties are exact.
-                scores = (vectors[near] * vector).sum(axis=1)
-                best = np.lexsort((ids[near], -scores))[: self.k]
-                found.append((np.full(len(best), query_id), ids[near][best], scores[best]))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+    def nearest(self, block: pa.Table, shelf: pa.Table) -> pa.Table:
+        """Each query's best ``k`` rows of each segment on the shelf."""
+        found = [_FOUND.empty_table()]
+        for number in shelf["segment"].unique() if len(block) else ():
+            answers = self._search(block, shelf.filter(pc.equal(shelf["segment"], number)))
+            found.append(pa.table(list(map(np.concatenate, zip(*answers))), schema=_FOUND))
+        return pa.concat_tables(found)
+
+    def _search(self, block: pa.Table, segment: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        ids, vectors, permutations = self._unpack(segment)
+        files = InvertedFiles(permutations, self.pivots)
+        last = min(len(ids) - 1, max(40 * self.k, math.ceil(self.rerank_share * len(ids))))
+        for query_id, vector, permutation in zip(*self._unpack(block)):
+            distances = files.footrule(permutation)
+            near = (distances <= np.partition(distances, last)[last]) & (ids != query_id)
+            # Unlike a matrix product, this sums equal rows alike, so their ties are exact.
+            scores = (vectors[near] * vector).sum(axis=1)
+            best = np.lexsort((ids[near], -scores))[: self.k]
+            yield np.full(len(best), query_id), ids[near][best], scores[best]
 
     def _unpack(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         permutations = pc.list_flatten(rows["permutation"]).to_numpy().reshape(-1, self.depth)
@@ -148,8 +168,11 @@ class _Visit:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """Single-precision vectors stay as they are, and are only widened inside the tasks."""
     embedding = F.col("embedding")
-    return vectors.select(F.col("vec_id").cast("long"), embedding.cast("array<double>")).where(
+    ((_, given),) = vectors.select(embedding).dtypes
+    stored = given if given == "array<float>" else "array<double>"
+    return vectors.select(F.col("vec_id").cast("long"), embedding.cast(stored)).where(
         F.col("vec_id").isNotNull()
         & F.forall(embedding, lambda value: F.abs(value) < math.inf)
         & F.exists(embedding, lambda value: value != 0)
@@ -170,17 +193,18 @@ def _represented(vectors: DataFrame, pivots: np.ndarray, depth: int) -> DataFram
             nearest[first : first + _ROWS_AT_ONCE] = np.take_along_axis(near, order, 1)
         return pa.FixedSizeListArray.from_arrays(nearest.ravel(), depth).cast(pa.list_(pa.int32()))
 
+    narrowest = "array<short>" if len(pivots) <= 2**15 else "array<int>"
     return (
         _usable(vectors)
         .where(F.size("embedding") == (length if len(pivots) else 0))
         .groupBy("vec_id")
         .agg(F.min("embedding").alias("embedding"))
-        .withColumn("permutation", nearest_pivots("embedding"))
+        .withColumn("permutation", nearest_pivots("embedding").cast(narrowest))
     )
 
 
 def _unit_rows(embeddings: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
-    rows = pc.list_flatten(embeddings).to_numpy().reshape(-1, length)
+    rows = pc.list_flatten(embeddings).to_numpy().reshape(-1, length).astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))

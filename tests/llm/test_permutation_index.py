@@ -13,7 +13,7 @@ from limbwise.llm.queries import nearest_embeddings
 def vectors(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    clashing = ["permutation", "segment", "block", "score", "rank", "length", "count"]
+    clashing = ["permutation", "segment", "shelf", "block", "score", "rank", "length", "count"]
     return spark.createDataFrame(table).withColumns(dict.fromkeys(clashing, F.lit("mine")))
 
 
@@ -54,6 +54,14 @@ def test_recall_across_segments_and_blocks(spark):
     assert recall(result, matrix, range(0, 12_000, 100)) > 0.9
 
 
+def test_wider_shelves_and_blocks_leave_the_result_as_it_is(spark):
+    rows = vectors(spark, enumerate(np.random.default_rng(2).normal(size=(6000, 16))))
+    index, queries = PermutationIndex.build(rows, pivots=64, depth=8), rows.where("vec_id < 30")
+    narrow = index.search(queries, 2, segment_rows=200, shelf_segments=1, block_rows=8).collect()
+    assert len(narrow) == 60
+    assert sorted(narrow) == sorted(index.search(queries, 2, segment_rows=200).collect())
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [1.0] * 3]
     usable = [(1, [1.0, 0.0]), (2, [1e300, 1e300]), (3, [-1e-300, 0.0]), (3, [-1e-300, 0.0])]
