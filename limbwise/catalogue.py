@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -43,10 +44,15 @@ _MODULES = (
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every function that needs only a session and a source, by name and grouped by topic."""
+    """The jobs over atmospheric profiles, by name and grouped by topic."""
+    return jobs_of(*_MODULES)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """Every function of these modules that needs only a session and a source, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

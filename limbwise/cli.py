@@ -77,11 +77,13 @@ _SYNTAX: dict[object, tuple[str, Callable[[str], object]]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="limbwise", description=__doc__)
+def build_parser(
+    jobs: Mapping[str, Job] | None = None, program: str = "limbwise"
+) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default for those over atmospheric profiles."""
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -99,9 +101,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and preview its result."""
-    parser = build_parser()
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
+    """Run one of the parser's jobs and preview its result."""
+    parser = parser or build_parser()
     settings = vars(parser.parse_args(arguments))
     job, source, show, save = (settings.pop(name) for name in ("job", "source", "show", "save"))
     if layout := inspect.signature(job).parameters.get("layout"):
