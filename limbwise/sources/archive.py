@@ -61,7 +61,8 @@ class Release:
 def scan_folder(spark: SparkSession, root: str) -> DataFrame:
     """All files below a folder as a table of files. Empty ones have no ``modified_at``.
 
-    Filters on ``path`` apply to the listing, so other files are never opened.
+    Filters on ``path`` apply to the listing, so other files are never opened. With wildcards in
+    ``root``, such as ``archive/*/*_v01r00``, the files of other folders are not even listed.
     """
     return _all_files(spark, root).drop("length")
 

@@ -231,6 +231,17 @@ def test_an_empty_file_on_disk_is_listed_audited_and_quarantined(spark, tmp_path
     assert pd.read_parquet(tmp_path / "out" / "quarantine").reason.tolist() == ["unreadable"]
 
 
+def test_a_source_with_wildcards_lists_only_the_matching_folders(spark, tmp_path):
+    for orbit, folder in enumerate(["a/temps_v01r00", "b/temps_v01r00", "a/temps_v01r01"]):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / f"temp_{orbit}in.npz").write_bytes(npz_bytes(profile_variables(3, 5)))
+
+    source = f"{tmp_path}/*/*_v01r00"
+    assert_same_rows(archive.release_listing(spark, source).select("orbit"), [(0,), (1,)])
+    samples = archive.consolidate_release(spark, source)
+    assert_same_rows(samples.select("orbit").distinct(), [(0,), (1,)])
+
+
 def test_a_release_has_two_digit_numbers():
     with pytest.raises(ValueError):
         Release(100, 0)
