@@ -2,8 +2,8 @@
 
 The patterns find what has a fixed form. The field labels every word and adds what only context
 reveals: names, and telephone numbers without a country code. Its skip edges tie each capitalised
-word or number to its next equal or similar mention, however far away, so a name that one sentence
-introduces is also found where it recurs without a cue.
+word or number to all its equal or similar mentions, however many and far away, so a name that one
+sentence introduces is also found wherever it recurs without a cue.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,7 +19,7 @@ from limbwise.llm.arrays import combine
 from limbwise.llm.frames import bounded_sample, over_texts, per_worker, whole_text
 from limbwise.llm.pii_examples import Example, planted_examples
 from limbwise.llm.pii_patterns import Span, pattern_spans
-from limbwise.llm.skip_chain import Edges, SkipChainField, TokenGraph
+from limbwise.llm.skip_chain import Edges, Hubs, SkipChainField, TokenGraph
 from limbwise.llm.words import Char, Words
 from limbwise.settings import require_positive
 
@@ -31,6 +31,7 @@ _SPAN_FIELDS = {"kind": "string", "start": "int32", "end": "int32", "by_pattern"
 _SLICE_BYTES = 2**16
 _EXAMPLES_PER_STEP = 12
 _SIMILAR_PREFIX = 5
+_ENDING = Words(["s"]).hashes[0]
 _WIDEST_GAP = 3
 
 
@@ -157,15 +158,18 @@ def _token_graph(words: Words, matched: np.ndarray) -> TokenGraph:
     return TokenGraph(features, words.owner, [chain, *_skip_edges(words, mentions)])
 
 
-def _skip_edges(words: Words, mentions: np.ndarray) -> list[Edges]:
-    """Edges between a text's successive equal mentions, and between ones that only begin alike."""
-    starts, ends = words.start[mentions], words.end[mentions]
-    stems = words.hash_spans(starts, np.minimum(starts + _SIMILAR_PREFIX, ends))
+def _skip_edges(words: Words, mentions: np.ndarray) -> list[Hubs]:
+    """Hubs that join all of a text's equal mentions, and hubs for those that only begin alike."""
+    starts = words.start[mentions]
+    ends = np.minimum(starts + _SIMILAR_PREFIX, words.end[mentions])
+    # Without its last "s", the prefix of "Annas" is also that of the shorter "Anna".
+    stems = words.hash_spans(starts, ends - (words.hash_spans(ends - 1, ends) == _ENDING))
     order = np.lexsort((words.hashes[mentions], stems, words.owner[mentions]))
-    left, right, stems = mentions[order[:-1]], mentions[order[1:]], stems[order]
-    linked = (words.owner[left] == words.owner[right]) & (stems[:-1] == stems[1:])
-    equal = words.hashes[left] == words.hashes[right]
-    return [Edges(left[kind], right[kind]) for kind in (linked & equal, linked & ~equal)]
+    tokens, stems = mentions[order], stems[order]
+    keys = np.stack([words.owner[tokens].astype(np.uint64), stems, words.hashes[tokens]])
+    opens = keys != np.roll(keys, 1, axis=1)
+    stem, word = opens[:2].any(axis=0).cumsum(), opens.any(axis=0).cumsum()
+    return [Hubs(tokens, word, np.arange(len(tokens))), Hubs(tokens, stem, word)]
 
 
 def _masked(text: str, spans: Sequence[tuple[str, int, int, bool]]) -> str:

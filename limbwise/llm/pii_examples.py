@@ -2,8 +2,8 @@
 
 Texts of the corpus show what ordinary writing looks like, and the patterns label what they can.
 Sentences with invented people and numbers are planted among them. Each has look-alikes that are
-not personal, and both kinds recur later without any cue, so only a link to the first mention can
-tell such repeats apart.
+not personal, and both kinds recur without any cue, now and then dozens of times, so only a link to
+the first mention can tell such repeats apart.
 """
 
 import random
@@ -71,7 +71,8 @@ def _mentions(chance: random.Random) -> Iterator[tuple[str, str, str | None]]:
     for cues, kind in ((_NAME_CUES, "name"), (_PLACE_CUES, None)):
         words = [_word(chance).title() for _ in range(chance.choice((1, 2, 2)))]
         yield chance.choice(cues) + ending(), " ".join(words), kind
-        for _ in range(chance.choice((0, 1, 1, 2, 3))):
+        long_run = chance.random() < 0.03
+        for _ in range(chance.randint(7, 60) if long_run else chance.choice((0, 1, 1, 2, 3))):
             repeat = chance.choice(words) + chance.choice(("", "", "", "s"))
             yield chance.choice(("{}", f"{_word(chance)}. {{}}")) + ending(), repeat, kind
     for cues, kind in ((_PHONE_CUES, "phone"), (_NUMBER_CUES, None)):

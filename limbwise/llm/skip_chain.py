@@ -1,10 +1,11 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004) over batches of texts.
 
-Besides the chain of adjacent tokens, *skip edges* tie distant mentions of a word together. They
-close loops, so marginals come from loopy sum-product message passing. Arrays of potentials and
-messages have a row per label and a column per token or edge.
+Besides the chain of adjacent tokens, *skip edges* tie all mentions of a word to a shared hub. They
+close loops, so marginals come from loopy message passing, which runs until it converges. Arrays of
+potentials and messages have a row per label and a column per token. Label 0 is the background.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,6 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
+from limbwise.llm.arrays import run_bounds
+
 _LOG_FLOOR = np.float32(-25)
 
 
@@ -22,27 +25,77 @@ class Edges(NamedTuple):
     right: np.ndarray | slice
     severed: np.ndarray = np.zeros(0, np.intp)
 
+    def touching(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The left and right tokens of the edges that have a marked token."""
+        chosen, tokens = marked[self.left] | marked[self.right], np.arange(len(marked))
+        chosen[self.severed] = False
+        return tokens[self.left][chosen], tokens[self.right][chosen]
+
+
+class Hubs(NamedTuple):
+    """Skip edges that share one potential, from ``tokens`` to the ``hub`` of each.
+
+    A hub's tokens form parties, and each hears only the other parties. Both are numbered in
+    ascending order. The hub relays the strongest evidence for each label rather than the product
+    of all, in which enough repeats would outvote any cue, or add up to one that is not there.
+    Only odds above even count, so that repeated phrases cannot talk each other into a label.
+    """
+
+    tokens: np.ndarray
+    hub: np.ndarray
+    party: np.ndarray
+
+    def touching(self, marked: np.ndarray) -> "Hubs":
+        """The hubs that have a marked token and more than one party."""
+        if not len(self.tokens):
+            return self
+        bounds = run_bounds(self.hub)
+        chosen = np.logical_or.reduceat(marked[self.tokens], bounds[:-1])
+        chosen &= self.party[bounds[:-1]] != self.party[bounds[1:] - 1]
+        members = chosen.repeat(np.diff(bounds))
+        return Hubs(*(column[members] for column in self))
+
+    def relayed(self, evidence: np.ndarray) -> np.ndarray:
+        """For each token, how far the other parties' best odds of each label exceed even odds."""
+        evidence = evidence.take(self.tokens, axis=1)
+        if not len(self.tokens):
+            return evidence
+        parties = run_bounds(self.party)
+        hubs = run_bounds(self.hub[parties[:-1]])
+        sizes = np.diff(hubs)
+
+        def over_hub(operation: np.ufunc, values: np.ndarray) -> np.ndarray:
+            return operation.reduceat(values, hubs[:-1], axis=1).repeat(sizes, axis=1)
+
+        odds = np.maximum.reduceat(evidence / evidence[0], parties[:-1], axis=1)
+        odds[1:] = np.maximum(odds[1:] - 1, 0)
+        best = over_hub(np.maximum, odds)
+        leads = odds == best
+        leads_alone = leads & (over_hub(np.add, leads) == 1)
+        others = np.where(leads_alone, over_hub(np.maximum, odds * ~leads), best)
+        return others.repeat(np.diff(parties), axis=1)
+
 
 class TokenGraph(NamedTuple):
     """Feature hashes with a column per token, each token's text, and the families of edges."""
 
     features: np.ndarray
     owner: np.ndarray
-    edges: Sequence[Edges]
+    edges: Sequence[Edges | Hubs]
 
 
 @dataclass
 class SkipChainField:
     """Weights per known feature and label, and a table of label pairs per family of edges.
 
-    The last row of ``weights`` is zero and serves all unknown features. Evidence travels one edge
-    in each of the ``sweeps``.
+    The last row of ``weights`` is zero and serves all unknown features. ``patience`` sets the
+    damping in ``propagate``.
     """
 
     vocabulary: pd.Index
     weights: np.ndarray
     couplings: np.ndarray
-    sweeps: int
+    patience: int
 
     @classmethod
     def fit(
@@ -53,7 +106,7 @@ class SkipChainField:
         epochs: int = 4,
         rate: float = 0.4,
         min_texts: int = 4,
-        sweeps: int = 6,
+        patience: int = 32,
     ) -> "SkipChainField":
         """Raise the true labels' likelihood by AdaGrad, on features of ``min_texts`` texts."""
         sightings = pd.concat(
@@ -64,7 +117,7 @@ class SkipChainField:
         vocabulary = sightings.index[sightings >= min_texts].sort_values()
         weights = np.zeros((len(vocabulary) + 1, labels), np.float32)
         couplings = np.zeros((len(batches[0][0].edges), labels, labels), np.float32)
-        field = cls(vocabulary, weights, couplings, sweeps)
+        field = cls(vocabulary, weights, couplings, patience)
         squares = [np.ones_like(weights), np.ones_like(couplings)]
         for graph, truth in [*batches] * epochs:
             gradients = field._gradients(graph, truth)
@@ -76,7 +129,7 @@ class SkipChainField:
     def marginals(self, graph: TokenGraph) -> np.ndarray:
         """The probability of each label at each token."""
         potentials = self._potentials(self._rows(graph))
-        return propagate(potentials, graph.edges, np.exp(self.couplings), self.sweeps)[0]
+        return propagate(potentials, graph.edges, np.exp(self.couplings), self.patience)[0]
 
     def _rows(self, graph: TokenGraph) -> np.ndarray:
         return self.vocabulary.get_indexer(graph.features.ravel()).reshape(graph.features.shape)
@@ -88,39 +141,95 @@ class SkipChainField:
     def _gradients(self, graph: TokenGraph, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Observed less expected counts, for the weights and for the couplings."""
         rows, tables = self._rows(graph), np.exp(self.couplings)
-        beliefs, messages = propagate(self._potentials(rows), graph.edges, tables, self.sweeps)
+        potentials = self._potentials(rows)
+        beliefs, messages = propagate(potentials, graph.edges, tables, self.patience)
         observed = np.eye(len(beliefs), dtype=np.float32)[:, truth]
-        known = rows >= 0
+        known, shares = rows >= 0, _shares(graph)
         features, tokens = rows[known], known.nonzero()[1]
         by_label = [
             np.bincount(features, surprise[tokens], len(self.weights))
-            for surprise in observed - beliefs
+            for surprise in (observed - beliefs) * shares
         ]
+        everywhere = np.ones(len(truth), bool)
+        local = potentials * _received(graph.edges, messages, Edges, np.arange(len(truth)))
         by_family = []
-        for edges, table, (leftward, rightward) in zip(graph.edges, tables, messages):
-            left, right = beliefs[:, edges.left] / leftward, beliefs[:, edges.right] / rightward
-            present = np.ones(left.shape[1], np.float32)
-            present[edges.severed] = 0
-            expected = table * (left * present / (left * (table @ right)).sum(axis=0) @ right.T)
-            seen = observed[:, edges.left] * present @ observed[:, edges.right].T
+        for family, table, inbox in zip(graph.edges, tables, messages):
+            if isinstance(family, Hubs):
+                hubs = family.touching(everywhere)
+                left, receivers = hubs.relayed(local), hubs.tokens
+                true_left = hubs.relayed(observed + np.exp(_LOG_FLOOR))
+            else:
+                senders, receivers = family.touching(everywhere)
+                left, true_left = (beliefs / inbox[0])[:, senders], observed[:, senders]
+            left, right = left / left.sum(axis=0), (beliefs / inbox[-1])[:, receivers]
+            share = shares[receivers]
+            expected = table * (left * share / (left * (table @ right)).sum(axis=0) @ right.T)
+            seen = true_left * share / true_left.sum(axis=0) @ observed[:, receivers].T
             by_family.append(seen - expected)
+            if isinstance(family, Hubs):
+                # A mention without a cue is no evidence against one elsewhere, so it stays neutral.
+                by_family[-1][0] = 0
         return np.array(by_label).T, np.array(by_family)
 
 
 def propagate(
-    potentials: np.ndarray, families: Sequence[Edges], tables: np.ndarray, sweeps: int
-) -> tuple[np.ndarray, list[list[np.ndarray]]]:
-    """The beliefs after parallel sweeps, and each family's leftward and rightward messages."""
-    beliefs = potentials
-    messages = [[np.float32(1), np.float32(1)] for _ in families]
-    for _ in range(sweeps):
-        updated = potentials.copy()
-        for edges, table, pair in zip(families, tables, messages):
-            left, right = beliefs[:, edges.left] / pair[0], beliefs[:, edges.right] / pair[1]
-            pair[:] = table @ right, table.T @ left
-            for message, receivers in zip(pair, (edges.left, edges.right)):
-                message /= message.sum(axis=0)
-                message[:, edges.severed] = 1
-                updated[:, receivers] *= message
-        beliefs = updated
+    potentials: np.ndarray, families: Sequence[Edges | Hubs], tables: np.ndarray, patience: int
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The beliefs once no message changes any more, and each family's messages by receiver.
+
+    Edges have a leftward and a rightward array of messages, and hubs a single one. A sweep visits
+    only the surroundings of the last one's changes, so each text converges on its own. A message
+    takes smaller steps after every ``patience`` changes of its own, which ends oscillation without
+    limiting how far evidence travels.
+    """
+    messages = [
+        np.ones((1 if isinstance(family, Hubs) else 2, *potentials.shape), potentials.dtype)
+        for family in families
+    ]
+    inboxes = [inbox for sides in messages for inbox in sides]
+    changes = np.zeros((len(inboxes), potentials.shape[1]), potentials.dtype)
+    tolerance = np.sqrt(np.finfo(potentials.dtype).eps)
+    # Hubs hear a token's ``local`` belief, which leaves out what the hubs have told it.
+    local, beliefs = potentials.copy(), potentials.copy()
+    moved = np.ones(potentials.shape[1], bool)
+    while moved.any():
+        offers = []
+        for family, table, sides in zip(families, tables, messages):
+            if isinstance(family, Hubs):
+                hubs = family.touching(moved)
+                offers.append((hubs.tokens, table.T @ hubs.relayed(local)))
+            else:
+                left, right = family.touching(moved)
+                offers.append((left, table @ (beliefs.take(right, 1) / sides[1].take(right, 1))))
+                offers.append((right, table.T @ (beliefs.take(left, 1) / sides[0].take(left, 1))))
+        moved[:] = False
+        for (receivers, offer), inbox, count in zip(offers, inboxes, changes):
+            old, step = inbox.take(receivers, 1), 1 / (1 + np.floor(count[receivers] / patience))
+            new = old * (1 - step) + offer * (step / offer.sum(axis=0))
+            differs = (np.abs(new - old) > tolerance * old).any(axis=0)
+            changed = receivers[differs]
+            inbox[:, changed] = new.compress(differs, axis=1)
+            count[changed] += 1
+            moved[changed] = True
+        tokens = moved.nonzero()[0]
+        heard = potentials.take(tokens, 1) * _received(families, messages, Edges, tokens)
+        local[:, tokens] = heard
+        beliefs[:, tokens] = heard * _received(families, messages, Hubs, tokens)
     return beliefs / beliefs.sum(axis=0), messages
+
+
+def _received(
+    families: Sequence[Edges | Hubs], messages: Sequence[np.ndarray], kind: type, tokens: np.ndarray
+) -> np.ndarray:
+    """The product of the messages that some tokens have from the families of one kind."""
+    chosen = (sides for family, sides in zip(families, messages) if isinstance(family, kind))
+    return math.prod(inbox.take(tokens, 1) for sides in chosen for inbox in sides)
+
+
+def _shares(graph: TokenGraph) -> np.ndarray:
+    """Each token's weight in training. All mentions on a hub count as one example."""
+    mentions = np.ones(len(graph.owner), np.float32)
+    for family in graph.edges:
+        if isinstance(family, Hubs):
+            np.maximum.at(mentions, family.tokens, np.bincount(family.hub)[family.hub])
+    return 1 / mentions

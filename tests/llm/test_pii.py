@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from limbwise.llm.pii import PiiTagger
 from limbwise.llm.pii_patterns import pattern_spans
 from limbwise.llm.queries import personal_data
-from limbwise.llm.skip_chain import Edges, propagate
+from limbwise.llm.skip_chain import Edges, Hubs, propagate
 from tests.llm.support import assert_columns_kept, documents, odd_documents, prose
 
 
@@ -102,6 +102,43 @@ def test_skip_edges_carry_a_name_to_distant_mentions(tagger):
     assert len(found(replace(tagger, field=chain_only), text)) <= 1
 
 
+def repeated(mentions):
+    return " ".join(f"{prose(n, 12)} Ka mi {mention} lo tu." for n, mention in enumerate(mentions))
+
+
+@pytest.mark.parametrize("repeats", [50, 2000])
+@pytest.mark.parametrize(
+    ("kind", "cue", "first", "forms"),
+    [
+        ("name", "Dear {}, ka mi.", "Quillfeather", ["Quillfeather"]),
+        ("name", "Dear {}, ka mi.", "Quillfeather", ["Quillfeathers"]),
+        ("name", "Dear {}, ka mi.", "Quillfeather", ["Quillfeather", "Quillfeathers"]),
+        ("name", "Dear {}, ka mi.", "Zorn", ["Zorn", "Zorns"]),
+        ("phone", "Ka mi call me at {} lo tu.", "202-555-0143", ["202-555-0143"]),
+    ],
+)
+def test_one_cue_decides_any_number_of_repeats(tagger, kind, cue, first, forms, repeats):
+    mentions = forms * (repeats // len(forms))
+    cued, uncued = cue.format(first), repeated(mentions)
+    assert found(tagger, f"{cued} {uncued}") == [(kind, text) for text in [first, *mentions]]
+    assert found(tagger, f"{uncued} {cued}") == [(kind, text) for text in [*mentions, first]]
+    assert found(tagger, uncued) == []
+
+
+def test_messages_pass_until_they_reach_the_end_of_a_long_chain():
+    potentials = np.ones((2, 300))
+    potentials[0, 0] = 1e-9
+    tables = np.array([[[0.999, 0.001], [0.001, 0.999]]])
+    beliefs, _ = propagate(potentials, [Edges(slice(None, -1), slice(1, None))], tables, 10)
+    assert beliefs[1] == pytest.approx((1 + 0.998 ** np.arange(300)) / 2)
+
+
+def test_a_hub_relays_the_best_odds_of_the_other_parties():
+    hubs = Hubs(np.arange(6), np.array([0, 0, 0, 0, 1, 1]), np.array([0, 0, 1, 2, 3, 4]))
+    evidence = np.array([[1.0] * 6, [9, 8, 2, 3, 5, 5], [0.5] * 6])
+    assert hubs.relayed(evidence).tolist() == [[1] * 6, [2, 2, 8, 8, 4, 4], [0] * 6]
+
+
 def test_context_decides_whether_a_number_is_a_telephone(tagger):
     assert found(tagger, "Ka mi call me at 202-555-0143 lo tu.") == [("phone", "202-555-0143")]
     assert found(tagger, "Ka mi part no. 202-555-0143 lo tu.") == []
