@@ -1,18 +1,21 @@
 """Run each streaming job over a stored table until it has caught up.
 
 Called again with the same ``output``, a job resumes from its checkpoint and takes in only the
-files that it has not seen. To follow a live source, create the job and pass its ``start`` a stream.
+input that it has not seen. A single file, CSV folder or store that has lost or changed rows is
+refused. To follow a live source, create the job and pass its ``start`` a stream.
 """
 
 import hashlib
-import logging
 import math
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from limbwise.operators.ordering import with_position
 from limbwise.operators.profiles import content_aggregates
+from limbwise.operators.skew import lookup
 from limbwise.schema import PROFILE_KEY, SAMPLE_KEY
 from limbwise.settings import require_positive
 from limbwise.sources.archive import watch_folder
@@ -25,6 +28,8 @@ from limbwise.sources.tables import (
     read_samples,
 )
 from limbwise.storage.folder import Folder
+from limbwise.storage.table import Table
+from limbwise.storage.workspace import stage
 from limbwise.streaming.alerts import InstabilityAlerts
 from limbwise.streaming.coverage import LiveCoverage
 from limbwise.streaming.files import LiveSamples
@@ -33,8 +38,6 @@ from limbwise.streaming.job import StreamJob
 from limbwise.streaming.revised_profile import LiveMeanProfile
 from limbwise.streaming.windows import LiveWindows
 
-_LOG = logging.getLogger(__name__)
-
 
 def stream_consolidate_files(
     spark: SparkSession,
@@ -116,14 +119,39 @@ def _replay(job: StreamJob, source: str, table: str, rows: DataFrame, batches: i
 def _dealt_copy(rows: DataFrame, source: str, landing: str, files: int) -> str:
     """Deal rows in turn into files, in one scan, so that repeated rows arrive apart.
 
-    Like any file of a stream, a source is taken once per path. Returns the pattern of all copies.
+    A rerun adds a copy of the rows that the source has gained. Returns the pattern of all copies.
     """
     spark = rows.sparkSession
     name = hashlib.sha256(Folder(spark, source).full_path().encode()).hexdigest()
     if Folder(spark, landing).contains(name):
-        _LOG.warning("resuming from the copy of %s in %s/%s", source, landing, name)
-    else:
-        draft = Folder(spark, f"{landing}.draft-{uuid.uuid4().hex}")
-        rows.repartition(files).write.parquet(draft.path)
-        draft.move_to(f"{landing}/{name}")
+        rows = _gained(rows, spark.read.schema(rows.schema).parquet(f"{landing}/{name}*"), source)
+        if rows.isEmpty():
+            return f"{landing}/*"
+        name = f"{name}-{uuid.uuid4().hex}"
+    draft = Folder(spark, f"{landing}.draft-{uuid.uuid4().hex}")
+    rows.repartition(files).write.parquet(draft.path)
+    draft.move_to(f"{landing}/{name}")
     return f"{landing}/*"
+
+
+def _gained(rows: DataFrame, dealt: DataFrame, source: str) -> DataFrame:
+    """The rows of a source beyond those already dealt, which a stream cannot take back.
+
+    CSV has no levels, and new rows shift the restored ones. Its rows are therefore compared
+    without them, and the new ones numbered on from those that their profile already has.
+    """
+    spark = rows.sparkSession
+    from_csv = "level" in rows.columns and not (
+        parquet_path(spark, source, "samples") or Table(spark, source).commit_count()
+    )
+    now, before = (part.drop("level") if from_csv else part for part in (rows, dealt))
+    if lost := before.exceptAll(now).count():
+        raise ValueError(f"{lost} rows taken from {source} have changed or gone; name a new output")
+    gained = stage(now.exceptAll(before))
+    if not from_csv:
+        return gained
+    order = [name for name in gained.columns if name not in PROFILE_KEY]
+    taken = dealt.groupBy(*PROFILE_KEY).agg(F.count("*").alias("taken"))
+    numbered = with_position(gained, PROFILE_KEY, order, "level")
+    numbered = lookup(numbered, taken, list(PROFILE_KEY), "left")
+    return numbered.withColumn("level", F.col("level") + F.zeroifnull("taken")).select(rows.columns)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from limbwise.sources.archive import watch_folder
+from limbwise.sources.exchange_csv import HEADER
 from limbwise.streaming import replays, replays_sql
 from limbwise.streaming.alerts import InstabilityAlerts
 from limbwise.streaming.coverage import LiveCoverage
@@ -103,6 +104,33 @@ def test_a_folder_is_streamed_in_place_and_a_rerun_takes_its_new_files(spark, mi
     assert counted() == before + 1 and not (tmp_path / "job" / "landing").exists()
 
 
+def test_a_rerun_takes_the_rows_that_a_file_gained_and_refuses_changed_ones(spark, tmp_path):
+    def counted(temps: list[float]) -> int:
+        rows = profile(1, lon=5.0, alt_temp=96.0, temp=temps)
+        write_table(tmp_path / "samples.parquet", "samples", rows)
+        grid = replays.stream_cross_section(spark, str(tmp_path), output=f"{tmp_path}/job")
+        return grid.first().temp_count
+
+    assert counted([100.0]) == 1
+    assert counted([100.0, 110.0]) == 2
+    with pytest.raises(ValueError, match="1 rows .* changed or gone"):
+        counted([100.0, 120.0])
+
+
+def test_a_rerun_takes_a_new_csv_file_that_extends_a_profile(spark, tmp_path):
+    def counted(name: str, samples: list[tuple[int, int]]) -> tuple[int, int]:
+        lines = [f"{value}," * 9 + f"{orbit},i," for orbit, value in samples]
+        (source / name).write_text("\n".join([HEADER, *lines]))
+        job = replays.stream_daily_coverage
+        day = job(spark, str(source), batches=1, output=f"{tmp_path}/job").first()
+        return day.sample_count, day.profile_count
+
+    source = tmp_path / "exports"
+    source.mkdir()
+    assert counted("first.csv", [(1, 20)]) == (1, 1)
+    assert counted("second.csv", [(1, 10), (1, 20), (2, 30)]) == (4, 2)
+
+
 def test_copies_of_a_row_arrive_in_different_batches_and_count_once(spark, tmp_path):
     write_table(tmp_path / "samples.parquet", "samples", profile(1, unixtime=0.0) * 3)
     days = replays.stream_daily_coverage(spark, str(tmp_path), output=f"{tmp_path}/job")
