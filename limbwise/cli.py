@@ -72,6 +72,10 @@ _SYNTAX: dict[object, tuple[str, Callable[[str], object]]] = {
     ),
     Axis: ("COLUMN,START,STOP,STEP|log:N", _axis),
     Release: ("VERSION,REVISION", lambda text: Release(*_integers(text))),
+    Sequence[Release]: (
+        "VERSION.REVISION,...",
+        lambda text: [Release(*_integers(release, ".")) for release in text.split(",")],
+    ),
     Decoder: _one_of(npz=decode_npz, sav=decode_idl_save),
     GravityModel: _one_of(constant=constant_gravity, height=gravity_at_height),
 }

@@ -1,5 +1,7 @@
 """Jobs over an archive of profile files: cataloguing, checking and consolidating it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,13 @@ from limbwise.schema import MEASURES, PROFILE_KEY
 from limbwise.sources.archive import (
     Release,
     decode_files,
-    name_matches,
     profile_of_path,
     release_of_path,
     screened,
     sound_profiles,
 )
 from limbwise.sources.exchange_csv import to_exchange
+from limbwise.sources.listing import name_matches
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import OK, Decoder
 from limbwise.sources.tables import read_file_sizes, read_profile_files
@@ -27,9 +29,15 @@ from limbwise.storage.workspace import output_path
 from limbwise.stores.consolidated_archive import ConsolidatedArchive
 
 
-def release_listing(spark: SparkSession, source: str) -> DataFrame:
-    """Catalogue every file's release, orbit, leg and size, without decoding any."""
-    named = read_file_sizes(spark, source).withColumns(release_of_path() | profile_of_path())
+def release_listing(
+    spark: SparkSession, source: str, *, releases: Sequence[Release] = ()
+) -> DataFrame:
+    """Catalogue every file's release, orbit, leg and size, without decoding any.
+
+    With ``releases``, only their folders are listed.
+    """
+    files = read_file_sizes(spark, source, *releases)
+    named = files.withColumns(release_of_path() | profile_of_path())
     return named.select("path", "version", "revision", *PROFILE_KEY, "size_bytes")
 
 
@@ -62,7 +70,7 @@ def scan_matching(
     decoder: Decoder = decode_npz,
 ) -> DataFrame:
     """Decode only the files whose names match a shell pattern, and say where each was taken."""
-    files = read_profile_files(spark, source).where(release.holds_file() & name_matches(pattern))
+    files = read_profile_files(spark, source, release, where=name_matches(pattern))
     return sound_profiles(decode_files(files, decoder, ["temp", "lat", "lst"])).select(
         "path",
         "orbit",
@@ -91,8 +99,7 @@ def release_changes(
     decoder: Decoder = decode_npz,
 ) -> DataFrame:
     """Show which profiles a new release adds, drops, changes or leaves the same."""
-    files = read_profile_files(spark, source).where(old.holds_file() | new.holds_file())
-    profiles = sound_profiles(decode_files(files, decoder))
+    profiles = sound_profiles(decode_files(read_profile_files(spark, source, old, new), decoder))
     return compare_versions(profiles, old.holds_file(), new.holds_file())
 
 
@@ -108,8 +115,8 @@ def consolidate_release(
     output: str | None = None,
 ) -> DataFrame:
     """Turn the files of one release into one sample table, ordered by orbit."""
-    files = read_profile_files(spark, source)
     release = Release(version, revision)
+    files = read_profile_files(spark, source, release)
     return consolidate(
         files, release, decoder, strict=strict, file_format=file_format, output=output
     )
@@ -130,7 +137,7 @@ def consolidate(
     sample is written. The format ``csv`` writes the exchange columns, with a header.
     """
     root = output_path(files.sparkSession, output)
-    decoded = decode_files(files.where(release.holds_file()).select("path", "content"), decoder)
+    decoded = decode_files(files.where(release.holds_file()).drop("modified_at"), decoder)
     profiles = screened(decoded, f"{root}/quarantine", strict=strict)
     # Sorting whole profiles gives the same order as sorting their samples, for far less.
     samples = flatten(profiles.orderBy(*PROFILE_KEY, "path"))

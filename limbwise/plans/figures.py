@@ -119,7 +119,7 @@ def monthly_survey(
     figures = {"coverage": ["lst", "lat"], "curves": ["alt_temp", "pressure", "temp"]}
     ranges = {"lat": "lat", "lst": "lst", "alt": "alt_temp", "temp": "temp"}
 
-    files = read_profile_files(spark, source).where(release.holds_file())
+    files = read_profile_files(spark, source, release)
     decoded = decode_files(files, decoder, TEMPERATURE_MEASURES)
     profiles = screened(decoded, f"{root}/quarantine")
     samples = with_month(flatten(profiles))

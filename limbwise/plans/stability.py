@@ -22,14 +22,8 @@ from limbwise.operators.stability import (
 from limbwise.operators.summaries import stability_summary, supported, with_error_measures
 from limbwise.schema import OUTBOUND, PROFILE_KEY, SAMPLE_KEY, TEMPERATURE_MEASURES
 from limbwise.settings import require_choice
-from limbwise.sources.archive import (
-    Release,
-    decode_files,
-    first_files,
-    name_matches,
-    profile_of_path,
-    screened,
-)
+from limbwise.sources.archive import Release, decode_files, first_files, profile_of_path, screened
+from limbwise.sources.listing import name_matches
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import Decoder
 from limbwise.sources.tables import read_profile_files, read_samples
@@ -97,8 +91,7 @@ def stability_report(
     """
     root = output_path(spark, output)
     on_leg = profile_of_path()["leg"] == leg
-    files = read_profile_files(spark, source)
-    files = files.where(release.holds_file() & name_matches(pattern) & on_leg)
+    files = read_profile_files(spark, source, release, where=name_matches(pattern) & on_leg)
     if file_limit is not None:
         files = first_files(files, file_limit)
 

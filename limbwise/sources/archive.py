@@ -1,10 +1,10 @@
 """Archives of profile files: listing, choosing by name, decoding and quarantine.
 
-A table of files has the columns ``path``, ``modified_at`` and ``content``. Choose files by path
-before decoding, because filters are not pushed through the decoder.
+A table of files has the columns ``path`` and ``modified_at``, and may bring its ``content`` along.
+If it does not, the decoding tasks open the files themselves. Choose files by path before decoding,
+because filters are not pushed through the decoder.
 """
 
-import fnmatch
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -16,23 +16,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
+from limbwise.functions.numbers import any_of
 from limbwise.functions.time import micros_to_datetime
 from limbwise.operators.skew import lookup
 from limbwise.schema import MEASURES, schema_of
 from limbwise.settings import require_positive
+from limbwise.sources.listing import FileOpener, base_name, list_tree, tasks_can_list
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import BAD_NAME, OK, Decoder, decode_content
-from limbwise.storage.folder import listed_files
 from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import stage
 
 _LOG = logging.getLogger(__name__)
 
 # A release folder ends like "_v01r00"; a profile's base name looks like "temp_701out_v01r00.sav".
-_RELEASE_FOLDER = r"_v([0-9]{2})r([0-9]{2})/[^/]*\z"
+_RELEASE = r"_v([0-9]{2})r([0-9]{2})"
 _PROFILE_NAME = r"\A[^_]*_([0-9]{1,18})(in|out)"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length long, content binary"
+_FILES_DECODED_AT_ONCE = 256
 
 
 class BadFilesError(ValueError):
@@ -50,55 +52,76 @@ class Release:
         if not (0 <= self.version <= 99 and 0 <= self.revision <= 99):
             raise ValueError(f"version and revision must lie between 0 and 99, not {self!r}")
 
+    @property
+    def name(self) -> str:
+        """The release as its folders spell it, such as ``v01r00``."""
+        return f"v{self.version:02d}r{self.revision:02d}"
+
     def holds_file(self) -> Column:
         """Whether a file lies directly in a folder of this release."""
         version, revision = release_of_path().values()
         # Unlike the pattern, this plain condition can be pushed into a Parquet scan.
-        named = F.col("path").contains(f"_v{self.version:02d}r{self.revision:02d}/")
+        named = F.col("path").contains(f"_{self.name}/")
         return named & (version == self.version) & (revision == self.revision)
 
 
-def scan_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All files below a folder as a table of files. Empty ones have no ``modified_at``.
+def in_releases(releases: Sequence[Release]) -> Column:
+    """Whether a file belongs to one of some releases. Without any, every file does."""
+    return any_of(release.holds_file() for release in releases) if releases else F.lit(True)
+
+
+def scan_folder(
+    spark: SparkSession, root: str, *releases: Release, where: Column | None = None
+) -> DataFrame:
+    """The files below a folder, empty ones too, as a table of files that is ready to decode.
 
-    Filters on ``path`` apply to the listing, so other files are never opened. With wildcards in
-    ``root``, such as ``archive/*/*_v01r00``, the files of other folders are not even listed.
+    With ``releases``, the folder of any other release is not even listed, nor anything inside it.
+    ``where`` is a further condition on ``path``, which is applied as the names are listed.
     """
-    return _all_files(spark, root).drop("length")
+    keep = in_releases(releases) if where is None else in_releases(releases) & where
+    if not tasks_can_list(spark, root):
+        return _scan_through_spark(spark, root).where(keep).drop("size_bytes")
+    listing = list_tree(spark, root, enter=_may_lead_to(releases), keep=keep)
+    return listing.spread().drop("size_bytes")
 
 
-def list_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The ``path`` and ``size_bytes`` of all files below a folder, without opening any."""
-    return _all_files(spark, root).select("path", F.col("length").alias("size_bytes"))
+def list_folder(spark: SparkSession, root: str, *releases: Release) -> DataFrame:
+    """The ``path`` and ``size_bytes`` of the files of ``scan_folder``, without opening any."""
+    keep = in_releases(releases)
+    if tasks_can_list(spark, root):
+        files = list_tree(spark, root, enter=_may_lead_to(releases), keep=keep).files
+    else:
+        files = _scan_through_spark(spark, root).where(keep)
+    return files.select("path", "size_bytes")
 
 
 def watch_folder(spark: SparkSession, root: str, *, files_per_batch: int = 100_000) -> DataFrame:
     """The files below a folder as a stream of files. Spark's streams pass over empty ones."""
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
     files = spark.readStream.load(root, "binaryFile", _BINARY_FILE_SCHEMA, **options)
-    return _described(files).drop("length")
+    return _described(files).drop("size_bytes")
 
 
 def release_of_path() -> dict[str, Column]:
     """The ``version`` and ``revision`` of a file's folder; null outside a release."""
     return {
-        name: F.regexp_extract("path", _RELEASE_FOLDER, group).try_cast("int")
+        name: F.regexp_extract("path", rf"{_RELEASE}/[^/]*\z", group).try_cast("int")
         for group, name in enumerate(("version", "revision"), start=1)
     }
 
 
+def release_name_of_path() -> Column:
+    """The ``Release.name`` of a file's folder; null outside a release."""
+    version, revision = release_of_path().values()
+    return F.when(version.isNotNull(), F.format_string("v%02dr%02d", version, revision))
+
+
 def profile_of_path() -> dict[str, Column]:
     """The ``orbit`` and ``leg`` in a file's name; null if it names no profile."""
-    orbit, direction = (F.regexp_extract(_base_name(), _PROFILE_NAME, group) for group in (1, 2))
+    orbit, direction = (F.regexp_extract(base_name(), _PROFILE_NAME, group) for group in (1, 2))
     return {"orbit": orbit.try_cast("long"), "leg": F.nullif(direction.substr(1, 1), F.lit(""))}
 
 
-def name_matches(pattern: str) -> Column:
-    """Whether a file's whole base name matches a shell pattern. Case matters."""
-    unanchored = fnmatch.translate(pattern).removesuffix(r"\Z")
-    return _base_name().rlike(rf"\A{unanchored}\z")
-
-
 def first_files(files: DataFrame, count: int) -> DataFrame:
     """The first files by orbit, leg and path. Only their names are sorted, not their content."""
     require_positive(file_limit=count)
@@ -109,12 +132,14 @@ def first_files(files: DataFrame, count: int) -> DataFrame:
 def decode_files(
     files: DataFrame, decoder: Decoder = decode_npz, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
-    """Replace each file's ``content`` by its profile key, a ``status`` and an array per measure.
+    """Replace each file's content by its profile key, a ``status`` and an array per measure.
 
-    NaN and infinities become null elements. Files whose status is not ``ok`` have empty arrays.
+    NaN and infinities become null elements. Files whose status is not ``ok`` have empty arrays,
+    and those that name no profile are not opened.
     """
     keyed = files.withColumns(profile_of_path())
-    keyed = keyed.withColumn("content", F.when(F.isnotnull("orbit"), F.col("content")))
+    if "content" in files.columns:
+        keyed = keyed.withColumn("content", F.when(F.isnotnull("orbit"), F.col("content")))
     schema = schema_of(
         **{field.name: field.dataType for field in keyed.schema if field.name != "content"},
         status=StringType(),
@@ -151,16 +176,23 @@ def screened(decoded: DataFrame, quarantine: str, *, strict: bool = False) -> Da
 def _described(files: DataFrame) -> DataFrame:
     """Only the path in a scan's metadata can prune its listing."""
     modified_at = micros_to_datetime(F.unix_micros("modificationTime")).alias("modified_at")
-    return files.select(_as_path("_metadata.file_path"), modified_at, "content", "length")
+    size = F.col("length").alias("size_bytes")
+    return files.select(_as_path("_metadata.file_path"), modified_at, "content", size)
 
 
-def _all_files(spark: SparkSession, root: str) -> DataFrame:
-    """Spark lists empty files but does not scan them, so they are the difference of the two."""
+def _may_lead_to(releases: Sequence[Release]) -> Column:
+    """Whether a folder is one of these releases, or of none. Without any, every folder may."""
+    if not releases:
+        return F.lit(True)
+    path = F.col("path")
+    is_wanted = any_of(path.endswith(f"_{release.name}") for release in releases)
+    return is_wanted | ~path.rlike(rf"{_RELEASE}\z")
+
+
+def _scan_through_spark(spark: SparkSession, root: str) -> DataFrame:
+    _LOG.warning("tasks cannot list %s; Spark lists all of it, and passes over empty files", root)
     scan = spark.read.load(root, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    filled = _described(scan)
-    empty = stage(listed_files(scan)).select(_as_path("url")).join(filled, "path", "left_anti")
-    empty = empty.withColumns({"content": F.lit(b""), "length": F.lit(0)})
-    return filled.unionByName(empty, allowMissingColumns=True)
+    return _described(scan)
 
 
 def _as_path(url: str) -> Column:
@@ -169,27 +201,37 @@ def _as_path(url: str) -> Column:
     return F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B"))).alias("path")
 
 
-def _base_name() -> Column:
-    return F.substring_index("path", "/", -1)
-
-
 def _decode_batches(
     batches: Iterator[pa.RecordBatch], decoder: Decoder, measures: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     nothing = np.empty(0)
-    for batch in batches:
+    for batch, contents in _with_contents(batches):
         files = [
             (BAD_NAME, {}) if content is None else decode_content(content, decoder)
-            for content in batch["content"].to_pylist()
+            for content in contents
         ]
-        result = batch.drop_columns("content")
-        result = result.append_column("status", pa.array([status for status, _ in files], "string"))
+        result = batch.append_column("status", pa.array([status for status, _ in files], "string"))
         for name in measures:
             column = _list_column([arrays.get(name, nothing) for _, arrays in files])
             result = result.append_column(name, column)
         yield result
 
 
+def _with_contents(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+    """Some files at a time: their other columns, and the content of those that name a profile."""
+    opener = FileOpener()
+    for batch in batches:
+        if "content" in batch.schema.names:
+            yield batch.drop_columns("content"), batch["content"].to_pylist()
+            continue
+        for first in range(0, len(batch), _FILES_DECODED_AT_ONCE):
+            some = batch.slice(first, _FILES_DECODED_AT_ONCE)
+            named = zip(some["path"].to_pylist(), some["orbit"].to_pylist())
+            yield some, [None if orbit is None else opener.read(path) for path, orbit in named]
+
+
 def _list_column(arrays: list[np.ndarray]) -> pa.ListArray:
     values = np.concatenate([[], *arrays], dtype=np.float64)
     offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from limbwise import schema
 from limbwise.operators.revisions import newest_versions
 from limbwise.operators.selection import clean_measures, has_all
-from limbwise.sources.archive import list_folder, scan_folder
+from limbwise.sources.archive import Release, in_releases, list_folder, scan_folder
 from limbwise.sources.exchange_csv import scan_lines, screened_lines, with_levels
 from limbwise.storage.folder import Folder
 from limbwise.storage.table import Table
@@ -54,19 +54,22 @@ def parquet_path(spark: SparkSession, source: str, table: str) -> str | None:
     return source
 
 
-def read_profile_files(spark: SparkSession, source: str) -> DataFrame:
-    """The archive, one row per file."""
-    if _holds(spark, source, "profile_files"):
-        return _on_all_cores(_read(spark, source, "profile_files", schema.PROFILE_FILES), "path")
-    return scan_folder(spark, source)
+def read_profile_files(
+    spark: SparkSession, source: str, *releases: Release, where: Column | None = None
+) -> DataFrame:
+    """The archive or some of its releases, one row per file whose path meets ``where``."""
+    if not _holds(spark, source, "profile_files"):
+        return scan_folder(spark, source, *releases, where=where)
+    files = _on_all_cores(_read(spark, source, "profile_files", schema.PROFILE_FILES), "path")
+    return files.where(in_releases(releases) if where is None else in_releases(releases) & where)
 
 
-def read_file_sizes(spark: SparkSession, source: str) -> DataFrame:
-    """The ``path`` and ``size_bytes`` of each file of the archive."""
-    if _holds(spark, source, "profile_files"):
-        files = _read(spark, source, "profile_files", schema.PROFILE_FILES)
-        return files.select("path", F.length("content").cast("long").alias("size_bytes"))
-    return list_folder(spark, source)
+def read_file_sizes(spark: SparkSession, source: str, *releases: Release) -> DataFrame:
+    """The ``path`` and ``size_bytes`` of each file of the archive, or of some of its releases."""
+    if not _holds(spark, source, "profile_files"):
+        return list_folder(spark, source, *releases)
+    files = _read(spark, source, "profile_files", schema.PROFILE_FILES).where(in_releases(releases))
+    return files.select("path", F.length("content").cast("long").alias("size_bytes"))
 
 
 def read_sample_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -3,9 +3,8 @@
 import uuid
 from contextlib import closing
 
-import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -70,20 +69,19 @@ class Folder:
         """Create a subfolder and its parents, unless they exist."""
         self._files.mkdirs(self._resolve(name))
 
-    def make_temporary_folder(self) -> str:
-        """Create a new subfolder that is removed when the application ends, and return its path."""
-        name = f"scratch-{uuid.uuid4().hex}"
-        self.make_folder(name)
-        self._files.deleteOnExit(self._resolve(name))
-        return f"{self.path}/{name}"
-
     def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``url`` of every file behind a scan. ``inputFiles`` would fetch them one by one."""
-    spark = scan.sparkSession
-    joined = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles())
-    urls = pa.array(joined.split(" ") if joined else [], pa.string())
-    return spark.createDataFrame(pa.table({"url": urls}))
+class TemporaryFolder(Folder):
+    """A new folder inside ``parent``, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self.make_folder("")
+        self._files.deleteOnExit(self._resolve(""))
+
+    def remove(self) -> None:
+        """Remove the folder and all that has been written to it."""
+        self._files.delete(self._resolve(""), True)
+        self._files.cancelDeleteOnExit(self._resolve(""))

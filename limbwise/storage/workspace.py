@@ -5,12 +5,12 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 from pathlib import Path
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from limbwise.storage.folder import Folder
+from limbwise.storage.folder import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,12 +26,15 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _local_folder()
+    folder = tempfile.mkdtemp(prefix="limbwise-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(Path(folder).as_uri())
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, whose content lasts until the application ends."""
-    return f"{Folder(spark, shared_folder(spark)).make_temporary_folder()}/content"
+    return f"{TemporaryFolder(spark, shared_folder(spark)).path}/content"
 
 
 def output_path(spark: SparkSession, output: str | None) -> str:
@@ -49,10 +52,44 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``materialize`` but as Parquet, which is far quicker to reread when rows are many."""
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession))
+
+
+def stage_with_totals(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``stage`` rows, and take some aggregates over all of them in the same pass."""
+    totals = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return stage(rows.observe(totals, *named)), totals.get
+
+
+class Scratch:
+    """Staged tables that are needed only for a while. Leaving the block removes them all."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.discard(*self._folders)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Store rows in the shared folder, and read them back."""
+        folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+        table = _stored(rows, f"{folder.path}/content")
+        self._folders[table] = folder
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables of this scratch space that no later action will read."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let one of the tables outlive the block, until the application ends."""
+        del self._folders[table]
+        return table
 
 
 @contextmanager
@@ -68,8 +105,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@cache
-def _local_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="limbwise-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return Path(folder).as_uri()
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -33,7 +33,7 @@ class ConsolidatedArchive:
 
         A failure costs at most one load. ``stop_after`` ends the run early after that many.
         """
-        for part in islice(self._pending_parts(files.select("path", "content"), loads), stop_after):
+        for part in islice(self._pending_parts(files.drop("modified_at"), loads), stop_after):
             self._load(part)
 
     def ledger(self) -> DataFrame:

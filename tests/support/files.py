@@ -4,6 +4,7 @@ import io
 import struct
 import zlib
 from collections.abc import Mapping
+from pathlib import Path
 
 import numpy as np
 from pyspark import Accumulator
@@ -40,6 +41,14 @@ def counting_decoder(spark: SparkSession) -> tuple[Decoder, Accumulator]:
     return decode, calls
 
 
+def write_files(root: Path, contents: Mapping[str, bytes]) -> str:
+    """Write files at their paths below a folder, and return that folder."""
+    for path, content in contents.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
 def npz_bytes(variables: Mapping[str, np.ndarray], *, compressed: bool = False) -> bytes:
     """A ZIP archive of NumPy arrays."""
     buffer = io.BytesIO()

@@ -11,9 +11,10 @@ import pytest
 from limbwise.plans import archive
 from limbwise.plans.figures import monthly_survey
 from limbwise.plans.stability import stability_report
-from limbwise.sources.archive import BadFilesError, Release, name_matches, scan_folder
+from limbwise.sources.archive import BadFilesError, Release, decode_files, scan_folder
 from limbwise.sources.exchange_csv import HEADER
 from limbwise.sources.idl_save import decode_idl_save
+from limbwise.sources.listing import name_matches
 from limbwise.streaming.replays import stream_consolidate_files
 from tests.support.archive import File, read_archive, sound_files
 from tests.support.compare import assert_same_rows
@@ -207,11 +208,11 @@ def test_patterns_match_as_in_a_shell(spark, pattern):
 def test_files_that_a_path_filter_excludes_are_never_opened(spark, tmp_path):
     wanted, other = tmp_path / "temp_1in 5%+ü.npz", tmp_path / "temp_2in.npz"
     for file in (wanted, other):
-        file.write_bytes(b"content")
+        file.write_bytes(npz_bytes(profile_variables(2)))
     files = scan_folder(spark, str(tmp_path))
     other.unlink()
-    (found,) = files.where(name_matches(wanted.name)).collect()
-    assert found.path.endswith(str(wanted)) and found.content == b"content"
+    (found,) = decode_files(files.where(name_matches(wanted.name))).collect()
+    assert found.path.endswith(str(wanted)) and found.temp == [150, 153]
 
 
 def test_an_empty_file_on_disk_is_listed_audited_and_quarantined(spark, tmp_path, capsys):

@@ -23,7 +23,10 @@ def table(spark, tmp_path) -> Table:
 
 
 def session_stub(master: str, settings: dict[str, str]) -> SimpleNamespace:
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
