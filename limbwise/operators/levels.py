@@ -5,7 +5,8 @@ therefore grouped by *stretch*, a fixed range of level numbers, and gathered as
 vanish before the shuffle, no group outgrows a stretch, and the levels of a stretch stay together
 afterwards, which lets later per-profile aggregates shrink before their own shuffle.
 
-Rows that agree in orbit, leg and level are taken to be copies of each other.
+Rows that agree in orbit, leg and level are taken to be copies of each other. Samples that have the
+``LAYOUT_COLUMNS`` come from ``stores.sorted_samples``, and are handled where they lie.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,7 @@ from limbwise.schema import MEASURES, PROFILE_KEY
 from limbwise.settings import MAX_GROUP_ROWS, STRETCH_LEVELS
 
 STRETCH_KEY = (*PROFILE_KEY, "stretch")
+LAYOUT_COLUMNS = ("stretch", "lent_before", "lent_after")
 
 # A filter names at most this many long orbits, and lets all later orbits pass.
 _MAX_LISTED_ORBITS = 200
@@ -30,6 +32,8 @@ def stretch_of(spark: SparkSession, level: ColumnOrName = "level") -> Column:
 
 def with_stretch(samples: DataFrame) -> DataFrame:
     """Add each sample's ``stretch``."""
+    if _is_laid_out(samples):
+        return samples
     return samples.withColumn("stretch", stretch_of(samples.sparkSession))
 
 
@@ -64,20 +68,36 @@ def profiles_with_distinct(packed: DataFrame, column: str, count: int) -> DataFr
 def with_neighbours(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each sample once, with the structs ``before`` and ``after`` of the adjacent samples.
 
-    Neighbours are found in level order, across any gap in the level numbers.
+    Neighbours are found in level order, across any gap in the level numbers. Of a sorted table,
+    pass just the samples that have an altitude; that takes no shuffle and starts no job.
     """
+    if _is_laid_out(samples):
+        return _with_stored_neighbours(samples, columns)
     own = with_stretch(samples).select(*STRETCH_KEY, "level", *columns)
-    # Only orbits that reach beyond one stretch borrow. Both filters let the scan skip the rest.
-    beyond = (F.col("level") < 0) | (F.col("level") >= STRETCH_LEVELS.get(samples.sparkSession))
-    long_orbits = samples.where(beyond).select("orbit").distinct().orderBy("orbit")
-    if listed := [row.orbit for row in long_orbits.take(_MAX_LISTED_ORBITS)]:
-        may_borrow = F.col("orbit").isin(listed)
-        if len(listed) == _MAX_LISTED_ORBITS:
-            may_borrow |= F.col("orbit") > listed[-1]
-        own = own.unionByName(_borrowed_ends(own.where(may_borrow), columns))
-    packed = _gather(own, columns).withColumn("points", F.sort_array("points"))
-    rows = explode_with_neighbours(packed)
-    return rows.where(stretch_of(samples.sparkSession) == F.col("stretch"))
+    rows = explode_with_neighbours(_pack_with_ends(own, own, columns))
+    return rows.where(_in_own_stretch(rows))
+
+
+def pack_with_lent_ends(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Packed stretches for ``unpack_own_levels``, with ``lent_before`` and ``lent_after``.
+
+    These are the nearest samples with an altitude in the earlier and in the later stretches.
+    """
+    spark, stretch = samples.sparkSession, F.col("stretch")
+    own = with_stretch(samples).select(*STRETCH_KEY, "level", *columns)
+    first, last = F.element_at("points", 1), F.element_at("points", -1)
+    return _pack_with_ends(own, own.where(F.isnotnull("alt_temp")), columns).withColumns(
+        {
+            "lent_before": F.when(stretch_of(spark, first["level"]) < stretch, first),
+            "lent_after": F.when(stretch_of(spark, last["level"]) > stretch, last),
+        }
+    )
+
+
+def unpack_own_levels(packed: DataFrame) -> DataFrame:
+    """One row per sample of ``pack_with_lent_ends``, with the ``LAYOUT_COLUMNS`` last."""
+    rows = packed.select(*PROFILE_KEY, F.inline("points"), *LAYOUT_COLUMNS)
+    return rows.where(_in_own_stretch(rows))
 
 
 def explode_with_neighbours(rows: DataFrame) -> DataFrame:
@@ -120,6 +140,41 @@ def _gather(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*STRETCH_KEY).agg(points.alias("points"))
 
 
+def _is_laid_out(samples: DataFrame) -> bool:
+    return set(LAYOUT_COLUMNS) <= set(samples.columns)
+
+
+def _in_own_stretch(rows: DataFrame) -> Column:
+    return stretch_of(rows.sparkSession) == F.col("stretch")
+
+
+def _with_stored_neighbours(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
+    fields = ("level", *columns)
+    in_order = Window.partitionBy(*STRETCH_KEY).orderBy("level")
+
+    def neighbour(side: str, in_stretch: Column) -> Column:
+        lent = F.struct(*[f"lent_{side}.{name}" for name in fields])
+        from_outside = F.when(F.isnotnull(f"lent_{side}.level"), lent)
+        return F.coalesce(in_stretch.over(in_order), from_outside).alias(side)
+
+    point = F.struct(*fields)
+    before, after = neighbour("before", F.lag(point)), neighbour("after", F.lead(point))
+    return samples.select(*STRETCH_KEY, *fields, before, after)
+
+
+def _pack_with_ends(own: DataFrame, lenders: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each stretch's ``points`` in level order, between the nearest ``lenders`` outside it."""
+    # Only orbits that reach beyond one stretch borrow. Both filters let the scan skip the rest.
+    beyond = (F.col("level") < 0) | (F.col("level") >= STRETCH_LEVELS.get(own.sparkSession))
+    long_orbits = lenders.where(beyond).select("orbit").distinct().orderBy("orbit")
+    if listed := [row.orbit for row in long_orbits.take(_MAX_LISTED_ORBITS)]:
+        may_borrow = F.col("orbit").isin(listed)
+        if len(listed) == _MAX_LISTED_ORBITS:
+            may_borrow |= F.col("orbit") > listed[-1]
+        own = own.unionByName(_borrowed_ends(lenders.where(may_borrow), columns))
+    return _gather(own, columns).withColumn("points", F.sort_array("points"))
+
+
 def _borrowed_ends(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each stretch, the nearest sample of the occupied stretch on either side of it."""
     fields = ("level", *columns)

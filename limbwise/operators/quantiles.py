@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limbwise.operators.ordering import GroupOrder
-from limbwise.operators.skew import group_sizes, lookup
+from limbwise.operators.skew import GroupSizes, group_sizes, lookup
 from limbwise.settings import MAX_GROUP_ROWS
-from limbwise.storage.workspace import materialize, stage
+from limbwise.storage.workspace import materialize
 
 # The sketch misses a rank by at most 1 / accuracy; brackets allow twice that on either side.
 _SKETCH_ACCURACY = 1000
@@ -35,19 +35,17 @@ def aggregate_with_quantiles(
     aggregates: Sequence[Column],
     quantiles: Mapping[str, Quantile],
     *,
-    sized_by: DataFrame | None = None,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Aggregate by non-null keys, adding a column for each named quantile. Nulls are skipped.
 
-    The rows are read up to three times. If they are costly, pass as ``sized_by`` a cheap table
-    whose groups are at least as large, and they are computed only once.
+    The rows are read once or twice, and once more unless their ``sizes`` are known. Take costly
+    rows through ``stage_with_sizes`` first.
     """
-    sizes = group_sizes(rows if sized_by is None else sized_by, group)
+    sizes = sizes or group_sizes(rows, group)
     if sizes.largest <= MAX_GROUP_ROWS.get(rows.sparkSession):
         return rows.groupBy(*group).agg(*aggregates, *_in_memory(quantiles))
 
-    if sized_by is not None:
-        rows = stage(rows)
     summary = materialize(rows.groupBy(*group).agg(*aggregates, _brackets(quantiles)))
     bracketed = lookup(rows, summary.select(*group, "_brackets"), group)
     tallies = materialize(_tally(bracketed, group, quantiles))

@@ -1,21 +1,28 @@
 """Size checks, and a join that stays balanced when one key holds much of a table."""
 
+import struct
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limbwise.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
-from limbwise.storage.workspace import materialize
+from limbwise.storage.workspace import materialize, stage_with_totals
 
 # Oversized groups are cut into pieces of at least 1 / MAX_PIECES of the table. This bounds every
 # table that describes the pieces, so those can be broadcast whatever the size of the data.
 MAX_PIECES = 20_000
 
+# A count-min sketch of one row of 1024 counters, as Spark's relative error and confidence.
+_SKETCH_ERROR, _SKETCH_CONFIDENCE = 2 / 1024, 0.5
+# Spark's serialised sketch begins with its version, total, depth and width, and ends with counters.
+_SKETCH_HEADER = struct.Struct(">iqii")
+
 
 class GroupSizes(NamedTuple):
-    """The number of rows in a table and in its largest group."""
+    """The number of rows in a table, and a number that no group's rows exceed."""
 
     total: int
     largest: int
@@ -27,6 +34,19 @@ def group_sizes(rows: DataFrame, group: Sequence[str]) -> GroupSizes:
     return GroupSizes(total or 0, largest or 0)
 
 
+def stage_with_sizes(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, GroupSizes]:
+    """Stage rows and bound their groups on the way, without a pass or a shuffle of its own.
+
+    The tasks that write the rows also count them into a small sketch. Groups may share a counter,
+    so the bound can be too high, but never too low.
+    """
+    sketch = F.count_min_sketch(F.xxhash64(*group), _SKETCH_ERROR, _SKETCH_CONFIDENCE, seed=0)
+    staged, totals = stage_with_totals(rows, sketch=sketch)
+    _, total, depth, width = _SKETCH_HEADER.unpack_from(totals["sketch"])
+    counters = np.frombuffer(totals["sketch"][-8 * depth * width :], ">i8").reshape(depth, width)
+    return staged, GroupSizes(total, int(counters.max(axis=1).min()))
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,

@@ -31,7 +31,7 @@ from limbwise.operators.levels import (
     with_neighbours,
 )
 from limbwise.operators.selection import has_all
-from limbwise.schema import MEASURES
+from limbwise.schema import MEASURES, PROFILE_KEY
 
 
 def stability_of_samples(
@@ -102,6 +102,20 @@ def is_unstable() -> Column:
     return F.col("n2") < 0
 
 
+def stability_per_profile(stability: DataFrame) -> DataFrame:
+    """How stable each profile is. Of equally unstable samples, the lowest gives the altitude."""
+    weakest = F.min(F.when(has_all("n2"), F.struct("n2", "alt_temp")))
+    unstable = F.count_if(is_unstable())
+    return stability.groupBy(*PROFILE_KEY).agg(
+        F.count("*").alias("sample_count"),
+        F.count("n2").alias("n2_count"),
+        F.avg("n2").alias("n2_mean"),
+        weakest["n2"].alias("n2_min"),
+        weakest["alt_temp"].alias("n2_min_alt"),
+        F.try_divide(unstable, F.count("temp")).alias("unstable_fraction"),
+    )
+
+
 def find_unstable_layers(samples: DataFrame) -> DataFrame:
     """One row per maximal run of adjacent unstable samples in a profile.
 

@@ -10,6 +10,7 @@ from limbwise.functions.moments import statistics
 from limbwise.operators.binning import binned, with_midpoint
 from limbwise.operators.quantiles import Quantile, aggregate_with_quantiles
 from limbwise.operators.selection import has_all
+from limbwise.operators.skew import stage_with_sizes
 from limbwise.operators.stability import is_unstable
 from limbwise.storage.workspace import materialize
 
@@ -75,18 +76,16 @@ def quartile_profile(samples: DataFrame, axis: Axis, by: Sequence[str] = ()) ->
     return with_midpoint(summary, axis)
 
 
-def stability_summary(
-    stability: DataFrame, axis: Axis, samples: DataFrame | None = None, value: str = "temp"
-) -> DataFrame:
+def stability_summary(stability: DataFrame, axis: Axis, value: str = "temp") -> DataFrame:
     """Mean, exact median and deviation of ``value``, altitude and ``n2`` in each bin.
 
     ``unstable_fraction`` relates the unstable samples to the number of temperatures, including
-    those whose ``n2`` is undefined. Passing the ``samples`` that the stability derives from saves
-    computing it more than once.
+    those whose ``n2`` is undefined. The stability is computed once, and sizes the bins on the way.
     """
     quantities = (value, "alt", "n2")
     rows = binned(stability, bin=axis).withColumn("alt", F.col("alt_temp"))
     rows = rows.select("bin", *dict.fromkeys(("temp", *quantities)))
+    rows, sizes = stage_with_sizes(rows, ["bin"])
     unstable_fraction = F.try_divide(F.count_if(is_unstable()), F.count("temp"))
     summary = aggregate_with_quantiles(
         rows,
@@ -96,7 +95,7 @@ def stability_summary(
             unstable_fraction.alias("unstable_fraction"),
         ],
         {f"{name}_median": Quantile(name, 0.5) for name in quantities},
-        sized_by=None if samples is None else binned(samples, bin=axis),
+        sizes=sizes,
     )
     columns = [f"{name}_{part}" for name in quantities for part in ("mean", "median", "std")]
     summary = summary.select("bin", f"{value}_count", *columns, "unstable_fraction")

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from limbwise.functions.axes import ALTITUDE_2KM, Axis
 from limbwise.operators.levels import distinct_samples
 from limbwise.operators.selection import split_into_batches, split_into_periods
-from limbwise.schema import MEASURES, SAMPLE_KEY
+from limbwise.schema import MEASURES, SAMPLE_KEY, SAMPLES
 from limbwise.sources.tables import read_profile_feed, read_samples
 from limbwise.storage.workspace import output_path
 from limbwise.stores.block_summaries import BlockSummaries
 from limbwise.stores.monthly_archive import MonthlyArchive
 from limbwise.stores.revised_samples import RevisedSamples
+from limbwise.stores.sorted_samples import SortedSamples
 
 
 def upsert_profile_revisions(
@@ -31,6 +32,18 @@ def upsert_profile_revisions(
     return store.read()
 
 
+def store_sorted_samples(
+    spark: SparkSession, source: str, *, buckets: int | None = None, output: str | None = None
+) -> DataFrame:
+    """Store each distinct sample in a bucketed table, sorted by profile, and return them.
+
+    With that folder as their source, the jobs that follow profiles no longer shuffle samples.
+    """
+    table = SortedSamples(spark, output_path(spark, output))
+    table.write(read_samples(spark, source), buckets)
+    return table.read().select(SAMPLES.names)
+
+
 def monthly_leg_archive(
     spark: SparkSession, source: str, *, output: str | None = None
 ) -> DataFrame:

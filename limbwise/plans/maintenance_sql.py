@@ -35,3 +35,5 @@ FROM (SELECT *, {ALT_2KM_BIN} AS bin FROM {CLEAN_SAMPLES})
 WHERE bin IS NOT NULL AND temp IS NOT NULL
 GROUP BY ALL
 """
+
+STORE_SORTED_SAMPLES = f"SELECT * FROM {DISTINCT_SAMPLES}"

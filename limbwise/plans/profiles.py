@@ -13,12 +13,12 @@ from limbwise.operators.density import (
 from limbwise.operators.profiles import check_quality, coldest_sample, locate
 from limbwise.operators.regrid import regrid_samples
 from limbwise.operators.scans import list_scans
-from limbwise.sources.tables import read_samples
+from limbwise.sources.tables import read_profiles, read_samples
 
 
 def profile_location(spark: SparkSession, source: str) -> DataFrame:
     """The mean latitude and local solar time of every profile."""
-    return locate(read_samples(spark, source))
+    return locate(read_profiles(spark, source))
 
 
 def profile_quality(spark: SparkSession, source: str) -> DataFrame:
@@ -28,7 +28,7 @@ def profile_quality(spark: SparkSession, source: str) -> DataFrame:
 
 def profile_scans(spark: SparkSession, source: str) -> DataFrame:
     """Split every profile into its climbing and descending scans."""
-    return list_scans(read_samples(spark, source))
+    return list_scans(read_profiles(spark, source))
 
 
 def coldest_levels(spark: SparkSession, source: str) -> DataFrame:
@@ -40,14 +40,14 @@ def regrid_profiles(
     spark: SparkSession, source: str, *, grid: range = range(96, 230, 2)
 ) -> DataFrame:
     """Put every profile's temperature and density on one grid of altitudes, in km."""
-    return regrid_samples(read_samples(spark, source), grid)
+    return regrid_samples(read_profiles(spark, source), grid)
 
 
 def density_scale_heights(
     spark: SparkSession, source: str, *, min_altitudes: int = 10
 ) -> DataFrame:
     """Estimate each profile's density scale height from its own density grid."""
-    return fit_scale_heights(read_samples(spark, source), min_altitudes)
+    return fit_scale_heights(read_profiles(spark, source), min_altitudes)
 
 
 def temperature_from_density(
@@ -80,7 +80,7 @@ def exosphere_temperature_fit(
     min_altitudes: int = 10,
 ) -> DataFrame:
     """Fit each profile's exponential rise above ``base_km`` towards its limiting temperature."""
-    return fit_exosphere(read_samples(spark, source), base_km, rise_range, min_altitudes)
+    return fit_exosphere(read_profiles(spark, source), base_km, rise_range, min_altitudes)
 
 
 def coincident_profiles(

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from limbwise.functions.axes import ALTITUDE_1KM, Axis, altitude_axis
 from limbwise.functions.numbers import array_mean
 from limbwise.functions.physics import N2_DISPLAY_SCALE, GravityModel, constant_gravity
-from limbwise.operators.selection import within
 from limbwise.operators.stability import (
     find_unstable_layers,
     stability_of_profiles,
     stability_of_samples,
+    stability_per_profile,
     with_buoyancy,
 )
 from limbwise.operators.summaries import stability_summary, supported, with_error_measures
@@ -26,16 +26,17 @@ from limbwise.sources.archive import Release, decode_files, first_files, profile
 from limbwise.sources.listing import name_matches
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import Decoder
-from limbwise.sources.tables import read_profile_files, read_samples
+from limbwise.sources.tables import read_profile_files, read_profiles, read_samples
 from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import output_path
+from limbwise.stores.sorted_samples import SortedSamples
 
 _BELOW_180_KM = altitude_axis(80, 181, 1)
 
 
 def sample_stability(spark: SparkSession, source: str) -> DataFrame:
     """Gradient, specific heat, gravity, stability and buoyancy frequency at every sample."""
-    stability = stability_of_samples(read_samples(spark, source))
+    stability = stability_of_samples(read_profiles(spark, source))
     n2_scaled = (F.col("n2") * N2_DISPLAY_SCALE).alias("n2_scaled")
     return with_buoyancy(stability, constant_gravity, suffix="_constant_g").select(
         *SAMPLE_KEY, "gradient", "cp", "g", "stability", "n2", n2_scaled, "n2_constant_g"
@@ -44,7 +45,7 @@ def sample_stability(spark: SparkSession, source: str) -> DataFrame:
 
 def unstable_layers(spark: SparkSession, source: str) -> DataFrame:
     """Catalogue the convectively unstable layers within each profile."""
-    return find_unstable_layers(read_samples(spark, source))
+    return find_unstable_layers(read_profiles(spark, source))
 
 
 def bin_summary(
@@ -64,12 +65,32 @@ def bin_summary(
     levels in place of temperature. ``orbits`` and ``months`` choose a subset of the samples.
     """
     require_choice("value", value, TEMPERATURE_MEASURES)
-    samples = read_samples(spark, source, where=within(orbits, months))
+    samples = read_profiles(spark, source, orbits, months)
     stability = stability_of_samples(samples, gravity, keep=[axis.column, value])
-    summary = supported(stability_summary(stability, axis, samples, value), 1, value)
+    summary = supported(stability_summary(stability, axis, value), 1, value)
     return publish(summary, output, file_format="csv")
 
 
+def stability_survey(
+    spark: SparkSession, source: str, *, axis: Axis = ALTITUDE_1KM, output: str | None = None
+) -> DataFrame:
+    """Sort the samples once, and derive from them the stability of every profile, layer and bin.
+
+    Writes the sorted table as ``samples``, unless the source is one already, then the unstable
+    ``layers``, the ``bins`` as CSV, and the ``profiles``, which it returns. Gravity falls with
+    height throughout.
+    """
+    root = output_path(spark, output)
+    if not SortedSamples(spark, source).exists():
+        SortedSamples(spark, f"{root}/samples").write(read_samples(spark, source))
+        source = f"{root}/samples"
+    samples = read_profiles(spark, source)
+    stability = stability_of_samples(samples)
+    publish(find_unstable_layers(samples), f"{root}/layers")
+    publish(supported(stability_summary(stability, axis), 1), f"{root}/bins", file_format="csv")
+    return publish(stability_per_profile(stability), f"{root}/profiles")
+
+
 def stability_report(
     spark: SparkSession,
     source: str,

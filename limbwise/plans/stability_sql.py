@@ -31,3 +31,12 @@ WHERE bin IS NOT NULL
 GROUP BY bin
 HAVING count(temp) > 0
 """
+
+STABILITY_SURVEY = f"""
+SELECT orbit, leg, count(*) AS sample_count, count(n2) AS n2_count, avg(n2) AS n2_mean,
+    min(n2) AS n2_min,
+    first(alt_temp ORDER BY n2, alt_temp) FILTER (n2 IS NOT NULL) AS n2_min_alt,
+    count(*) FILTER (n2 < 0) / nullif(count(temp), 0) AS unstable_fraction
+FROM {stability_per_sample()}
+GROUP BY orbit, leg
+"""

@@ -15,11 +15,11 @@ from limbwise.operators.perturbations import (
     largest_per_bin,
     with_wave_energy,
 )
-from limbwise.operators.selection import has_all, within
+from limbwise.operators.selection import has_all
 from limbwise.operators.spectra import mean_spectra, scan_spectra
 from limbwise.operators.summaries import mean_profile, supported
 from limbwise.schema import SAMPLE_KEY
-from limbwise.sources.tables import read_samples
+from limbwise.sources.tables import read_profiles, read_samples
 from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import stage
 
@@ -38,14 +38,14 @@ def relative_perturbation(
 
     With ``orbits`` or ``months``, both the samples and the means are those of that subset.
     """
-    return from_bin_mean(read_samples(spark, source, where=within(orbits, months)), axis)
+    return from_bin_mean(read_profiles(spark, source, orbits, months), axis)
 
 
 def extreme_perturbations(
     spark: SparkSession, source: str, *, axis: Axis = WAVE_ALTITUDE, count: int = 10
 ) -> DataFrame:
     """The samples that lie furthest from the mean temperature at each altitude."""
-    largest = largest_per_bin(from_bin_mean(read_samples(spark, source), axis), count)
+    largest = largest_per_bin(from_bin_mean(read_profiles(spark, source), axis), count)
     return largest.select("bin", "place", *SAMPLE_KEY, "temp", "perturbation")
 
 
@@ -58,7 +58,7 @@ def local_perturbations(
     min_count: int = 6,
 ) -> DataFrame:
     """Each sample's relative departure from the mean profile of the orbits around its own."""
-    perturbations = from_local_background(read_samples(spark, source), axis, width)
+    perturbations = from_local_background(read_profiles(spark, source), axis, width)
     return perturbations.where(F.col("background_count") >= min_count)
 
 

@@ -25,7 +25,7 @@ from limbwise.operators.summaries import (
 )
 from limbwise.schema import INBOUND
 from limbwise.settings import require_positive
-from limbwise.sources.tables import read_orbit_windows, read_samples
+from limbwise.sources.tables import read_orbit_windows, read_profiles, read_samples
 
 
 def centred_window_profiles(
@@ -99,7 +99,7 @@ def sliding_stability(
     min_count: int = 10,
 ) -> DataFrame:
     """The mean buoyancy frequency and unstable share in the sliding windows of both legs."""
-    return supported(sliding_buoyancy(read_samples(spark, source), axis, width), min_count)
+    return supported(sliding_buoyancy(read_profiles(spark, source), axis, width), min_count)
 
 
 def requested_window_profiles(

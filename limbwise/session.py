@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With one class loader, a restarted stream reuses the code generated before.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A sorted sample table has one file per bucket, so windows can rely on its stored order.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Recording the Python call site of every column operation dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,18 +4,21 @@ A ``source`` is a folder that holds the input tables as ``<name>.parquet``. It m
 straight at one input: samples as Parquet, as exchange CSV or in a store, or a tree of files.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from limbwise import schema
 from limbwise.operators.revisions import newest_versions
-from limbwise.operators.selection import clean_measures, has_all
+from limbwise.operators.selection import clean_measures, has_all, within
 from limbwise.sources.archive import Release, in_releases, list_folder, scan_folder
 from limbwise.sources.exchange_csv import scan_lines, screened_lines, with_levels
 from limbwise.storage.folder import Folder
 from limbwise.storage.table import Table
 from limbwise.storage.workspace import scratch_path, stage
+from limbwise.stores.sorted_samples import SortedSamples
 
 # The columns by which Parquet files are recognised as a table.
 _KEYS = {"samples": schema.SAMPLE_KEY, "profile_feed": ["delivery_id"], "profile_files": ["path"]}
@@ -41,6 +44,22 @@ def read_samples(spark: SparkSession, source: str, *, where: Column | None = Non
     return clean_measures(samples.select(schema.SAMPLES.names))
 
 
+def read_profiles(
+    spark: SparkSession,
+    source: str,
+    orbits: tuple[int, int] | None = None,
+    months: Sequence[tuple[int, int]] = (),
+) -> DataFrame:
+    """``read_samples`` for jobs that follow profiles, which a sorted table spares their shuffle.
+
+    A month may end within a profile, so with ``months`` a sorted table is read like any other.
+    """
+    table = SortedSamples(spark, source)
+    if months or not table.exists():
+        return read_samples(spark, source, where=within(orbits, months))
+    return clean_measures(table.read().where(within(orbits, months)))
+
+
 def parquet_path(spark: SparkSession, source: str, table: str) -> str | None:
     """Where a source has a table as a plain Parquet file or folder, if it does."""
     if _holds(spark, source, table):

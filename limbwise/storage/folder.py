@@ -47,6 +47,11 @@ class Folder:
         with closing(self._files.open(self._resolve(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file."""
+        with closing(self._files.create(self._resolve(name), False)) as stream:
+            stream.write(text.encode())
+
     def create_text(self, name: str, text: str, *, draft: str) -> None:
         """Create a small file that appears whole or not at all, by way of a ``draft`` name."""
         with closing(self._files.create(self._resolve(draft), False)) as stream:

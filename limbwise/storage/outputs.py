@@ -6,9 +6,9 @@ old result moves to ``_<name>.versions`` next to the folder, and stays until you
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limbwise.settings import require_choice
@@ -41,25 +41,32 @@ def publish(
     """
     require_choice("file format", file_format, _FORMAT_OPTIONS)
     spark, options = rows.sparkSession, _FORMAT_OPTIONS[file_format]
-    target = Folder(spark, output_path(spark, output))
+    path = output_path(spark, output)
 
     def write(folder: Folder) -> None:
-        folder.touch(_MARK)
         rows.write.options(**options).save(folder.path, file_format, "append", list(partition_by))
 
-    if target.contains(_MARK):
-        parent, _, name = target.full_path().rpartition("/")
-        versions, run = f"{parent}/_{name}.versions", uuid.uuid4().hex
-        draft = Folder(spark, f"{versions}/draft-{run}")
-        write(draft)
-        target.move_to(f"{versions}/superseded-{run}")
-        draft.move_to(target.path)
-        spark.catalog.refreshByPath(target.path)
-    elif target.entries(""):
-        raise FileExistsError(f"{target.path} holds other files; name a new or empty folder")
-    else:
+    replace_folder(spark, path, write)
+    return spark.read.load(path, file_format, rows.schema, **options).select(*rows.columns)
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[Folder], None]) -> None:
+    """Let a function fill an empty folder, which then takes the place of any earlier result."""
+    target = Folder(spark, path)
+    if _claim(target):
         write(target)
-    return spark.read.load(target.path, file_format, rows.schema, **options).select(*rows.columns)
+        return
+    draft = draft_beside(spark, target)
+    draft.touch(_MARK)
+    write(draft)
+    target.move_to(_beside(target, "superseded"))
+    draft.move_to(target.path)
+    spark.catalog.refreshByPath(target.path)
+
+
+def draft_beside(spark: SparkSession, target: Folder) -> Folder:
+    """An unused folder on the target's file system that no reader of the target can see."""
+    return Folder(spark, _beside(target, "draft"))
 
 
 def gathered(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -68,3 +75,18 @@ def gathered(rows: DataFrame, *keys: Column | str) -> DataFrame:
     Rows with equal keys come together, but Spark splits a key that is too large for one task.
     """
     return rows.withColumn("_keys", F.hash(*keys)).hint("rebalance", "_keys").drop("_keys")
+
+
+def _claim(target: Folder) -> bool:
+    """Mark a folder as holding a result, and say whether it is new."""
+    if target.contains(_MARK):
+        return False
+    if target.entries(""):
+        raise FileExistsError(f"{target.path} holds other files; name a new or empty folder")
+    target.touch(_MARK)
+    return True
+
+
+def _beside(target: Folder, kind: str) -> str:
+    parent, _, name = target.full_path().rpartition("/")
+    return f"{parent}/_{name}.versions/{kind}-{uuid.uuid4().hex}"

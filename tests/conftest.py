@@ -23,6 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # Tests write thousands of tiny files, and this spares a checksum file for each.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -47,6 +48,20 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def job_count(spark, request) -> Iterator[Callable[[], int]]:
+    """A function that returns how many Spark jobs the test has started so far."""
+    context = spark.sparkContext
+    context.setJobGroup(request.node.nodeid, "")
+
+    def count() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(request.node.nodeid))
+
+    yield count
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.fixture
 def tiny_limits(configure) -> None:
     """Make a few rows take the paths that are meant for huge and skewed tables."""

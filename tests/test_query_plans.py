@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from limbwise.catalogue import all_jobs
 from limbwise.operators.grids import GridLayout, grid
+from limbwise.plans import stability
 from limbwise.settings import STRETCH_LEVELS
 from limbwise.sources.tables import read_samples
 
@@ -79,6 +81,21 @@ def test_neighbours_are_borrowed_for_long_orbits_only(plan_of, configure):
     assert re.search(r"(EqualTo|In)\(orbit,", second_scan)
 
 
+@pytest.mark.usefixtures("any_limits")
+def test_a_bin_summary_reads_the_samples_once(spark, mission, monkeypatch, configure):
+    configure(STRETCH_LEVELS.key, 10**9)
+    samples, reads = read_samples(spark, mission), spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("boolean")
+    def counted(levels):
+        reads.add(len(levels))
+        return levels.is_valid()
+
+    monkeypatch.setattr(stability, "read_profiles", lambda *_: samples.where(counted("level")))
+    stability.bin_summary(spark, mission)
+    assert 0 < reads.value <= samples.count()
+
+
 def test_the_top_samples_are_trimmed_before_their_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("extreme_perturbations"))
 
