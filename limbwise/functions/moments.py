@@ -8,6 +8,10 @@ and arriving batches never need the samples again.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The columns of a partial and of a finished summary of temperature, for tables that store them.
+MOMENT_COLUMNS = "temp_count long, temp_sum double, temp_m2 double"
+STATISTIC_COLUMNS = "temp_count long, temp_mean double, temp_std double"
+
 
 def statistics(value: str = "temp") -> list[Column]:
     """Aggregates for the count, mean and sample deviation of the non-null values."""

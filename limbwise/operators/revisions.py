@@ -7,8 +7,14 @@ from limbwise.operators.selection import has_all, highest_ranking
 from limbwise.operators.skew import lookup
 from limbwise.schema import MEASURES, PROFILE_KEY
 
-DELIVERY_PRECEDENCE = ("revision", "delivery_id")
-FILE_PRECEDENCE = ("version", "revision", "modified_at", "path")
+# The columns that rank the versions of a profile, weightiest first, with their types.
+DELIVERY_PRECEDENCE = {"revision": "int", "delivery_id": "long"}
+FILE_PRECEDENCE = {
+    "version": "int",
+    "revision": "int",
+    "modified_at": "timestamp_ntz",
+    "path": "string",
+}
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Choosing samples by leg, orbit, month and completeness."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -77,7 +77,7 @@ def smallest_orbits(samples: DataFrame, count: int) -> DataFrame:
     return orbits.orderBy("orbit").limit(count).select("orbit", rank, "row_count")
 
 
-def highest_ranking(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+def highest_ranking(rows: DataFrame, key: Sequence[str], precedence: Iterable[str]) -> DataFrame:
     """Keep the row of each key with the largest ``precedence``, reducing before the shuffle."""
     payload = F.struct(*[name for name in rows.columns if name not in key])
     winner = F.max_by(payload, F.struct(*precedence)).alias("_winner")

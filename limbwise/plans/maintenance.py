@@ -29,7 +29,7 @@ def upsert_profile_revisions(
     name = _digest(feed)
     for number, deliveries in enumerate(split_into_periods(feed, "delivered_at", batches), 1):
         store.merge(deliveries, batch=f"{name}-{number}-of-{batches}")
-    return store.read()
+    return store.publish()
 
 
 def store_sorted_samples(

@@ -37,6 +37,7 @@ SAMPLES = schema_of(
     level=LongType(),
     **dict.fromkeys(MEASURES, DoubleType()),
 )
+SAMPLE_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in SAMPLES)
 PROFILE_FILES = schema_of(path=StringType(), modified_at=TimestampNTZType(), content=BinaryType())
 PROFILE_FEED = schema_of(
     delivery_id=LongType(),

@@ -1,7 +1,7 @@
 """Finding a job's input.
 
 A ``source`` is a folder that holds the input tables as ``<name>.parquet``. It may instead point
-straight at one input: samples as Parquet, as exchange CSV or in a store, or a tree of files.
+straight at one input: samples as Parquet or as exchange CSV, or a tree of files.
 """
 
 from collections.abc import Sequence
@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from limbwise import schema
-from limbwise.operators.revisions import newest_versions
-from limbwise.operators.selection import clean_measures, has_all, within
+from limbwise.operators.selection import clean_measures, within
 from limbwise.sources.archive import Release, in_releases, list_folder, scan_folder
 from limbwise.sources.exchange_csv import scan_lines, screened_lines, with_levels
 from limbwise.storage.folder import Folder
-from limbwise.storage.table import Table
 from limbwise.storage.workspace import scratch_path, stage
 from limbwise.stores.sorted_samples import SortedSamples
 
@@ -31,11 +29,6 @@ def read_samples(spark: SparkSession, source: str, *, where: Column | None = Non
     """
     if path := parquet_path(spark, source, "samples"):
         samples = spark.read.schema(schema.SAMPLES).parquet(path)
-    elif Table(spark, source).commit_count():
-        samples = Table(spark, source).read()
-        if "precedence" in samples.columns:
-            # An emptied profile is marked by a row without a level.
-            samples = newest_versions(samples).where(has_all("level"))
     else:
         with screened_lines(scan_lines(spark, source), scratch_path(spark)) as rows:
             samples = stage(with_levels(rows))
@@ -64,8 +57,6 @@ def parquet_path(spark: SparkSession, source: str, table: str) -> str | None:
     """Where a source has a table as a plain Parquet file or folder, if it does."""
     if _holds(spark, source, table):
         return f"{source}/{table}.parquet"
-    if Table(spark, source).commit_count():
-        return None
     if not Folder(spark, source).first_file().endswith(".parquet"):
         return None
     if missing := set(_KEYS[table]) - set(spark.read.parquet(source).columns):

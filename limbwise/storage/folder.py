@@ -52,15 +52,8 @@ class Folder:
         with closing(self._files.create(self._resolve(name), False)) as stream:
             stream.write(text.encode())
 
-    def create_text(self, name: str, text: str, *, draft: str) -> None:
-        """Create a small file that appears whole or not at all, by way of a ``draft`` name."""
-        with closing(self._files.create(self._resolve(draft), False)) as stream:
-            stream.write(text.encode())
-        if self.contains(name) or not self._files.rename(self._resolve(draft), self._resolve(name)):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
-
     def touch(self, name: str) -> None:
-        """Create an empty file."""
+        """Create an empty file, unless it exists."""
         self._files.createNewFile(self._resolve(name))
 
     def move_to(self, path: str) -> None:

@@ -6,7 +6,7 @@ old result moves to ``_<name>.versions`` next to the folder, and stays until you
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +59,40 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[Folder], Non
     draft = draft_beside(spark, target)
     draft.touch(_MARK)
     write(draft)
-    target.move_to(_beside(target, "superseded"))
+    set_aside(spark, target)
     draft.move_to(target.path)
     spark.catalog.refreshByPath(target.path)
 
 
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], partitions: Sequence[Mapping[str, int]]
+) -> None:
+    """Swap some folders of a partitioned result for these rows, even where there are none.
+
+    A partition is given by the values of the first few columns, such as a year and a month. All
+    rows are written before any folder moves. If the job stops among the moves, run it again.
+    """
+    spark = rows.sparkSession
+    target = Folder(spark, path)
+    _claim(target)
+    if not partitions:
+        return
+    draft = draft_beside(spark, target)
+    rows.write.parquet(draft.path, partitionBy=list(partition_by))
+    for values in partitions:
+        part = "/".join(f"{column}={value:d}" for column, value in values.items())
+        set_aside(spark, target, part)
+        if draft.contains(part):
+            Folder(spark, f"{draft.path}/{part}").move_to(f"{target.path}/{part}")
+    spark.catalog.refreshByPath(target.path)
+
+
+def set_aside(spark: SparkSession, target: Folder, part: str = "") -> None:
+    """Move a result or one of its subfolders, if it exists, to the versions beside the result."""
+    if target.contains(part):
+        Folder(spark, f"{target.path}/{part}").move_to(f"{_beside(target, 'superseded')}/{part}")
+
+
 def draft_beside(spark: SparkSession, target: Folder) -> Folder:
     """An unused folder on the target's file system that no reader of the target can see."""
     return Folder(spark, _beside(target, "draft"))

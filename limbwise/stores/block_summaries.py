@@ -3,25 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from limbwise.functions.axes import ALTITUDE_2KM, Axis
-from limbwise.functions.moments import finished_statistics, merged_moments, partial_moments
+from limbwise.functions.moments import (
+    MOMENT_COLUMNS,
+    STATISTIC_COLUMNS,
+    merged_statistics,
+    partial_moments,
+)
 from limbwise.functions.numbers import floor_to
 from limbwise.operators.binning import binned, with_midpoint
 from limbwise.operators.selection import has_all
 from limbwise.settings import require_positive
-from limbwise.storage.bucketed import BucketedTable, added_up, orbit_buckets
+from limbwise.storage.batches import BatchFolders, BucketFolders, orbit_buckets
 
 _KEY = ("leg", "block", "bin")
+_PARTIALS = f"leg string, block long, bin int, {MOMENT_COLUMNS}"
+_SUMMARY = f"leg string, block long, bin int, bin_mid double, {STATISTIC_COLUMNS}"
 
 
 class BlockSummaries:
-    """Stores a mergeable summary per leg, block and bin. A block is named by its first orbit."""
+    """Each batch's mergeable ``partials`` per leg, block and bin, and their merged ``summary``.
+
+    A block is named by its first orbit.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, axis: Axis = ALTITUDE_2KM, block_orbits: int = 20
     ) -> None:
         require_positive(block_orbits=block_orbits)
         buckets = orbit_buckets(spark, "block")
-        self._table = BucketedTable(spark, path, buckets, added_up(_KEY, merged_moments()))
+        self._partials = BatchFolders(spark, f"{path}/partials", _PARTIALS, buckets)
+        self._summary = BucketFolders(spark, f"{path}/summary", _SUMMARY, buckets)
         self._axis = axis
         self._block_orbits = block_orbits
 
@@ -33,8 +44,11 @@ class BlockSummaries:
             .groupBy(*_KEY)
             .agg(*partial_moments())
         )
-        self._table.append(moments, batch)
+        self._partials.append(moments, batch)
+        touched = self._partials.buckets_of(batch)
+        merged = self._partials.read(touched).groupBy(*_KEY).agg(*merged_statistics())
+        self._summary.replace(with_midpoint(merged, self._axis), touched)
 
     def read(self) -> DataFrame:
         """The count, mean and deviation of temperature over all batches so far."""
-        return with_midpoint(self._table.read().select(*_KEY, *finished_statistics()), self._axis)
+        return self._summary.read()

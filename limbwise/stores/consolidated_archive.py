@@ -9,23 +9,26 @@ from pyspark.sql import functions as F
 from limbwise.operators.levels import flatten
 from limbwise.operators.selection import batch_number, has_all
 from limbwise.operators.skew import lookup
-from limbwise.sources.archive import decode_files, release_of_path, sound_profiles
+from limbwise.schema import SAMPLE_COLUMNS
+from limbwise.sources.archive import decode_files, release_name_of_path, sound_profiles
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import Decoder
-from limbwise.storage.table import Table
+from limbwise.storage.batches import BatchFolders, Buckets
 from limbwise.storage.workspace import cached, materialize
 
 
 class ConsolidatedArchive:
     """The table ``samples``, split by release, and a ``ledger`` of finished and rejected files.
 
-    Loads are numbered by the ledger's commits. A load writes its samples first and counts only
-    once the ledger has it too; if it stops in between, the next one takes its number and place.
+    Each load is a numbered batch of both. It writes its samples first and counts only once the
+    ledger has it too; if it stops in between, the next one takes its number and place.
     """
 
     def __init__(self, spark: SparkSession, path: str, decoder: Decoder = decode_npz) -> None:
-        self._samples = Table(spark, f"{path}/samples", partition_by=["load", "release"])
-        self._ledger = Table(spark, f"{path}/ledger")
+        columns = f"path string, {SAMPLE_COLUMNS}, release string"
+        by_release = Buckets("release", F.col("release"))
+        self._samples = BatchFolders(spark, f"{path}/samples", columns, by_release)
+        self._ledger = BatchFolders(spark, f"{path}/ledger", "path string, status string")
         self._decoder = decoder
 
     def ingest(self, files: DataFrame, loads: int = 1, stop_after: int | None = None) -> None:
@@ -42,8 +45,7 @@ class ConsolidatedArchive:
 
     def samples(self) -> DataFrame:
         """The samples of all finished loads, each with its ``path`` and ``release``."""
-        finished = [(load,) for load in range(self._ledger.commit_count())]
-        return self._samples.read(finished).drop("load")
+        return self._samples.read(but_not=self._next_load())
 
     def _pending_parts(self, files: DataFrame, loads: int) -> Iterator[DataFrame]:
         """The unfinished files of each part that has any.
@@ -52,7 +54,7 @@ class ConsolidatedArchive:
         can nearly always be broadcast, which keeps the files' content out of any shuffle.
         """
         part, is_finished = batch_number(["path"], loads), has_all("status")
-        if not self._ledger.commit_count():
+        if not self._ledger.names():
             yield from (files.where(part == number) for number in range(loads))
             return
         paths = materialize(files.select("path").join(self.ledger(), "path", "left"))
@@ -65,12 +67,13 @@ class ConsolidatedArchive:
             in_part = files.where(part == number)
             yield lookup(in_part, listed, ["path"], how, max_rows=min(finished, pending))
 
+    def _next_load(self) -> str:
+        return str(len(self._ledger.names()))
+
     def _load(self, files: DataFrame) -> None:
-        load = self._ledger.commit_count()
-        version, revision = release_of_path().values()
-        release = F.when(version.isNotNull(), F.format_string("v%02dr%02d", version, revision))
-        folders = {"load": F.lit(load), "release": release}
+        load = self._next_load()
+        self._samples.withdraw(load)
         with cached(decode_files(files, self._decoder)) as decoded:
-            profiles = sound_profiles(decoded).withColumns(folders)
-            self._samples.replace_partitions(flatten(profiles), [(load,)])
-            self._ledger.append(decoded.select("path", "status"))
+            profiles = sound_profiles(decoded).withColumn("release", release_name_of_path())
+            self._samples.append(flatten(profiles), load)
+            self._ledger.append(decoded, load)

@@ -2,37 +2,44 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from limbwise.functions.time import utc_date, utc_datetime, year_and_month
 from limbwise.operators.levels import long_profile_part
-from limbwise.storage.outputs import gathered
-from limbwise.storage.table import Table
+from limbwise.schema import SAMPLE_COLUMNS
+from limbwise.storage.folder import Folder
+from limbwise.storage.outputs import gathered, publish, replace_partitions
 
 _FOLDERS = ("year", "month", "leg")
+_COLUMNS = f"{SAMPLE_COLUMNS}, datetime timestamp_ntz, year int, month int"
 
 
 class MonthlyArchive:
-    """Each sample lies under its own month. Those without a date lie under year 0, month 0."""
+    """Plain Parquet folders such as ``year=2015/month=2/leg=i``, which any tool can read.
+
+    Each sample lies under its own month. Those without a date lie under year 0, month 0.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path, partition_by=_FOLDERS)
+        self._spark = spark
+        self._root = Folder(spark, path)
 
     def write(self, samples: DataFrame) -> None:
         """Replace the whole archive."""
-        self._table.replace(_by_month(samples))
+        publish(_by_month(samples), self._root.path, partition_by=_FOLDERS)
 
     def rewrite_month(self, samples: DataFrame, year: int, month: int) -> None:
         """Replace one month by those of the samples that fall in it, even if there are none."""
         rows = _by_month(samples).where((F.col("year") == year) & (F.col("month") == month))
-        self._table.replace_partitions(rows, [(year, month)])
+        replace_partitions(rows, self._root.path, _FOLDERS, [{"year": year, "month": month}])
 
     def read(self) -> DataFrame:
         """All samples, with their ``datetime``, ``year`` and ``month``."""
-        return _with_legs(self._table.read())
+        return self._read_folder("")
 
     def read_month(self, year: int, month: int) -> DataFrame:
         """One month's samples, without listing or opening the files of any other."""
-        return _with_legs(self._table.read([(year, month)]))
+        return self._read_folder(f"year={year:d}/month={month:d}")
 
     def inventory(self) -> DataFrame:
         """The rows, orbits and time span stored for each year, month and leg."""
@@ -49,10 +56,12 @@ class MonthlyArchive:
             )
         )
 
-
-def _with_legs(stored: DataFrame) -> DataFrame:
-    """Spark reads an empty partition value back as null, and a leg is never null."""
-    return stored.fillna({"leg": ""})
+    def _read_folder(self, name: str) -> DataFrame:
+        schema, root = StructType.fromDDL(_COLUMNS), self._root
+        folders = [f"{root.path}/{name}"] if root.contains(name) else []
+        stored = self._spark.read.schema(schema).option("basePath", root.path).parquet(*folders)
+        # Spark reads an empty partition value back as null, and a leg is never null.
+        return stored.select(schema.names).fillna({"leg": ""})
 
 
 def _by_month(samples: DataFrame) -> DataFrame:

@@ -1,29 +1,67 @@
-"""A table that holds the rows of each profile's newest version, whatever the order of arrival."""
+"""Tables of whole profiles, in which the newest version counts whatever the order of arrival."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limbwise.operators.revisions import newest_versions
-from limbwise.storage.bucketed import BucketedTable, orbit_buckets
+from limbwise.operators.selection import has_all
+from limbwise.schema import SAMPLE_COLUMNS
+from limbwise.storage.batches import BatchFolders, BucketFolders, orbit_buckets
 
+_PUBLISHED = "_PUBLISHED"
 
-class ProfileTable(BucketedTable):
-    """Versions rank by their ``precedence`` columns, where nulls are lowest, then by arrival."""
 
-    def __init__(self, spark: SparkSession, path: str, precedence: Sequence[str] = ()) -> None:
-        super().__init__(spark, path, orbit_buckets(spark), newest_versions)
-        self._precedence = precedence
+class ProfileVersions(BatchFolders):
+    """Every version offered. They rank by ``precedence``, nulls lowest, and then by ``arrival``."""
 
-    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
-        return super().read(touched_by).drop("precedence")
+    def __init__(
+        self, spark: SparkSession, path: str, columns: str, precedence: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, path, f"{columns}, arrival long", orbit_buckets(spark))
+        self._precedence = [*precedence, "arrival"]
 
     def offer(self, rows: DataFrame, batch: str) -> None:
-        """Take in one version each of some profiles, which counts where it outranks all others.
+        """Take in one version each of some profiles, writing no other rows.
 
         An empty version needs a placeholder row, so that it can displace an older version and
         keep it out afterwards.
         """
-        arrival = F.lit(self._table.commit_count()).cast("long").alias("arrival")
-        self.append(rows.withColumn("precedence", F.struct(*self._precedence, arrival)), batch)
+        self.append(rows.withColumn("arrival", F.lit(len(self.names()))), batch)
+
+    def newest(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of each profile's highest-ranking version, optionally in some buckets only."""
+        ranked = self.read(buckets).withColumn("precedence", F.struct(*self._precedence))
+        return newest_versions(ranked).drop("precedence", "arrival")
+
+
+class VersionedSamples:
+    """All ``versions`` of some profiles' samples, and the newest ones as the table ``samples``.
+
+    ``origin`` declares the columns that say where a version came from, in order of precedence. An
+    empty version is offered as a row without a level.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, origin: Mapping[str, str]) -> None:
+        columns = ", ".join([SAMPLE_COLUMNS, *map(" ".join, origin.items())])
+        self.versions = ProfileVersions(spark, f"{path}/versions", columns, list(origin))
+        self._samples = BucketFolders(spark, f"{path}/samples", columns, orbit_buckets(spark))
+
+    def newest(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The samples that count after all batches so far, published or not."""
+        return self.versions.newest(buckets).where(has_all("level"))
+
+    def publish(self, batches: Collection[str] | None = None) -> None:
+        """Rewrite the buckets of ``samples`` that are behind these batches, or behind any."""
+        versions = self.versions
+        batches = versions.names() if batches is None else batches
+        if due := [batch for batch in batches if not versions.folder(batch).contains(_PUBLISHED)]:
+            buckets = set().union(*map(versions.buckets_of, due))
+            self._samples.replace(self.newest(buckets), buckets)
+            for batch in due:
+                versions.folder(batch).touch(_PUBLISHED)
+
+    def published(self) -> DataFrame:
+        """The table ``samples``, as any other reader finds it."""
+        return self._samples.read()

@@ -7,40 +7,42 @@ from limbwise.operators.levels import flatten
 from limbwise.operators.revisions import DELIVERY_PRECEDENCE, latest_deliveries
 from limbwise.operators.selection import has_all
 from limbwise.schema import MEASURES, PROFILE_FEED, PROFILE_KEY, SAMPLE_KEY
-from limbwise.storage.table import Table
-from limbwise.stores.profile_table import ProfileTable
+from limbwise.storage.batches import BatchFolders
+from limbwise.stores.profile_table import VersionedSamples
 
-_COLUMNS = (*SAMPLE_KEY, *DELIVERY_PRECEDENCE, *MEASURES)
+_COLUMNS = (*SAMPLE_KEY, "revision", *MEASURES)
 
 
 class RevisedSamples:
-    """The table ``samples``, and a ``quarantine`` of deliveries that name no profile.
+    """The merged ``samples``, all their ``versions``, and a ``quarantine`` of unnamed deliveries.
 
     Every row remembers its delivery, so the order, batching and repetition of deliveries make no
-    difference to the outcome.
+    difference to the outcome. A merge writes only its own rows; ``publish`` then rewrites the
+    touched parts of ``samples`` once for any number of merges.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._samples = ProfileTable(spark, f"{path}/samples", DELIVERY_PRECEDENCE)
-        self._quarantine = Table(spark, f"{path}/quarantine")
+        self._samples = VersionedSamples(spark, path, DELIVERY_PRECEDENCE)
+        self._quarantine = BatchFolders(spark, f"{path}/quarantine", PROFILE_FEED.toDDL())
 
     def initialise(self, samples: DataFrame, batch: str = "initial samples") -> None:
         """Store distinct samples, which any delivery outranks, and so does a later such batch."""
-        undelivered = {
-            name: F.lit(None).cast(PROFILE_FEED[name].dataType) for name in DELIVERY_PRECEDENCE
-        }
-        self._samples.offer(samples.withColumns(undelivered).select(*_COLUMNS), batch)
+        undelivered = {name: F.lit(None).cast(kind) for name, kind in DELIVERY_PRECEDENCE.items()}
+        self._samples.versions.offer(samples.withColumns(undelivered), batch)
 
     def merge(self, deliveries: DataFrame, batch: str) -> None:
         """Replace or add whole profiles. The batch takes effect at once or not at all."""
         self._quarantine.append(deliveries.where(~has_all(*PROFILE_KEY)), batch)
-        rows = flatten(latest_deliveries(deliveries), keep_empty=True)
-        self._samples.offer(rows.select(*_COLUMNS), batch)
+        self._samples.versions.offer(flatten(latest_deliveries(deliveries), keep_empty=True), batch)
 
     def read(self) -> DataFrame:
-        """The current samples, with the ``revision`` that delivered them."""
-        samples = self._samples.read().where(has_all("level"))
-        return samples.select(*SAMPLE_KEY, "revision", *MEASURES)
+        """The samples after all merges so far, with the ``revision`` that delivered them."""
+        return self._samples.newest().select(*_COLUMNS)
+
+    def publish(self) -> DataFrame:
+        """Bring the folder ``samples`` up to date with ``read``, and return its rows."""
+        self._samples.publish()
+        return self._samples.published().select(*_COLUMNS)
 
     def quarantined(self) -> DataFrame:
         """The deliveries that came without an orbit or a leg."""

@@ -7,13 +7,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from limbwise.functions.numbers import floor_div, single_bit
 from limbwise.functions.time import in_calendar, utc_date
 from limbwise.operators.selection import clean_measures, has_all
-from limbwise.storage.bucketed import BucketedTable, added_up, day_buckets
-from limbwise.storage.table import Table
+from limbwise.storage.batches import BatchFolders, BucketFolders, day_buckets
 from limbwise.streaming.job import StreamJob
 
 _DAY_KEY = ["day", "leg"]
 _WORD_KEY = [*_DAY_KEY, "orbit", "word"]
 _LEVELS_PER_WORD = 64
+_SEEN = """day date, leg string, orbit long, word long, sample_bits long, temp_bits long,
+    lat_min double, lat_max double"""
+_DAYS = """day date, leg string, sample_count long, temp_count long, profile_count long,
+    lat_min double, lat_max double"""
 
 
 class LiveCoverage(StreamJob):
@@ -25,19 +28,18 @@ class LiveCoverage(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str | None = None) -> None:
         super().__init__(spark, output)
-        self._merge = added_up(_WORD_KEY, _merged_words())
-        self._seen = BucketedTable(spark, f"{self.output}/seen", day_buckets(), self._merge)
-        self._days = Table(spark, f"{self.output}/days")
+        self._seen = BatchFolders(spark, f"{self.output}/seen", _SEEN, day_buckets())
+        self._days = BucketFolders(spark, f"{self.output}/days", _DAYS, day_buckets())
 
     def read(self) -> DataFrame:
         return self._days.read()
 
     def absorb(self, samples: DataFrame, batch_id: int) -> None:
         """Apply one batch of samples."""
-        batch, bits = str(batch_id), _as_bits(samples)
-        self._seen.append(self._merge(bits), batch)
+        self._seen.append(_merged_words(_as_bits(samples)), str(batch_id))
+        touched = self._seen.buckets_of(str(batch_id))
         days = (
-            self._seen.read(touched_by=bits)
+            _merged_words(self._seen.read(touched))
             .groupBy(*_DAY_KEY)
             .agg(
                 F.sum(F.bit_count("sample_bits")).alias("sample_count"),
@@ -46,7 +48,7 @@ class LiveCoverage(StreamJob):
                 *_latitude_range(),
             )
         )
-        self._days.upsert(days, _DAY_KEY, batch)
+        self._days.replace(days, touched)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.absorb)
@@ -66,9 +68,9 @@ def _as_bits(samples: DataFrame) -> DataFrame:
     )
 
 
-def _merged_words() -> list[Column]:
+def _merged_words(bits: DataFrame) -> DataFrame:
     unions = [F.bit_or(name).alias(name) for name in ("sample_bits", "temp_bits")]
-    return [*unions, *_latitude_range()]
+    return bits.groupBy(*_WORD_KEY).agg(*unions, *_latitude_range())
 
 
 def _latitude_range() -> list[Column]:

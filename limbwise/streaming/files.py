@@ -11,9 +11,9 @@ from limbwise.schema import PROFILE_KEY
 from limbwise.sources.archive import decode_files, rejected_files, release_of_path, sound_profiles
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import Decoder
-from limbwise.storage.table import Table
+from limbwise.storage.batches import BatchFolders
 from limbwise.storage.workspace import cached
-from limbwise.stores.profile_table import ProfileTable
+from limbwise.stores.profile_table import VersionedSamples
 from limbwise.streaming.job import StreamJob
 
 
@@ -21,19 +21,21 @@ class LiveSamples(StreamJob):
     """Keeps each profile's newest sound file in ``samples``, and the bad files in ``quarantine``.
 
     The highest version wins, then the revision, the time of writing and the path. Files outside
-    any release are quarantined as ``no_release``.
+    any release are quarantined as ``no_release``. Each batch's best files stay in ``versions``.
     """
 
     def __init__(
         self, spark: SparkSession, output: str | None = None, decoder: Decoder = decode_npz
     ) -> None:
         super().__init__(spark, output)
-        self._samples = ProfileTable(spark, f"{self.output}/samples", FILE_PRECEDENCE)
-        self._quarantine = Table(spark, f"{self.output}/quarantine")
+        self._samples = VersionedSamples(spark, self.output, FILE_PRECEDENCE)
+        self._quarantine = BatchFolders(
+            spark, f"{self.output}/quarantine", "path string, reason string"
+        )
         self._decoder = decoder
 
     def read(self) -> DataFrame:
-        return self._samples.read().where(has_all("level"))
+        return self._samples.published()
 
     def quarantined(self) -> DataFrame:
         """The ``path`` and ``reason`` of every file that was turned away."""
@@ -47,7 +49,8 @@ class LiveSamples(StreamJob):
         with cached(decoded.withColumn("status", status)) as judged:
             self._quarantine.append(rejected_files(judged), batch)
             winners = highest_ranking(sound_profiles(judged), PROFILE_KEY, FILE_PRECEDENCE)
-            self._samples.offer(flatten(winners, keep_empty=True), batch)
+            self._samples.versions.offer(flatten(winners, keep_empty=True), batch)
+        self._samples.publish([batch])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.absorb)

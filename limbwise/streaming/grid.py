@@ -8,7 +8,7 @@ from limbwise.functions.moments import statistics
 from limbwise.operators.binning import binned
 from limbwise.operators.grids import CELL_KEY
 from limbwise.operators.selection import clean_measures, has_all
-from limbwise.storage.table import Table
+from limbwise.storage.outputs import publish
 from limbwise.streaming.job import StreamJob
 
 
@@ -23,11 +23,10 @@ class LiveGrid(StreamJob):
         y: Axis = ALTITUDE_2KM,
     ) -> None:
         super().__init__(spark, output)
-        self._grid = Table(spark, f"{self.output}/grid")
         self._x, self._y = x, y
 
     def read(self) -> DataFrame:
-        return self._grid.read()
+        return self.spark.read.parquet(f"{self.output}/grid")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         rows = binned(clean_measures(stream).where(has_all("temp")), x_bin=self._x, y_bin=self._y)
@@ -36,4 +35,4 @@ class LiveGrid(StreamJob):
 
     def _publish(self, cells: DataFrame, _batch_id: int) -> None:
         # A replayed batch is written again: that is harmless, and it is what commits the state.
-        self._grid.replace(cells)
+        publish(cells, f"{self.output}/grid")

@@ -1,8 +1,8 @@
 """Run each streaming job over a stored table until it has caught up.
 
 Called again with the same ``output``, a job resumes from its checkpoint and takes in only the
-input that it has not seen. A single file, CSV folder or store that has lost or changed rows is
-refused. To follow a live source, create the job and pass its ``start`` a stream.
+input that it has not seen. A single file or CSV folder that has lost or changed rows is refused.
+To follow a live source, create the job and pass its ``start`` a stream.
 """
 
 import hashlib
@@ -28,7 +28,6 @@ from limbwise.sources.tables import (
     read_samples,
 )
 from limbwise.storage.folder import Folder
-from limbwise.storage.table import Table
 from limbwise.storage.workspace import stage
 from limbwise.streaming.alerts import InstabilityAlerts
 from limbwise.streaming.coverage import LiveCoverage
@@ -141,9 +140,7 @@ def _gained(rows: DataFrame, dealt: DataFrame, source: str) -> DataFrame:
     without them, and the new ones numbered on from those that their profile already has.
     """
     spark = rows.sparkSession
-    from_csv = "level" in rows.columns and not (
-        parquet_path(spark, source, "samples") or Table(spark, source).commit_count()
-    )
+    from_csv = "level" in rows.columns and not parquet_path(spark, source, "samples")
     now, before = (part.drop("level") if from_csv else part for part in (rows, dealt))
     if lost := before.exceptAll(now).count():
         raise ValueError(f"{lost} rows taken from {source} have changed or gone; name a new output")

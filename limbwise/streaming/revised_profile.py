@@ -1,22 +1,30 @@
 """Each leg's mean profile, kept current when revisions withdraw earlier deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from limbwise.functions.axes import ALTITUDE_2KM, Axis
-from limbwise.functions.moments import merged_moments, merged_statistics, partial_moments
+from limbwise.functions.moments import (
+    MOMENT_COLUMNS,
+    merged_moments,
+    merged_statistics,
+    partial_moments,
+)
 from limbwise.operators.binning import with_midpoint
 from limbwise.operators.levels import flatten
 from limbwise.operators.revisions import DELIVERY_PRECEDENCE, latest_deliveries
 from limbwise.operators.selection import has_all
 from limbwise.operators.summaries import supported
 from limbwise.schema import PROFILE_KEY
-from limbwise.storage.bucketed import orbit_buckets
-from limbwise.storage.table import Table
-from limbwise.storage.workspace import cached
-from limbwise.stores.profile_table import ProfileTable
+from limbwise.storage.batches import BucketFolders, orbit_buckets
+from limbwise.storage.outputs import publish
+from limbwise.stores.profile_table import ProfileVersions
 from limbwise.streaming.job import StreamJob
 
+_SUBTOTALS = f"orbit long, leg string, bin int, {MOMENT_COLUMNS}"
+_CONTRIBUTIONS = f"{_SUBTOTALS}, revision int, delivery_id long"
+
 
 class LiveMeanProfile(StreamJob):
     """Keeps each profile's ``contributions``, their ``subtotals`` per bucket, and the ``summary``.
@@ -29,29 +37,30 @@ class LiveMeanProfile(StreamJob):
         self, spark: SparkSession, output: str | None = None, axis: Axis = ALTITUDE_2KM
     ) -> None:
         super().__init__(spark, output)
-        self._contributions = ProfileTable(
-            spark, f"{self.output}/contributions", DELIVERY_PRECEDENCE
+        self._buckets = orbit_buckets(spark)
+        self._contributions = ProfileVersions(
+            spark, f"{self.output}/contributions", _CONTRIBUTIONS, list(DELIVERY_PRECEDENCE)
+        )
+        self._subtotals = BucketFolders(
+            spark, f"{self.output}/subtotals", _SUBTOTALS, self._buckets
         )
-        self._subtotals = Table(spark, f"{self.output}/subtotals")
-        self._summary = Table(spark, f"{self.output}/summary")
         self._axis = axis
 
     def read(self) -> DataFrame:
-        return self._summary.read()
+        return self.spark.read.parquet(f"{self.output}/summary")
 
     def absorb(self, deliveries: DataFrame, batch_id: int) -> None:
         """Apply one batch of deliveries."""
         batch = str(batch_id)
-        with cached(self._contributions_of(deliveries)) as arrived:
-            self._contributions.offer(arrived, batch)
-            touched = self._contributions.read(touched_by=arrived)
-        bucket = orbit_buckets(self.spark).number.alias("bucket")
-        per_bucket = touched.groupBy(bucket, "leg", "bin")
-        self._subtotals.upsert(per_bucket.agg(*merged_moments()), ["bucket"], batch)
+        self._contributions.offer(self._contributions_of(deliveries), batch)
+        touched = self._contributions.buckets_of(batch)
+        per_bucket = self._contributions.newest(touched).groupBy(self._buckets.value, "leg", "bin")
+        first_orbit = F.min("orbit").alias("orbit")
+        self._subtotals.replace(per_bucket.agg(first_orbit, *merged_moments()), touched)
 
         subtotals = self._subtotals.read().where(has_all("bin"))
         summary = supported(subtotals.groupBy("leg", "bin").agg(*merged_statistics()), 1)
-        self._summary.replace(with_midpoint(summary, self._axis), batch)
+        publish(with_midpoint(summary, self._axis), f"{self.output}/summary")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.absorb)

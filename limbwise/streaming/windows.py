@@ -1,29 +1,29 @@
 """Sliding orbit windows that stay current while orbits arrive late and out of order."""
 
+import math
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from limbwise.functions.axes import ALTITUDE_2KM, Axis
-from limbwise.functions.moments import merged_moments
+from limbwise.functions.moments import MOMENT_COLUMNS, STATISTIC_COLUMNS
 from limbwise.operators.orbit_windows import moments_per_orbit, sliding_profiles
 from limbwise.operators.selection import clean_measures
 from limbwise.operators.summaries import supported
-from limbwise.schema import PROFILE_KEY
-from limbwise.settings import require_positive
-from limbwise.storage.bucketed import BucketedTable, added_up, orbit_buckets
-from limbwise.storage.workspace import cached
-from limbwise.stores.profile_table import ProfileTable
+from limbwise.settings import BUCKET_ORBITS, require_positive
+from limbwise.storage.batches import BUCKET_COUNT, BatchFolders, BucketFolders, orbit_buckets
 from limbwise.streaming.job import StreamJob
 
-_ORBIT_BIN_KEY = (*PROFILE_KEY, "bin")
+_ORBITS = f"orbit long, leg string, bin int, {MOMENT_COLUMNS}"
+_WINDOWS = f"leg string, anchor long, bin int, {STATISTIC_COLUMNS}"
 
 
 class LiveWindows(StreamJob):
     """Accumulates a summary per orbit in ``orbits``, and upserts the affected ``windows``.
 
     Any orbit may still change, so the summaries are kept in a table rather than in stream state.
-    A changed window is stored as a new version of the mean profile of its anchor orbit.
+    A batch renews the windows of the buckets that it touches, and of those that reach into them.
     """
 
     def __init__(
@@ -36,35 +36,26 @@ class LiveWindows(StreamJob):
     ) -> None:
         require_positive(width=width)
         super().__init__(spark, output)
-        merge = added_up(_ORBIT_BIN_KEY, merged_moments())
-        self._orbits = BucketedTable(spark, f"{self.output}/orbits", orbit_buckets(spark), merge)
-        self._windows = ProfileTable(spark, f"{self.output}/windows")
+        by_orbit, by_anchor = orbit_buckets(spark), orbit_buckets(spark, "anchor")
+        self._orbits = BatchFolders(spark, f"{self.output}/orbits", _ORBITS, by_orbit)
+        self._windows = BucketFolders(spark, f"{self.output}/windows", _WINDOWS, by_anchor)
+        self._reach = math.ceil((width - 1) / BUCKET_ORBITS.get(spark))
         self._width, self._axis, self._min_count = width, axis, min_count
 
     def read(self) -> DataFrame:
-        return self._windows.read().withColumnRenamed("orbit", "anchor")
+        return self._windows.read()
 
     def absorb(self, samples: DataFrame, batch_id: int) -> None:
         """Apply one batch of samples."""
-        batch, reach = str(batch_id), self._width - 1
-        moments = moments_per_orbit(clean_measures(samples), self._axis)
-        self._orbits.append(moments, batch)
-
-        with cached(samples.select(*PROFILE_KEY).distinct()) as arrived:
-            around = _orbits_around(arrived, -reach, reach)
-            nearby = self._orbits.read(touched_by=around).join(around, [*PROFILE_KEY], "left_semi")
-            changed = (
-                supported(sliding_profiles(nearby, self._width), self._min_count)
-                .withColumnRenamed("anchor", "orbit")
-                .join(_orbits_around(arrived, -reach, 0), ["leg", "orbit"], "left_semi")
-            )
-            self._windows.offer(changed, batch)
+        self._orbits.append(moments_per_orbit(clean_measures(samples), self._axis), str(batch_id))
+        changed = _shifted(self._orbits.buckets_of(str(batch_id)), range(-self._reach, 1))
+        nearby = self._orbits.read(_shifted(changed, range(self._reach + 1)))
+        windows = supported(sliding_profiles(nearby, self._width), self._min_count)
+        self._windows.replace(windows, changed)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.absorb)
 
 
-def _orbits_around(profiles: DataFrame, first: int, last: int) -> DataFrame:
-    orbit = F.col("orbit")
-    around = F.explode(F.sequence(orbit + first, orbit + last))
-    return profiles.withColumn("orbit", around).distinct()
+def _shifted(buckets: Iterable[int], steps: range) -> set[int]:
+    return {(bucket + step) % BUCKET_COUNT for bucket in buckets for step in steps}

@@ -25,6 +25,13 @@ def assert_matches_sql(result: DataFrame, sql: str, source: str) -> int:
     return len(expected)
 
 
+def assert_readable_without_spark(folder: str | Path, expected: DataFrame) -> None:
+    """Check that a reader of every Parquet file below a folder finds just the expected rows."""
+    columns = ", ".join(f'"{name}"' for name in expected.columns)
+    files = f"read_parquet('{folder}/**/*.parquet', hive_partitioning = true)"
+    assert_same_rows(duckdb.sql(f"SELECT {columns} FROM {files}").fetchall(), expected)
+
+
 def assert_same_rows(
     actual: DataFrame | Iterable[Sequence],
     expected: DataFrame | Iterable[Sequence],

@@ -1,9 +1,10 @@
 """Stopping a job at its most delicate moments."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from limbwise.storage.folder import Folder
 
@@ -20,15 +21,19 @@ def stopped_after_commit(table: str) -> AbstractContextManager[None]:
 
 @contextmanager
 def _stopped(table: str, *, commit_first: bool) -> Iterator[None]:
-    create_text = Folder.create_text
+    """A write takes effect when its folder is moved into the table, or is saved straight there."""
 
-    def create_or_stop(folder: Folder, name: str, text: str, *, draft: str) -> None:
-        stop = folder.path.endswith(f"/{table}")
-        if commit_first or not stop:
-            create_text(folder, name, text, draft=draft)
-        if stop:
-            raise OSError("simulated stop")
+    def stopping(commit: Callable[..., None]) -> Callable[..., None]:
+        def commit_or_stop(writer: object, path: str, *arguments: object) -> None:
+            stop = f"/{table}/" in f"{path}/"
+            if commit_first or not stop:
+                commit(writer, path, *arguments)
+            if stop:
+                raise OSError("simulated stop")
+
+        return commit_or_stop
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-        patch.setattr(Folder, "create_text", create_or_stop)
+        patch.setattr(Folder, "move_to", stopping(Folder.move_to))
+        patch.setattr(DataFrameWriter, "save", stopping(DataFrameWriter.save))
         yield

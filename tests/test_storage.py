@@ -6,20 +6,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from limbwise.settings import BUCKET_ORBITS
-from limbwise.storage.bucketed import BucketedTable, added_up, orbit_buckets
-from limbwise.storage.commit_log import Commit, CommitLog
-from limbwise.storage.folder import Folder
+from limbwise.storage.batches import BatchFolders, BucketFolders, orbit_buckets
 from limbwise.storage.outputs import publish
-from limbwise.storage.table import MAX_FOLDERS, Table
-from limbwise.storage.workspace import CHECKPOINT_SETTING, shared_folder, stage
-from limbwise.stores.profile_table import ProfileTable
-from tests.support.compare import assert_same_rows
+from limbwise.storage.workspace import CHECKPOINT_SETTING, Scratch, shared_folder, stage
+from limbwise.stores.profile_table import ProfileVersions
+from tests.support.compare import assert_readable_without_spark, assert_same_rows
 from tests.support.failures import stopped_before_commit
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path))
+def table(spark, tmp_path) -> BatchFolders:
+    return BatchFolders(spark, f"{tmp_path}/table", "id long")
+
+
+def orbits(spark, *numbers: int):
+    return spark.range(1).select(F.explode(F.lit(list(numbers))).alias("orbit"))
 
 
 def session_stub(master: str, settings: dict[str, str]) -> SimpleNamespace:
@@ -30,51 +31,39 @@ def session_stub(master: str, settings: dict[str, str]) -> SimpleNamespace:
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_replacing_supersedes_the_old_files_without_deleting_anything(spark, table, tmp_path):
-    (tmp_path / "notes.txt").write_text("not ours")
-    (old_folder,) = table.replace(spark.range(3)).folders()
-    table.replace(spark.range(10, 12))
-    assert_same_rows(table.read(), [(10,), (11,)])
-    assert table.superseded_folders() == [old_folder]
-    assert Path(old_folder).exists() and (tmp_path / "notes.txt").exists()
+def test_replacing_buckets_spares_the_others_and_deletes_nothing(spark, tmp_path):
+    table = BucketFolders(spark, f"{tmp_path}/table", "orbit long", orbit_buckets(spark))
+    table.replace(orbits(spark, 1, 1001, 2001), {0, 1, 2})
+    (untouched,) = (tmp_path / "table" / "orbits_by_1000=2").iterdir()
+    table.replace(orbits(spark, 2, 2002), {0, 1})
+
+    assert_same_rows(table.read(), [(2,), (2001,)])
+    assert_readable_without_spark(tmp_path / "table", table.read())
+    assert_readable_without_spark(tmp_path / "_table.versions", orbits(spark, 1, 1001))
+    assert untouched.exists()
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
-    table.replace(spark.range(2))
+    table.append(spark.range(2), "a")
     failing = spark.range(100).where(F.assert_true(F.col("id") < 99).isNull())
     with pytest.raises(PySparkException):
         table.append(failing, batch="b")
-    assert not table.has_batch("b")
+    assert "b" not in table
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
 def test_a_named_batch_takes_effect_once(spark, table):
     for batch in ("2015/03: a", "a", "2015/03: a", "a"):
         table.append(spark.range(1), batch)
-    assert table.read().count() == table.commit_count() == 2
-
+    assert table.read().count() == 2 and table.names() == ["2015/03: a", "a"]
 
-def test_folding_keeps_the_rows_and_the_memory_of_batches(spark, table):
-    for batch in [*range(MAX_FOLDERS + 1), 2]:
-        table.append(spark.range(2), str(batch))
-    assert len(table.folders()) == 1 and table.read().count() == 2 * (MAX_FOLDERS + 1)
 
-
-def test_a_batch_whose_number_another_took_has_not_happened(spark, tmp_path):
-    table = Table(spark, f"{tmp_path}/table")
+def test_a_stopped_batch_has_not_happened_for_any_reader(spark, table, tmp_path):
     with stopped_before_commit("table"):
-        table.append(spark.range(1), "stopped")
+        table.append(spark.range(5), "stopped")
     table.append(spark.range(1), "other")
-    assert table.has_batch("other") and not table.has_batch("stopped")
-
-
-def test_the_log_counts_its_commits_and_refuses_a_second_writer(spark, tmp_path):
-    log, commit = CommitLog(Folder(spark, str(tmp_path))), Commit("", {}, [], [])
-    for number in range(20):
-        assert len(log) == number
-        log.add(number, commit)
-    with pytest.raises(FileExistsError):
-        log.add(19, commit)
+    assert "other" in table and "stopped" not in table
+    assert_readable_without_spark(tmp_path / "table", spark.range(1))
 
 
 def test_reading_a_table_that_was_never_written_fails_clearly(table):
@@ -83,30 +72,39 @@ def test_reading_a_table_that_was_never_written_fails_clearly(table):
 
 
 def test_a_new_version_replaces_a_profile_without_rewriting_any_file(spark, tmp_path, configure):
-    table = ProfileTable(spark, str(tmp_path))
     schema = "orbit long, leg string, note string"
+    table = ProfileVersions(spark, str(tmp_path), schema)
     first = spark.createDataFrame([(1, "i", "a"), (2, "i", "a"), (50_000, "i", "a")], schema)
     second = spark.createDataFrame([(2, "i", "b"), (3, "i", "b")], schema)
     table.offer(first, "1")
     files_before = set(table.read().inputFiles())
     table.offer(second, "2")
 
-    assert_same_rows(table.read().drop("leg"), [(1, "a"), (2, "b"), (3, "b"), (50_000, "a")])
+    assert_same_rows(table.newest().drop("leg"), [(1, "a"), (2, "b"), (3, "b"), (50_000, "a")])
     assert files_before < set(table.read().inputFiles())
     configure(BUCKET_ORBITS.key, 7)
     with pytest.raises(ValueError, match="is split by"):
-        ProfileTable(spark, str(tmp_path)).offer(second, "3")
-
-
-def test_accumulation_keeps_the_total_and_folds_only_fragmented_buckets(spark, tmp_path):
-    total = added_up(["orbit"], [F.sum("count").alias("count")])
-    table = BucketedTable(spark, str(tmp_path), orbit_buckets(spark), total)
-    table.append(spark.sql("SELECT 50000L AS orbit, 1L AS count"), "far")
-    (untouched,) = table.read().inputFiles()
-    for batch in [*range(MAX_FOLDERS + 1), MAX_FOLDERS]:
-        table.append(spark.sql("SELECT 7L AS orbit, 1L AS count"), str(batch))
-    assert_same_rows(table.read(), [(7, MAX_FOLDERS + 1), (50_000, 1)])
-    assert untouched in table.read().inputFiles() and len(table.read().inputFiles()) == 3
+        ProfileVersions(spark, str(tmp_path), schema).offer(second, "3")
+
+
+def test_reading_some_buckets_opens_no_file_of_the_others(spark, tmp_path):
+    table = BatchFolders(spark, f"{tmp_path}/table", "orbit long", orbit_buckets(spark))
+    for batch in ("1", "2", "2"):
+        table.append(orbits(spark, 7, 50_000), batch)
+    for file in tmp_path.glob("table/*/orbits_by_1000=50/*"):
+        file.write_text("spoilt for the test")
+    assert table.buckets_of("2") == {0, 50}
+    assert_same_rows(table.read({0}), [(7,), (7,)])
+
+
+def test_scratch_tables_go_once_discarded_or_left_behind_unless_kept(spark):
+    with Scratch() as scratch:
+        tables = [scratch.stage(spark.range(1).coalesce(1)) for _ in range(3)]
+        files = [Path.from_uri(table.inputFiles()[0]) for table in tables]
+        scratch.discard(tables[0])
+        scratch.keep(tables[1])
+        assert [file.exists() for file in files] == [False, True, True]
+    assert [file.exists() for file in files] == [False, True, False]
 
 
 def test_scratch_and_unnamed_output_go_to_the_configured_folder(spark):

@@ -4,7 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from limbwise.plans.maintenance import incremental_bin_summaries, upsert_profile_revisions
+from limbwise.plans.maintenance import (
+    incremental_bin_summaries,
+    monthly_leg_archive,
+    upsert_profile_revisions,
+)
 from limbwise.schema import PROFILE_FEED, SAMPLES
 from limbwise.sources.tables import read_profile_files, read_samples
 from limbwise.stores.block_summaries import BlockSummaries
@@ -12,7 +16,7 @@ from limbwise.stores.consolidated_archive import ConsolidatedArchive
 from limbwise.stores.monthly_archive import MonthlyArchive
 from limbwise.stores.revised_samples import RevisedSamples
 from tests.support.archive import read_archive, sound_files
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_readable_without_spark, assert_same_rows
 from tests.support.failures import stopped_before_commit
 from tests.support.files import counting_decoder
 from tests.support.tables import MARCH_2015, delivery, profile, write_tables
@@ -45,6 +49,7 @@ def test_a_stopped_load_loses_and_doubles_nothing(spark, awkward_mission, tmp_pa
         for level in file.samples.index
     ]
     assert_same_rows(restarted.samples().select("path", "release", "level"), expected)
+    assert_readable_without_spark(tmp_path / "samples", restarted.samples().drop("release"))
 
 
 def test_one_month_is_read_and_rewritten_alone(spark, tmp_path):
@@ -62,20 +67,35 @@ def test_one_month_is_read_and_rewritten_alone(spark, tmp_path):
         archive.read().select("month", "leg", "level", "temp"),
         [(2, "i", 0, 100.0), (3, "i", 1, 200.0), (3, "i", 2, 200.0), (0, "i", 3, 100.0)],
     )
+    assert_readable_without_spark(tmp_path, archive.read())
+    assert archive.read_month(2015, 4).collect() == []
 
 
-def test_block_summaries_count_each_batch_once_across_a_stop(spark, tmp_path):
+def test_plain_spark_reads_one_month_correctly_after_a_rerun(spark, mission, tmp_path):
+    for _ in range(2):
+        inventory = monthly_leg_archive(spark, mission, output=f"{tmp_path}/archive")
+    month = spark.read.parquet(f"{tmp_path}/archive/year=2015/month=2")
+    expected = inventory.where("year = 2015 AND month = 2").select("leg", "row_count").collect()
+    assert expected
+    assert_same_rows(month.groupBy("leg").count(), expected)
+    everything = spark.read.parquet(f"{tmp_path}/archive", recursiveFileLookup=True)
+    assert everything.count() == read_samples(spark, mission).count()
+
+
+@pytest.mark.parametrize("stop_at", ["partials", "summary"])
+def test_block_summaries_count_each_batch_once_across_a_stop(spark, tmp_path, stop_at):
     first, second = (
         spark.createDataFrame(profile(-1, alt_temp=96.0, temp=temps), SAMPLES)
         for temps in ([100.0, 110.0], [150.0])
     )
     path = f"{tmp_path}/summaries"
     BlockSummaries(spark, path).add(first, "first")
-    with stopped_before_commit("summaries"):
+    with stopped_before_commit(stop_at):
         BlockSummaries(spark, path).add(second, "second")
     for name, batch in [("first", first), ("second", second), ("second", second)]:
         BlockSummaries(spark, path).add(batch, name)
     assert_same_rows(BlockSummaries(spark, path).read(), [("i", -20, 0, 96.0, 3, 120.0, 700**0.5)])
+    assert_readable_without_spark(f"{path}/summary", BlockSummaries(spark, path).read())
 
 
 def test_revisions_replace_whole_profiles_in_any_order(spark, tmp_path):
@@ -96,7 +116,8 @@ def test_revisions_replace_whole_profiles_in_any_order(spark, tmp_path):
         delivery(9, 4, temp=[400.0]),
     )
 
-    with stopped_before_commit("samples"):
+    store.publish()
+    with stopped_before_commit("versions"):
         store.merge(newer, "newer")
     assert_same_rows(content(), original)
     for name, batch in [("newer", newer), ("late", late), ("newer", newer), ("resent", late)]:
@@ -105,6 +126,10 @@ def test_revisions_replace_whole_profiles_in_any_order(spark, tmp_path):
     expected = [(1, 0, 2, 200.0), (3, 0, None, 100.0), (3, 1, None, 101.0), (4, 0, 0, 400.0)]
     assert_same_rows(content(), expected)
     assert_same_rows(store.quarantined().select("delivery_id"), [(7,)])
+    with stopped_before_commit("samples"):
+        store.publish()
+    assert_same_rows(store.publish(), store.read())
+    assert_readable_without_spark(tmp_path / "samples", content())
     assert read_samples(spark, f"{tmp_path}/samples").count() == len(expected)
 
 

@@ -14,7 +14,11 @@ from limbwise.streaming.files import LiveSamples
 from limbwise.streaming.grid import LiveGrid
 from limbwise.streaming.revised_profile import LiveMeanProfile
 from limbwise.streaming.windows import LiveWindows
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import (
+    assert_matches_sql,
+    assert_readable_without_spark,
+    assert_same_rows,
+)
 from tests.support.failures import stopped_after_commit, stopped_before_commit
 from tests.support.files import npz_bytes, profile_variables
 from tests.support.tables import SCHEMAS, archived, delivery, profile, shuffled_copy, write_table
@@ -47,7 +51,7 @@ def arrive(spark, tmp_path):
     ids=["grid", "windows", "coverage", "mean profile"],
 )
 def test_failures_on_either_side_of_a_commit_change_nothing(
-    arrive, awkward_mission, job_type, table, last_written, sql
+    arrive, awkward_mission, tmp_path, job_type, table, last_written, sql
 ):
     rows = pq.read_table(f"{awkward_mission}/{table}.parquet").to_pylist()
     with stopped_after_commit(last_written):
@@ -55,7 +59,9 @@ def test_failures_on_either_side_of_a_commit_change_nothing(
     arrive(job_type, table, [])
     with stopped_before_commit(last_written):
         arrive(job_type, table, rows[1::3])
-    assert_matches_sql(arrive(job_type, table, rows[2::3]).read(), sql, awkward_mission)
+    result = arrive(job_type, table, rows[2::3]).read()
+    assert_matches_sql(result, sql, awkward_mission)
+    assert_readable_without_spark(tmp_path / "job" / last_written, result)
 
 
 @pytest.mark.parametrize("sink_committed", [True, False])
@@ -155,7 +161,7 @@ def test_an_empty_revision_withdraws_a_profile_for_good(arrive):
     assert job.read().collect() == [("i", 0, 96.0, 1, 0.1, None)]
 
 
-def test_only_a_newer_sound_file_displaces_a_profile(arrive):
+def test_only_a_newer_sound_file_displaces_a_profile(arrive, tmp_path):
     def file(folder: str, levels: int) -> dict:
         return archived(f"{folder}/temp_7in.npz", npz_bytes(profile_variables(levels, 0)))
 
@@ -167,6 +173,7 @@ def test_only_a_newer_sound_file_displaces_a_profile(arrive):
     job = arrive(LiveSamples, "profile_files", [file("t_v01r07", 9), file("loose", 9)])
 
     assert_same_rows(job.read().select("version", "level"), [(2, 0), (2, 1)])
+    assert_readable_without_spark(tmp_path / "job" / "samples", job.read())
     assert_same_rows(
         job.quarantined(), [(cut["path"], "unreadable"), ("loose/temp_7in.npz", "no_release")]
     )
