@@ -16,6 +16,7 @@ from limbwise.plans import (
     learning,
     maintenance,
     mean_profiles,
+    periods,
     profiles,
     stability,
     waves,
@@ -33,6 +34,7 @@ _MODULES = (
     cross_sections,
     mean_profiles,
     windows,
+    periods,
     stability,
     waves,
     climatology,

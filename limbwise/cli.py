@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from limbwise.catalogue import Job, all_jobs
 from limbwise.functions.axes import Axis
-from limbwise.functions.bins import EdgeBins, LinearBins
+from limbwise.functions.bins import Bins, EdgeBins, LinearBins
 from limbwise.functions.physics import GravityModel, constant_gravity, gravity_at_height
 from limbwise.operators.grids import GridLayout
 from limbwise.session import build_session
@@ -26,12 +26,16 @@ def _numbers(text: str) -> tuple[float, ...]:
     return tuple(map(float, text.split(",")))
 
 
-def _axis(text: str) -> Axis:
-    column, start, stop, step = text.split(",")
+def _bins(text: str) -> Bins:
+    start, stop, step = text.split(",")
     if step.startswith("log:"):
-        count = int(step.removeprefix("log:"))
-        return Axis(column, EdgeBins.geometric(float(start), float(stop), count))
-    return Axis(column, LinearBins.stepped(float(start), float(stop), float(step)))
+        return EdgeBins.geometric(float(start), float(stop), int(step.removeprefix("log:")))
+    return LinearBins.stepped(float(start), float(stop), float(step))
+
+
+def _axis(text: str) -> Axis:
+    column, bins = text.split(",", 1)
+    return Axis(column, _bins(bins))
 
 
 def _centres(text: str) -> int | tuple[int, ...]:
@@ -70,6 +74,7 @@ _SYNTAX: dict[object, tuple[str, Callable[[str], object]]] = {
         "NEW=STORED,...",
         lambda text: dict(pair.split("=") for pair in text.split(",")),
     ),
+    Bins: ("START,STOP,STEP|log:N", _bins),
     Axis: ("COLUMN,START,STOP,STEP|log:N", _axis),
     Release: ("VERSION,REVISION", lambda text: Release(*_integers(text))),
     Sequence[Release]: (

@@ -19,6 +19,8 @@ from limbwise.functions.numbers import ColumnOrName, as_column
 from limbwise.settings import require_positive
 
 _MAX_BINS = 2**31 - 1
+# A double still places a value well within one of this many bins.
+_MAX_WIDE_BINS = 2 * 10**14
 
 
 class Bins(ABC):
@@ -49,25 +51,31 @@ class Bins(ABC):
 
 @dataclass(frozen=True)
 class LinearBins(Bins):
-    """Bins of equal width, with edge ``k`` at ``start + k * step`` and the last one at ``end``."""
+    """Bins of equal width, with edge ``k`` at ``start + k * step`` and the last one at ``end``.
+
+    Bins are numbered by integers, and a layout with too many for that is an error. A ``wide``
+    layout numbers them by longs instead, and ends after 2e14 bins at the latest.
+    """
 
     start: float
     end: float
     step: float
     count: int
     include_lowest: bool = False
+    wide: bool = False
 
     @classmethod
-    def stepped(cls, start: float, stop: float, step: float) -> LinearBins:
+    def stepped(cls, start: float, stop: float, step: float, *, wide: bool = False) -> LinearBins:
         """Edges ``start, start + step, ...`` strictly below ``stop``."""
-        count = max(_steps_to_reach(start, stop, step) - 1, 0)
-        return cls(float(start), float(start + count * step), float(step), count)
+        count = min(max(_steps_to_reach(start, stop, step, wide) - 1, 0), _MAX_WIDE_BINS)
+        return cls(float(start), float(start + count * step), float(step), count, wide=wide)
 
     @classmethod
-    def covering(cls, low: float, high: float, step: float) -> LinearBins:
+    def covering(cls, low: float, high: float, step: float, *, wide: bool = False) -> LinearBins:
         """As many steps as it takes to give every value from ``low`` to ``high`` a bin."""
-        count = max(_steps_to_reach(low, high, step), 1)
-        return cls(float(low), float(low + count * step), float(step), count, include_lowest=True)
+        count = min(max(_steps_to_reach(low, high, step, wide), 1), _MAX_WIDE_BINS)
+        end = float(low + count * step)
+        return cls(float(low), end, float(step), count, include_lowest=True, wide=wide)
 
     @classmethod
     def spanning(
@@ -89,7 +97,7 @@ class LinearBins(Bins):
         nearest = F.rint((value - self.start) / self.step)
         index = nearest - (value <= self.lower(nearest)).cast("int")
         clamped = F.greatest(F.least(index, F.lit(self.count - 1)), F.lit(0))
-        return F.when(self.covers(value), clamped.cast("int"))
+        return F.when(self.covers(value), clamped.cast("long" if self.wide else "int"))
 
     def lower(self, index: ColumnOrName) -> Column:
         return as_column(index) * self.step + self.start
@@ -126,11 +134,13 @@ class EdgeBins(Bins):
         return F.get(F.lit([float(edge) for edge in self.edges]), as_column(index))
 
 
-def _steps_to_reach(start: float, stop: float, step: float) -> int:
+def _steps_to_reach(start: float, stop: float, step: float, wide: bool) -> int:
     """The smallest ``k`` for which the double ``start + k * step`` is at least ``stop``."""
     require_positive(step=step)
     steps = (stop - start) / step
-    if not steps < _MAX_BINS:
+    if wide and steps > _MAX_WIDE_BINS + 1:
+        return _MAX_WIDE_BINS + 1
+    if not (wide or steps < _MAX_BINS):
         raise ValueError(
             f"bins of {step} from {start} to {stop} are too many to number; "
             "if an extreme is a fill value, give the range explicitly"

@@ -51,3 +51,8 @@ def utc_date(unixtime: ColumnOrName = "unixtime") -> Column:
 def year_and_month(date: ColumnOrName) -> dict[str, Column]:
     """The columns ``year`` and ``month`` of a date or zone-less timestamp."""
     return {"year": F.year(date), "month": F.month(date)}
+
+
+def month_number(date: ColumnOrName = "datetime") -> Column:
+    """The month of a date or zone-less timestamp as one number, such as 201502."""
+    return (F.year(date) * 100 + F.month(date)).cast("long")

@@ -26,13 +26,15 @@ class Extent:
         """The caller's own extremes in place of the measured ones, which a fill value spoils."""
         return replace(self, low=bounds[0], high=bounds[1]) if bounds else self
 
-    def stepped_axis(self, step: float) -> Axis:
+    def stepped_axis(self, step: float, *, wide: bool = False) -> Axis:
         """Edges from the minimum to below the maximum, so that neither extreme has a bin."""
-        return Axis(self.column, LinearBins.stepped(self.low or 0.0, self.high or 0.0, step))
+        bins = LinearBins.stepped(self.low or 0.0, self.high or 0.0, step, wide=wide)
+        return Axis(self.column, bins)
 
-    def covering_axis(self, step: float) -> Axis:
+    def covering_axis(self, step: float, *, wide: bool = False) -> Axis:
         """Edges from the minimum up to or past the maximum, so that every value has a bin."""
-        return Axis(self.column, LinearBins.covering(self.low or 0.0, self.high or 0.0, step))
+        bins = LinearBins.covering(self.low or 0.0, self.high or 0.0, step, wide=wide)
+        return Axis(self.column, bins)
 
     def geometric_axis(self, count: int) -> Axis:
         """Log-spaced edges from the smallest positive value to the maximum."""

@@ -20,12 +20,17 @@ from limbwise.settings import require_positive
 _WINDOWS_PER_BLOCK = 20
 
 
+def relative_to(mean: str, value: str = "temp") -> Column:
+    """The ``perturbation`` of a value as a share of a mean; null where that is zero or missing."""
+    return snap_to_zero(F.try_divide(F.col(value) - F.col(mean), mean)).alias("perturbation")
+
+
 def from_bin_mean(samples: DataFrame, axis: Axis) -> DataFrame:
     """Each distinct sample's relative departure from the mean temperature of its bin."""
     rows = _binned_once(samples, axis)
     means = rows.groupBy("bin").agg(F.avg("temp").alias("bin_mean"))
     return lookup(rows, means, ["bin"], max_rows=axis.bins.count).select(
-        *SAMPLE_KEY, "bin", axis.column, "temp", "bin_mean", _relative_to("bin_mean")
+        *SAMPLE_KEY, "bin", axis.column, "temp", "bin_mean", relative_to("bin_mean")
     )
 
 
@@ -66,7 +71,7 @@ def from_local_background(samples: DataFrame, axis: Axis, width: int) -> DataFra
         .select(*key, "background_count", "background_mean")
     )
     return lookup(rows, backgrounds, key).select(
-        *SAMPLE_KEY, "bin", "background_count", "background_mean", _relative_to("background_mean")
+        *SAMPLE_KEY, "bin", "background_count", "background_mean", relative_to("background_mean")
     )
 
 
@@ -80,7 +85,3 @@ def with_wave_energy(profiles: DataFrame, by: Sequence[str]) -> DataFrame:
 def _binned_once(samples: DataFrame, axis: Axis) -> DataFrame:
     usable = samples.where(has_all("temp") & axis.covers())
     return binned(distinct_samples(usable, [axis.column, "temp"]), bin=axis)
-
-
-def _relative_to(mean: str) -> Column:
-    return snap_to_zero(F.try_divide(F.col("temp") - F.col(mean), mean)).alias("perturbation")

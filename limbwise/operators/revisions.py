@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from limbwise.functions.axes import Axis
+from limbwise.functions.numbers import snap_to_zero
+from limbwise.operators.binning import binned, with_midpoint
 from limbwise.operators.selection import has_all, highest_ranking
 from limbwise.operators.skew import lookup
 from limbwise.schema import MEASURES, PROFILE_KEY
@@ -16,6 +19,8 @@ FILE_PRECEDENCE = {
     "path": "string",
 }
 
+_NOISE = 1e-9
+
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:
     """The one delivery that counts for each profile. Those without a full key are ignored."""
@@ -60,3 +65,51 @@ def compare_versions(profiles: DataFrame, is_old: Column, is_new: Column) -> Dat
             F.array_max(differences).alias("max_temp_change"),
         )
     )
+
+
+def first_file_per_profile(profiles: DataFrame) -> DataFrame:
+    """Where a ``release`` has several decoded files of a profile, keep that with the least path.
+
+    Only keys are compared, and only profiles with several files are looked up.
+    """
+    key = ["release", *PROFILE_KEY]
+    contested = (
+        profiles.groupBy(*key)
+        .agg(F.min("path").alias("_first"), F.count("*").alias("_files"))
+        .where(F.col("_files") > 1)
+    )
+    is_first = F.col("path") == F.coalesce("_first", "path")
+    return lookup(profiles, contested, key, "left").where(is_first).select(*profiles.columns)
+
+
+def mean_profile_shift(
+    samples: DataFrame, is_old: Column, is_new: Column, axis: Axis, value: str = "temp"
+) -> DataFrame:
+    """Split the change of each leg's mean profile between two sets of samples into its causes.
+
+    Every profile counts once per bin, by its own mean there. The ``shift`` is the change in the
+    profiles that both sets have, and so the effect of reprocessing. ``coverage_shift`` is the rest
+    of the change in the mean, which comes from profiles that only one set has.
+    """
+    old, new = F.col("old"), F.col("new")
+    versions = {"old": is_old, "new": is_new}
+    per_profile = (
+        binned(samples.where(has_all(value)), bin=axis)
+        .groupBy(*PROFILE_KEY, "bin")
+        .agg(*[F.avg(F.when(its, F.col(value))).alias(name) for name, its in versions.items()])
+    )
+
+    def statistic(name: str, aggregate: Column) -> Column:
+        return snap_to_zero(aggregate, _NOISE).alias(name)
+
+    summary = per_profile.groupBy("leg", "bin").agg(
+        F.count(old).alias("old_count"),
+        statistic("old_mean", F.avg(old)),
+        F.count(new).alias("new_count"),
+        statistic("new_mean", F.avg(new)),
+        F.count(new - old).alias("pair_count"),
+        statistic("shift_mean", F.avg(new - old)),
+        statistic("shift_std", F.stddev_samp(new - old)),
+        statistic("coverage_shift", F.avg(new) - F.avg(old) - F.avg(new - old)),
+    )
+    return with_midpoint(summary, axis)

@@ -5,16 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limbwise.functions.axes import ALTITUDE_2KM, Axis
 from limbwise.functions.numbers import array_mean
 from limbwise.functions.time import utc_datetime
 from limbwise.operators.levels import flatten
 from limbwise.operators.profiles import content_aggregates
-from limbwise.operators.revisions import compare_versions
+from limbwise.operators.revisions import (
+    compare_versions,
+    first_file_per_profile,
+    mean_profile_shift,
+)
 from limbwise.schema import MEASURES, PROFILE_KEY
+from limbwise.settings import require_choice
 from limbwise.sources.archive import (
     Release,
     decode_files,
     profile_of_path,
+    release_name_of_path,
     release_of_path,
     screened,
     sound_profiles,
@@ -103,6 +110,32 @@ def release_changes(
     return compare_versions(profiles, old.holds_file(), new.holds_file())
 
 
+def release_impact(
+    spark: SparkSession,
+    source: str,
+    *,
+    old: Release = Release(1, 0),
+    new: Release = Release(1, 1),
+    axis: Axis = ALTITUDE_2KM,
+    value: str = "temp",
+    decoder: Decoder = decode_npz,
+    output: str | None = None,
+) -> DataFrame:
+    """Show how reprocessing and changed coverage each move the mean profile between two releases.
+
+    No other release is listed or decoded. Writes the compared ``samples`` with a folder per
+    release, the bad files as ``quarantine``, and the returned ``report`` as CSV.
+    """
+    require_choice("value", value, MEASURES)
+    root, release = output_path(spark, output), F.col("release")
+    files = read_profile_files(spark, source, old, new).drop("modified_at")
+    decoded = decode_files(files.withColumn("release", release_name_of_path()), decoder)
+    profiles = first_file_per_profile(screened(decoded, f"{root}/quarantine"))
+    samples = publish(flatten(profiles), f"{root}/samples", partition_by=["release"])
+    report = mean_profile_shift(samples, release == old.name, release == new.name, axis, value)
+    return publish(report, f"{root}/report", file_format="csv")
+
+
 def consolidate_release(
     spark: SparkSession,
     source: str,

@@ -115,15 +115,18 @@ def data_bin_labels(
     pressure_bins: int = 5,
     altitude_range: tuple[float, float] | None = None,
 ) -> DataFrame:
-    """Label each distinct sample with bins laid out between the table's own extremes."""
+    """Label each distinct sample with bins laid out between the table's own extremes.
+
+    A fill value counts like any other. Altitudes over 2e14 steps above the lowest have no bin.
+    """
     samples = read_samples(spark, source)
     altitudes, pressures = measure_extents(samples, VERTICAL_COLUMNS)
     altitudes = altitudes.unless_given(altitude_range)
-    altitude = altitudes.stepped_axis(altitude_step)
+    altitude = altitudes.stepped_axis(altitude_step, wide=True)
     pressure = pressures.geometric_axis(pressure_bins)
     labels = {
         "alt_bin": altitude.index(),
-        "covering_bin": altitudes.covering_axis(altitude_step).index(),
+        "covering_bin": altitudes.covering_axis(altitude_step, wide=True).index(),
         "pressure_bin": pressure.index(),
     }
     return distinct_samples(samples.withColumns(labels), list(labels)).select(

@@ -59,8 +59,8 @@ FROM {DISTINCT_SAMPLES}
 
 DATA_BIN_LABELS = f"""
 SELECT orbit, leg, level, alt_temp_bin AS alt_bin, alt_temp_mid AS alt_mid,
-    CASE WHEN alt_temp = alt_low THEN 0
-        ELSE ceil((alt_temp - alt_low) / 5)::INT - 1 END AS covering_bin,
+    CASE WHEN alt_temp = alt_low THEN 0 WHEN alt_temp - alt_low <= 1e15
+        THEN ceil((alt_temp - alt_low) / 5)::BIGINT - 1 END AS covering_bin,
     pressure_bin, pressure_mid
-FROM {with_data_bins(DISTINCT_SAMPLES)}
+FROM {with_data_bins(DISTINCT_SAMPLES, "BIGINT")}
 """

@@ -90,16 +90,16 @@ def delivered_samples(deliveries: str) -> str:
     )"""
 
 
-def with_data_bins(samples: str) -> str:
+def with_data_bins(samples: str, bin_type: str = "INT") -> str:
     """Add the bins and midpoints of altitude and pressure, laid out from their extremes."""
     return f"""(
         SELECT *, alt_low + 5 * alt_temp_bin + 2.5 AS alt_temp_mid,
             (edges[pressure_bin + 1] + edges[pressure_bin + 2]) / 2 AS pressure_mid
         FROM (
             SELECT *,
-                CASE WHEN alt_temp > alt_low
+                CASE WHEN alt_temp > alt_low AND alt_temp - alt_low <= 1e15
                     AND alt_low + 5 * ceil((alt_temp - alt_low) / 5) < alt_high
-                    THEN ceil((alt_temp - alt_low) / 5)::INT - 1 END AS alt_temp_bin,
+                    THEN ceil((alt_temp - alt_low) / 5)::{bin_type} - 1 END AS alt_temp_bin,
                 CASE WHEN pressure > p_low
                     THEN len([edge FOR edge IN edges[2:5] IF edge < pressure])::INT
                 END AS pressure_bin

@@ -4,13 +4,15 @@ A ``source`` is a folder that holds the input tables as ``<name>.parquet``. It m
 straight at one input: samples as Parquet or as exchange CSV, or a tree of files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from limbwise import schema
+from limbwise.functions.time import utc_datetime
 from limbwise.operators.selection import clean_measures, within
 from limbwise.sources.archive import Release, in_releases, list_folder, scan_folder
 from limbwise.sources.exchange_csv import scan_lines, screened_lines, with_levels
@@ -53,6 +55,20 @@ def read_profiles(
     return clean_measures(table.read().where(within(orbits, months)))
 
 
+@contextmanager
+def dated_samples(spark: SparkSession, source: str, quarantine: str) -> Iterator[DataFrame]:
+    """The rows of a source's CSV exports, or else its stored samples, each with a ``datetime``.
+
+    Refused lines go to ``quarantine``, which stored samples leave empty.
+    """
+    if _holds(spark, source, "sample_lines") or not parquet_path(spark, source, "samples"):
+        with screened_lines(read_sample_lines(spark, source), quarantine) as rows:
+            yield rows
+    else:
+        with screened_lines(spark.createDataFrame([], schema.SAMPLE_LINES), quarantine):
+            yield read_samples(spark, source).withColumn("datetime", utc_datetime())
+
+
 def parquet_path(spark: SparkSession, source: str, table: str) -> str | None:
     """Where a source has a table as a plain Parquet file or folder, if it does."""
     if _holds(spark, source, table):

@@ -1,6 +1,7 @@
 """Jobs that decode profile files, against a literal reading of the same archive."""
 
 import fnmatch
+from collections import defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from limbwise.streaming.replays import stream_consolidate_files
 from tests.support.archive import File, read_archive, sound_files
 from tests.support.compare import assert_same_rows
 from tests.support.files import counting_decoder, idl_save_bytes, npz_bytes, profile_variables
+from tests.support.tables import with_bin
 
 FIRST_RELEASE = (1, 0)
 
@@ -116,6 +118,44 @@ def test_changes_between_releases(spark, source):
     assert_same_rows(archive.release_changes(spark, source), expected)
 
 
+def first_files_of(source: str, release: tuple[int, int]) -> dict[tuple[int, str], File]:
+    return {(file.orbit, file.leg): file for file in reversed(sound_files(source, release))}
+
+
+def test_impact_of_a_release(spark, source):
+    values = defaultdict(lambda: ({}, {}))
+    for side, release in enumerate((FIRST_RELEASE, (1, 1))):
+        for (orbit, leg), file in first_files_of(source, release).items():
+            rows = with_bin(file.temperatures.dropna(subset="temp"), np.arange(95, 230, 2))
+            for number, mean in rows.groupby("bin")["temp"].mean().items():
+                values[leg, number][side][orbit] = mean
+    expected = []
+    for (leg, number), sides in values.items():
+        old, new = (pd.Series(side, dtype=float) for side in sides)
+        shift = (new - old).dropna()
+        means = len(old), old.mean(), len(new), new.mean(), len(shift), shift.mean()
+        coverage = new.mean() - old.mean() - shift.mean()
+        expected.append((leg, number, 96.0 + 2 * number, *means, shift.std(), coverage))
+    assert_same_rows(archive.release_impact(spark, source), expected, tolerance=1e-7)
+
+
+def test_swapped_releases_negate_the_impact_and_replace_the_files(spark, mission, tmp_path):
+    def shifts() -> pd.DataFrame:
+        report = pd.concat(map(pd.read_csv, (tmp_path / "report").rglob("*.csv")))
+        return report.set_index(["leg", "bin"]).sort_index()[["shift_mean", "coverage_shift"]]
+
+    archive.release_impact(spark, mission, output=str(tmp_path))
+    forwards = shifts()
+    swapped = {"old": Release(1, 1), "new": Release(1, 0)}
+    archive.release_impact(spark, mission, **swapped, output=str(tmp_path))
+    assert forwards.abs().sum().min() > 0
+    pd.testing.assert_frame_equal(shifts(), -forwards)
+    for revision in (0, 1):
+        stored = pd.read_parquet(tmp_path / "samples" / f"release=v01r0{revision}")
+        files = first_files_of(mission, (1, revision)).values()
+        assert len(stored) == sum(len(file.samples) for file in files)
+
+
 @pytest.mark.parametrize("source", ["mission", "awkward_mission"], indirect=True)
 def test_monthly_overview_and_figure_tables(spark, source, tmp_path):
     samples = pd.concat(

@@ -129,6 +129,20 @@ def test_a_fill_value_stops_a_grid_until_its_range_is_given(spark, tmp_path):
     assert grid.count() == 2 and grid.where("y_bin = 0").first().n2 == pytest.approx(n2, rel=1e-5)
 
 
+@pytest.mark.parametrize(
+    ("altitudes", "expected"),
+    [
+        ([-9.9e10, 103.0, 108.0], [(None, 0), (19_800_000_020,) * 2, (None, 19_800_000_021)]),
+        ([0.0, 1e15, 1e15 + 1, 1e30], [(None, 0), (2 * 10**14 - 1,) * 2, *[(None, None)] * 2]),
+        ([-1.7e308, 100.0, 1.7e308], [(None, 0), (None, None), (None, None)]),
+    ],
+)
+def test_fill_values_are_labelled_like_any_other(spark, tmp_path, altitudes, expected):
+    source = write_tables(tmp_path, samples=profile(1, alt_temp=altitudes))
+    labels = extracts.data_bin_labels(spark, source).orderBy("level")
+    assert labels.select("alt_bin", "covering_bin").collect() == expected
+
+
 def test_density_can_be_summarised_on_its_own_altitudes(spark, tmp_path):
     source = write_tables(tmp_path, samples=profile(1, alt_den=[101.0, 103.0], density=[2.0, 4.0]))
     settings = {"axis": Axis("alt_den", TEN_KM.bins), "value": "density", "altitude": "alt_den"}

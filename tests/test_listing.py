@@ -1,4 +1,4 @@
-"""Archives on disk: tasks list them, list only what a job needs, and give the results of a table."""
+"""Archives on disk are listed by tasks, only as far as needed, and give the results of a table."""
 
 import logging
 import os
@@ -112,6 +112,15 @@ def test_a_job_on_one_release_lists_no_other(spark, tmp_path, examined, job):
     assert not any("v01r01" in path for path in examined())
 
 
+def test_a_comparison_lists_two_releases_and_reports_their_empty_files(spark, tmp_path, examined):
+    files = {f"t_v01r0{n}/temp_{name}.npz": SOUND for n in range(3) for name in ("1in", "2in")}
+    source = write_files(tmp_path / "archive", files | {"t_v01r01/temp_2in.npz": b""})
+    report = archive.release_impact(spark, source, output=f"{tmp_path}/out")
+    assert_same_rows(report.select("old_count", "new_count").distinct(), [(2, 1)])
+    assert pd.read_parquet(tmp_path / "out" / "quarantine").reason.tolist() == ["unreadable"]
+    assert not any("v01r02" in path for path in examined())
+
+
 def test_files_that_miss_the_pattern_are_not_even_measured(spark, tmp_path, examined):
     names = ["temp_701out.npz", "temp_701in.npz", "temp_901out.npz"]
     source = write_files(tmp_path, {f"temps_v01r00/{name}": SOUND for name in names})
@@ -133,6 +142,7 @@ def test_a_catalogue_can_be_limited_to_some_releases(spark, awkward_folder, exam
         archive.release_audit,
         archive.scan_matching,
         archive.release_changes,
+        archive.release_impact,
         archive.consolidate_release,
         archive.resume_consolidation,
         stability_report,
