@@ -65,11 +65,12 @@ def lookup(
     if max_rows is None or max_rows > limit:
         table = materialize(table)
         if table.count() > limit:
-            return _salted_join(facts, table, list(on), how)
+            return salted_join(facts, table, list(on), how)
     return facts.join(F.broadcast(table), list(on), how)
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+def salted_join(facts: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """The shuffled form of ``lookup``, which also suits tables too wide to broadcast."""
     limit = MAX_GROUP_ROWS.get(facts.sparkSession)
     crowded = materialize(facts.groupBy(*on).count().where(F.col("count") > limit))
     (crowded_rows,) = crowded.agg(F.sum("count")).first()
