@@ -28,9 +28,13 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def slices(values: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive rows that hold at most ``size`` bytes together, or one row that holds more."""
-    bounds = flat_bytes(values)[1] + _ROW_OVERHEAD_BYTES * np.arange(len(values) + 1)
-    start = 0
-    while start < len(values):
+    return runs_of(np.diff(flat_bytes(values)[1]) + _ROW_OVERHEAD_BYTES, size)
+
+
+def runs_of(weights: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive items that weigh at most ``size`` together, or one item that weighs more."""
+    bounds, start = bounds_of(weights), 0
+    while start < len(weights):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
         yield slice(start, stop)
         start = stop

@@ -16,13 +16,24 @@ class LibraryEncoder(SegmentEncoder):
     known. With any other, each distinct text goes to the library whole.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, *, special_as_text: bool = False) -> None:
         super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._is_byte_level = _is_plain_byte_level(json.loads(definition))
 
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id of a byte-level vocabulary stands for."""
+        if not self._is_byte_level:
+            raise ValueError("the vocabulary is not of the plain byte-level kind")
+        # Visible bytes are written as themselves, and the others as the characters from U+0100 on.
+        hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+        as_latin = dict(enumerate(hidden, start=256))
+        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        return [entry.translate(as_latin).encode("latin-1", "replace") for entry in entries]
+
     def may_cut(self, data: np.ndarray) -> np.ndarray:
         """Where white space begins, and between an ASCII letter and a full stop or comma."""
         left, right = data[:-1], data[1:]

@@ -1,11 +1,17 @@
 """Connected components of a graph that stays distributed, however large one component is."""
 
+from collections.abc import Iterator
+from itertools import batched
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limbwise.operators.skew import lookup
-from limbwise.storage.workspace import stage
+from limbwise.storage.workspace import Scratch
+
+_BATCHES_AT_ONCE = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,16 +19,29 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two non-null columns ``a`` and ``b``. Large-star and small-star steps (Kiveris
     and others, 2014) alternate until only stars remain, which takes a logarithmic number of rounds.
-    Each round is stored, so a lost executor costs one round at most.
+    Each round is stored until the next one is, so a lost executor costs one round at most.
     """
-    edges = stage(
-        links.where(F.col("a") != F.col("b"))
-        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-        .distinct()
-    )
-    while not _only_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
-    return edges
+    with Scratch() as scratch:
+        edges = scratch.stage(
+            links.where(F.col("a") != F.col("b"))
+            .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+            .distinct()
+        )
+        while not _only_stars(edges):
+            consumed, edges = edges, scratch.stage(_small_star(_large_star(edges)))
+            scratch.discard(consumed)
+        return scratch.keep(edges)
+
+
+def contract_links(links: DataFrame) -> DataFrame:
+    """Replace each task's share of the links by ``spanning_stars``, which saves later rounds."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            ends = (column.to_numpy() for column in pa.concat_batches(some).columns)
+            yield pa.record_batch(list(spanning_stars(*ends)), ["a", "b"])
+
+    return links.hint("rebalance", "b").mapInArrow(contract, "a long, b long")
 
 
 def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,8 @@
 """Ready-made corpus jobs with production settings, each a function of a session and a source.
 
-A source is a folder with ``documents.parquet`` and, where needed, ``labels.parquet`` or
-``embeddings.parquet``. The jobs report digests in place of texts and token ids, which makes two
-runs cheap to compare; call the operators themselves for the data.
+A source is a folder with ``documents.parquet`` and, where needed, ``labels``, ``embeddings`` or
+``conversations``. The jobs report digests in place of texts and token ids, which makes two runs
+cheap to compare; call the operators themselves for the data.
 """
 
 import os
@@ -11,14 +11,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limbwise.llm.alignment import TokenAligner
 from limbwise.llm.exact_dedup import mark_copies
 from limbwise.llm.frames import whole_text
+from limbwise.llm.minhash import group_by_jaccard
 from limbwise.llm.packing import pack_documents
 from limbwise.llm.permutation_index import PermutationIndex
 from limbwise.llm.pii import PiiTagger
+from limbwise.llm.prefix_trie import build_prefix_trie
 from limbwise.llm.quality import QualityFilter
 from limbwise.llm.sentence_pieces import SentencePieces
 from limbwise.llm.sharding import assign_shards
+from limbwise.llm.signatures import MinHash
 from limbwise.llm.simhash import group_near_copies
 from limbwise.llm.substring_dedup import remove_repeats
 from limbwise.llm.toxicity import ToxicityModel
@@ -26,6 +30,9 @@ from limbwise.llm.toxicity import ToxicityModel
 SHINGLE_WORDS = 3
 SIMHASH_RADIUS = 2
 
+_BYTE_PAIRS = "byte_bpe_50k.json"
+_SENTENCE_PIECES = "piece_bpe_32k.model"
+
 
 def hilbert_shards(spark: SparkSession, source: str, *, shards: int = 16) -> DataFrame:
     """Each document's shard and slot on a Hilbert curve through language, source and size."""
@@ -129,7 +136,7 @@ def sentence_piece_round_trip(
     spark: SparkSession, source: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and their decoding."""
-    codec = SentencePieces(_vocabulary(tokenizer_dir, "piece_bpe_32k.model"), add_end=True)
+    codec = SentencePieces(_vocabulary(tokenizer_dir, _SENTENCE_PIECES), add_end=True)
     decimal_ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return codec.round_trip(read_documents(spark, source)).select(
         "doc_id",
@@ -139,6 +146,31 @@ def sentence_piece_round_trip(
     )
 
 
+def conversation_trie(spark: SparkSession, source: str) -> DataFrame:
+    """Every opening of the conversations, with how many share it and the words that saves."""
+    return build_prefix_trie(read_conversations(spark, source)).with_ending_digests()
+
+
+def minhash_groups(
+    spark: SparkSession, source: str, *, shingle_words: int = 2, percent: int = 80
+) -> DataFrame:
+    """Each document's number of shingles, and the smallest id among its near copies by Jaccard."""
+    return group_by_jaccard(read_documents(spark, source), MinHash(shingle_words, percent))
+
+
+def token_alignment(
+    spark: SparkSession, source: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    files = (_vocabulary(tokenizer_dir, name) for name in (_BYTE_PAIRS, _SENTENCE_PIECES))
+    return TokenAligner(*files).survey(read_documents(spark, source)).documents
+
+
+def read_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """The conversations of a source, a row per turn."""
+    return spark.read.parquet(f"{source}/conversations.parquet")
+
+
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
     """The corpus of a source."""
     return spark.read.parquet(f"{source}/documents.parquet")
@@ -152,7 +184,7 @@ def training_labels(spark: SparkSession, source: str, column: str) -> DataFrame:
 
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces in sequences of 2048 byte-level tokens, each with its ``ids`` and their CRC-32."""
-    vocabulary = _vocabulary(tokenizer_dir, "byte_bpe_50k.json")
+    vocabulary = _vocabulary(tokenizer_dir, _BYTE_PAIRS)
     return pack_documents(docs, vocabulary, window=2048, end_id=1).select(
         "doc_id",
         "start",

@@ -123,6 +123,17 @@ class MergeEncoder(SegmentEncoder):
         rows = np.split(ids.flatten().to_numpy(), pc.list_value_length(ids).to_numpy().cumsum())
         return pa.array([self._library.decode(row) for row in rows[:-1]], pa.string())
 
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        library = self._library
+        pieces = library.id_to_piece(list(range(len(library))))
+        return [
+            bytes.fromhex(piece.removeprefix("<0x").removesuffix(">"))
+            if library.is_byte(index)
+            else piece.replace(_SPACE_MARK, " ").encode()
+            for index, piece in enumerate(pieces)
+        ]
+
     def may_cut(self, data: np.ndarray) -> np.ndarray:
         """Between characters whose facing bytes are adjacent in no piece."""
         return self._apart.take(data[:-1].astype(np.uint16) << 8 | data[1:])
