@@ -3,7 +3,7 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any, Self
@@ -55,11 +55,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return _stored(rows, scratch_path(rows.sparkSession))
 
 
-def stage_with_totals(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``stage`` rows, and take some aggregates over all of them in the same pass."""
+def stage_with_totals(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = stage, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store rows, by default with ``stage``, and aggregate all of them in the same pass."""
     totals = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return stage(rows.observe(totals, *named)), totals.get
+    return store(rows.observe(totals, *named)), totals.get
 
 
 class Scratch:
