@@ -58,6 +58,12 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return changes.nonzero()[0]
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order. For hashes, this is quicker than ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[run_bounds(ordered)[:-1]]
+
+
 def batches_by(
     batches: Iterable[pa.RecordBatch], column: str
 ) -> Iterator[Iterator[pa.RecordBatch]]:

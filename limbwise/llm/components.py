@@ -1,17 +1,17 @@
 """Connected components of a graph that stays distributed, however large one component is."""
 
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from limbwise.llm.frames import task_count
 from limbwise.operators.skew import lookup
 from limbwise.storage.workspace import Scratch
 
-_BATCHES_AT_ONCE = 100
+_LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,15 +33,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         return scratch.keep(edges)
 
 
-def contract_links(links: DataFrame) -> DataFrame:
-    """Replace each task's share of the links by ``spanning_stars``, which saves later rounds."""
+def contract_links(links: DataFrame, at_most: int) -> DataFrame:
+    """Replace links by ``spanning_stars`` a million at a time, which saves later rounds."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(batches, _BATCHES_AT_ONCE):
+        if some := list(batches):
             ends = (column.to_numpy() for column in pa.concat_batches(some).columns)
             yield pa.record_batch(list(spanning_stars(*ends)), ["a", "b"])
 
-    return links.hint("rebalance", "b").mapInArrow(contract, "a long, b long")
+    tasks = task_count(links.sparkSession, at_most // _LINKS_PER_TASK + 1)
+    return links.repartition(tasks).mapInArrow(contract, "a long, b long")
 
 
 def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,8 +5,8 @@ are candidates. Every candidate pair is either pruned by the test in ``signature
 its full shingle sets, or left out because links already connect it. That last case is what keeps a
 huge group of near copies linear, with no cap on any bucket:
 
-1. In a *pivot round*, each bucket's members meet only one of them, and each node verifies its most
-   promising pivot. Rounds repeat for as long as they spare much work.
+1. In a *pivot round*, each bucket draws one member as its pivot, and each node meets only the pivot
+   with which it shares most bands. Rounds repeat for as long as they spare much work.
 2. The *sweep* then takes all pairs of a bucket that still lie in different components. Buckets are
    cut into tiles of bounded size, whose pairs are tested in memory; only survivors leave a task.
 
@@ -15,7 +15,7 @@ Texts are fetched for survivors alone, and travel once for each *job* of pairs t
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,15 +27,15 @@ from limbwise.llm.arrays import batches_by, binary_array, flat_bytes, ranges, ru
 from limbwise.llm.components import connected_components, contract_links, spanning_stars
 from limbwise.llm.frames import over_texts, whole_text
 from limbwise.llm.signatures import MinHash, ShingleSets, sequential_test
-from limbwise.operators.skew import lookup, salted_join
+from limbwise.operators.skew import lookup
 from limbwise.settings import require_positive
-from limbwise.storage.workspace import Scratch, stage
+from limbwise.storage.workspace import Scratch, stage, stage_with_totals
 
 _SLICE_BYTES = 2**20
 _TILE_SHINGLES = 2**20
 _PAIRS_AT_ONCE = 2**16
-# Testing a pair in a tile costs a small fraction of what a pivot round spends on one member.
-_SWEPT_PAIRS_PER_MEMBER = 32
+_ANY_BAND = -1
+_MEMBER = ("node", "root", "signature")
 _JOBS = "job long, node long, partners array<long>"
 
 
@@ -60,18 +60,22 @@ def group_by_jaccard(
     sketched = docs.select("doc_id", _text_digest(), sketch.alias("sketch"))
     sketches = stage(sketched.select("doc_id", "digest", "sketch.*"))
     with Scratch() as scratch:
-        leaders = stage(_Search(docs, sketches, minhash, tile_size, scratch).leaders())
-    led = lookup(sketches, leaders, ["digest"], "left", max_rows=leaders.count())
+        search = _Search(docs, sketches, minhash, tile_size, scratch)
+        search.link()
+    led = search.with_leader(sketches)
     component = F.coalesce("leader", "doc_id")
     kept = component.eqNullSafe(F.col("doc_id"))
     return led.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
-class _Unsettled(NamedTuple):
-    """The ``members`` of buckets with several components, and their ``pairs`` across components."""
+class _Buckets(NamedTuple):
+    """The buckets that hold several components, and how many ``pairs`` lie across components.
+
+    ``members`` has a row for each node in each, with its ``root`` and its bucket's description.
+    """
 
     members: DataFrame
-    size: int
+    size: float
     pairs: float
 
 
@@ -86,9 +90,10 @@ class _Search:
         tile_size: int,
         scratch: Scratch,
     ) -> None:
-        self._docs, self._minhash, self._scratch = docs, minhash, scratch
+        self._docs, self._minhash = docs, minhash
+        self._tile_size, self._scratch = tile_size, scratch
         tile_share = F.greatest(F.lit(1 / tile_size), F.max("n_shingles") / _TILE_SHINGLES)
-        self._nodes = scratch.stage(
+        self._nodes, totals = stage_with_totals(
             sketches.where(F.col("n_shingles") > 0)
             .groupBy("digest")
             .agg(
@@ -97,134 +102,146 @@ class _Search:
                 F.least(tile_share, F.lit(1.0)).alias("weight"),
                 F.first("signature").alias("signature"),
             )
-            .withColumn("node", F.monotonically_increasing_id())
+            .withColumn("node", F.monotonically_increasing_id()),
+            copied=F.count_if(F.col("rows") > 1),
         )
+        self._copied, self._linked = totals["copied"], 0
         self._roots = self._nodes.select("node", F.col("node").alias("root")).limit(0)
-        self._linked = 0
-
-    def leaders(self) -> DataFrame:
-        """The smallest id in its component, for the ``digest`` of each text that is not alone."""
-        unsettled = self._unsettled(self._banded())
-        for seed in count():
-            if not unsettled.pairs:
-                break
-            self._verify(self._pivot_jobs(unsettled.members, seed))
-            before, unsettled = unsettled, self._unsettled(unsettled.members)
-            self._scratch.discard(before.members)
-            if not _SWEPT_PAIRS_PER_MEMBER * unsettled.size < unsettled.pairs < before.pairs / 2:
+        self._signatures = self._nodes.select("node", "signature").hint("merge")
+
+    def link(self) -> None:
+        """Find links until all candidates are pruned, judged or connected."""
+        buckets = self._banded()
+        while buckets.pairs:
+            self._judge(self._pivot_meetings(buckets.members))
+            before, buckets = buckets, self._still_mixed(buckets.members)
+            # A sweep is cheap once each member has no more than a tile of others to meet.
+            if not self._tile_size * buckets.size < buckets.pairs < before.pairs / 2:
                 break
-        if unsettled.pairs:
-            self._verify(self._sweep_jobs(unsettled.members))
+        if buckets.pairs:
+            self._judge(self._tile_meetings(buckets.members))
 
+    def with_leader(self, sketches: DataFrame) -> DataFrame:
+        """Add the smallest id of each row's component, unless the row is alone in it."""
+        at_most = self._copied + 2 * self._linked
         nodes = self._with_root(self._nodes.select("node", "digest", "doc_id", "rows"))
         groups = (
             nodes.groupBy("root")
             .agg(F.min("doc_id").alias("leader"), F.sum("rows").alias("size"))
             .where(F.col("size") > 1)
         )
-        return lookup(nodes, groups, ["root"]).select("digest", "leader")
-
-    def _banded(self) -> DataFrame:
-        """The members of all buckets that have more than one."""
-        rows, band = self._minhash.band_rows, F.col("band")
-        bucket = F.xxhash64(band, F.substring("signature", band * rows + 1, rows)).alias("bucket")
-        bands = F.explode(F.lit(list(range(self._minhash.bands))))
-        members = self._nodes.withColumn("band", bands).select(bucket, band, "node", "weight")
-        shared = members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-        return self._scratch.stage(lookup(members, shared, ["bucket"], "left_semi"))
+        leaders = lookup(nodes, groups, ["root"], max_rows=at_most).select("digest", "leader")
+        return lookup(sketches, leaders, ["digest"], "left", max_rows=at_most)
 
     def _with_root(self, rows: DataFrame) -> DataFrame:
         rooted = lookup(rows, self._roots, ["node"], "left", max_rows=self._linked)
         return rooted.withColumn("root", F.coalesce("root", "node"))
 
-    def _unsettled(self, members: DataFrame) -> _Unsettled:
-        """Drop the settled buckets, and deal the members of the others into tiles.
+    def _banded(self) -> _Buckets:
+        rows, band = self._minhash.band_rows, F.col("band")
+        bucket = F.xxhash64(band, F.substring("signature", band * rows + 1, rows)).alias("bucket")
+        banded = self._nodes.withColumn("band", F.explode(F.lit(list(range(self._minhash.bands)))))
+        members = banded.select(bucket, band, "node", "weight", F.col("node").alias("root"))
+        # Nearly all buckets have one member, so only their names are shuffled to find the others.
+        shared = members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
+        shared, totals = stage_with_totals(shared, self._scratch.stage, rows=F.count("*"))
+        members = lookup(members, shared, ["bucket"], "left_semi", max_rows=totals["rows"])
+        members = self._scratch.stage(members)
+        return self._described(members, members.withColumn("size", F.lit(1)))
 
-        The largest component of a large bucket gets the last tiles, which never meet each other.
-        """
+    def _still_mixed(self, members: DataFrame) -> _Buckets:
         members = self._with_root(members.select("bucket", "band", "node", "weight"))
-        size, weight, heaviest = F.col("size"), F.sum("weight"), F.max("weight")
-        buckets = self._scratch.stage(
-            members.groupBy("bucket", "root")
-            .agg(F.count("*").cast("double").alias("size"), weight.alias("weight"))
-            .groupBy("bucket")
+        components = members.groupBy("bucket", "root").agg(
+            F.count("*").alias("size"), F.sum("weight").alias("weight"), F.min("node").alias("node")
+        )
+        return self._described(members, components)
+
+    def _described(self, members: DataFrame, components: DataFrame) -> _Buckets:
+        """Draw each bucket's pivot. In a large one, the largest component gets its own tiles."""
+        size, weight, heaviest = F.col("size").cast("double"), F.sum("weight"), F.max("weight")
+        draw = F.xxhash64("root", F.lit(self._linked))
+        buckets, totals = stage_with_totals(
+            components.groupBy("bucket")
             .agg(
+                F.sum(size).alias("members"),
                 ((F.sum(size) ** 2 - F.sum(size * size)) / 2).alias("pairs"),
-                F.count("*").alias("components"),
+                F.min_by("node", draw).alias("pivot"),
+                F.min_by("root", draw).alias("pivot_root"),
                 F.when(weight > 1, F.max_by("root", "weight")).alias("largest"),
                 F.greatest(F.ceil(weight - heaviest), F.lit(1)).alias("mixed_tiles"),
                 F.when(weight > 1, F.ceil(heaviest)).otherwise(0).alias("pure_tiles"),
             )
-            .where(F.col("components") > 1)
+            .where(F.col("pairs") > 0),
+            self._scratch.stage,
+            rows=F.count("*"),
+            size=F.sum("members"),
+            pairs=F.sum("pairs"),
         )
-        mixed, pure, draw = F.col("mixed_tiles"), F.col("pure_tiles"), F.xxhash64("node")
-        tile = F.when(F.col("root") == F.col("largest"), mixed + F.pmod(draw, pure))
-        bucket_count, pairs = buckets.agg(F.count("*"), F.sum("pairs")).first()
-        tiled = self._scratch.stage(
-            lookup(members, buckets, ["bucket"], max_rows=bucket_count).select(
-                *members.columns, tile.otherwise(F.pmod(draw, mixed)).alias("tile"), mixed, pure
-            )
-        )
-        return _Unsettled(tiled, tiled.count(), pairs or 0)
-
-    def _pivot_jobs(self, members: DataFrame, seed: int) -> DataFrame:
-        """For each node, the pivot of another component that passes the test with most matches."""
-        draw = F.xxhash64("node", F.lit(seed))
-        pivots = members.groupBy("bucket").agg(
-            F.min_by("node", draw).alias("pivot"), F.min_by("root", draw).alias("pivot_root")
-        )
-        met = lookup(members, pivots, ["bucket"]).where(F.col("root") != F.col("pivot_root"))
-        signatures = self._nodes.select("node", "signature")
-        pairs = self._scratch.stage(met.select("node", "pivot").distinct())
-        best = (
-            salted_join(pairs, signatures.toDF("pivot", "pivot_signature"), ["pivot"])
-            .join(signatures.hint("merge"), "node")
-            .withColumn("matches", _matches(self._minhash, "signature", "pivot_signature"))
-            .groupBy("node")
-            .agg(F.max_by("pivot", "matches").alias("pivot"))
-            .dropna()
+        layouts = buckets.drop("members", "pairs")
+        mixed, pure, spread = F.col("mixed_tiles"), F.col("pure_tiles"), F.xxhash64("node")
+        tile = F.when(F.col("root") == F.col("largest"), mixed + F.pmod(spread, pure))
+        described = lookup(members, layouts, ["bucket"], max_rows=totals["rows"])
+        tiled = described.withColumn("tile", tile.otherwise(F.pmod(spread, mixed)))
+        return _Buckets(tiled, totals["size"] or 0, totals["pairs"] or 0)
+
+    def _pivot_meetings(self, members: DataFrame) -> DataFrame:
+        """Pivots on the ``left``, each facing up to a tile of the nodes that chose it."""
+        first_job = F.min_by(F.xxhash64("bucket", "tile"), "band").alias("job")
+        chosen = F.max(F.struct("bands", "pivot", "pivot_root", "job")).alias("chosen")
+        return (
+            members.where(F.col("root") != F.col("pivot_root"))
+            .repartition("node")
+            .groupBy("node", "root", "pivot", "pivot_root")
+            .agg(F.count("*").alias("bands"), first_job)
+            .groupBy("node", "root")
+            .agg(chosen)
+            .join(self._signatures, "node")
+            .groupBy("chosen.job", "chosen.pivot", "chosen.pivot_root")
+            .agg(F.collect_list(F.struct(*_MEMBER)).alias("right"))
+            .toDF("job", "node", "root", "right")
+            .join(self._signatures, "node")
+            .withColumns({"left": F.array(F.struct(*_MEMBER)), "is_own": F.lit(False)})
+            .withColumn("band", F.lit(_ANY_BAND))
         )
-        sides = F.create_map("node", F.array("pivot"), "pivot", F.array().cast("array<long>"))
-        return best.select(F.col("node").alias("job"), F.explode(sides).alias("node", "partners"))
 
-    def _sweep_jobs(self, members: DataFrame) -> DataFrame:
-        """For each pair of tiles, all its pairs across components that pass the test."""
+    def _tile_meetings(self, members: DataFrame) -> DataFrame:
+        """All pairs of a bucket's tiles, but for those within its largest component."""
         tiles = self._scratch.stage(
-            members.join(self._nodes.select("node", "signature").hint("merge"), "node")
+            members.join(self._signatures, "node")
             .groupBy("bucket", "band", "tile", "mixed_tiles", "pure_tiles")
-            .agg(F.collect_list(F.struct("node", "root", "signature")).alias("left"))
+            .agg(F.collect_list(F.struct(*_MEMBER)).alias("left"))
         )
         others = tiles.select("bucket", F.col("tile").alias("other"), F.col("left").alias("right"))
         last_tile = F.col("mixed_tiles") + F.col("pure_tiles") - 1
-        job, is_own = F.xxhash64("bucket", "tile", "other"), F.col("tile") == F.col("other")
-        sweep = partial(_sweep, schedule=self._minhash.schedule(), rows=self._minhash.band_rows)
         return (
             tiles.where(F.col("tile") < F.col("mixed_tiles"))
             .withColumn("other", F.explode(F.sequence("tile", last_tile)))
             .join(others.hint("merge"), ["bucket", "other"])
-            .select(job.alias("job"), is_own.alias("is_own"), "band", "left", "right")
-            .mapInArrow(sweep, _JOBS)
+            .withColumn("job", F.xxhash64("bucket", "tile", "other"))
+            .withColumn("is_own", F.col("tile") == F.col("other"))
         )
 
-    def _verify(self, jobs: DataFrame) -> None:
-        """Judge each node against its ``partners`` on the full sets, and merge what links."""
-        with Scratch() as scratch:
-            jobs = scratch.stage(jobs)
-            if not (size := jobs.count()):
-                return
-            name = F.xxhash64("doc_id").alias("name")
-            wanted = self._nodes.join(jobs.select("node").distinct().hint("merge"), "node")
-            docs = self._docs.select(name, _text_digest(), whole_text().alias("text"))
-            wanted = wanted.select(name, "digest", "node")
-            found = lookup(docs, wanted, ["name", "digest"], max_rows=size)
-            texts = found.select("node", "text").dropDuplicates(["node"])
-            links = (
-                salted_join(jobs, texts, ["node"])
-                .repartition("job")
-                .sortWithinPartitions("job", "node")
-                .mapInArrow(partial(_exact_links, minhash=self._minhash), "a long, b long")
-            )
-            self._roots = connected_components(contract_links(links.union(self._roots)))
+    def _judge(self, meetings: DataFrame) -> None:
+        """Test the pairs that meet, verify the survivors on their full sets, and add the links."""
+        minhash = self._minhash
+        test = partial(_survivors, schedule=minhash.schedule(), band_rows=minhash.band_rows)
+        tested = meetings.select("job", "is_own", "band", "left", "right").mapInArrow(test, _JOBS)
+        jobs, totals = stage_with_totals(tested, self._scratch.stage, rows=F.count("*"))
+        if not (size := totals["rows"]):
+            return
+        name = F.xxhash64("doc_id").alias("name")
+        keys = self._nodes.select(name, "digest", "node")
+        wanted = lookup(keys, jobs.select("node"), ["node"], "left_semi", max_rows=size)
+        docs = self._docs.select(name, _text_digest(), whole_text().alias("text"))
+        texts = lookup(docs, wanted, ["name", "digest"], max_rows=size).select("node", "text")
+        links = (
+            jobs.join(texts.dropDuplicates(["node"]).hint("merge"), "node")
+            .repartition("job")
+            .sortWithinPartitions("job", "node")
+            .mapInArrow(partial(_exact_links, minhash=minhash), "a long, b long")
+        )
+        stars = contract_links(links.union(self._roots), at_most=size + self._linked)
+        self._roots = connected_components(stars)
         self._linked = self._roots.count()
 
 
@@ -238,41 +255,23 @@ def _sketches(minhash: MinHash, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([sizes, packed.cast("binary")], ["n_shingles", "signature"])
 
 
-def _as_rows(signatures: pa.Array) -> np.ndarray:
-    return flat_bytes(signatures)[0].reshape(len(signatures), -1)
-
-
-def _matches(minhash: MinHash, first: str, second: str) -> Column:
-    """The matching places of two columns of signatures, or null where the test prunes the pair."""
-    schedule = minhash.schedule()
-
-    @F.arrow_udf("int")
-    def tested(left: pa.Array, right: pa.Array) -> pa.Array:
-        rows, found = np.arange(len(left)), np.full(len(left), -1, np.int32)
-        signatures = _as_rows(pa.concat_arrays([left, right]))
-        alive, matches = sequential_test(schedule, signatures, rows, rows + len(left))
-        found[alive] = matches
-        return pa.array(found, mask=found < 0)
-
-    return tested(first, second)
-
-
-def _sweep(
-    batches: Iterator[pa.RecordBatch], schedule: list[tuple[slice, int]], rows: int
+def _survivors(
+    batches: Iterator[pa.RecordBatch], schedule: list[tuple[slice, int]], band_rows: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = [batch[side].value_lengths().to_numpy() for side in ("left", "right")]
         for some in runs_of(np.multiply(*sizes, dtype=np.int64), _PAIRS_AT_ONCE):
-            yield _sweep_tiles(batch[some], schedule, rows)
+            yield _jobs_of(batch[some], schedule, band_rows)
 
 
-def _sweep_tiles(
+def _jobs_of(
     tiles: pa.RecordBatch, schedule: list[tuple[slice, int]], band_rows: int
 ) -> pa.RecordBatch:
-    """The jobs of some pairs of tiles. A pair of nodes counts only in the first band it shares."""
+    """Test some pairs of tiles. In a sweep, two nodes meet only in the first band they share."""
     sides = pa.concat_arrays([tiles["left"], tiles["right"]])
     nodes, roots, signatures = sides.flatten().flatten()
-    nodes, roots, signatures = nodes.to_numpy(), roots.to_numpy(), _as_rows(signatures)
+    nodes, roots = nodes.to_numpy(), roots.to_numpy()
+    signatures = flat_bytes(signatures)[0].reshape(len(nodes), -1)
     owner, bounds = sides.value_parent_indices().to_numpy() % len(tiles), sides.offsets.to_numpy()
     facing = owner[: bounds[len(tiles)]] + len(tiles)
     widths = np.diff(bounds)[facing]
@@ -283,8 +282,8 @@ def _sweep_tiles(
     left, right = left[is_open], right[is_open]
     alive, _ = sequential_test(schedule, signatures, left, right)
     left, right = left[alive], right[alive]
-    bands = signatures.view(f"V{band_rows}")
-    is_first = (bands[left] == bands[right]).argmax(axis=1) == tiles["band"].to_numpy()[owner[left]]
+    bands, band = signatures.view(f"V{band_rows}"), tiles["band"].to_numpy()[owner[left]]
+    is_first = (bands[left] == bands[right]).argmax(axis=1) >= band
     left, right = left[is_first], right[is_first]
 
     needed = np.union1d(left, right)

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from limbwise.llm.arrays import bounds_of, combine, ranges, run_bounds
+from limbwise.llm.arrays import bounds_of, combine, distinct, ranges, run_bounds
 from limbwise.settings import require_positive
 
 _SHINGLES_AT_ONCE = 2**16
@@ -57,7 +57,7 @@ class MinHash:
         words = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, [*words, b""]), np.uint64)
         hashes = combine(0, *[hashed[column] for column in columns])
-        sets = [_distinct(own) for own in np.split(hashes, bounds[1:-1])]
+        sets = [distinct(own) for own in np.split(hashes, bounds[1:-1])]
         sizes = np.fromiter(map(len, sets), np.int64)
         return sizes, self._signatures(np.concatenate(sets), sizes)
 
@@ -119,7 +119,7 @@ class ShingleSets:
         for column in others:
             longer = numbers.astype(np.int64) * (len(vocabulary) + 1) + column
             numbers = pa.array(longer).dictionary_encode().indices.to_numpy()
-        sets = [_distinct(own) for own in np.split(numbers, bounds[1:-1])]
+        sets = [distinct(own) for own in np.split(numbers, bounds[1:-1])]
         self._sizes = np.fromiter(map(len, sets), np.int64)
         self._members, self._bounds = np.concatenate(sets), bounds_of(self._sizes)
         self._marked = np.zeros(len(numbers) + 1, bool)
@@ -153,10 +153,5 @@ def _shingles(texts: pa.Array, size: int) -> tuple[pa.Array, list[np.ndarray], n
     return words.dictionary, columns, bounds
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[run_bounds(ordered)[:-1]]
-
-
 def _odd_halves(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
