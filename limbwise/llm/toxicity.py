@@ -1,13 +1,13 @@
 """A toxicity classifier: FTRL-proximal logistic regression on hashed word n-grams and skip-grams.
 
-Spark counts every feature over the whole labelled sample, and each example shrinks to the few
-features that are commoner in toxic texts than chance allows. Shards of these sparse examples run
-the online updates of McMahan and others (2013), with a learning rate per coordinate, and their
-weights are averaged. The L1 term leaves only a few thousand, so the hash space can be wide enough
-to make collisions negligible, and the model is still small to broadcast. Scoring needs no shuffle.
+Shards of the labelled texts run the online updates of McMahan and others (2013) over all their
+features, with a learning rate per coordinate, and their weights are averaged. Of millions of
+features the L1 term leaves a few hundred per shard, so the hash space can be wide enough to make
+collisions negligible, and the model is still small to broadcast. Scoring needs no shuffle.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,16 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limbwise.llm.arrays import combine, run_bounds
-from limbwise.llm.frames import labelled_sample, over_texts, per_worker, whole_text
-from limbwise.llm.words import Words
+from limbwise.llm.arrays import bounds_of, combine, distinct, runs_of
+from limbwise.llm.frames import labelled_sample, over_texts, whole_text
+from limbwise.llm.words import Words, overlapping_passages
 from limbwise.settings import require_positive
-from limbwise.storage.workspace import stage
+from limbwise.storage.workspace import Scratch, stage_with_totals
 
 _FEATURE_BITS = 44
 _BIAS = 2**_FEATURE_BITS
 _STEM_LENGTHS = (4, 5, 6)
-_CHANCE_DEVIATIONS = 3
+_GAPS = (1, 2)
 _SLICE_BYTES = 2**18
 
 
@@ -36,36 +36,25 @@ class Ftrl:
     ``root`` is the root of its summed squared gradients.
     """
 
-    alpha: float = 8.0
+    alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 0.2
+    l1: float = 6.0
     l2: float = 0.1
-    epochs: int = 6
+    epochs: int = 8
 
-    def run(self, shard: pa.Table, evidence: pd.Series) -> pa.Table:
-        """Each non-zero ``weight``, from rows of ``doc_id``, ``label`` and distinct ``features``.
-
-        ``evidence`` holds the value of every feature that occurs.
-        """
-        shard = shard.sort_by("doc_id")
-        labels = shard["label"].to_numpy()
-        features, values = np.append(evidence.index, _BIAS), np.append(evidence, 1.0)
-        examples = [
-            np.append(evidence.index.get_indexer(own), len(evidence))
-            for own in shard["features"].to_numpy()
-        ]
+    def run(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> pd.Series:
+        """The non-zero weights by feature, given each example's distinct features in turn."""
+        numbers, features = pd.factorize(np.concatenate(examples))
+        examples = np.split(numbers, bounds_of(list(map(len, examples)))[1:-1])
         pull, root = np.zeros(len(features)), np.zeros(len(features))
-        shuffler = np.random.default_rng(0)
-        for _ in range(self.epochs):
-            for row in shuffler.permutation(len(labels)):
-                active = examples[row]
-                x, z, old_root = values[active], pull[active], root[active]
-                weights = self._weights(z, old_root)
-                gradient = x * (_sigmoid(weights @ x) - labels[row])
-                root[active] = new_root = np.sqrt(old_root**2 + gradient**2)
-                pull[active] = z + gradient - (new_root - old_root) / self.alpha * weights
-        learned = self._weights(pull, root) * values
-        return pa.table({"feature": features, "weight": learned}).filter(learned != 0)
+        for active, label in [*zip(examples, labels)] * self.epochs:
+            old_pull, old_root = pull[active], root[active]
+            weights = self._weights(old_pull, old_root)
+            gradient = _sigmoid(weights.sum()) - label
+            root[active] = new_root = np.sqrt(old_root**2 + gradient**2)
+            pull[active] = old_pull + gradient - (new_root - old_root) / self.alpha * weights
+        learned = pd.Series(self._weights(pull, root), features)
+        return learned[learned != 0]
 
     def _weights(self, pull: np.ndarray, root: np.ndarray) -> np.ndarray:
         """The proximal step in closed form, which is zero while the pull stays within ``l1``."""
@@ -87,122 +76,92 @@ class ToxicityModel:
         *,
         optimiser: Ftrl = Ftrl(),
         max_examples: int = 20_000,
-        max_features: int = 1_000_000,
-        min_documents: int = 2,
-        shard_features: int = 4_000_000,
+        shard_bytes: int = 12_000_000,
     ) -> "ToxicityModel":
         """Learn from ``labels`` of ``doc_id`` and ``label``, where 1 is toxic.
 
-        Training reads the whole texts of at most ``max_examples`` labelled ids. It weighs at most
-        ``max_features`` features: the commonest of those in ``min_documents`` toxic examples. A
-        shard holds about ``shard_features`` occurrences of them. Null and contradictory labels are
-        ignored, and a repeated id gives its smallest text. Without examples, all scores are 0.5.
+        Training weighs every feature of the whole texts of at most ``max_examples`` labelled ids,
+        in shards of about ``shard_bytes`` of text. Null and contradictory labels are ignored, and a
+        repeated id gives its smallest text. Without examples, all scores are 0.5.
         """
-        require_positive(max_examples=max_examples, max_features=max_features)
-        require_positive(min_documents=min_documents, shard_features=shard_features)
-        sample = F.broadcast(labelled_sample(labels, max_examples))
-        examples = stage(
+        require_positive(max_examples=max_examples, shard_bytes=shard_bytes)
+        examples = (
             docs.select("doc_id", whole_text().alias("text"))
-            .join(sample, "doc_id")
+            .join(F.broadcast(labelled_sample(labels, max_examples)), "doc_id")
             .groupBy("doc_id", "label")
             .agg(F.min("text").alias("text"))
+            .withColumn("draw", F.xxhash64("doc_id", F.lit(0)))
         )
-        evidence = _evidence(examples, min_documents, max_features)
-        sparse = stage(_with_features(examples, evidence.index).drop("text"))
-        (size,) = sparse.agg(F.sum(F.size("features") + 1)).first()
-        shards = math.ceil((size or 1) / shard_features)
-        kept = (
-            sparse.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-            .groupBy("shard")
-            .applyInArrow(lambda rows: optimiser.run(rows, evidence), "feature long, weight double")
-            .groupBy("feature")
-            .agg((F.sum("weight") / shards).alias("weight"))
-            .toArrow()
-        )
+        with Scratch() as scratch:
+            size = F.sum(F.octet_length("text") + 1)
+            examples, totals = stage_with_totals(examples, scratch.stage, size=size)
+            shards = math.ceil((totals["size"] or 1) / shard_bytes)
+            kept = (
+                examples.withColumn("shard", F.pmod("draw", F.lit(shards)))
+                .repartition(shards, "shard")
+                .groupBy("shard")
+                .applyInArrow(lambda rows: _train(rows, optimiser), "feature long, weight double")
+                .groupBy("feature")
+                .agg((F.sum("weight") / shards).alias("weight"))
+                .toArrow()
+            )
         weights = pd.Series(kept["weight"].to_numpy(), kept["feature"].to_numpy())
         return cls(weights.drop(_BIAS, errors="ignore"), float(weights.get(_BIAS, 0.0)))
 
     def apply(self, docs: DataFrame, *, cutoff: float = 0.5) -> DataFrame:
         """Add ``score``, the probability of toxicity, and ``predicted``: 1 from ``cutoff`` up.
 
-        Texts without words get the score of the bias, and equal texts get equal scores.
+        A feature counts once per text. Null texts and those without words get the score of the
+        bias, and equal texts get equal scores. A very long text is scored whole, a passage at a
+        time. Columns named like the results are replaced, and an empty table stays empty.
         """
-        model = per_worker(docs.sparkSession, lambda: self)
-        score = over_texts(
-            lambda texts: pa.array(model().scores(texts.to_pylist())), "double", _SLICE_BYTES
-        )
-        predicted = (F.col("score") >= cutoff).cast("int")
-        return docs.withColumn("score", score).withColumn("predicted", predicted)
+        shared, bias = docs.sparkSession.sparkContext.broadcast(self.weights), self.bias
 
-    def scores(self, texts: list[str]) -> np.ndarray:
-        """The probability of toxicity of each text. A feature counts once per text."""
-        owners, features = _distinct_features(texts, self.weights.index)
-        weights = self.weights.to_numpy()[self.weights.index.get_indexer(features)]
-        return _sigmoid(self.bias + np.bincount(owners, weights, len(texts)))
+        def scores(texts: pa.Array) -> pa.Array:
+            weights = shared.value
+            owners, features = text_features(texts.to_pylist(), among=weights.index)
+            found = weights.to_numpy()[weights.index.get_indexer(features)]
+            return pa.array(_sigmoid(bias + np.bincount(owners, found, len(texts))))
 
+        scored = docs.withColumn("score", over_texts(scores, "double", _SLICE_BYTES))
+        return scored.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
 
-def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text and hash of every word, stem, bigram, and pair that skips one word.
 
-    Stems are unigrams cut short, which lets the inflections of an insult share their evidence.
-    """
-    word = words.hashes
-    families = [combine(1, word)]
-    families += [combine(10 + length, words.stems(length)) for length in _STEM_LENGTHS]
-    families += [combine(1 + gap, word, words.neighbours(word, gap)) for gap in (1, 2)]
-    hashes = np.concatenate(families) >> np.uint64(64 - _FEATURE_BITS)
-    return np.tile(words.owner, len(families)), hashes.view(np.int64)
-
-
-def _distinct_features(texts: list[str], among: pd.Index | None) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``_features``, but in order of text, once per text, and only those ``among``."""
-    owners, features = _features(Words(texts))
-    pairs = owners << _FEATURE_BITS | features
-    pairs = np.sort(pairs if among is None else pairs[among.get_indexer(features) >= 0])
-    pairs = pairs[run_bounds(pairs)[:-1]]
+def text_features(texts: list[str], among: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The text and hash of each text's distinct features, or of those ``among`` some, by text."""
+    found = [np.zeros(0, np.int64)]
+    for owners, features in _features_by_passage(texts):
+        pairs = owners << _FEATURE_BITS | features
+        found.append(distinct(pairs if among is None else pairs[among.get_indexer(features) >= 0]))
+    pairs = distinct(np.concatenate(found))
     return pairs >> _FEATURE_BITS, pairs & _BIAS - 1
 
 
-def _with_features(examples: DataFrame, among: pd.Index | None) -> DataFrame:
-    known = per_worker(examples.sparkSession, lambda: among)
-
-    def listed(texts: pa.Array) -> pa.Array:
-        owners, features = _distinct_features(texts.to_pylist(), known())
-        bounds = owners.searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, features)
-
-    return examples.withColumn("features", over_texts(listed, "array<long>", _SLICE_BYTES))
-
-
-def _text_counts(examples: DataFrame, among: pd.Index | None, least: int, size: int) -> pd.Series:
-    """How many texts have each feature, for the ``size`` commonest with at least ``least``."""
-    counts = (
-        _with_features(examples, among)
-        .select(F.explode("features").alias("feature"))
-        .groupBy("feature")
-        .count()
-        .where(F.col("count") >= least)
-        .orderBy(F.desc("count"), "feature")
-        .limit(size)
-        .toArrow()
-    )
-    return pd.Series(counts["count"].to_numpy(), counts["feature"].to_numpy())
-
-
-def _evidence(examples: DataFrame, min_documents: int, max_features: int) -> pd.Series:
-    """Each feature's value: how far toward 1 the toxic share of its texts lies, beyond chance.
+def _features_by_passage(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text and hash of every word, stem, bigram, and pair that skips one word.
 
-    A text is toxic for a few of its words. Scaling by this keeps the thousands of innocent
-    features of a long text from either drowning those or adding up to a false alarm. Features
-    without any value are left out.
+    Stems are unigrams cut short, which lets the inflections of an insult share their evidence.
     """
-    is_toxic = F.col("label") == 1
-    toxic = _text_counts(examples.where(is_toxic), None, min_documents, max_features)
-    texts = _text_counts(examples, toxic.index, min_documents, max_features)
-    (rate,) = examples.agg((F.count_if(is_toxic) + 1) / (F.count("*") + 2)).first()
-    by_chance = texts * rate + _CHANCE_DEVIATIONS * np.sqrt(texts * rate * (1 - rate))
-    values = (toxic - by_chance) / (texts * (1 - rate))
-    return values[values > 0]
+    cut = [list(overlapping_passages(text, _SLICE_BYTES, max(_GAPS))) for text in texts]
+    passages = [passage for own in cut for passage in own]
+    text_of = np.arange(len(texts)).repeat(list(map(len, cut)))
+    for some in runs_of([len(passage) + 1 for passage in passages], _SLICE_BYTES):
+        words = Words(passages[some])
+        owners, word = text_of[some][words.owner], words.hashes
+        families = [(owners, combine(1, word))]
+        families += [(owners, combine(10 + size, words.stems(size))) for size in _STEM_LENGTHS]
+        for gap in _GAPS:
+            first = (words.owner[:-gap] == words.owner[gap:]).nonzero()[0]
+            families.append((owners[first], combine(1 + gap, word[first], word[first + gap])))
+        owners, hashes = map(np.concatenate, zip(*families))
+        yield owners, (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
+
+
+def _train(shard: pa.Table, optimiser: Ftrl) -> pa.Table:
+    shard = shard.sort_by("draw")
+    examples = [np.append(text_features([text.as_py()])[1], _BIAS) for text in shard["text"]]
+    weights = optimiser.run(examples, shard["label"].to_numpy())
+    return pa.table({"feature": weights.index.to_numpy(), "weight": weights.to_numpy()})
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

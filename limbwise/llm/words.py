@@ -1,6 +1,7 @@
 """Words of a batch of texts as flat arrays, from which the learned models take their features."""
 
 import unicodedata
+from collections.abc import Iterator
 from enum import IntEnum
 
 import numpy as np
@@ -77,3 +78,16 @@ class Words:
         here, there = (earlier, later) if distance > 0 else (later, earlier)
         shifted[here] = values[there] * (self.owner[here] == self.owner[there])
         return shifted
+
+
+def overlapping_passages(text: str, size: int, shared_words: int) -> Iterator[str]:
+    """A whole text in parts of about ``size`` characters, each repeating some words of the last."""
+    start, reach = 0, size
+    while len(text) - start > reach:
+        starts = Words([text[start : start + reach]]).start
+        if len(starts) <= shared_words + 1:
+            reach *= 2
+            continue
+        yield text[start : start + starts[-1]]
+        start, reach = start + starts[-1 - shared_words], size
+    yield text[start:]
