@@ -73,7 +73,7 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
     return built
 
 
-def bounded_sample(rows: DataFrame, size: int, where: Column | None = None) -> DataFrame:
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct rows, chosen by their hash and so alike on every run.
 
     A filter first thins the table to a few times that size, so the final choice costs the same
@@ -81,8 +81,6 @@ def bounded_sample(rows: DataFrame, size: int, where: Column | None = None) -> D
     """
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(2**52)) / 2**52
     thinned = rows.where(draw < 4 * size / max(rows.count(), 1))
-    if where is not None:
-        thinned = thinned.where(where)
     return thinned.distinct().orderBy(draw, *rows.columns).limit(size)
 
 

@@ -2,26 +2,32 @@
 
 The patterns find what has a fixed form. The field labels every word and adds what only context
 reveals: names, and telephone numbers without a country code. Its skip edges tie each capitalised
-word or number to all its equal or similar mentions, however many and far away, so a name that one
-sentence introduces is also found wherever it recurs without a cue.
+word or number to all its equal or inflected mentions, however many and far away, so a name that
+one sentence introduces is also found wherever it recurs without a cue.
+
+A text is one field however long it is, at about 100 bytes of memory per character. Columns named
+like a result are replaced and all others kept. An empty table stays empty.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limbwise.llm.arrays import combine
 from limbwise.llm.frames import bounded_sample, over_texts, per_worker, whole_text
-from limbwise.llm.pii_examples import Example, planted_examples
+from limbwise.llm.pii_examples import GIVEN_NAMES, ROLES, Example, planted_examples
 from limbwise.llm.pii_patterns import Span, pattern_spans
 from limbwise.llm.skip_chain import Edges, Hubs, SkipChainField, TokenGraph
 from limbwise.llm.words import Char, Words
 from limbwise.settings import require_positive
+from limbwise.storage.workspace import cached
 
 KINDS = ("email", "ip", "card", "phone", "name")
 
@@ -30,9 +36,10 @@ _SPANS = "array<struct<kind string, start int, end int, by_pattern boolean>>"
 _SPAN_FIELDS = {"kind": "string", "start": "int32", "end": "int32", "by_pattern": "bool"}
 _SLICE_BYTES = 2**16
 _EXAMPLES_PER_STEP = 12
-_SIMILAR_PREFIX = 5
+_PASSAGE = r"(?s).{1,1000}\S{0,100}"
 _ENDING = Words(["s"]).hashes[0]
 _WIDEST_GAP = 3
+_GIVEN_NAMES, _ROLES = (Words(list(words)).hashes for words in (GIVEN_NAMES, ROLES))
 
 
 @dataclass(frozen=True)
@@ -46,18 +53,18 @@ class PiiTagger:
     confidence: float = 0.8
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, *, examples: int = 1500, max_example_bytes: int = 2000
-    ) -> "PiiTagger":
+    def fit(cls, docs: DataFrame, *, examples: int = 1500) -> "PiiTagger":
         """Train without annotations, as ``pii_examples`` describes.
 
-        The backgrounds are a sample of at most ``examples`` whole texts of ``docs`` that have up
-        to ``max_example_bytes``. If there are none, the planted sentences alone train the field.
+        At most ``examples`` texts of any length are drawn and cut into passages from end to end,
+        and as many of those are drawn as backgrounds. Without any, planted sentences alone serve.
         """
-        require_positive(examples=examples, max_example_bytes=max_example_bytes)
-        short = F.octet_length("text") <= max_example_bytes
-        sample = bounded_sample(docs.select(whole_text().alias("text")), examples, short)
-        return cls.from_examples(planted_examples([row.text for row in sample.collect()], examples))
+        require_positive(examples=examples)
+        texts = bounded_sample(docs.select(whole_text().alias("text")), examples)
+        passages = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("text")
+        with cached(texts.select(passages)) as rows:
+            backgrounds = [row.text for row in bounded_sample(rows, examples).collect()]
+        return cls.from_examples(planted_examples(backgrounds, examples))
 
     @classmethod
     def from_examples(cls, examples: Sequence[Example]) -> "PiiTagger":
@@ -71,6 +78,18 @@ class PiiTagger:
             batches.append((_token_graph(words, matched), _word_labels(words, spans)))
         return cls(SkipChainField.fit(batches, len(_LABELS)))
 
+    @classmethod
+    def load(cls, file: str | Path) -> "PiiTagger":
+        """Read a tagger that ``save`` wrote."""
+        with np.load(file) as saved:
+            tables = pd.Index(saved["vocabulary"]), saved["weights"], saved["couplings"]
+            return cls(SkipChainField(*tables, int(saved["patience"])), float(saved["confidence"]))
+
+    def save(self, file: str | Path) -> None:
+        """Write the tagger to a new local file, so that later runs need not train again."""
+        with open(file, "xb") as stream:
+            np.savez(stream, **vars(self.field), confidence=self.confidence)
+
     def find(self, docs: DataFrame) -> DataFrame:
         """Add ``pii``: spans of ``kind``, ``start``, ``end`` and ``by_pattern``, in code points.
 
@@ -142,15 +161,18 @@ def _token_graph(words: Words, matched: np.ndarray) -> TokenGraph:
     gap = words.hash_spans(np.where(previous_end > 0, previous_end, words.start), words.start)
     opening = combine(0, gap, shape)
     before, before_that = near(word, -1), near(word, -2)
+    listed = np.zeros_like(word)
+    capital = (initial == int(Char.UPPER)).nonzero()[0]
+    listed[capital] = np.isin(word[capital], _GIVEN_NAMES) + 2 * np.isin(word[capital], _ROLES)
     templates = [
-        [word],
-        [match, shape],
+        [np.where(listed > 0, listed, word)],
+        [match, shape, listed, near(listed, -1)],
         [before, opening],
         [before_that, before, shape],
         [near(word, -3), before_that, before, shape],
         [before_that, near(opening, -1), opening],
         [near(shape, -1), opening],
-        [shape, near(opening, 1)],
+        [shape, near(opening, 1), listed],
     ]
     features = np.stack([combine(seed, *parts) for seed, parts in enumerate(templates)])
     chain = Edges(slice(None, -1), slice(1, None), np.diff(words.owner).nonzero()[0])
@@ -159,10 +181,8 @@ def _token_graph(words: Words, matched: np.ndarray) -> TokenGraph:
 
 
 def _skip_edges(words: Words, mentions: np.ndarray) -> list[Hubs]:
-    """Hubs that join all of a text's equal mentions, and hubs for those that only begin alike."""
-    starts = words.start[mentions]
-    ends = np.minimum(starts + _SIMILAR_PREFIX, words.end[mentions])
-    # Without its last "s", the prefix of "Annas" is also that of the shorter "Anna".
+    """Hubs that join all of a text's equal mentions, and hubs for a plural or genitive."""
+    starts, ends = words.start[mentions], words.end[mentions]
     stems = words.hash_spans(starts, ends - (words.hash_spans(ends - 1, ends) == _ENDING))
     order = np.lexsort((words.hashes[mentions], stems, words.owner[mentions]))
     tokens, stems = mentions[order], stems[order]

@@ -22,6 +22,17 @@ _NAME_CUES = (
     "Monsieur {}", "Madame {}", "Mme {}", "je m'appelle {}",
     "señor {}", "señora {}", "me llamo {}", "mi nombre es {}",
 )
+# Common given names in these languages, which introduce a surname by themselves.
+GIVEN_NAMES = (
+    "Barbara", "Carlos", "Carmen", "Daniel", "David", "Elizabeth", "François", "James", "Jean",
+    "Jennifer", "John", "José", "Juan", "Klaus", "Laura", "Luis", "Maria", "Marie", "Mary",
+    "Michael", "Paul", "Peter", "Pierre", "Robert", "Sabine", "Sarah", "Thomas", "William",
+)
+# Common nouns that stand where a name might.
+ROLES = (
+    "Client", "Colleague", "Customer", "Editor", "Friend", "Guest", "Madam", "Member", "Reader",
+    "Sales", "Sir", "Staff", "Support", "Team", "User",
+)
 # Phrases that introduce a proper noun that is not a person.
 _PLACE_CUES = (
     "in {}", "the {} project", "under the {}", "city of {}", "made with {}", "welcome to {}",
@@ -68,15 +79,21 @@ def _mentions(chance: random.Random) -> Iterator[tuple[str, str, str | None]]:
     def ending() -> str:
         return chance.choice(("", "", "", ".", ","))
 
-    for cues, kind in ((_NAME_CUES, "name"), (_PLACE_CUES, None)):
+    for cues, kind in ((_NAME_CUES, "name"), (_PLACE_CUES, None)) * 2:
         words = [_word(chance).title() for _ in range(chance.choice((1, 2, 2)))]
         yield chance.choice(cues) + ending(), " ".join(words), kind
         long_run = chance.random() < 0.03
         for _ in range(chance.randint(7, 60) if long_run else chance.choice((0, 1, 1, 2, 3))):
             repeat = chance.choice(words) + chance.choice(("", "", "", "s"))
             yield chance.choice(("{}", f"{_word(chance)}. {{}}")) + ending(), repeat, kind
+    if chance.random() < 0.1:
+        yield chance.choice(_NAME_CUES) + ending(), chance.choice(ROLES), None
+    if chance.random() < 0.2:
+        opening = chance.choice(("", "", f"{_word(chance).title()} "))
+        person = f"{chance.choice(GIVEN_NAMES)} {_word(chance).title()}"
+        yield opening + "{}" + ending(), person, "name"
     for cues, kind in ((_PHONE_CUES, "phone"), (_NUMBER_CUES, None)):
-        if chance.random() < 0.4:
+        if chance.random() < 0.7:
             number = _number(chance.choice(_PHONE_FORMS), chance)
             for phrase in [chance.choice(cues), "{}"][: chance.randint(1, 2)]:
                 yield phrase + ending(), number, kind

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from limbwise.llm import pii
 from limbwise.llm.pii import PiiTagger
 from limbwise.llm.pii_patterns import pattern_spans
 from limbwise.llm.queries import personal_data
@@ -139,6 +140,31 @@ def test_a_hub_relays_the_best_odds_of_the_other_parties():
     assert hubs.relayed(evidence).tolist() == [[1] * 6, [2, 2, 8, 8, 4, 4], [0] * 6]
 
 
+def test_words_that_only_begin_like_a_name_stay_untagged(tagger):
+    text = "Mr. Marker wrote. The Market fell. Marketing rose and Markets closed."
+    assert found(tagger, text) == [("name", "Marker")]
+    assert found(tagger, "Dear Customer, our Custom is to pay the Customs at once.") == []
+
+
+def test_a_common_given_name_introduces_a_person(tagger):
+    people = found(tagger, "Yesterday Maria Gonzalez met John Smith at noon.")
+    assert people == [("name", "Maria Gonzalez"), ("name", "John Smith")]
+
+
+def test_a_corpus_of_long_texts_trains_on_all_parts_of_them(spark, monkeypatch):
+    texts, backgrounds = [prose(seed, 2000) for seed in range(3)], []
+    monkeypatch.setattr(pii, "planted_examples", lambda given, _: backgrounds.extend(given))
+    monkeypatch.setattr(PiiTagger, "from_examples", lambda _: None)
+    PiiTagger.fit(documents(spark, enumerate(texts)))
+    assert sorted(" ".join(backgrounds).split()) == sorted(" ".join(texts).split())
+
+
+def test_a_saved_tagger_finds_the_same_spans(tagger, tmp_path):
+    tagger.save(tmp_path / "tagger.npz")
+    text = "Dear Quillfeather, call me at 202-555-0143 lo tu."
+    assert found(PiiTagger.load(tmp_path / "tagger.npz"), text) == found(tagger, text) != []
+
+
 def test_context_decides_whether_a_number_is_a_telephone(tagger):
     assert found(tagger, "Ka mi call me at 202-555-0143 lo tu.") == [("phone", "202-555-0143")]
     assert found(tagger, "Ka mi part no. 202-555-0143 lo tu.") == []
