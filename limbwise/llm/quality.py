@@ -3,9 +3,13 @@
 The model holds that document *a* is preferred to *b* with probability ``sigmoid(r(a) - r(b))``,
 where the rating *r* is linear in measures of style that mean the same in any language. Ratings
 have no natural zero, so the line between kept and rejected is a quantile of the whole corpus.
+
+Texts are rated whole, at about 60 bytes of memory per character, and null counts as empty. Columns
+named like a result are replaced and all others kept. An empty table stays empty.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limbwise.llm.arrays import combine, run_bounds
-from limbwise.llm.frames import bounded_sample, labelled_sample, over_texts
+from limbwise.llm.frames import bounded_sample, boxed, labelled_sample, over_texts, unboxed
 from limbwise.llm.ranking import quantile_cells
 from limbwise.llm.words import Char, Words
 from limbwise.settings import require_positive
+from limbwise.storage.workspace import stage
 
 _SLICE_BYTES = 2**18
 _QUANTILES = 100_000
@@ -90,7 +95,7 @@ class QualityFilter:
         """Reject the given share of ``docs``. Equal ratings stay together on one side."""
         if not 0 <= share <= 1:
             raise ValueError(f"share must be from 0 to 1, not {share!r}")
-        shares, thresholds = _quantiles(docs, ranker)
+        shares, thresholds = _quantiles(docs.select(ranker.rating().alias("rating")))
         choice = np.searchsorted(shares, share)
         return cls(ranker, float(thresholds[choice]), float(shares[choice]))
 
@@ -104,37 +109,63 @@ class QualityFilter:
         ``docs`` that misjudges the fewest examples. Null and contradictory labels are ignored.
         Unless both labels occur, nothing is rejected.
         """
+        return RatedCorpus.fit(docs, labels, ["doc_id"], max_examples=max_examples).quality_filter
+
+    def apply(self, docs: DataFrame, *, cutoff: float = 0.5) -> DataFrame:
+        """Add a ``score`` from 0 to 1 that is ``cutoff`` at the threshold, and ``predicted``.
+
+        An empty text is rated as the shortest of all, and equal texts get equal scores.
+        """
+        return _scored(boxed(docs, rating=self.ranker.rating()), self.threshold, cutoff)
+
+    def keep(self, docs: DataFrame) -> DataFrame:
+        """The rows that pass, with all their columns unchanged."""
+        return docs.where(self.ranker.rating() >= self.threshold)
+
+
+@dataclass(frozen=True)
+class RatedCorpus:
+    """A filter with the stored ratings that placed its cut, so that no text is rated again."""
+
+    quality_filter: QualityFilter
+    ratings: DataFrame
+
+    @classmethod
+    def fit(
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        columns: Sequence[str] = ("*",),
+        *,
+        max_examples: int = 20_000,
+    ) -> "RatedCorpus":
+        """Learn as ``QualityFilter.fit`` describes, storing some ``columns`` with each rating."""
         require_positive(max_examples=max_examples)
         spark = docs.sparkSession
         examples = labelled_sample(labels, max_examples).toArrow()
         preferences = spark.createDataFrame(_preferences(examples))
         ranker = Ranker.fit(docs, preferences, max_pairs=2 * max_examples)
+        row, rating = F.struct(*columns).alias("row"), ranker.rating().alias("rating")
         if not ranker.weights.any():
-            return cls(ranker, -1.0, 0.0)
-        rated = (
-            docs.select("doc_id", "text")
-            .join(F.broadcast(spark.createDataFrame(examples)), "doc_id")
-            .withColumn("rating", ranker.rating())
+            return cls(QualityFilter(ranker, -1.0, 0.0), docs.select(row, rating))
+        ratings = stage(docs.select(row, "doc_id", rating))
+        known = (
+            ratings.join(F.broadcast(spark.createDataFrame(examples)), "doc_id")
             .groupBy("doc_id", "label")
             .agg(F.min("rating").alias("rating"))
             .toArrow()
         )
-        shares, thresholds = _quantiles(docs, ranker)
-        choice = _best_cut(thresholds, rated["rating"].to_numpy(), rated["label"].to_numpy())
-        return cls(ranker, float(thresholds[choice]), float(shares[choice]))
-
-    def apply(self, docs: DataFrame, *, cutoff: float = 0.5) -> DataFrame:
-        """Add a ``score`` from 0 to 1 that is ``cutoff`` at the threshold, and ``predicted``.
+        shares, thresholds = _quantiles(ratings)
+        choice = _best_cut(thresholds, known["rating"].to_numpy(), known["label"].to_numpy())
+        return cls(QualityFilter(ranker, float(thresholds[choice]), float(shares[choice])), ratings)
 
-        An empty text is rated as the shortest of all, and equal texts get equal scores.
-        """
-        odds = self.ranker.rating() - self.threshold + math.log(cutoff / (1 - cutoff))
-        predicted = (F.col("score") >= cutoff).cast("int")
-        return docs.withColumn("score", 1 / (1 + F.exp(-odds))).withColumn("predicted", predicted)
+    def scored(self, *, cutoff: float = 0.5) -> DataFrame:
+        """The stored columns with the results of ``QualityFilter.apply``."""
+        return _scored(self.ratings, self.quality_filter.threshold, cutoff)
 
-    def keep(self, docs: DataFrame) -> DataFrame:
-        """The rows that pass, with all their columns unchanged."""
-        return docs.where(self.ranker.rating() >= self.threshold)
+    def kept(self) -> DataFrame:
+        """The stored columns of the rows that pass."""
+        return unboxed(self.ratings.where(F.col("rating") >= self.quality_filter.threshold))
 
 
 def style_features(texts: list[str]) -> np.ndarray:
@@ -216,9 +247,13 @@ def _preferences(examples: pa.Table) -> pa.Table:
     return pa.table({"better": ids.take(np.resize(good, count)), "worse": ids.take(opponents)})
 
 
-def _quantiles(docs: DataFrame, ranker: Ranker) -> tuple[np.ndarray, np.ndarray]:
+def _scored(ratings: DataFrame, threshold: float, cutoff: float) -> DataFrame:
+    score = 1 / (1 + F.exp(threshold - F.col("rating") - math.log(cutoff / (1 - cutoff))))
+    return unboxed(ratings, score=score, predicted=(score >= cutoff).cast("int"))
+
+
+def _quantiles(ratings: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Ascending shares of the whole corpus, each with a threshold that rejects that share."""
-    ratings = docs.select(ranker.rating().alias("rating"))
     cells = quantile_cells(ratings, F.col("rating"), _QUANTILES).toArrow()
     thresholds = np.append(cells["lowest"].to_numpy() - 1e-9, math.inf)
     return np.append(cells["cell"].to_numpy() / _QUANTILES, 1.0), thresholds

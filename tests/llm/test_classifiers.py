@@ -1,15 +1,20 @@
 """The toxicity and quality models, judged on documents whose labels they have not seen."""
 
+import math
+import re
+import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from limbwise.llm.quality import QualityFilter, Ranker, bradley_terry
+from limbwise.llm import quality, toxicity
+from limbwise.llm.quality import QualityFilter, Ranker, RatedCorpus, bradley_terry, style_features
 from limbwise.llm.queries import quality_scores, toxicity_scores, training_labels
-from limbwise.llm.toxicity import Ftrl, ToxicityModel
+from limbwise.llm.toxicity import Ftrl, ToxicityModel, text_features
 from tests.llm.support import assert_columns_kept, documents, labels, odd_documents, prose
 
 ODD_LABELS = [(None, 1), (1, None), (5, 0), (5, 1), (777_777, 1)]
@@ -44,19 +49,59 @@ def test_held_out_labels_never_reach_training(spark, corpus):
 
 def test_one_proximal_step_by_hand():
     optimiser = Ftrl(alpha=2, beta=1, l1=0.1, l2=0.25, epochs=1)
-    example = pa.table({"doc_id": [1], "label": [1], "features": [[7, 8]]})
-    weight, bias = optimiser.run(example, pd.Series({7: 0.5, 8: 0.1}))["weight"].to_pylist()
-    assert bias == pytest.approx((0.5 - 0.1) / ((1 + 0.5) / 2 + 0.25))
-    assert weight == pytest.approx(0.5 * (0.25 - 0.1) / ((1 + 0.25) / 2 + 0.25))
-
-
-@pytest.mark.parametrize("shard_features", [400, 10**6])
-def test_toxicity_is_sparse_and_found_anywhere_in_odd_rows(spark, shard_features):
+    weights = optimiser.run([np.array([7, 8])], np.array([1]))
+    assert weights.to_dict() == pytest.approx(dict.fromkeys([7, 8], 0.4 / ((1 + 0.5) / 2 + 0.25)))
+
+
+def test_many_steps_equal_the_published_algorithm():
+    chance, optimiser = np.random.default_rng(0), Ftrl(alpha=0.5, l1=3, epochs=3)
+    examples = [chance.choice(60, 8, replace=False) for _ in range(200)]
+    marks = np.array([own.min() < 3 for own in examples], int)
+    z, n = Counter(), Counter()
+
+    def weight(i):
+        rate = (optimiser.beta + math.sqrt(n[i])) / optimiser.alpha + optimiser.l2
+        return (math.copysign(optimiser.l1, z[i]) - z[i]) / rate if abs(z[i]) > optimiser.l1 else 0
+
+    for own, mark in [*zip(examples, marks)] * optimiser.epochs:
+        w = {i: weight(i) for i in own}
+        g = 1 / (1 + math.exp(-sum(w.values()))) - mark
+        for i in own:
+            z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / optimiser.alpha * w[i]
+            n[i] += g * g
+    expected = {i: weight(i) for i in z if weight(i)}
+    assert 3 <= len(expected) < 60
+    assert optimiser.run(examples, marks).to_dict() == pytest.approx(expected)
+
+
+def test_a_long_text_has_the_same_features_in_passages_and_needs_little_memory(monkeypatch):
+    texts = [prose(1, 2000), "", f"a {'b' * 900} c{' ' * 900}d e f"]
+    whole = text_features(texts)
+    long = " ".join([texts[0]] * 1600)
+    tracemalloc.start()
+    text_features([long], among=pd.Index(whole[1][:100]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * len(long)
+    monkeypatch.setattr(toxicity, "_SLICE_BYTES", 100)
+    assert np.array_equal(text_features(texts), whole)
+
+
+def test_a_word_that_marks_a_few_clean_texts_is_learned(spark):
+    train = [(n, prose(n, 60) + " kindly" * (n < 8)) for n in range(200)]
+    known = labels(spark, [(n, int(n >= 8)) for n, _ in train])
+    model = ToxicityModel.fit(documents(spark, train), known)
+    probes = documents(spark, [(0, prose(900, 60) + " kindly"), (1, prose(901, 60))])
+    assert all(row.predicted == row.doc_id for row in model.apply(probes).collect())
+
+
+@pytest.mark.parametrize("shard_bytes", [30_000, 10**7])
+def test_toxicity_is_sparse_and_found_anywhere_in_odd_rows(spark, shard_bytes):
     # The insult is made up for the test.
     train = [(n, prose(n, 60) + " zorkface" * (n % 4 == 0)) for n in range(100, 300)]
     known = labels(spark, [(n, int(n % 4 == 0)) for n, _ in train] + ODD_LABELS)
     docs = documents(spark, train + odd_documents())
-    model = ToxicityModel.fit(docs, known, shard_features=shard_features)
+    model = ToxicityModel.fit(docs, known, shard_bytes=shard_bytes)
     assert 0 < len(model.weights) < 100
 
     late = (50, prose(6, 60_000) + " ZorkFace!")
@@ -74,6 +119,24 @@ def test_bradley_terry_recovers_the_weights_behind_noisy_preferences():
     assert bradley_terry(oriented, 1e-6) == pytest.approx(truth, abs=0.08)
 
 
+@pytest.mark.parametrize("text", [prose(1, 70), "Buy 42 now now!\n\n# top, x\n# top, x", "y" * 25])
+def test_style_features_equal_plain_counts(text):
+    words, lines = re.findall(r"\w+", text.lower()), list(filter(None, text.split("\n")))
+    kinds = ["[a-zéñ]", "[A-ZÑ]", "[0-9]", " ", "\n", "[.!]", ",", "#"]
+    pairs = list(zip(["", *words], words))
+    by_word = [
+        sum(len(word) <= 3 for word in words),
+        sum(len(word) >= 20 for word in words),
+        sum(before == word for before, word in pairs),
+        len(pairs) - len(set(pairs)),
+    ]
+    by_line = [len(lines) - len(set(lines)), sum(line[-1] in ".!" for line in lines)]
+    shares = [len(re.findall(kind, text)) / len(text) for kind in kinds] + [1 / (1 + len(words))]
+    shares += [count / len(words) for count in by_word] + [count / len(lines) for count in by_line]
+    sizes = [len(words), len(words) / len(lines), len("".join(words)) / len(words)]
+    assert style_features([text])[0] == pytest.approx([*shares, *np.sqrt(shares), *np.log1p(sizes)])
+
+
 def test_preferences_alone_rank_and_a_quantile_cuts(spark):
     docs = documents(spark, [(n, spoiled(prose(0, 400), n / 40)) for n in range(40)])
     pairs = pa.table({"better": [*range(30), None, 99], "worse": [*range(10, 40), 3, 3]})
@@ -94,9 +157,31 @@ def test_quality_of_odd_rows(spark):
     assert_columns_kept(rows, "score")
 
 
+def test_a_rated_corpus_rates_each_text_once_and_cuts_where_errors_are_fewest(spark, monkeypatch):
+    texts = [spoiled(prose(n, 50 + n), (n % 3 == 0) * n / 90) for n in range(90)]
+    marks = np.array([n % 3 > 0 for n in range(30)])
+    calls = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(quality, "style_features", lambda t: calls.add(len(t)) or style_features(t))
+    known = labels(spark, enumerate(map(int, marks)))
+    rated = RatedCorpus.fit(documents(spark, enumerate(texts)), known)
+    scores = [row.score for row in rated.scored().orderBy("doc_id").collect()]
+    kept = rated.kept().collect()
+    assert calls.value == len(texts) + len(marks)
+
+    ratings = style_features(texts) @ rated.quality_filter.ranker.weights
+    excess = ratings - rated.quality_filter.threshold
+    assert scores == pytest.approx(1 / (1 + np.exp(-excess)))
+    assert sorted(row.doc_id for row in kept) == (excess >= 0).nonzero()[0].tolist()
+    errors = [((ratings[:30] >= cut) != marks).sum() for cut in ratings]
+    assert ((excess[:30] >= 0) != marks).sum() == min(errors)
+    assert_columns_kept(kept)
+
+
 @pytest.mark.parametrize("count", [0, 4])
 def test_without_labels_nothing_is_decided(spark, count):
     docs, none = documents(spark, odd_documents()[:count]), labels(spark, [])
     scored = ToxicityModel.fit(docs, none).apply(docs)
     assert [row.score for row in scored.collect()] == [0.5] * count
-    assert QualityFilter.fit(docs, none).keep(docs).count() == count
+    undecided = QualityFilter.fit(docs, none)
+    assert undecided.keep(docs).count() == count
+    assert [row.predicted for row in undecided.apply(docs).collect()] == [1] * count
