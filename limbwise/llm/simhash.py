@@ -20,7 +20,7 @@ from limbwise.llm.components import connected_components, spanning_stars
 from limbwise.llm.frames import boxed, over_texts, unboxed, whole_text
 from limbwise.operators.skew import lookup
 from limbwise.settings import require_positive
-from limbwise.storage.workspace import stage
+from limbwise.storage.workspace import stage, stage_with_totals
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16 - 1
@@ -35,7 +35,8 @@ def group_near_copies(
 
     Fingerprints link at ``radius`` or fewer differing bits, and ``component_id`` is the smallest
     id that a chain of links reaches; it is null only if all those ids are. Null, empty and blank
-    texts have fingerprint zero and link like any other. Repeated rows share a component.
+    texts have fingerprint zero and link like any other. Repeated rows share a component. Texts of
+    any length are hashed whole, other columns are ignored, and an empty table stays empty.
     """
     prints = stage(docs.select("doc_id", _fingerprints(shingle_words)))
     return _with_leader(prints, F.col("doc_id"), radius, tile_size).select(
@@ -48,18 +49,28 @@ def drop_near_copies(
 ) -> DataFrame:
     """Keep exactly one row, unchanged, of each component of ``group_near_copies``.
 
-    It is the row with the smallest id, where null is largest, and any one of several such.
+    It is the row with the smallest id, where null is largest, and any one of several such. Columns
+    of any name are kept. Only the keys of the rows that go are joined to the texts.
     """
     key = F.struct(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(whole_text()).alias("content")
     )
     prints = stage(docs.select(key.alias("key"), _fingerprints(shingle_words)))
-    leaders = _with_leader(prints, F.col("key"), radius, tile_size).where("key = leader")
-    # As text, the key has one type on both sides, so the join and the window share a shuffle.
-    names = leaders.select(F.col("key").cast("string")).distinct()
-    place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    distinct = boxed(docs, key=key.cast("string")).withColumn("place", place).where("place = 1")
-    return unboxed(distinct.join(names, "key", "left_semi"))
+    led = _with_leader(prints, F.col("key"), radius, tile_size)
+    # As text, the key has one type on both sides of the joins.
+    contested, totals = stage_with_totals(
+        led.groupBy(F.col("key").cast("string").alias("key"), F.expr("key = leader AS leads"))
+        .count()
+        .where("NOT leads OR count > 1"),
+        keys=F.count("*"),
+        repeated_leaders=F.count_if("leads"),
+    )
+    rows = boxed(docs, key=key.cast("string"))
+    kept = lookup(rows, contested, ["key"], "left_anti", max_rows=totals["keys"])
+    if leaders := totals["repeated_leaders"]:
+        repeats = lookup(rows, contested.where("leads"), ["key"], "left_semi", max_rows=leaders)
+        kept = kept.unionByName(repeats.dropDuplicates(["key"]))
+    return unboxed(kept)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
