@@ -3,6 +3,9 @@
 Misra-Gries summaries name the digests that may be frequent. An exact count verifies them and
 elects their winners, which are broadcast, so those groups are settled where their rows lie. Every
 other group holds at most ``1 / (counters + 1)`` of the rows and goes through an ordinary shuffle.
+
+Texts of any length are digested whole. Other columns may have any name: marking ignores them, and
+dropping keeps them. An empty table stays empty.
 """
 
 from collections.abc import Iterator

@@ -6,6 +6,9 @@ placed longest first, each into the open window that it fills most tightly.
 
 The texts are dealt at random into groups of thousands, which is enough for best fit to leave
 almost no padding. Each group is tokenised and packed where it lands, so ids are never shuffled.
+
+A text of any length is tokenised whole, within one task. Other columns are ignored, whatever their
+names, and an empty table gives no pieces.
 """
 
 from collections.abc import Iterable, Iterator

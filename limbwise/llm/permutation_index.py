@@ -11,8 +11,10 @@ equal vectors or a popular pivot never lands in one task. Every block of queries
 
 Vectors that are null, all zero, of another length than most, or hold a null or non-finite
 component take no part, nor do null ids. A repeated id counts once, with its smallest vector.
+Other columns are ignored, whatever their names, and an empty table gives an empty result.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +30,8 @@ from limbwise.llm.frames import bounded_sample, task_count
 from limbwise.settings import require_positive
 from limbwise.storage.workspace import stage
 
+_LOG = logging.getLogger(__name__)
+
 _ROWS_AT_ONCE = 1024
 _COMPONENTS_PER_SIDE = 2**23
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -54,8 +58,11 @@ class PermutationIndex:
         require_positive(pivots=pivots, depth=depth)
         usable = _usable(vectors)
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-        commonest = lengths.orderBy(F.desc("count"), "length").first()
-        length = commonest.length if commonest else 1
+        commonest = F.max_by("length", F.struct("count", -F.col("length")))
+        length, others = lengths.agg(commonest, F.sum("count") - F.max("count")).first()
+        if others:
+            _LOG.warning("%d vectors are left out for another length than %d", others, length)
+        length = length or 1
         fitting = usable.where(F.size("embedding") == length).select("embedding")
         chosen = _unit_rows(bounded_sample(fitting, pivots).toArrow()["embedding"], length)
         depth = max(1, min(depth, len(chosen)))

@@ -5,7 +5,9 @@ Encoding starts from single characters and merges adjacent pairs in the order of
 decodes, and checks the ids in every Arrow batch. A difference fails the job, so a model of another
 type cannot yield wrong data unnoticed.
 
-Null texts encode as empty ones, equal texts alike, and nothing is sampled.
+Null texts encode as empty ones, equal texts alike, and nothing is sampled. A text of any length is
+encoded whole. Columns named like a result are replaced and all others kept, and an empty table
+stays empty.
 """
 
 from collections.abc import Callable

@@ -29,7 +29,8 @@ def assign_shards(
 
     Nulls fall in a dimension's first cell. Ties are ordered by ``doc_id``, nulls first, and
     repeated rows take consecutive slots. With fewer rows than shards, some shards stay empty.
-    The text is not read unless a dimension uses it.
+    The text, whatever its length, is not read unless a dimension uses it. Columns named like the
+    results are replaced and all others kept, and an empty table stays empty.
     """
     require_positive(shards=shards, bits=bits, dimensions=len(dimensions))
     if bits * len(dimensions) > 63:

@@ -3,6 +3,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -30,9 +31,23 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
     assert (np.abs(np.diff(cells[index.argsort()], axis=0)).sum(axis=1) == 1).all()
 
 
+def plain_places(corpus: str, shards: int) -> dict[int, tuple[int, int, int]]:
+    """Each document's curve index, shard and slot."""
+    docs = pd.read_parquet(f"{corpus}/documents.parquet")
+    docs["size"] = docs.text.str.encode("utf-8").str.len()
+    middle_ranks = docs[["lang", "source", "size"]].rank() - 0.5
+    cells = (middle_ranks * 256 // middle_ranks.count()).fillna(0)
+    docs["curve"] = hilbert_index(cells.to_numpy().T, 8)
+    docs = docs.sort_values(["curve", "doc_id"], ignore_index=True)
+    docs["shard"] = docs.index * shards // len(docs)
+    return dict(zip(docs.doc_id, zip(docs.curve, docs.shard, docs.groupby("shard").cumcount())))
+
+
 def test_the_job_covers_the_corpus(spark, corpus, corpus_texts):
     rows = hilbert_shards(spark, corpus).collect()
     assert_even_runs(rows, 16)
+    places = {row.doc_id: (row.curve_index, row.shard, row.slot) for row in rows}
+    assert places == plain_places(corpus, 16)
     encoded = {doc_id: text.encode() for doc_id, text in corpus_texts.items()}
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == {
         doc_id: (len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded.items()
