@@ -8,10 +8,18 @@ from limbwise.operators.levels import flatten
 from limbwise.operators.revisions import FILE_PRECEDENCE
 from limbwise.operators.selection import has_all, highest_ranking
 from limbwise.schema import PROFILE_KEY
-from limbwise.sources.archive import decode_files, rejected_files, release_of_path, sound_profiles
+from limbwise.sources.archive import (
+    decode_files,
+    list_folder,
+    rejected_files,
+    release_of_path,
+    sound_profiles,
+)
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import Decoder
 from limbwise.storage.batches import BatchFolders
+from limbwise.storage.folder import Folder
+from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import cached
 from limbwise.stores.profile_table import VersionedSamples
 from limbwise.streaming.job import StreamJob
@@ -39,18 +47,33 @@ class LiveSamples(StreamJob):
 
     def quarantined(self) -> DataFrame:
         """The ``path`` and ``reason`` of every file that was turned away."""
-        return self._quarantine.read()
+        rejected = self._quarantine.read()
+        if not Folder(self.spark, self.output).contains("empty_files"):
+            return rejected
+        return rejected.union(self.spark.read.parquet(f"{self.output}/empty_files"))
+
+    def report_empty_files(self, folder: str) -> None:
+        """Write a watched folder's empty files, which streams pass over, to ``empty_files``.
+
+        An upload may still fill one, so each call replaces the last one's list.
+        """
+        empty = list_folder(self.spark, folder).where(F.col("size_bytes") == 0)
+        judged = self._judged(empty.withColumn("content", F.lit(b"")))
+        publish(rejected_files(judged), f"{self.output}/empty_files")
 
     def absorb(self, files: DataFrame, batch_id: int) -> None:
         """Apply one batch of files."""
         batch = str(batch_id)
-        status = F.when(has_all("version"), F.col("status")).otherwise("no_release")
-        decoded = decode_files(files.withColumns(release_of_path()), self._decoder)
-        with cached(decoded.withColumn("status", status)) as judged:
+        with cached(self._judged(files)) as judged:
             self._quarantine.append(rejected_files(judged), batch)
             winners = highest_ranking(sound_profiles(judged), PROFILE_KEY, FILE_PRECEDENCE)
             self._samples.versions.offer(flatten(winners, keep_empty=True), batch)
         self._samples.publish([batch])
 
+    def _judged(self, files: DataFrame) -> DataFrame:
+        status = F.when(has_all("version"), F.col("status")).otherwise("no_release")
+        decoded = decode_files(files.withColumns(release_of_path()), self._decoder)
+        return decoded.withColumn("status", status)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.absorb)

@@ -52,6 +52,7 @@ def stream_consolidate_files(
         samples = _replay(job, source, "profile_files", read_profile_files(spark, source), batches)
     else:
         samples = job.catch_up(watch_folder(spark, source))
+        job.report_empty_files(source)
     return samples.groupBy(*PROFILE_KEY, "path", "version", "revision").agg(*content_aggregates())
 
 

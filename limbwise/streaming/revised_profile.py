@@ -30,7 +30,8 @@ class LiveMeanProfile(StreamJob):
     """Keeps each profile's ``contributions``, their ``subtotals`` per bucket, and the ``summary``.
 
     A batch replaces whole contributions and adds up only the touched buckets afresh. Nothing is
-    ever subtracted, so a withdrawn delivery leaves not even rounding errors behind.
+    ever subtracted, so a withdrawn delivery leaves not even rounding errors behind. A subtotal is
+    filed under the first orbit that it covers.
     """
 
     def __init__(

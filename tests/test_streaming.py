@@ -20,7 +20,7 @@ from tests.support.compare import (
     assert_same_rows,
 )
 from tests.support.failures import stopped_after_commit, stopped_before_commit
-from tests.support.files import npz_bytes, profile_variables
+from tests.support.files import npz_bytes, profile_variables, write_files
 from tests.support.tables import SCHEMAS, archived, delivery, profile, shuffled_copy, write_table
 
 
@@ -193,3 +193,11 @@ def test_a_watched_folder_is_ingested_as_files_appear(spark, tmp_path):
     finally:
         query.stop()
     assert_same_rows(job.read().groupBy("orbit").count(), [(1, 3), (2, 3)])
+
+
+def test_the_empty_files_of_a_watched_folder_are_quarantined_too(spark, tmp_path):
+    files = {"t_v01r00/temp_1in.npz": npz_bytes(profile_variables()), "t_v01r00/temp_2in.npz": b""}
+    source, output = write_files(tmp_path / "archive", files), f"{tmp_path}/job"
+    assert replays.stream_consolidate_files(spark, source, output=output).count() == 1
+    (row,) = LiveSamples(spark, output).quarantined().collect()
+    assert row.path.endswith("temp_2in.npz") and row.reason == "unreadable"
