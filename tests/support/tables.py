@@ -1,5 +1,6 @@
 """Writing small input tables, and a made-up mission that is as awkward as the schemas allow."""
 
+import io
 import math
 import random
 from collections.abc import Iterable, Iterator
@@ -13,8 +14,10 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from limbwise import schema
+from limbwise.plans.exchange_sql import CSV_REJECTS
 from limbwise.schema import MEASURES
 from limbwise.sources.exchange_csv import HEADER
+from tests.support.compare import run_sql
 from tests.support.files import npz_bytes, profile_variables
 
 SCHEMAS = {
@@ -91,6 +94,16 @@ def samples_in_pandas(source: str, *, distinct: bool = False) -> pd.DataFrame:
     return samples.drop_duplicates(list(schema.SAMPLE_KEY)) if distinct else samples
 
 
+def exports_in_pandas(source: str) -> tuple[pd.DataFrame, int]:
+    """The data lines of the CSV exports as pandas reads them, and the number of refused lines."""
+    lines = pd.read_parquet(f"{source}/sample_lines.parquet")["line"]
+    refused = run_sql(CSV_REJECTS, source)["line"].to_pylist()
+    text = "\n".join([HEADER, *lines[~lines.isin([HEADER, *refused])]])
+    rows = pd.read_csv(io.StringIO(text), dtype=str).astype(dict.fromkeys(MEASURES, float))
+    rows = rows.replace([np.inf, -np.inf], np.nan).astype({"orbit": int})
+    return rows.rename(columns={"inout": "leg"}), len(refused)
+
+
 def with_bin(
     samples: pd.DataFrame, edges: np.ndarray, column: str = "alt_temp", name: str = "bin"
 ) -> pd.DataFrame:

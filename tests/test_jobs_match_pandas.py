@@ -1,13 +1,16 @@
 """Jobs against pandas and NumPy, which share no formula with the library or with its SQL."""
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from limbwise.catalogue import all_jobs
 from limbwise.schema import MEASURES
 from tests.support.compare import assert_same_rows
-from tests.support.tables import samples_in_pandas, with_bin
+from tests.support.tables import exports_in_pandas, samples_in_pandas, with_bin
 
 PROFILE, SAMPLE, CELL = ["orbit", "leg"], ["orbit", "leg", "level"], ["x_bin", "y_bin"]
 ONE_KM, TWO_KM, THREE_KM = np.arange(80, 300), np.arange(95, 230, 2), np.arange(100, 200, 3)
@@ -379,3 +382,51 @@ def test_bin_labels(check, samples, distinct):
         pressure_mid=lambda rows: middles(pressures, rows.pressure_bin),
     )
     check("data_bin_labels", labels)
+
+
+@pytest.fixture(scope="module")
+def delivered(mission):
+    """A row per position of every delivery, resends included."""
+    pieces = []
+    for sent in pq.read_table(f"{mission}/profile_feed.parquet").to_pylist():
+        levels = pd.DataFrame({name: pd.Series(sent[name], dtype=float) for name in MEASURES})
+        keys = {name: sent[name] for name in ("delivery_id", *PROFILE, "revision")}
+        rows = levels.where(np.isfinite).to_dict("records")
+        pieces += [{**keys, "level": level, **row} for level, row in enumerate(rows)]
+    return pd.DataFrame(pieces, dtype=object)
+
+
+def test_flattened_deliveries(spark, mission, delivered):
+    rows = delivered.drop_duplicates(["delivery_id", "level"])
+    expected = []
+    for row in rows[["delivery_id", *SAMPLE, "revision", *MEASURES]].itertuples(index=False):
+        time = None if np.isnan(row.unixtime) else datetime(1970, 1, 1) + timedelta(0, row.unixtime)
+        expected.append((*row, time, time and time.year, time and time.month))
+    assert_same_rows(all_jobs()["flatten_profiles"](spark, mission), expected)
+
+
+def test_the_union_of_all_sources(spark, mission, delivered):
+    tables = {
+        "samples": samples_in_pandas(mission),
+        "sample_lines": exports_in_pandas(mission)[0].assign(level=None),
+        "profile_feed": delivered,
+    }
+    expected = [
+        (name, *row)
+        for name, table in tables.items()
+        for row in table[[*SAMPLE, *MEASURES]].itertuples(index=False)
+    ]
+    assert_same_rows(all_jobs()["union_samples"](spark, mission), expected)
+
+
+def test_the_bias_of_retrieved_temperatures(spark, mission, distinct):
+    retrieved = all_jobs()["temperature_from_density"](spark, mission).toPandas()
+    key = ["leg", "bin", "orbit"]
+    given = with_bin(distinct, THREE_KM).groupby(key).temp.mean()
+    error = with_bin(retrieved, THREE_KM, "alt_den").groupby(key).temp_retrieved.mean() - given
+    pairs = pd.DataFrame({"temp": given, "error": error, "square": error**2}).dropna()
+    expected = [
+        (leg, number, 101.5 + 3 * number, len(rows), *rows.mean() ** [1, 1, 0.5])
+        for (leg, number), rows in pairs.groupby(["leg", "bin"])
+    ]
+    assert_same_rows(all_jobs()["retrieval_bias"](spark, mission), expected)

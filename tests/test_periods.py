@@ -1,7 +1,5 @@
 """Studies of periods and of correlations between orbits, against pandas and by hand."""
 
-import io
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,26 +8,22 @@ from pyspark.sql import functions as F
 from limbwise.functions.bins import LinearBins
 from limbwise.operators.decorrelation import correlation_lengths
 from limbwise.operators.periods import CURVE_KEY, PERIOD_KEY, POINT_KEY, PeriodStudy
-from limbwise.plans.exchange_sql import CSV_REJECTS
 from limbwise.plans.periods import orbit_decorrelation, period_study
 from limbwise.settings import MAX_GROUP_ROWS
 from limbwise.sources.exchange_csv import HEADER
-from tests.support.compare import assert_same_rows, run_sql
-from tests.support.tables import MARCH_2015, profile, samples_in_pandas, with_bin, write_tables
+from tests.support.compare import assert_same_rows
+from tests.support.tables import (
+    MARCH_2015,
+    exports_in_pandas,
+    profile,
+    samples_in_pandas,
+    with_bin,
+    write_tables,
+)
 
 DRAWN = ["alt_temp", "temp", "pressure", "lat", "lon"]
 
 
-def exported_rows(source: str) -> tuple[pd.DataFrame, int]:
-    """The data lines as pandas reads them, and the number of refused lines."""
-    lines = pd.read_parquet(f"{source}/sample_lines.parquet")["line"]
-    refused = run_sql(CSV_REJECTS, source)["line"].to_pylist()
-    text = "\n".join([HEADER, *lines[~lines.isin([HEADER, *refused])]])
-    rows = pd.read_csv(io.StringIO(text), dtype=str).astype(dict.fromkeys(DRAWN, float))
-    rows = rows.replace([np.inf, -np.inf], np.nan).astype({"orbit": int})
-    return rows.rename(columns={"inout": "leg"}), len(refused)
-
-
 def study_in_pandas(rows: pd.DataFrame) -> pd.DataFrame:
     first = rows.groupby("leg")["orbit"].transform("min")
     dated = rows.dropna(subset="datetime")
@@ -60,7 +54,7 @@ def assert_same_frame(actual: pd.DataFrame, expected: pd.DataFrame, key: tuple[s
 
 @pytest.mark.parametrize("source", ["mission", "awkward_mission"], indirect=True)
 def test_a_study_and_its_files_equal_pandas(spark, source, tmp_path):
-    rows, refused = exported_rows(source)
+    rows, refused = exports_in_pandas(source)
     expected = study_in_pandas(rows)
     result = period_study(spark, source, output=str(tmp_path)).toPandas()
     assert list(result.columns) == list(expected.columns)
