@@ -5,6 +5,8 @@ All but the last return the columns they were given. Null texts count as empty,
 repeated, other columns may have any name, and an empty corpus stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,18 @@ from limbwise.llm import queries
 from limbwise.llm.exact_dedup import drop_copies
 from limbwise.llm.frames import boxed, unboxed
 from limbwise.llm.pii import PiiTagger
-from limbwise.llm.quality import QualityFilter
+from limbwise.llm.quality import RatedCorpus
 from limbwise.llm.simhash import drop_near_copies
+from limbwise.storage.folder import Folder
+from limbwise.storage.outputs import replace_folder
 from limbwise.storage.workspace import output_path
 
+_FINISHED = "_FINISHED"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality ranking rejects. Equal texts share a fate; without labels, all stay."""
-    return QualityFilter.fit(docs, queries.training_labels(spark, sf_dir, "quality")).keep(docs)
+    return RatedCorpus.fit(docs, queries.training_labels(spark, sf_dir, "quality")).kept()
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,12 +67,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """Apply the stages to the source's documents, and return the packed pieces.
 
-    Each stage's result is written as Parquet to ``<output>/<stage>``, which must not exist yet,
-    and read back for the next. Without ``output``, a scratch folder on shared storage serves.
+    Each stage's result is written as Parquet to ``<output>/<stage>`` and read back for the next.
+    A run on the same source and output resumes after the stages that were finished, so name a new
+    output once the source's content changes. Without one, a folder on shared storage serves.
     """
-    folder = output_path(spark, output)
-    docs = queries.read_documents(spark, sf_dir)
+    root, docs = output_path(spark, output), queries.read_documents(spark, sf_dir)
+    source, is_resuming = Folder(spark, sf_dir).full_path(), True
     for name, apply_stage in STAGES:
-        apply_stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        folder = Folder(spark, f"{root}/{name}")
+        is_resuming &= folder.contains(_FINISHED) and folder.read_text(_FINISHED) == source
+        if not is_resuming:
+            rows = apply_stage(spark, docs, sf_dir)
+            replace_folder(spark, folder.path, partial(_write_stage, rows, source))
+        docs = spark.read.parquet(folder.path)
     return docs
+
+
+def _write_stage(rows: DataFrame, source: str, folder: Folder) -> None:
+    rows.write.parquet(folder.path, mode="append")
+    folder.write_text(_FINISHED, source)

@@ -19,7 +19,7 @@ from limbwise.llm.packing import pack_documents
 from limbwise.llm.permutation_index import PermutationIndex
 from limbwise.llm.pii import PiiTagger
 from limbwise.llm.prefix_trie import build_prefix_trie
-from limbwise.llm.quality import QualityFilter
+from limbwise.llm.quality import RatedCorpus
 from limbwise.llm.sentence_pieces import SentencePieces
 from limbwise.llm.sharding import assign_shards
 from limbwise.llm.signatures import MinHash
@@ -55,16 +55,25 @@ def hilbert_shards(spark: SparkSession, source: str, *, shards: int = 16) -> Dat
     )
 
 
-def repeated_substrings(spark: SparkSession, source: str, *, min_bytes: int = 400) -> DataFrame:
-    """How much of each document lies in long repeated strings, and a digest of the rest."""
+def repeated_substrings(
+    spark: SparkSession, source: str, *, min_bytes: int = 400, report_bytes: int = 250
+) -> DataFrame:
+    """How much of each document lies in long repeated strings, and a digest of the rest.
+
+    ``n_repeated`` also counts the bytes in repeats of ``report_bytes`` that are too short to be
+    removed. The default reaches down to passages of about fifty words.
+    """
     docs = read_documents(spark, source).select("doc_id", "text")
-    size = F.octet_length(whole_text()).cast("long")
-    return remove_repeats(docs, min_bytes=min_bytes).select(
+    size, zero = F.octet_length(whole_text()).cast("long"), F.lit(0).cast("long")
+    repeated = F.aggregate("repeated_spans", zero, lambda total, s: total + s["end"] - s["start"])
+    return remove_repeats(docs, min_bytes=min_bytes, report_bytes=report_bytes).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        repeated.alias("n_repeated"),
+        (F.size("repeated_spans") > 0).alias("has_repeat"),
     )
 
 
@@ -121,8 +130,8 @@ def exact_copies(spark: SparkSession, source: str) -> DataFrame:
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's quality score, which passes from 0.3, learned without the held-out fifth."""
     docs = read_documents(spark, source)
-    model = QualityFilter.fit(docs, training_labels(spark, source, "quality"))
-    return _score_report(model.apply(docs, cutoff=0.3))
+    rated = RatedCorpus.fit(docs, training_labels(spark, source, "quality"), ["doc_id"])
+    return _score_report(rated.scored(cutoff=0.3))
 
 
 def packed_pieces(

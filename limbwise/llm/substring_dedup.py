@@ -13,7 +13,9 @@ first dealt into shards in such a way that equal windows always meet:
    with whole windows as anchors and with short homes. Its passages are then mere parts of a short
    stretch, of which there are only so many, however large the corpus.
 
-Hashes only route the windows. What is removed is decided on the bytes, by ``induced_sort``.
+Hashes only route the windows. What is removed is decided on the bytes, by ``induced_sort``. Where
+shorter repeats are reported too, the short windows are routed, and each passage brings along the
+bytes that complete its long ones, so that one suffix array decides both.
 """
 
 import math
@@ -29,12 +31,13 @@ from pyspark.sql import functions as F
 from limbwise.functions.numbers import floor_div
 from limbwise.llm.arrays import batches_by, bounds_of, combine, flat_bytes, run_bounds, slices
 from limbwise.llm.frames import boxed, task_count, unboxed, whole_text
-from limbwise.llm.induced_sort import MAX_DEPTH, sorted_suffixes
+from limbwise.llm.induced_sort import MAX_DEPTH, Neighbours, sorted_suffixes
 from limbwise.llm.spill import Memory
+from limbwise.operators.skew import lookup
 from limbwise.settings import require_positive
-from limbwise.storage.workspace import stage
+from limbwise.storage.workspace import Scratch, stage, stage_with_totals
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPANS = "text_id long, window int, start long, end long"
 _SEPARATOR = 256
 _WINDOWS_AT_ONCE = 2**15
 _WINDOWS_PER_HOME = 64
@@ -46,6 +49,7 @@ def remove_repeats(
     docs: DataFrame,
     *,
     min_bytes: int = 400,
+    report_bytes: int | None = None,
     shard_bytes: int = 3 * 2**20,
     memory: Memory = Memory(),
 ) -> DataFrame:
@@ -56,57 +60,84 @@ def remove_repeats(
     rows are copies of each other, and null, empty and shorter texts lose nothing. A cut may fall
     inside a character; ``make_valid_utf8`` turns the bytes back into text.
 
-    ``shard_bytes`` and ``memory`` size the tasks, and never change the result.
+    ``repeated_spans`` are the runs that would go at a length of ``report_bytes``, if that is less.
+    Texts of any length are searched whole. Columns named like the results are replaced, and an
+    empty table stays empty. ``shard_bytes`` and ``memory`` size the tasks, not the result.
     """
-    require_positive(min_bytes=min_bytes, shard_bytes=shard_bytes)
+    window = min_bytes if report_bytes is None else min(report_bytes, min_bytes)
+    require_positive(min_bytes=min_bytes, report_bytes=window, shard_bytes=shard_bytes)
     if min_bytes > MAX_DEPTH:
         raise ValueError(f"min_bytes must be at most {MAX_DEPTH}, not {min_bytes!r}")
-    numbered = stage(boxed(docs, text_id=F.monotonically_increasing_id()))
-    body = whole_text("row.text").cast("binary")
-    texts = numbered.select("text_id", body.alias("body"))
-    spans = _Search(min_bytes, shard_bytes, memory).repeated_spans(texts, math.ceil(min_bytes / 2))
-    listed = _stage_and_release(
-        _merged(spans, overlap=0)
-        .groupBy("text_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    )
-    removed = F.coalesce("spans", F.array())
-    # The spans grow with the corpus, and their stored size says little about their size in memory.
-    joined = numbered.join(listed.hint("merge"), "text_id", "left")
-    return unboxed(joined, removed_spans=removed, kept_bytes=_without(body, removed))
+    numbered, body = _numbered(docs), whole_text("row.text").cast("binary")
+    texts = numbered.select("text_id", body.alias("body"), F.length(body).alias("routed"))
+
+    def runs_at(length: int) -> Column:
+        run = F.when(F.col("window") == length, F.struct("start", "end"))
+        return F.sort_array(F.collect_list(run))
+
+    with Scratch() as scratch:
+        search = _Search(window, min_bytes, shard_bytes, memory, scratch)
+        listed, totals = stage_with_totals(
+            _merged(search.repeated_spans(texts, math.ceil(window / 2)), 0, "window")
+            .groupBy("text_id")
+            .agg(runs_at(min_bytes).alias("removed"), runs_at(window).alias("repeated")),
+            spans=F.sum(F.size("removed") + F.size("repeated")),
+        )
+    joined = lookup(numbered, listed, ["text_id"], "left", max_rows=totals["spans"] or 0)
+    removed, repeated = (F.coalesce(name, F.array()) for name in ("removed", "repeated"))
+    kept = _without(body, removed)
+    return unboxed(joined, removed_spans=removed, kept_bytes=kept, repeated_spans=repeated)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Boxed rows with a unique ``text_id``. Only if their ids cannot serve are they copied."""
+    if docs.select("doc_id").dtypes[0][1] in ("int", "bigint"):
+        rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+        if rows == ids:
+            return boxed(docs, text_id=F.col("doc_id").cast("long"))
+    return stage(boxed(docs, text_id=F.monotonically_increasing_id()))
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps of the search. A span has a ``text_id``, a ``start`` and an exclusive ``end``."""
+    """The steps of the search for repeats of the length ``window`` and of the length ``longest``.
+
+    A span has a ``text_id``, one of these lengths, a ``start`` and an exclusive ``end``.
+    """
 
     window: int
+    longest: int
     shard_bytes: int
     memory: Memory
+    scratch: Scratch
 
     def repeated_spans(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
-        """Spans that together cover just the repeated windows of ``text_id`` and ``body`` rows."""
+        """Spans that together cover just the repeats in rows of ``text_id`` and ``body``.
+
+        Only repeats whose first window lies within a body's first ``routed`` bytes count.
+        """
         passages = self._passages(texts, anchor_bytes)
-        digest = F.unhex(F.sha2("body", 256)).alias("digest")
-        pooled = _stage_and_release(
-            passages.groupBy("home", "body")
+        content = F.concat(F.col("routed").cast("string").cast("binary"), F.lit(b":"), "body")
+        digest = F.unhex(F.sha2(content, 256)).alias("digest")
+        pooled = self.scratch.stage(
+            passages.groupBy("home", "body", "routed")
             .count()
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2)))))
-            .select("home", "body", "copy", digest, F.length("body").alias("bytes"))
+            .select("home", "body", "routed", "copy", digest, F.length("body").alias("bytes"))
             .withColumn("text_id", F.monotonically_increasing_id())
         )
         found = self._sort_shards(pooled, last_deal=anchor_bytes == self.window)
         first_copies = pooled.where(F.col("copy") == 1).select("text_id", "digest")
-        by_digest = _stage_and_release(found.join(first_copies, "text_id").drop("text_id"))
+        by_digest = self.scratch.stage(found.join(first_copies, "text_id").drop("text_id"))
         return (
             passages.select("text_id", "offset", digest)
             .join(by_digest, "digest")
-            .selectExpr("text_id", "offset + start AS start", "offset + end AS end")
+            .selectExpr("text_id", "window", "offset + start AS start", "offset + end AS end")
         )
 
     def _passages(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
-        anchored = stage(
-            texts.mapInArrow(
+        anchored = self.scratch.stage(
+            texts.select("text_id", F.substring("body", 1, "routed").alias("body")).mapInArrow(
                 partial(_anchor_runs, window=self.window, anchor_bytes=anchor_bytes),
                 "text_id long, start long, end long, anchor long, occurrences long",
             )
@@ -114,19 +145,20 @@ class _Search:
         stretch = self.window * (1 if anchor_bytes == self.window else _WINDOWS_PER_HOME)
         home = F.shiftleft(F.xxhash64("text_id"), 24).bitwiseXOR(floor_div("start", stretch))
         # Once stored, this joins by a plain shuffle, where adaptive execution splits hot anchors.
-        homes = _stage_and_release(
+        homes = self.scratch.stage(
             anchored.groupBy("anchor")
             .agg(F.min(home).alias("home"), F.sum("occurrences").alias("total"))
             .where(F.col("total") > 1)
             .drop("total")
         )
-        shared = _merged(anchored.join(homes, "anchor"), self.window - 1, "home")
-        body = F.substring("body", F.col("start") + 1, F.col("end") - F.col("start"))
-        return _stage_and_release(
-            _stage_and_release(shared)
-            .join(texts.hint("merge"), "text_id")
-            .select("text_id", F.col("start").alias("offset"), "home", body.alias("body"))
-        )
+        shared = _merged(anchored.join(homes.hint("merge"), "anchor"), self.window - 1, "home")
+        shared, totals = stage_with_totals(shared, self.scratch.stage, rows=F.count("*"))
+        self.scratch.discard(anchored, homes)
+        offset, routed = F.col("start"), F.col("end") - F.col("start")
+        body = F.substring("body", offset + 1, routed + (self.longest - self.window))
+        columns = [offset.alias("offset"), "home", body.alias("body"), routed.alias("routed")]
+        found = lookup(texts, shared, ["text_id"], max_rows=totals["rows"])
+        return self.scratch.stage(found.select("text_id", *columns))
 
     def _sort_shards(self, pooled: DataFrame, last_deal: bool) -> DataFrame:
         """The repeated spans of pooled passages. One long passage alone does not crowd a home."""
@@ -141,45 +173,72 @@ class _Search:
         per_task = math.ceil(shards / tasks)
         # As a constant, the number of a task's only shard lets Spark leave out the sort.
         shard = F.pmod(F.xxhash64("home"), F.lit(per_task)) if per_task > 1 else F.lit(0)
+        windows = sorted({self.window, self.longest})
         spans = (
             ordinary.repartition(tasks, "home")
-            .select(shard.alias("shard"), "text_id", "body")
+            .select(shard.alias("shard"), "text_id", "body", "routed")
             .sortWithinPartitions("shard")
-            .mapInArrow(self._sort_in_turn, "text_id long, start long, end long")
+            .mapInArrow(partial(_sort_in_turn, windows=windows, memory=self.memory), _SPANS)
         )
         if crowded is None:
             return spans
-        rest = pooled.join(crowded, "home", "left_semi").select("text_id", "body")
+        rest = pooled.join(crowded, "home", "left_semi").select("text_id", "body", "routed")
         return spans.unionByName(self.repeated_spans(rest, self.window))
 
-    def _sort_in_turn(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in batches_by(batches, "shard"):
-            yield from self._sort_shard(shard)
-
-    def _sort_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text, ids, bounds = _concatenate(batches, self.memory)
-        repeated = self.memory.zeros(len(text), bool)
-        suffixes = sorted_suffixes(text, _SEPARATOR + 1, self.window, self.memory)
-        for here, previous, common in suffixes:
-            matched = common == self.window
-            repeated[here[matched]] = repeated[previous[matched]] = True
-        for block in self.memory.blocks(len(text)):
-            starts = repeated[block].nonzero()[0] + block.start
-            owners = bounds.searchsorted(starts, "right") - 1
-            inside = starts + self.window < bounds[owners + 1]
-            starts, owners = starts[inside], owners[inside]
-            runs = run_bounds(starts - np.arange(len(starts)))
-            starts -= bounds[owners]
-            yield pa.record_batch(
-                [ids[owners[runs[:-1]]], starts[runs[:-1]], starts[runs[1:] - 1] + self.window],
-                ["text_id", "start", "end"],
-            )
+
+def _sort_in_turn(
+    batches: Iterator[pa.RecordBatch], windows: list[int], memory: Memory
+) -> Iterator[pa.RecordBatch]:
+    for shard in batches_by(batches, "shard"):
+        text, ids, routed, bounds = _concatenate(shard, memory)
+        is_routed = memory.zeros(len(text), bool)
+        for start, stop in zip(bounds, bounds[:-1] + routed - windows[0] + 1):
+            is_routed[start:stop] = True
+        marks = {window: memory.zeros(len(text), bool) for window in windows}
+        suffixes = sorted_suffixes(text, _SEPARATOR + 1, windows[-1], memory)
+        for here, previous, common in _among(suffixes, is_routed):
+            for window, repeated in marks.items():
+                matched = common >= window
+                repeated[here[matched]] = repeated[previous[matched]] = True
+        for window, repeated in marks.items():
+            for block in memory.blocks(len(text)):
+                yield _spans_at(repeated[block].nonzero()[0] + block.start, window, ids, bounds)
+
+
+def _among(suffixes: Iterator[Neighbours], wanted: np.ndarray) -> Iterator[Neighbours]:
+    """The suffix array of some positions. Passages overlap, so the others may match themselves."""
+    last, least_since = 0, 0
+    for here, _, common in suffixes:
+        kept = wanted[here].nonzero()[0]
+        least = np.minimum.reduceat(np.append(common, MAX_DEPTH), np.append(0, kept + 1))
+        least[0] = min(least[0], least_since)
+        chain = np.append(last, here[kept])
+        yield chain[1:], chain[:-1], least[:-1]
+        last, least_since = chain[-1], least[-1]
+
+
+def _spans_at(
+    starts: np.ndarray, window: int, ids: np.ndarray, bounds: np.ndarray
+) -> pa.RecordBatch:
+    """The runs of those windows of a shard that lie within one passage."""
+    owners = bounds.searchsorted(starts, "right") - 1
+    inside = starts + window < bounds[owners + 1]
+    starts, owners = starts[inside], owners[inside]
+    runs = run_bounds(starts - np.arange(len(starts)))
+    starts -= bounds[owners]
+    return pa.record_batch(
+        {
+            "text_id": ids[owners[runs[:-1]]],
+            "window": np.full(len(runs) - 1, window, np.int32),
+            "start": starts[runs[:-1]],
+            "end": starts[runs[1:] - 1] + window,
+        }
+    )
 
 
 def _concatenate(batches: Iterator[pa.RecordBatch], memory: Memory) -> tuple[np.ndarray, ...]:
-    """A shard's passages as one text with a separator after each, their ids and their bounds."""
-    text, size = memory.zeros(0, np.uint16), 0
-    ids, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    """A shard's passages as one text with a separator after each; ids, routed bytes and bounds."""
+    text, size, described = memory.zeros(0, np.uint16), 0, []
     for batch in batches:
         data, bounds = flat_bytes(batch["body"])
         symbols = np.insert(data.astype(np.uint16), bounds[1:], _SEPARATOR)
@@ -188,9 +247,9 @@ def _concatenate(batches: Iterator[pa.RecordBatch], memory: Memory) -> tuple[np.
             text[:size] = filled
         text[size : size + len(symbols)] = symbols
         size += len(symbols)
-        ids.append(batch["text_id"].to_numpy().copy())
-        lengths.append(np.diff(bounds) + 1)
-    return text[:size], np.concatenate(ids), bounds_of(np.concatenate(lengths))
+        described.append(np.stack([batch["text_id"], batch["routed"], np.diff(bounds) + 1]))
+    ids, routed, lengths = np.hstack(described)
+    return text[:size], ids, routed, bounds_of(lengths)
 
 
 def _anchor_runs(
@@ -269,14 +328,3 @@ def _without(body: Column, spans: Column) -> Column:
     ends = F.concat(spans["start"], F.array(F.length(body)))
     gaps = F.zip_with(starts, ends, lambda start, end: F.substring(body, start + 1, end - start))
     return F.array_join(gaps.cast("array<string>"), "").cast("binary")
-
-
-def _stage_and_release(rows: DataFrame) -> DataFrame:
-    """Store rows and free their shuffle files at once, so that the steps' needs do not add up."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return stage(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)

@@ -2,6 +2,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from limbwise.llm.pii_patterns import pattern_spans
@@ -49,3 +51,23 @@ def test_odd_and_empty_corpora(spark, tmp_path, rows, survivors):
     assert pieces.where("start = 0").count() == survivors
     if survivors:
         assert_columns_kept(spark.read.parquet(str(tmp_path / "out" / "pii")).collect())
+
+
+def test_a_stopped_run_resumes_after_its_finished_stages(spark, data_folder, tmp_path, monkeypatch):
+    ran = []
+
+    def stage(name: str):
+        def apply_stage(spark, docs, sf_dir):
+            ran.append(name)
+            return docs.where(F.assert_true(F.lit(len(ran) != 2)).isNull())
+
+        return name, apply_stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in "abc"])
+    small, larger = (str(data_folder / name) for name in ("sf0.001", "sf0.01"))
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run(spark, small, output=str(tmp_path))
+    for source in (small, small, larger):
+        result = corpus_pipeline.run(spark, source, output=str(tmp_path))
+        assert result.count() == len(pd.read_parquet(f"{source}/documents.parquet"))
+    assert "".join(ran) == "ab" + "bc" + "abc"

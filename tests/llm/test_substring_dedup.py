@@ -41,9 +41,11 @@ def brute_force(texts, window):
 def assert_matches_brute_force(spark, docs, window, **options):
     rows = remove_repeats(documents(spark, docs), min_bytes=window, **options).collect()
     expected = brute_force([text for _, text in docs], window)
+    reported = brute_force([text for _, text in docs], options.get("report_bytes", window))
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(docs)
     for row in rows:
         assert (list(map(tuple, row.removed_spans)), row.kept_bytes) == expected[row.text]
+        assert list(map(tuple, row.repeated_spans)) == reported[row.text][0]
     return rows
 
 
@@ -86,11 +88,14 @@ def test_the_queue_serves_by_priority_and_then_by_arrival():
 
 def test_the_job_equals_brute_force(spark, corpus, corpus_texts):
     expected = brute_force(list(corpus_texts.values()), 400)
+    reported = brute_force(list(corpus_texts.values()), 250)
     rows = repeated_substrings(spark, corpus).collect()
     assert len(rows) == len(corpus_texts) and any(row.n_spans > 1 for row in rows)
-    for doc_id, *result in rows:
+    for doc_id, *result, n_repeated, has_repeat in rows:
         size, (spans, kept) = len(corpus_texts[doc_id].encode()), expected[corpus_texts[doc_id]]
         assert result == [size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()]
+        spans, rest = reported[corpus_texts[doc_id]]
+        assert (n_repeated, has_repeat) == (size - len(rest), bool(spans))
 
 
 def test_odd_rows_lengths_at_the_limit_and_repeats_within_a_text(spark):
@@ -104,15 +109,16 @@ def test_odd_rows_lengths_at_the_limit_and_repeats_within_a_text(spark):
     assert_columns_kept(assert_matches_brute_force(spark, docs, 400))
 
 
-@pytest.mark.parametrize("window", [1, 9])
-def test_crowded_homes_and_tiny_memory_change_nothing(spark, window):
+@pytest.mark.parametrize(("window", "reported"), [(1, 1), (9, 9), (20, 7)])
+def test_crowded_homes_and_tiny_memory_change_nothing(spark, window, reported):
     chance = random.Random(window)
 
     def noise():
         return "".join(chance.choices("abcé", k=chance.randint(0, 25)))
 
     docs = [(index, f"{noise()}a much quoted line{noise()}") for index in range(60)] + [(60, "Z")]
-    assert_matches_brute_force(spark, docs, window, shard_bytes=400, memory=Memory(100, 64))
+    sizes = {"shard_bytes": 400, "memory": Memory(100, 64)}
+    assert_matches_brute_force(spark, docs, window, report_bytes=reported, **sizes)
 
 
 def test_a_task_sorts_several_shards_in_turn(spark, configure):
