@@ -8,7 +8,7 @@ from limbwise.functions.numbers import snap_to_zero
 from limbwise.operators.binning import binned, with_midpoint
 from limbwise.operators.selection import has_all, highest_ranking
 from limbwise.operators.skew import lookup
-from limbwise.schema import MEASURES, PROFILE_KEY
+from limbwise.schema import LEGS, MEASURES, PROFILE_KEY
 
 # The columns that rank the versions of a profile, weightiest first, with their types.
 DELIVERY_PRECEDENCE = {"revision": "int", "delivery_id": "long"}
@@ -40,6 +40,31 @@ def newest_versions(rows: DataFrame) -> DataFrame:
     return lookup(rows, revised, PROFILE_KEY, "left").where(is_current).select(*rows.columns)
 
 
+def inventory(catalogue: DataFrame) -> DataFrame:
+    """Totals per ``version`` and ``revision`` of files with a profile key and ``size_bytes``.
+
+    ``unnamed_files`` name no profile, ``surplus_files`` name one that another file names too, and
+    ``one_leg_orbits`` lack a file for their other leg. Files outside any release form one row.
+    """
+    orbit, files, legs = F.col("orbit"), F.col("files"), F.col("legs")
+    orbits = catalogue.groupBy("version", "revision", orbit).agg(
+        F.count("*").alias("files"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.count_if(F.col("size_bytes") == 0).alias("empty_files"),
+        sum(F.max(F.col("leg").eqNullSafe(leg).cast("int")) for leg in LEGS).alias("legs"),
+    )
+    return orbits.groupBy("version", "revision").agg(
+        *[F.sum(name).alias(name) for name in ("files", "size_bytes", "empty_files")],
+        F.sum(F.when(orbit.isNull(), files).otherwise(0)).alias("unnamed_files"),
+        F.sum(F.when(orbit.isNull(), 0).otherwise(files - legs)).alias("surplus_files"),
+        F.sum(legs).alias("profiles"),
+        F.count(orbit).alias("orbits"),
+        F.count_if(legs == 1).alias("one_leg_orbits"),
+        F.min(orbit).alias("first_orbit"),
+        F.max(orbit).alias("last_orbit"),
+    )
+
+
 def compare_versions(profiles: DataFrame, is_old: Column, is_new: Column) -> DataFrame:
     """How each profile differs between two sets of decoded files. The smallest path counts."""
 

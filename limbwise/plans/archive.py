@@ -13,6 +13,7 @@ from limbwise.operators.profiles import content_aggregates
 from limbwise.operators.revisions import (
     compare_versions,
     first_file_per_profile,
+    inventory,
     mean_profile_shift,
 )
 from limbwise.schema import MEASURES, PROFILE_KEY
@@ -48,6 +49,16 @@ def release_listing(
     return named.select("path", "version", "revision", *PROFILE_KEY, "size_bytes")
 
 
+def release_inventory(
+    spark: SparkSession, source: str, *, releases: Sequence[Release] = ()
+) -> DataFrame:
+    """Size up each release from names and sizes alone, to see that it arrived complete.
+
+    No file is opened, and with ``releases`` only their folders are listed.
+    """
+    return inventory(release_listing(spark, source, releases=releases))
+
+
 def release_audit(
     spark: SparkSession, source: str, *, decoder: Decoder = decode_npz, output: str | None = None
 ) -> DataFrame:

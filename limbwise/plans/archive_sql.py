@@ -1,4 +1,4 @@
-"""DuckDB SQL for the one archive job that decodes no file."""
+"""DuckDB SQL for the archive jobs that decode no file."""
 
 RELEASE_LISTING = r"""
 SELECT path,
@@ -13,3 +13,16 @@ FROM (
     FROM profile_files
 )
 """
+
+RELEASE_INVENTORY = f"""
+SELECT version, revision, count(*) AS files, sum(size_bytes)::BIGINT AS size_bytes,
+    count(*) FILTER (size_bytes = 0) AS empty_files,
+    count(*) - count(orbit) AS unnamed_files,
+    count(orbit) - count(DISTINCT orbit || leg) AS surplus_files,
+    count(DISTINCT orbit || leg) AS profiles,
+    count(DISTINCT orbit) AS orbits,
+    2 * count(DISTINCT orbit) - count(DISTINCT orbit || leg) AS one_leg_orbits,
+    min(orbit) AS first_orbit, max(orbit) AS last_orbit
+FROM ({RELEASE_LISTING})
+GROUP BY version, revision
+"""

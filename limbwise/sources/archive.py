@@ -6,6 +6,7 @@ because filters are not pushed through the decoder.
 """
 
 import logging
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +25,7 @@ from limbwise.settings import require_positive
 from limbwise.sources.listing import FileOpener, base_name, list_tree, tasks_can_list
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import BAD_NAME, OK, Decoder, decode_content
+from limbwise.storage.folder import Folder
 from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import stage
 
@@ -80,7 +82,7 @@ def scan_folder(
     """
     keep = in_releases(releases) if where is None else in_releases(releases) & where
     if not tasks_can_list(spark, root):
-        return _scan_through_spark(spark, root).where(keep).drop("size_bytes")
+        return _scan_through_spark(spark, root, releases).where(keep).drop("size_bytes")
     listing = list_tree(spark, root, enter=_may_lead_to(releases), keep=keep)
     return listing.spread().drop("size_bytes")
 
@@ -91,7 +93,7 @@ def list_folder(spark: SparkSession, root: str, *releases: Release) -> DataFrame
     if tasks_can_list(spark, root):
         files = list_tree(spark, root, enter=_may_lead_to(releases), keep=keep).files
     else:
-        files = _scan_through_spark(spark, root).where(keep)
+        files = _scan_through_spark(spark, root, releases).where(keep)
     return files.select("path", "size_bytes")
 
 
@@ -189,12 +191,30 @@ def _may_lead_to(releases: Sequence[Release]) -> Column:
     return is_wanted | ~path.rlike(rf"{_RELEASE}\z")
 
 
-def _scan_through_spark(spark: SparkSession, root: str) -> DataFrame:
-    _LOG.warning("tasks cannot list %s; Spark lists all of it, and passes over empty files", root)
-    scan = spark.read.load(root, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+def _scan_through_spark(spark: SparkSession, root: str, releases: Sequence[Release]) -> DataFrame:
+    _LOG.warning("tasks cannot list %s; Spark lists it, and passes over empty files", root)
+    paths = list(map(_as_pattern, _release_folders(spark, root, releases))) if releases else [root]
+    scan = spark.read.load(paths, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
     return _described(scan)
 
 
+def _release_folders(spark: SparkSession, root: str, releases: Sequence[Release]) -> Iterator[str]:
+    """Walk down to the folders of some releases, without looking into that of any release."""
+    endings = tuple(f"_{release.name}" for release in releases)
+    pending = Folder(spark, root).matching_folders()
+    while pending:
+        path = pending.pop()
+        if path.endswith(endings):
+            yield path
+        elif not re.search(rf"{_RELEASE}\Z", path):
+            pending += Folder(spark, path).subfolders()
+
+
+def _as_pattern(path: str) -> str:
+    """Spark's readers take every path for a pattern, so escape what they would expand."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _as_path(url: str) -> Column:
     """A URL is percent-encoded but for plus signs, and may spell an absent host with slashes."""
     plain = F.regexp_replace(url, r"\A([^:/]+):///", "$1:/")

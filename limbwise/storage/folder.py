@@ -42,6 +42,19 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._resolve(name)))
         return sorted(entry for entry in names if not entry.startswith((".", "_")))
 
+    def matching_folders(self) -> list[str]:
+        """The full paths of the folders that this path names, if it is read with wildcards."""
+        matches = self._files.globStatus(self._resolve(""))
+        if matches is None:
+            raise FileNotFoundError(f"{self.path} does not exist")
+        return [entry.getPath().toString() for entry in matches if entry.isDirectory()]
+
+    def subfolders(self) -> list[str]:
+        """The full paths of the folders directly in this one, without hidden ones."""
+        entries = self._files.listStatus(self._resolve(""))
+        paths = (entry.getPath() for entry in entries if entry.isDirectory())
+        return [path.toString() for path in paths if not path.getName().startswith((".", "_"))]
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         with closing(self._files.open(self._resolve(name))) as stream:

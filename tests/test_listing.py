@@ -139,6 +139,7 @@ def test_a_catalogue_can_be_limited_to_some_releases(spark, awkward_folder, exam
     "job",
     [
         archive.release_listing,
+        archive.release_inventory,
         archive.release_audit,
         archive.scan_matching,
         archive.release_changes,
@@ -182,3 +183,30 @@ def test_other_file_systems_are_left_to_spark_with_a_warning(spark, tmp_path, co
     assert "passes over empty files" in caplog.text
     assert_same_rows(archive.consolidate_release(spark, source), by_tasks)
     assert archive.release_listing(spark, source).count() == 2
+
+
+@pytest.mark.parametrize("ending", ["", "/*", "/*/*_v01r0?"])
+def test_spark_too_is_given_only_the_wanted_release(spark, tmp_path, configure, ending):
+    configure(SCHEMES_SETTING, "hdfs")
+    folders = [f"{top}/t_v01r0{n}" for top in ("plain", "o[d]d {a,b}*") for n in range(2)]
+    root = write_files(tmp_path, {f"{folder}/temp_1in.npz": SOUND for folder in folders}) + ending
+    files = scan_folder(spark, root, Release(1, 0))
+    assert ["v01r00" in path for path in files.inputFiles()] == [True, True]
+    assert files.count() == 2
+    assert scan_folder(spark, root, Release(9, 9)).collect() == []
+    with pytest.raises(FileNotFoundError):
+        scan_folder(spark, f"{tmp_path}/absent", Release(1, 0))
+
+
+def test_an_inventory_counts_what_is_amiss_in_each_release(spark, tmp_path):
+    sizes = {"temp_7in": 2, "temp_7out": 0, "temp_07out (1)": 3, "temp_9in": 4, "notes": 5}
+    files = {f"t_v01r00/{name}": b"x" * size for name, size in sizes.items()}
+    source = write_files(tmp_path, files | {"t_v01r01/log": b"", "temp_1in": b"x"})
+    assert_same_rows(
+        archive.release_inventory(spark, source),
+        [
+            (1, 0, 5, 14, 1, 1, 1, 3, 2, 1, 7, 9),
+            (1, 1, 1, 0, 1, 1, 0, 0, 0, 0, None, None),
+            (None, None, 1, 1, 0, 0, 0, 1, 1, 1, 1, 1),
+        ],
+    )
