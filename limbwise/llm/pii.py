@@ -5,8 +5,10 @@ reveals: names, and telephone numbers without a country code. Its skip edges tie
 word or number to all its equal or inflected mentions, however many and far away, so a name that
 one sentence introduces is also found wherever it recurs without a cue.
 
-A text is one field however long it is, at about 100 bytes of memory per character. Columns named
-like a result are replaced and all others kept. An empty table stays empty.
+A field takes about 100 bytes of memory per character, so a very long text is labelled a passage at
+a time. A first reading finds the strongest cue for each word, and each passage's field then takes
+in the surroundings of the cues that concern it. Columns named like a result are replaced and all
+others kept. An empty table stays empty.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,7 +26,7 @@ from limbwise.llm.arrays import combine
 from limbwise.llm.frames import bounded_sample, over_texts, per_worker, whole_text
 from limbwise.llm.pii_examples import GIVEN_NAMES, ROLES, Example, planted_examples
 from limbwise.llm.pii_patterns import Span, pattern_spans
-from limbwise.llm.skip_chain import Edges, Hubs, SkipChainField, TokenGraph
+from limbwise.llm.skip_chain import Mentions, SkipChainField, TokenGraph
 from limbwise.llm.words import Char, Words
 from limbwise.settings import require_positive
 from limbwise.storage.workspace import cached
@@ -39,6 +41,8 @@ _EXAMPLES_PER_STEP = 12
 _PASSAGE = r"(?s).{1,1000}\S{0,100}"
 _ENDING = Words(["s"]).hashes[0]
 _WIDEST_GAP = 3
+_FIELD_CHARS = 2**18
+_CONTEXT_CHARS = 120
 _GIVEN_NAMES, _ROLES = (Words(list(words)).hashes for words in (GIVEN_NAMES, ROLES))
 
 
@@ -73,9 +77,8 @@ class PiiTagger:
         batches = []
         for group in batched(examples, _EXAMPLES_PER_STEP):
             texts, spans = zip(*group)
-            words = Words(texts)
-            matched = _word_labels(words, [pattern_spans(text) for text in texts])
-            batches.append((_token_graph(words, matched), _word_labels(words, spans)))
+            reading = _Reading(texts)
+            batches.append((reading.graph, _word_labels(reading.words, spans)))
         return cls(SkipChainField.fit(batches, len(_LABELS)))
 
     @classmethod
@@ -119,14 +122,68 @@ class PiiTagger:
 
     def spans(self, texts: list[str]) -> list[list[tuple[str, int, int, bool]]]:
         """All pattern spans of each text, and the field's spans on the words that those leave."""
-        words, matches = Words(texts), [pattern_spans(text) for text in texts]
-        matched = _word_labels(words, matches)
-        marginals = self.field.marginals(_token_graph(words, matched))
-        labels = np.arange(len(_LABELS)) @ (marginals > self.confidence) * (matched == 0)
-        found = [[(*span, True) for span in spans] for spans in matches]
-        for owner, span in _labelled_runs(words, labels):
-            found[owner].append((*span, False))
-        return [sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1])) for spans in found]
+        if any(len(text) > _FIELD_CHARS for text in texts):
+            return [_in_order(pattern_spans(text), self._added_in_passages(text)) for text in texts]
+        reading = _Reading(texts)
+        return list(map(_in_order, reading.matches, self._added(reading)))
+
+    def _added(self, reading: "_Reading") -> list[list[Span]]:
+        is_tagged = self.field.marginals(reading.graph) > self.confidence
+        labels = np.arange(len(_LABELS)) @ is_tagged * (reading.matched == 0)
+        added = [[] for _ in reading.matches]
+        for owner, span in _labelled_runs(reading.words, labels):
+            added[owner].append(span)
+        return added
+
+    def _added_in_passages(self, text: str) -> list[Span]:
+        cues, added = self._strongest_cues(text), []
+        for start in range(0, len(text), _FIELD_CHARS):
+            stop = start + _FIELD_CHARS
+            origin, passage = _with_context(text, start, stop)
+            groups = np.unique(_mentions(Words([passage]), as_one=True).group)
+            lent = [cues[group] for group in groups.tolist() if group in cues]
+            for kind, first, end in self._added(_Reading([passage, *lent], as_one=True))[0]:
+                first, end = max(origin + first, start), min(origin + end, stop)
+                if first >= end:
+                    continue
+                if added and (added[-1].kind, added[-1].end) == (kind, first):
+                    first = added.pop().start
+                added.append(Span(kind, first, end))
+        return added
+
+    def _strongest_cues(self, text: str) -> dict[int, str]:
+        """For each group of mentions that has a hub, the text around that hub."""
+        strengths, cues = {}, {}
+        for start in range(0, len(text), _FIELD_CHARS):
+            origin, passage = _with_context(text, start, start + _FIELD_CHARS)
+            reading = _Reading([passage], as_one=True)
+            groups, tokens, beliefs = self.field.cues(reading.graph)
+            places = origin + reading.words.start[tokens], origin + reading.words.end[tokens]
+            for group, strength, first, end in zip(groups.tolist(), beliefs, *places):
+                if start <= first < start + _FIELD_CHARS and strength > strengths.get(group, 0):
+                    strengths[group], cues[group] = strength, _with_context(text, first, end)[1]
+        return cues
+
+
+class _Reading:
+    """Some texts' words, pattern matches and graph. ``as_one``, they share their skip edges."""
+
+    def __init__(self, texts: Sequence[str], *, as_one: bool = False) -> None:
+        self.words, self.matches = Words(texts), [pattern_spans(text) for text in texts]
+        self.matched = _word_labels(self.words, self.matches)
+        features = _features(self.words, self.matched)
+        self.graph = TokenGraph(features, self.words.owner, _mentions(self.words, as_one=as_one))
+
+
+def _with_context(text: str, start: int, stop: int) -> tuple[int, str]:
+    """Where a stretch of text begins once it is widened on both sides, and that wider stretch."""
+    origin = max(start - _CONTEXT_CHARS, 0)
+    return origin, text[origin : stop + _CONTEXT_CHARS]
+
+
+def _in_order(matches: list[Span], added: list[Span]) -> list[tuple[str, int, int, bool]]:
+    spans = [(*span, True) for span in matches] + [(*span, False) for span in added]
+    return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 
 def _labelled_runs(words: Words, labels: np.ndarray) -> Iterator[tuple[int, Span]]:
@@ -151,7 +208,7 @@ def _word_labels(words: Words, spans: Sequence[Sequence[Span]]) -> np.ndarray:
     return labels
 
 
-def _token_graph(words: Words, matched: np.ndarray) -> TokenGraph:
+def _features(words: Words, matched: np.ndarray) -> np.ndarray:
     lengths, initial = words.end - words.start, words.classes[words.start]
     numeric = initial == int(Char.DIGIT)
     size = np.minimum(lengths, np.where(numeric, 20, 3))
@@ -174,22 +231,17 @@ def _token_graph(words: Words, matched: np.ndarray) -> TokenGraph:
         [near(shape, -1), opening],
         [shape, near(opening, 1), listed],
     ]
-    features = np.stack([combine(seed, *parts) for seed, parts in enumerate(templates)])
-    chain = Edges(slice(None, -1), slice(1, None), np.diff(words.owner).nonzero()[0])
-    mentions = ((initial != int(Char.LOWER)) & (lengths >= 3)).nonzero()[0]
-    return TokenGraph(features, words.owner, [chain, *_skip_edges(words, mentions)])
+    return np.stack([combine(seed, *parts) for seed, parts in enumerate(templates)])
 
 
-def _skip_edges(words: Words, mentions: np.ndarray) -> list[Hubs]:
-    """Hubs that join all of a text's equal mentions, and hubs for a plural or genitive."""
-    starts, ends = words.start[mentions], words.end[mentions]
+def _mentions(words: Words, *, as_one: bool) -> Mentions:
+    """Capitalised words and numbers, grouped with their equals, plurals and genitives."""
+    is_lower = words.classes[words.start] == int(Char.LOWER)
+    tokens = (~is_lower & (words.end - words.start >= 3)).nonzero()[0]
+    starts, ends = words.start[tokens], words.end[tokens]
     stems = words.hash_spans(starts, ends - (words.hash_spans(ends - 1, ends) == _ENDING))
-    order = np.lexsort((words.hashes[mentions], stems, words.owner[mentions]))
-    tokens, stems = mentions[order], stems[order]
-    keys = np.stack([words.owner[tokens].astype(np.uint64), stems, words.hashes[tokens]])
-    opens = keys != np.roll(keys, 1, axis=1)
-    stem, word = opens[:2].any(axis=0).cumsum(), opens.any(axis=0).cumsum()
-    return [Hubs(tokens, word, np.arange(len(tokens))), Hubs(tokens, stem, word)]
+    groups = stems if as_one else combine(0, stems, words.owner[tokens].astype(np.uint64))
+    return Mentions(tokens, groups, words.hashes[tokens])
 
 
 def _masked(text: str, spans: Sequence[tuple[str, int, int, bool]]) -> str:

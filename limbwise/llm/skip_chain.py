@@ -1,8 +1,15 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004) over batches of texts.
 
-Besides the chain of adjacent tokens, *skip edges* tie all mentions of a word to a shared hub. They
-close loops, so marginals come from loopy message passing, which runs until it converges. Arrays of
-potentials and messages have a row per label and a column per token. Label 0 is the background.
+Every token is a variable with a potential from its features, and shares one with each neighbour.
+*Skip edges* also tie the equal and similar mentions of a word together. They form a star, whose
+*hub* is the mention that the chain alone finds likeliest to be an entity. With ``b`` as a mention's
+marginal under the chain alone, its edge has the potential
+
+    coupling[hub's label, own label] / sum of coupling[hub's label, y] * b[y] over all labels y.
+
+The divisor keeps repeats without a cue from outvoting the hub, however many they are. Skip edges
+close loops, so marginals come from loopy sum-product message passing, which runs until it
+converges. Arrays of potentials and messages have a row per label; label 0 is the background.
 """
 
 import math
@@ -16,6 +23,8 @@ import pandas as pd
 from limbwise.llm.arrays import run_bounds
 
 _LOG_FLOOR = np.float32(-25)
+# Weaker hubs get no edges, or the words of a repeated phrase would talk each other into a label.
+_LEAST_CUE = 0.5
 
 
 class Edges(NamedTuple):
@@ -32,64 +41,54 @@ class Edges(NamedTuple):
         return tokens[self.left][chosen], tokens[self.right][chosen]
 
 
-class Hubs(NamedTuple):
-    """Skip edges that share one potential, from ``tokens`` to the ``hub`` of each.
+class Stars(NamedTuple):
+    """Skip edges from ``tokens`` to the ``hub`` of each, grouped by hub. No stars share a token."""
 
-    A hub's tokens form parties, and each hears only the other parties. Both are numbered in
-    ascending order. The hub relays the strongest evidence for each label rather than the product
-    of all, in which enough repeats would outvote any cue, or add up to one that is not there.
-    Only odds above even count, so that repeated phrases cannot talk each other into a label.
-    """
+    hub: np.ndarray
+    tokens: np.ndarray
+    is_inflected: np.ndarray
+
+
+class Mentions(NamedTuple):
+    """The ``tokens`` that may be tied, by a ``group`` they share, and the ``form`` each has."""
 
     tokens: np.ndarray
-    hub: np.ndarray
-    party: np.ndarray
-
-    def touching(self, marked: np.ndarray) -> "Hubs":
-        """The hubs that have a marked token and more than one party."""
-        if not len(self.tokens):
-            return self
-        bounds = run_bounds(self.hub)
-        chosen = np.logical_or.reduceat(marked[self.tokens], bounds[:-1])
-        chosen &= self.party[bounds[:-1]] != self.party[bounds[1:] - 1]
-        members = chosen.repeat(np.diff(bounds))
-        return Hubs(*(column[members] for column in self))
-
-    def relayed(self, evidence: np.ndarray) -> np.ndarray:
-        """For each token, how far the other parties' best odds of each label exceed even odds."""
-        evidence = evidence.take(self.tokens, axis=1)
-        if not len(self.tokens):
-            return evidence
-        parties = run_bounds(self.party)
-        hubs = run_bounds(self.hub[parties[:-1]])
-        sizes = np.diff(hubs)
-
-        def over_hub(operation: np.ufunc, values: np.ndarray) -> np.ndarray:
-            return operation.reduceat(values, hubs[:-1], axis=1).repeat(sizes, axis=1)
-
-        odds = np.maximum.reduceat(evidence / evidence[0], parties[:-1], axis=1)
-        odds[1:] = np.maximum(odds[1:] - 1, 0)
-        best = over_hub(np.maximum, odds)
-        leads = odds == best
-        leads_alone = leads & (over_hub(np.add, leads) == 1)
-        others = np.where(leads_alone, over_hub(np.maximum, odds * ~leads), best)
-        return others.repeat(np.diff(parties), axis=1)
+    group: np.ndarray
+    form: np.ndarray
+
+    def ranked(self, beliefs: np.ndarray) -> "Mentions":
+        """The mentions by group, each led by that least likely to be background."""
+        order = np.lexsort((beliefs[0, self.tokens], self.group))
+        return Mentions(*(column[order] for column in self))
+
+    def stars(self, beliefs: np.ndarray, least_cue: float) -> Stars:
+        """The edges of each group whose leader is at least that likely to be an entity."""
+        tokens, group, form = self.ranked(beliefs)
+        bounds = run_bounds(group)
+        leader = bounds[:-1].repeat(np.diff(bounds))
+        hub = tokens[leader]
+        tied = (tokens != hub) & (1 - beliefs[0, hub] >= least_cue)
+        return Stars(hub[tied], tokens[tied], (form != form[leader])[tied])
 
 
 class TokenGraph(NamedTuple):
-    """Feature hashes with a column per token, each token's text, and the families of edges."""
+    """Feature hashes with a column per token, each token's text, and the mentions among them."""
 
     features: np.ndarray
     owner: np.ndarray
-    edges: Sequence[Edges | Hubs]
+    mentions: Mentions
+
+    def chain(self) -> Edges:
+        """The edges between neighbours in one text."""
+        return Edges(slice(None, -1), slice(1, None), np.diff(self.owner).nonzero()[0])
 
 
 @dataclass
 class SkipChainField:
-    """Weights per known feature and label, and a table of label pairs per family of edges.
+    """Weights per known feature and label, and log ``couplings`` of label pairs.
 
-    The last row of ``weights`` is zero and serves all unknown features. ``patience`` sets the
-    damping in ``propagate``.
+    The three couplings are for neighbours, equal mentions and inflected ones. The last row of
+    ``weights`` is zero and serves all unknown features. ``patience`` is that of ``MessagePassing``.
     """
 
     vocabulary: pd.Index
@@ -116,7 +115,7 @@ class SkipChainField:
         ).value_counts()
         vocabulary = sightings.index[sightings >= min_texts].sort_values()
         weights = np.zeros((len(vocabulary) + 1, labels), np.float32)
-        couplings = np.zeros((len(batches[0][0].edges), labels, labels), np.float32)
+        couplings = np.zeros((3, labels, labels), np.float32)
         field = cls(vocabulary, weights, couplings, patience)
         squares = [np.ones_like(weights), np.ones_like(couplings)]
         for graph, truth in [*batches] * epochs:
@@ -128,108 +127,143 @@ class SkipChainField:
 
     def marginals(self, graph: TokenGraph) -> np.ndarray:
         """The probability of each label at each token."""
-        potentials = self._potentials(self._rows(graph))
-        return propagate(potentials, graph.edges, np.exp(self.couplings), self.patience)[0]
+        passing = self._along_chain(graph, self._scores(self._rows(graph)))
+        alone = passing.beliefs()
+        stars = graph.mentions.stars(alone, _LEAST_CUE)
+        tables = np.exp(self.couplings[1 + stars.is_inflected])
+        passing.tie(stars, tables / (tables @ alone.T[stars.tokens, :, None]))
+        return passing.beliefs()
+
+    def cues(self, graph: TokenGraph) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The groups that have a mention fit to be a hub, those tokens, and how strong each is."""
+        beliefs = self._along_chain(graph, self._scores(self._rows(graph))).beliefs()
+        tokens, group, _ = graph.mentions.ranked(beliefs)
+        leaders = run_bounds(group)[:-1]
+        leaders = leaders[1 - beliefs[0, tokens[leaders]] >= _LEAST_CUE]
+        return group[leaders], tokens[leaders], 1 - beliefs[0, tokens[leaders]]
 
     def _rows(self, graph: TokenGraph) -> np.ndarray:
         return self.vocabulary.get_indexer(graph.features.ravel()).reshape(graph.features.shape)
 
-    def _potentials(self, rows: np.ndarray) -> np.ndarray:
-        scores = sum(self.weights.take(row, axis=0) for row in rows).T.copy()
-        return np.exp(np.maximum(scores - scores.max(axis=0), _LOG_FLOOR))
+    def _scores(self, rows: np.ndarray) -> np.ndarray:
+        return sum(self.weights.take(row, axis=0) for row in rows).T.copy()
+
+    def _along_chain(self, graph: TokenGraph, scores: np.ndarray) -> "MessagePassing":
+        tables = np.exp(self.couplings[:1])
+        return MessagePassing(_from_logs(scores), [graph.chain()], tables, self.patience)
 
     def _gradients(self, graph: TokenGraph, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Observed less expected counts, for the weights and for the couplings."""
-        rows, tables = self._rows(graph), np.exp(self.couplings)
-        potentials = self._potentials(rows)
-        beliefs, messages = propagate(potentials, graph.edges, tables, self.patience)
-        observed = np.eye(len(beliefs), dtype=np.float32)[:, truth]
-        known, shares = rows >= 0, _shares(graph)
+        """Observed less expected counts, for the weights and for the couplings.
+
+        By its divisor, a skip edge is the mention's distribution given the hub's label. So the
+        expected counts are those of a chain in which each mention sees its hub's true label.
+        """
+        rows = self._rows(graph)
+        scores = self._scores(rows)
+        stars = graph.mentions.stars(self._along_chain(graph, scores).beliefs(), least_cue=0)
+        seen_by_mention = (1 + stars.is_inflected, truth[stars.hub])
+        scores[:, stars.tokens] += self.couplings[seen_by_mention].T
+        passing = self._along_chain(graph, scores)
+
+        # All repeats of a word count as one example.
+        shares = np.ones(len(truth), np.float32)
+        shares[stars.tokens] /= np.bincount(stars.hub)[stars.hub]
+        beliefs, observed = passing.beliefs(), np.eye(len(scores), dtype=np.float32)[:, truth]
+        surprises, known = (observed - beliefs) * shares, rows >= 0
         features, tokens = rows[known], known.nonzero()[1]
-        by_label = [
-            np.bincount(features, surprise[tokens], len(self.weights))
-            for surprise in (observed - beliefs) * shares
-        ]
-        everywhere = np.ones(len(truth), bool)
-        local = potentials * _received(graph.edges, messages, Edges, np.arange(len(truth)))
-        by_family = []
-        for family, table, inbox in zip(graph.edges, tables, messages):
-            if isinstance(family, Hubs):
-                hubs = family.touching(everywhere)
-                left, receivers = hubs.relayed(local), hubs.tokens
-                true_left = hubs.relayed(observed + np.exp(_LOG_FLOOR))
-            else:
-                senders, receivers = family.touching(everywhere)
-                left, true_left = (beliefs / inbox[0])[:, senders], observed[:, senders]
-            left, right = left / left.sum(axis=0), (beliefs / inbox[-1])[:, receivers]
-            share = shares[receivers]
-            expected = table * (left * share / (left * (table @ right)).sum(axis=0) @ right.T)
-            seen = true_left * share / true_left.sum(axis=0) @ observed[:, receivers].T
-            by_family.append(seen - expected)
-            if isinstance(family, Hubs):
-                # A mention without a cue is no evidence against one elsewhere, so it stays neutral.
-                by_family[-1][0] = 0
-        return np.array(by_label).T, np.array(by_family)
-
-
-def propagate(
-    potentials: np.ndarray, families: Sequence[Edges | Hubs], tables: np.ndarray, patience: int
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The beliefs once no message changes any more, and each family's messages by receiver.
-
-    Edges have a leftward and a rightward array of messages, and hubs a single one. A sweep visits
-    only the surroundings of the last one's changes, so each text converges on its own. A message
-    takes smaller steps after every ``patience`` changes of its own, which ends oscillation without
+        by_label = [np.bincount(features, row[tokens], len(self.weights)) for row in surprises]
+
+        by_pair, table = np.zeros_like(self.couplings), np.exp(self.couplings[0])
+        np.add.at(by_pair, seen_by_mention, surprises.T[stars.tokens])
+        # A hub that is no entity says nothing about the other mentions.
+        by_pair[1:, 0] = 0
+        earlier, later = graph.chain().touching(np.ones(len(truth), bool))
+        ((leftward, rightward),), share = passing.messages, shares[later]
+        left, right = (beliefs / leftward)[:, earlier], (beliefs / rightward)[:, later]
+        expected = table * (left * share / (left * (table @ right)).sum(axis=0) @ right.T)
+        by_pair[0] = observed[:, earlier] * share @ observed[:, later].T - expected
+        return np.array(by_label).T, by_pair
+
+
+class MessagePassing:
+    """Sum-product messages over families of edges, passed until none changes any more.
+
+    ``messages`` has each family's leftward and rightward ones, by receiver. A sweep visits only the
+    surroundings of the last one's changes, so each text converges on its own. A message takes
+    smaller steps after every ``patience`` changes of its own, which ends oscillation without
     limiting how far evidence travels.
     """
-    messages = [
-        np.ones((1 if isinstance(family, Hubs) else 2, *potentials.shape), potentials.dtype)
-        for family in families
-    ]
-    inboxes = [inbox for sides in messages for inbox in sides]
-    changes = np.zeros((len(inboxes), potentials.shape[1]), potentials.dtype)
-    tolerance = np.sqrt(np.finfo(potentials.dtype).eps)
-    # Hubs hear a token's ``local`` belief, which leaves out what the hubs have told it.
-    local, beliefs = potentials.copy(), potentials.copy()
-    moved = np.ones(potentials.shape[1], bool)
-    while moved.any():
-        offers = []
-        for family, table, sides in zip(families, tables, messages):
-            if isinstance(family, Hubs):
-                hubs = family.touching(moved)
-                offers.append((hubs.tokens, table.T @ hubs.relayed(local)))
-            else:
-                left, right = family.touching(moved)
-                offers.append((left, table @ (beliefs.take(right, 1) / sides[1].take(right, 1))))
-                offers.append((right, table.T @ (beliefs.take(left, 1) / sides[0].take(left, 1))))
-        moved[:] = False
-        for (receivers, offer), inbox, count in zip(offers, inboxes, changes):
-            old, step = inbox.take(receivers, 1), 1 / (1 + np.floor(count[receivers] / patience))
-            new = old * (1 - step) + offer * (step / offer.sum(axis=0))
-            differs = (np.abs(new - old) > tolerance * old).any(axis=0)
-            changed = receivers[differs]
-            inbox[:, changed] = new.compress(differs, axis=1)
-            count[changed] += 1
-            moved[changed] = True
-        tokens = moved.nonzero()[0]
-        heard = potentials.take(tokens, 1) * _received(families, messages, Edges, tokens)
-        local[:, tokens] = heard
-        beliefs[:, tokens] = heard * _received(families, messages, Hubs, tokens)
-    return beliefs / beliefs.sum(axis=0), messages
-
-
-def _received(
-    families: Sequence[Edges | Hubs], messages: Sequence[np.ndarray], kind: type, tokens: np.ndarray
-) -> np.ndarray:
-    """The product of the messages that some tokens have from the families of one kind."""
-    chosen = (sides for family, sides in zip(families, messages) if isinstance(family, kind))
-    return math.prod(inbox.take(tokens, 1) for sides in chosen for inbox in sides)
-
-
-def _shares(graph: TokenGraph) -> np.ndarray:
-    """Each token's weight in training. All mentions on a hub count as one example."""
-    mentions = np.ones(len(graph.owner), np.float32)
-    for family in graph.edges:
-        if isinstance(family, Hubs):
-            np.maximum.at(mentions, family.tokens, np.bincount(family.hub)[family.hub])
-    return 1 / mentions
+
+    def __init__(
+        self, potentials: np.ndarray, families: Sequence[Edges], tables: np.ndarray, patience: int
+    ) -> None:
+        self._potentials, self._patience = potentials, patience
+        self._families, self._tables = families, tables
+        self.messages = np.ones((len(families), 2, *potentials.shape), potentials.dtype)
+        self._changes = np.zeros_like(self.messages[:, :, 0])
+        self._from_stars, self._beliefs = np.ones_like(potentials), potentials.copy()
+        self._settle(np.arange(potentials.shape[1]))
+
+    def beliefs(self) -> np.ndarray:
+        """The probability of each label at each token."""
+        return self._beliefs / self._beliefs.sum(axis=0)
+
+    def tie(self, stars: Stars, tables: np.ndarray) -> None:
+        """Add skip edges, each with its own table of the hub's labels by the token's."""
+        bounds, edges = run_bounds(stars.hub), np.arange(len(stars.hub))
+        hubs, sizes, labels = stars.hub[bounds[:-1]], np.diff(bounds), len(self._potentials)
+        inward, outward = np.full((2, labels, len(edges)), 1 / labels, tables.dtype)
+        changes = np.zeros((2, len(edges)), tables.dtype)
+        # A hub multiplies any number of messages, so it keeps their logarithms.
+        heard = np.zeros((labels, len(hubs)))
+        while len(edges):
+            rest = (np.log(self._local(hubs)) + heard).repeat(sizes, axis=1) - np.log(inward)
+            to_hubs = np.einsum("ehy,ye->he", tables, self._local(stars.tokens))
+            to_tokens = np.einsum("ehy,he->ye", tables, _from_logs(rest))
+            moved = np.union1d(
+                stars.hub[self._revise(inward, changes[0], edges, to_hubs)],
+                stars.tokens[self._revise(outward, changes[1], edges, to_tokens)],
+            )
+            if not len(moved):
+                return
+            heard = np.add.reduceat(np.log(inward), bounds[:-1], axis=1, dtype=np.float64)
+            self._from_stars[:, hubs] = _from_logs(heard)
+            self._from_stars[:, stars.tokens] = outward
+            self._settle(moved)
+
+    def _settle(self, moved: np.ndarray) -> None:
+        """Pass messages along the families' edges, starting from some tokens."""
+        while len(moved):
+            self._beliefs[:, moved] = self._local(moved) * self._from_stars.take(moved, 1)
+            senders, receivers = np.zeros((2, self._beliefs.shape[1]), bool)
+            senders[moved] = True
+            for index, (family, table) in enumerate(zip(self._families, self._tables)):
+                ends, sides = family.touching(senders), self.messages[index]
+                left, right = (
+                    self._beliefs.take(end, 1) / side.take(end, 1) for end, side in zip(ends, sides)
+                )
+                offers = table @ right, table.T @ left
+                for revision in zip(sides, self._changes[index], ends, offers):
+                    receivers[self._revise(*revision)] = True
+            moved = receivers.nonzero()[0]
+
+    def _revise(
+        self, inbox: np.ndarray, changes: np.ndarray, places: np.ndarray, offer: np.ndarray
+    ) -> np.ndarray:
+        """Move the messages at some places towards an offer, and return where they changed."""
+        old, step = inbox.take(places, 1), 1 / (1 + np.floor(changes[places] / self._patience))
+        new = old * (1 - step) + offer * (step / offer.sum(axis=0))
+        differs = (np.abs(new - old) > np.sqrt(np.finfo(old.dtype).eps) * old).any(axis=0)
+        changed = places[differs]
+        inbox[:, changed] = new.compress(differs, axis=1)
+        changes[changed] += 1
+        return changed
+
+    def _local(self, tokens: np.ndarray) -> np.ndarray:
+        """The beliefs of some tokens, without what skip edges tell them."""
+        received = (inbox.take(tokens, 1) for sides in self.messages for inbox in sides)
+        return math.prod(received, start=self._potentials.take(tokens, 1))
+
+
+def _from_logs(scores: np.ndarray) -> np.ndarray:
+    return np.exp(np.maximum(scores - scores.max(axis=0), _LOG_FLOOR))

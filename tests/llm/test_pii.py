@@ -3,9 +3,11 @@
 import hashlib
 import itertools
 import re
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +16,7 @@ from limbwise.llm import pii
 from limbwise.llm.pii import PiiTagger
 from limbwise.llm.pii_patterns import pattern_spans
 from limbwise.llm.queries import personal_data
-from limbwise.llm.skip_chain import Edges, Hubs, propagate
+from limbwise.llm.skip_chain import Edges, Mentions, MessagePassing, SkipChainField, TokenGraph
 from tests.llm.support import assert_columns_kept, documents, odd_documents, prose
 
 
@@ -87,7 +89,8 @@ def test_message_passing_is_exact_on_a_tree_and_close_on_a_loop(severed, toleran
     for y in itertools.product(range(3), repeat=5):
         links = [tables[0, y[i], y[i + 1]] for i in range(4) if i not in severed]
         exact[y, range(5)] += np.prod([*potentials[y, range(5)], *links, tables[1, y[0], y[4]]])
-    beliefs, _ = propagate(potentials, [chain, Edges(np.array([0]), np.array([4]))], tables, 10)
+    families = [chain, Edges(np.array([0]), np.array([4]))]
+    beliefs = MessagePassing(potentials, families, tables, 10).beliefs()
     assert beliefs == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
 
 
@@ -130,14 +133,65 @@ def test_messages_pass_until_they_reach_the_end_of_a_long_chain():
     potentials = np.ones((2, 300))
     potentials[0, 0] = 1e-9
     tables = np.array([[[0.999, 0.001], [0.001, 0.999]]])
-    beliefs, _ = propagate(potentials, [Edges(slice(None, -1), slice(1, None))], tables, 10)
+    chain = Edges(slice(None, -1), slice(1, None))
+    beliefs = MessagePassing(potentials, [chain], tables, 10).beliefs()
     assert beliefs[1] == pytest.approx((1 + 0.998 ** np.arange(300)) / 2)
 
 
-def test_a_hub_relays_the_best_odds_of_the_other_parties():
-    hubs = Hubs(np.arange(6), np.array([0, 0, 0, 0, 1, 1]), np.array([0, 0, 1, 2, 3, 4]))
-    evidence = np.array([[1.0] * 6, [9, 8, 2, 3, 5, 5], [0.5] * 6])
-    assert hubs.relayed(evidence).tolist() == [[1] * 6, [2, 2, 8, 8, 4, 4], [0] * 6]
+def enumerated_marginals(field, graph):
+    """The field as it is defined, summed over every labelling. Token ``i`` has feature ``i``."""
+    size, tables = len(graph.owner), np.exp(field.couplings)
+    y = np.array(list(itertools.product(range(3), repeat=size))).T
+    weight = np.exp(field.weights[np.arange(size)[:, None], y].sum(axis=0))
+
+    def marginals():
+        return np.array([(y == label) @ weight for label in range(3)]) / weight.sum()
+
+    for left in np.flatnonzero(np.diff(graph.owner) == 0):
+        weight *= tables[0, y[left], y[left + 1]]
+    alone, (tokens, groups, forms) = marginals(), graph.mentions
+    for group in set(groups):
+        form_of = dict(zip(tokens[groups == group], forms[groups == group]))
+        hub = min(form_of, key=lambda token: alone[0, token])
+        for token in form_of.keys() - {hub} if alone[0, hub] <= 0.5 else ():
+            table = tables[1 if form_of[token] == form_of[hub] else 2]
+            weight *= table[y[hub], y[token]] / (table @ alone[:, token])[y[hub]]
+    return alone, marginals()
+
+
+@pytest.mark.parametrize("seed", range(5))
+@pytest.mark.parametrize(
+    ("owner", "tolerance"), [([0, 0, 0, 1, 2, 2, 3, 4], 1e-6), ([0] * 8, 0.02)], ids=["tree", "loops"]
+)
+def test_marginals_with_hubs_are_those_of_enumeration(seed, owner, tolerance):
+    chance = np.random.default_rng(seed)
+    couplings = chance.normal(size=(3, 3, 3)) / 3 + np.eye(3) * [[[0]], [[1.5]], [[1]]]
+    field = SkipChainField(pd.RangeIndex(8), chance.normal(size=(9, 3)), couplings, 10)
+    mentions = Mentions(*np.array([[0, 3, 6, 1, 5, 7], [1, 1, 1, 2, 2, 2], [1, 1, 3, 2, 4, 2]]))
+    graph = TokenGraph(np.arange(8)[None], np.array(owner), mentions)
+    chain_only, exact = enumerated_marginals(field, graph)
+    assert field.marginals(graph) == pytest.approx(exact, abs=tolerance)
+    assert np.abs(exact - chain_only).max() > 0.1
+
+
+def test_passages_of_any_size_give_the_spans_of_one_field(tagger, monkeypatch):
+    text = f"{repeated(['Zorn', 'Zorns', '202-555-0143'] * 4)} Dear Ana Zorn, call me at "
+    text += f"202-555-0143 lo a@b.example {repeated(['Ana Zorn', 'Brambleton'] * 4)}"
+    whole = tagger.spans([text, ""])
+    assert len(whole[0]) == 19
+    for size in (37, 200, 1000):
+        monkeypatch.setattr(pii, "_FIELD_CHARS", size)
+        assert tagger.spans([text, ""]) == whole
+
+
+def test_a_very_long_text_is_tagged_whole_in_bounded_memory(tagger):
+    text = f"Ka mi Zorn lo. {prose(1, 20_000) * 40} Dear Zorn, ka mi."
+    tracemalloc.start()
+    names = found(tagger, text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert names == [("name", "Zorn")] * 2
+    assert peak < 12 * len(text)
 
 
 def test_words_that_only_begin_like_a_name_stay_untagged(tagger):
