@@ -1,13 +1,13 @@
 """Approximate nearest neighbours by cosine, from a permutation index.
 
 Vectors that lie close together see a fixed set of *pivots* in nearly the same order. Each vector
-is therefore represented by its nearest pivots, in order, and posted in their inverted files. A
-query reads the files of its own nearest pivots, ranks what it finds by Spearman's footrule between
-the two orders, and reranks the best by their exact cosine.
+is therefore represented by its nearest pivots, in order, and posted in the inverted files of the
+first few. A query reads the files of its own nearest pivots, ranks what it finds by Spearman's
+footrule between the two orders, and reranks a fixed number by their exact cosine.
 
-The rows are dealt by id into segments that each have their own inverted files, so that a crowd of
-equal vectors or a popular pivot never lands in one task. Every block of queries visits every
-*shelf* of a few segments. Each side is sent once per part of the other, so both are cut coarsely.
+The files lie end to end and are cut into *shelves* of equal size, so a full file spans several. A
+query travels only to the shelves that hold its files. How many postings it must read depends on
+how clustered the vectors are, and is measured first, by brute force on a few of the queries.
 
 Vectors that are null, all zero, of another length than most, or hold a null or non-finite
 component take no part, nor do null ids. A repeated id counts once, with its smallest vector.
@@ -18,23 +18,30 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from limbwise.llm.arrays import bounds_of
+from limbwise.functions.numbers import floor_div
+from limbwise.llm.arrays import bounds_of, distinct, ranges, run_bounds
 from limbwise.llm.frames import bounded_sample, task_count
+from limbwise.operators.skew import lookup
 from limbwise.settings import require_positive
-from limbwise.storage.workspace import stage
+from limbwise.storage.workspace import stage, stage_with_totals
 
 _LOG = logging.getLogger(__name__)
 
-_ROWS_AT_ONCE = 1024
-_COMPONENTS_PER_SIDE = 2**23
+# This bounds the pivots, which are broadcast, and what a task holds of either side.
+_COMPONENTS_AT_ONCE = 2**22
+_COSINES_AT_ONCE = 2**20
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND_COLUMNS = "query_id long, vec_id long, score double"
+_ROUTE = pa.list_(pa.struct({"shelf": pa.int64(), "files": pa.list_(pa.int64())}))
 
 
 @dataclass(frozen=True)
@@ -47,22 +54,24 @@ class PermutationIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, *, pivots: int = 2048, depth: int = 128
+        cls, vectors: DataFrame, *, pivots: int | None = None, depth: int = 128
     ) -> "PermutationIndex":
         """Index every usable row of ``vec_id`` and ``embedding`` by its ``depth`` nearest pivots.
 
-        The pivots are a sample of at most ``pivots`` distinct vectors. A query reads about
-        ``depth**2 / pivots`` postings per indexed row. The defaults suit vectors without any
-        cluster structure, the hardest case; clustered ones do with far less depth.
+        The pivots are a sample of at most ``pivots`` distinct vectors. More of them cost more now,
+        and let a query read less. The default balances the two at ``4 * rows ** (2 / 3)``, within
+        a bound of about four million components.
         """
-        require_positive(pivots=pivots, depth=depth)
         usable = _usable(vectors)
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
         commonest = F.max_by("length", F.struct("count", -F.col("length")))
-        length, others = lengths.agg(commonest, F.sum("count") - F.max("count")).first()
-        if others:
-            _LOG.warning("%d vectors are left out for another length than %d", others, length)
+        length, rows, total = lengths.agg(commonest, F.max("count"), F.sum("count")).first()
+        if rows != total:
+            _LOG.warning("%d vectors are left out for another length than %d", total - rows, length)
         length = length or 1
+        if pivots is None:
+            pivots = math.ceil(min(4 * (rows or 1) ** (2 / 3), _COMPONENTS_AT_ONCE / length))
+        require_positive(pivots=pivots, depth=depth)
         fitting = usable.where(F.size("embedding") == length).select("embedding")
         chosen = _unit_rows(bounded_sample(fitting, pivots).toArrow()["embedding"], length)
         depth = max(1, min(depth, len(chosen)))
@@ -73,70 +82,111 @@ class PermutationIndex:
         queries: DataFrame,
         k: int,
         *,
-        rerank_share: float = 0.08,
-        segment_rows: int = 8192,
-        shelf_segments: int = 8,
-        block_rows: int = 32_768,
+        reach: float = 0.97,
+        trial_queries: int = 256,
+        rerank: int = 2000,
+        files_per_row: int = 4,
+        shelf_rows: int = 16_384,
+        block_rows: int = 16_384,
     ) -> DataFrame:
         """Each query's ``k`` nearest rows other than that with its own id, or all if fewer.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score``; ties go
-        to the smaller id. Of each segment, ``rerank_share`` is reranked, but at least ``40 * k``
-        rows, and with them all whose footrule ties with the last. A task holds about ``block_rows``
-        queries and ``shelf_segments`` segments at most; neither changes the result.
+        to the smaller id. Every query reads as many postings as let a sample of ``trial_queries``
+        meet the share ``reach`` of their true neighbours, and reranks about ``rerank`` of them.
+        A task holds about ``shelf_rows`` postings and ``block_rows`` queries at most.
         """
-        require_positive(k=k, rerank_share=rerank_share, segment_rows=segment_rows)
-        require_positive(shelf_segments=shelf_segments, block_rows=block_rows)
-        spark = queries.sparkSession
+        require_positive(k=k, reach=reach, trial_queries=trial_queries, rerank=rerank)
+        require_positive(files_per_row=files_per_row, shelf_rows=shelf_rows, block_rows=block_rows)
+        affordable_rows = math.ceil(_COMPONENTS_AT_ONCE / self.pivots.shape[1])
         asked = stage(_represented(queries, self.pivots, self.depth))
-        segments = self.entries.count() // segment_rows + 1
-        affordable_rows = math.ceil(_COMPONENTS_PER_SIDE / self.pivots.shape[1])
-        blocks = asked.count() // min(block_rows, affordable_rows) + 1
-        # A small search takes narrower shelves, so that it still occupies every core.
-        fair_share = segments * blocks // spark.sparkContext.defaultParallelism
-        width = max(1, min(shelf_segments, affordable_rows // segment_rows, fair_share))
-        shelves = math.ceil(segments / width)
-        visitors = asked.withColumns({"block": _dealt(blocks), "shelf": _each_of(shelves)})
-        hosts = self.entries.withColumns({"segment": _dealt(segments), "block": _each_of(blocks)})
-        hosts = hosts.withColumn("shelf", F.col("segment") % shelves)
-        tasks, tile = task_count(spark, shelves * blocks), ["shelf", "block"]
-        visit = _Visit(*self.pivots.shape, self.depth, k, rerank_share)
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        posted_in = F.slice("permutation", 1, files_per_row)
+        rows = stage(self._contenders(k)).withColumn("files", posted_in)
+        files = InvertedFiles.measure(rows, self.pivots, min(shelf_rows, affordable_rows))
+        needed = _postings_needed(rows, files, bounded_sample(asked, trial_queries), k)
+        budget = max(int(np.quantile(needed or [0], reach)), rerank, files_per_row * (k + 1))
+        _LOG.info("each query reads about %d of %d postings", budget, files.sizes.sum())
+
+        visit = _Visit(*self.pivots.shape, self.depth, k, rerank / budget)
+        block_rows = min(block_rows, affordable_rows)
+        found = _meet(files.visitors(asked, budget), files.postings(rows), visit, block_rows)
+        once = found.repartition("query_id").dropDuplicates(["query_id", "vec_id"])
+        return _nearest(once, k).select("query_id", "rank", "vec_id", "score")
+
+    def _contenders(self, k: int) -> DataFrame:
+        """Ties go to the smaller id, so only ``k + 1`` of any equal vectors can be in an answer."""
+        place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        return self.entries.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
+@dataclass(frozen=True)
+class InvertedFiles:
+    """The number of postings in each pivot's file, and how many make up a shelf."""
+
+    pivots: np.ndarray
+    sizes: np.ndarray
+    shelf_rows: int
+
+    @classmethod
+    def measure(cls, rows: DataFrame, pivots: np.ndarray, shelf_rows: int) -> "InvertedFiles":
+        """Count the rows that name each pivot among their ``files``."""
+        sizes = np.zeros(len(pivots), np.int64)
+        counts = rows.select(F.explode("files").alias("file")).groupBy("file").count().toArrow()
+        sizes[counts["file"].to_numpy()] = counts["count"].to_numpy()
+        return cls(pivots, sizes, shelf_rows)
+
+    def postings(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``file`` that it is in, with the ``shelf`` of that posting."""
+        starts = bounds_of(self.sizes)[:-1]
+        layout = pa.table({"file": np.arange(len(starts)), "start": starts, "size": self.sizes})
+        place = F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")
         return (
-            visitors.repartition(tasks, *tile)
-            .groupBy(*tile)
-            .cogroup(hosts.repartition(tasks, *tile).groupBy(*tile))
-            .applyInArrow(
-                lambda block, shelf: visit.nearest(block, shelf),
-                "query_id long, vec_id long, score double",
-            )
-            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
+            rows.withColumn("file", F.explode("files"))
+            .join(F.broadcast(rows.sparkSession.createDataFrame(layout)), "file")
+            .withColumn("shelf", floor_div(place, self.shelf_rows))
+            .drop("files", "start", "size")
         )
 
+    def visitors(self, queries: DataFrame, budget: int) -> DataFrame:
+        """Each query once for every ``shelf`` on its route, with the ``files`` it reads there."""
+        shared = queries.sparkSession.sparkContext.broadcast(vars(self))
 
-class InvertedFiles:
-    """For each pivot, the rows that have it among their nearest, and in which place."""
+        @F.arrow_udf("array<struct<shelf long, files array<long>>>")
+        def routes(embeddings: pa.Array) -> pa.Array:
+            files = InvertedFiles(**shared.value)
+            vectors = _unit_rows(embeddings, files.pivots.shape[1])
+            return pa.array([files.route(vector, budget) for vector in vectors], _ROUTE)
 
-    def __init__(self, permutations: np.ndarray, pivots: int) -> None:
-        self._size, self._depth = permutations.shape
-        order = permutations.ravel().argsort()
-        cuts = bounds_of(np.bincount(permutations.ravel(), minlength=pivots))[1:-1]
-        self._rows = np.split(order // self._depth, cuts)
-        self._closeness = np.split((self._depth - order % self._depth).astype(float), cuts)
+        routed = stage(queries.withColumn("route", routes("embedding")))
+        return routed.select(*queries.columns, F.inline("route"))
 
-    def footrule(self, permutation: np.ndarray) -> np.ndarray:
-        """Each row's summed difference in places, where an absent pivot takes the place after all.
+    def read_before(self, vector: np.ndarray) -> np.ndarray:
+        """For each file, the postings in all files whose pivots are nearer to a vector."""
+        order, before = np.argsort(-(self.pivots @ vector)), np.empty_like(self.sizes)
+        before[order] = bounds_of(self.sizes[order])[:-1]
+        return before
 
-        Disjoint lists are ``depth * (depth + 1)`` apart, and each shared pivot takes off twice the
-        distance of its later place from the end. So only the query's own files need reading.
-        """
-        pivots = permutation.tolist()
-        rows = np.concatenate([self._rows[pivot] for pivot in pivots])
-        theirs = [self._closeness[pivot] for pivot in pivots]
-        own = np.arange(self._depth, 0, -1, dtype=float).repeat(list(map(len, theirs)))
-        shared = np.bincount(rows, np.minimum(own, np.concatenate(theirs)), self._size)
-        return self._depth * (self._depth + 1) - 2 * shared
+    def route(self, vector: np.ndarray, budget: int) -> list[tuple[int, np.ndarray]]:
+        """A vector's nearest files by shelf. They hold over ``budget`` postings, or are all."""
+        files = ((self.read_before(vector) <= budget) & (self.sizes > 0)).nonzero()[0]
+        ends = self.sizes.cumsum()[files]
+        firsts = (ends - self.sizes[files]) // self.shelf_rows
+        spans = (ends - 1) // self.shelf_rows - firsts + 1
+        shelves, files = ranges(firsts, spans), files.repeat(spans)
+        return [(shelves[low], files[low:high]) for low, high in pairwise(run_bounds(shelves))]
+
+
+def footrule(permutation: np.ndarray, others: np.ndarray, pivots: int) -> np.ndarray:
+    """Each row's summed difference in places, where an absent pivot takes the place after all.
+
+    Disjoint lists are ``depth * (depth + 1)`` apart, and each shared pivot takes off twice the
+    distance of its later place from the end.
+    """
+    depth = len(permutation)
+    from_end = np.arange(depth, 0, -1, dtype=np.min_scalar_type(depth))
+    own = np.zeros(pivots, from_end.dtype)
+    own[permutation] = from_end
+    return depth * (depth + 1) - 2 * np.minimum(own.take(others), from_end).sum(1, np.int64)
 
 
 @dataclass(frozen=True)
@@ -150,20 +200,23 @@ class _Visit:
     rerank_share: float
 
     def nearest(self, block: pa.Table, shelf: pa.Table) -> pa.Table:
-        """Each query's best ``k`` rows of each segment on the shelf."""
-        found = [_FOUND.empty_table()]
-        for number in shelf["segment"].unique() if len(block) else ():
-            answers = self._search(block, shelf.filter(pc.equal(shelf["segment"], number)))
-            found.append(pa.table(list(map(np.concatenate, zip(*answers))), schema=_FOUND))
-        return pa.concat_tables(found)
-
-    def _search(self, block: pa.Table, segment: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-        ids, vectors, permutations = self._unpack(segment)
-        files = InvertedFiles(permutations, self.pivots)
-        last = min(len(ids) - 1, max(40 * self.k, math.ceil(self.rerank_share * len(ids))))
-        for query_id, vector, permutation in zip(*self._unpack(block)):
-            distances = files.footrule(permutation)
-            near = (distances <= np.partition(distances, last)[last]) & (ids != query_id)
+        """Each query's best ``k`` rows in the files that it reads on the shelf."""
+        if not (len(block) and len(shelf)):
+            return _FOUND.empty_table()
+        answers = self._search(block, shelf.sort_by("file"))
+        return pa.table(list(map(np.concatenate, zip(*answers))), schema=_FOUND)
+
+    def _search(self, block: pa.Table, shelf: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        ids, vectors, permutations = self._unpack(shelf)
+        _, firsts, same = np.unique(ids, return_index=True, return_inverse=True)
+        posted_in, row_of = shelf["file"].to_numpy().astype(np.int64), firsts[same]
+        for query_id, vector, permutation, files in zip(*self._unpack(block), block["files"]):
+            starts = posted_in.searchsorted(files.values)
+            read = row_of[ranges(starts, posted_in.searchsorted(files.values, "right") - starts)]
+            near = distinct(read[ids[read] != query_id])
+            if (quota := max(self.k, math.ceil(self.rerank_share * len(read)))) < len(near):
+                distances = footrule(permutation, permutations[near], self.pivots)
+                near = near[distances <= np.partition(distances, quota - 1)[quota - 1]]
             # Unlike a matrix product, this sums equal rows alike, so their ties are exact.
             scores = (vectors[near] * vector).sum(axis=1)
             best = np.lexsort((ids[near], -scores))[: self.k]
@@ -174,6 +227,59 @@ class _Visit:
         return rows["vec_id"].to_numpy(), _unit_rows(rows["embedding"], self.length), permutations
 
 
+def _meet(visitors: DataFrame, postings: DataFrame, visit: _Visit, block_rows: int) -> DataFrame:
+    """Pay all visits. A shelf is sent once for each block of its visitors, if it has any."""
+    blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
+    demand, totals = stage_with_totals(visitors.groupBy("shelf").agg(blocks), tiles=F.sum("blocks"))
+    tiles = totals["tiles"] or 1
+    tasks = task_count(visitors.sparkSession, tiles)
+    one = F.pmod(F.xxhash64("vec_id"), "blocks") + 1
+    each = F.explode(F.sequence(F.lit(1), "blocks"))
+    guests, hosts = (
+        lookup(rows, demand, ["shelf"], max_rows=tiles)
+        .select(*rows.drop("shelf").columns, F.col("shelf").alias("shelf"), block.alias("block"))
+        .repartition(tasks, "shelf", "block")
+        .groupBy("shelf", "block")
+        for rows, block in ((visitors, one), (postings, each))
+    )
+    return guests.cogroup(hosts).applyInArrow(
+        lambda block, shelf: visit.nearest(block, shelf), _FOUND_COLUMNS
+    )
+
+
+def _postings_needed(rows: DataFrame, files: InvertedFiles, trial: DataFrame, k: int) -> list[int]:
+    """For each true neighbour of a few queries, the postings read before a file that has it."""
+    queries = trial.toArrow()
+    ids, vectors = queries["vec_id"], _unit_rows(queries["embedding"], files.pivots.shape[1])
+    scan = partial(_exact_neighbours, query_ids=ids.to_numpy(), queries=vectors, k=k)
+    best = rows.drop("permutation").mapInArrow(scan, f"{_FOUND_COLUMNS}, files array<int>")
+    homes = _nearest(best, k).groupBy("query_id").agg(F.collect_list("files")).collect()
+    vector_of = dict(zip(ids.to_pylist(), vectors))
+    return [
+        needed
+        for query_id, posted_in in homes
+        for needed in files.read_before(vector_of[query_id])[posted_in].min(axis=1)
+    ]
+
+
+def _exact_neighbours(
+    batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, count = batch["vec_id"].to_numpy(), min(k + 1, len(batch))
+        scores = queries @ _unit_rows(batch["embedding"], queries.shape[1]).T
+        best = scores.argpartition(-count, axis=1)[:, -count:]
+        query, place = (ids[best] != query_ids[:, None]).nonzero()
+        row = best[query, place]
+        found = pa.record_batch([query_ids[query], ids[row], scores[query, row]], schema=_FOUND)
+        yield found.append_column("files", batch["files"].take(row).cast(pa.list_(pa.int32())))
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     """Single-precision vectors stay as they are, and are only widened inside the tasks."""
     embedding = F.col("embedding")
@@ -193,11 +299,12 @@ def _represented(vectors: DataFrame, pivots: np.ndarray, depth: int) -> DataFram
     def nearest_pivots(embeddings: pa.Array) -> pa.Array:
         rows = _unit_rows(embeddings, length)
         nearest = np.empty((len(rows), depth), np.int32)
-        for first in range(0, len(rows), _ROWS_AT_ONCE):
-            remoteness = -rows[first : first + _ROWS_AT_ONCE] @ shared.value.T
+        step = math.ceil(_COSINES_AT_ONCE / len(shared.value))
+        for first in range(0, len(rows), step):
+            remoteness = -rows[first : first + step] @ shared.value.T
             near = remoteness.argpartition(depth - 1)[:, :depth]
             order = np.take_along_axis(remoteness, near, 1).argsort()
-            nearest[first : first + _ROWS_AT_ONCE] = np.take_along_axis(near, order, 1)
+            nearest[first : first + step] = np.take_along_axis(near, order, 1)
         return pa.FixedSizeListArray.from_arrays(nearest.ravel(), depth).cast(pa.list_(pa.int32()))
 
     narrowest = "array<short>" if len(pivots) <= 2**15 else "array<int>"
@@ -215,11 +322,3 @@ def _unit_rows(embeddings: pa.Array | pa.ChunkedArray, length: int) -> np.ndarra
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
-
-
-def _dealt(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -1,3 +1,4 @@
+import logging
 import math
 
 import numpy as np
@@ -6,14 +7,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from limbwise.llm.permutation_index import InvertedFiles, PermutationIndex
+from limbwise.llm.permutation_index import InvertedFiles, PermutationIndex, footrule
 from limbwise.llm.queries import nearest_embeddings
 
 
 def vectors(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    clashing = ["permutation", "segment", "shelf", "block", "score", "rank", "length", "count"]
+    clashing = ["permutation", "files", "shelf", "block", "score", "rank", "length", "count"]
     return spark.createDataFrame(table).withColumns(dict.fromkeys(clashing, F.lit("mine")))
 
 
@@ -31,13 +32,13 @@ def recall(result, matrix, queries, k=5):
     return hits / (k * len(queries))
 
 
-def test_the_inverted_files_give_the_footrule():
+def test_the_footrule_is_the_summed_difference_in_places():
     chance = np.random.default_rng(0)
     orders = np.array([chance.permutation(30)[:6] for _ in range(50)])
     places = np.full((50, 30), 6)
     np.put_along_axis(places, orders, np.arange(6), axis=1)
-    footrule = InvertedFiles(orders, 30).footrule(orders[0])
-    assert footrule.tolist() == np.abs(places - places[0]).sum(axis=1).tolist()
+    distances = footrule(orders[0], orders, 30)
+    assert distances.tolist() == np.abs(places - places[0]).sum(axis=1).tolist()
 
 
 def test_recall_of_the_job(spark, data_folder):
@@ -46,7 +47,7 @@ def test_recall_of_the_job(spark, data_folder):
     assert recall(result, np.stack(table.embedding).astype(float), range(0, len(table), 50)) > 0.95
 
 
-def test_recall_across_segments_and_blocks(spark):
+def test_recall_across_shelves_and_blocks(spark):
     chance = np.random.default_rng(1)
     matrix = chance.normal(size=(12_000, 64)) * chance.lognormal(size=(12_000, 1))
     rows = vectors(spark, enumerate(matrix))
@@ -54,12 +55,32 @@ def test_recall_across_segments_and_blocks(spark):
     assert recall(result, matrix, range(0, 12_000, 100)) > 0.9
 
 
-def test_wider_shelves_and_blocks_leave_the_result_as_it_is(spark):
+def test_wider_blocks_leave_the_result_as_it_is(spark):
     rows = vectors(spark, enumerate(np.random.default_rng(2).normal(size=(6000, 16))))
     index, queries = PermutationIndex.build(rows, pivots=64, depth=8), rows.where("vec_id < 30")
-    narrow = index.search(queries, 2, segment_rows=200, shelf_segments=1, block_rows=8).collect()
+    narrow = index.search(queries, 2, shelf_rows=2000, block_rows=8).collect()
     assert len(narrow) == 60
-    assert sorted(narrow) == sorted(index.search(queries, 2, segment_rows=200).collect())
+    assert sorted(narrow) == sorted(index.search(queries, 2, shelf_rows=2000).collect())
+
+
+def test_a_route_has_the_nearest_files_and_every_shelf_of_a_full_one():
+    files = InvertedFiles(np.eye(4), np.array([3, 25, 0, 9]), shelf_rows=10)
+    vector = np.array([0.5, 0.4, 0.7, 0.1])
+    assert files.read_before(vector).tolist() == [0, 3, 0, 28]
+    for budget, expected in [(2, [(0, [0])]), (3, [(0, [0, 1]), (1, [1]), (2, [1])])]:
+        assert [(shelf, own.tolist()) for shelf, own in files.route(vector, budget)] == expected
+
+
+def test_clustered_vectors_are_found_in_a_small_share_of_the_postings(spark, caplog):
+    chance = np.random.default_rng(3)
+    matrix = chance.normal(size=(200, 32)).repeat(40, axis=0) + chance.normal(size=(8000, 32)) / 3
+    rows = vectors(spark, enumerate(matrix))
+    with caplog.at_level(logging.INFO, "limbwise"):
+        queries = rows.where("vec_id % 50 = 0")
+        result = PermutationIndex.build(rows).search(queries, 5, rerank=100, trial_queries=40)
+    read, postings = caplog.records[-1].args
+    assert read < postings / 100
+    assert recall(result, matrix, range(0, 8000, 50)) > 0.9
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
@@ -72,7 +93,7 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
 
 def test_ties_in_a_crowd_of_equal_vectors_go_to_the_smaller_ids(spark):
     rows = vectors(spark, [(n, [0.3, 0.7, n % 3 * n]) for n in range(3000)])
-    result = PermutationIndex.build(rows).search(rows.where("vec_id = 6"), 4, segment_rows=2000)
+    result = PermutationIndex.build(rows).search(rows.where("vec_id = 6"), 4, shelf_rows=2000)
     assert [row.vec_id for row in result.orderBy("rank").collect()] == [0, 3, 9, 12]
 
 
