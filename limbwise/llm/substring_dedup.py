@@ -7,8 +7,8 @@ first dealt into shards in such a way that equal windows always meet:
 1. A window's *anchor* is the smallest hash of the shorter strings inside it. Equal windows have
    equal anchors, so a window whose anchor occurs nowhere else needs no sorting.
 2. An anchor's *home* is the stretch in which one chosen text holds it. Consecutive windows with
-   one home form a *passage*, and a home's passages share a shard. Two copies of a passage stand
-   for any number.
+   one home form a *passage*, and a home's passages share a shard. Equal passages are sorted once,
+   and each of their suffixes then stands for that many ``copies``.
 3. A home that draws too much, such as a licence quoted in countless settings, is dealt out again
    with whole windows as anchors and with short homes. Its passages are then mere parts of a short
    stretch, of which there are only so many, however large the corpus.
@@ -37,6 +37,7 @@ from limbwise.operators.skew import lookup
 from limbwise.settings import require_positive
 from limbwise.storage.workspace import Scratch, stage, stage_with_totals
 
+_TEXT = ("text_id", "body", "routed", "copies")
 _SPANS = "text_id long, window int, start long, end long"
 _SEPARATOR = 256
 _WINDOWS_AT_ONCE = 2**15
@@ -69,7 +70,8 @@ def remove_repeats(
     if min_bytes > MAX_DEPTH:
         raise ValueError(f"min_bytes must be at most {MAX_DEPTH}, not {min_bytes!r}")
     numbered, body = _numbered(docs), whole_text("row.text").cast("binary")
-    texts = numbered.select("text_id", body.alias("body"), F.length(body).alias("routed"))
+    whole = {"body": body, "routed": F.length(body), "copies": F.lit(1)}
+    texts = numbered.withColumns(whole).select(*_TEXT)
 
     def runs_at(length: int) -> Column:
         run = F.when(F.col("window") == length, F.struct("start", "end"))
@@ -114,21 +116,21 @@ class _Search:
     def repeated_spans(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
         """Spans that together cover just the repeats in rows of ``text_id`` and ``body``.
 
-        Only repeats whose first window lies within a body's first ``routed`` bytes count.
+        Only repeats whose first window lies within a body's first ``routed`` bytes count, and a
+        row stands for so many ``copies`` of itself.
         """
         passages = self._passages(texts, anchor_bytes)
         content = F.concat(F.col("routed").cast("string").cast("binary"), F.lit(b":"), "body")
         digest = F.unhex(F.sha2(content, 256)).alias("digest")
         pooled = self.scratch.stage(
             passages.groupBy("home", "body", "routed")
-            .count()
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2)))))
-            .select("home", "body", "routed", "copy", digest, F.length("body").alias("bytes"))
+            .agg(F.sum("copies").alias("copies"))
+            .select("*", digest, F.length("body").alias("bytes"))
             .withColumn("text_id", F.monotonically_increasing_id())
         )
         found = self._sort_shards(pooled, last_deal=anchor_bytes == self.window)
-        first_copies = pooled.where(F.col("copy") == 1).select("text_id", "digest")
-        by_digest = self.scratch.stage(found.join(first_copies, "text_id").drop("text_id"))
+        digests = pooled.select("text_id", "digest")
+        by_digest = self.scratch.stage(found.join(digests, "text_id").drop("text_id"))
         return (
             passages.select("text_id", "offset", digest)
             .join(by_digest, "digest")
@@ -137,7 +139,7 @@ class _Search:
 
     def _passages(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
         anchored = self.scratch.stage(
-            texts.select("text_id", F.substring("body", 1, "routed").alias("body")).mapInArrow(
+            texts.withColumn("body", F.substring("body", 1, "routed")).mapInArrow(
                 partial(_anchor_runs, window=self.window, anchor_bytes=anchor_bytes),
                 "text_id long, start long, end long, anchor long, occurrences long",
             )
@@ -158,7 +160,7 @@ class _Search:
         body = F.substring("body", offset + 1, routed + (self.longest - self.window))
         columns = [offset.alias("offset"), "home", body.alias("body"), routed.alias("routed")]
         found = lookup(texts, shared, ["text_id"], max_rows=totals["rows"])
-        return self.scratch.stage(found.select("text_id", *columns))
+        return self.scratch.stage(found.select("text_id", "copies", *columns))
 
     def _sort_shards(self, pooled: DataFrame, last_deal: bool) -> DataFrame:
         """The repeated spans of pooled passages. One long passage alone does not crowd a home."""
@@ -176,13 +178,13 @@ class _Search:
         windows = sorted({self.window, self.longest})
         spans = (
             ordinary.repartition(tasks, "home")
-            .select(shard.alias("shard"), "text_id", "body", "routed")
+            .select(shard.alias("shard"), *_TEXT)
             .sortWithinPartitions("shard")
             .mapInArrow(partial(_sort_in_turn, windows=windows, memory=self.memory), _SPANS)
         )
         if crowded is None:
             return spans
-        rest = pooled.join(crowded, "home", "left_semi").select("text_id", "body", "routed")
+        rest = pooled.join(crowded, "home", "left_semi").select(*_TEXT)
         return spans.unionByName(self.repeated_spans(rest, self.window))
 
 
@@ -190,11 +192,13 @@ def _sort_in_turn(
     batches: Iterator[pa.RecordBatch], windows: list[int], memory: Memory
 ) -> Iterator[pa.RecordBatch]:
     for shard in batches_by(batches, "shard"):
-        text, ids, routed, bounds = _concatenate(shard, memory)
+        text, ids, routed, copies, bounds = _concatenate(shard, memory)
         is_routed = memory.zeros(len(text), bool)
-        for start, stop in zip(bounds, bounds[:-1] + routed - windows[0] + 1):
-            is_routed[start:stop] = True
         marks = {window: memory.zeros(len(text), bool) for window in windows}
+        for start, stop, count in zip(bounds, bounds[:-1] + routed - windows[0] + 1, copies):
+            is_routed[start:stop] = True
+            for repeated in marks.values():
+                repeated[start:stop] = count > 1
         suffixes = sorted_suffixes(text, _SEPARATOR + 1, windows[-1], memory)
         for here, previous, common in _among(suffixes, is_routed):
             for window, repeated in marks.items():
@@ -237,7 +241,7 @@ def _spans_at(
 
 
 def _concatenate(batches: Iterator[pa.RecordBatch], memory: Memory) -> tuple[np.ndarray, ...]:
-    """A shard's passages as one text with a separator after each; ids, routed bytes and bounds."""
+    """A shard's passages as one text with a separator after each; their other columns; bounds."""
     text, size, described = memory.zeros(0, np.uint16), 0, []
     for batch in batches:
         data, bounds = flat_bytes(batch["body"])
@@ -247,9 +251,10 @@ def _concatenate(batches: Iterator[pa.RecordBatch], memory: Memory) -> tuple[np.
             text[:size] = filled
         text[size : size + len(symbols)] = symbols
         size += len(symbols)
-        described.append(np.stack([batch["text_id"], batch["routed"], np.diff(bounds) + 1]))
-    ids, routed, lengths = np.hstack(described)
-    return text[:size], ids, routed, bounds_of(lengths)
+        columns = [batch[name] for name in ("text_id", "routed", "copies")]
+        described.append(np.stack([*columns, np.diff(bounds) + 1]))
+    *columns, lengths = np.hstack(described)
+    return text[:size], *columns, bounds_of(lengths)
 
 
 def _anchor_runs(
@@ -276,7 +281,7 @@ def _anchor_runs(
                     "start": starts[firsts] - origins,
                     "end": stops[runs[1:] - 1] - origins + window - 1,
                     "anchor": anchors[firsts].view(np.int64),
-                    "occurrences": np.diff(runs),
+                    "occurrences": np.diff(runs) * batch["copies"][rows].to_numpy()[owners[firsts]],
                 }
             )
 
