@@ -5,22 +5,28 @@ the next, and otherwise *rises*; a *valley* is a rising suffix after a falling o
 of the valleys, one pass through a priority queue induces all falling suffixes and a second all
 rising ones. The valleys are ordered by recursion on the names of the strings between them.
 
-The queues carry *suffix tuples*: a position and a common-prefix length, packed in 64 bits. All
-work goes a block at a time and long arrays are mapped files, so a task's own memory does not grow
-with its shard.
+The queues carry *suffix tuples*: a position, a common-prefix length, and the runs of symbols that
+precede the suffix, back to the previous valley. Induction therefore does not read the text, except
+to refill the rare tuple that had no room for all those runs. Every other look-up by position is
+first regrouped through a pile on disk. So the long arrays, which are mapped files, are read and
+written a stretch at a time, and only tables with an entry per symbol are accessed at random.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 from limbwise.llm.arrays import ranges, run_bounds
-from limbwise.llm.spill import Memory, SpillingQueue, stable_order
+from limbwise.llm.spill import Memory, Pile, Records, SpillingQueue, stable_order
 
 _COMMON_BITS = 16
 MAX_DEPTH = 2**_COMMON_BITS - 1
+_CARRIED_RUNS = 9
 
-Suffixes = tuple[np.ndarray, np.ndarray]
+# The keys of some suffixes, and a column for each one's tuple. The first row packs its position and
+# its common length with the suffix before it; the others are from ``_Level.carried``.
+Seeds = tuple[np.ndarray, np.ndarray]
 Neighbours = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -35,16 +41,16 @@ def sorted_suffixes(
     if len(text) == 0:
         return
     level = _Level(text, alphabet, memory)
-    order = level.induce(_sorted_valleys(level, depth), depth, measure=True)
-    for positions, previous, common in _neighbours(order, memory):
-        yield positions, previous, _extended(text, positions, previous, common, depth)
+    descending = level.induce(_sorted_valleys(level, depth), depth, measure=True)[0]
+    level.complete(descending, depth)
+    yield from _neighbours(descending[::-1], memory)
 
 
 class _Level:
     """One text of the recursion, prepared for induction.
 
     A suffix's key holds its first symbol, whether it falls, and how often that symbol repeats.
-    Keys order suffixes as their symbols do, and let a whole run be induced in one step.
+    Keys order suffixes as their symbols do, and the key at the head of a run describes all of it.
     """
 
     def __init__(self, text: np.ndarray, alphabet: int, memory: Memory) -> None:
@@ -56,24 +62,75 @@ class _Level:
         self.keys = memory.zeros(self.size + 1, self.index_type)
         longest = self._measure_runs(text, alphabet)
         self._assign_keys(text, longest)
+        self._key_bits = self.key_count.bit_length()
+        self._shifts = range(0, 64 - self._key_bits, self._key_bits)
+        # Refilling from a resident text is cheaper than moving wider tuples.
+        runs = _CARRIED_RUNS if self.size > memory.resident_items else 1
+        self.width = 1 + math.ceil(runs / len(self._shifts))
 
     def valleys_in(self, positions: np.ndarray | slice) -> np.ndarray:
         """Which of these positions are valleys."""
         return (self.run_before[positions] > 0) & ~self.falls[positions]
 
-    def induce(self, valleys: Iterable[Suffixes], depth: int, *, measure: bool) -> np.ndarray:
-        """The ascending tuples of all suffixes, each with what it has in common with the next.
+    def seeds(self, positions: np.ndarray, common: np.ndarray | int) -> Seeds:
+        """The keys and tuples of some valleys, or of the empty suffix."""
+        packed = positions << _COMMON_BITS | common
+        return self.keys[positions], np.vstack((packed, self.carried(positions)))
+
+    def carried(self, positions: np.ndarray) -> np.ndarray:
+        """The keys of the runs before some others, nearest first, packed into a column of words.
+
+        They reach back to the previous valley. A word is negative if further runs follow its own.
+        """
+        words = np.zeros((self.width - 1, len(positions)), np.int64)
+        unfinished = np.arange(len(positions))
+        for word in words:
+            for shift in self._shifts:
+                positions = positions - np.abs(self.run_before[positions])
+                word[unfinished] |= self.keys[positions].astype(np.int64) << shift
+                more = ((positions > 0) & ~self.valleys_in(positions)).nonzero()[0]
+                if not len(more):
+                    return words
+                unfinished, positions = unfinished[more], positions[more]
+            word[unfinished] |= -1 << len(self._shifts) * self._key_bits
+        return words
+
+    def induce(self, valleys: Iterable[Seeds], depth: int, *, measure: bool) -> np.ndarray:
+        """The tuples of all suffixes in descending order. Valleys have no runs left to carry.
 
         Unless ``measure`` is set, induced symbols add nothing to the common length, which then
         only tells whether neighbours are equal up to their next valley.
         """
         upward = self._pass(valleys, depth, measure, downward=False)
-        falling = (
-            (positions[keep], common[keep])
-            for positions, _, common in _neighbours(upward[::-1], self.memory)
-            for keep in [self.falls[positions]]
-        )
-        return self._pass(falling, depth, measure, downward=True)[::-1]
+        return self._pass(self._falling(upward), depth, measure, downward=True).items
+
+    def complete(self, packed: np.ndarray, depth: int) -> None:
+        """Raise the common lengths of ordered suffixes from lower bounds to their true values."""
+
+        def pairs() -> Iterator[Records]:
+            for block in self.memory.blocks(len(packed) - 1):
+                common, slots = packed[1:][block] & MAX_DEPTH, np.arange(block.start, block.stop)
+                ends = [(side[block] >> _COMMON_BITS) + common for side in (packed, packed[1:])]
+                yield *ends, slots + 1, depth - common
+
+        gains = self._gains(self.memory.regrouped(pairs(), self.size))
+        for slots, gain in self.memory.regrouped(gains, len(packed)):
+            np.add.at(packed, slots, gain)
+
+    def _gains(self, pairs: Iterable[Records]) -> Iterator[Records]:
+        """Compare two positions a run at a time, and tell a slot of each gain within its room."""
+        while pairs:
+            keyed = ((second, first, self.keys[first], *rest) for first, second, *rest in pairs)
+            pairs = Pile(self.size, self.memory)
+            for second, first, key, slots, room in self.memory.regrouped(keyed, self.size):
+                other = self.keys[second]
+                alike = (self._symbol_of.take(key) == self._symbol_of.take(other)).nonzero()[0]
+                key, other, room = key[alike], other[alike], room[alike]
+                gain = np.minimum(np.abs(self._run_of[[key, other]]).min(axis=0), room)
+                yield slots[alike], gain
+                goes_on = (key == other) & (gain < room)
+                alike, gain, room = alike[goes_on], gain[goes_on], room[goes_on]
+                pairs.add((first[alike] + gain, second[alike] + gain, slots[alike], room - gain))
 
     def _measure_runs(self, text: np.ndarray, alphabet: int) -> np.ndarray:
         """Leave each suffix's repeat count in ``keys``, and return each symbol's longest run."""
@@ -101,62 +158,86 @@ class _Level:
         self.upward_sizes = self.memory.zeros(self.key_count, np.int64)
         self.downward_sizes = self.memory.zeros(self.key_count, np.int64)
         self.upward_sizes[0], self.valley_count = 1, 0
+        # A key's symbol plus one, and its repeats, positive if it falls. One more key has no run.
+        self._symbol_of, self._run_of = self.memory.zeros(self.key_count + 1, self.index_type, 2)
         for block in self.memory.blocks(self.size):
             symbols, repeats, falls = text[block], self.keys[block], self.falls[block]
             low, high = 2 * bounds[symbols], 2 * bounds[1:][symbols] + 1
-            self.keys[block] = keys = np.where(falls, low + repeats, high - repeats)
-            valleys = self.valleys_in(block)
+            keys = np.where(falls, low + repeats, high - repeats)
+            self._symbol_of[keys] = symbols.astype(self.index_type) + 1
+            self._run_of[keys] = np.where(falls, repeats, -repeats)
+            self.keys[block], valleys = keys, self.valleys_in(block)
             self.valley_count += int(valleys.sum())
             np.add.at(self.upward_sizes, keys[falls | valleys], 1)
             np.add.at(self.downward_sizes, self.key_count - 1 - keys, 1)
 
+    def _falling(self, upward: SpillingQueue) -> Iterator[Seeds]:
+        """The falling suffixes that the upward pass served, turned round for the downward one."""
+        above = 0
+        for block in reversed(self.memory.blocks(upward.total)):
+            keys, tuples = upward.priorities(block), upward.items[:, block]
+            common = np.append(tuples[0] & MAX_DEPTH, above)
+            chosen = (self._run_of[keys] > 0).nonzero()[0][::-1]
+            tuples, above = tuples.take(chosen, axis=1), common[0]
+            tuples[0] += np.diff(common)[chosen]
+            yield keys[chosen], tuples
+
     def _pass(
-        self, seeds: Iterable[Suffixes], depth: int, measure: bool, *, downward: bool
-    ) -> np.ndarray:
+        self, seeds: Iterable[Seeds], depth: int, measure: bool, *, downward: bool
+    ) -> SpillingQueue:
         """Serve the seeds and all that they induce, each with its common length to the last."""
-        queue = SpillingQueue(self.downward_sizes if downward else self.upward_sizes, self.memory)
+        sizes = self.downward_sizes if downward else self.upward_sizes
+        queue = SpillingQueue(sizes, self.memory, self.width)
         # For each priority, the tuples served up to the one that last induced into it.
         last_inducer = self.memory.zeros(self.key_count, np.int64)
-        for positions, common in seeds:
-            order, priorities, firsts, counts = self._by_priority(positions, downward)
-            common = common[order]
-            common[firsts] *= last_inducer[priorities] > 0
+        for keys, tuples in seeds:
+            order, priorities, firsts, counts = self._by_priority(keys, downward)
+            tuples = tuples.take(order, axis=1)
+            tuples[0, firsts[last_inducer[priorities] == 0]] &= ~MAX_DEPTH
             last_inducer[priorities] = 1
-            queue.push(priorities, counts, positions[order] << _COMMON_BITS | common)
+            queue.push(priorities, counts, tuples)
 
-        served = self.memory.zeros(queue.total, np.int64)
-        history = _RangeMinima(depth)
+        history, sign = _RangeMinima(depth), -1 if downward else 1
         while (done := queue.served) < queue.total:
             front = queue.front()
-            runs = self.run_before[front >> _COMMON_BITS]
-            runs = np.maximum(-runs if downward else runs, 0)
+            heads = front[1] & (1 << self._key_bits) - 1
+            runs = np.maximum(sign * self._run_of[heads], 0)
             if runs.sum() > self.memory.block_items:
-                affordable = runs.cumsum().searchsorted(self.memory.block_items) + 1
-                front, runs = front[:affordable], runs[:affordable]
-            served[done : done + len(front)] = front
-            history.append(front & MAX_DEPTH)
+                runs = runs[: runs.cumsum().searchsorted(self.memory.block_items) + 1]
+            history.append(front[0, : len(runs)] & MAX_DEPTH)
             inducers = (runs > 0).nonzero()[0]
             if len(inducers):
-                runs = runs[inducers]
-                inducers, steps = inducers.repeat(runs), ranges(1, runs)
-                positions = (front[inducers] >> _COMMON_BITS) - steps
-                order, priorities, firsts, counts = self._by_priority(positions, downward)
-                through = inducers[order] + (done + 1)
+                inducers, inset = inducers.repeat(runs[inducers]), ranges(0, runs[inducers])
+                keys = heads[inducers] - sign * inset
+                order, priorities, firsts, counts = self._by_priority(keys, downward)
+                inducers, inset = inducers[order], inset[order]
+                through, steps = inducers + (done + 1), runs[inducers] - inset
                 after = np.concatenate(([0], through[:-1]))
                 after[firsts] = last_inducer[priorities]
                 last_inducer[priorities] = through[firsts + counts - 1]
                 common = history.minimum(after, through)
                 if measure:
-                    common = np.minimum(common + steps[order] * (after > 0), depth)
-                queue.push(priorities, counts, positions[order] << _COMMON_BITS | common)
-            queue.advance(len(front))
-        return served
-
-    def _by_priority(self, positions: np.ndarray, downward: bool) -> tuple[np.ndarray, ...]:
-        """A stable order of suffixes by priority; and each priority, its first index and count."""
-        priorities = self.keys[positions]
-        if downward:
-            priorities = self.key_count - 1 - priorities
+                    common = np.minimum(common + steps * (after > 0), depth)
+                tuples = self._moved_back(front.take(inducers, axis=1), steps, inset > 0)
+                tuples[0] |= common
+                queue.push(priorities, counts, tuples)
+            queue.advance(len(runs))
+        return queue
+
+    def _moved_back(self, tuples: np.ndarray, steps: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        """Move tuples into the run before them. Only those at its head carry the rest along."""
+        tuples[0] = (tuples[0] >> _COMMON_BITS) - steps << _COMMON_BITS
+        tuples[1] >>= self._key_bits
+        tuples[1][inside] = self.key_count
+        if len(spent := (tuples[1] == -1).nonzero()[0]):
+            tuples[1:, spent] = np.roll(tuples[1:, spent], -1, axis=0)
+            spent = spent[tuples[1, spent] == -1]
+            tuples[1:, spent] = self.carried(tuples[0, spent] >> _COMMON_BITS)
+        return tuples
+
+    def _by_priority(self, keys: np.ndarray, downward: bool) -> tuple[np.ndarray, ...]:
+        """A stable order of keys by priority; and each priority, its first index and its count."""
+        priorities = self.key_count - 1 - keys if downward else keys
         order = stable_order(priorities, self.key_count)
         priorities = priorities[order]
         bounds = run_bounds(priorities)
@@ -196,7 +277,7 @@ class _RangeMinima:
         return minima
 
 
-def _sorted_valleys(level: _Level, depth: int) -> list[Suffixes]:
+def _sorted_valleys(level: _Level, depth: int) -> list[Seeds]:
     """The empty suffix and the valleys in ascending order, with their common lengths."""
     memory, count = level.memory, level.valley_count
     valleys, names, alphabet = _name_valleys(level)
@@ -204,40 +285,60 @@ def _sorted_valleys(level: _Level, depth: int) -> list[Suffixes]:
         reduced = [_sort_in_memory(names, depth)]
     else:
         reduced = sorted_suffixes(names, alphabet, depth, memory)
-    ordered, shared = memory.zeros(count + 1, np.int64), memory.zeros(count + 1, np.uint16)
-    ordered[0], filled = level.size, 1
-    for numbers, previous, equal_names in reduced:
-        positions, target = valleys[numbers], slice(filled, filled + len(numbers))
-        known = valleys[numbers + equal_names] - positions
-        ordered[target] = positions
-        shared[target] = _extended(level.keys, positions, valleys[previous], known, depth)
-        filled = target.stop
-    return [(ordered[block], shared[block]) for block in memory.blocks(count + 1)]
+
+    def ranked() -> Iterator[Records]:
+        filled = 1
+        for numbers, _, equal_names in reduced:
+            yield numbers, equal_names, np.arange(filled, filled + len(numbers))
+            filled += len(numbers)
+
+    def fetched() -> Iterator[Records]:
+        for numbers, equal_names, slots in memory.regrouped(ranked(), count):
+            keys, packed, *carried = (row[numbers] for row in valleys)
+            known = valleys[1][numbers + equal_names] - packed >> _COMMON_BITS
+            yield slots, keys, packed & ~MAX_DEPTH | np.minimum(known, depth), *carried
+
+    ordered = memory.zeros(count + 1, np.int64, len(valleys))
+    ordered[:, 0] = valleys[:, count]
+    for slots, *fields in memory.regrouped(fetched(), count):
+        for row, values in zip(ordered, fields):
+            row[slots] = values
+    level.complete(ordered[1], depth)
+    return _as_seeds(ordered, memory)
 
 
 def _name_valleys(level: _Level) -> tuple[np.ndarray, np.ndarray, int]:
-    """The valleys and the text's end; the rank of each string between them; the ranks' number."""
+    """The seeds of the valleys and the end; the rank of each string between; the ranks' number."""
     memory, count = level.memory, level.valley_count
-    valleys = memory.zeros(count + 1, np.int64)
+    valleys = memory.zeros(count + 1, np.int64, 1 + level.width)
     number_at = memory.zeros(level.size, level.index_type)
-    valleys[count], filled = level.size, 0
+    valleys[:, count:], filled = np.vstack(level.seeds(np.array([level.size]), 1)), 0
     for block in memory.blocks(level.size):
         found = level.valleys_in(block).nonzero()[0] + block.start
-        valleys[filled : filled + len(found)] = found
-        number_at[found] = np.arange(filled, filled + len(found)) + 1
+        valleys[:, filled : filled + len(found)] = np.vstack(level.seeds(found, 1))
+        number_at[found] = np.arange(filled, filled + len(found))
         filled += len(found)
+    packed, carried, *_ = level.induce(_as_seeds(valleys, memory), 1, measure=False)[:, ::-1]
+
+    def ranked() -> Iterator[Records]:
+        strings_seen, last_string, rank = 0, 0, -1
+        for block, neighbours in zip(memory.blocks(level.size), _neighbours(packed, memory)):
+            positions, _, same = neighbours
+            strings = strings_seen + np.cumsum(same == 0)
+            strings_seen = strings[-1]
+            if len(found := ((carried[block] == 0) & (positions > 0)).nonzero()[0]):
+                ranks = rank + np.cumsum(np.diff(strings[found], prepend=last_string) > 0)
+                yield positions[found], ranks
+                rank, last_string = ranks[-1], strings[found[-1]]
+
+    names = memory.zeros(count, level.index_type)
+    for positions, ranks in memory.regrouped(ranked(), level.size):
+        names[number_at[positions]] = ranks
+    return valleys, names, int(names.max(initial=-1)) + 1
 
-    alike = ((valleys[block], np.ones_like(valleys[block])) for block in memory.blocks(count + 1))
-    names, alphabet = memory.zeros(count, level.index_type), 0
-    strings_seen = last_string = 0
-    for positions, _, same in _neighbours(level.induce(alike, 1, measure=False), memory):
-        strings, numbers = strings_seen + np.cumsum(same == 0), number_at[positions]
-        strings_seen, found = strings[-1], numbers.nonzero()[0]
-        if len(found):
-            ranks = alphabet + np.cumsum(np.diff(strings[found], prepend=last_string) > 0)
-            names[numbers[found] - 1] = ranks - 1
-            alphabet, last_string = int(ranks[-1]), strings[found[-1]]
-    return valleys, names, alphabet
+
+def _as_seeds(table: np.ndarray, memory: Memory) -> list[Seeds]:
+    return [(table[0, block], table[1:, block]) for block in memory.blocks(table.shape[1])]
 
 
 def _neighbours(tuples: np.ndarray, memory: Memory) -> Iterator[Neighbours]:
@@ -249,21 +350,6 @@ def _neighbours(tuples: np.ndarray, memory: Memory) -> Iterator[Neighbours]:
         yield own >> _COMMON_BITS, before >> _COMMON_BITS, before & MAX_DEPTH
 
 
-def _extended(
-    text: np.ndarray, first: np.ndarray, second: np.ndarray, known: np.ndarray, depth: int
-) -> np.ndarray:
-    """Complete common lengths that stop at the start of the first differing run or name."""
-    common = np.minimum(known, depth)
-    room = np.minimum(len(text) - np.maximum(first, second), depth)
-    growing = ((common < room) & (first != second)).nonzero()[0]
-    while len(growing):
-        offsets = common[growing]
-        growing = growing[text[first[growing] + offsets] == text[second[growing] + offsets]]
-        common[growing] += 1
-        growing = growing[common[growing] < room[growing]]
-    return common
-
-
 def _sort_in_memory(text: np.ndarray, depth: int) -> Neighbours:
     """End the recursion by prefix doubling, once all its rounds over the dense names fit."""
     size = len(text)

@@ -1,4 +1,4 @@
-"""Arrays and a priority queue that spill to disk, for tasks whose data may exceed memory.
+"""Arrays, piles and a priority queue that spill to disk, for tasks whose data may exceed memory.
 
 Like Spark's own spill files, these lie in the executor's scratch directories and serve one task.
 They have no names and vanish with their arrays, so a retried task simply makes them again.
@@ -6,12 +6,16 @@ They have no names and vanish with their arrays, so a retried task simply makes
 
 import os
 import tempfile
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from numpy.typing import DTypeLike
 
-from limbwise.llm.arrays import ranges
+from limbwise.llm.arrays import bounds_of, ranges
+
+# Some records of integers, as one array per field.
+Records = Sequence[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -21,13 +25,25 @@ class Memory:
     resident_items: int = 2**22
     block_items: int = 2**16
 
-    def zeros(self, length: int, dtype: DTypeLike) -> np.ndarray:
-        """A zeroed array, which is a mapped file if it is too long to be resident."""
+    def zeros(self, length: int, dtype: DTypeLike, rows: int | None = None) -> np.ndarray:
+        """A zeroed array, or rows of such, which is a mapped file if too long to be resident."""
+        shape = (length,) if rows is None else (rows, length)
         if length <= self.resident_items:
-            return np.zeros(length, dtype)
-        folders = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")
-        with tempfile.TemporaryFile(dir=folders[os.getpid() % len(folders)] or None) as file:
-            return np.asarray(np.memmap(file, dtype, "w+", shape=length))
+            return np.zeros(shape, dtype)
+        with tempfile.TemporaryFile(dir=_spill_folder()) as file:
+            return np.asarray(np.memmap(file, dtype, "w+", shape=shape))
+
+    def regrouped(self, blocks: Iterable[Records], length: int) -> Iterable[Records]:
+        """Records in an order in which their first field can index an array of this length.
+
+        Any order suits a resident array. For a longer one, they pass through a ``Pile``.
+        """
+        if length <= self.resident_items:
+            return blocks
+        pile = Pile(length, self)
+        for records in blocks:
+            pile.add(records)
+        return pile
 
     def blocks(self, length: int) -> list[slice]:
         """Slices that cover ``length`` items one block at a time."""
@@ -42,25 +58,78 @@ class Memory:
         return bounds
 
 
+class Pile:
+    """Records that come back, once, by the stretch of an array that their first field points into.
+
+    A stretch is short enough to be resident, so a reader goes through that array from end to end
+    instead of jumping about. The records are written in sorted runs, and read a run's share at once.
+    """
+
+    def __init__(self, length: int, memory: Memory) -> None:
+        self._memory, self._stretches = memory, length // memory.resident_items + 1
+        self._file = tempfile.SpooledTemporaryFile(memory.resident_items, dir=_spill_folder())
+        self._buffer: list[np.ndarray] = []
+        self._runs: list[np.ndarray] = []
+        self._fields = 0
+
+    def __bool__(self) -> bool:
+        return bool(self._buffer or self._runs)
+
+    def __iter__(self) -> Iterator[Records]:
+        self._spill()
+        with self._file as file:
+            read = bytearray()
+            for stretch in range(self._stretches):
+                for bounds in self._runs:
+                    file.seek(bounds[stretch])
+                    read += file.read(bounds[stretch + 1] - bounds[stretch])
+                    if len(read) >= 8 * self._memory.block_items:
+                        yield self._records(read)
+                        read = bytearray()
+            if read:
+                yield self._records(read)
+        self._runs.clear()
+
+    def add(self, records: Records) -> None:
+        """Add records that have as many fields as all the others."""
+        if len(records[0]):
+            self._fields = len(records)
+            self._buffer.append(np.stack(records, axis=1, dtype=np.int64))
+            if sum(some.size for some in self._buffer) > self._memory.resident_items // 4:
+                self._spill()
+
+    def _records(self, data: bytearray) -> Records:
+        return np.frombuffer(data, np.int64).reshape(-1, self._fields).T
+
+    def _spill(self) -> None:
+        if not self._buffer:
+            return
+        records, self._buffer = np.concatenate(self._buffer), []
+        stretches = records[:, 0] // self._memory.resident_items
+        sizes = np.bincount(stretches, minlength=self._stretches) * records.strides[0]
+        self._runs.append(self._file.tell() + bounds_of(sizes))
+        self._file.write(records.take(stable_order(stretches, self._stretches), axis=0))
+
+
 class SpillingQueue:
-    """A disk-backed monotone priority queue of 64-bit items, first in first out among equals.
+    """A disk-backed monotone priority queue, first in first out among equals.
 
-    It is told how many items each priority will get, so an item's turn is known when it is pushed.
-    The turns are cut into pages. Only the current page is held in order; items for later pages
-    are buffered, appended to their page's stretch of the spill array, and read back in one piece.
+    An item is a column of ``width`` 64-bit numbers. The queue is told how many items each priority
+    will get, so an item's turn is known when it is pushed. The turns are cut into pages. Only the
+    current page is held in order; items for later pages are buffered, appended to their page's
+    stretch of ``items``, and read back in one piece. In the end, ``items`` has them all as served.
     """
 
-    def __init__(self, sizes: np.ndarray, memory: Memory) -> None:
+    def __init__(self, sizes: np.ndarray, memory: Memory, width: int = 1) -> None:
         self._next_turn = memory.bounds_of(sizes)
         self.total = int(self._next_turn[-1])
         self.served = 0
+        self.items = memory.zeros(self.total, np.int64, width)
         self._page_size = memory.block_items
         self._page_start = 0
-        self._page = np.zeros(self._page_size, np.int64)
         self._present = np.zeros(self._page_size + 1, bool)
         self._buffer: list[tuple[np.ndarray, np.ndarray]] = []
         self._buffered = 0
-        self._spilled_items = memory.zeros(self.total, np.int64)
         self._spilled_places = memory.zeros(self.total, np.int32)
         self._spill_ends = np.arange(0, self.total + 1, self._page_size)
 
@@ -69,17 +138,17 @@ class SpillingQueue:
         turns = ranges(self._next_turn[priorities], counts)
         self._next_turn[priorities] += counts
         near = turns.searchsorted(self._page_start + self._page_size)
-        self._place(turns[:near] - self._page_start, items[:near])
+        self._place(turns[:near] - self._page_start, items[:, :near])
         if near < len(turns):
-            self._buffer.append((turns[near:], items[near:]))
+            self._buffer.append((turns[near:], items[:, near:]))
             self._buffered += len(turns)
-            if self._buffered > self._page_size:
+            if self._buffered >= self._page_size // 2:
                 self._spill()
 
     def front(self) -> np.ndarray:
         """The leading items before which no later push can come."""
-        first = self.served - self._page_start
-        return self._page[first : first + self._present[first:].argmin()]
+        count = self._present[self.served - self._page_start :].argmin()
+        return self.items[:, self.served : self.served + count]
 
     def advance(self, count: int) -> None:
         """Remove ``count`` items of the front."""
@@ -89,23 +158,33 @@ class SpillingQueue:
             self._page_start = self.served
             self._present[:] = False
             stored = slice(self.served, self._spill_ends[self.served // self._page_size])
-            self._place(self._spilled_places[stored], self._spilled_items[stored])
+            self._place(self._spilled_places[stored].astype(np.intp), self.items[:, stored].copy())
+
+    def priorities(self, turns: slice) -> np.ndarray:
+        """The priority of some of the ``items``, once all have been pushed."""
+        low, high = self._next_turn.searchsorted([turns.start, turns.stop - 1], "right")
+        ends = np.minimum(self._next_turn[low : high + 1], turns.stop)
+        return np.arange(low, high + 1).repeat(np.diff(ends, prepend=turns.start))
 
     def _place(self, places: np.ndarray, items: np.ndarray) -> None:
-        self._page[places] = items
+        for row, values in zip(self.items[:, self._page_start :], items):
+            row[places] = values
         self._present[places] = True
 
     def _spill(self) -> None:
         if not self._buffer:
             return
-        turns, items = map(np.concatenate, zip(*self._buffer))
-        self._buffer, self._buffered = [], 0
+        turns, items = map(np.hstack, zip(*self._buffer))
         pages = turns // self._page_size
-        order = stable_order(pages, len(self._spill_ends))
+        places = turns - pages * self._page_size
+        if len(self._buffer) > 1:
+            order = stable_order(pages, len(self._spill_ends))
+            items, places = items.take(order, axis=1), places[order]
+        self._buffer, self._buffered = [], 0
         counts = np.bincount(pages, minlength=len(self._spill_ends))
         targets = ranges(self._spill_ends, counts)
-        self._spilled_items[targets] = items[order]
-        self._spilled_places[targets] = (turns - pages * self._page_size)[order]
+        for row, values in zip([*self.items, self._spilled_places], [*items, places]):
+            row[targets] = values
         self._spill_ends += counts
 
 
@@ -117,3 +196,8 @@ def stable_order(keys: np.ndarray, limit: int) -> np.ndarray:
     packed = keys.astype(np.int64) << shift | np.arange(len(keys))
     packed.sort()
     return packed & (1 << shift) - 1
+
+
+def _spill_folder() -> str | None:
+    folders = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")
+    return folders[os.getpid() % len(folders)] or None

@@ -22,6 +22,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from limbwise.functions.numbers import floor_div
 from limbwise.llm.arrays import batches_by, bounds_of, combine, flat_bytes, run_bounds, slices
 from limbwise.llm.frames import boxed, task_count, unboxed, whole_text
 from limbwise.llm.induced_sort import MAX_DEPTH, Neighbours, sorted_suffixes
-from limbwise.llm.spill import Memory
+from limbwise.llm.spill import Memory, Records
 from limbwise.operators.skew import lookup
 from limbwise.settings import require_positive
 from limbwise.storage.workspace import Scratch, stage, stage_with_totals
@@ -193,31 +194,36 @@ def _sort_in_turn(
 ) -> Iterator[pa.RecordBatch]:
     for shard in batches_by(batches, "shard"):
         text, ids, routed, copies, bounds = _concatenate(shard, memory)
-        is_routed = memory.zeros(len(text), bool)
-        marks = {window: memory.zeros(len(text), bool) for window in windows}
-        for start, stop, count in zip(bounds, bounds[:-1] + routed - windows[0] + 1, copies):
-            is_routed[start:stop] = True
-            for repeated in marks.values():
-                repeated[start:stop] = count > 1
+        limits = bounds[:-1] + routed - windows[0] + 1
+        longest_match = memory.zeros(len(text), np.uint16)
+        for start, stop in zip(bounds[:-1][copies > 1], limits[copies > 1]):
+            longest_match[start:stop] = MAX_DEPTH
         suffixes = sorted_suffixes(text, _SEPARATOR + 1, windows[-1], memory)
-        for here, previous, common in _among(suffixes, is_routed):
-            for window, repeated in marks.items():
-                matched = common >= window
-                repeated[here[matched]] = repeated[previous[matched]] = True
-        for window, repeated in marks.items():
-            for block in memory.blocks(len(text)):
-                yield _spans_at(repeated[block].nonzero()[0] + block.start, window, ids, bounds)
+        matches = _matches(suffixes, windows[0], bounds, limits)
+        for positions, common in memory.regrouped(matches, len(text)):
+            np.maximum.at(longest_match, positions, common.astype(np.uint16))
+        for window, block in product(windows, memory.blocks(len(text))):
+            starts = (longest_match[block] >= window).nonzero()[0] + block.start
+            yield _spans_at(starts, window, ids, bounds)
 
 
-def _among(suffixes: Iterator[Neighbours], wanted: np.ndarray) -> Iterator[Neighbours]:
-    """The suffix array of some positions. Passages overlap, so the others may match themselves."""
+def _matches(
+    suffixes: Iterator[Neighbours], shortest: int, bounds: np.ndarray, limits: np.ndarray
+) -> Iterator[Records]:
+    """Suffixes that share at least ``shortest`` symbols with a neighbour, and how many.
+
+    Only those before their passage's limit count. Passages overlap, so others may match themselves.
+    """
     last, least_since = 0, 0
     for here, _, common in suffixes:
-        kept = wanted[here].nonzero()[0]
-        least = np.minimum.reduceat(np.append(common, MAX_DEPTH), np.append(0, kept + 1))
+        common = np.append(common, MAX_DEPTH)
+        kept = (np.maximum(common[:-1], common[1:]) >= shortest).nonzero()[0]
+        kept = kept[here[kept] < limits[bounds.searchsorted(here[kept], "right") - 1]]
+        least = np.minimum.reduceat(common, np.append(0, kept + 1))
         least[0] = min(least[0], least_since)
-        chain = np.append(last, here[kept])
-        yield chain[1:], chain[:-1], least[:-1]
+        chain, matched = np.append(last, here[kept]), (least[:-1] >= shortest).nonzero()[0]
+        yield chain[matched], least[matched]
+        yield chain[matched + 1], least[matched]
         last, least_since = chain[-1], least[-1]
 
 

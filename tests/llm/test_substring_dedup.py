@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from limbwise.llm import induced_sort
 from limbwise.llm.frames import MAX_TASKS
 from limbwise.llm.induced_sort import sorted_suffixes
 from limbwise.llm.queries import repeated_substrings
@@ -75,13 +76,41 @@ def test_a_shard_is_sorted_in_less_memory_than_its_suffix_array():
     assert peak < 4 * len(text)
 
 
+def test_a_long_shard_is_not_read_at_random(monkeypatch):
+    memory, jumps = Memory(resident_items=4096, block_items=1024), []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, index):
+            if isinstance(index, np.ndarray):
+                jumps.append((np.abs(np.diff(index)) > 2 * memory.resident_items).sum())
+            return self.view(np.ndarray)[index]
+
+    class WatchedLevel(induced_sort._Level):
+        def __init__(self, *arguments):
+            super().__init__(*arguments)
+            self.keys, self.run_before = self.keys.view(Watched), self.run_before.view(Watched)
+
+    monkeypatch.setattr(induced_sort, "_Level", WatchedLevel)
+    text = np.frombuffer((prose(1, 10_000) * 2).encode(), np.uint8)
+    blocks = sorted_suffixes(text, 256, 50, memory)
+    assert sum((common == 50).sum() for _, _, common in blocks) == len(text) // 2 - 49
+    assert jumps and sum(jumps) < len(text) / 1000
+
+
+def test_a_pile_returns_all_records_by_stretch():
+    records = np.random.default_rng(0).integers(0, 100, (30, 2, 7))
+    returned = np.hstack(list(Memory(resident_items=10, block_items=4).regrouped(records, 99)))
+    assert sorted(returned.T.tolist()) == sorted(np.hstack(records).T.tolist())
+    assert (np.diff(returned[0] // 10) >= 0).all()
+
+
 def test_the_queue_serves_by_priority_and_then_by_arrival():
     queue = SpillingQueue(np.array([3, 0, 6]), Memory(resident_items=2, block_items=2))
     for item in range(3):
-        queue.push(np.array([0, 2]), np.array([1, 2]), np.array([item, 10 + item, 20 + item]))
+        queue.push(np.array([0, 2]), np.array([1, 2]), np.array([[item, 10 + item, 20 + item]]))
     served = []
     while queue.served < queue.total:
-        served += queue.front().tolist()
+        served += queue.front()[0].tolist()
         queue.advance(len(served) - queue.served)
     assert served == [0, 1, 2, 10, 20, 11, 21, 12, 22]
 
