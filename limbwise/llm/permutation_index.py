@@ -237,7 +237,7 @@ def _meet(visitors: DataFrame, postings: DataFrame, visit: _Visit, block_rows: i
     each = F.explode(F.sequence(F.lit(1), "blocks"))
     guests, hosts = (
         lookup(rows, demand, ["shelf"], max_rows=tiles)
-        .select(*rows.drop("shelf").columns, F.col("shelf").alias("shelf"), block.alias("block"))
+        .select(*rows.columns, block.alias("block"))
         .repartition(tasks, "shelf", "block")
         .groupBy("shelf", "block")
         for rows, block in ((visitors, one), (postings, each))

@@ -62,7 +62,7 @@ class Pile:
     """Records that come back, once, by the stretch of an array that their first field points into.
 
     A stretch is short enough to be resident, so a reader goes through that array from end to end
-    instead of jumping about. The records are written in sorted runs, and read a run's share at once.
+    instead of jumping about. The records are written in sorted runs, and read in whole shares.
     """
 
     def __init__(self, length: int, memory: Memory) -> None:

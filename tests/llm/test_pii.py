@@ -161,7 +161,9 @@ def enumerated_marginals(field, graph):
 
 @pytest.mark.parametrize("seed", range(5))
 @pytest.mark.parametrize(
-    ("owner", "tolerance"), [([0, 0, 0, 1, 2, 2, 3, 4], 1e-6), ([0] * 8, 0.02)], ids=["tree", "loops"]
+    ("owner", "tolerance"),
+    [([0, 0, 0, 1, 2, 2, 3, 4], 1e-6), ([0] * 8, 0.02)],
+    ids=["tree", "loops"],
 )
 def test_marginals_with_hubs_are_those_of_enumeration(seed, owner, tolerance):
     chance = np.random.default_rng(seed)
