@@ -103,4 +103,5 @@ class SortedSamples:
 def _buckets_for(samples: DataFrame) -> int:
     spark = samples.sparkSession
     by_size = math.ceil(samples.count() / _ROWS_PER_BUCKET)
-    return min(max(by_size, spark.sparkContext.defaultParallelism), int(spark.conf.get(_MAX_BUCKETS)))
+    wanted = max(by_size, spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get(_MAX_BUCKETS)))
