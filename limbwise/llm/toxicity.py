@@ -4,6 +4,9 @@ Shards of the labelled texts run the online updates of McMahan and others (2013)
 features, with a learning rate per coordinate, and their weights are averaged. Of millions of
 features the L1 term leaves a few hundred per shard, so the hash space can be wide enough to make
 collisions negligible, and the model is still small to broadcast. Scoring needs no shuffle.
+
+A present feature's value is its log-count ratio between the two classes, whichever it favours
+(Wang and Manning, 2012). That removes none, but quiets the thousands that all texts share.
 """
 
 import math
@@ -26,6 +29,7 @@ _FEATURE_BITS = 44
 _BIAS = 2**_FEATURE_BITS
 _STEM_LENGTHS = (4, 5, 6)
 _GAPS = (1, 2)
+_PRIOR_COUNT = 10
 _SLICE_BYTES = 2**18
 
 
@@ -36,24 +40,32 @@ class Ftrl:
     ``root`` is the root of its summed squared gradients.
     """
 
-    alpha: float = 4.0
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 4.0
     l2: float = 0.1
-    epochs: int = 8
+    epochs: int = 5
+
+    def run(
+        self, examples: Sequence[np.ndarray], labels: np.ndarray, *, by_ratio: bool = False
+    ) -> pd.Series:
+        """What each feature adds to the log odds, if not zero, given each example's distinct ones.
 
-    def run(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> pd.Series:
-        """The non-zero weights by feature, given each example's distinct features in turn."""
+        A feature's value is 1, or with ``by_ratio`` its log-count ratio.
+        """
         numbers, features = pd.factorize(np.concatenate(examples))
-        examples = np.split(numbers, bounds_of(list(map(len, examples)))[1:-1])
+        sizes, values = list(map(len, examples)), np.ones(len(features))
+        if by_ratio:
+            values = np.where(features == _BIAS, 1, _log_count_ratios(numbers, sizes, labels))
+        examples = np.split(numbers, bounds_of(sizes)[1:-1])
         pull, root = np.zeros(len(features)), np.zeros(len(features))
         for active, label in [*zip(examples, labels)] * self.epochs:
-            old_pull, old_root = pull[active], root[active]
+            old_pull, old_root, value = pull[active], root[active], values[active]
             weights = self._weights(old_pull, old_root)
-            gradient = _sigmoid(weights.sum()) - label
+            gradient = (_sigmoid((weights * value).sum()) - label) * value
             root[active] = new_root = np.sqrt(old_root**2 + gradient**2)
             pull[active] = old_pull + gradient - (new_root - old_root) / self.alpha * weights
-        learned = pd.Series(self._weights(pull, root), features)
+        learned = pd.Series(self._weights(pull, root) * values, features)
         return learned[learned != 0]
 
     def _weights(self, pull: np.ndarray, root: np.ndarray) -> np.ndarray:
@@ -160,9 +172,17 @@ def _features_by_passage(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndar
 def _train(shard: pa.Table, optimiser: Ftrl) -> pa.Table:
     shard = shard.sort_by("draw")
     examples = [np.append(text_features([text.as_py()])[1], _BIAS) for text in shard["text"]]
-    weights = optimiser.run(examples, shard["label"].to_numpy())
+    weights = optimiser.run(examples, shard["label"].to_numpy(), by_ratio=True)
     return pa.table({"feature": weights.index.to_numpy(), "weight": weights.to_numpy()})
 
 
+def _log_count_ratios(numbers: np.ndarray, sizes: list[int], labels: np.ndarray) -> np.ndarray:
+    """How unevenly each feature falls on the two classes, as if both had all the examples."""
+    share = (labels.sum() + 1) / (len(labels) + 2)
+    toxic = np.bincount(numbers, labels.repeat(sizes))
+    clean = np.bincount(numbers) - toxic
+    return np.abs(np.log((toxic / share + _PRIOR_COUNT) / (clean / (1 - share) + _PRIOR_COUNT)))
+
+
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
