@@ -7,7 +7,7 @@ because filters are not pushed through the decoder.
 
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +24,7 @@ from limbwise.schema import MEASURES, schema_of
 from limbwise.settings import require_positive
 from limbwise.sources.listing import FileOpener, base_name, list_tree, tasks_can_list
 from limbwise.sources.npz import decode_npz
-from limbwise.sources.payload import BAD_NAME, OK, Decoder, decode_content
+from limbwise.sources.payload import BAD_NAME, OK, VANISHED, Decoder, decode_content
 from limbwise.storage.folder import Folder
 from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import stage
@@ -137,7 +137,8 @@ def decode_files(
     """Replace each file's content by its profile key, a ``status`` and an array per measure.
 
     NaN and infinities become null elements. Files whose status is not ``ok`` have empty arrays,
-    and those that name no profile are not opened.
+    and those that name no profile are not opened. One that was withdrawn after it was listed has
+    ``vanished``.
     """
     keyed = files.withColumns(profile_of_path())
     if "content" in files.columns:
@@ -226,9 +227,10 @@ def _decode_batches(
 ) -> Iterator[pa.RecordBatch]:
     nothing = np.empty(0)
     for batch, contents in _with_contents(batches):
+        absences = (BAD_NAME if orbit is None else VANISHED for orbit in batch["orbit"].to_pylist())
         files = [
-            (BAD_NAME, {}) if content is None else decode_content(content, decoder)
-            for content in contents
+            (absence, {}) if content is None else decode_content(content, decoder)
+            for absence, content in zip(absences, contents)
         ]
         result = batch.append_column("status", pa.array([status for status, _ in files], "string"))
         for name in measures:
@@ -239,7 +241,7 @@ def _decode_batches(
 
 def _with_contents(
     batches: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+) -> Iterator[tuple[pa.RecordBatch, Iterable[bytes | None]]]:
     """Some files at a time: their other columns, and the content of those that name a profile."""
     opener = FileOpener()
     for batch in batches:
@@ -249,7 +251,7 @@ def _with_contents(
         for first in range(0, len(batch), _FILES_DECODED_AT_ONCE):
             some = batch.slice(first, _FILES_DECODED_AT_ONCE)
             named = zip(some["path"].to_pylist(), some["orbit"].to_pylist())
-            yield some, [None if orbit is None else opener.read(path) for path, orbit in named]
+            yield some, (None if orbit is None else opener.read(path) for path, orbit in named)
 
 
 def _list_column(arrays: list[np.ndarray]) -> pa.ListArray:

@@ -16,7 +16,8 @@ import os
 import re
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched, takewhile
+from itertools import batched, filterfalse, takewhile
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -66,10 +67,11 @@ class FileOpener:
     def __init__(self) -> None:
         self._connections: dict[str, tuple[FileSystem, str]] = {}
 
-    def read(self, path: str) -> bytes:
-        """The content of a file."""
-        files, inner = self._locate(path)
-        with files.open_input_stream(inner, compression=None) as stream:
+    def read(self, path: str) -> bytes | None:
+        """The content of a file, or None if it has left its folder since it was listed."""
+        if (stream := self._open(path)) is None:
+            return None
+        with stream:
             return stream.read()
 
     def measure(self, path: str) -> Iterator[Entry]:
@@ -78,16 +80,26 @@ class FileOpener:
         return _entry_of(path, files.get_file_info(inner))
 
     def children(self, folder: str) -> Iterator[Entry]:
-        """The entries directly in a folder."""
+        """The entries directly in a folder, without broken and circular links."""
         files, inner = self._locate(folder)
         if not isinstance(files, LocalFileSystem):
             for info in files.get_file_info(FileSelector(inner)):
                 yield from _entry_of(f"{folder}/{info.base_name}", info)
             return
         with os.scandir(os.fsencode(inner)) as names:
-            for name in names:
+            for name in filterfalse(_is_futile_link, names):
                 yield f"{folder}/{name.name.decode(errors='replace')}", name.is_dir(), None, None
 
+    def _open(self, path: str) -> pa.NativeFile | None:
+        files, inner = self._locate(path)
+        try:
+            return files.open_input_stream(inner, compression=None)
+        except FileNotFoundError:
+            # Without the folder too, this executor more likely lacks a mount, and must fail.
+            if files.get_file_info(inner.rpartition("/")[0] or "/").type != FileType.Directory:
+                raise
+            return None
+
     def _locate(self, path: str) -> tuple[FileSystem, str]:
         scheme, host, rest = _PATH.fullmatch(path).groups("")
         origin = f"{'s3' if scheme == 's3a' else scheme}://{host}/"
@@ -169,6 +181,14 @@ def _examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_struct_array(pa.array(some, _ENTRY_TYPE))
 
 
+def _is_futile_link(name: os.DirEntry) -> bool:
+    """Whether a name is a link that leads nowhere, or to a folder on the way to itself."""
+    if not name.is_symlink():
+        return False
+    link = Path(os.fsdecode(name.path))
+    return not link.exists() or any(map(link.samefile, link.parents))
+
+
 def _entry_of(path: str, info: FileInfo) -> Iterator[Entry]:
     if info.type == FileType.Directory:
         yield path, True, None, None

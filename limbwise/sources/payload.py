@@ -16,6 +16,7 @@ VARIABLES = ("temp", "pressure", "density", "location_info")
 
 OK = "ok"
 BAD_NAME = "bad_name"
+VANISHED = "vanished"
 UNREADABLE = "unreadable"
 MISSING_MEMBER = "missing_member"
 BAD_ARRAY = "bad_array"

@@ -13,7 +13,7 @@ from limbwise.plans import archive
 from limbwise.plans.figures import monthly_survey
 from limbwise.plans.stability import stability_report
 from limbwise.sources import listing
-from limbwise.sources.archive import Release, scan_folder
+from limbwise.sources.archive import Release, decode_files, scan_folder
 from limbwise.sources.listing import SCHEMES_SETTING, FileOpener, Listing, list_tree
 from tests.support.compare import assert_same_rows
 from tests.support.files import npz_bytes, profile_variables, write_files
@@ -66,6 +66,29 @@ def test_a_tree_is_listed_as_a_plain_walk_finds_it(spark, tmp_path):
     assert found[1:] == (len(names), sum(map(len, contents.values())))
 
 
+def test_links_are_followed_unless_they_lead_in_a_circle(spark, tmp_path):
+    write_files(tmp_path, {"tree/a/1": b"x", "tree/b/2": b"x", "elsewhere/3": b"x"})
+    links = {"a/up": "..", "a/here": ".", "a/to_b": "../b", "b/to_a": "../a", "knot": "knot"}
+    for name, target in (links | {"out": "../elsewhere"}).items():
+        (tmp_path / "tree" / name).symlink_to(target)
+    found = everything(spark, tmp_path / "tree").files.select("path")
+    expected = ["a/1", "a/to_b/2", "b/2", "b/to_a/1", "out/3"]
+    assert_same_rows(found, [(f"file:{tmp_path}/tree/{name}",) for name in expected])
+
+
+def test_a_file_withdrawn_after_the_listing_does_not_stop_the_job(spark, tmp_path):
+    names = ["temp_1in.npz", "temp_2in.npz", "notes"]
+    files = scan_folder(spark, write_files(tmp_path, dict.fromkeys(names, SOUND)))
+    (tmp_path / "temp_2in.npz").unlink()
+    judged = decode_files(files).select("orbit", "status")
+    assert_same_rows(judged, [(1, "ok"), (2, "vanished"), (None, "bad_name")])
+
+
+def test_a_missing_mount_is_not_taken_for_withdrawn_files(tmp_path):
+    with pytest.raises(FileNotFoundError):
+        FileOpener().read(f"file:{tmp_path}/unmounted/temp_1in.npz")
+
+
 def test_a_root_may_be_empty_or_one_file_but_must_exist(spark, tmp_path):
     assert everything(spark, tmp_path).spread().collect() == []
     write_files(tmp_path, {"one": b"x", "two": b"x"})
