@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from limbwise.functions.axes import ALTITUDE_2KM, Axis
 from limbwise.functions.numbers import array_mean
 from limbwise.functions.time import utc_datetime
+from limbwise.operators.file_changes import with_originals
 from limbwise.operators.levels import flatten
 from limbwise.operators.profiles import content_aggregates
 from limbwise.operators.revisions import (
@@ -20,6 +21,7 @@ from limbwise.schema import MEASURES, PROFILE_KEY
 from limbwise.settings import require_choice
 from limbwise.sources.archive import (
     Release,
+    checksum_files,
     decode_files,
     profile_of_path,
     release_name_of_path,
@@ -31,10 +33,11 @@ from limbwise.sources.exchange_csv import to_exchange
 from limbwise.sources.listing import name_matches
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import OK, Decoder
-from limbwise.sources.tables import read_file_sizes, read_profile_files
+from limbwise.sources.tables import read_file_sizes, read_profile_files, read_sized_files
 from limbwise.storage.outputs import publish
-from limbwise.storage.workspace import output_path
+from limbwise.storage.workspace import output_path, stage
 from limbwise.stores.consolidated_archive import ConsolidatedArchive
+from limbwise.stores.mirrored_release import MirroredRelease
 
 
 def release_listing(
@@ -59,6 +62,21 @@ def release_inventory(
     return inventory(release_listing(spark, source, releases=releases))
 
 
+def release_manifest(
+    spark: SparkSession, source: str, *, releases: Sequence[Release] = (), output: str | None = None
+) -> DataFrame:
+    """Write every file's checksum, and which earlier file it repeats byte for byte.
+
+    This shows what a release merely carried over, and catches one profile's data delivered under
+    another's name. Each file is read once and none is decoded. With ``releases``, only their
+    folders are listed and compared.
+    """
+    files = checksum_files(read_sized_files(spark, source, *releases))
+    named = files.withColumns(release_of_path() | profile_of_path())
+    manifest = named.select("path", "version", "revision", *PROFILE_KEY, "size_bytes", "sha256")
+    return publish(with_originals(stage(manifest)), output)
+
+
 def release_audit(
     spark: SparkSession, source: str, *, decoder: Decoder = decode_npz, output: str | None = None
 ) -> DataFrame:
@@ -192,6 +210,27 @@ def consolidate(
     return publish(samples, f"{root}/samples", file_format=file_format)
 
 
+def sync_release(
+    spark: SparkSession,
+    source: str,
+    *,
+    release: Release = Release(1, 0),
+    decoder: Decoder = decode_npz,
+    max_removed: float = 0.5,
+    strict: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Keep a release's sample table in step with its files, decoding only those that differ.
+
+    Run it again on the same ``output`` whenever files have been added, rewritten or withdrawn. It
+    writes the ``samples``, which it returns, each path's ``changes``, and the ``quarantine``. It
+    refuses to go on if over the share ``max_removed`` of the files is gone.
+    """
+    mirror = MirroredRelease(spark, output_path(spark, output), decoder)
+    mirror.sync(read_sized_files(spark, source, release), max_removed=max_removed, strict=strict)
+    return mirror.samples()
+
+
 def resume_consolidation(
     spark: SparkSession,
     source: str,

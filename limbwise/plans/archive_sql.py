@@ -26,3 +26,20 @@ SELECT version, revision, count(*) AS files, sum(size_bytes)::BIGINT AS size_byt
 FROM ({RELEASE_LISTING})
 GROUP BY version, revision
 """
+
+RELEASE_MANIFEST = f"""
+WITH files AS (
+    SELECT listing.*, sha256(content) AS sha256
+    FROM ({RELEASE_LISTING}) AS listing JOIN profile_files USING (path)
+), originals AS (
+    SELECT * FROM files WHERE orbit IS NOT NULL AND size_bytes > 0
+    QUALIFY row_number() OVER (PARTITION BY sha256 ORDER BY version NULLS LAST, revision, path) = 1
+)
+SELECT f.*, o.path AS copy_of,
+    CASE WHEN o.path IS NULL THEN NULL
+        WHEN f.orbit != o.orbit OR f.leg != o.leg THEN 'misnamed'
+        WHEN f.version IS DISTINCT FROM o.version OR f.revision != o.revision THEN 'carried_over'
+        ELSE 'second_copy' END AS copy_kind
+FROM files AS f
+LEFT JOIN originals AS o ON f.sha256 = o.sha256 AND f.orbit IS NOT NULL AND f.path != o.path
+"""

@@ -80,11 +80,17 @@ def scan_folder(
     With ``releases``, the folder of any other release is not even listed, nor anything inside it.
     ``where`` is a further condition on ``path``, which is applied as the names are listed.
     """
+    return scan_with_sizes(spark, root, *releases, where=where).drop("size_bytes")
+
+
+def scan_with_sizes(
+    spark: SparkSession, root: str, *releases: Release, where: Column | None = None
+) -> DataFrame:
+    """``scan_folder``, with the ``size_bytes`` that each file had when it was listed."""
     keep = in_releases(releases) if where is None else in_releases(releases) & where
     if not tasks_can_list(spark, root):
-        return _scan_through_spark(spark, root, releases).where(keep).drop("size_bytes")
-    listing = list_tree(spark, root, enter=_may_lead_to(releases), keep=keep)
-    return listing.spread().drop("size_bytes")
+        return _scan_through_spark(spark, root, releases).where(keep)
+    return list_tree(spark, root, enter=_may_lead_to(releases), keep=keep).spread()
 
 
 def list_folder(spark: SparkSession, root: str, *releases: Release) -> DataFrame:
@@ -151,6 +157,15 @@ def decode_files(
     return keyed.mapInArrow(partial(_decode_batches, decoder=decoder, measures=measures), schema)
 
 
+def checksum_files(files: DataFrame) -> DataFrame:
+    """Replace each file's content by its ``sha256``, which is null for a file that has vanished."""
+    if "content" in files.columns:
+        return files.withColumn("sha256", F.sha2("content", 256)).drop("content")
+    # The mark keeps the optimiser from reading a file again for each use of its checksum.
+    checksum = F.arrow_udf(_checksums, "string").asNondeterministic()
+    return files.withColumn("sha256", checksum("path"))
+
+
 def sound_profiles(decoded: DataFrame) -> DataFrame:
     """The decoded files that can be ingested."""
     return decoded.where(F.col("status") == OK).drop("status")
@@ -222,6 +237,12 @@ def _as_path(url: str) -> Column:
     return F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B"))).alias("path")
 
 
+def _checksums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    opener = FileOpener()
+    for paths in batches:
+        yield pa.array(map(opener.checksum, paths.to_pylist()), "string")
+
+
 def _decode_batches(
     batches: Iterator[pa.RecordBatch], decoder: Decoder, measures: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:

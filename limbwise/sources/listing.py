@@ -11,6 +11,7 @@ are spelled as Hadoop spells them, such as ``file:/data/a b.sav`` or ``s3a://buc
 """
 
 import fnmatch
+import hashlib
 import math
 import os
 import re
@@ -74,6 +75,13 @@ class FileOpener:
         with stream:
             return stream.read()
 
+    def checksum(self, path: str) -> str | None:
+        """The SHA-256 of what ``read`` would give, without holding the file in memory."""
+        if (stream := self._open(path)) is None:
+            return None
+        with stream:
+            return hashlib.file_digest(stream, "sha256").hexdigest()
+
     def measure(self, path: str) -> Iterator[Entry]:
         """The entry of a path itself; none for a broken link or a file that has gone."""
         files, inner = self._locate(path)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from limbwise import schema
 from limbwise.functions.time import utc_datetime
 from limbwise.operators.selection import clean_measures, within
-from limbwise.sources.archive import Release, in_releases, list_folder, scan_folder
+from limbwise.sources.archive import Release, in_releases, list_folder, scan_folder, scan_with_sizes
 from limbwise.sources.exchange_csv import scan_lines, screened_lines, with_levels
 from limbwise.storage.folder import Folder
 from limbwise.storage.workspace import scratch_path, stage
@@ -90,6 +90,14 @@ def read_profile_files(
     return files.where(in_releases(releases) if where is None else in_releases(releases) & where)
 
 
+def read_sized_files(spark: SparkSession, source: str, *releases: Release) -> DataFrame:
+    """``read_profile_files``, with each file's ``size_bytes``."""
+    if not _holds(spark, source, "profile_files"):
+        return scan_with_sizes(spark, source, *releases)
+    files = read_profile_files(spark, source, *releases)
+    return files.withColumn("size_bytes", F.length("content").cast("long"))
+
+
 def read_file_sizes(spark: SparkSession, source: str, *releases: Release) -> DataFrame:
     """The ``path`` and ``size_bytes`` of each file of the archive, or of some of its releases."""
     if not _holds(spark, source, "profile_files"):

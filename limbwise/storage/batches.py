@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from limbwise.functions.numbers import floor_div
 from limbwise.settings import BUCKET_ORBITS
 from limbwise.storage.folder import Folder
-from limbwise.storage.outputs import draft_beside, gathered, replace_partitions, set_aside
+from limbwise.storage.outputs import claim, draft_beside, gathered, replace_partitions, set_aside
 
 BUCKET_COUNT = 4096
 
@@ -127,15 +127,26 @@ class BucketFolders:
         self._schema = StructType.fromDDL(columns)
         self._buckets = buckets
 
+    def create(self) -> None:
+        """Make the empty table unless it exists, in which case it must have these buckets."""
+        folder, name = Folder(self._spark, self._path), self._buckets.name
+        claim(folder)
+        if not all(entry.startswith(f"{name}=") for entry in folder.entries("")):
+            raise ValueError(f"{self._path} is split by other buckets than {name}")
+
     def replace(self, rows: DataFrame, buckets: Collection[int]) -> None:
         """Make some buckets hold those of the rows that fall in them, leaving the others alone."""
         chosen = rows.to(self._schema).where(self._buckets.value.isin(*buckets))
         filed, column = self._buckets.filed(chosen), self._buckets.name
         replace_partitions(filed, self._path, [column], [{column: number} for number in buckets])
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._spark.read.schema(self._schema).parquet(self._path).select(self._schema.names)
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those in some buckets' files."""
+        stored = StructType([*self._schema]).add(self._buckets.name, "long")
+        rows = self._spark.read.schema(stored).parquet(self._path)
+        if buckets is not None:
+            rows = rows.where(F.col(self._buckets.name).isin(*buckets))
+        return rows.select(self._schema.names)
 
 
 def _folder_name(batch: str) -> str:

@@ -53,7 +53,7 @@ def publish(
 def replace_folder(spark: SparkSession, path: str, write: Callable[[Folder], None]) -> None:
     """Let a function fill an empty folder, which then takes the place of any earlier result."""
     target = Folder(spark, path)
-    if _claim(target):
+    if claim(target):
         write(target)
         return
     draft = draft_beside(spark, target)
@@ -74,7 +74,7 @@ def replace_partitions(
     """
     spark = rows.sparkSession
     target = Folder(spark, path)
-    _claim(target)
+    claim(target)
     if not partitions:
         return
     draft = draft_beside(spark, target)
@@ -106,7 +106,7 @@ def gathered(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.withColumn("_keys", F.hash(*keys)).hint("rebalance", "_keys").drop("_keys")
 
 
-def _claim(target: Folder) -> bool:
+def claim(target: Folder) -> bool:
     """Mark a folder as holding a result, and say whether it is new."""
     if target.contains(_MARK):
         return False

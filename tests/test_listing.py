@@ -126,7 +126,13 @@ def test_no_name_reaches_the_driver_and_a_large_folder_is_spread(spark, tmp_path
 
 @pytest.mark.parametrize(
     "job",
-    [archive.consolidate_release, archive.scan_matching, stability_report, monthly_survey],
+    [
+        archive.consolidate_release,
+        archive.sync_release,
+        archive.scan_matching,
+        stability_report,
+        monthly_survey,
+    ],
 )
 def test_a_job_on_one_release_lists_no_other(spark, tmp_path, examined, job):
     folders = [f"orbiter_{n}/temps_{name}" for n in range(2) for name in ("v01r00", "v01r01")]
