@@ -4,7 +4,7 @@ The model holds that document *a* is preferred to *b* with probability ``sigmoid
 where the rating *r* is linear in measures of style that mean the same in any language. Ratings
 have no natural zero, so the line between kept and rejected is a quantile of the whole corpus.
 
-Texts are rated whole, at about 60 bytes of memory per character, and null counts as empty. Columns
+Texts are rated whole, a very long one a block at a time, and null counts as empty. Columns
 named like a result are replaced and all others kept. An empty table stays empty.
 """
 
@@ -18,10 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limbwise.llm.arrays import combine, run_bounds
 from limbwise.llm.frames import bounded_sample, boxed, labelled_sample, over_texts, unboxed
 from limbwise.llm.ranking import quantile_cells
-from limbwise.llm.words import Char, Words
+from limbwise.llm.style import style_features
 from limbwise.settings import require_positive
 from limbwise.storage.workspace import stage
 
@@ -168,45 +167,6 @@ class RatedCorpus:
         return unboxed(self.ratings.where(F.col("rating") >= self.quality_filter.threshold))
 
 
-def style_features(texts: list[str]) -> np.ndarray:
-    """A row per text: shares of kinds of characters, words and lines, their roots, and sizes."""
-    words, count = Words(texts), len(texts)
-    sizes = np.diff(words.bounds)
-    cells = (np.arange(count) * len(Char)).repeat(sizes) + words.classes
-    kinds = np.bincount(cells, minlength=count * len(Char)).reshape(count, len(Char))
-    kinds[:, Char.NEWLINE] -= 1
-
-    line_ends = (words.classes == int(Char.NEWLINE)).nonzero()[0]
-    line_starts = np.concatenate(([0], line_ends[:-1] + 1))
-    filled = line_starts < line_ends
-    line_starts, line_ends = line_starts[filled], line_ends[filled]
-    line_owner = words.bounds.searchsorted(line_starts, "right") - 1
-    lines = np.maximum(np.bincount(line_owner, minlength=count), 1)
-
-    def per_word(owners: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, minlength=count) / np.maximum(words.counts, 1)
-
-    def per_line(owners: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, minlength=count) / lines
-
-    lengths, previous = words.end - words.start, words.neighbours(words.hashes, -1)
-    shares = np.column_stack(
-        [
-            kinds / np.maximum(sizes - 1, 1)[:, None],
-            1 / (1 + words.counts),
-            per_word(words.owner[lengths <= 3]),
-            per_word(words.owner[lengths >= 20]),
-            per_word(words.owner[words.hashes == previous]),
-            per_word(_repeats(words.owner, combine(2, previous, words.hashes))),
-            per_line(_repeats(line_owner, words.hash_spans(line_starts, line_ends))),
-            per_line(line_owner[words.classes[line_ends - 1] == int(Char.STOP)]),
-        ]
-    )
-    word_length = kinds[:, : Char.SPACE].sum(axis=1) / np.maximum(words.counts, 1)
-    magnitudes = np.log1p([words.counts, words.counts / lines, word_length]).T
-    return np.hstack([shares, np.sqrt(shares), magnitudes])
-
-
 def bradley_terry(differences: np.ndarray, ridge: float) -> np.ndarray:
     """The weights that best rate each row's winner above its loser, by damped Newton steps."""
     weights = np.zeros(differences.shape[1])
@@ -231,12 +191,6 @@ def bradley_terry(differences: np.ndarray, ridge: float) -> np.ndarray:
     return weights / scale
 
 
-def _repeats(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The owner of every item that equals an earlier one of the same owner."""
-    keys = np.sort(owners << 40 | (hashes >> np.uint64(24)).view(np.int64))
-    return np.delete(keys, run_bounds(keys)[:-1]) >> 40
-
-
 def _preferences(examples: pa.Table) -> pa.Table:
     """Pair every example with about two or more of the other label."""
     labels = examples["label"].to_numpy()

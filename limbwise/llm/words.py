@@ -40,33 +40,42 @@ _FOLDED = np.array([ord(chr(code).lower()[0]) for code in range(2**16)], np.uint
 _INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
 
 
-class Words:
+class Characters:
+    """The ``classes`` of a text's code points, and hashes of its spans that ignore case."""
+
+    def __init__(self, text: str) -> None:
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.intp)
+        self.classes = _CLASS.take(codes, mode="clip")
+        terms = np.full(len(codes) + 1, GOLDEN).cumprod()
+        terms[1:] *= _FOLDED.take(codes, mode="clip")
+        self._sums = terms.cumsum(out=terms)
+        self._unshift = np.full(len(codes) + 1, _INVERSE).cumprod()
+
+    def polynomials(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Each span's characters as a polynomial in ``GOLDEN``, wherever the span lies."""
+        return (self._sums[end] - self._sums[start]) * self._unshift[start]
+
+    def hash_spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A well-mixed hash of each span."""
+        return combine(0, self.polynomials(start, end))
+
+
+class Words(Characters):
     """The runs of letters and digits in some texts, which lie end to end, each with a newline.
 
-    ``classes`` has an entry per code point and ``bounds`` says where each text begins. ``start``,
-    ``end``, ``owner`` (the index of the text) and ``hashes`` have an entry per word.
+    ``bounds`` says where each text begins. ``start``, ``end``, ``owner`` (the index of the text)
+    and ``hashes`` have an entry per word.
     """
 
     def __init__(self, texts: list[str]) -> None:
-        joined = "".join(f"{text}\n" for text in texts)
-        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
+        super().__init__("".join(f"{text}\n" for text in texts))
         self.bounds = bounds_of([len(text) + 1 for text in texts])
-        self.classes = _CLASS.take(codes, mode="clip")
         edges = run_bounds(np.concatenate(([False], self.classes <= int(Char.DIGIT))))[1:-1] - 1
         self.start, self.end = edges[::2].copy(), edges[1::2].copy()
         self.counts = np.diff(np.searchsorted(self.start, self.bounds))
         self.owner = np.arange(len(texts)).repeat(self.counts)
-
-        terms = np.full(len(codes) + 1, GOLDEN).cumprod()
-        terms[1:] *= _FOLDED.take(codes, mode="clip")
-        self._sums = terms.cumsum(out=terms)
-        self._unshift = np.full(len(codes) + 1, _INVERSE).cumprod()
         self.hashes = self.hash_spans(self.start, self.end)
 
-    def hash_spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """A polynomial hash of each span of characters, which ignores case and position."""
-        return combine(0, (self._sums[end] - self._sums[start]) * self._unshift[start])
-
     def stems(self, length: int) -> np.ndarray:
         """The hash of each word's first characters."""
         return self.hash_spans(self.start, np.minimum(self.start + length, self.end))

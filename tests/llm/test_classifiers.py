@@ -11,9 +11,10 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from limbwise.llm import quality, toxicity
-from limbwise.llm.quality import QualityFilter, Ranker, RatedCorpus, bradley_terry, style_features
+from limbwise.llm import quality, style, toxicity
+from limbwise.llm.quality import QualityFilter, Ranker, RatedCorpus, bradley_terry
 from limbwise.llm.queries import quality_scores, toxicity_scores, training_labels
+from limbwise.llm.style import style_features
 from limbwise.llm.toxicity import Ftrl, ToxicityModel, text_features
 from tests.llm.support import assert_columns_kept, documents, labels, odd_documents, prose
 
@@ -137,6 +138,25 @@ def test_style_features_equal_plain_counts(text):
     assert style_features([text])[0] == pytest.approx([*shares, *np.sqrt(shares), *np.log1p(sizes)])
 
 
+@pytest.mark.parametrize("block", [1, 2, 7, 100])
+def test_style_features_do_not_depend_on_where_blocks_end(monkeypatch, block):
+    line, giant = prose(1, 9), "Ab" * 150
+    texts = [f"{line}\n\n{line.upper()}\nso so", "so", "", " ", f"{giant} {giant.lower()}.", "🙂"]
+    whole = style_features(texts)
+    assert np.array_equal(np.vstack([style_features([text]) for text in texts]), whole)
+    monkeypatch.setattr(style, "_BLOCK_CHARACTERS", block)
+    assert np.array_equal(style_features(texts), whole)
+
+
+def test_style_features_of_a_long_text_need_little_memory():
+    long = " ".join([prose(1, 2000).replace("\n", " ")] * 1600)
+    tracemalloc.start()
+    style_features([long])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(long)
+
+
 def test_preferences_alone_rank_and_a_quantile_cuts(spark):
     docs = documents(spark, [(n, spoiled(prose(0, 400), n / 40)) for n in range(40)])
     pairs = pa.table({"better": [*range(30), None, 99], "worse": [*range(10, 40), 3, 3]})
