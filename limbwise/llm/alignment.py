@@ -6,12 +6,15 @@ inside a text are plain text. Tokens whose bytes overlap form a *link*, and the
 both sides end a token cut the text into *groups*; ``merge_path`` finds both.
 
 Null and empty texts have no tokens, and nor has a text that either side fails to spell exactly,
-such as one with SentencePiece's own space mark. Texts are aligned whole, at about 50 bytes of
-memory per byte. Every row is a document, repeated ones too, and an empty table stays empty.
+such as one with SentencePiece's own space mark. Every row is a document, repeated ones too, and an
+empty table stays empty.
+
+Aligning takes about 50 bytes of memory per byte. A survey therefore works through a very long text
+in passages of about a megabyte, as far as it has spaces to cut at, with the same result.
 """
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -36,6 +39,7 @@ from limbwise.storage.workspace import stage, stage_with_totals
 _SLICE_BYTES = 2**20
 _ID_BITS = 20
 _CHECK_EVERY = 64
+_SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _ALIGNMENT = """struct<a_ids array<int>, b_ids array<int>,
     links array<struct<a int, b int, group int>>>"""
 _SUMMARY = """struct<n_a long, n_b long, n_groups long, n_links long, groups_sha256 string,
@@ -97,7 +101,7 @@ class TokenAligner:
             )
         )
         rated = summaries.join(ratings.hint("merge"), "serial", "left")
-        sizes = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+        sizes = [*_SIZES, "n_best", "count_sum"]
         return LinkSurvey(
             rated.fillna(0, sizes).select("doc_id", *sizes, "groups_sha256"),
             pairs.select("a_id", "b_id", "documents", "is_best"),
@@ -161,18 +165,29 @@ class _Vocabularies:
         return pa.record_batch(fields).to_struct_array()
 
     def summarised(self, texts: pa.Array) -> pa.Array:
-        a, b, links = self._aligned(texts)
-        a_lasts, b_lasts = links.a[links.closes], links.b[links.closes]
-        link_counts = np.diff(links.a.searchsorted(a.bounds))
-        fields = {
-            "n_a": np.diff(a.bounds),
-            "n_b": np.diff(b.bounds),
-            "n_groups": np.diff(a_lasts.searchsorted(a.bounds)),
-            "n_links": link_counts,
-            "groups_sha256": self._group_digests(a, b, a_lasts, b_lasts),
-            "pairs": _distinct_pairs(a.ids[links.a], b.ids[links.b], link_counts),
-        }
-        return pa.record_batch(fields).to_struct_array()
+        summary, is_alone = _Summary(len(texts), self._decimals), len(texts) == 1
+        for passages in self._passages(texts) if is_alone else [texts]:
+            a, b, links = self._aligned(passages)
+            if is_alone and not len(a.ids):
+                return _Summary(1, self._decimals).fields()
+            summary.add(a, b, links)
+        return summary.fields()
+
+    def _passages(self, text: pa.Array) -> Iterator[pa.Array]:
+        """One text, cut at lone spaces that begin a token on both sides.
+
+        Such a space is left out, since both sides put it back in front of the next passage.
+        """
+        data, start = flat_bytes(text)[0], 0
+        for offset in range(_SLICE_BYTES, len(data), _SLICE_BYTES):
+            ahead = data[offset : offset + _SLICE_BYTES]
+            begins_token = (self._a.may_cut(ahead) & self._b.may_cut(ahead))[:-1]
+            is_cut = begins_token & (ahead[1:-1] == ord(" ")) & (ahead[2:] > ord(" "))
+            if is_cut.any():
+                space = offset + 1 + is_cut.argmax()
+                yield binary_array(data, np.array([start, space])).cast("large_string")
+                start = space + 1
+        yield binary_array(data, np.array([start, len(data)])).cast("large_string")
 
     def _aligned(self, texts: pa.Array) -> tuple[_Tokens, _Tokens, Overlaps]:
         spaced = pc.binary_replace_slice(texts, 0, 0, " ")
@@ -186,9 +201,35 @@ class _Vocabularies:
         ends = [lengths[side.ids].cumsum() for lengths, side in zip(self._lengths, (a, b))]
         return a, b, overlaps(*ends, self._piece_steps)
 
-    def _group_digests(
-        self, a: _Tokens, b: _Tokens, a_lasts: np.ndarray, b_lasts: np.ndarray
-    ) -> list[str]:
+
+class _Summary:
+    """The sizes, digests and pairs of some texts, whose passages are added in turn."""
+
+    def __init__(self, count: int, decimals: pa.Array) -> None:
+        self._decimals, self._separator = decimals, b""
+        self._sizes = np.zeros((len(_SIZES), count), np.int64)
+        self._digests = [hashlib.sha256() for _ in range(count)]
+        self._text_keys = np.arange(count + 1) << 2 * _ID_BITS
+        self._keys = self._links = np.zeros(0, np.int64)
+
+    def add(self, a: _Tokens, b: _Tokens, links: Overlaps) -> None:
+        a_lasts, b_lasts = links.a[links.closes], links.b[links.closes]
+        link_bounds = links.a.searchsorted(a.bounds)
+        self._sizes += np.diff([a.bounds, b.bounds, a_lasts.searchsorted(a.bounds), link_bounds])
+        self._add_groups(a, b, a_lasts, b_lasts)
+        self._add_pairs(a.ids[links.a], b.ids[links.b], np.diff(link_bounds))
+
+    def fields(self) -> pa.Array:
+        digests = zip(self._digests, self._sizes[0])
+        pairs = [self._keys & (2 ** (2 * _ID_BITS) - 1), self._links.astype(np.int32)]
+        bounds = self._keys.searchsorted(self._text_keys)
+        fields = dict(zip(_SIZES, self._sizes)) | {
+            "groups_sha256": [digest.hexdigest() if tokens else "" for digest, tokens in digests],
+            "pairs": _lists(bounds, pa.StructArray.from_arrays(pairs, ["pair", "links"])),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    def _add_groups(self, a: _Tokens, b: _Tokens, a_lasts: np.ndarray, b_lasts: np.ndarray) -> None:
         a_entries, b_entries = 3 * a.ids, 3 * b.ids
         a_entries[a_lasts] += 1
         b_entries[b_lasts] += 2
@@ -197,22 +238,21 @@ class _Vocabularies:
         entries = np.empty(len(from_a), np.int32)
         entries[from_a.nonzero()[0]], entries[(~from_a).nonzero()[0]] = a_entries, b_entries
         written, ends = flat_bytes(self._decimals.take(entries))
-        return [
-            hashlib.sha256(written[start : stop - 1]).hexdigest() if start < stop else ""
-            for start, stop in pairwise(ends[a.bounds + b.bounds])
-        ]
-
-
-def _distinct_pairs(a_ids: np.ndarray, b_ids: np.ndarray, link_counts: np.ndarray) -> pa.Array:
-    """Each text's distinct pairs of ids, packed into one number, and how many links each has."""
-    text_keys = np.arange(len(link_counts) + 1) << 2 * _ID_BITS
-    keys = text_keys[:-1].repeat(link_counts) | a_ids.astype(np.int64) << _ID_BITS | b_ids
-    keys.sort()
-    runs = run_bounds(keys)
-    keys = keys[runs[:-1]]
-    fields = [keys & (2 ** (2 * _ID_BITS) - 1), np.diff(runs).astype(np.int32)]
-    pairs = pa.StructArray.from_arrays(fields, ["pair", "links"])
-    return _lists(keys.searchsorted(text_keys), pairs)
+        for digest, (start, stop) in zip(self._digests, pairwise(ends[a.bounds + b.bounds])):
+            digest.update(self._separator)
+            digest.update(written[start:stop][:-1])
+        self._separator = b";"
+
+    def _add_pairs(self, a_ids: np.ndarray, b_ids: np.ndarray, link_counts: np.ndarray) -> None:
+        """Count the links of each text's distinct pairs of ids, all three packed into one key."""
+        keys = self._text_keys[:-1].repeat(link_counts) | a_ids.astype(np.int64) << _ID_BITS | b_ids
+        keys.sort()
+        runs = run_bounds(keys)
+        keys, links = keys[runs[:-1]], np.diff(runs)
+        if len(self._keys):
+            keys, places = np.unique(np.append(self._keys, keys), return_inverse=True)
+            links = np.bincount(places, np.append(self._links, links))
+        self._keys, self._links = keys, links
 
 
 def _lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:

@@ -2,19 +2,22 @@
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from limbwise.llm import alignment
 from limbwise.llm.alignment import TokenAligner
 from limbwise.llm.merge_path import diagonal_splits, overlaps
-from tests.llm.support import assert_columns_kept, documents, odd_documents
+from tests.llm.support import assert_columns_kept, documents, odd_documents, prose
 from tests.support.compare import assert_same_rows
 
 TRICKY = [
@@ -105,6 +108,24 @@ def test_a_survey_counts_documents_and_ties(spark, files, literal_alignment, cor
     assert_same_rows(survey.pairs, rated)
 
 
+def test_a_long_text_has_the_same_summary_in_passages_and_needs_little_memory(files, monkeypatch):
+    summarised = TokenAligner(*files)._recipe().summarised
+    mixed = f" {prose(1, 30)} ".join(TRICKY * 2)
+    texts = [mixed, f"{mixed} ", f"{mixed} ▁ end", f"▁ {mixed}", "字" * 200, "a b", ""]
+    whole = summarised(pa.array(texts)).to_pylist()
+    for size in (3, 50):
+        monkeypatch.setattr(alignment, "_SLICE_BYTES", size)
+        assert [summarised(pa.array([text]))[0].as_py() for text in texts] == whole
+
+    monkeypatch.setattr(alignment, "_SLICE_BYTES", 2**14)
+    long = pa.array([mixed * 600])
+    tracemalloc.start()
+    summarised(long)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * long.nbytes
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None)]])
 def test_a_corpus_without_tokens(spark, files, docs):
     survey = TokenAligner(*files).survey(documents(spark, docs))
