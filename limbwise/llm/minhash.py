@@ -27,6 +27,7 @@ from limbwise.llm.arrays import batches_by, binary_array, flat_bytes, ranges, ru
 from limbwise.llm.components import connected_components, contract_links, spanning_stars
 from limbwise.llm.frames import over_texts, whole_text
 from limbwise.llm.signatures import MinHash, ShingleSets, sequential_test
+from limbwise.llm.survivors import keep_leaders, row_key
 from limbwise.operators.skew import lookup
 from limbwise.settings import require_positive
 from limbwise.storage.workspace import Scratch, stage, stage_with_totals
@@ -68,6 +69,19 @@ def group_by_jaccard(
     return led.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
+def drop_by_jaccard(
+    docs: DataFrame, minhash: MinHash = MinHash(), *, tile_size: int = 256
+) -> DataFrame:
+    """Keep exactly one row, unchanged, of each component of ``group_by_jaccard``.
+
+    It is the row with the smallest id, where null is largest, and any one of several such. Rows
+    without words link with nothing, and so all stay. Columns of any name are kept.
+    """
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    groups = group_by_jaccard(keyed, minhash, tile_size=tile_size).where(F.col("n_shingles") > 0)
+    return keep_leaders(docs, groups.select("doc_id", "component_id").toDF("key", "leader"))
+
+
 class _Buckets(NamedTuple):
     """The buckets that hold several components, and how many ``pairs`` lie across components.
 

@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limbwise.llm.components import connected_components, spanning_stars
-from limbwise.llm.frames import boxed, over_texts, unboxed, whole_text
+from limbwise.llm.frames import over_texts
+from limbwise.llm.survivors import keep_leaders, row_key
 from limbwise.operators.skew import lookup
 from limbwise.settings import require_positive
-from limbwise.storage.workspace import stage, stage_with_totals
+from limbwise.storage.workspace import stage
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16 - 1
@@ -52,25 +53,8 @@ def drop_near_copies(
     It is the row with the smallest id, where null is largest, and any one of several such. Columns
     of any name are kept. Only the keys of the rows that go are joined to the texts.
     """
-    key = F.struct(
-        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(whole_text()).alias("content")
-    )
-    prints = stage(docs.select(key.alias("key"), _fingerprints(shingle_words)))
-    led = _with_leader(prints, F.col("key"), radius, tile_size)
-    # As text, the key has one type on both sides of the joins.
-    contested, totals = stage_with_totals(
-        led.groupBy(F.col("key").cast("string").alias("key"), F.expr("key = leader AS leads"))
-        .count()
-        .where("NOT leads OR count > 1"),
-        keys=F.count("*"),
-        repeated_leaders=F.count_if("leads"),
-    )
-    rows = boxed(docs, key=key.cast("string"))
-    kept = lookup(rows, contested, ["key"], "left_anti", max_rows=totals["keys"])
-    if leaders := totals["repeated_leaders"]:
-        repeats = lookup(rows, contested.where("leads"), ["key"], "left_semi", max_rows=leaders)
-        kept = kept.unionByName(repeats.dropDuplicates(["key"]))
-    return unboxed(kept)
+    prints = stage(docs.select(row_key().alias("key"), _fingerprints(shingle_words)))
+    return keep_leaders(docs, _with_leader(prints, F.col("key"), radius, tile_size))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
