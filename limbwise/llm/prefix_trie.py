@@ -55,6 +55,19 @@ class PrefixTrie(NamedTuple):
     nodes: DataFrame
     endings: DataFrame
 
+    def with_turns(self, turns: DataFrame) -> DataFrame:
+        """The nodes with the ``role`` and ``text`` of their last turn, both null for the root.
+
+        Given the turns that the trie was built from, this is the data set with every shared
+        opening stored once. Following the parents up from its ending restores a conversation.
+        """
+        said = {name: whole_text(name) for name in ("role", "text")}
+        digested = _digested(turns, *[value.alias(name) for name, value in said.items()])
+        named = digested.dropna(subset="conv_id")
+        placed = with_position(named, ["conv_id"], ["turn", "digest"], "place")
+        last_turns = placed.select("conv_id", (F.col("place") + 1).alias("depth"), *said)
+        return self.nodes.join(last_turns.hint("merge"), list(NODE_KEY), "left")
+
     def with_ending_digests(self) -> DataFrame:
         """The nodes with ``ends_sha256``, the digest of their ascending ends joined by commas."""
         listed = F.array_join(F.col("ends").cast("array<string>"), ",").cast("binary")
@@ -112,13 +125,14 @@ def _digest(*parts: Column) -> Column:
     return F.unhex(F.sha2(F.concat_ws(":", *parts), 256).substr(1, 2 * _DIGEST_BYTES))
 
 
-def _digested(turns: DataFrame) -> DataFrame:
+def _digested(turns: DataFrame, *others: Column) -> DataFrame:
     role, text = whole_text("role"), whole_text()
     return turns.select(
         F.col("conv_id").cast("long"),
         "turn",
         _digest(F.length(role), role, text).alias("digest"),
         F.regexp_count(text, F.lit(_WORD)).alias("words"),
+        *others,
     )
 
 

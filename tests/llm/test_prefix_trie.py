@@ -115,6 +115,26 @@ def test_tied_turns_take_the_same_order_in_every_conversation(spark):
     assert_same_rows(nodes.select("depth", "n_convs"), [(0, 2), (1, 2), (2, 2)])
 
 
+@pytest.mark.usefixtures("tiny_limits")
+def test_the_nodes_with_their_turns_restore_every_conversation(spark):
+    chance, said = random.Random(0), [("user", "hi"), ("assistant", "hi"), ("", "")]
+    chats = {id_: chance.choices(said, (6, 2, 1), k=chance.randint(1, 15)) for id_ in range(40)}
+    tied = [(50, 0, "a", "x"), (50, 0, "a", "y"), (51, 0, "a", "y"), (52, 0, "a", "x")]
+    odd = spark.createDataFrame([*tied, (53, None, None, None), (None, 0, "a", "stray")], TURNS)
+    turns = table_of(spark, chats).union(odd).withColumn("place", F.lit("mine"))
+    trie = build_prefix_trie(turns, shard_turns=50)
+    nodes = {(node.conv_id, node.depth): node for node in trie.with_turns(turns).collect()}
+
+    def opening(conv_id: int, depth: int) -> list[tuple[str, str]]:
+        node = nodes[conv_id, depth]
+        return [*opening(node.parent_conv_id, depth - 1), (node.role, node.text)] if depth else []
+
+    restored = {id_: opening(*node) for *node, ends in trie.endings.collect() for id_ in ends}
+    assert sorted(restored.pop(50)) == [("a", "x"), ("a", "y")]
+    assert restored == chats | {51: [("a", "y")], 52: [("a", "x")], 53: [("", "")]}
+    assert nodes[0, 0].text is None
+
+
 def test_no_conversations_give_no_nodes(spark):
     assert build_prefix_trie(table_of(spark, {})).with_ending_digests().collect() == []
 
