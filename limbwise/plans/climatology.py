@@ -8,7 +8,7 @@ from limbwise.operators.climatology import (
     coverage_by_month,
     departures_from_climatology,
 )
-from limbwise.sources.tables import read_geometry, read_samples
+from limbwise.sources.tables import read_geometry, read_profiles, read_samples
 from limbwise.storage.outputs import publish
 
 
@@ -24,7 +24,7 @@ def profile_anomalies(
     spark: SparkSession, source: str, *, axis: Axis = ALTITUDE_2KM, min_count: int = 10
 ) -> DataFrame:
     """Score each profile against the climatology of its season, latitude and altitudes."""
-    samples, geometry = read_samples(spark, source), read_geometry(spark, source)
+    samples, geometry = read_profiles(spark, source), read_geometry(spark, source)
     return departures_from_climatology(samples, geometry, axis, min_count)
 
 

@@ -14,7 +14,7 @@ from limbwise.operators.profiles import draw_per_month
 from limbwise.operators.selection import between_orbits, has_all, on_leg, project, smallest_orbits
 from limbwise.operators.skew import lookup
 from limbwise.schema import INBOUND, MEASURES, OUTBOUND, PROFILE_KEY, SAMPLE_KEY
-from limbwise.sources.tables import read_samples
+from limbwise.sources.tables import read_profiles, read_samples
 from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import output_path, stage
 
@@ -95,7 +95,7 @@ def fixed_bin_labels(
     labels = {"alt_bin": axis.index()}
     for name in ("lon", "lat", "lst"):
         labels[f"{name}_bin"] = horizontal_axis(name, x_bins).index()
-    return distinct_samples(read_samples(spark, source).withColumns(labels), list(labels)).select(
+    return distinct_samples(read_profiles(spark, source).withColumns(labels), list(labels)).select(
         *SAMPLE_KEY,
         "alt_bin",
         axis.bins.lower("alt_bin").alias("alt_lo"),
@@ -119,7 +119,7 @@ def data_bin_labels(
 
     A fill value counts like any other. Altitudes over 2e14 steps above the lowest have no bin.
     """
-    samples = read_samples(spark, source)
+    samples = read_profiles(spark, source)
     altitudes, pressures = measure_extents(samples, VERTICAL_COLUMNS)
     altitudes = altitudes.unless_given(altitude_range)
     altitude = altitudes.stepped_axis(altitude_step, wide=True)

@@ -13,7 +13,7 @@ from limbwise.operators.levels import distinct_samples
 from limbwise.operators.selection import has_all
 from limbwise.operators.stability import is_unstable, stability_of_samples
 from limbwise.schema import SAMPLE_KEY
-from limbwise.sources.tables import read_geometry, read_samples
+from limbwise.sources.tables import read_geometry, read_profiles
 from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import output_path, stage
 
@@ -31,7 +31,7 @@ def temperature_model(
     and compare its error with that of the mean profile.
     """
     root = output_path(spark, output)
-    usable = read_samples(spark, source).where(has_all("temp") & ALTITUDE_2KM.covers())
+    usable = read_profiles(spark, source).where(has_all("temp") & ALTITUDE_2KM.covers())
     samples = stage(distinct_samples(usable, ["alt_temp", "temp", "lat", "lon", "lst", "unixtime"]))
     samples = with_geometry(samples, read_geometry(spark, source))
     held_out = learned.is_held_out(held_out_every)
@@ -56,7 +56,7 @@ def instability_model(
     give its area under the ROC curve.
     """
     root = output_path(spark, output)
-    stability = stability_of_samples(read_samples(spark, source), keep=["lat", "lst"])
+    stability = stability_of_samples(read_profiles(spark, source), keep=["lat", "lst"])
     labelled = stability.where(has_all("n2")).withColumn("unstable", is_unstable())
     held_out = learned.is_held_out(held_out_every)
     training = learned.count_in_cells(labelled.where(~held_out))
@@ -80,7 +80,8 @@ def profile_clusters(
 ) -> DataFrame:
     """Group the profiles into typical temperature shapes, and write the mean of each group."""
     size = layers.bins.count
-    clustered = cluster_vectors(layer_vectors(read_samples(spark, source), layers), size, clusters)
+    vectors = layer_vectors(read_profiles(spark, source), layers)
+    clustered = cluster_vectors(vectors, size, clusters)
     publish(cluster_means(clustered, size), output)
     return clustered.drop("vector")
 
@@ -89,7 +90,7 @@ def profile_modes(
     spark: SparkSession, source: str, *, components: int = 3, layers: Axis = _TEN_KM_LAYERS
 ) -> DataFrame:
     """Find the leading vertical patterns in which the profiles vary."""
-    vectors = layer_vectors(read_samples(spark, source), layers)
+    vectors = layer_vectors(read_profiles(spark, source), layers)
     return principal_modes(vectors, layers.bins.count, components)
 
 

@@ -21,7 +21,7 @@ from limbwise.operators.summaries import (
     with_error_measures,
 )
 from limbwise.schema import INBOUND, LEGS, OUTBOUND
-from limbwise.sources.tables import read_samples
+from limbwise.sources.tables import read_profiles, read_samples
 from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import materialize
 
@@ -83,7 +83,7 @@ def bootstrap_mean_error(
     seed: int = 0,
 ) -> DataFrame:
     """The mean profile, with an error that allows for one profile's samples being correlated."""
-    profile = bootstrap_profile(read_samples(spark, source), axis, resamples, seed)
+    profile = bootstrap_profile(read_profiles(spark, source), axis, resamples, seed)
     return profile.where(F.col("profile_count") >= min_profiles)
 
 

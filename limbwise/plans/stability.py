@@ -26,7 +26,7 @@ from limbwise.sources.archive import Release, decode_files, first_files, profile
 from limbwise.sources.listing import name_matches
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import Decoder
-from limbwise.sources.tables import read_profile_files, read_profiles, read_samples
+from limbwise.sources.tables import read_profile_files, read_profiles, read_samples, sorted_table
 from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import output_path
 from limbwise.stores.sorted_samples import SortedSamples
@@ -81,7 +81,7 @@ def stability_survey(
     height throughout.
     """
     root = output_path(spark, output)
-    if not SortedSamples(spark, source).exists():
+    if sorted_table(spark, source) is None:
         SortedSamples(spark, f"{root}/samples").write(read_samples(spark, source))
         source = f"{root}/samples"
     samples = read_profiles(spark, source)

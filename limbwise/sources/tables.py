@@ -49,12 +49,19 @@ def read_profiles(
 
     A month may end within a profile, so with ``months`` a sorted table is read like any other.
     """
-    table = SortedSamples(spark, source)
-    if months or not table.exists():
+    table = sorted_table(spark, source)
+    if months or table is None:
         return read_samples(spark, source, where=within(orbits, months))
     return clean_measures(table.read().where(within(orbits, months)))
 
 
+def sorted_table(spark: SparkSession, source: str) -> SortedSamples | None:
+    """The sorted table that a source is, or holds as its ``samples.parquet``, if there is one."""
+    path = f"{source}/samples.parquet" if _holds(spark, source, "samples") else source
+    table = SortedSamples(spark, path)
+    return table if table.exists() else None
+
+
 @contextmanager
 def dated_samples(spark: SparkSession, source: str, quarantine: str) -> Iterator[DataFrame]:
     """The rows of a source's CSV exports, or else its stored samples, each with a ``datetime``.

@@ -63,7 +63,7 @@ class SortedSamples:
 
     def exists(self) -> bool:
         """Whether the folder holds such a table, written to its end."""
-        return self._folder.contains(_LAYOUT_FILE)
+        return not self._folder.is_file() and self._folder.contains(_LAYOUT_FILE)
 
     def write(self, samples: DataFrame, buckets: int | None = None) -> None:
         """Replace the table. A bucket is one file and one task, by default of millions of rows."""

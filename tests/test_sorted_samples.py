@@ -47,6 +47,16 @@ def test_dropping_repeats_shuffles_only_the_summaries(spark, stored):
     assert plan.count("Exchange") == 1 and "partial_avg" in plan.partition("Exchange")[2]
 
 
+@pytest.mark.parametrize("name", ["fixed_bin_labels", "data_bin_labels"])
+def test_labelling_each_sample_once_needs_no_shuffle(spark, stored, name):
+    assert "Exchange" not in plan_of(all_jobs()[name](spark, stored))
+
+
+def test_instability_is_learned_from_the_same_samples(spark, stored, awkward_mission):
+    job = all_jobs()["instability_model"]
+    assert_same_rows(job(spark, stored), job(spark, awkward_mission), tolerance=1e-3)
+
+
 def test_gradients_run_across_the_stored_cuts(spark, stored, awkward_mission):
     gradients = stability.sample_stability(spark, stored)
     assert_matches_sql(gradients, stability_sql.SAMPLE_STABILITY, awkward_mission)
@@ -56,13 +66,17 @@ def test_gradients_run_across_the_stored_cuts(spark, stored, awkward_mission):
     "name",
     [
         "bin_summary",
+        "bootstrap_mean_error",
+        "data_bin_labels",
         "density_scale_heights",
         "exosphere_temperature_fit",
+        "fixed_bin_labels",
         "local_perturbations",
         "profile_location",
         "profile_scans",
         "regrid_profiles",
         "relative_perturbation",
+        "retrieval_bias",
         "sliding_stability",
         "unstable_layers",
     ],
@@ -72,6 +86,14 @@ def test_a_job_gives_the_same_result_from_the_sorted_table(spark, stored, awkwar
     assert_same_rows(job(spark, stored), job(spark, awkward_mission), tolerance=1e-6)
 
 
+def test_a_sorted_table_is_also_found_beside_other_tables(spark, stored, awkward_mission, tmp_path):
+    shutil.copytree(stored, tmp_path / "samples.parquet")
+    shutil.copy(f"{awkward_mission}/profile_geometry.parquet", tmp_path)
+    assert "Exchange" not in plan_of(stability.sample_stability(spark, str(tmp_path)))
+    job = all_jobs()["profile_anomalies"]
+    assert_same_rows(job(spark, str(tmp_path)), job(spark, awkward_mission), tolerance=1e-6)
+
+
 def test_any_tool_finds_each_sample_once_in_even_sorted_files(stored, awkward_mission, tmp_path):
     files = [pd.read_parquet(file) for file in sorted(tmp_path.joinpath(stored).glob("*.parquet"))]
     keys = [pd.MultiIndex.from_frame(file[list(SAMPLE_KEY)]) for file in files]
