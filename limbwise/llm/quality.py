@@ -4,8 +4,8 @@ The model holds that document *a* is preferred to *b* with probability ``sigmoid
 where the rating *r* is linear in measures of style that mean the same in any language. Ratings
 have no natural zero, so the line between kept and rejected is a quantile of the whole corpus.
 
-Texts are rated whole, a very long one a block at a time, and null counts as empty. Columns
-named like a result are replaced and all others kept. An empty table stays empty.
+Texts are rated whole, a very long one a block at a time, and null counts as empty. Columns named
+like a result are replaced and all others kept. An empty table stays empty.
 """
 
 import math
