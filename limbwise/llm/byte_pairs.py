@@ -6,7 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from limbwise.llm.arrays import binary_array
-from limbwise.llm.segments import TOKEN_ID, SegmentEncoder
+from limbwise.llm.segments import CACHE_BYTES, TOKEN_ID, SegmentEncoder
 
 
 class LibraryEncoder(SegmentEncoder):
@@ -16,8 +16,10 @@ class LibraryEncoder(SegmentEncoder):
     known. With any other, each distinct text goes to the library whole.
     """
 
-    def __init__(self, definition: str, *, special_as_text: bool = False) -> None:
-        super().__init__()
+    def __init__(
+        self, definition: str, *, special_as_text: bool = False, cache_bytes: int = CACHE_BYTES
+    ) -> None:
+        super().__init__(cache_bytes)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_padding()

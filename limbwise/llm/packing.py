@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from limbwise.llm.arrays import binary_array, bounds_of, ranges, slices
 from limbwise.llm.byte_pairs import LibraryEncoder
 from limbwise.llm.frames import limit_arrow_batches, per_worker, task_count, whole_text
-from limbwise.llm.segments import SLICE_BYTES, TOKEN_ID, SegmentEncoder
+from limbwise.llm.segments import CACHE_BYTES, SLICE_BYTES, TOKEN_ID, SegmentEncoder
 from limbwise.settings import require_positive
 
 _PIECE = "start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
@@ -37,6 +37,7 @@ def pack_documents(
     window: int,
     end_id: int,
     group_bytes: int = 16 * 2**20,
+    cache_bytes: int = CACHE_BYTES,
 ) -> DataFrame:
     """Tokenise every text, append ``end_id``, and place all ids in sequences of ``window``.
 
@@ -46,18 +47,21 @@ def pack_documents(
 
     A null or empty text is the end id alone. Repeated rows are each packed, and pieces of equal
     length are placed in order of id. A task gets about ``group_bytes`` of text, or more once
-    ``MAX_TASKS`` is reached, and holds about that many ids at most while it packs.
+    ``MAX_TASKS`` is reached, and holds about that many ids at most while it packs. Each Python
+    worker keeps ``cache_bytes`` of encoded words, even while idle; less saves memory but is slower.
     """
     require_positive(window=window, group_bytes=group_bytes)
     limit_arrow_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = per_worker(docs.sparkSession, partial(LibraryEncoder, definition))
+    recipe = partial(LibraryEncoder, definition, cache_bytes=cache_bytes)
+    slice_bytes = min(SLICE_BYTES, cache_bytes // 32)
+    encoder = per_worker(docs.sparkSession, recipe)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (
             _cut(batch[rows], encoder(), window, end_id)
             for batch in batches
-            for rows in slices(batch["text"], SLICE_BYTES)
+            for rows in slices(batch["text"], slice_bytes)
         )
         next_sequence = TaskContext.get().partitionId() << 32
         for group in _gathered(pieces, group_bytes):
@@ -65,6 +69,8 @@ def pack_documents(
             placed = group.append_column("sequence_id", pa.array(next_sequence + windows))
             yield from placed.append_column("offset", pa.array(offsets)).to_batches()
             next_sequence += int(windows.max()) + 1
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     (size,) = texts.agg(F.sum(F.octet_length("text") + 1)).first()

@@ -191,10 +191,10 @@ def training_labels(spark: SparkSession, source: str, column: str) -> DataFrame:
     return labels.where(~_held_out()).select("doc_id", F.col(column).alias("label"))
 
 
-def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None, **sizes: int) -> DataFrame:
     """Pieces in sequences of 2048 byte-level tokens, each with its ``ids`` and their CRC-32."""
     vocabulary = _vocabulary(tokenizer_dir, _BYTE_PAIRS)
-    return pack_documents(docs, vocabulary, window=2048, end_id=1).select(
+    return pack_documents(docs, vocabulary, window=2048, end_id=1, **sizes).select(
         "doc_id",
         "start",
         "length",

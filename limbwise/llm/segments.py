@@ -14,8 +14,8 @@ from limbwise.llm.arrays import binary_array, flat_bytes, slices
 
 TOKEN_ID = np.dtype("<u4")
 SLICE_BYTES = 2**21
+CACHE_BYTES = 96 * 2**20
 
-_CACHE_BYTES = 96 * 2**20
 _ENTRY_OVERHEAD_BYTES = 130
 _ENCODE_BYTES = 2**15
 
@@ -23,9 +23,9 @@ _ENCODE_BYTES = 2**15
 class SegmentEncoder(ABC):
     """A tokenizer that is told apart by where it may cut and how it encodes a segment."""
 
-    def __init__(self) -> None:
+    def __init__(self, cache_bytes: int = CACHE_BYTES) -> None:
         self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._cached_bytes, self._cache_limit = 0, cache_bytes
 
     @abstractmethod
     def may_cut(self, data: np.ndarray) -> np.ndarray:
@@ -55,7 +55,7 @@ class SegmentEncoder(ABC):
             places = missing[rows]
             fresh = self.encode_segments([key.decode(errors="replace") for key in keys[places]])
             encoded[places] = np.array(fresh, object)
-            if self._cached_bytes > _CACHE_BYTES:
+            if self._cached_bytes > self._cache_limit:
                 self._cache, self._cached_bytes = {}, 0
             self._cache.update(zip(keys[places], fresh))
             self._cached_bytes += (
