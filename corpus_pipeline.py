@@ -52,7 +52,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise and pack every row. Returns each piece with its ids and its place in a sequence."""
-    return queries.pack_for_training(docs)
+    # The earlier stages' Python workers are still alive, which leaves less memory for caches.
+    return queries.pack_for_training(docs, cache_bytes=16 * 2**20)
 
 
 STAGES = [
