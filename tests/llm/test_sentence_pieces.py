@@ -7,7 +7,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from limbwise.llm import segments
 from limbwise.llm.merge_agenda import Merger
 from limbwise.llm.queries import sentence_piece_round_trip
 from limbwise.llm.sentence_pieces import MergeEncoder, SentencePieces
@@ -27,8 +26,8 @@ def library(model_file):
 
 
 def test_the_agenda_equals_the_library_as_the_cache_overflows(model_file, library, monkeypatch):
-    monkeypatch.setattr(segments, "_CACHE_BYTES", 5000)
     encoder = MergeEncoder(model_file.read_bytes(), True, True, check_every=1000)
+    monkeypatch.setattr(encoder, "_cache_limit", 5000)
     any_text = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
     @settings(max_examples=400, deadline=None)
