@@ -76,20 +76,23 @@ def quartile_profile(samples: DataFrame, axis: Axis, by: Sequence[str] = ()) ->
     return with_midpoint(summary, axis)
 
 
-def stability_summary(stability: DataFrame, axis: Axis, value: str = "temp") -> DataFrame:
-    """Mean, exact median and deviation of ``value``, altitude and ``n2`` in each bin.
+def stability_summary(
+    stability: DataFrame, axis: Axis, value: str = "temp", by: Sequence[str] = ()
+) -> DataFrame:
+    """Mean, exact median and deviation of ``value``, altitude and ``n2``, per bin and ``by``.
 
     ``unstable_fraction`` relates the unstable samples to the number of temperatures, including
     those whose ``n2`` is undefined. The stability is computed once, and sizes the bins on the way.
+    Samples with a null in ``by`` are left out.
     """
-    quantities = (value, "alt", "n2")
+    quantities, group = (value, "alt", "n2"), [*by, "bin"]
     rows = binned(stability, bin=axis).withColumn("alt", F.col("alt_temp"))
-    rows = rows.select("bin", *dict.fromkeys(("temp", *quantities)))
-    rows, sizes = stage_with_sizes(rows, ["bin"])
+    rows = rows.where(has_all(*group)).select(*group, *dict.fromkeys(("temp", *quantities)))
+    rows, sizes = stage_with_sizes(rows, group)
     unstable_fraction = F.try_divide(F.count_if(is_unstable()), F.count("temp"))
     summary = aggregate_with_quantiles(
         rows,
-        ["bin"],
+        group,
         [
             *[aggregate for name in quantities for aggregate in statistics(name)],
             unstable_fraction.alias("unstable_fraction"),
@@ -98,7 +101,7 @@ def stability_summary(stability: DataFrame, axis: Axis, value: str = "temp") ->
         sizes=sizes,
     )
     columns = [f"{name}_{part}" for name in quantities for part in ("mean", "median", "std")]
-    summary = summary.select("bin", f"{value}_count", *columns, "unstable_fraction")
+    summary = summary.select(*group, f"{value}_count", *columns, "unstable_fraction")
     return with_midpoint(summary, axis)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from limbwise.functions.axes import ALTITUDE_1KM, Axis, altitude_axis
 from limbwise.functions.numbers import array_mean
 from limbwise.functions.physics import N2_DISPLAY_SCALE, GravityModel, constant_gravity
+from limbwise.functions.time import utc_date, year_and_month
 from limbwise.operators.stability import (
     find_unstable_layers,
     stability_of_profiles,
@@ -27,7 +28,7 @@ from limbwise.sources.listing import name_matches
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import Decoder
 from limbwise.sources.tables import read_profile_files, read_profiles, read_samples, sorted_table
-from limbwise.storage.outputs import publish
+from limbwise.storage.outputs import gathered, publish
 from limbwise.storage.workspace import output_path
 from limbwise.stores.sorted_samples import SortedSamples
 
@@ -71,6 +72,30 @@ def bin_summary(
     return publish(summary, output, file_format="csv")
 
 
+def monthly_bin_summary(
+    spark: SparkSession,
+    source: str,
+    *,
+    axis: Axis = ALTITUDE_1KM,
+    orbits: tuple[int, int] | None = None,
+    min_count: int = 1,
+    gravity: GravityModel = constant_gravity,
+    output: str | None = None,
+) -> DataFrame:
+    """Write ``bin_summary`` with its error measures for every month and leg, in one run.
+
+    Gradients are taken along whole profiles, also where a month ends within one, and each sample
+    then counts in its own UTC month. Those without a time are left out. The CSV files lie in a
+    folder per year and month.
+    """
+    samples = read_profiles(spark, source, orbits)
+    stability = stability_of_samples(samples, gravity, keep=[axis.column, "unixtime"])
+    month = year_and_month(utc_date())
+    summary = stability_summary(stability.withColumns(month), axis, by=[*month, "leg"])
+    report = gathered(with_error_measures(supported(summary, min_count)), *month)
+    return publish(report, output, partition_by=list(month), file_format="csv")
+
+
 def stability_survey(
     spark: SparkSession, source: str, *, axis: Axis = ALTITUDE_1KM, output: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB SQL for the stability of the stored samples."""
 
-from limbwise.plans.shared_sql import ALT_1KM_BIN, stability_per_sample
+from limbwise.plans.shared_sql import ALT_1KM_BIN, YEAR_AND_MONTH, stability_per_sample
 
 SAMPLE_STABILITY = f"""
 SELECT orbit, leg, level, gradient, cp, g, stability, n2, 10000 * n2 AS n2_scaled,
@@ -20,18 +20,35 @@ WHERE n2 < 0
 GROUP BY orbit, leg, run
 """
 
-BIN_SUMMARY = f"""
-SELECT bin, 80.5e0 + bin AS bin_mid, count(temp) AS temp_count,
+_BIN_STATISTICS = """bin, 80.5e0 + bin AS bin_mid, count(temp) AS temp_count,
     avg(temp) AS temp_mean, median(temp) AS temp_median, stddev_samp(temp) AS temp_std,
     avg(alt_temp) AS alt_mean, median(alt_temp) AS alt_median, stddev_samp(alt_temp) AS alt_std,
     avg(n2) AS n2_mean, median(n2) AS n2_median, stddev_samp(n2) AS n2_std,
-    count(*) FILTER (n2 < 0) / count(temp) AS unstable_fraction
+    count(*) FILTER (n2 < 0) / count(temp) AS unstable_fraction"""
+
+BIN_SUMMARY = f"""
+SELECT {_BIN_STATISTICS}
 FROM (SELECT *, {ALT_1KM_BIN} AS bin FROM {stability_per_sample(gravity="3.81")})
 WHERE bin IS NOT NULL
 GROUP BY bin
 HAVING count(temp) > 0
 """
 
+MONTHLY_BIN_SUMMARY = f"""
+SELECT *, temp_std / nullif(temp_mean, 0) AS relative_spread,
+    temp_std / sqrt(temp_count) AS standard_error,
+    temp_std / sqrt(temp_count) / nullif(temp_mean, 0) AS relative_error
+FROM (
+    SELECT "year", "month", leg, {_BIN_STATISTICS}
+    FROM (
+        SELECT *, {YEAR_AND_MONTH}, {ALT_1KM_BIN} AS bin FROM {stability_per_sample(gravity="3.81")}
+    )
+    WHERE bin IS NOT NULL AND "year" IS NOT NULL
+    GROUP BY "year", "month", leg, bin
+    HAVING count(temp) > 0
+)
+"""
+
 STABILITY_SURVEY = f"""
 SELECT orbit, leg, count(*) AS sample_count, count(n2) AS n2_count, avg(n2) AS n2_mean,
     min(n2) AS n2_min,

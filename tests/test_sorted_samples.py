@@ -72,6 +72,7 @@ def test_gradients_run_across_the_stored_cuts(spark, stored, awkward_mission):
         "exosphere_temperature_fit",
         "fixed_bin_labels",
         "local_perturbations",
+        "monthly_bin_summary",
         "profile_location",
         "profile_scans",
         "regrid_profiles",
