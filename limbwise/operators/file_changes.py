@@ -1,6 +1,6 @@
 """Telling an archive's files apart without decoding them: by their stamps or their checksums."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limbwise.operators.skew import lookup
@@ -57,3 +57,51 @@ def with_originals(files: DataFrame) -> DataFrame:
     )
     compared = lookup(keyed, originals, ["_content"], "left")
     return compared.select(*files.columns, copy_of.alias("copy_of"), kind.alias("copy_kind"))
+
+
+def judge_fixity(trusted: DataFrame, found: DataFrame, *, renames_within: Column) -> DataFrame:
+    """The ``state`` of each ``path``, from its trusted stamp and ``sha256`` and those found now.
+
+    ``new``        nothing was recorded for it
+    ``intact``     it has the trusted content, whenever it was written
+    ``rewritten``  it has other content and another time of writing
+    ``corrupted``  it has other content, although its time of writing is the same
+    ``renamed``    it is gone, but the new file ``renamed_to`` has its content, which is not empty
+    ``missing``    it is gone otherwise, also if it was listed but left before it was read
+
+    A rename needs both paths to agree in ``renames_within``. The result's stamp and ``sha256`` are
+    those to trust from now on, and ``found_sha256`` is that of the file as it is.
+    """
+    old, new, state = F.col("old"), F.col("new"), F.col("state")
+    entry = F.struct(*_STAMP, "sha256")
+    paired = trusted.select("path", entry.alias("old")).join(
+        found.dropna(subset="sha256").select("path", entry.alias("new")), "path", "full"
+    )
+    lone = F.when(old.isNull(), new).when(new.isNull(), old)
+    content = F.when(lone["size_bytes"] > 0, F.concat(lone["sha256"], renames_within))
+    arrivals = (
+        paired.where(old.isNull() & content.isNotNull())
+        .groupBy(content.alias("_content"))
+        .agg(F.min("path").alias("renamed_to"))
+    )
+    departures = paired.withColumn("_content", F.when(new.isNull(), content))
+    traced = lookup(departures.dropna(subset="_content"), arrivals, ["_content"], "left")
+    files = traced.unionByName(departures.where(F.isnull("_content")), allowMissingColumns=True)
+    judged = files.withColumn(
+        "state",
+        F.when(old.isNull(), "new")
+        .when(F.isnotnull("renamed_to"), "renamed")
+        .when(new.isNull(), "missing")
+        .when(old["sha256"] == new["sha256"], "intact")
+        .when(old["modified_at"].eqNullSafe(new["modified_at"]), "corrupted")
+        .otherwise("rewritten"),
+    )
+    kept = F.when(new.isNull() | is_fault(), old).otherwise(new)
+    to_trust = [kept[name].alias(name) for name in (*_STAMP, "sha256")]
+    found_sha256 = new["sha256"].alias("found_sha256")
+    return judged.select("path", state, *to_trust, found_sha256, "renamed_to")
+
+
+def is_fault() -> Column:
+    """Whether the ``state`` of a file calls for restoring it."""
+    return F.col("state").isin("corrupted", "missing")

@@ -1,5 +1,6 @@
 """Jobs over an archive of profile files: cataloguing, checking and consolidating it."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from limbwise.functions.axes import ALTITUDE_2KM, Axis
 from limbwise.functions.numbers import array_mean
 from limbwise.functions.time import utc_datetime
-from limbwise.operators.file_changes import with_originals
+from limbwise.operators.file_changes import is_fault, with_originals
+from limbwise.operators.gaps import missing_runs
 from limbwise.operators.levels import flatten
 from limbwise.operators.profiles import content_aggregates
 from limbwise.operators.revisions import (
@@ -20,6 +22,7 @@ from limbwise.operators.revisions import (
 from limbwise.schema import MEASURES, PROFILE_KEY
 from limbwise.settings import require_choice
 from limbwise.sources.archive import (
+    BadFilesError,
     Release,
     checksum_files,
     decode_files,
@@ -37,8 +40,11 @@ from limbwise.sources.tables import read_file_sizes, read_profile_files, read_si
 from limbwise.storage.outputs import publish
 from limbwise.storage.workspace import output_path, stage
 from limbwise.stores.consolidated_archive import ConsolidatedArchive
+from limbwise.stores.fixity_ledger import FixityLedger
 from limbwise.stores.mirrored_release import MirroredRelease
 
+_LOG = logging.getLogger(__name__)
+
 
 def release_listing(
     spark: SparkSession, source: str, *, releases: Sequence[Release] = ()
@@ -62,6 +68,17 @@ def release_inventory(
     return inventory(release_listing(spark, source, releases=releases))
 
 
+def release_gaps(
+    spark: SparkSession, source: str, *, releases: Sequence[Release] = (), output: str | None = None
+) -> DataFrame:
+    """Write a CSV of the orbit ranges that a release lacks and another holds, to ask for them.
+
+    No file is opened. With ``releases``, only their folders are listed and compared.
+    """
+    runs = missing_runs(release_listing(spark, source, releases=releases))
+    return publish(runs, output, file_format="csv")
+
+
 def release_manifest(
     spark: SparkSession, source: str, *, releases: Sequence[Release] = (), output: str | None = None
 ) -> DataFrame:
@@ -77,6 +94,34 @@ def release_manifest(
     return publish(with_originals(stage(manifest)), output)
 
 
+def archive_fixity(
+    spark: SparkSession,
+    source: str,
+    *,
+    releases: Sequence[Release] = (),
+    accept_faults: bool = False,
+    strict: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Find the files that were silently damaged or lost since the last run on the same output.
+
+    The first run records every file's checksum, and each run returns the whole ledger. With
+    ``releases``, only their folders are listed and read, so a large archive can be checked in
+    turns. A fault is reported until the file is restored, or a run has ``accept_faults``. In strict
+    mode any fault in the ledger raises ``BadFilesError``, after the check has been recorded.
+    """
+    root = output_path(spark, output)
+    ledger = FixityLedger(spark, root)
+    ledger.check(read_sized_files(spark, source, *releases), releases, accept_faults=accept_faults)
+    entries = ledger.entries()
+    if faults := entries.where(is_fault()).count():
+        message = f"{faults} files are corrupted or missing; see {root}"
+        if strict:
+            raise BadFilesError(message)
+        _LOG.warning(message)
+    return entries
+
+
 def release_audit(
     spark: SparkSession, source: str, *, decoder: Decoder = decode_npz, output: str | None = None
 ) -> DataFrame:

@@ -43,3 +43,55 @@ SELECT f.*, o.path AS copy_of,
 FROM files AS f
 LEFT JOIN originals AS o ON f.sha256 = o.sha256 AND f.orbit IS NOT NULL AND f.path != o.path
 """
+
+RELEASE_GAPS = f"""
+WITH held AS (
+    SELECT DISTINCT version, revision, leg, orbit, true AS is_held FROM ({RELEASE_LISTING})
+    WHERE version IS NOT NULL AND orbit IS NOT NULL AND size_bytes > 0
+), slots AS (
+    SELECT *, count(is_held) OVER (PARTITION BY version, revision, leg) AS held_in_all,
+        count(is_held) OVER (PARTITION BY version, revision, leg ORDER BY orbit) AS held_before
+    FROM (SELECT DISTINCT version, revision FROM held)
+    CROSS JOIN (SELECT DISTINCT leg, orbit FROM held)
+    LEFT JOIN held USING (version, revision, leg, orbit)
+)
+SELECT version, revision, leg, min(orbit) AS first_orbit, max(orbit) AS last_orbit,
+    count(*) AS missing_profiles, held_before > 0 AND held_before < held_in_all AS is_enclosed
+FROM slots
+WHERE is_held IS NULL
+GROUP BY version, revision, leg, held_before, held_in_all
+"""
+
+
+def fixity_since(earlier_files: str, check: int) -> str:
+    """The ledger after a check of the archive, if the check before it saw these files."""
+    entry = r"""path, modified_at, octet_length(content) AS size_bytes, sha256(content) AS sha256,
+        regexp_extract(path, '_(v\d\dr\d\d)/[^/]*$', 1) AS release"""
+    return f"""
+    WITH o AS (SELECT {entry} FROM {earlier_files}), n AS (SELECT {entry} FROM profile_files),
+    arrived AS (SELECT * FROM n ANTI JOIN o USING (path)),
+    gone AS (
+        SELECT *, (
+            SELECT min(a.path) FROM arrived AS a
+            WHERE a.sha256 = o.sha256 AND a.release = o.release AND a.size_bytes > 0
+        ) AS renamed_to
+        FROM o ANTI JOIN n USING (path)
+    )
+    SELECT path, state, modified_at, size_bytes, sha256, found_sha256, renamed_to,
+        {check:d} AS checked_in
+    FROM (
+        SELECT *, 'new' AS state, sha256 AS found_sha256 FROM arrived
+        UNION ALL BY NAME
+        SELECT *, if(renamed_to IS NULL, 'missing', 'renamed') AS state FROM gone
+        UNION ALL BY NAME
+        SELECT n.*, if(o.sha256 = n.sha256, 'intact', 'rewritten') AS state,
+            n.sha256 AS found_sha256
+        FROM n JOIN o USING (path) WHERE o.sha256 = n.sha256 OR o.modified_at != n.modified_at
+        UNION ALL BY NAME
+        SELECT o.*, 'corrupted' AS state, n.sha256 AS found_sha256
+        FROM o JOIN n USING (path) WHERE o.sha256 != n.sha256 AND o.modified_at = n.modified_at
+    )
+    """
+
+
+ARCHIVE_FIXITY = fixity_since("(SELECT * FROM profile_files WHERE false)", check=1)
