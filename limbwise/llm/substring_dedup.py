@@ -10,8 +10,11 @@ first dealt into shards in such a way that equal windows always meet:
    one home form a *passage*, and a home's passages share a shard. Equal passages are sorted once,
    and each of their suffixes then stands for that many ``copies``.
 3. A home that draws too much, such as a licence quoted in countless settings, is dealt out again
-   with whole windows as anchors and with short homes. Its passages are then mere parts of a short
-   stretch, of which there are only so many, however large the corpus.
+   with short homes and longer anchors, and if need be once more with whole windows as anchors. Its
+   passages are then mere parts of a short stretch, of which there are only so many, however large
+   the corpus. Long anchors change every few bytes, so in these deals a task gathers the anchors of
+   many passages in a *list* without repeats. Only the list looks up homes, and each passage takes
+   its own from the few parts of the list that it *quotes*.
 
 Hashes only route the windows. What is removed is decided on the bytes, by ``induced_sort``. Where
 shorter repeats are reported too, the short windows are routed, and each passage brings along the
@@ -21,7 +24,7 @@ bytes that complete its long ones, so that one suffix array decides both.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 
 import numpy as np
@@ -40,9 +43,12 @@ from limbwise.storage.workspace import Scratch, stage, stage_with_totals
 
 _TEXT = ("text_id", "body", "routed", "copies")
 _SPANS = "text_id long, window int, start long, end long"
+_RUNS = "text_id long, start long, end long, anchor long, occurrences long"
+_LISTED_RUNS = f"{_RUNS}, page long, quoted_by long, shift long"
 _SEPARATOR = 256
 _WINDOWS_AT_ONCE = 2**15
 _WINDOWS_PER_HOME = 64
+_WINDOWS_PER_PAGE = 2048
 _PLACE_MASK = np.uint64(2**17 - 1)
 _RANDOM = combine(1, *[np.arange(256, dtype=np.uint64)] * 2) | np.uint64(1)
 
@@ -81,7 +87,7 @@ def remove_repeats(
     with Scratch() as scratch:
         search = _Search(window, min_bytes, shard_bytes, memory, scratch)
         listed, totals = stage_with_totals(
-            _merged(search.repeated_spans(texts, math.ceil(window / 2)), 0, "window")
+            _merged(search.repeated_spans(texts), 0, "window")
             .groupBy("text_id")
             .agg(runs_at(min_bytes).alias("removed"), runs_at(window).alias("repeated")),
             spans=F.sum(F.size("removed") + F.size("repeated")),
@@ -114,13 +120,18 @@ class _Search:
     memory: Memory
     scratch: Scratch
 
-    def repeated_spans(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
+    @property
+    def anchor_lengths(self) -> list[int]:
+        """The bytes of an anchor in each deal."""
+        return sorted({math.ceil(self.window / 2), self.window - self.window // 16, self.window})
+
+    def repeated_spans(self, texts: DataFrame, deal: int = 0) -> DataFrame:
         """Spans that together cover just the repeats in rows of ``text_id`` and ``body``.
 
         Only repeats whose first window lies within a body's first ``routed`` bytes count, and a
         row stands for so many ``copies`` of itself.
         """
-        passages = self._passages(texts, anchor_bytes)
+        passages = self._passages(texts, deal)
         content = F.concat(F.col("routed").cast("string").cast("binary"), F.lit(b":"), "body")
         digest = F.unhex(F.sha2(content, 256)).alias("digest")
         pooled = self.scratch.stage(
@@ -129,7 +140,7 @@ class _Search:
             .select("*", digest, F.length("body").alias("bytes"))
             .withColumn("text_id", F.monotonically_increasing_id())
         )
-        found = self._sort_shards(pooled, last_deal=anchor_bytes == self.window)
+        found = self._sort_shards(pooled, deal)
         digests = pooled.select("text_id", "digest")
         by_digest = self.scratch.stage(found.join(digests, "text_id").drop("text_id"))
         return (
@@ -138,14 +149,16 @@ class _Search:
             .selectExpr("text_id", "window", "offset + start AS start", "offset + end AS end")
         )
 
-    def _passages(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
-        anchored = self.scratch.stage(
+    def _passages(self, texts: DataFrame, deal: int) -> DataFrame:
+        anchor_bytes = self.anchor_lengths[deal]
+        find_runs, schema = (_listed_runs, _LISTED_RUNS) if deal else (_anchor_runs, _RUNS)
+        runs = self.scratch.stage(
             texts.withColumn("body", F.substring("body", 1, "routed")).mapInArrow(
-                partial(_anchor_runs, window=self.window, anchor_bytes=anchor_bytes),
-                "text_id long, start long, end long, anchor long, occurrences long",
+                partial(find_runs, window=self.window, anchor_bytes=anchor_bytes), schema
             )
         )
-        stretch = self.window * (1 if anchor_bytes == self.window else _WINDOWS_PER_HOME)
+        anchored = runs.where(F.isnotnull("anchor"))
+        stretch = self.window * (1 if deal or anchor_bytes == self.window else _WINDOWS_PER_HOME)
         home = F.shiftleft(F.xxhash64("text_id"), 24).bitwiseXOR(floor_div("start", stretch))
         # Once stored, this joins by a plain shuffle, where adaptive execution splits hot anchors.
         homes = self.scratch.stage(
@@ -154,18 +167,21 @@ class _Search:
             .where(F.col("total") > 1)
             .drop("total")
         )
-        shared = _merged(anchored.join(homes.hint("merge"), "anchor"), self.window - 1, "home")
+        housed = anchored.join(homes.hint("merge"), "anchor")
+        if deal:
+            housed = _as_quoted(housed, runs.where(F.isnull("anchor")), self.window)
+        shared = _merged(housed, self.window - 1, "home")
         shared, totals = stage_with_totals(shared, self.scratch.stage, rows=F.count("*"))
-        self.scratch.discard(anchored, homes)
+        self.scratch.discard(runs, homes)
         offset, routed = F.col("start"), F.col("end") - F.col("start")
         body = F.substring("body", offset + 1, routed + (self.longest - self.window))
         columns = [offset.alias("offset"), "home", body.alias("body"), routed.alias("routed")]
         found = lookup(texts, shared, ["text_id"], max_rows=totals["rows"])
         return self.scratch.stage(found.select("text_id", "copies", *columns))
 
-    def _sort_shards(self, pooled: DataFrame, last_deal: bool) -> DataFrame:
+    def _sort_shards(self, pooled: DataFrame, deal: int) -> DataFrame:
         """The repeated spans of pooled passages. One long passage alone does not crowd a home."""
-        load = F.sum("bytes")
+        load, last_deal = F.sum("bytes"), self.anchor_lengths[deal] == self.window
         is_crowded = F.lit(not last_deal) & (load - 2 * F.max("bytes") > self.shard_bytes)
         loads = pooled.groupBy("home").agg(load.alias("load"), is_crowded.alias("crowded"))
         volume = dict(loads.groupBy("crowded").sum("load").collect())
@@ -185,8 +201,14 @@ class _Search:
         )
         if crowded is None:
             return spans
-        rest = pooled.join(crowded, "home", "left_semi").select(*_TEXT)
-        return spans.unionByName(self.repeated_spans(rest, self.window))
+        parts = task_count(pooled.sparkSession, volume[True] // self.shard_bytes + 1)
+        # A home's passages lie side by side, to share their lists, yet fill many tasks.
+        rest = (
+            pooled.join(crowded, "home", "left_semi")
+            .repartitionByRange(parts, "home", "text_id")
+            .sortWithinPartitions("home")
+        )
+        return spans.unionByName(self.repeated_spans(rest.select(*_TEXT), deal + 1))
 
 
 def _sort_in_turn(
@@ -292,6 +314,64 @@ def _anchor_runs(
             )
 
 
+def _listed_runs(
+    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The distinct ``_anchor_runs`` of some texts, in a row as if they were the runs of one text.
+
+    Rows without an anchor are quotes: spans of this list that lie ``shift`` bytes further on in the
+    text ``quoted_by``. A quote keeps to the runs that start on one ``page`` of the list.
+    """
+    for runs in _anchor_runs(batches, window, anchor_bytes):
+        ids, starts, ends, anchors, occurrences = (column.to_numpy() for column in runs.columns)
+        windows = ends - starts - window + 1
+        first_equal = _first_equal_rows(anchors, windows)
+        is_first = first_equal == np.arange(len(ids))
+        places = bounds_of(windows * is_first)[first_equal]
+        shifts, pages = starts - places, places // _WINDOWS_PER_PAGE
+        totals = np.zeros(len(ids), np.int64)
+        np.add.at(totals, first_equal, occurrences)
+
+        listed = is_first.nonzero()[0]
+        quotes = reduce(np.union1d, map(run_bounds, (ids, shifts, pages)))
+        firsts, lasts = np.append(listed, quotes[:-1]), np.append(listed, quotes[1:] - 1)
+        is_quote = np.arange(len(firsts)) >= len(listed)
+        yield pa.record_batch(
+            {
+                "text_id": ids[:1].repeat(len(firsts)),
+                "start": places[firsts],
+                "end": (ends - shifts)[lasts],
+                "anchor": pa.array(anchors[firsts], mask=is_quote),
+                "occurrences": pa.array(totals[firsts], mask=is_quote),
+                "page": pages[firsts],
+                "quoted_by": pa.array(ids[firsts], mask=~is_quote),
+                "shift": pa.array(shifts[firsts], mask=~is_quote),
+            }
+        )
+
+
+def _first_equal_rows(*columns: np.ndarray) -> np.ndarray:
+    """For each row, the first one that agrees with it in all columns."""
+    order = np.lexsort(columns)
+    groups = reduce(np.union1d, (run_bounds(column[order]) for column in columns))
+    firsts = np.empty_like(order)
+    firsts[order] = order[groups[:-1]].repeat(np.diff(groups))
+    return firsts
+
+
+def _as_quoted(housed: DataFrame, quotes: DataFrame, window: int) -> DataFrame:
+    """Carry the homes of listed runs over to the spans of the texts that quote them."""
+    quoted = quotes.selectExpr("text_id", "page", "quoted_by", "shift", "start low", "end high")
+    start, end, shift = F.greatest("start", "low"), F.least("end", "high"), F.col("shift")
+    return (
+        _merged(housed, window - 1, "page", "home")
+        .join(quoted.hint("merge"), ["text_id", "page"])
+        .where(end - start >= window)
+        .withColumns({"text_id": F.col("quoted_by"), "start": start + shift, "end": end + shift})
+        .select("text_id", "home", "start", "end")
+    )
+
+
 def _anchor_changes(data: np.ndarray, window: int, anchor_bytes: int) -> list[np.ndarray]:
     """The windows whose anchor lies elsewhere than that of the window before, and those anchors."""
     changes, anchors, last_place = [], [], -1

@@ -16,6 +16,7 @@ from limbwise.llm.induced_sort import sorted_suffixes
 from limbwise.llm.queries import repeated_substrings
 from limbwise.llm.spill import Memory, SpillingQueue
 from limbwise.llm.substring_dedup import remove_repeats
+from limbwise.storage.workspace import Scratch
 from tests.llm.support import assert_columns_kept, documents, odd_documents, prose
 
 
@@ -150,6 +151,28 @@ def test_crowded_homes_and_tiny_memory_change_nothing(spark, window, reported):
     assert_matches_brute_force(spark, docs, window, report_bytes=reported, **sizes)
 
 
+@pytest.mark.parametrize(("window", "reported"), [(64, 64), (100, 64)])
+def test_a_crowd_of_near_copies_does_not_take_a_row_per_byte(spark, monkeypatch, window, reported):
+    chance, staged_rows, store = random.Random(window), [], Scratch.stage
+
+    def counted(scratch, rows):
+        table = store(scratch, rows)
+        staged_rows.append(table.count())
+        return table
+
+    def noise(length):
+        return "".join(chance.choices("abcdefgh", k=length))
+
+    # A made-up passage, with another made-up flaw in each of its settings.
+    passage = noise(1500) + "=" * 200 + noise(1000)
+    cuts = [chance.randrange(len(passage)) for _ in range(80)]
+    texts = [noise(30) + passage[:cut] + noise(1) + passage[cut:] + noise(30) for cut in cuts]
+    monkeypatch.setattr(Scratch, "stage", counted)
+    docs = list(enumerate([*texts, texts[0]]))
+    assert_matches_brute_force(spark, docs, window, report_bytes=reported, shard_bytes=5000)
+    assert max(staged_rows) < sum(map(len, texts)) / 4
+
+
 def test_a_task_sorts_several_shards_in_turn(spark, configure):
     configure(MAX_TASKS.key, 2)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
