@@ -8,10 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limbwise.llm.arrays import slices
-from limbwise.settings import Limit
-
-# A shuffle's bookkeeping grows with its partitions, so past this many a task does several units.
-MAX_TASKS = Limit("spark.limbwise.maxTasks", 100_000)
+from limbwise.settings import MAX_TASKS
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from limbwise.functions.numbers import ColumnOrName, all_of, as_column
-from limbwise.operators.skew import MAX_PIECES, group_sizes
+from limbwise.operators.skew import MAX_PIECES, group_sizes, in_bounded_tasks
 from limbwise.settings import MAX_GROUP_ROWS
 from limbwise.storage.workspace import materialize, stage
 
@@ -49,6 +49,7 @@ class GroupOrder:
     group: tuple[str, ...]
     order: tuple[ColumnOrName, ...]
     cuts: _Cuts | None
+    row_count: int
 
     @classmethod
     def fit(
@@ -64,7 +65,7 @@ class GroupOrder:
         if sizes.largest > limit or not group:
             wanted_rows = min(limit, sizes.largest) // _SLICES_PER_LIMIT
             cuts = _draw_cuts(rows, group, order, max(wanted_rows, sizes.total // MAX_PIECES, 1))
-        return cls(tuple(group), tuple(order), cuts)
+        return cls(tuple(group), tuple(order), cuts, sizes.total)
 
     def apply(
         self, rows: DataFrame, steps: Callable[[DataFrame, GroupOrder], DataFrame]
@@ -72,13 +73,17 @@ class GroupOrder:
         """Run several steps that each work within groups, given the rows and their order.
 
         Groups that need no cuts are shuffled just once and then stay together through all steps.
+        A larger table gets more tasks for this, not larger ones.
         """
-        uncut = replace(self, cuts=None)
+
+        def uncut(groups: DataFrame) -> DataFrame:
+            together = in_bounded_tasks(groups, self.group, self.row_count)
+            return steps(together, replace(self, cuts=None))
+
         if self.cuts is None:
-            return steps(rows.repartition(*self.group), uncut)
+            return uncut(rows)
         oversized = self.cuts.may_apply
-        ordinary = steps(rows.where(~oversized).repartition(*self.group), uncut)
-        return ordinary.unionByName(steps(rows.where(oversized), self))
+        return uncut(rows.where(~oversized)).unionByName(steps(rows.where(oversized), self))
 
     def with_position(self, rows: DataFrame, name: str, start: int = 0) -> DataFrame:
         """Number the rows of each group from ``start``, without gaps."""

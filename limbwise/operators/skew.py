@@ -1,5 +1,6 @@
-"""Size checks, and a join that stays balanced when one key holds much of a table."""
+"""Size checks, a shuffle into bounded tasks, and a join that stays balanced under a hot key."""
 
+import math
 import struct
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -8,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limbwise.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+from limbwise.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, MAX_TASKS, TASK_ROWS
 from limbwise.storage.workspace import materialize, stage_with_totals
 
 # Oversized groups are cut into pieces of at least 1 / MAX_PIECES of the table. This bounds every
@@ -47,6 +48,20 @@ def stage_with_sizes(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame,
     return staged, GroupSizes(total, int(counters.max(axis=1).min()))
 
 
+def in_bounded_tasks(rows: DataFrame, group: Sequence[str], row_count: int) -> DataFrame:
+    """Bring each group together, in as many tasks as about ``row_count`` rows call for.
+
+    Adaptive execution sizes tasks by compressed bytes, and never adds any to the session's number.
+    That leaves millions of narrow rows in a task, where each sort and aggregate holds them anew.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(row_count / TASK_ROWS.get(spark))
+    if tasks <= 1:
+        return rows.repartition(*group)
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    return rows.repartition(min(tasks, MAX_TASKS.get(spark)), *group)
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,

@@ -23,6 +23,12 @@ class Limit:
 # A group with more rows than this counts as oversized, and is split rather than handled whole.
 MAX_GROUP_ROWS = Limit("spark.limbwise.maxGroupRows", 100_000)
 
+# Steps that sort and aggregate whole groups give each task about this many rows, or fewer.
+TASK_ROWS = Limit("spark.limbwise.taskRows", 500_000)
+
+# A shuffle's bookkeeping grows with its partitions, so past this many a task does several units.
+MAX_TASKS = Limit("spark.limbwise.maxTasks", 100_000)
+
 # A lookup table with more rows than this is shuffled instead of broadcast.
 MAX_BROADCAST_ROWS = Limit("spark.limbwise.maxBroadcastRows", 1_000_000)
 
