@@ -37,6 +37,9 @@ _PROFILE_NAME = r"\A[^_]*_([0-9]{1,18})(in|out)"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length long, content binary"
 _FILES_DECODED_AT_ONCE = 256
+_VALUES_DECODED_AT_ONCE = 2**18
+
+_Decoded = tuple[str, dict[str, np.ndarray]]
 
 
 class BadFilesError(ValueError):
@@ -246,33 +249,43 @@ def _checksums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def _decode_batches(
     batches: Iterator[pa.RecordBatch], decoder: Decoder, measures: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    nothing = np.empty(0)
-    for batch, contents in _with_contents(batches):
-        absences = (BAD_NAME if orbit is None else VANISHED for orbit in batch["orbit"].to_pylist())
-        files = [
-            (absence, {}) if content is None else decode_content(content, decoder)
-            for absence, content in zip(absences, contents)
-        ]
-        result = batch.append_column("status", pa.array([status for status, _ in files], "string"))
-        for name in measures:
-            column = _list_column([arrays.get(name, nothing) for _, arrays in files])
-            result = result.append_column(name, column)
-        yield result
-
-
-def _with_contents(
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[pa.RecordBatch, Iterable[bytes | None]]]:
-    """Some files at a time: their other columns, and the content of those that name a profile."""
-    opener = FileOpener()
+    opener, nothing = FileOpener(), np.empty(0)
     for batch in batches:
-        if "content" in batch.schema.names:
-            yield batch.drop_columns("content"), batch["content"].to_pylist()
-            continue
-        for first in range(0, len(batch), _FILES_DECODED_AT_ONCE):
-            some = batch.slice(first, _FILES_DECODED_AT_ONCE)
-            named = zip(some["path"].to_pylist(), some["orbit"].to_pylist())
-            yield some, (None if orbit is None else opener.read(path) for path, orbit in named)
+        pending = batch.select([name for name in batch.schema.names if name != "content"])
+        for files in _few_at_a_time(_decode_each(batch, decoder, opener)):
+            statuses = pa.array([status for status, _ in files], "string")
+            result = pending.slice(0, len(files)).append_column("status", statuses)
+            for name in measures:
+                column = _list_column([arrays.get(name, nothing) for _, arrays in files])
+                result = result.append_column(name, column)
+            pending = pending.slice(len(files))
+            yield result
+
+
+def _decode_each(batch: pa.RecordBatch, decoder: Decoder, opener: FileOpener) -> Iterator[_Decoded]:
+    """Each file in turn, whose content is copied out of the batch or opened only then."""
+    orbits = batch["orbit"].to_pylist()
+    if "content" in batch.schema.names:
+        contents = (content.as_py() for content in batch["content"])
+    else:
+        named = zip(batch["path"].to_pylist(), orbits)
+        contents = (None if orbit is None else opener.read(path) for path, orbit in named)
+    for orbit, content in zip(orbits, contents):
+        absence = BAD_NAME if orbit is None else VANISHED
+        yield (absence, {}) if content is None else decode_content(content, decoder)
+
+
+def _few_at_a_time(files: Iterable[_Decoded]) -> Iterator[list[_Decoded]]:
+    """Runs of files, bounded by their decoded size, since a small file may unpack to any size."""
+    few, values = [], 0
+    for status, arrays in files:
+        few.append((status, arrays))
+        values += sum(map(len, arrays.values()))
+        if len(few) == _FILES_DECODED_AT_ONCE or values >= _VALUES_DECODED_AT_ONCE:
+            yield few
+            few, values = [], 0
+    if few:
+        yield few
 
 
 def _list_column(arrays: list[np.ndarray]) -> pa.ListArray:

@@ -1,10 +1,14 @@
 """Decoding single files. All content here, sound or corrupted, is made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from limbwise.sources.archive import _decode_batches
 from limbwise.sources.idl_save import decode_idl_save
 from limbwise.sources.npz import decode_npz
 from limbwise.sources.payload import decode_content
@@ -93,3 +97,21 @@ def test_a_decoder_that_lacks_a_library_does_not_condemn_the_file():
 
     with pytest.raises(ImportError):
         decode_content(b"", decoder)
+
+
+@pytest.mark.parametrize(("count", "levels"), [(6000, 50), (60, 10_000)])
+def test_a_large_batch_of_files_is_decoded_in_little_memory(count, levels):
+    variants = [profile_variables(levels, levels, warmth=warmth) for warmth in range(6)]
+    contents = [*(npz_bytes(variables, compressed=True) for variables in variants), b"cut"]
+    orbits = list(range(count))
+    batch = pa.record_batch({"content": [contents[n % 7] for n in orbits], "orbit": orbits})
+    found = []
+    tracemalloc.start()
+    for decoded in _decode_batches(iter([batch]), decode_npz, ["temp"]):
+        for orbit, status, temps in zip(*decoded.columns):
+            found.append((orbit.as_py(), status.as_py(), temps.values[:1].to_pylist()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    outcomes = [*(("ok", [150 + warmth]) for warmth in range(6)), ("unreadable", [])]
+    assert found == [(n, *outcomes[n % 7]) for n in orbits]
+    assert peak < 12 * 2**20
