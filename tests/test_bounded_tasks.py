@@ -44,3 +44,19 @@ def test_a_bias_rests_on_temperatures_from_bounded_tasks(spark, many_profiles, m
     bias = profiles.retrieval_bias(spark, many_profiles)
     assert max(sizes) < 1.5 * ROWS_PER_TASK
     assert_matches_sql(bias, profiles_sql.RETRIEVAL_BIAS, many_profiles)
+
+
+def test_temperatures_are_retrieved_in_bounded_tasks_beside_a_huge_profile(
+    spark, tmp_path, configure
+):
+    configure("spark.limbwise.maxGroupRows", ROWS_PER_TASK // 4)
+    lengths = [ROWS_PER_TASK, *[LEVELS] * PROFILES]
+    rows = [
+        row
+        for orbit, length in enumerate(lengths)
+        for row in profile(orbit, alt_den=np.linspace(100, 200, length), density=1e9)
+    ]
+    source = write_tables(tmp_path, samples=rows)
+    retrieved = profiles.temperature_from_density(spark, source)
+    assert largest_task(retrieved) < 1.5 * ROWS_PER_TASK
+    assert_matches_sql(retrieved, profiles_sql.TEMPERATURE_FROM_DENSITY, source)
