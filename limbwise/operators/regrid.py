@@ -8,16 +8,27 @@ from pyspark.sql import functions as F
 from limbwise.functions.numbers import integers_between
 from limbwise.operators.levels import STRETCH_KEY, distinct_samples
 from limbwise.operators.selection import has_all
+from limbwise.operators.skew import in_bounded_tasks
 from limbwise.schema import PROFILE_KEY
 from limbwise.settings import require_positive
 
 
-def interpolate(points: DataFrame, key: Sequence[str], grid: range) -> DataFrame:
+def interpolate(
+    points: DataFrame,
+    key: Sequence[str],
+    grid: range,
+    *,
+    max_points: int | None = None,
+    together: Sequence[str] = (),
+) -> DataFrame:
     """The ``value`` at every ``alt`` of a grid, for each curve with its own ``key``.
 
     ``points`` are distinct samples with a ``stretch``, an ``altitude`` and a ``value``. Values at
     equal altitudes are averaged, and nothing is extrapolated. Points beyond a profile's first
     stretch are thinned first, which bounds the rows of a curve that meet in one task.
+
+    The number of tasks follows that of the points, which are counted unless ``max_points`` bounds
+    them. Curves that agree on ``together``, a part of the key, end up in one task.
     """
     require_positive(grid_length=len(grid), grid_step=grid.step)
     first_stretch = F.col("stretch") == 0
@@ -26,6 +37,8 @@ def interpolate(points: DataFrame, key: Sequence[str], grid: range) -> DataFrame
         .select(*key, "altitude", F.col("value").alias("total"), F.lit(1).alias("count"))
         .unionByName(_thin(points.where(~first_stretch), key, grid))
     )
+    point_count = points.count() if max_points is None else max_points
+    weighted = in_bounded_tasks(weighted, together or key, point_count)
     upwards = Window.partitionBy(*key).orderBy("altitude")
     same_altitude = upwards.rangeBetween(Window.currentRow, Window.currentRow)
 
@@ -62,8 +75,9 @@ def regrid_samples(samples: DataFrame, grid: range) -> DataFrame:
         .where(has_all("altitude", "value"))
     )
     temp, log_density = (F.max(F.when(F.col("curve") == i, F.col("value"))) for i in range(2))
+    key, max_points = [*PROFILE_KEY, "curve"], 2 * samples.count()
     return (
-        interpolate(points, [*PROFILE_KEY, "curve"], grid)
+        interpolate(points, key, grid, max_points=max_points, together=PROFILE_KEY)
         .groupBy(*PROFILE_KEY, "alt")
         .agg(temp.alias("temp"), F.exp(log_density).alias("density"))
     )

@@ -60,3 +60,9 @@ def test_temperatures_are_retrieved_in_bounded_tasks_beside_a_huge_profile(
     retrieved = profiles.temperature_from_density(spark, source)
     assert largest_task(retrieved) < 1.5 * ROWS_PER_TASK
     assert_matches_sql(retrieved, profiles_sql.TEMPERATURE_FROM_DENSITY, source)
+
+
+def test_profiles_are_regridded_in_bounded_tasks(spark, many_profiles):
+    regridded = profiles.regrid_profiles(spark, many_profiles)
+    assert largest_task(regridded) < ROWS_PER_TASK
+    assert_matches_sql(regridded, profiles_sql.REGRID_PROFILES, many_profiles)
