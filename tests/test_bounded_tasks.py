@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from limbwise.plans import profiles, profiles_sql
+from limbwise.plans import figures, figures_sql, profiles, profiles_sql
 from tests.support.compare import assert_matches_sql
 from tests.support.tables import profile, write_tables
 
@@ -66,3 +66,15 @@ def test_profiles_are_regridded_in_bounded_tasks(spark, many_profiles):
     regridded = profiles.regrid_profiles(spark, many_profiles)
     assert largest_task(regridded) < ROWS_PER_TASK
     assert_matches_sql(regridded, profiles_sql.REGRID_PROFILES, many_profiles)
+
+
+def test_series_are_gathered_in_bounded_tasks(spark, many_profiles):
+    series = figures.profile_series(spark, many_profiles)
+    assert LEVELS * largest_task(series) < 1.5 * ROWS_PER_TASK
+    assert_matches_sql(series, figures_sql.PROFILE_SERIES, many_profiles)
+
+
+def test_ground_tracks_are_numbered_in_bounded_tasks(spark, many_profiles):
+    tracks = figures.ground_tracks(spark, many_profiles)
+    assert largest_task(tracks) < 1.5 * ROWS_PER_TASK
+    assert_matches_sql(tracks, figures_sql.GROUND_TRACKS, many_profiles)
