@@ -2,11 +2,11 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limbwise.functions.axes import Axis
-from limbwise.functions.numbers import finite, snap_to_zero
+from limbwise.functions.numbers import finite, floor_div, snap_to_zero
 from limbwise.functions.physics import (
     ATOMIC_MASS_UNIT,
     BOLTZMANN_CONSTANT,
@@ -18,7 +18,8 @@ from limbwise.operators.levels import distinct_samples, pack_levels, profiles_wi
 from limbwise.operators.ordering import GroupOrder
 from limbwise.operators.selection import has_all
 from limbwise.schema import PROFILE_KEY, SAMPLE_KEY
-from limbwise.settings import require_positive
+from limbwise.settings import STRETCH_LEVELS, require_positive
+from limbwise.storage.workspace import stage
 
 # Density that falls more slowly than this, per km, has no meaningful scale height.
 _FLATTEST_SLOPE = -1e-9
@@ -66,19 +67,20 @@ def hydrostatic_temperatures(
 
     def with_pressure(rows: DataFrame, downwards: GroupOrder) -> DataFrame:
         layers = (
-            rows.distinct()
-            .groupBy(*PROFILE_KEY, "alt_den")
-            .agg(F.avg("density").alias("density"))
+            _mean_densities(rows, downwards)
+            .withColumn("alt_den", 0.0 - F.col("depth"))
             .withColumn("height", metres("alt_den"))
             .withColumn("weight", F.col("density") * gravity_at_height(F.col("height")))
         )
         layer = F.struct("height", "weight")
         return downwards.with_summed_steps(layers, "pressure", layer, added_pressure)
 
-    usable = usable_densities(samples).select(*SAMPLE_KEY, "alt_den", "density")
+    # Windows share one sort if they order by a column, but sort anew for an expression.
+    depth = (-F.col("alt_den")).alias("depth")
+    usable = usable_densities(samples).select(*SAMPLE_KEY, depth, "density")
     temperature = finite(F.try_divide("pressure", "density")).alias("temp_retrieved")
     return (
-        GroupOrder.fit(usable, PROFILE_KEY, [-F.col("alt_den")])
+        GroupOrder.fit(usable, PROFILE_KEY, ["depth"])
         .apply(usable, with_pressure)
         .select(*PROFILE_KEY, "alt_den", "density", temperature)
     )
@@ -109,3 +111,31 @@ def compare_with_delivered(retrieved: DataFrame, samples: DataFrame, axis: Axis)
         )
     )
     return with_midpoint(summary, axis)
+
+
+def _mean_densities(rows: DataFrame, order: GroupOrder) -> DataFrame:
+    """The mean density of the distinct samples at each ``depth``, with each slice together."""
+    if order.crowded:
+        return _mean_densities_by_stretch(rows, order)
+    downwards = Window.partitionBy(*order.slice_key).orderBy("depth")
+    mean = F.avg("density").over(downwards.rangeBetween(Window.currentRow, Window.currentRow))
+    is_first = ~F.col("depth").eqNullSafe(F.lag("depth").over(downwards))
+    return (
+        order.distinct(rows)
+        .select(*order.slice_key, "depth", mean.alias("density"), is_first.alias("is_first"))
+        .where("is_first")
+        .drop("is_first")
+    )
+
+
+def _mean_densities_by_stretch(rows: DataFrame, order: GroupOrder) -> DataFrame:
+    """No cut can divide the samples at a crowded depth, so stretches of levels sum them first."""
+    stretch = floor_div("level", STRETCH_LEVELS.get(rows.sparkSession))
+    sums = stage(
+        order.in_parts(order.with_fewer_copies(rows).withColumn("stretch", stretch), "stretch")
+        .distinct()
+        .groupBy(*PROFILE_KEY, "stretch", "depth")
+        .agg(F.sum("density").alias("total"), F.count("*").alias("count"))
+    )
+    mean = F.sum("total") / F.sum("count")
+    return order.in_slices(sums).groupBy(*order.slice_key, "depth").agg(mean.alias("density"))

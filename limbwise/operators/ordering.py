@@ -67,13 +67,24 @@ class GroupOrder:
             cuts = _draw_cuts(rows, group, order, max(wanted_rows, sizes.total // MAX_PIECES, 1))
         return cls(tuple(group), tuple(order), cuts, sizes.total)
 
+    @property
+    def slice_key(self) -> tuple[str, ...]:
+        """The columns that tell slices apart. A group without cuts is one slice."""
+        return self.group if self.cuts is None else (*self.group, "_slice")
+
+    @property
+    def crowded(self) -> bool:
+        """Whether the rows of a single key fill whole slices."""
+        return self.cuts is not None and self.cuts.repeated
+
     def apply(
         self, rows: DataFrame, steps: Callable[[DataFrame, GroupOrder], DataFrame]
     ) -> DataFrame:
         """Run several steps that each work within groups, given the rows and their order.
 
         Groups that need no cuts are shuffled just once and then stay together through all steps.
-        A larger table gets more tasks for this, not larger ones.
+        The rows of the others reach the steps unshuffled, to be spread by ``distinct``,
+        ``in_slices`` or ``in_parts``. Either way a larger table gets more tasks, not larger ones.
         """
 
         def uncut(groups: DataFrame) -> DataFrame:
@@ -85,6 +96,47 @@ class GroupOrder:
         oversized = self.cuts.may_apply
         return uncut(rows.where(~oversized)).unionByName(steps(rows.where(oversized), self))
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Within ``apply``, keep one of equal rows, and leave each slice together and in order.
+
+        Copies are neighbours in the sort that later windows reuse, if the order is by plain
+        columns. ``DataFrame.distinct`` would also hold a task's rows in two hash tables.
+        """
+        values = [name for name in rows.columns if name not in self.group]
+        row = F.struct(*values)
+        previous = F.lag(row).over(self._within_slice().orderBy(*self.order, *values))
+        # Adding zero turns -0.0 into 0.0, so it does not matter which of equal rows is kept.
+        unsigned = {name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"}
+        return (
+            self.in_slices(self.with_fewer_copies(rows.withColumns(unsigned)))
+            .withColumn("_repeat", row.eqNullSafe(previous))
+            .where(~F.col("_repeat"))
+            .drop("_repeat")
+        )
+
+    def in_slices(self, rows: DataFrame) -> DataFrame:
+        """Within ``apply``, bring each slice together in bounded tasks.
+
+        Windows, and aggregates that include ``slice_key``, then need no shuffle of their own.
+        """
+        return rows if self.cuts is None else self.in_parts(self._with_slice(rows), "_slice")
+
+    def in_parts(self, rows: DataFrame, part: str) -> DataFrame:
+        """Like ``in_slices``, for the parts into which a column divides each group."""
+        if self.cuts is None:
+            return rows
+        return in_bounded_tasks(rows, [*self.group, part], self.row_count)
+
+    def with_fewer_copies(self, rows: DataFrame) -> DataFrame:
+        """Within ``apply``, keep the copies of one row from flooding the task that drops them.
+
+        If a key is crowded, each input partition passes on one copy of each of its rows.
+        """
+        if not self.crowded:
+            return rows
+        salted = rows.withColumn("_salt", F.hash(*rows.columns, F.spark_partition_id()))
+        return self.in_parts(salted, "_salt").distinct().drop("_salt")
+
     def with_position(self, rows: DataFrame, name: str, start: int = 0) -> DataFrame:
         """Number the rows of each group from ``start``, without gaps."""
         within_slice = F.row_number().over(self._within_slice()).cast("long") + (start - 1)
@@ -155,8 +207,7 @@ class GroupOrder:
         return rows.drop("_cuts", "_key")
 
     def _within_slice(self) -> WindowSpec:
-        partition = self.group if self.cuts is None else (*self.group, "_slice")
-        return Window.partitionBy(*partition).orderBy(*self.order)
+        return Window.partitionBy(*self.slice_key).orderBy(*self.order)
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.group).orderBy("_slice")
@@ -171,7 +222,7 @@ def with_position(
 ) -> DataFrame:
     """Number the rows of each group in ascending order. Tied rows take consecutive numbers."""
     ordering = GroupOrder.fit(rows, group, order)
-    if ordering.cuts and ordering.cuts.repeated:
+    if ordering.crowded:
         # One key fills whole slices. Stored row ids let the cuts fall between its copies.
         rows = stage(rows.withColumn("_copy", F.monotonically_increasing_id()))
         ordering = GroupOrder.fit(rows, group, [*order, "_copy"])

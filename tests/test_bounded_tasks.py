@@ -24,6 +24,23 @@ def many_profiles(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("many"), samples=rows)
 
 
+@pytest.fixture(params=["distinct altitudes", "a crowded altitude", "a much copied row"])
+def long_profile(request, tmp_path, configure) -> str:
+    """One made-up profile that fills many tasks, with some of its rows stored twice."""
+    configure("spark.limbwise.maxGroupRows", ROWS_PER_TASK // 4)
+    configure("spark.limbwise.stretchLevels", ROWS_PER_TASK // 8)
+    steps = np.arange(float(LEVELS * PROFILES))
+    altitudes = 100 + steps / 64
+    if request.param == "a crowded altitude":
+        altitudes[::3] = 150
+    places = {"alt_temp": altitudes, "alt_den": altitudes, "lat": 1.0, "lon": 2.0}
+    rows = profile(1, temp=steps, density=0.999**steps, **places)
+    rows += rows[::50]
+    if request.param == "a much copied row":
+        rows += [rows[7]] * (5 * ROWS_PER_TASK)
+    return write_tables(tmp_path, samples=rows)
+
+
 @pytest.fixture(autouse=True)
 def small_tasks(configure) -> None:
     configure("spark.limbwise.taskRows", ROWS_PER_TASK)
@@ -62,6 +79,12 @@ def test_temperatures_are_retrieved_in_bounded_tasks_beside_a_huge_profile(
     assert_matches_sql(retrieved, profiles_sql.TEMPERATURE_FROM_DENSITY, source)
 
 
+def test_the_temperatures_of_one_long_profile_are_retrieved_in_bounded_tasks(spark, long_profile):
+    retrieved = profiles.temperature_from_density(spark, long_profile)
+    assert largest_task(retrieved) < 2 * ROWS_PER_TASK
+    assert_matches_sql(retrieved, profiles_sql.TEMPERATURE_FROM_DENSITY, long_profile)
+
+
 def test_profiles_are_regridded_in_bounded_tasks(spark, many_profiles):
     regridded = profiles.regrid_profiles(spark, many_profiles)
     assert largest_task(regridded) < ROWS_PER_TASK

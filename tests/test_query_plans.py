@@ -73,6 +73,11 @@ def test_sliding_windows_scan_once_and_shuffle_twice(plan_of, job):
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2
 
 
+def test_a_retrieval_holds_its_rows_in_one_sort_and_no_hash_table(plan_of):
+    plan = plan_of("temperature_from_density")
+    assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
+
+
 def test_neighbours_are_borrowed_for_long_orbits_only(plan_of, configure):
     configure(STRETCH_LEVELS.key, 10**9)
     assert plan_of("sample_stability").count("FileScan") == 1
