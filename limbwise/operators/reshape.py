@@ -73,7 +73,7 @@ def every_nth_column(cells: DataFrame, stride: int) -> DataFrame:
 
 def in_altitude_order(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each sample with an altitude once, with ``point`` counting upwards within its profile."""
-    return _upwards(samples, columns, finish=lambda points: points)
+    return _upwards(samples, columns, finish=lambda points, _order: points)
 
 
 def to_series(
@@ -81,11 +81,12 @@ def to_series(
 ) -> DataFrame:
     """Each profile from the bottom up as ``{array name: column}``, in bounded segments."""
     require_positive(segment_points=segment_points)
-    segment = floor_div("point", segment_points).cast("int").alias("segment")
+    segment = floor_div("point", segment_points).cast("int")
     ordered = F.sort_array(F.collect_list(F.struct("point", *arrays.values())))
 
-    def gather(points: DataFrame) -> DataFrame:
-        return points.groupBy(*PROFILE_KEY, segment).agg(ordered.alias("points"))
+    def gather(points: DataFrame, order: GroupOrder) -> DataFrame:
+        segments = order.in_parts(points.withColumn("segment", segment), "segment")
+        return segments.groupBy(*PROFILE_KEY, "segment").agg(ordered.alias("points"))
 
     return _upwards(samples, list(arrays.values()), finish=gather).select(
         *PROFILE_KEY,
@@ -96,12 +97,12 @@ def to_series(
 
 
 def _upwards(
-    samples: DataFrame, columns: Sequence[str], finish: Callable[[DataFrame], DataFrame]
+    samples: DataFrame, columns: Sequence[str], finish: Callable[[DataFrame, GroupOrder], DataFrame]
 ) -> DataFrame:
     """Number each profile's points, and ``finish`` them while they still lie together."""
 
     def steps(rows: DataFrame, order: GroupOrder) -> DataFrame:
-        return finish(order.with_position(rows.distinct(), "point"))
+        return finish(order.with_position(order.distinct(rows), "point"), order)
 
     others = [name for name in columns if name != "alt_temp"]
     located = samples.where(has_all("alt_temp")).select(*SAMPLE_KEY, "alt_temp", *others)

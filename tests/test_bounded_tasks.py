@@ -101,3 +101,18 @@ def test_ground_tracks_are_numbered_in_bounded_tasks(spark, many_profiles):
     tracks = figures.ground_tracks(spark, many_profiles)
     assert largest_task(tracks) < 1.5 * ROWS_PER_TASK
     assert_matches_sql(tracks, figures_sql.GROUND_TRACKS, many_profiles)
+
+
+def test_the_series_of_one_long_profile_is_gathered_in_bounded_tasks(spark, long_profile):
+    short = figures.profile_series(spark, long_profile, segment_points=LEVELS)
+    assert LEVELS * largest_task(short) < 2 * ROWS_PER_TASK
+    series = figures.profile_series(spark, long_profile)
+    assert_matches_sql(series, figures_sql.PROFILE_SERIES, long_profile)
+    joined = [temp for row in short.orderBy("segment").collect() for temp in row.temps]
+    assert joined == series.first().temps
+
+
+def test_the_track_of_one_long_profile_is_numbered_in_bounded_tasks(spark, long_profile):
+    track = figures.ground_tracks(spark, long_profile)
+    assert 0 < largest_task(track) < 2 * ROWS_PER_TASK
+    assert_matches_sql(track, figures_sql.GROUND_TRACKS, long_profile)

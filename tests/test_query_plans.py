@@ -78,6 +78,12 @@ def test_a_retrieval_holds_its_rows_in_one_sort_and_no_hash_table(plan_of):
     assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
 
 
+@pytest.mark.parametrize("job", ["profile_series", "ground_tracks"])
+def test_points_are_numbered_in_one_sort_and_no_hash_table(plan_of, job):
+    plan = plan_of(job)
+    assert plan.count("Sort [") == 1 and not re.search(r"\bHashAggregate", plan)
+
+
 def test_neighbours_are_borrowed_for_long_orbits_only(plan_of, configure):
     configure(STRETCH_LEVELS.key, 10**9)
     assert plan_of("sample_stability").count("FileScan") == 1
