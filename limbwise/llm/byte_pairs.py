@@ -1,19 +1,36 @@
 """Token ids from a ``tokenizers`` file, exactly as the library gives them for whole texts."""
 
 import json
+from itertools import batched
+from string import punctuation
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
-from limbwise.llm.arrays import binary_array
+from limbwise.llm.arrays import binary_array, bounds_of
 from limbwise.llm.segments import CACHE_BYTES, TOKEN_ID, SegmentEncoder
 
+# What the byte-level pattern leaves whole. These Latin, Greek, Cyrillic, Hebrew, Arabic, kana, Han
+# and Hangul ranges are letters whichever version of Unicode the library was built with.
+_WORD = (
+    "^ ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f\u0391-\u03a1\u03a3-\u03ce\u0400-\u0481\u05d0-\u05ea"
+    "\u0621-\u064a\u1e00-\u1eff\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]+$"
+)
+# The byte that parts joined words, and how byte-level vocabularies spell it.
+_GAP, _GAP_ENTRY = "\0", "\u0100"
+_JOINED_WORDS = 128
+
 
 class LibraryEncoder(SegmentEncoder):
     """Any ``tokenizers`` definition. It adds no special tokens, and neither pads nor truncates.
 
     Texts are cut into segments only for plain byte-level vocabularies, whose splitting pattern is
     known. With any other, each distinct text goes to the library whole.
+
+    The library takes longer to set up and split a word than to merge it. So segments that are a
+    single word go to its model many at a time, parted by a byte that merges with nothing.
     """
 
     def __init__(
@@ -24,7 +41,14 @@ class LibraryEncoder(SegmentEncoder):
         self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._is_byte_level = _is_plain_byte_level(json.loads(definition))
+        parsed = json.loads(definition)
+        self._is_byte_level = _is_plain_byte_level(parsed)
+        self._is_mark = _marks(parsed)
+        self._gap_id = _gap_id(parsed) if self._is_byte_level else None
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(
+            add_prefix_space=False, use_regex=False
+        )
 
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id of a byte-level vocabulary stands for."""
@@ -37,21 +61,44 @@ class LibraryEncoder(SegmentEncoder):
         return [entry.translate(as_latin).encode("latin-1", "replace") for entry in entries]
 
     def may_cut(self, data: np.ndarray) -> np.ndarray:
-        """Where white space begins, and between an ASCII letter and a full stop or comma."""
-        left, right = data[:-1], data[1:]
-        visible = (left > ord(" ")) & (left <= ord("~"))
+        """Where white space begins, after a lone newline, and between a letter and a mark."""
+        lead, left, right = data[:-2], data[:-1], data[1:]
         # No two-byte character from U+00C0 on is white space.
-        visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+        narrow, wide = (data > ord(" ")) & (data <= ord("~")), (data >= 0xC3) & (data <= 0xDF)
+        visible, after_newline = narrow[:-1].copy(), np.zeros(len(left), bool)
+        visible[1:] |= wide[:-2]
         before_space = visible & ((right == ord(" ")) | (right == ord("\n")))
-        letter = (left >= ord("a")) & (left <= ord("z"))
-        before_mark = letter & ((right == ord(".")) | (right == ord(",")))
-        return (before_space | before_mark) & self._is_byte_level
+        after_newline[1:] = visible[:-1] & (left[1:] == ord("\n")) & (narrow | wide)[2:]
+        letter = ((left | 0x20) >= ord("a")) & ((left | 0x20) <= ord("z"))
+        # From U+00C0 to U+00FF, all but the signs for times and division are letters.
+        letter[1:] |= (lead == 0xC3) & (left[1:] != 0x97) & (left[1:] != 0xB7)
+        before_mark = letter & self._is_mark.take(right)
+        return (before_space | after_newline | before_mark) & self._is_byte_level
 
     def encode_segments(self, segments: list[str]) -> list[bytes]:
+        if self._gap_id is None:
+            return self._encode_apart(segments).tolist()
+        is_word = np.asarray(pc.match_substring_regex(pa.array(segments, pa.large_string()), _WORD))
+        texts, encoded = np.array(segments, object), np.empty(len(segments), object)
+        encoded[is_word] = self._encode_joined(texts[is_word].tolist())
+        encoded[~is_word] = self._encode_apart(texts[~is_word].tolist())
+        return encoded.tolist()
+
+    def _encode_joined(self, words: list[str]) -> np.ndarray:
+        found = []
+        for some in batched(words, _JOINED_WORDS):
+            # A batch of one text stays on the task's own core, and this call tracks no offsets.
+            found += self._unsplit.encode_batch_fast([_GAP.join(some) + _GAP])[0].ids
+        ids = np.array(found, TOKEN_ID)
+        is_gap = ids == self._gap_id
+        lengths = np.diff(is_gap.nonzero()[0], prepend=-1) - 1
+        return binary_array(ids[~is_gap], bounds_of(lengths)).to_numpy(zero_copy_only=False)
+
+    def _encode_apart(self, segments: list[str]) -> np.ndarray:
         encoding = self._tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(segments) + 1))
         ids = binary_array(np.array(encoding.ids, TOKEN_ID), bounds)
-        return ids.to_numpy(zero_copy_only=False).tolist()
+        return ids.to_numpy(zero_copy_only=False)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -66,3 +113,23 @@ def _is_plain_byte_level(definition: dict) -> bool:
             for token in definition["added_tokens"]
         )
     )
+
+
+def _marks(definition: dict) -> np.ndarray:
+    """Which bytes are punctuation that can neither lie in an added token nor continue its word."""
+    reserved = set("_").union(*(token["content"] for token in definition["added_tokens"]))
+    return np.isin(np.arange(256), [ord(mark) for mark in punctuation if mark not in reserved])
+
+
+def _gap_id(definition: dict) -> int | None:
+    """The id of ``_GAP``, if words that it parts get the same ids as each does alone."""
+    model = definition["model"]
+    per_word = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if (
+        model.get("type") != "BPE"
+        or any(map(model.get, (*per_word, "unk_token", "byte_fallback")))
+        or any(_GAP_ENTRY in "".join(merge) for merge in model["merges"])
+        or any(token["content"].isalpha() for token in definition["added_tokens"])
+    ):
+        return None
+    return model["vocab"].get(_GAP_ENTRY)

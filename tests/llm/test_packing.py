@@ -1,12 +1,15 @@
+import json
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from limbwise.llm.byte_pairs import LibraryEncoder
 from limbwise.llm.frames import MAX_TASKS
@@ -33,6 +36,22 @@ def filled_lengths(pieces, window):
     return filled
 
 
+def assert_encodes_as(library, encoder, texts):
+    ids, bounds = encoder.encode(pa.array(texts))
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
+def eager_tokenizer(inert="\u0100"):
+    """A made-up vocabulary where any two bytes but the inert one merge, so a wrong cut shows."""
+    singles = sorted(pre_tokenizers.ByteLevel.alphabet())
+    merges = [pair for pair in product(singles, repeat=2) if inert not in pair]
+    entries = [*singles, *map("".join, merges), "kalo"]
+    library = Tokenizer(models.BPE({entry: n for n, entry in enumerate(entries)}, merges))
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    return library
+
+
 @given(st.lists(st.integers(1, 21), max_size=60))
 def test_the_tree_chooses_as_a_scan_of_all_windows_does(lengths):
     rooms = []
@@ -60,6 +79,52 @@ def test_encoding_by_segments_equals_the_library(vocabularies, name):
     check()
 
 
+def test_new_words_do_not_go_to_the_library_one_by_one(vocabulary, monkeypatch):
+    definition = vocabulary.read_text(encoding="utf-8")
+    encoder, library = LibraryEncoder(definition), Tokenizer.from_str(definition)
+    monkeypatch.setattr(encoder, "_tokenizer", splitting := Mock(wraps=library))
+    assert_encodes_as(library, encoder, [prose(seed, 500) for seed in range(20)])
+    sent = [segment for call in splitting.encode.call_args_list for segment in call.args[0]]
+    assert sorted(sent) == ["\n", "."]
+
+
+def test_a_word_is_encoded_once_whatever_stands_around_it(vocabulary, monkeypatch):
+    definition = vocabulary.read_text(encoding="utf-8")
+    encoder, library = LibraryEncoder(definition), Tokenizer.from_str(definition)
+    monkeypatch.setattr(encoder, "encode_segments", spy := Mock(wraps=encoder.encode_segments))
+    words, marks = ["kalo", "MITU", "doré"], [".", ",", "!", "?)", ";", "'s"]
+    assert_encodes_as(library, encoder, [f"{w}{mark}\n{w}" for w, mark in product(words, marks)])
+    sent = [segment for call in spy.call_args_list for segment in call.args[0]]
+    assert sorted(sent) == sorted([*words, *marks, "\n"])
+
+
+def test_cuts_and_joins_agree_with_the_library_around_any_character():
+    library = eager_tokenizer()
+    characters = [chr(code) for code in range(0xD800)]
+    texts = [f"x{char} {char}!\n{char}" for char in characters]
+    texts += map("".join, product(" \n\0's_é×字7\xa0", repeat=4))
+    assert_encodes_as(library, LibraryEncoder(library.to_str()), texts)
+
+
+@pytest.mark.parametrize(
+    ("inert", "added", "options"),
+    [
+        (None, [], {}),
+        ("\u0100", ["mit"], {}),
+        ("\u0100", ["<a-b>", AddedToken("7o", single_word=True)], {}),
+        ("\u0100", [], {"ignore_merges": True}),
+        ("\u0100", [], {"end_of_word_suffix": "!"}),
+    ],
+)
+def test_unusual_byte_level_vocabularies_keep_their_ids(inert, added, options):
+    library = eager_tokenizer(inert)
+    library.add_tokens(added)
+    parsed = json.loads(library.to_str())
+    definition = json.dumps({**parsed, "model": parsed["model"] | options})
+    texts = ["kalo", "mitu sen o x<a-b>y 7o_ 7o!", prose(1, 50)]
+    assert_encodes_as(Tokenizer.from_str(definition), LibraryEncoder(definition), texts)
+
+
 def test_the_job_places_every_id_with_little_padding(spark, corpus, corpus_texts, vocabulary):
     pieces, library = packed_pieces(spark, corpus).collect(), Tokenizer.from_file(str(vocabulary))
     expected = []
