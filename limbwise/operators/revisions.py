@@ -27,14 +27,20 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     return highest_ranking(feed.where(has_all(*PROFILE_KEY)), PROFILE_KEY, DELIVERY_PRECEDENCE)
 
 
-def newest_versions(rows: DataFrame) -> DataFrame:
-    """The rows with their profile's highest ``precedence``. Only revised profiles are looked up."""
+def newest_versions(rows: DataFrame, is_seed: Column | None = None) -> DataFrame:
+    """The rows with their profile's highest ``precedence``. Only revised profiles are looked up.
+
+    Rows that meet ``is_seed`` must be one version that all others outrank. If there are any, they
+    are not read for the ranking, and every profile with another version counts as revised.
+    """
+    seeded = is_seed is not None and not rows.where(is_seed).isEmpty()
+    ranked = rows.where(~is_seed) if seeded else rows
     revised = (
-        rows.select(*PROFILE_KEY, "precedence")
+        ranked.select(*PROFILE_KEY, "precedence")
         .distinct()
         .groupBy(*PROFILE_KEY)
         .agg(F.max("precedence").alias("_newest"), F.count("*").alias("_versions"))
-        .where(F.col("_versions") > 1)
+        .where(F.col("_versions") > (0 if seeded else 1))
     )
     is_current = F.isnull("_newest") | (F.col("precedence") == F.col("_newest"))
     return lookup(rows, revised, PROFILE_KEY, "left").where(is_current).select(*rows.columns)

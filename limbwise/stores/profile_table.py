@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limbwise.functions.numbers import all_of
 from limbwise.operators.revisions import newest_versions
 from limbwise.operators.selection import has_all
 from limbwise.schema import SAMPLE_COLUMNS
@@ -14,13 +15,25 @@ _PUBLISHED = "_PUBLISHED"
 
 
 class ProfileVersions(BatchFolders):
-    """Every version offered. They rank by ``precedence``, nulls lowest, and then by ``arrival``."""
+    """Every version offered. They rank by ``precedence``, nulls lowest, and then by ``arrival``.
+
+    A ``seeded`` table may begin with a large batch that has no precedence. It can displace nothing,
+    so the search for revised profiles skips its files.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: str, precedence: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        precedence: Sequence[str] = (),
+        *,
+        seeded: bool = False,
     ) -> None:
         super().__init__(spark, path, f"{columns}, arrival long", orbit_buckets(spark))
         self._precedence = [*precedence, "arrival"]
+        ranks_lowest = all_of(map(F.isnull, precedence)) & (F.col("arrival") == 0)
+        self._is_seed = ranks_lowest if seeded else None
 
     def offer(self, rows: DataFrame, batch: str) -> None:
         """Take in one version each of some profiles, writing no other rows.
@@ -33,19 +46,23 @@ class ProfileVersions(BatchFolders):
     def newest(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The rows of each profile's highest-ranking version, optionally in some buckets only."""
         ranked = self.read(buckets).withColumn("precedence", F.struct(*self._precedence))
-        return newest_versions(ranked).drop("precedence", "arrival")
+        return newest_versions(ranked, self._is_seed).drop("precedence", "arrival")
 
 
 class VersionedSamples:
     """All ``versions`` of some profiles' samples, and the newest ones as the table ``samples``.
 
     ``origin`` declares the columns that say where a version came from, in order of precedence. An
-    empty version is offered as a row without a level.
+    empty version is offered as a row without a level. ``seeded`` is as in ``ProfileVersions``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, origin: Mapping[str, str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, origin: Mapping[str, str], *, seeded: bool = False
+    ) -> None:
         columns = ", ".join([SAMPLE_COLUMNS, *map(" ".join, origin.items())])
-        self.versions = ProfileVersions(spark, f"{path}/versions", columns, list(origin))
+        self.versions = ProfileVersions(
+            spark, f"{path}/versions", columns, list(origin), seeded=seeded
+        )
         self._samples = BucketFolders(spark, f"{path}/samples", columns, orbit_buckets(spark))
 
     def newest(self, buckets: Collection[int] | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ class RevisedSamples:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._samples = VersionedSamples(spark, path, DELIVERY_PRECEDENCE)
+        self._samples = VersionedSamples(spark, path, DELIVERY_PRECEDENCE, seeded=True)
         self._quarantine = BatchFolders(spark, f"{path}/quarantine", PROFILE_FEED.toDDL())
 
     def initialise(self, samples: DataFrame, batch: str = "initial samples") -> None:

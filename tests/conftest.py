@@ -62,6 +62,20 @@ def job_count(spark, request) -> Iterator[Callable[[], int]]:
     context.setLocalProperty("spark.jobGroup.id", None)
 
 
+@pytest.fixture
+def stage_total(spark, job_count, request) -> Callable[[str], int]:
+    """A function that sums a counter, such as ``inputRecords``, over the test's stages so far."""
+    tracker, stages = spark.sparkContext.statusTracker(), spark._jsc.sc().statusStore()
+
+    def total(counter: str) -> int:
+        job_count()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.nodeid))
+        numbers = {number for job in jobs for number in job.stageIds}
+        return sum(getattr(stages.lastStageAttempt(number), counter)() for number in numbers)
+
+    return total
+
+
 @pytest.fixture
 def tiny_limits(configure) -> None:
     """Make a few rows take the paths that are meant for huge and skewed tables."""

@@ -144,6 +144,38 @@ def test_merging_one_profile_writes_only_its_own_rows(spark, mission, tmp_path):
     assert rows_on_disk() == before + 55
 
 
+def test_the_first_samples_are_not_read_to_find_revised_profiles(spark, tmp_path, stage_total):
+    stored = spark.range(50_000).selectExpr("id div 50 AS orbit", "'i' AS leg", "id % 50 AS level")
+    store = RevisedSamples(spark, str(tmp_path))
+    store.initialise(stored)
+    store.merge(spark.createDataFrame([delivery(1, 7, temp=[1.0])], PROFILE_FEED), "one")
+    before = stage_total("inputRecords")
+    assert store.read().count() == 50_000 - 49
+    assert stage_total("inputRecords") - before < 1.5 * 50_000
+
+
+@pytest.mark.usefixtures("any_limits")
+@pytest.mark.parametrize("feed_first", [False, True])
+def test_odd_samples_and_deliveries_rank_alike_whichever_comes_first(spark, tmp_path, feed_first):
+    first = [row for orbit in (1, 2, 3, 4) for row in profile(orbit, temp=[100.0, 101.0])]
+    first += profile(1, None, temp=102.0)
+    second = profile(1, temp=110.0) + profile(2, temp=120.0) + profile(1, None, temp=103.0)
+    feed = [delivery(1, 1, temp=[200.0])] * 2 + [delivery(2, 4), delivery(3, 5, None, temp=[5.0])]
+    store = RevisedSamples(spark, str(tmp_path))
+    steps = [
+        (store.initialise, first, SAMPLES),
+        (store.initialise, second, SAMPLES),
+        (store.merge, [], PROFILE_FEED),
+    ]
+    steps.insert(0 if feed_first else 1, (store.merge, feed, PROFILE_FEED))
+    for number, (take_in, rows, schema) in enumerate(steps):
+        take_in(spark.createDataFrame(rows, schema), str(number))
+
+    named = [(1, "i", 200.0), (2, "i", 120.0), (3, "i", 100.0), (3, "i", 101.0), (5, "i", 5.0)]
+    unnamed = [(1, None, 102.0), (1, None, 103.0)]
+    assert_same_rows(store.publish().select("orbit", "leg", "temp"), named + unnamed)
+
+
 def test_a_later_run_merges_new_data_and_a_repeated_one_changes_nothing(spark, tmp_path):
     first, second = (
         write_tables(
