@@ -33,7 +33,7 @@ def newest_versions(rows: DataFrame, is_seed: Column | None = None) -> DataFrame
     Rows that meet ``is_seed`` must be one version that all others outrank. If there are any, they
     are not read for the ranking, and every profile with another version counts as revised.
     """
-    seeded = is_seed is not None and not rows.where(is_seed).isEmpty()
+    seeded = is_seed is not None and bool(rows.where(is_seed).take(1))
     ranked = rows.where(~is_seed) if seeded else rows
     revised = (
         ranked.select(*PROFILE_KEY, "precedence")

@@ -4,7 +4,9 @@ Batches are named by a digest of their input. Running a job again on the same ``
 resumes it if the rows are the same, and merges them as further data if they are not.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from limbwise.functions.axes import ALTITUDE_2KM, Axis
@@ -18,6 +20,9 @@ from limbwise.stores.monthly_archive import MonthlyArchive
 from limbwise.stores.revised_samples import RevisedSamples
 from limbwise.stores.sorted_samples import SortedSamples
 
+# ``monotonically_increasing_id`` starts each task at a multiple of this.
+_ROW_IDS_PER_TASK = 2**33
+
 
 def upsert_profile_revisions(
     spark: SparkSession, source: str, *, batches: int = 2, output: str | None = None
@@ -25,7 +30,12 @@ def upsert_profile_revisions(
     """Store the samples, then merge the feed into them, replacing each profile whole."""
     store = RevisedSamples(spark, output_path(spark, output))
     samples, feed = read_samples(spark, source), read_profile_feed(spark, source)
-    store.initialise(distinct_samples(samples, MEASURES), batch=f"samples-{_digest(samples)}")
+    if store.is_new():
+        # There is no replay to recognise, so the batch's name can wait until it is written.
+        samples, digest = _digest_in_passing(samples)
+        store.initialise(distinct_samples(samples, MEASURES), batch=lambda: f"samples-{digest()}")
+    else:
+        store.initialise(distinct_samples(samples, MEASURES), batch=f"samples-{_digest(samples)}")
     name = _digest(feed)
     for number, deliveries in enumerate(split_into_periods(feed, "delivered_at", batches), 1):
         store.merge(deliveries, batch=f"{name}-{number}-of-{batches}")
@@ -77,5 +87,35 @@ def incremental_bin_summaries(
 
 def _digest(rows: DataFrame) -> str:
     """A name for a table's content, whatever the order and location of its rows."""
-    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20)"))).first()
-    return f"{count}-{int(total or 0) % 2**64:016x}"
+    return _digest_text(rows.agg(*_digest_totals(F.xxhash64("*"))).first().asDict())
+
+
+def _digest_in_passing(rows: DataFrame) -> tuple[DataFrame, Callable[[], str]]:
+    """The rows, and a function that gives their ``_digest`` once an action has read them all."""
+    if not rows.take(1):
+        # Spark drops an empty stage from the plan, and its observation with it.
+        return rows, lambda: _digest(rows)
+
+    # A task that Spark repeats is observed twice, which shows in the id of its first row.
+    observation, row_id = Observation(), F.col("_row_id")
+    first_ids = F.collect_list(F.when(row_id % _ROW_IDS_PER_TASK == 0, row_id)).alias("first_ids")
+    observed = (
+        rows.withColumns({"_hash": F.xxhash64("*"), "_row_id": F.monotonically_increasing_id()})
+        .observe(observation, *_digest_totals(F.col("_hash")), first_ids)
+        .select(rows.columns)
+    )
+
+    def digest() -> str:
+        totals = observation.get
+        counted_once = len(totals["first_ids"]) == len(set(totals["first_ids"]))
+        return _digest_text(totals) if counted_once else _digest(rows)
+
+    return observed, digest
+
+
+def _digest_totals(row_hash: Column) -> list[Column]:
+    return [F.count("*").alias("count"), F.sum(row_hash.cast("decimal(20)")).alias("total")]
+
+
+def _digest_text(totals: dict) -> str:
+    return f"{totals['count']}-{int(totals['total'] or 0) % 2**64:016x}"

@@ -7,7 +7,7 @@ Since a bucket can always be derived again, replaying a batch mends any stop. Bo
 at a time, and need a file system that renames folders atomically.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -24,6 +24,9 @@ BUCKET_COUNT = 4096
 
 _DAYS_PER_BUCKET = 256
 
+# A batch that cannot be a replay may be named by a function, which is called once it is written.
+BatchName = str | Callable[[], str]
+
 
 class Buckets(NamedTuple):
     """A partition column with a bounded number of values, and how a row gets its value."""
@@ -78,9 +81,9 @@ class BatchFolders:
         entries = (entry.partition("=") for entry in self.folder(batch).entries(""))
         return {int(number) for _, _, number in entries}
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def append(self, rows: DataFrame, batch: BatchName) -> None:
         """Add a batch, unless one of this name is there already."""
-        if batch in self:
+        if not callable(batch) and batch in self:
             return
         rows, partition_by = rows.to(self._schema), []
         if self._buckets:
@@ -90,7 +93,7 @@ class BatchFolders:
                 rows = self._buckets.filed(rows)
         draft = draft_beside(self._spark, self._root)
         rows.write.parquet(draft.path, partitionBy=partition_by)
-        draft.move_to(self.folder(batch).path)
+        draft.move_to(self.folder(batch() if callable(batch) else batch).path)
 
     def withdraw(self, batch: str) -> None:
         """Move a batch out of the table, if it is there, so that its name is free again."""

@@ -9,7 +9,7 @@ from limbwise.functions.numbers import all_of
 from limbwise.operators.revisions import newest_versions
 from limbwise.operators.selection import has_all
 from limbwise.schema import SAMPLE_COLUMNS
-from limbwise.storage.batches import BatchFolders, BucketFolders, orbit_buckets
+from limbwise.storage.batches import BatchFolders, BatchName, BucketFolders, orbit_buckets
 
 _PUBLISHED = "_PUBLISHED"
 
@@ -35,7 +35,7 @@ class ProfileVersions(BatchFolders):
         ranks_lowest = all_of(map(F.isnull, precedence)) & (F.col("arrival") == 0)
         self._is_seed = ranks_lowest if seeded else None
 
-    def offer(self, rows: DataFrame, batch: str) -> None:
+    def offer(self, rows: DataFrame, batch: BatchName) -> None:
         """Take in one version each of some profiles, writing no other rows.
 
         An empty version needs a placeholder row, so that it can displace an older version and

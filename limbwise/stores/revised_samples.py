@@ -7,7 +7,7 @@ from limbwise.operators.levels import flatten
 from limbwise.operators.revisions import DELIVERY_PRECEDENCE, latest_deliveries
 from limbwise.operators.selection import has_all
 from limbwise.schema import MEASURES, PROFILE_FEED, PROFILE_KEY, SAMPLE_KEY
-from limbwise.storage.batches import BatchFolders
+from limbwise.storage.batches import BatchFolders, BatchName
 from limbwise.stores.profile_table import VersionedSamples
 
 _COLUMNS = (*SAMPLE_KEY, "revision", *MEASURES)
@@ -25,7 +25,11 @@ class RevisedSamples:
         self._samples = VersionedSamples(spark, path, DELIVERY_PRECEDENCE, seeded=True)
         self._quarantine = BatchFolders(spark, f"{path}/quarantine", PROFILE_FEED.toDDL())
 
-    def initialise(self, samples: DataFrame, batch: str = "initial samples") -> None:
+    def is_new(self) -> bool:
+        """Whether no batch has been taken in yet."""
+        return not self._samples.versions.names()
+
+    def initialise(self, samples: DataFrame, batch: BatchName = "initial samples") -> None:
         """Store distinct samples, which any delivery outranks, and so does a later such batch."""
         undelivered = {name: F.lit(None).cast(kind) for name, kind in DELIVERY_PRECEDENCE.items()}
         self._samples.versions.offer(samples.withColumns(undelivered), batch)

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from limbwise.plans.maintenance import (
+    _digest,
+    _digest_in_passing,
     incremental_bin_summaries,
     monthly_leg_archive,
     upsert_profile_revisions,
@@ -176,6 +178,30 @@ def test_odd_samples_and_deliveries_rank_alike_whichever_comes_first(spark, tmp_
     assert_same_rows(store.publish().select("orbit", "leg", "temp"), named + unnamed)
 
 
+def test_a_new_store_reads_its_samples_once(spark, tmp_path, stage_total):
+    source = write_tables(tmp_path / "in", samples=profile(1, temp=range(50_000)))
+    upsert_profile_revisions(spark, source, batches=1, output=f"{tmp_path}/merged")
+    # One pass stores the samples, and one over the stored versions publishes them.
+    assert stage_total("inputRecords") < 2.5 * 50_000
+
+
+@pytest.mark.parametrize("tables", ["awkward_mission", "empty_mission"])
+def test_a_rerun_recognises_the_batches_of_a_new_store(spark, tmp_path, request, tables):
+    source = request.getfixturevalue(tables)
+    upsert_profile_revisions(spark, source, output=str(tmp_path))
+    stored_files = sorted(tmp_path.rglob("*"))
+    upsert_profile_revisions(spark, source, output=str(tmp_path))
+    assert sorted(tmp_path.rglob("*")) == stored_files
+
+
+def test_repeated_tasks_do_not_change_the_name_of_a_batch(spark, awkward_mission):
+    samples = read_samples(spark, awkward_mission)
+    observed, digest = _digest_in_passing(samples)
+    # A sort runs the scan's tasks twice, as the loss of an executor would.
+    observed.orderBy("temp").write.save(format="noop", mode="append")
+    assert digest() == _digest(samples)
+
+
 def test_a_later_run_merges_new_data_and_a_repeated_one_changes_nothing(spark, tmp_path):
     first, second = (
         write_tables(
