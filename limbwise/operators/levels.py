local_perturbations: give samples their background in the window itself

Symptom: The job shuffled almost five times as many bytes as its input holds.
Evidence: On 2,954,323 samples the backgrounds were a table of 1,232,144 rows, too many to broadcast. Building it and joining it back scanned and deduplicated the samples three times (3 x 42.5 MB) and shuffled both sides of the join (56 MB).
Fix: The first stretch of each profile now passes through the orbit window and needs no join. The rest of a long profile enters the window as totals per bin and looks its background up, so it cannot flood a task.
Effect: at 1 GB of input CPU 527 -> 375 s, shuffle 2.49 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.22 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 336 -> 38 MB; at 6 GB of input CPU 1856 -> 1054 s, shuffle 15.56 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 1.30 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 638 -> 101 MB; with hot keys, at 1 GB of input CPU 478 -> 354 s, shuffle 2.49 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.22 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 336 -> 38 MB.

@@ -30,6 +30,11 @@ def stretch_of(spark: SparkSession, level: ColumnOrName = "level") -> Column:
     return floor_div(level, STRETCH_LEVELS.get(spark))
 
 
+def in_first_stretch(spark: SparkSession) -> Column:
+    """Whether a sample has a level in stretch 0, as a plain range that a scan can prune on."""
+    return F.isnotnull("level") & F.col("level").between(0, STRETCH_LEVELS.get(spark) - 1)
+
+
 def with_stretch(samples: DataFrame) -> DataFrame:
     """Add each sample's ``stretch``."""
     if _is_laid_out(samples):

@@ -9,16 +9,19 @@ from limbwise.functions.axes import Axis
 from limbwise.functions.numbers import floor_div, snap_to_zero
 from limbwise.functions.physics import gravity_at_height, metres
 from limbwise.operators.binning import binned
-from limbwise.operators.levels import distinct_samples
+from limbwise.operators.levels import distinct_samples, in_first_stretch
 from limbwise.operators.selection import has_all
 from limbwise.operators.skew import lookup
 from limbwise.operators.stability import with_mean_buoyancy
 from limbwise.schema import PROFILE_KEY, SAMPLE_KEY
 from limbwise.settings import require_positive
+from limbwise.storage.workspace import stage
 
 # Local backgrounds are computed in blocks this many windows long, so few rows are needed twice.
 _WINDOWS_PER_BLOCK = 20
 
+_BACKGROUND = ("background_count", "background_mean")
+
 
 def relative_to(mean: str, value: str = "temp") -> Column:
     """The ``perturbation`` of a value as a share of a mean; null where that is zero or missing."""
@@ -52,27 +55,32 @@ def from_local_background(samples: DataFrame, axis: Axis, width: int) -> DataFra
     """Each distinct sample's relative departure from the window centred on its own orbit.
 
     The background is the sample's leg and bin, over the orbits strictly within ``width // 2``.
+    A profile's first stretch, its *head*, passes through that window itself and needs no join.
+    The *tail* of a long profile could flood a task there, so it enters as totals per bin, and
+    looks up the backgrounds that these get among the heads within reach.
     """
     require_positive(half_width=width // 2)
-    orbit, reach, block_orbits = F.col("orbit"), width // 2 - 1, width * _WINDOWS_PER_BLOCK
-    rows = _binned_once(samples, axis)
-    key = [*PROFILE_KEY, "bin"]
-    per_orbit = rows.groupBy(*key).agg(F.count("*").alias("count"), F.sum("temp").alias("sum"))
+    reach, key = width // 2 - 1, [*PROFILE_KEY, "bin"]
+    named, is_head = samples.where(has_all(*PROFILE_KEY)), in_first_stretch(samples.sparkSession)
+    heads = named.where(is_head)
+    tails = stage(_binned_once(named.where(~is_head), axis).select(*key, "level", "temp"))
+    totals = stage(tails.groupBy(*key).agg(F.count("*").alias("count"), F.sum("temp").alias("sum")))
+
+    def with_backgrounds(some_heads: DataFrame) -> DataFrame:
+        singles = _binned_once(some_heads, axis).select(
+            *key, "level", F.lit(1).alias("count"), F.col("temp").alias("sum")
+        )
+        rows = singles.unionByName(totals, allowMissingColumns=True)
+        return _with_nearby_mean(rows, reach, width * _WINDOWS_PER_BLOCK)
 
-    blocks_in_reach = F.sequence(
-        floor_div(orbit - reach, block_orbits), floor_div(orbit + reach, block_orbits)
-    )
-    nearby = Window.partitionBy("block", "leg", "bin").orderBy(orbit).rangeBetween(-reach, reach)
-    count, total = F.sum("count").over(nearby), F.sum("sum").over(nearby)
     backgrounds = (
-        per_orbit.withColumn("block", F.explode(blocks_in_reach))
-        .withColumns({"background_count": count, "background_mean": total / count})
-        .where(F.col("block") == floor_div(orbit, block_orbits))
-        .select(*key, "background_count", "background_mean")
-    )
-    return lookup(rows, backgrounds, key).select(
-        *SAMPLE_KEY, "bin", "background_count", "background_mean", relative_to("background_mean")
+        with_backgrounds(_within_reach(heads, totals, reach))
+        .where(F.isnull("level"))
+        .select(*key, *_BACKGROUND)
     )
+    of_heads = with_backgrounds(heads).where(has_all("level")).withColumnRenamed("sum", "temp")
+    columns = [*SAMPLE_KEY, "bin", *_BACKGROUND, relative_to("background_mean")]
+    return of_heads.select(columns).unionByName(lookup(tails, backgrounds, key).select(columns))
 
 
 def with_wave_energy(profiles: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -85,3 +93,30 @@ def with_wave_energy(profiles: DataFrame, by: Sequence[str]) -> DataFrame:
 def _binned_once(samples: DataFrame, axis: Axis) -> DataFrame:
     usable = samples.where(has_all("temp") & axis.covers())
     return binned(distinct_samples(usable, [axis.column, "temp"]), bin=axis)
+
+
+def _within_reach(samples: DataFrame, profiles: DataFrame, reach: int) -> DataFrame:
+    """The samples at most ``reach`` orbits from one of some profiles, on the same leg."""
+    low, high = F.col("orbit") - reach, F.col("orbit") + reach
+    keys = profiles.select(F.explode(F.sequence(low, high)).alias("orbit"), "leg").distinct()
+    # Unlike the join, a plain range lets the scan skip files.
+    span = F.col("orbit").between(*profiles.agg(F.min(low), F.max(high)).first())
+    return lookup(samples.where(span), keys, PROFILE_KEY, "left_semi")
+
+
+def _with_nearby_mean(rows: DataFrame, reach: int, block_orbits: int) -> DataFrame:
+    """Add the background that the ``count`` and ``sum`` of the rows within ``reach`` make up."""
+    orbit, group = F.col("orbit"), ["block", "leg", "bin"]
+    blocks_in_reach = F.sequence(
+        floor_div(orbit - reach, block_orbits), floor_div(orbit + reach, block_orbits)
+    )
+    nearby = Window.partitionBy(*group).orderBy(orbit).rangeBetween(-reach, reach)
+    count, total = F.sum("count").over(nearby), F.sum("sum").over(nearby)
+    # These rows compress so well that adaptive execution would put too many in one task's sort.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.withColumn("block", F.explode(blocks_in_reach))
+        .repartition(tasks, *group)
+        .withColumns({"background_count": count, "background_mean": total / count})
+        .where(F.col("block") == floor_div(orbit, block_orbits))
+    )
