@@ -194,6 +194,21 @@ def test_a_rerun_recognises_the_batches_of_a_new_store(spark, tmp_path, request,
     assert sorted(tmp_path.rglob("*")) == stored_files
 
 
+def test_null_keys_and_copies_count_in_the_name_of_a_first_batch(spark, tmp_path):
+    rows = profile(1, temp=[100.0, None]) * 2 + profile(2, None, temp=2.0)
+    source = write_tables(tmp_path / "in", samples=[*rows, {"orbit": 3, "leg": "i"}])
+    upsert_profile_revisions(spark, source, output=f"{tmp_path}/merged")
+    (batch,) = (tmp_path / "merged" / "versions").glob("batch=samples-*")
+    assert batch.name == f"batch=samples-{_digest(read_samples(spark, source))}"
+
+
+def test_samples_without_an_orbit_are_not_published(spark, tmp_path):
+    source = write_tables(tmp_path / "in", samples=profile(1, temp=1.0) + profile(None, temp=2.0))
+    with pytest.raises(ValueError):
+        upsert_profile_revisions(spark, source, output=f"{tmp_path}/merged")
+    assert not (tmp_path / "merged" / "samples").exists()
+
+
 def test_repeated_tasks_do_not_change_the_name_of_a_batch(spark, awkward_mission):
     samples = read_samples(spark, awkward_mission)
     observed, digest = _digest_in_passing(samples)
